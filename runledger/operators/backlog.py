@@ -26,6 +26,7 @@ def attempt_records(state: DataFrame) -> DataFrame:
     return state.groupBy(*ATTEMPT_KEY).agg(
         F.bool_or("is_terminal").alias("is_terminal"),
         F.max("captured_at").alias("last_attempted_at"),
+        F.expr("max(nullif(archive_sha256, '')) AS stored_sha256"),
     )
 
 

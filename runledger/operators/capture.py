@@ -2,16 +2,14 @@
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
-from runledger import schemas
 from runledger.functions import paths
 from runledger.functions.rules import first_match
 from runledger.operators import archives
 from runledger.operators.artifacts import parse_pairs
-from runledger.operators.staged import NOT_PRODUCED
+from runledger.operators.staged import NOT_PRODUCED, staged_pairs
 from runledger.schemas import ATTEMPT_KEY, REGISTRY_COLUMNS
-from runledger.settings import PARSER_VERSION, Settings
+from runledger.settings import Settings
 
 COLLISION = "ARCHIVE_HASH_COLLISION"
 
@@ -27,12 +25,16 @@ ONCE_VALID = [
 ]
 
 
-def judge_pairs(pairs: DataFrame, settings: Settings) -> DataFrame:
-    """Pack and validate each staged pair in one pass.
+def capture_outcomes(items: DataFrame, listing: DataFrame, settings: Settings) -> DataFrame:
+    """Read, pack and validate each work item's files in one pass, and route it to a status.
 
-    The result has the attempt's ``capture_status`` and evidence columns, the ``archive`` and its
-    ``zone``, and the facts of ``parse_pairs``.
+    An item has its attempt key, ``task_key``, ``upstream_result_state`` and ``staging_path``, which
+    is null for a gap. It gains the other registry columns, the ``archive`` with its ``zone``, and
+    the facts of ``parse_pairs``.
     """
+    pairs = items.join(staged_pairs(listing, settings, only=items), ATTEMPT_KEY, "left")
+    absence = F.when(F.isnull("manifest") & F.isnull("results"), NOT_PRODUCED)
+    pairs = pairs.withColumn("error_code", F.coalesce("error_code", absence))
     packed = archives.pack(pairs, settings.limits)
     parsed = parse_pairs(
         packed.withColumn("scan_error", archives.own_archive_fault(settings.limits)), settings
@@ -45,10 +47,15 @@ def judge_pairs(pairs: DataFrame, settings: Settings) -> DataFrame:
     )
     complete = F.col("capture_status") == "COMPLETE"
     zone = first_match((complete, "raw"), ("capture_status = 'QUARANTINED'", "quarantine"))
-    digest = F.col("archive_sha256")
+    digest, now = F.col("archive_sha256"), F.lit(settings.now)
     return parsed.withColumn("capture_status", status).withColumns(
         {
             "capture_error_code": F.coalesce("error_code", "scan_error", "validation_error"),
+            "captured_at": now,
+            "staging_cleanup_status": F.lit("PENDING"),
+            "staging_cleanup_error_code": F.lit(None).cast("string"),
+            "staging_cleanup_updated_at": now,
+            "staging_deleted_at": F.lit(None).cast("timestamp"),
             "zone": zone,
             "archive_path": paths.archive_address(settings.evidence_root, zone, digest),
             **_only_if(F.expr("coalesce(error_code, scan_error) IS NULL"), ONCE_SCANNED),
@@ -57,29 +64,6 @@ def judge_pairs(pairs: DataFrame, settings: Settings) -> DataFrame:
     )
 
 
-def registry_rows(attempts: DataFrame, judged: DataFrame, settings: Settings) -> DataFrame:
-    """The registry row of each attempt; one without a judged pair did not produce any files.
-
-    ``attempts`` has the attempt key, ``task_key`` and ``upstream_result_state``.
-    """
-    now = F.lit(settings.now)
-    absent = F.isnull("capture_status")
-    context = attempts.select(*ATTEMPT_KEY, "task_key", "upstream_result_state")
-    rows = context.join(judged, ATTEMPT_KEY, "left").withColumns(
-        {
-            "capture_status": F.coalesce("capture_status", F.lit("NOT_PRODUCED")),
-            "capture_error_code": F.when(absent, NOT_PRODUCED).otherwise(
-                F.col("capture_error_code")
-            ),
-            "captured_at": now,
-            "staging_cleanup_status": F.lit("PENDING"),
-            "staging_cleanup_updated_at": now,
-            "parser_version": F.lit(PARSER_VERSION),
-        }
-    )
-    return rows.to(StructType.fromDDL(schemas.nullable(schemas.CAPTURE_REGISTRY)))
-
-
 def hash_collisions(packed: DataFrame, registry: DataFrame) -> DataFrame:
     """One row per packed attempt and registered digest that its new archive does not have."""
     stored = registry.where("archive_sha256 <> ''").selectExpr(

@@ -11,11 +11,11 @@ from runledger.schemas import ATTEMPT_KEY, JOB_KEY, STATUS_CLASSES
 CAUSE_PATTERNS = {
     "data_test": r"rows? (break|broke|violate|fail)\w*|got \d+ results?|configured to fail",
     "compilation": r"compil(e|ation)|syntax|not defined|undefined|unresolved\w*|cannot resolve",
+    "bad_data": r"cannot be (read as|cast|parsed|converted)|malformed|overflow|divi\w+ by zero"
+    r"|invalid (value|input)",
     "access": r"privileges?|permissions?|denied|forbidden|(un|not )authori[sz]ed"
     r"|credentials?|authenticat\w+|token (has )?expired",
     "timeout": r"timed? ?out|deadline|limit of \d+ (second|minute|hour)s?",
-    "bad_data": r"cannot be (read|cast|parsed|converted)|malformed|overflow|divi\w+ by zero"
-    r"|invalid (value|input)",
     "infrastructure": r"(worker|executor|node|cluster)\b.{0,80}\b(lost|terminated|unavailable)"
     r"|out of memory|no space left|connection (reset|refused|closed|lost)",
     "missing_object": r"not found|cannot be found|does not exist|no such",

@@ -22,7 +22,8 @@ def backfill_staging(collector: Collector, jobs: DataFrame, runs: DataFrame) ->
     )
     registered = collector.ledger.registry.read().select(*ATTEMPT_KEY).distinct()
     missed = folders.where("verdict = 'CORRELATED'").join(registered, ATTEMPT_KEY, "left_anti")
-    return collector.capture(materialize(missed, "backfill"), listing).select(*ATTEMPT_KEY)
+    items = materialize(missed.withColumn("stored_sha256", F.lit(None).cast("string")), "backfill")
+    return collector.capture(items, listing).select(*ATTEMPT_KEY)
 
 
 def reprocess_quarantine(ledger: Ledger, settings: Settings) -> DataFrame:

@@ -96,19 +96,15 @@ class Collector:
 
         An attempt whose files no longer match its registered digest writes nothing and has no row.
         """
-        pairs = staged.staged_pairs(listing, self.settings, only=batch)
-        judged = materialize(capture.judge_pairs(pairs, self.settings), "judged")
-        registered = self.ledger.registry.read().join(judged, ATTEMPT_KEY, "left_semi")
-        changed = materialize(capture.hash_collisions(judged, registered), "collisions")
+        outcomes = materialize(capture.capture_outcomes(batch, listing, self.settings), "outcomes")
+        outcomes = outcomes.where("(archive_sha256 <> stored_sha256) IS NOT TRUE")
 
-        offers = judged.where("zone IS NOT NULL").join(changed, ATTEMPT_KEY, "left_anti")
+        offers = outcomes.where("zone IS NOT NULL")
         receipts = store_archives(self.ledger.archives, offers, self.settings)
-        attempts = batch.join(changed, ATTEMPT_KEY, "left_anti")
-        rows = capture.registry_rows(attempts, judged, self.settings)
-        rows = materialize(capture.with_upload_results(rows, receipts), "outcomes")
+        rows = materialize(capture.with_upload_results(outcomes, receipts), "registry-rows")
 
         complete = rows.where("capture_status = 'COMPLETE'")
-        merge_facts(self.ledger, judged.join(complete, ATTEMPT_KEY, "left_semi"), self.settings)
+        merge_facts(self.ledger, outcomes.join(complete, ATTEMPT_KEY, "left_semi"), self.settings)
         return rows
 
     def clean(self, jobs: DataFrame) -> DataFrame:

@@ -5,7 +5,7 @@ from dataclasses import replace
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from runledger.operators import audits, capture, staged
+from runledger.operators import audits, capture
 from runledger.operators.cleanup import CLEANUP_COLUMNS
 from runledger.operators.merge import moves_forward
 from runledger.plans import recovery
@@ -111,9 +111,9 @@ def archive_sink(spark: SparkSession, data_dir: str) -> DataFrame:
     tables = Snapshot(spark, data_dir)
     found = discovery_of(tables).materialized()
     attempts = found.folders.where("verdict = 'CORRELATED'")
-    pairs = staged.staged_pairs(tables["staged_files"], tables.settings, attempts)
-    judged = capture.judge_pairs(pairs, tables.settings).where("zone IS NOT NULL")
-    packed = materialize(judged.select(*ATTEMPT_KEY, "zone", "archive_sha256", "archive"), "packed")
+    outcomes = capture.capture_outcomes(attempts, tables["staged_files"], tables.settings)
+    packed = outcomes.select(*ATTEMPT_KEY, "zone", "archive_sha256", "archive")
+    packed = materialize(packed, "packed").where("zone IS NOT NULL")
     retried = found.registry.join(found.pending(), ATTEMPT_KEY, "left_semi")
     changed = materialize(capture.hash_collisions(packed, retried), "collisions")
     offers = packed.join(changed, ATTEMPT_KEY, "left_anti")

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from runledger.operators import archives, artifacts, capture, causes, lineage, staged
 from runledger.queries.discovery import discovery_of
-from runledger.schemas import ATTEMPT_KEY
+from runledger.schemas import ATTEMPT_KEY, REGISTRY_COLUMNS
 from runledger.session import materialize
 from runledger.sources.snapshot import Snapshot
 
@@ -71,8 +71,8 @@ def capture_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build the registry row that each correlated attempt would get if it were captured now."""
     tables = Snapshot(spark, data_dir)
     attempts = materialize(discovery_of(tables).folders.where("verdict = 'CORRELATED'"), "attempts")
-    judged = capture.judge_pairs(_pairs(tables, attempts), tables.settings)
-    return capture.registry_rows(attempts, judged, tables.settings)
+    outcomes = capture.capture_outcomes(attempts, tables["staged_files"], tables.settings)
+    return outcomes.select(*REGISTRY_COLUMNS)
 
 
 def hash_collisions(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -3,9 +3,12 @@
 import sys
 import tempfile
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
+from contextvars import ContextVar, copy_context
 
+from py4j.java_gateway import JavaObject
 from pyspark import cloudpickle, inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
@@ -22,8 +25,12 @@ PREFERRED_CONF = {
     "spark.sql.session.timeZone": "UTC",
     # Recording call sites costs several JVM round trips for every Column expression.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # A sweep has more stages than the default cache holds, and would compile them all every time.
+    "spark.sql.codegen.cache.maxEntries": "2000",
 }
 
+_intermediates: ContextVar[list[str]] = ContextVar("intermediates")
+
 
 def build_session(master: str | None = None, conf: dict[str, str] | None = None) -> SparkSession:
     """Start or join a session. Leave ``master`` unset under ``spark-submit``."""
@@ -60,13 +67,37 @@ def materialize(frame: DataFrame, label: str = "step") -> DataFrame:
     spark = frame.sparkSession
     folder = scratch_folder(spark, label)
     frame.write.parquet(folder)
+    _intermediates.get([]).append(folder)
     return spark.read.schema(frame.schema).parquet(folder)
 
 
+@contextmanager
+def discarding_intermediates(spark: SparkSession) -> Iterator[None]:
+    """On leaving, delete the folders that ``materialize`` made inside the block, and only those."""
+    made: list[str] = []
+    token = _intermediates.set(made)
+    try:
+        yield
+    finally:
+        _intermediates.reset(token)
+        for folder in made:
+            file_system, path = locate(spark, folder)
+            file_system.delete(path, True)
+
+
+def locate(spark: SparkSession, location: str) -> tuple[JavaObject, JavaObject]:
+    """The Hadoop file system and path of a location on any storage that Spark can reach."""
+    path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(location)
+    return path.getFileSystem(spark._jsc.hadoopConfiguration()), path
+
+
 def together[T](spark: SparkSession, *actions: Callable[[], T]) -> list[T]:
     """Submit independent Spark actions side by side; all end before any failure is raised."""
     with ThreadPoolExecutor(max(len(actions), 1)) as pool:
-        futures = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
+        futures = [
+            pool.submit(copy_context().run, inheritable_thread_target(spark)(action))
+            for action in actions
+        ]
     return [future.result() for future in futures]
 
 

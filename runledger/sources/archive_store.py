@@ -21,7 +21,8 @@ def store_archives(store: Table, offers: DataFrame, settings: Settings) -> DataF
     there have the address's digest.
     """
     zone, digest = F.col("zone"), F.col("archive_sha256")
-    offers = offers.withColumn("path", paths.archive_address(settings.evidence_root, zone, digest))
+    address = paths.archive_address(settings.evidence_root, zone, digest)
+    offers = offers.select(*ATTEMPT_KEY, zone, digest, "archive", address.alias("path"))
     stored = store.read()
     # Taken addresses are found from the path column alone. There usually are none, and then the
     # bytes of earlier archives are not read at all.

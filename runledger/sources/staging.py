@@ -1,6 +1,7 @@
 """Staging areas, where builds leave their files: a listing table or a real folder tree."""
 
 import os
+import re
 import shutil
 import stat
 from collections.abc import Iterator, Mapping
@@ -87,15 +88,20 @@ class FolderStaging:
             F.lit(self.root).alias("path"),
             F.lit("directory").alias("entry_type"),
             F.lit(0).cast("bigint").alias("length"),
-            F.timestamp_seconds(F.lit(0)).alias("modified_at"),
+            F.lit(None).cast("timestamp").alias("modified_at"),
         )
         width = self.spark.sparkContext.defaultParallelism
         jobs = _descend(entries, 2).repartition(width, "path")
         runs = _descend(jobs, 1).repartition(width, "path")
         entries = materialize(_descend(runs, None), "listing")
 
-        limit = self.limits.archive_bytes
-        path = F.col("path")
+        path, limit = F.col("path"), self.limits.archive_bytes
+        # Attempts behind a folder that cannot be entered would be recorded as never produced.
+        hides_attempts = (F.col("entry_type") != "directory") & path.rlike(
+            rf"\A{re.escape(self.root)}(/[a-z_]+=[0-9]+){{0,5}}\z"
+        )
+        if not entries.where(hides_attempts).isEmpty():
+            raise LedgerError("STAGING_DIRECTORY_READ_ERROR")
         named = path.endswith(f"/{paths.MANIFEST_FILE}") | path.endswith(f"/{paths.RESULTS_FILE}")
         wanted = named & (F.col("entry_type") == "file") & (F.col("length") <= limit)
 
@@ -119,6 +125,7 @@ class ScratchStaging(FolderStaging):
         if location.scheme not in ("", "file"):
             raise LedgerError("RUNTIME_PARAMETER_INVALID", "staging needs a mounted shared folder")
         super().__init__(spark, os.path.abspath(location.path))
+        os.makedirs(self.root)
         self._made: set[str] = set()
 
     def stage(self, attempt: tuple[int, ...], files: Mapping[str, str]) -> None:
@@ -162,9 +169,10 @@ def _leaves(top: dict, levels: int | None) -> Iterator[dict]:
         if entry["entry_type"] == "directory" and depth != levels:
             try:
                 children = list(_children(entry["path"]))
-            except FileNotFoundError:
-                continue
-            except OSError:
+            except OSError as error:
+                has_vanished = isinstance(error, FileNotFoundError) and entry["modified_at"]
+                if has_vanished:
+                    continue
                 entry = entry | {"entry_type": "unreadable"}
         if not children:
             yield entry

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from runledger.operators.merge import check_source, merged_rows
-from runledger.session import materialize
+from runledger.session import locate
 from runledger.settings import MIB
 
 # A keyed table is rewritten once its pending changes exceed both of these.
@@ -45,6 +45,12 @@ class Table:
         """Add ``rows`` to the table and return them as written."""
         return self._write(rows, "increment")
 
+    def superseded(self) -> list[str]:
+        """The folders that new readers no longer use, for the owner's retention job to delete."""
+        base, increments = self._current()
+        committed = (f"{self.folder}/{name}" for name in self._list("*/_SUCCESS"))
+        return [folder for folder in committed if folder not in base + increments]
+
     def _write(self, rows: DataFrame, kind: str) -> DataFrame:
         number = max((int(name[:10]) for name in self._list("*")), default=0) + 1
         folder = f"{self.folder}/{number:010d}-{kind}"
@@ -68,19 +74,15 @@ class Table:
         return self.spark.range(1).select(*nulls).limit(0)
 
     def _list(self, pattern: str) -> list[str]:
-        file_system, path = self._locate(f"{self.folder}/{pattern}")
+        file_system, path = locate(self.spark, f"{self.folder}/{pattern}")
         paths = (status.getPath().toString() for status in file_system.globStatus(path) or [])
         matches = (re.search(r"/(\d{10}-[a-z]+)(/_SUCCESS)?\Z", path) for path in paths)
         return sorted(match[1] for match in matches if match)
 
     def _bytes(self, folders: list[str]) -> int:
-        located = map(self._locate, folders)
+        located = (locate(self.spark, folder) for folder in folders)
         return sum(file_system.getContentSummary(path).getLength() for file_system, path in located)
 
-    def _locate(self, location: str):
-        path = getattr(self.spark._jvm, "org.apache.hadoop.fs.Path")(location)
-        return path.getFileSystem(self.spark._jsc.hadoopConfiguration()), path
-
 
 class KeyedTable(Table):
     """A table that is updated by key, at a cost that follows the change and not the table.
@@ -105,37 +107,41 @@ class KeyedTable(Table):
         base, increments = self._current()
         if not increments:
             return self._load(base)
-        return self._overlay(self._load(base), self._load(increments[-1:]))
+        changes = self._load(increments)
+        return self._overlay(self._load(base), changes, changed=changes)
 
     def append(self, rows: DataFrame) -> DataFrame:
         """Keyed rows are added with ``put`` or ``merge``."""
         raise TypeError("a keyed table is changed with put() or merge()")
 
     def put(self, rows: DataFrame) -> None:
-        """Make ``rows`` the only rows of their keys, in one atomic write."""
-        base, increments = self._current()
-        pending = increments[-1:]
-        rows = rows.select(*self.schema.names)
-        if not pending:
-            self._write(rows, "increment")
-            return
-        rows = materialize(rows, "changes")
-        size = self._bytes(pending)
-        if size > COMPACTION_BYTES and size > COMPACTION_SHARE * self._bytes(base):
-            self.replace(self._overlay(self.read(), rows))
-        else:
-            self._write(self._overlay(self._load(pending), rows), "increment")
+        """Make ``rows`` the only rows of their keys, in one atomic write.
+
+        ``rows`` is read more than once, so materialize it first if it is costly.
+        """
+        self._commit(rows, changed=rows)
 
     def merge(self, source: DataFrame, guard: Column | None = None) -> None:
-        """Update matching rows and insert the rest, as ``merged_rows`` describes.
+        """Update matching rows and insert the rest in one atomic write; see ``merged_rows``.
 
         ``source`` is read more than once, so materialize it first if it is costly.
         """
         required = [field.name for field in self.schema if not field.nullable]
         check_source(source, self.keys, required)
-        self.put(merged_rows(self.read(), source, self.keys, guard))
+        self._commit(merged_rows(self.read(), source, self.keys, guard), changed=source)
+
+    def _current(self) -> tuple[list[str], list[str]]:
+        base, increments = super()._current()
+        return base, increments[-1:]
+
+    def _commit(self, rows: DataFrame, changed: DataFrame) -> None:
+        base, pending = self._current()
+        size = self._bytes(pending)
+        if size > COMPACTION_BYTES and size > COMPACTION_SHARE * self._bytes(base):
+            self.replace(self._overlay(self.read(), rows, changed))
+        else:
+            self._write(self._overlay(self._load(pending), rows, changed), "increment")
 
-    def _overlay(self, older: DataFrame, newer: DataFrame) -> DataFrame:
-        changed = newer.select(*self.keys).distinct()
-        kept = older.join(changed, self.keys, "left_anti")
-        return kept.unionByName(newer).select(*self.schema.names)
+    def _overlay(self, older: DataFrame, newer: DataFrame, changed: DataFrame) -> DataFrame:
+        kept = older.join(changed.select(*self.keys).distinct(), self.keys, "left_anti")
+        return kept.select(*self.schema.names).union(newer.select(*self.schema.names))

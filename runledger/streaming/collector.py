@@ -4,6 +4,7 @@ The stream carries run records and not staged files, because a record appears on
 finished writing. All state stays in the ledger, so a repeated record or batch changes nothing.
 """
 
+from collections.abc import Callable
 from dataclasses import replace
 from datetime import UTC, datetime
 
@@ -37,16 +38,21 @@ def collect_arrived(
 
 
 def collect_continuously(
-    collector: Collector, jobs: DataFrame, feed: DataFrame, checkpoint: str, interval: str
+    collector: Collector,
+    jobs: DataFrame,
+    feed: DataFrame,
+    checkpoint: str,
+    interval: str,
+    clock: Callable[[], datetime] = lambda: datetime.now(UTC),
 ) -> StreamingQuery:
-    """Sweep each batch of arriving runs, without budget and by the wall clock, until stopped.
+    """Sweep each batch of arriving runs, without budget and at the current time, until stopped.
 
     A run is looked at when its record arrives. Retry failed captures with an occasional batch sweep
     while this query is stopped, since the ledger takes one writer at a time.
     """
 
     def sweep(runs: DataFrame) -> None:
-        settings = replace(collector.settings, now=datetime.now(UTC))
+        settings = replace(collector.settings, now=clock())
         replace(collector, settings=settings).sweep(jobs, runs, budgeted=False)
 
     return for_each_batch(feed, sweep, checkpoint, interval)

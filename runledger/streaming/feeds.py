@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from runledger import schemas
-from runledger.session import configure
+from runledger.session import configure, discarding_intermediates
 
 
 def read_feed(
@@ -27,10 +27,15 @@ def for_each_batch(
     With an ``interval`` such as ``"15 minutes"`` it runs until it is stopped. Without one it works
     off what has arrived and ends. Either way it resumes from ``checkpoint`` when started again.
     """
+
+    def process(batch: DataFrame, _number: int) -> None:
+        with discarding_intermediates(batch.sparkSession):
+            action(batch)
+
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
     return (
         stream.writeStream.outputMode("update")
-        .foreachBatch(lambda batch, _: action(batch))
+        .foreachBatch(process)
         .option("checkpointLocation", checkpoint)
         .trigger(**trigger)
         .start()

@@ -10,6 +10,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from runledger.operators import health, timelines
 from runledger.schemas import JOB_KEY, TASK_KEY
+from runledger.session import materialize
 from runledger.settings import Settings
 from runledger.sources.tables import KeyedTable
 from runledger.streaming.feeds import for_each_batch
@@ -23,10 +24,7 @@ class LiveTable:
 
     def start(self, interval: str | None = None) -> StreamingQuery:
         """Start or resume updating the table, at an interval or until the input is used up."""
-        checkpoint = f"{self._folder}/checkpoint"
-        return for_each_batch(
-            self._aggregation, lambda changed: self._table(changed).put(changed), checkpoint, interval
-        )
+        return for_each_batch(self._aggregation, self._put, f"{self._folder}/checkpoint", interval)
 
     def catch_up(self) -> DataFrame:
         """Process everything that has arrived and return the table."""
@@ -37,6 +35,9 @@ class LiveTable:
         """The table as of the last finished batch."""
         return self._table(self._aggregation).read()
 
+    def _put(self, changed: DataFrame) -> None:
+        self._table(changed).put(materialize(changed, "changes"))
+
     def _table(self, rows: DataFrame) -> KeyedTable:
         return KeyedTable(rows.sparkSession, f"{self._folder}/table", rows.schema, self._keys)
 
