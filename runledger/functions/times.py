@@ -5,15 +5,18 @@ from pyspark.sql import functions as F
 
 DAY_SECONDS = 86_400
 DAY_MILLIS = DAY_SECONDS * 1000
-LOCAL_TIME = r"\A(?!0000)\d{4}-\d\d-\d\d[T ]\d\d:\d\d:\d\d(\.\d+)?"
-
-
-def iso_timestamp(text: Column) -> Column:
-    """Parse an ISO 8601 date and time, in UTC unless it names an offset; otherwise null."""
-    zoned = F.when(text.rlike(rf"{LOCAL_TIME}(Z|[+-]\d\d:\d\d)\z"), text).when(
-        text.rlike(rf"{LOCAL_TIME}\z"), F.concat(text, F.lit("Z"))
-    )
-    return zoned.try_cast("timestamp")
+LOCAL_TIME = r"(?!0000)\d{4}-\d\d-\d\d[T ]\d\d:\d\d:\d\d(?:\.\d+)?"
+ZONE = r"Z|[+-](?:[01]\d|2[0-3]):[0-5]\d"
+
+
+def iso_micros(text: Column) -> Column:
+    """An ISO 8601 date and time in epoch microseconds, UTC unless it has an offset; else null."""
+    local = F.regexp_extract(text, rf"\A({LOCAL_TIME})(?:{ZONE})?\z", 1)
+    as_utc = F.unix_micros(F.concat(local, F.lit("Z")).try_cast("timestamp"))
+    offset = F.substring(text, -6, 6)
+    minutes = offset.try_cast("interval hour to minute").cast("bigint")
+    has_offset = offset.startswith("+") | offset.startswith("-")
+    return as_utc - F.when(has_offset, minutes * 60_000_000).otherwise(0)
 
 
 def utc_text(instant: Column) -> Column:

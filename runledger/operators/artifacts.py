@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from runledger import schemas
 from runledger.functions import json_values as js
 from runledger.functions.rules import any_null, first_match, with_columns_once
-from runledger.functions.times import iso_timestamp
+from runledger.functions.times import iso_micros
 from runledger.schemas import INVOCATION_KEY, STATUS_CLASSES
 from runledger.session import configure
 from runledger.settings import PARSER_VERSION, Settings
@@ -110,7 +110,7 @@ def parse_pairs(
     checked = with_columns_once(
         headers,
         outcomes=F.transform(entries, lambda entry, place: _read_result(entry, place, cause)),
-        generated_at=iso_timestamp(F.col("generated_text")),
+        generated_at=F.timestamp_micros(iso_micros(F.col("generated_text"))),
     )
     trailer_error = first_match(
         ("generated_text IS NULL", FIELD_INVALID),
@@ -173,7 +173,7 @@ def _phase_seconds(timing: Column, phase: str) -> Column:
 
     def span(entry: Column) -> Column:
         ends = [entry["started_at"], entry["completed_at"]]
-        start, end = (F.unix_micros(iso_timestamp(value.try_cast("string"))) for value in ends)
+        start, end = (iso_micros(value.try_cast("string")) for value in ends)
         seconds = F.greatest(F.coalesce((end - start) / 1e6, F.lit(float("nan"))), F.lit(0.0))
         return F.when(js.is_string(ends[0]) & js.is_string(ends[1]), seconds)
 

@@ -32,10 +32,7 @@ def capture_outcomes(items: DataFrame, listing: DataFrame, settings: Settings) -
     is null for a gap. It gains the other registry columns, the ``archive`` with its ``zone``, and
     the facts of ``parse_pairs``.
     """
-    pairs = items.join(staged_pairs(listing, settings, only=items), ATTEMPT_KEY, "left")
-    absence = F.when(F.isnull("manifest") & F.isnull("results"), NOT_PRODUCED)
-    pairs = pairs.withColumn("error_code", F.coalesce("error_code", absence))
-    packed = archives.pack(pairs, settings.limits)
+    packed = archives.pack(staged_pairs(listing, settings, items), settings.limits)
     parsed = parse_pairs(
         packed.withColumn("scan_error", archives.own_archive_fault(settings.limits)), settings
     )

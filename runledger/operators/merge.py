@@ -1,12 +1,17 @@
 """MERGE as a join: update matching rows, insert the others, delete nothing."""
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from runledger.errors import LedgerError
-from runledger.functions.rules import any_null, first_match
+from runledger.functions.rules import any_null
 from runledger.schemas import RETRIED_STATUSES
 
+# As a broadcast table of 64-bit hashes, this many keys take about 150 MB.
+MAX_BROADCAST_KEYS = 2_000_000
+
 
 def check_source(source: DataFrame, keys: list[str], required: list[str]) -> None:
     """Refuse a source that repeats a key or has a null in a key or required column."""
@@ -20,24 +25,44 @@ def check_source(source: DataFrame, keys: list[str], required: list[str]) -> Non
         raise LedgerError("DUPLICATE_SOURCE_KEY")
 
 
+def key_filter(wanted: DataFrame, keys: list[str]) -> Callable[[DataFrame], DataFrame]:
+    """A filter that cuts a large table down to about the rows that have one of the wanted keys.
+
+    The keys are counted. If there are few enough, their hashes are broadcast and the table is
+    filtered at its scan; a hash collision lets a stray row through, so join exactly afterwards.
+    With more keys the filter is an ordinary semi join. The key types must agree on both sides.
+    """
+    hashes = wanted.select(F.xxhash64(*keys).alias("key_hash")).distinct()
+    if hashes.count() > MAX_BROADCAST_KEYS:
+        return lambda table: table.join(wanted.select(*keys).distinct(), keys, "left_semi")
+    is_wanted = F.xxhash64(*keys) == F.col("key_hash")
+    return lambda table: table.join(F.broadcast(hashes), is_wanted, "left_semi")
+
+
 def merged_rows(
     target: DataFrame, source: DataFrame, keys: list[str], guard: Column | None = None
 ) -> DataFrame:
     """The rows that the source's keys have after a merge, each with its ``action``.
 
     A stored row is REPLACED if the guard, written over ``stored`` and ``incoming``, holds or if
-    there is none, and is KEPT otherwise. Stored repeats are judged one by one. A source row without
-    a stored one is INSERTED. The target is cut down to the source's keys first, so a small merge
-    does not shuffle a large table.
+    there is none, and is KEPT otherwise. Stored repeats are judged one by one, in an inner join
+    that Spark can split if one key has very many. A source row without a stored one is INSERTED.
+    Without a guard, only the target's keys are needed.
     """
-    values = [name for name in target.columns if name in source.columns and name not in keys]
-    touched = target.join(source.select(*keys), keys, "left_semi")
-    stored = touched.select(*keys, F.struct(*values).alias("stored"), F.lit(True).alias("matched"))
-    pairs = source.select(*keys, F.struct(*values).alias("incoming")).join(stored, keys, "left")
-    replace = F.lit(True) if guard is None else guard
-    action = first_match(("matched IS NULL", "INSERTED"), (replace, "REPLACED"), default="KEPT")
-    row = F.when(replace | F.isnull("matched"), F.col("incoming")).otherwise(F.col("stored"))
-    return pairs.withColumns({"row": row, "action": action}).select(*keys, "row.*", "action")
+    values = F.struct(*source.drop(*keys).columns)
+    incoming = source.select(*keys, values.alias("incoming"))
+    if guard is None:
+        pairs = target.select(*keys).join(incoming, keys)
+        matched = pairs.selectExpr(*keys, "incoming.*", "'REPLACED' AS action")
+    else:
+        pairs = target.select(*keys, values.alias("stored")).join(incoming, keys)
+        outcome = {
+            "row": F.when(guard, F.col("incoming")).otherwise(F.col("stored")),
+            "action": F.when(guard, "REPLACED").otherwise("KEPT"),
+        }
+        matched = pairs.withColumns(outcome).select(*keys, "row.*", "action")
+    new = source.join(target.select(*keys).distinct(), keys, "left_anti")
+    return matched.unionByName(new.withColumn("action", F.lit("INSERTED")))
 
 
 def moves_forward() -> Column:

@@ -63,16 +63,46 @@ def correlate(folders: DataFrame, runs: DataFrame, tasks: DataFrame) -> DataFram
     )
 
 
-def staged_pairs(listing: DataFrame, settings: Settings, only: DataFrame | None = None) -> DataFrame:
+def staged_pairs(
+    listing: DataFrame, settings: Settings, items: DataFrame | None = None
+) -> DataFrame:
     """One row per usable attempt: its ``manifest`` and ``results`` bytes, or an ``error_code``.
 
-    ``only`` names the ``staging_path`` of the folders to read. Other folders, and the content of
-    other files, are dropped before the single shuffle that brings a pair together.
+    Given work ``items``, each with its attempt key and ``staging_path``, only their folders are
+    read, and the result has one row per item with the item's columns. The items take part in the
+    single shuffle that brings each pair together, so file content is never joined or broadcast.
     """
     limit = settings.limits.archive_bytes
     entries = attempt_entries(listing, settings)
-    if only is not None:
-        entries = entries.join(only.select("staging_path"), "staging_path", "left_semi")
+    if items is not None:
+        entries = entries.join(items.select("staging_path"), "staging_path", "left_semi")
+    parts = _pair_parts(_with_key(entries).where(~any_null(ATTEMPT_KEY)), limit)
+    if items is not None:
+        parts = parts.unionByName(items, allowMissingColumns=True)
+    singles = parts.drop(*ATTEMPT_KEY, "folder", "is_no_directory").columns
+    pairs = parts.groupBy(*ATTEMPT_KEY).agg(
+        F.expr("min(folder) <> max(folder) OR bool_or(is_no_directory) AS unusable"),
+        *(F.first(name, ignorenulls=True).alias(name) for name in singles),
+    )
+    pair_fault = first_match(
+        (pair_bytes() > limit, "STAGED_ARTIFACT_SIZE_INVALID"),
+        ("manifest IS NULL AND results IS NULL", NOT_PRODUCED),
+    )
+    error_code = F.coalesce("target_fault", "manifest_fault", "results_fault", pair_fault)
+    return (
+        pairs.where("unusable IS NOT TRUE")
+        .withColumn("error_code", error_code)
+        .selectExpr(
+            *(ATTEMPT_KEY if items is None else items.columns),
+            "if(error_code IS NULL, manifest, NULL) AS manifest",
+            "if(error_code IS NULL, results, NULL) AS results",
+            "error_code",
+        )
+    )
+
+
+def _pair_parts(entries: DataFrame, limit: int) -> DataFrame:
+    """What each entry says about its attempt's pair. The content of other files ends here."""
     file_fault = first_match(
         ("entry_type <> 'file'", "STAGED_ARTIFACT_TYPE_INVALID"),
         (f"length > {limit}", "STAGED_ARTIFACT_SIZE_INVALID"),
@@ -82,35 +112,17 @@ def staged_pairs(listing: DataFrame, settings: Settings, only: DataFrame | None
     target_fault = first_match(("entry_type <> 'directory'", "STAGED_ARTIFACT_TYPE_INVALID"))
 
     def at(relative_path: str, value: Column) -> Column:
-        return F.first(F.when(F.col("relative_path") == relative_path, value), ignorenulls=True)
-
-    usable = f"min(staging_path) = max(staging_path) AND NOT bool_or({FOLDER_IS_NO_DIRECTORY})"
-    pairs = (
-        _with_key(entries)
-        .where(~any_null(ATTEMPT_KEY))
-        .groupBy(*ATTEMPT_KEY)
-        .agg(
-            F.expr(usable).alias("usable"),
-            at(paths.MANIFEST_FILE, F.col("content")).alias("manifest"),
-            at(paths.RESULTS_FILE, F.col("content")).alias("results"),
-            F.coalesce(
-                at("target", target_fault),
-                at(paths.MANIFEST_FILE, file_fault),
-                at(paths.RESULTS_FILE, file_fault),
-            ).alias("fault"),
-        )
-        .where("usable")
-    )
-    error_code = first_match(
-        ("fault IS NOT NULL", F.col("fault")),
-        (pair_bytes() > limit, "STAGED_ARTIFACT_SIZE_INVALID"),
-        ("manifest IS NULL AND results IS NULL", NOT_PRODUCED),
-    )
-    return pairs.withColumn("error_code", error_code).selectExpr(
+        return F.when(F.col("relative_path") == relative_path, value)
+
+    return entries.select(
         *ATTEMPT_KEY,
-        "if(error_code IS NULL, manifest, NULL) AS manifest",
-        "if(error_code IS NULL, results, NULL) AS results",
-        "error_code",
+        F.col("staging_path").alias("folder"),
+        F.expr(FOLDER_IS_NO_DIRECTORY).alias("is_no_directory"),
+        at("target", target_fault).alias("target_fault"),
+        at(paths.MANIFEST_FILE, file_fault).alias("manifest_fault"),
+        at(paths.RESULTS_FILE, file_fault).alias("results_fault"),
+        at(paths.MANIFEST_FILE, F.col("content")).alias("manifest"),
+        at(paths.RESULTS_FILE, F.col("content")).alias("results"),
     )
 
 

@@ -6,8 +6,9 @@ from pyspark.sql import functions as F
 from runledger.functions import paths
 from runledger.functions.rules import any_null, first_match
 from runledger.operators import archives, artifacts, capture, history, staged
+from runledger.operators.merge import key_filter
 from runledger.plans.sweep import Collector, merge_facts
-from runledger.schemas import ATTEMPT_KEY, INVOCATION_KEY, NODE_KEY, REGISTRY_COLUMNS
+from runledger.schemas import ATTEMPT_KEY, NODE_KEY, REGISTRY_COLUMNS
 from runledger.session import materialize
 from runledger.settings import Settings
 from runledger.sources.ledger import Ledger
@@ -90,11 +91,11 @@ def restore_node_facts(ledger: Ledger, settings: Settings) -> DataFrame:
     opened = archives.unpack(objects, settings.limits).where("error_code IS NULL")
     facts = artifacts.node_facts(artifacts.parse_pairs(opened, settings), "path")
     facts = materialize(facts, "archived-facts")
-    stored = ledger.nodes.read().join(facts.select(*INVOCATION_KEY).distinct(), INVOCATION_KEY)
+    stored = key_filter(facts, ATTEMPT_KEY)(ledger.nodes.read())
     missing = facts.join(stored.select(*NODE_KEY).distinct(), NODE_KEY, "left_anti")
     missing = materialize(missing.select(*facts.columns), "missing-facts")
 
     values = F.struct(*missing.drop("path", *NODE_KEY).columns)
     once = missing.groupBy(*NODE_KEY).agg(F.min_by(values, "path").alias("fact"))
-    ledger.nodes.put(once.select(*NODE_KEY, "fact.*", F.lit(settings.now).alias("ingested_at")))
+    ledger.nodes.append(once.select(*NODE_KEY, "fact.*", F.lit(settings.now).alias("ingested_at")))
     return missing

@@ -12,10 +12,10 @@ from pyspark.sql import functions as F
 
 from runledger.errors import LedgerError
 from runledger.operators import artifacts, backlog, capture, cleanup, reconcile, staged
-from runledger.operators.merge import moves_forward
+from runledger.operators.merge import key_filter, moves_forward
 from runledger.operators.summary import sweep_summary
 from runledger.plans.discovery import Discovery, discover
-from runledger.plans.views import publish_health_views
+from runledger.plans.views import Timelines, publish_health_views
 from runledger.schemas import ATTEMPT_KEY, JOB_KEY
 from runledger.session import materialize, together
 from runledger.settings import Settings
@@ -42,11 +42,15 @@ class SweepPlan:
 
 @dataclass(frozen=True)
 class Collector:
-    """Collects from one staging area into one ledger."""
+    """Collects from one staging area into one ledger.
+
+    A sweep refreshes run and node health, and with ``timelines`` the three timeline views too.
+    """
 
     ledger: Ledger
     staging: Staging
     settings: Settings
+    timelines: Timelines | None = None
 
     def sweep(self, jobs: DataFrame, runs: DataFrame, budgeted: bool = True) -> DataFrame:
         """Run one sweep and return a summary row per swept job. Blocked jobs stay untouched."""
@@ -54,7 +58,7 @@ class Collector:
         batch = plan.batch(budgeted)
         rows = self.capture(batch, plan.listing)
         cleaned = self.clean(plan.jobs)
-        publish_health_views(*self.ledger.records())
+        publish_health_views(*self.ledger.records(), self.timelines)
         return sweep_summary(plan.jobs, plan.discovery.folders, plan.items, batch, rows, cleaned)
 
     def drain(self, jobs: DataFrame, runs: DataFrame, sweeps_per_commit: int = 1000) -> DataFrame:
@@ -87,6 +91,8 @@ class Collector:
 
     def capture(self, batch: DataFrame, listing: DataFrame) -> DataFrame:
         """Store a batch's evidence, record its outcomes and return them as registry rows."""
+        if batch.isEmpty():
+            return self.ledger.registry.read().limit(0)
         rows = self.store_evidence(batch, listing)
         self.ledger.registry.merge(rows, moves_forward())
         return rows
@@ -113,9 +119,11 @@ class Collector:
         pending = registry.where("staging_cleanup_status = 'PENDING'")
         keys = pending.join(jobs, JOB_KEY, "left_semi").select(*ATTEMPT_KEY).distinct()
         keys = materialize(keys, "cleanup-keys")
-        state = reconcile.terminal_state(
-            *(table.join(keys, ATTEMPT_KEY, "left_semi") for table in (registry, invocations, nodes))
-        )
+        if keys.isEmpty():
+            return registry.limit(0)
+        narrow = key_filter(keys, ATTEMPT_KEY)
+        rows = narrow(registry).join(keys, ATTEMPT_KEY, "left_semi")
+        state = reconcile.terminal_state(rows, narrow(invocations), narrow(nodes))
         entries = staged.attempt_entries(self.staging.listing(), self.settings)
         after = cleanup.after_cleanup(state, entries, self.settings, self.staging.removable)
         after = materialize(after, "cleanup")

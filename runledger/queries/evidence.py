@@ -109,8 +109,8 @@ def failure_cause_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return causes.cause_summary(failure_cause_groups(spark, data_dir))
 
 
-def _pairs(tables: Snapshot, only: DataFrame | None = None) -> DataFrame:
-    return staged.staged_pairs(tables["staged_files"], tables.settings, only)
+def _pairs(tables: Snapshot, items: DataFrame | None = None) -> DataFrame:
+    return staged.staged_pairs(tables["staged_files"], tables.settings, items)
 
 
 def _whole_pairs(tables: Snapshot) -> DataFrame:

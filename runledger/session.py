@@ -25,6 +25,8 @@ PREFERRED_CONF = {
     "spark.sql.session.timeZone": "UTC",
     # Recording call sites costs several JVM round trips for every Column expression.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # Rows that hold whole files are large; the default batch of 4,096 would not fit in a task.
+    "spark.sql.parquet.columnarReaderBatchSize": "256",
     # A sweep has more stages than the default cache holds, and would compile them all every time.
     "spark.sql.codegen.cache.maxEntries": "2000",
 }

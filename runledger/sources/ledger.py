@@ -21,7 +21,9 @@ class Ledger:
 
         self.registry = KeyedTable(spark, keys=schemas.ATTEMPT_KEY, **layout("capture_registry"))
         self.invocations = KeyedTable(spark, keys=schemas.INVOCATION_KEY, **layout("invocations"))
-        self.nodes = KeyedTable(spark, keys=schemas.NODE_KEY, **layout("node_results"))
+        self.nodes = KeyedTable(
+            spark, keys=schemas.NODE_KEY, batch_keys=schemas.ATTEMPT_KEY, **layout("node_results")
+        )
         self.archives = Table(spark, **layout("evidence_archives"))
 
     @classmethod

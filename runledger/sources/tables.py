@@ -11,19 +11,20 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from runledger.operators.merge import check_source, merged_rows
-from runledger.session import locate
+from runledger.operators.merge import check_source, key_filter, merged_rows
+from runledger.session import locate, materialize, together
 from runledger.settings import MIB
 
-# A keyed table is rewritten once its pending changes exceed both of these.
-COMPACTION_BYTES = 256 * MIB
-COMPACTION_SHARE = 0.02
+# A keyed table is rewritten once its replacing rows exceed both of these.
+COMPACTION_BYTES = 64 * MIB
+COMPACTION_SHARE = 0.01
 
 
 class Table:
-    """Rows that are replaced as a whole or appended to. An absent table reads as empty.
+    """Rows that are replaced as a whole or appended to.
 
-    ``origin`` names Parquet data that the table starts as a copy of. It is only ever read.
+    An absent table reads as empty, and its first write creates it. ``origin`` names Parquet data
+    that the table starts as a copy of; that data is only ever read.
     """
 
     def __init__(
@@ -45,50 +46,62 @@ class Table:
         """Add ``rows`` to the table and return them as written."""
         return self._write(rows, "increment")
 
+    def compact(self) -> None:
+        """Rewrite the table as one folder, after many small writes."""
+        self.replace(self.read())
+
     def superseded(self) -> list[str]:
-        """The folders that new readers no longer use, for the owner's retention job to delete."""
+        """The folders from before the last full write, for the owner's retention job to delete."""
         base, increments = self._current()
-        committed = (f"{self.folder}/{name}" for name in self._list("*/_SUCCESS"))
-        return [folder for folder in committed if folder not in base + increments]
+        return sorted(set(self._writes("_SUCCESS")).difference(base, increments))
 
     def _write(self, rows: DataFrame, kind: str) -> DataFrame:
-        number = max((int(name[:10]) for name in self._list("*")), default=0) + 1
-        folder = f"{self.folder}/{number:010d}-{kind}"
-        rows.select(*self.schema.names).write.parquet(folder)
+        folder = self._new_folder(kind)
+        self._typed(rows.select(*self.schema.names)).write.parquet(folder)
         return self._load([folder])
 
+    def _typed(self, rows: DataFrame, *others: str) -> DataFrame:
+        """Those of the table's columns that the rows have, in the table's order and types."""
+        fields = (field for field in self.schema if field.name in rows.columns)
+        casts = (f"CAST(`{f.name}` AS {f.dataType.simpleString()})" for f in fields)
+        return rows.selectExpr(*casts, *others)
+
+    def _new_folder(self, kind: str) -> str:
+        numbers = (int(folder.rpartition("/")[2][:10]) for folder in self._writes())
+        return f"{self.folder}/{max(numbers, default=0) + 1:010d}-{kind}"
+
     def _current(self) -> tuple[list[str], list[str]]:
         """The newest full content, if any, and the increments committed since."""
         base, increments = [self.origin] if self.origin else [], []
-        for name in self._list("*/_SUCCESS"):
-            if name.endswith("full"):
-                base, increments = [f"{self.folder}/{name}"], []
+        for folder in self._writes("_SUCCESS"):
+            if folder.endswith("full"):
+                base, increments = [folder], []
             else:
-                increments.append(f"{self.folder}/{name}")
+                increments.append(folder)
         return base, increments
 
+    def _writes(self, holding: str = "") -> list[str]:
+        """The numbered folders in order, or only those that hold an entry of the given name."""
+        file_system, pattern = locate(self.spark, f"{self.folder}/*/{holding}")
+        paths = (status.getPath().toString() for status in file_system.globStatus(pattern) or [])
+        names = (re.search(rf"/(\d{{10}}-[a-z]+)/?{holding}\Z", path) for path in paths)
+        return sorted(f"{self.folder}/{name[1]}" for name in names if name)
+
     def _load(self, folders: list[str]) -> DataFrame:
         if folders:
             return self.spark.read.schema(self.schema).parquet(*folders)
-        nulls = (F.lit(None).cast(field.dataType).alias(field.name) for field in self.schema)
-        return self.spark.range(1).select(*nulls).limit(0)
-
-    def _list(self, pattern: str) -> list[str]:
-        file_system, path = locate(self.spark, f"{self.folder}/{pattern}")
-        paths = (status.getPath().toString() for status in file_system.globStatus(path) or [])
-        matches = (re.search(r"/(\d{10}-[a-z]+)(/_SUCCESS)?\Z", path) for path in paths)
-        return sorted(match[1] for match in matches if match)
-
-    def _bytes(self, folders: list[str]) -> int:
-        located = (locate(self.spark, folder) for folder in folders)
-        return sum(file_system.getContentSummary(path).getLength() for file_system, path in located)
+        nulls = self.spark.range(1).selectExpr(*(f"NULL AS `{name}`" for name in self.schema.names))
+        return self._typed(nulls).limit(0)
 
 
 class KeyedTable(Table):
-    """A table that is updated by key, at a cost that follows the change and not the table.
+    """A table that is changed by key, at a cost that follows the change and not the table.
 
-    The newest increment holds the rows of every key changed since the last full write, and hides
-    the older rows of those keys.
+    An increment has two parts. Its ``added`` rows have new keys and are simply read along. Its
+    ``replacing`` rows hide the older rows of their keys; each increment takes over those of the one
+    before, so a read needs a single anti join, against the few keys that were ever rewritten.
+
+    ``batch_keys`` are coarser keys that the rows of one merge share, such as their attempt's.
     """
 
     def __init__(
@@ -98,50 +111,74 @@ class KeyedTable(Table):
         schema: str | StructType,
         keys: list[str],
         origin: str | None = None,
+        batch_keys: list[str] | None = None,
     ) -> None:
         super().__init__(spark, folder, schema, origin)
-        self.keys = keys
+        self.keys, self.batch_keys = keys, batch_keys or keys
 
     def read(self) -> DataFrame:
         """The table as of now; later writes do not change the returned DataFrame."""
-        base, increments = self._current()
-        if not increments:
-            return self._load(base)
-        changes = self._load(increments)
-        return self._overlay(self._load(base), changes, changed=changes)
+        settled, replacing = self._parts()
+        if not replacing:
+            return self._load(settled)
+        newer = self._load(replacing)
+        return self._without_keys(self._load(settled), newer).union(newer)
 
     def append(self, rows: DataFrame) -> DataFrame:
-        """Keyed rows are added with ``put`` or ``merge``."""
-        raise TypeError("a keyed table is changed with put() or merge()")
+        """Add rows whose keys the caller knows to be new, and return them."""
+        self._commit(rows.withColumn("part", F.lit("added")), changed=rows)
+        return rows
 
     def put(self, rows: DataFrame) -> None:
         """Make ``rows`` the only rows of their keys, in one atomic write.
 
         ``rows`` is read more than once, so materialize it first if it is costly.
         """
-        self._commit(rows, changed=rows)
+        self._commit(rows.withColumn("part", F.lit("replacing")), changed=rows)
 
     def merge(self, source: DataFrame, guard: Column | None = None) -> None:
         """Update matching rows and insert the rest in one atomic write; see ``merged_rows``.
 
-        ``source`` is read more than once, so materialize it first if it is costly.
+        Repeated source keys and nulls in NOT NULL columns are refused. ``source`` is read more
+        than once, so materialize it first if it is costly.
         """
+        source = self._typed(source)
         required = [field.name for field in self.schema if not field.nullable]
-        check_source(source, self.keys, required)
-        self._commit(merged_rows(self.read(), source, self.keys, guard), changed=source)
-
-    def _current(self) -> tuple[list[str], list[str]]:
-        base, increments = super()._current()
-        return base, increments[-1:]
+        stored = self.read().select(*(self.keys if guard is None else source.columns))
+        _, touched = together(
+            self.spark,
+            lambda: check_source(source, self.keys, required),
+            lambda: materialize(key_filter(source, self.batch_keys)(stored), "touched"),
+        )
+        part = F.expr("if(action = 'INSERTED', 'added', 'replacing')")
+        rows = merged_rows(touched, source, self.keys, guard)
+        self._commit(rows.withColumn("part", part), changed=source)
 
     def _commit(self, rows: DataFrame, changed: DataFrame) -> None:
-        base, pending = self._current()
-        size = self._bytes(pending)
-        if size > COMPACTION_BYTES and size > COMPACTION_SHARE * self._bytes(base):
-            self.replace(self._overlay(self.read(), rows, changed))
-        else:
-            self._write(self._overlay(self._load(pending), rows, changed), "increment")
-
-    def _overlay(self, older: DataFrame, newer: DataFrame, changed: DataFrame) -> DataFrame:
-        kept = older.join(changed.select(*self.keys).distinct(), self.keys, "left_anti")
-        return kept.select(*self.schema.names).union(newer.select(*self.schema.names))
+        if self._needs_compaction():
+            self.compact()
+        earlier = self._without_keys(self._load(self._parts()[1]), changed)
+        rows = self._typed(rows, "part").union(earlier.withColumn("part", F.lit("replacing")))
+        rows.write.partitionBy("part").parquet(self._new_folder("increment"))
+
+    def _parts(self) -> tuple[list[str], list[str]]:
+        """The folders of the base and all added rows, and that of the replacing rows, if any."""
+        base, increments = self._current()
+
+        def part(name: str, folders: list[str]) -> list[str]:
+            return [f"{folder}/{name}" for folder in sorted({*self._writes(name)} & {*folders})]
+
+        return base + part("part=added", increments), part("part=replacing", increments[-1:])
+
+    def _needs_compaction(self) -> bool:
+        def size(folders: list[str]) -> int:
+            located = (locate(self.spark, folder) for folder in folders)
+            return sum(storage.getContentSummary(path).getLength() for storage, path in located)
+
+        settled, replacing = self._parts()
+        pending = size(replacing)
+        return pending > COMPACTION_BYTES and pending > COMPACTION_SHARE * size(settled)
+
+    def _without_keys(self, rows: DataFrame, changed: DataFrame) -> DataFrame:
+        keys = changed.select(*self.keys).distinct()
+        return rows.join(keys, self.keys, "left_anti").select(*self.schema.names)

@@ -92,6 +92,7 @@ CASES = {
     "status before a repeat": (having(result(status=" pass"), result()), "UNSUPPORTED_NODE_STATUS"),
     "time before a repeat": (having(result(timing=[timed("2026", T0)]), result()), TIME),
     "no such day": (having(result(timing=[timed(T0, "2026-02-30T00:00:00Z", "compile")])), TIME),
+    "no such offset": (having(result(timing=[timed(T0, "2026-01-01T00:00:00+24:00")])), TIME),
     "bad time beside a null": (having(result(timing=[timed("soon", None)])), None),
     "bad time in a later entry": (having(result(timing=[timed(T0, T0), timed("a", "b")])), None),
     "generated_at is absent": (headed(generated_at=None, dbt_version=None), FIELD),
@@ -126,6 +127,8 @@ def test_numbers_are_never_coerced(spark):
 def test_phase_uses_its_first_entry(spark):
     timings = {
         1.000001: [7, timed("2026-01-01 00:00:00", "2026-01-01T05:30:01.0000019+05:30")],
+        84_600.0: [timed(T0, "2026-01-01T00:00:00-23:30")],
+        1_800.0: [timed(T0, "2026-01-01T00:00:00-00:30")],
         0.0: [timed("2026-01-01T00:00:09Z", T0)],
         None: [timed(T0, 5), timed(T0, T0)],
     }

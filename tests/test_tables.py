@@ -10,6 +10,7 @@ from pyspark.errors import PySparkException
 
 from runledger import schemas
 from runledger.errors import LedgerError
+from runledger.operators import merge
 from runledger.operators.merge import merged_rows, moves_forward
 from runledger.session import discarding_intermediates, materialize, together
 from runledger.sources import tables
@@ -64,10 +65,26 @@ def test_failed_and_unfinished_writes_stay_invisible(spark, table):
 
 def test_compaction_keeps_the_rows(spark, table, monkeypatch):
     monkeypatch.setattr(tables, "COMPACTION_BYTES", 0)
-    for row in [(1, "a"), (2, "b"), (1, "c")]:
+    for row in [(1, "a"), (1, "b"), (2, "b"), (1, "c")]:
         table.merge(frame(spark, SCHEMA, [row]))
     assert tuples(table.read(), "id", "name") == [(1, "c"), (2, "b")]
-    assert table.superseded() == [f"{table.folder}/0000000001-increment"]
+    assert table.superseded() == [f"{table.folder}/000000000{n}-increment" for n in (1, 2)]
+
+
+def test_new_keys_are_written_once_and_read_without_a_join(spark, table, capsys):
+    for number in range(3):
+        table.merge(frame(spark, SCHEMA, [(number, "a")]))
+    assert spark.read.option("recursiveFileLookup", True).parquet(table.folder).count() == 3
+    table.read().explain()
+    assert "Join" not in capsys.readouterr().out
+
+
+@pytest.mark.parametrize("broadcast_keys", [0, 100])
+def test_merge_with_and_without_broadcast_keys(spark, table, monkeypatch, broadcast_keys):
+    monkeypatch.setattr(merge, "MAX_BROADCAST_KEYS", broadcast_keys)
+    table.replace(frame(spark, SCHEMA, [(1, "a"), (2, "b")]))
+    table.merge(frame(spark, SCHEMA.replace("id int", "id bigint"), [(2, "c"), (3, "d")]))
+    assert tuples(table.read(), "id", "name") == [(1, "a"), (2, "c"), (3, "d")]
 
 
 def test_registry_rows_only_move_forward(spark):
