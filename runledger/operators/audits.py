@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from runledger.functions import paths
 from runledger.functions.rules import any_null, first_match
+from runledger.operators.checks import duplicate_keys
 from runledger.operators.history import successful_one_time_runs
 from runledger.schemas import ATTEMPT_KEY
 from runledger.settings import Settings
@@ -56,6 +57,34 @@ def exactly_once_audit(registry: DataFrame) -> DataFrame:
     )
 
 
+def duplicate_attempts(registry: DataFrame, folders: DataFrame) -> DataFrame:
+    """The attempt keys that the registry, or staging under several spellings, holds repeatedly."""
+
+    def repeats(rows: DataFrame, code: str) -> DataFrame:
+        return duplicate_keys(rows, ATTEMPT_KEY).withColumn("error_code", F.lit(code))
+
+    in_registry = repeats(registry, "DUPLICATE_REGISTRY_KEY")
+    return in_registry.union(repeats(folders, "DUPLICATE_ATTEMPT_STAGING"))
+
+
+def evidence_paths(registry: DataFrame, settings: Settings) -> DataFrame:
+    """Where each archived attempt was staged and must be stored, from its key and digest alone.
+
+    This checks the registry's links without opening the store, so it covers cold storage too.
+    """
+    zone = F.expr("if(capture_status = 'QUARANTINED', 'quarantine', 'raw')")
+    digest = F.col("archive_sha256")
+    error_code = paths.attempt_key_check(zone, digest)
+    address = F.when(error_code.isNull(), paths.archive_address(settings.evidence_root, zone, digest))
+    return registry.where("coalesce(archive_path, archive_sha256) IS NOT NULL").select(
+        *ATTEMPT_KEY,
+        paths.staging_path(settings.staging_root).alias("staging_path"),
+        address.alias("archive_address"),
+        (address == F.col("archive_path")).eqNullSafe(True).alias("matches_registry"),
+        error_code.alias("error_code"),
+    )
+
+
 def with_node_rows(rows: DataFrame, nodes: DataFrame, keys: list[str]) -> DataFrame:
     """Add the number of stored ``node_rows`` under each row's keys."""
     counts = nodes.groupBy(*keys).agg(F.count("*").alias("node_rows"))

@@ -19,14 +19,15 @@ JOB_OUTCOME = ["result_state", "termination_code", "trigger_type", "run_type"]
 TASK_OUTCOME = ["result_state", "termination_code", "termination_type"]
 
 
-def job_slices(timeline: DataFrame, settings: Settings) -> DataFrame:
-    """The recent job slices whose ids are numeric, with those ids as numbers."""
-    return _recent_slices(timeline, JOB_RUN_KEY, settings)
+def job_slices(timeline: DataFrame, jobs: DataFrame, settings: Settings) -> DataFrame:
+    """The recent slices of the monitored jobs, with numeric ids; other ids drop their slice."""
+    return _recent_slices(timeline, JOB_RUN_KEY, settings).join(jobs, JOB_KEY, "left_semi")
 
 
-def task_slices(timeline: DataFrame, settings: Settings) -> DataFrame:
-    """The recent task slices whose ids are numeric, with those ids as numbers."""
-    return _recent_slices(timeline.withColumnRenamed("run_id", "task_run_id"), TASK_KEY, settings)
+def task_slices(timeline: DataFrame, jobs: DataFrame, settings: Settings) -> DataFrame:
+    """The recent slices of the monitored jobs' build tasks, with numeric ids."""
+    slices = _recent_slices(timeline.withColumnRenamed("run_id", "task_run_id"), TASK_KEY, settings)
+    return slices.join(jobs, [*JOB_KEY, "task_key"], "left_semi")
 
 
 def _recent_slices(timeline: DataFrame, ids: list[str], settings: Settings) -> DataFrame:
@@ -60,18 +61,12 @@ def fold_slices(slices: DataFrame, keys: list[str], outcome: list[str]) -> DataF
 
 def job_run_health(timeline: DataFrame, jobs: DataFrame, settings: Settings) -> DataFrame:
     """One row per recent run of a monitored job."""
-    slices = job_slices(timeline, settings).join(jobs, JOB_KEY, "left_semi")
-    return fold_slices(slices, JOB_RUN_KEY, JOB_OUTCOME)
-
-
-def build_task_slices(timeline: DataFrame, jobs: DataFrame, settings: Settings) -> DataFrame:
-    """The recent slices of the monitored jobs' build tasks."""
-    return task_slices(timeline, settings).join(jobs, [*JOB_KEY, "task_key"], "left_semi")
+    return fold_slices(job_slices(timeline, jobs, settings), JOB_RUN_KEY, JOB_OUTCOME)
 
 
 def task_run_health(timeline: DataFrame, jobs: DataFrame, settings: Settings) -> DataFrame:
     """One row per recent run of a monitored job's build task."""
-    slices = build_task_slices(timeline, jobs, settings)
+    slices = task_slices(timeline, jobs, settings)
     return fold_slices(slices, [*TASK_KEY, "task_key"], TASK_OUTCOME)
 
 

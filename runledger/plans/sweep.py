@@ -65,7 +65,7 @@ class Collector:
         """Try every item of the backlog exactly once, in queue order, and return the schedule.
 
         Items of different sweeps do not depend on each other, so up to ``sweeps_per_commit``
-        budgeted sweeps share one round of writes. A smaller number commits progress more often.
+        budgeted sweeps share one set of writes. A smaller number commits progress more often.
         """
         if sweeps_per_commit < 1:
             raise LedgerError("RUNTIME_PARAMETER_INVALID", "sweeps_per_commit must be positive")
@@ -80,6 +80,7 @@ class Collector:
 
     def plan(self, jobs: DataFrame, runs: DataFrame) -> SweepPlan:
         """Find the open work and pin it down, so that the sweep's own writes cannot change it."""
+        self.ledger.ensure_tables()
         listing = self.staging.listing()
         found = discover(jobs, runs, listing, self.ledger.records(), self.settings).materialized()
         sound_jobs, items = together(

@@ -6,9 +6,9 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from runledger.operators import audits, health, reconcile, reports, timelines
+from runledger.operators import audits, health, reconcile, reports, staged, timelines
 from runledger.plans import views
-from runledger.schemas import ATTEMPT_KEY, INVOCATION_KEY
+from runledger.schemas import ATTEMPT_KEY, INVOCATION_KEY, TASK_KEY
 from runledger.session import scratch_folder
 from runledger.sources.snapshot import Snapshot
 
@@ -30,6 +30,18 @@ def node_health(spark: SparkSession, data_dir: str) -> DataFrame:
     return health.node_health(*Snapshot(spark, data_dir).records())
 
 
+def timeline_scan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the usable job and build task slices of the last year; a job slice has no task run."""
+    tables = Snapshot(spark, data_dir)
+    scope = tables["monitored_jobs"], tables.settings
+    of_jobs = timelines.job_slices(tables["job_timeline"], *scope)
+    slices = timelines.task_slices(tables["task_timeline"], *scope).unionByName(
+        of_jobs.withColumnRenamed("run_id", "job_run_id"), allowMissingColumns=True
+    )
+    period = ["period_start_time", "period_end_time"]
+    return slices.select(*TASK_KEY, *period, "result_state", "termination_code")
+
+
 def job_run_health(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fold a year of job slices into one row per run."""
     tables = Snapshot(spark, data_dir)
@@ -148,6 +160,19 @@ def exactly_once_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return audits.exactly_once_audit(Snapshot(spark, data_dir)["capture_registry"])
 
 
+def check_duplicate_keys(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Name the repeated attempt keys, in the registry or in staging, that block their jobs."""
+    tables = Snapshot(spark, data_dir)
+    folders = staged.staged_attempts(tables["staged_files"], tables.settings)
+    return audits.duplicate_attempts(tables["capture_registry"], folders)
+
+
+def evidence_paths(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rebuild each archived attempt's paths and compare them with what the registry recorded."""
+    tables = Snapshot(spark, data_dir)
+    return audits.evidence_paths(tables["capture_registry"], tables.settings)
+
+
 def archive_integrity_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Detect stored archives that were changed, misfiled or orphaned."""
     tables = Snapshot(spark, data_dir)

@@ -31,6 +31,11 @@ class Ledger:
         """A ledger in scratch space that starts with a snapshot's content."""
         return cls(snapshot.spark, scratch_folder(snapshot.spark, "ledger"), snapshot)
 
+    def ensure_tables(self) -> None:
+        """Create the registry and the fact tables where they are absent."""
+        for table in (self.registry, self.invocations, self.nodes):
+            table.create_if_absent()
+
     def records(self) -> tuple[DataFrame, DataFrame, DataFrame]:
         """The registry, the invocation facts and the node facts as of now."""
         return self.registry.read(), self.invocations.read(), self.nodes.read()

@@ -23,8 +23,8 @@ COMPACTION_SHARE = 0.01
 class Table:
     """Rows that are replaced as a whole or appended to.
 
-    An absent table reads as empty, and its first write creates it. ``origin`` names Parquet data
-    that the table starts as a copy of; that data is only ever read.
+    An absent table reads as empty. ``origin`` names Parquet data that the table starts as a copy
+    of; that data is only ever read.
     """
 
     def __init__(
@@ -38,6 +38,11 @@ class Table:
         base, increments = self._current()
         return self._load(base + increments)
 
+    def create_if_absent(self) -> None:
+        """Write the table empty, with its schema, unless it exists."""
+        if not any(self._current()):
+            self.replace(self.read())
+
     def replace(self, rows: DataFrame) -> DataFrame:
         """Make ``rows`` the table's content and return them as written."""
         return self._write(rows, "full")

@@ -63,5 +63,5 @@ def live_evidence_times(
     Apply ``timelines.late_evidence`` when reading. A verdict depends on the clock, so storing the
     two times instead lets it appear, change or lapse without any row being deleted.
     """
-    slices = timelines.build_task_slices(timeline, jobs, settings)
+    slices = timelines.task_slices(timeline, jobs, settings)
     return LiveTable(timelines.evidence_times(slices, registry), TASK_KEY, folder)

@@ -69,7 +69,7 @@ def test_evidence_joins_through_the_task_timeline(spark):
 
 def test_late_evidence(spark, data_dir):
     tables = Snapshot(spark, data_dir)
-    slices = timelines.build_task_slices(tables["task_timeline"], tables["monitored_jobs"], SETTINGS)
+    slices = timelines.task_slices(tables["task_timeline"], tables["monitored_jobs"], SETTINGS)
     times = timelines.evidence_times(slices, tables["capture_registry"])
     assert_same_rows(timelines.late_evidence(times, SETTINGS), stated_rows(data_dir, "late_evidence"))
 
