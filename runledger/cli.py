@@ -109,7 +109,9 @@ def _settings(options: Namespace) -> Settings:
 
 
 def _ledger(spark: SparkSession, options: Namespace) -> Ledger:
-    return Ledger(spark, options.ledger, Snapshot(spark, options.origin) if options.origin else None)
+    return Ledger(
+        spark, options.ledger, Snapshot(spark, options.origin) if options.origin else None
+    )
 
 
 def _collector(spark: SparkSession, options: Namespace) -> tuple[Collector, DataFrame, DataFrame]:

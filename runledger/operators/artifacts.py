@@ -29,7 +29,8 @@ RESULTS_SHAPE = """struct<
     results: array<struct<
         unique_id: variant, status: variant, execution_time: variant, failures: variant,
         adapter_response: struct<rows_affected: variant>,
-        timing: array<struct<name: string, started_at: variant, completed_at: variant>> {extra}>>>"""
+        timing: array<struct<name: string, started_at: variant, completed_at: variant>>
+        {extra}>>>"""
 
 COMMANDS = ["build", "run", "seed", "test", "snapshot", "source"]
 PHASES = ["compile", "execute"]

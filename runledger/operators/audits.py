@@ -12,7 +12,7 @@ from runledger.settings import Settings
 
 
 def row_counts(registry: DataFrame, invocations: DataFrame, nodes: DataFrame) -> DataFrame:
-    """Per attempt key found in any of the three tables: its rows in each, and its least statuses."""
+    """Per attempt key in any of the three tables: its rows in each, and its least statuses."""
     registered = registry.groupBy(*ATTEMPT_KEY).agg(
         F.count("*").alias("registry_rows"),
         F.min("capture_status").alias("capture_status"),
@@ -75,7 +75,9 @@ def evidence_paths(registry: DataFrame, settings: Settings) -> DataFrame:
     zone = F.expr("if(capture_status = 'QUARANTINED', 'quarantine', 'raw')")
     digest = F.col("archive_sha256")
     error_code = paths.attempt_key_check(zone, digest)
-    address = F.when(error_code.isNull(), paths.archive_address(settings.evidence_root, zone, digest))
+    address = F.when(
+        error_code.isNull(), paths.archive_address(settings.evidence_root, zone, digest)
+    )
     return registry.where("coalesce(archive_path, archive_sha256) IS NOT NULL").select(
         *ATTEMPT_KEY,
         paths.staging_path(settings.staging_root).alias("staging_path"),

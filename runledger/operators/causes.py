@@ -26,7 +26,9 @@ CAUSE_PATTERNS = {
 
 def cause_of(message: Column) -> Column:
     """A fixed label for a message: a known cause, ``other``, or ``unreported`` without text."""
-    known = ((message.rlike(rf"(?is)\b({words})\b"), cause) for cause, words in CAUSE_PATTERNS.items())
+    known = (
+        (message.rlike(rf"(?is)\b({words})\b"), cause) for cause, words in CAUSE_PATTERNS.items()
+    )
     is_blank = ~message.rlike(r"\S").eqNullSafe(True)
     return first_match((is_blank, "unreported"), *known, default="other")
 

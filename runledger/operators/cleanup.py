@@ -1,4 +1,4 @@
-"""Staging cleanup, which is tracked apart from capture so that retrying one never repeats the other."""
+"""Staging cleanup, tracked apart from capture so that retrying one never repeats the other."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -13,7 +13,7 @@ CLEANUP_COLUMNS = [name for name in REGISTRY_COLUMNS if name.startswith("staging
 
 
 def worklist(state: DataFrame, settings: Settings) -> DataFrame:
-    """The folders that may be deleted now, and with an ``error_code`` the rows in an unknown state."""
+    """The folders that may be deleted now; a row in an unknown state gets an ``error_code``."""
     corrupt = ~F.col("staging_cleanup_status").isin(CLEANUP_STATUSES)
     open_rows = state.where("staging_cleanup_status <> 'DELETED'")
     return open_rows.where(F.expr(IS_DUE) | corrupt).select(

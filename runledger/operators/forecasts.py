@@ -44,9 +44,8 @@ def fit_build_duration(examples: DataFrame, folder: str) -> None:
         F.count("*").alias("n"), F.avg(F.log1p("elapsed_seconds")).alias("y")
     )
     cells = materialize(cells, "duration-cells")
-    moments = cells.selectExpr(
-        *(f"sum(n * {term}) / sum(n) AS {term.replace(' * ', '')}" for term in ("x", "y", "x * x", "x * y"))
-    )
+    terms = {"x": "x", "y": "y", "xx": "x * x", "xy": "x * y"}
+    moments = cells.selectExpr(*(f"sum(n * {terms[name]}) / sum(n) AS {name}" for name in terms))
     line = moments.selectExpr(
         "if(xx - x * x > 1e-9, round((xy - x * y) / (xx - x * x), 6), 0) AS slope",
         "coalesce(round(y - slope * x, 6), 0) AS intercept",

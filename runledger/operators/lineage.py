@@ -88,7 +88,9 @@ def critical_path(parsed: DataFrame) -> DataFrame:
 
     timed = parsed.where("validation_error IS NULL").select(
         *ATTEMPT_KEY,
-        F.expr("aggregate(nodes.execution_seconds, 0D, (sum, next) -> sum + next) AS total_seconds"),
+        F.expr(
+            "aggregate(nodes.execution_seconds, 0D, (sum, next) -> sum + next) AS total_seconds"
+        ),
         slowest_chain(_graph("parents", "execution_seconds")).alias("critical_seconds"),
     )
     return timed.withColumn("has_cycle", F.isnull("critical_seconds"))

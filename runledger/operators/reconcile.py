@@ -22,7 +22,9 @@ def reconciled_invocations(
         invocations.groupBy(*INVOCATION_KEY)
         .agg(
             F.count("*").alias("copies"),
-            *(F.max(name).alias(name) for name in ("total_nodes", "generated_at", "elapsed_seconds")),
+            F.max("total_nodes").alias("total_nodes"),
+            F.max("generated_at").alias("generated_at"),
+            F.max("elapsed_seconds").alias("elapsed_seconds"),
             F.bool_or(F.col("command") == "build").alias("is_build"),
         )
         .where("copies = 1")

@@ -57,7 +57,9 @@ def graph_changes(complete: DataFrame, nodes: DataFrame) -> DataFrame:
         F.expr(f"max(if(is_before, NULL, {SEED_ROWS})) AS rows_after"),
     )
     change_kind = first_match(
-        ("NOT was_there", "ADDED"), ("is_gone", "REMOVED"), ("rows_before <> rows_after", "SEED_ROWS")
+        ("NOT was_there", "ADDED"),
+        ("is_gone", "REMOVED"),
+        ("rows_before <> rows_after", "SEED_ROWS"),
     )
     return (
         compared.withColumn("change_kind", change_kind)
@@ -106,7 +108,8 @@ def slow_node_runs(
     )
     own_block = f"position DIV {block_rows}"
     blocks = F.expr(f"explode(sequence({own_block}, (position + {history}) DIV {block_rows}))")
-    before = Window.partitionBy(*JOB_NODE_KEY, "block").orderBy("position").rowsBetween(-history, -1)
+    in_block = Window.partitionBy(*JOB_NODE_KEY, "block").orderBy("position")
+    before = in_block.rowsBetween(-history, -1)
     median = F.expr("(get(recent, (size(recent) - 1) >> 1) + get(recent, size(recent) >> 1)) / 2")
     return (
         with_position(executions, JOB_NODE_KEY, BUILD_ORDER)

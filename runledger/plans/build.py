@@ -1,4 +1,4 @@
-"""Building a project: load seeds, build models, test them, and describe the run in two JSON files."""
+"""Building a project: load seeds, build and test models, and describe the run in two JSON files."""
 
 import json
 import logging
@@ -49,7 +49,8 @@ class Warehouse:
 
     def table(self, name: str, rows: DataFrame) -> DataFrame:
         """Replace a table's content and return it as written."""
-        return self.view(name, Table(self.spark, f"{self.folder}/{name}", rows.schema).replace(rows))
+        table = Table(self.spark, f"{self.folder}/{name}", rows.schema)
+        return self.view(name, table.replace(rows))
 
     def view(self, name: str, rows: DataFrame) -> DataFrame:
         """Create or replace a view and return the rows read through it."""

@@ -59,7 +59,7 @@ def discover(
     stored: tuple[DataFrame, DataFrame, DataFrame],
     settings: Settings,
 ) -> Discovery:
-    """Describe, lazily, the state of the monitored jobs; ``stored`` is the ledger's three tables."""
+    """Lazily describe the monitored jobs' state; ``stored`` is the ledger's three tables."""
     listed = history.listed_runs(runs, jobs, settings)
     tasks = history.task_runs(listed, settings)
     folders = staged.correlate(staged.staged_attempts(listing, settings), listed, tasks)

@@ -1,4 +1,4 @@
-"""Repairs that a scheduled sweep cannot make. Each may be run again without duplicating anything."""
+"""Repairs that a scheduled sweep cannot make. Running one again duplicates nothing."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F

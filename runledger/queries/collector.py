@@ -84,7 +84,9 @@ def staging_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
     tables = Snapshot(spark, data_dir)
     collector = collector_for(tables)
     keys = recovery.backfill_staging(collector, tables["monitored_jobs"], tables["job_runs"])
-    registry, _, nodes = (t.join(keys, ATTEMPT_KEY, "left_semi") for t in collector.ledger.records())
+    registry, _, nodes = (
+        t.join(keys, ATTEMPT_KEY, "left_semi") for t in collector.ledger.records()
+    )
     outcome = ["upstream_result_state", "capture_status", "capture_error_code", "invocation_id"]
     return audits.with_node_rows(registry.select(*ATTEMPT_KEY, *outcome), nodes, INVOCATION_KEY)
 

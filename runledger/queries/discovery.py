@@ -1,4 +1,4 @@
-"""What the collector sees before it captures: run history, staging, its own state and the backlog."""
+"""What the collector sees before it captures: history, staging, its state and the backlog."""
 
 from datetime import UTC, datetime
 

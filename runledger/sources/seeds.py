@@ -18,7 +18,9 @@ DIALECT = {
 }
 
 
-def read_seed(spark: SparkSession, path: str, schema: str, line_end: str | None = "\n") -> DataFrame:
+def read_seed(
+    spark: SparkSession, path: str, schema: str, line_end: str | None = "\n"
+) -> DataFrame:
     """Read a seed. A wrong header, or a value that does not fit its type, fails the read.
 
     Only text can hold line breaks, so the files of a seed without text columns stay splittable.

@@ -12,7 +12,9 @@ DEFAULT_SNAPSHOT_TIME = datetime(2026, 3, 1, tzinfo=UTC)
 SNAPSHOT_TIME_CONF = "spark.runledger.snapshotTime"
 
 
-def read_table(spark: SparkSession, name: str, path: str, file_format: str = "parquet") -> DataFrame:
+def read_table(
+    spark: SparkSession, name: str, path: str, file_format: str = "parquet"
+) -> DataFrame:
     """Read one of the known tables with its declared schema, from Parquet, JSON lines or ORC."""
     return spark.read.schema(schemas.TABLES[name]).format(file_format).load(path)
 

@@ -107,7 +107,9 @@ class FolderStaging:
 
         @F.arrow_udf("binary")
         def read(files: pa.Array) -> pa.Array:
-            return pa.array((file and _read(file, limit) for file in files.to_pylist()), pa.binary())
+            return pa.array(
+                (file and _read(file, limit) for file in files.to_pylist()), pa.binary()
+            )
 
         return entries.withColumn("content", read(F.when(wanted, path)))
 

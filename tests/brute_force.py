@@ -19,6 +19,7 @@ from tests.builders import MANIFEST_V12, NOW, RESULTS_V6, SETTINGS
 from tests.comparing import stated_rows
 
 CLASS_OF = {status: name for name, statuses in STATUS_CLASSES.items() for status in statuses}
+COMMANDS = ["build", "run", "seed", "test", "snapshot", "source"]
 UNREADABLE = object()
 BLANK_ROW = dict.fromkeys(schemas.REGISTRY_COLUMNS) | {
     "captured_at": NOW,
@@ -93,7 +94,9 @@ class Pair:
             yield "ARTIFACT_STRUCTURE_INVALID", type(document) is dict
         headers = [dig(document, "metadata", kind=dict) for document in self.both]
         yield "ARTIFACT_METADATA_MISSING", None not in headers
-        versions, ids = ([dig(h, f) for h in headers] for f in ("dbt_schema_version", "invocation_id"))
+        versions, ids = (
+            [dig(h, f) for h in headers] for f in ("dbt_schema_version", "invocation_id")
+        )
         yield from (self._text_rule(version, 200) for version in versions)
         yield "UNSUPPORTED_ARTIFACT_SCHEMA", all(map(set.__contains__, self.accepted, versions))
         yield from (self._text_rule(value, 128) for value in ids)
@@ -169,8 +172,10 @@ class Pair:
             **pick(self.run["metadata"], "invocation_id", "dbt_version"),
             "generated_at": moment(self.run["metadata"]["generated_at"]),
             "adapter_type": adapter[:64],
-            "command": which if which in "build run seed test snapshot source".split() else "unknown",
-            "invocation_status": next((c for c in ("failed", "warning") if c in classes), "success"),
+            "command": which if which in COMMANDS else "unknown",
+            "invocation_status": next(
+                (c for c in ("failed", "warning") if c in classes), "success"
+            ),
             "elapsed_seconds": self._seconds(self.run, "elapsed_time"),
             "total_nodes": len(classes),
             **{f"{name}_nodes": classes.count(name) for name in STATUS_CLASSES},
@@ -180,7 +185,7 @@ class Pair:
 
 
 def archive_of(files: dict[str, bytes]) -> bytes:
-    """An archive written by ``tarfile`` itself, with the gzip header's system byte set to unknown."""
+    """An archive written by ``tarfile`` itself, with 255 as the gzip header's system byte."""
     tar = io.BytesIO()
     with tarfile.open(fileobj=tar, mode="w") as writer:
         for name, content in files.items():
@@ -195,7 +200,9 @@ def archive_of(files: dict[str, bytes]) -> bytes:
 def staged_attempts(data_dir: str) -> dict[tuple, dict]:
     """Each usable attempt by key, with its ``files`` and, if it has both, their ``pair``."""
     content = {row["path"]: row["content"] for row in stated_rows(data_dir, "staged_files")}
-    folders = {key(row): row["staging_path"] for row in stated_rows(data_dir, "staged_attempt_scan")}
+    folders = {
+        key(row): row["staging_path"] for row in stated_rows(data_dir, "staged_attempt_scan")
+    }
     attempts = {}
     for row in stated_rows(data_dir, "staged_artifact_scan"):
         names = [] if row["error_code"] else ["target/manifest.json", "target/run_results.json"]
@@ -208,7 +215,9 @@ def staged_attempts(data_dir: str) -> dict[tuple, dict]:
 
 def valid_pairs(data_dir: str) -> list[tuple[dict, Pair]]:
     attempts = staged_attempts(data_dir).values()
-    return [(pick(a, *ATTEMPT_KEY), a["pair"]) for a in attempts if a["pair"] and not a["pair"].error]
+    return [
+        (pick(a, *ATTEMPT_KEY), a["pair"]) for a in attempts if a["pair"] and not a["pair"].error
+    ]
 
 
 def outcome(item: dict, attempt: dict | None) -> dict:
@@ -228,7 +237,9 @@ def outcome(item: dict, attempt: dict | None) -> dict:
         "archive_bytes": len(archive),
     }
     if pair:
-        row |= {"file_count": 2, "total_uncompressed_bytes": sum(map(len, attempt["files"].values()))}
+        row |= {
+            "file_count": 2, "total_uncompressed_bytes": sum(map(len, attempt["files"].values()))
+        }
     if not code:
         versions = [document["metadata"]["dbt_schema_version"] for document in pair.both]
         row |= pick(pair.invocation(), "invocation_id", "dbt_version", "adapter_type")
@@ -247,12 +258,16 @@ def capture_outcomes(data_dir: str) -> list[dict]:
 
 def hash_collisions(data_dir: str) -> list[dict]:
     pending = {key(row) for row in stated_rows(data_dir, "pending_attempts")}
-    stored = {(key(row), row["archive_sha256"]) for row in stated_rows(data_dir, "capture_registry")}
+    stored = {
+        (key(row), row["archive_sha256"]) for row in stated_rows(data_dir, "capture_registry")
+    }
     found = []
     for attempt_key, old in stored:
         files = staged_attempts(data_dir)[attempt_key]["files"] if attempt_key in pending else None
         if old and files and old != (new := sha256(archive_of(files))):
-            digests = {"stored_sha256": old, "new_sha256": new, "error_code": "ARCHIVE_HASH_COLLISION"}
+            digests = {
+                "stored_sha256": old, "new_sha256": new, "error_code": "ARCHIVE_HASH_COLLISION"
+            }
             found.append(dict(zip(ATTEMPT_KEY, attempt_key)) | digests)
     return found
 
@@ -268,7 +283,9 @@ def merge(stored: list[dict], source: list[dict], columns: list[str], guard=None
     result = []
     for row in stored:
         new = incoming.get(key(row, columns))
-        result.append((new, "REPLACED") if new and (not guard or guard(row, new)) else (row, "KEPT"))
+        result.append(
+            (new, "REPLACED") if new and (not guard or guard(row, new)) else (row, "KEPT")
+        )
     unmatched = incoming.keys() - {key(row, columns) for row in stored}
     return result + [(incoming[new_key], "INSERTED") for new_key in unmatched]
 
@@ -296,12 +313,16 @@ class Sweep:
     def _capture(self, items: list[dict]) -> None:
         store = {row["path"]: sha256(row["content"]) for row in self._rows("evidence_archives")}
         changed = {key(row) for row in hash_collisions(self.data_dir)}
-        collision = {"capture_status": "UPLOAD_FAILED", "capture_error_code": "ARCHIVE_HASH_COLLISION"}
+        collision = {
+            "capture_status": "UPLOAD_FAILED", "capture_error_code": "ARCHIVE_HASH_COLLISION"
+        }
         rows, invocations, nodes = [], [], []
         for item in items:
-            attempt = None if item["work_kind"] == "GAP" else staged_attempts(self.data_dir)[key(item)]
+            is_gap = item["work_kind"] == "GAP"
+            attempt = None if is_gap else staged_attempts(self.data_dir)[key(item)]
             row = outcome(item, attempt)
-            if key(item) in changed or store.get(row["archive_path"]) not in (None, row["archive_sha256"]):
+            is_taken = store.get(row["archive_path"]) not in (None, row["archive_sha256"])
+            if key(item) in changed or is_taken:
                 row = outcome(item, None) | collision
             self.events[item["job_id"]].append(row["capture_error_code"] or "captured")
             if key(item) not in changed:
@@ -328,7 +349,8 @@ class Sweep:
                 "QUARANTINED": hashed,
                 "COMPLETE": hashed and announced[build] == [node_rows[build]],
             }.get(row["capture_status"])
-            if terminal and key(row, JOB_KEY) in jobs and row["staging_cleanup_status"] == "PENDING":
+            is_due = terminal and row["staging_cleanup_status"] == "PENDING"
+            if is_due and key(row, JOB_KEY) in jobs:
                 fault = faults.get(f"{SETTINGS.staging_root}/{key_path(row)}")
                 row |= {"staging_cleanup_error_code": fault, "staging_cleanup_updated_at": NOW}
                 if not fault:

@@ -53,7 +53,9 @@ def facts_of(spark, results, *columns):
 
 def graph(parents, statuses=None, seconds=None):
     nodes = {
-        name: {"resource_type": "test" if name[0] == "t" else "model", "depends_on": {"nodes": above}}
+        name: {
+            "resource_type": "test" if name[0] == "t" else "model", "depends_on": {"nodes": above}
+        }
         for name, above in parents.items()
     }
     results = [result(name, status) for name, status in (statuses or {}).items()]
@@ -138,7 +140,9 @@ def test_phase_uses_its_first_entry(spark):
 
 
 def test_names_fall_back_and_are_cut(spark):
-    nodes = {"a.b": {"name": "n" * 600, "resource_type": "r" * 70}, "c": {"name": 5}, "d": [], "e": {}}
+    nodes = {
+        "a.b": {"name": "n" * 600, "resource_type": "r" * 70}, "c": {"name": 5}, "d": [], "e": {}
+    }
     results = [result(name, "PASS") for name in ("a.b", "c", "d", "x" * 600)]
     parsed = parse(spark, [(manifest_file(nodes=nodes), results_file(results=results))])
     assert tuples(artifacts.node_facts(parsed), "node_name", "resource_type", "status") == [
@@ -192,7 +196,9 @@ def test_causes_come_from_whole_words(spark):
 
 
 def test_ancestors_in_cycles_and_beyond_the_manifest(spark):
-    parsed = parse(spark, [graph({"a": ["b", "b", 5], "b": ["a", "source"], "c": "a"})], parents=True)
+    parsed = parse(
+        spark, [graph({"a": ["b", "b", 5], "b": ["a", "source"], "c": "a"})], parents=True
+    )
     assert tuples(lineage.node_ancestors(parsed), "unique_id", "ancestor_id", "distance") == [
         ("a", "b", 1),
         ("a", "source", 2),
@@ -205,7 +211,9 @@ def test_a_graph_shared_among_tasks_loses_no_ancestor(spark):
     size = lineage.ORIGINS_PER_ROW * 2 + 100
     chain = graph({f"n{step}": [f"n{step - 1}"] for step in range(1, size + 1)})
     ancestors = lineage.node_ancestors(parse(spark, [chain], parents=True))
-    assert tuples(ancestors.selectExpr("count(*)", "max(distance)")) == [(sum(range(size + 1)), size)]
+    assert tuples(
+        ancestors.selectExpr("count(*)", "max(distance)")
+    ) == [(sum(range(size + 1)), size)]
 
 
 def test_failed_test_reaches_from_what_it_guards(spark):

@@ -12,7 +12,8 @@ def test_build_sweep_and_ask(spark, tmp_path):
     staging = str(tmp_path / "staging")
     (tmp_path / "taxi_trips.csv").write_text(f"{TAXI_HEADER}\n{TRIP}")
     frame(spark, "monitored_jobs", [job()]).write.parquet(f"{tmp_path}/monitored_jobs.parquet")
-    frame(spark, "job_runs", [run(task(5, root=staging))]).write.parquet(f"{tmp_path}/job_runs.parquet")
+    record = run(task(5, root=staging))
+    frame(spark, "job_runs", [record]).write.parquet(f"{tmp_path}/job_runs.parquet")
     build = f"build --seeds {tmp_path} --warehouse {tmp_path}/warehouse --staging-root {staging}"
     assert main(f"{build} --select trips_model --attempt 1 1 10 0 5 1".split()) == 0
 

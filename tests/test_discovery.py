@@ -146,7 +146,9 @@ def test_folder_keys(spark):
 def test_first_fault_of_a_pair(spark):
     def files(number, manifest, results):
         names = zip(("manifest", "run_results"), (manifest, results))
-        return [entry(f"{folder(attempt(number))}/target/{name}.json", **how) for name, how in names]
+        return [
+            entry(f"{folder(attempt(number))}/target/{name}.json", **how) for name, how in names
+        ]
 
     six = {"content": b"123456"}
     listing = [

@@ -84,7 +84,12 @@ def test_summary_rounds_ties_away_from_zero_and_survives_odd_values(spark):
 
 @pytest.mark.parametrize(
     "column, value",
-    [("mean_temp_c", 3.02), ("temperature_range_c", 3.9), ("is_wet_day", True), ("station_id", None)],
+    [
+        ("mean_temp_c", 3.02),
+        ("temperature_range_c", 3.9),
+        ("is_wet_day", True),
+        ("station_id", None),
+    ],
 )
 def test_range_check_finds_a_damaged_observation(spark, column, value):
     sound = observations(spark, ("A", "a", 1, 1.0, 5.0, 0.0))
@@ -107,7 +112,9 @@ def test_reconciliation_finds_stale_missing_and_surplus_summaries(spark):
 
 @pytest.mark.parametrize("name", ["taxi_trips", "weather_daily"])
 def test_seed_round_trip(spark, data_dir, tmp_path, name):
-    texts = [" a, b ", 'say "hi"', "back\\", '\\"', "a\nb", "a\r\nb", "a\rb", "#1", "Ünï", " ", "null"]
+    texts = [
+        " a, b ", 'say "hi"', "back\\", '\\"', "a\nb", "a\r\nb", "a\rb", "#1", "Ünï", " ", "null"
+    ]
     instants = [datetime(2025, 11, 2, 4, 0, 0, micros, UTC) for micros in (0, 1, 500_000)]
     odd = {
         "weather_daily": [(text, text, date(1999, 12, 31), 1e-300, -0.1) for text in texts],
@@ -144,7 +151,8 @@ def test_clean_build_passes_and_a_rerun_gives_the_same_tables(spark, tmp_path):
 
 def test_failed_test_skips_only_what_it_guards(spark, tmp_path):
     result, statuses, _ = run_build(spark, tmp_path, readings=[READING, READING])
-    assert {name: status for name, status in statuses.items() if status not in ("pass", "success")} == {
+    clean = "pass", "success"
+    assert {name: status for name, status in statuses.items() if status not in clean} == {
         "unique_daily_observations_weather_observation_key": "fail",
         "station_summary": "skipped",
         "not_null_station_summary_station_id": "skipped",

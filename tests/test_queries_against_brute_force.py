@@ -62,7 +62,9 @@ def test_validation(spark, data_dir, query, verdict):
 
 def test_facts(spark, data_dir):
     nodes = node_facts(data_dir)
-    phases = [pick(n, *ATTEMPT_KEY, "unique_id", "compile_seconds", "execute_seconds") for n in nodes]
+    phases = [
+        pick(n, *ATTEMPT_KEY, "unique_id", "compile_seconds", "execute_seconds") for n in nodes
+    ]
     assert_same_rows(evidence.invocation_facts(spark, data_dir), invocation_facts(data_dir))
     assert_same_rows(evidence.node_facts(spark, data_dir), nodes)
     assert_same_rows(evidence.phase_timings(spark, data_dir), phases)
@@ -131,11 +133,15 @@ def test_registry_upsert(spark, data_dir):
 )
 def test_fact_upserts(spark, data_dir, query, table, facts, keys):
     source = [fact | {"ingested_at": NOW} for fact in facts(data_dir)]
-    assert_same_rows(query(spark, data_dir), slow.merged(stated_rows(data_dir, table), source, keys))
+    assert_same_rows(
+        query(spark, data_dir), slow.merged(stated_rows(data_dir, table), source, keys)
+    )
 
 
 def test_collector_sweep(spark, data_dir):
-    assert_same_rows(collector.collector_sweep(spark, data_dir), slow.sweep(data_dir, True).registry)
+    assert_same_rows(
+        collector.collector_sweep(spark, data_dir), slow.sweep(data_dir, True).registry
+    )
 
 
 def test_sweep_summary(spark, data_dir):
@@ -146,7 +152,9 @@ def test_sweep_summary(spark, data_dir):
     for workspace_id, job_id in swept.sound_jobs():
         items, events = [item for item in queue if item["job_id"] == job_id], swept.events[job_id]
         kinds = [item["work_kind"] for item in items]
-        tried = [i["work_kind"] for i in items if i["queue_position"] <= i["max_task_runs_per_sweep"]]
+        tried = [
+            i["work_kind"] for i in items if i["queue_position"] <= i["max_task_runs_per_sweep"]
+        ]
         codes, deferred = [event for event in events if event.isupper()], len(kinds) - len(tried)
         expected.append(
             {
@@ -200,7 +208,9 @@ def test_backlog_drain(spark, data_dir):
 
 def test_staging_backfill(spark, data_dir):
     at_any_age = re.sub(r"AND start_time >= .*", "", reference_sql("correlate_staging"))
-    today = {row["staging_path"]: row["verdict"] for row in stated_rows(data_dir, "correlate_staging")}
+    today = {
+        row["staging_path"]: row["verdict"] for row in stated_rows(data_dir, "correlate_staging")
+    }
     jobs = {job["job_id"]: job for job in stated_rows(data_dir, "monitored_jobs")}
     known = {key(row) for row in stated_rows(data_dir, "capture_registry")}
     items = [
@@ -231,7 +241,9 @@ def test_quarantine_reprocess(spark, data_dir, scans):
         elif slow.sha256(scan["content"]) != row["archive_sha256"]:
             code = "ARCHIVE_HASH_COLLISION"
         else:
-            code = scan["error_code"] or (pair := slow.Pair(*scan["files"], newer_schemas=True)).error
+            code = scan["error_code"] or (
+                pair := slow.Pair(*scan["files"], newer_schemas=True)
+            ).error
         verdict = {"capture_status": "QUARANTINED" if code else "COMPLETE", "error_code": code}
         learnt = dict.fromkeys(facts) if code else pick(pair.invocation(), *facts)
         expected.append(pick(row, *ATTEMPT_KEY) | verdict | learnt)
@@ -294,7 +306,9 @@ def test_critical_path(spark, data_dir):
         waiting = set(weights).union(parents, *parents.values())
         while ready := {node for node in waiting if not parents[node] & waiting}:
             for node in ready:
-                finish[node] = weights.get(node, 0.0) + max(map(finish.get, parents[node]), default=0)
+                finish[node] = weights.get(node, 0.0) + max(
+                    map(finish.get, parents[node]), default=0
+                )
             waiting -= ready
         times = {
             "total_seconds": float(sum(weights.values())),

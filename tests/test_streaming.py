@@ -38,7 +38,9 @@ def test_job_run_health(spark, data_dir, tmp_path):
     tables = Snapshot(spark, data_dir)
     for part in halves(tables["job_timeline"]):
         slices = deliver(spark, tmp_path, "job_timeline", part)
-        live = live_tables.live_job_run_health(slices, tables["monitored_jobs"], SETTINGS, str(tmp_path))
+        live = live_tables.live_job_run_health(
+            slices, tables["monitored_jobs"], SETTINGS, str(tmp_path)
+        )
         assert not live.catch_up().isEmpty()
         forget_last_commit(tmp_path / "checkpoint")
     assert_same_rows(live.read(), stated_rows(data_dir, "job_run_health"))
@@ -60,26 +62,32 @@ def test_a_verdict_is_corrected_and_withdrawn(spark, tmp_path):
     for delays, verdicts in [([], [("MISSING",)]), ([31], [("LATE",)]), ([30], [])]:
         times = [ended + timedelta(minutes=delay) for delay in delays]
         rows = [registered(attempt(5), "RETRYABLE_ERROR", captured_at=time) for time in times]
-        registry = deliver(spark, tmp_path, "capture_registry", frame(spark, "capture_registry", rows))
+        registry = deliver(
+            spark, tmp_path, "capture_registry", frame(spark, "capture_registry", rows)
+        )
         live = live_tables.live_evidence_times(slices, registry, jobs, SETTINGS, str(tmp_path))
         assert tuples(timelines.late_evidence(live.catch_up(), SETTINGS), "verdict") == verdicts
 
 
 def test_streamed_collection_equals_one_sweep(spark, small_dir, tmp_path):
     tables = Snapshot(spark, small_dir)
-    jobs, history, checkpoint = tables["monitored_jobs"], tables["job_runs"], tmp_path / "checkpoint"
+    jobs, history = tables["monitored_jobs"], tables["job_runs"]
+    checkpoint = tmp_path / "checkpoint"
     for part in halves(history):
         sweeper = collector_for(tables, str(tmp_path / "ledger"))
         feed = deliver(spark, tmp_path, "job_runs", part)
         collect_arrived(sweeper, jobs, history, feed, str(checkpoint))
         forget_last_commit(checkpoint)
     swept = brute_force.sweep(small_dir, budgeted=False)
-    for table, rows in zip(sweeper.ledger.records(), (swept.registry, swept.invocations, swept.nodes)):
+    for table, rows in zip(
+        sweeper.ledger.records(), (swept.registry, swept.invocations, swept.nodes)
+    ):
         assert_same_rows(table, rows)
 
 
 def test_continuous_collection_cleans_after_each_batch(spark, tmp_path):
-    sweeper, (jobs, runs) = collector(spark, tmp_path / "ledger", staged(attempt(1))), fleet(spark, 1)
+    sweeper = collector(spark, tmp_path / "ledger", staged(attempt(1)))
+    jobs, runs = fleet(spark, 1)
     feed = deliver(spark, tmp_path, "job_runs", runs)
     checkpoint = str(tmp_path / "checkpoint")
     query = collect_continuously(sweeper, jobs, feed, checkpoint, "1 second", clock=lambda: NOW)

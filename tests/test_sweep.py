@@ -130,7 +130,9 @@ def test_repairs_take_effect_once(spark, tmp_path):
     archives = rows_of(ledger.archives.read())
     migrated = replace(SETTINGS, results_schemas=("next",))
     verdicts = [recovery.reprocess_quarantine(ledger, migrated) for _ in range(2)]
-    assert [tuples(rows, "capture_status", "total_nodes") for rows in verdicts] == [[("COMPLETE", 2)], []]
+    assert [
+        tuples(rows, "capture_status", "total_nodes") for rows in verdicts
+    ] == [[("COMPLETE", 2)], []]
     assert node_health(*ledger.records()).count() == 3
     assert_same_rows(ledger.archives.read(), archives)
 

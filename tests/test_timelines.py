@@ -38,7 +38,9 @@ def test_span_and_final_state(spark):
         ("2", 20, None, "TIMED_OUT"),
         ("3", 0, None, None, "IGNORED"),
     )
-    assert tuples(runs, "run_id", "ended_at", "active_seconds", "result_state", "termination_code") == [
+    assert tuples(
+        runs, "run_id", "ended_at", "active_seconds", "result_state", "termination_code"
+    ) == [
         (1, at(15), 20, None, None),
         (2, at(10), 30, "SUCCEEDED", "A"),
         (3, None, None, None, None),
@@ -54,10 +56,14 @@ def test_alerts(spark):
 
 def test_evidence_joins_through_the_task_timeline(spark):
     runs = job_runs(spark, ("10", 0, 1, "FAILED"), ("11", 0, 1, "SUCCEEDED"), ("12", 0, 1))
-    slices = frame(spark, "task_timeline", [("1", "1", "10", task, "build", at(0)) for task in "12"])
+    slices = frame(
+        spark, "task_timeline", [("1", "1", "10", task, "build", at(0)) for task in "12"]
+    )
     tasks = timelines.task_run_health(slices, frame(spark, "monitored_jobs", [job()]), SETTINGS)
     rows = [registered(attempt(1, run=run), "QUARANTINED") for run in (10, 11)]
-    evidence = health.run_health(frame(spark, "capture_registry", rows), frame(spark, "invocations", []))
+    evidence = health.run_health(
+        frame(spark, "capture_registry", rows), frame(spark, "invocations", [])
+    )
     view = health.job_health(runs, tasks, evidence)
     assert tuples(view, "job_run_id", "native_task_run_id", "evidence_status") == [
         (10, 1, "QUARANTINED"),
@@ -71,7 +77,9 @@ def test_late_evidence(spark, data_dir):
     tables = Snapshot(spark, data_dir)
     slices = timelines.task_slices(tables["task_timeline"], tables["monitored_jobs"], SETTINGS)
     times = timelines.evidence_times(slices, tables["capture_registry"])
-    assert_same_rows(timelines.late_evidence(times, SETTINGS), stated_rows(data_dir, "late_evidence"))
+    assert_same_rows(
+        timelines.late_evidence(times, SETTINGS), stated_rows(data_dir, "late_evidence")
+    )
 
 
 def test_timeline_views_are_withdrawn_when_their_source_is(spark, small_dir, tmp_path):

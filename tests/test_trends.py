@@ -98,13 +98,17 @@ def test_duration_model_beats_the_median_on_held_out_builds(spark, large_dir):
         pairs = zip(scored, guesses)
         return mean(abs(math.log1p(row["elapsed_seconds"]) - math.log1p(g)) for row, g in pairs)
 
-    assert error(row["predicted_seconds"] for row in scored) < 0.7 * error([median(past)] * len(scored))
+    assert error(
+        row["predicted_seconds"] for row in scored
+    ) < 0.7 * error([median(past)] * len(scored))
     assert_same_rows(queries.build_duration_model(spark, large_dir), scored)
 
 
 def test_failure_model_ranks_and_is_calibrated_on_held_out_runs(spark, large_dir):
     scored = rows_of(queries.run_failure_model(spark, large_dir))
-    bad, good = ([r["failure_probability"] for r in scored if r["failed"] == f] for f in (True, False))
+    bad, good = (
+        [r["failure_probability"] for r in scored if r["failed"] == f] for f in (True, False)
+    )
     assert mean((b > g) + (b == g) / 2 for b in bad for g in good) >= 0.58
     assert abs(mean(bad + good) - len(bad) / len(scored)) <= 0.03
     assert_same_rows(queries.run_failure_model(spark, large_dir), scored)
