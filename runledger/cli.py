@@ -88,8 +88,7 @@ def _restore(spark: SparkSession, options: Namespace) -> None:
 
 def _sql(spark: SparkSession, options: Namespace) -> None:
     """Run a SQL statement over the health views of a ledger."""
-    inputs = Snapshot(spark, options.inputs)
-    source = Timelines(inputs.__getitem__, inputs["monitored_jobs"], _settings(options))
+    source = Timelines(Snapshot(spark, options.inputs), _settings(options))
     publish_health_views(*_ledger(spark, options).records(), source)
     _emit(spark.sql(options.statement), options)
 
@@ -120,7 +119,7 @@ def _collector(spark: SparkSession, options: Namespace) -> tuple[Collector, Data
     if options.listed_staging:
         staging = ledger.own_staging(inputs["staged_files"])
     else:
-        staging = FolderStaging(spark, settings.staging_root, settings.limits)
+        staging = FolderStaging(spark, settings.staging_root)
     return Collector(ledger, staging, settings), inputs["monitored_jobs"], inputs["job_runs"]
 
 

@@ -1,39 +1,52 @@
 """Rounding to two places, half away from zero, as in exact decimal arithmetic.
 
 Doubles are read as the decimals they print as, so sums do not depend on row order or partitioning.
-A value too large for the decimal type has no hundredths to lose and stays a double.
+Nearly all measurements have at most six places and are handled as whole millionths, which is much
+faster than the decimal type that takes the rest. A value too large even for that stays a double.
 """
 
-from collections.abc import Callable
+from functools import reduce
+from operator import add
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-EXACT = "decimal(28,15)"
-HUNDREDTHS = "decimal(16,2)"
+MILLION = 1_000_000
+DECIMAL = "decimal(28,15)"
 
 
 def rounded_quotient(numerator: Column, denominator: Column) -> Column:
     """Divide a whole number by a positive one, to the nearest whole number."""
-    half = F.when(numerator < 0, -denominator).otherwise(denominator)
-    return F.call_function("div", numerator * 2 + half, denominator * 2)
+    whole = F.call_function("div", numerator, denominator)
+    return whole + F.call_function("div", numerator % denominator * 2, denominator)
 
 
-def rounded(formula: Callable[..., Column], *operands: Column) -> Column:
-    """Apply a formula to doubles and round the result."""
-    exact = formula(*(operand.try_cast(EXACT) for operand in operands))
-    return F.coalesce(F.round(exact, 2).cast("double"), F.round(formula(*operands), 2))
+def rounded_total(*terms: Column, divisor: int = 1) -> Column:
+    """Add up the doubles of one row, divide and round."""
+    quick = rounded_quotient(reduce(add, map(_millionths, terms)), F.lit(divisor * MILLION // 100))
+    exact = reduce(add, (term.try_cast(DECIMAL) for term in terms)) / divisor
+    rough = reduce(add, terms) / divisor
+    return F.coalesce(quick / 100, F.round(exact, 2).cast("double"), F.round(rough, 2))
 
 
 def rounded_sum(value: Column) -> Column:
     """Aggregate: the rounded sum of the non-null values."""
-    exact = value.try_cast(EXACT)
-    total = F.when(F.count(exact) == F.count(value), F.round(F.try_sum(exact), 2).cast("double"))
-    return F.coalesce(total, F.round(F.sum(value), 2))
+    short = _millionths(value)
+    other = F.when(short.isNull(), value.try_cast(DECIMAL))
+    short_sum = F.try_sum(F.zeroifnull(short)).cast("decimal(19,0)") / MILLION
+    exact = short_sum + F.try_sum(F.zeroifnull(other)).try_cast("decimal(37,15)")
+    all_fit = F.count(short) + F.count(other) == F.nullif(F.count(value), F.lit(0))
+    return F.coalesce(F.when(all_fit, F.round(exact, 2).cast("double")), F.round(F.sum(value), 2))
 
 
 def rounded_mean(value: Column) -> Column:
     """Aggregate: the rounded mean of non-null values that already have two places."""
-    exact, count = value.try_cast(HUNDREDTHS), F.count(value)
-    mean = rounded_quotient(F.sum(exact) * 100, count) / 100
-    return F.when((count > 0) & (F.count(exact) == count), mean).otherwise(F.round(F.avg(value), 2))
+    hundredths, count = F.rint(value * 100).try_cast("bigint"), F.nullif(F.count(value), F.lit(0))
+    exact = rounded_quotient(F.try_sum(hundredths), count) / 100
+    return F.coalesce(F.when(F.count(hundredths) == count, exact), F.round(F.avg(value), 2))
+
+
+def _millionths(value: Column) -> Column:
+    """A value in whole millionths, or null if that would lose a digit."""
+    scaled = F.rint(value * MILLION)
+    return F.when((F.abs(value) < 1e9) & (scaled / MILLION == value), scaled.cast("bigint"))

@@ -8,7 +8,7 @@ from runledger.functions.rules import first_match
 from runledger.operators import archives
 from runledger.operators.artifacts import parse_pairs
 from runledger.operators.staged import NOT_PRODUCED, staged_pairs
-from runledger.schemas import ATTEMPT_KEY, REGISTRY_COLUMNS
+from runledger.schemas import ATTEMPT_KEY
 from runledger.settings import Settings
 
 COLLISION = "ARCHIVE_HASH_COLLISION"
@@ -74,17 +74,17 @@ def hash_collisions(packed: DataFrame, registry: DataFrame) -> DataFrame:
     )
 
 
-def with_upload_results(rows: DataFrame, receipts: DataFrame) -> DataFrame:
-    """Turn the registry rows whose archive could not be verified into UPLOAD_FAILED rows."""
-    failed = F.col("verified").eqNullSafe(False)
-    joined = rows.join(receipts.select(*ATTEMPT_KEY, "verified"), ATTEMPT_KEY, "left")
+def with_failed_uploads(outcomes: DataFrame, attempts: DataFrame) -> DataFrame:
+    """Turn the outcomes of attempts whose archive could not be verified into UPLOAD_FAILED."""
+    joined = outcomes.join(attempts.withColumn("unverified", F.lit(True)), ATTEMPT_KEY, "left")
+    failed = F.isnotnull("unverified")
     return joined.withColumns(
         {
             "capture_status": F.when(failed, "UPLOAD_FAILED").otherwise(F.col("capture_status")),
             "capture_error_code": F.when(failed, COLLISION).otherwise(F.col("capture_error_code")),
             **_only_if(~failed, ONCE_ARCHIVED + ONCE_SCANNED + ONCE_VALID),
         }
-    ).select(*REGISTRY_COLUMNS)
+    ).select(*outcomes.columns)
 
 
 def _only_if(condition: Column, names: list[str]) -> dict[str, Column]:

@@ -43,9 +43,8 @@ def node_ancestors(parsed: DataFrame) -> DataFrame:
             reached = graphs.distances(parents, [origin])
             yield from ((origin, node, steps) for node, steps in reached.items() if steps)
 
-    jobs = current_graphs(parsed).select(
-        *JOB_KEY, _graph("parents"), F.col("nodes.unique_id").alias("origins")
-    )
+    current = current_graphs(parsed.withColumn("graph", _graph("parents")))
+    jobs = current.select(*JOB_KEY, "graph", F.col("graph.unique_id").alias("origins"))
     return _walk(jobs, ancestors, "unique_id string, ancestor_id string, distance int")
 
 

@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from runledger.functions.rounding import rounded, rounded_mean, rounded_quotient, rounded_sum
+from runledger.functions.rounding import rounded_mean, rounded_quotient, rounded_sum, rounded_total
 
 
 def trips(seed: DataFrame) -> DataFrame:
@@ -37,16 +37,17 @@ def trip_stats(all_trips: DataFrame) -> DataFrame:
 
 def daily_observations(seed: DataFrame) -> DataFrame:
     """Every weather reading with its key, mean temperature, range and wet-day flag."""
-    temperatures = F.col("min_temp_c"), F.col("max_temp_c")
+    low, high = F.col("min_temp_c"), F.col("max_temp_c")
     key = F.concat("station_id", F.lit("__"), F.col("observation_date").cast("string"))
     return seed.select(
         key.alias("weather_observation_key"),
         "station_id",
         "station_name",
         "observation_date",
-        *temperatures,
-        rounded(lambda low, high: (low + high) / 2, *temperatures).alias("mean_temp_c"),
-        rounded(lambda low, high: high - low, *temperatures).alias("temperature_range_c"),
+        low,
+        high,
+        rounded_total(low, high, divisor=2).alias("mean_temp_c"),
+        rounded_total(high, -low).alias("temperature_range_c"),
         "precipitation_mm",
         (F.col("precipitation_mm") > 0).alias("is_wet_day"),
     )

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from runledger.functions import paths
 from runledger.functions.rules import any_null, first_match, with_columns_once
+from runledger.operators.merge import key_filter
 from runledger.schemas import ATTEMPT_KEY, RUN_KEY, TASK_KEY
 from runledger.settings import Settings
 
@@ -19,6 +20,12 @@ def attempt_entries(listing: DataFrame, settings: Settings) -> DataFrame:
     return entries.withColumn("relative_path", F.expr("substr(path, length(staging_path) + 2)"))
 
 
+def entries_of(listing: DataFrame, items: DataFrame, settings: Settings) -> DataFrame:
+    """Cut a listing down, at its scan, to the ``staging_path`` folders of materialized items."""
+    entries = attempt_entries(listing, settings)
+    return key_filter(items, ["staging_path"])(entries).select(*listing.columns)
+
+
 def _with_key(rows: DataFrame) -> DataFrame:
     split = with_columns_once(rows, segments=paths.path_segments(F.col("staging_path")))
     return split.withColumns(paths.key_columns(F.col("segments")))
@@ -68,20 +75,19 @@ def staged_pairs(
 ) -> DataFrame:
     """One row per usable attempt: its ``manifest`` and ``results`` bytes, or an ``error_code``.
 
-    Given work ``items``, each with its attempt key and ``staging_path``, only their folders are
-    read, and the result has one row per item with the item's columns. The items take part in the
-    single shuffle that brings each pair together, so file content is never joined or broadcast.
+    Given work ``items``, the result instead has one row per item's attempt key, with the item's
+    columns. The items take part in the single shuffle that brings each pair together, so content is
+    never joined or broadcast. Cut the listing down with ``entries_of`` first.
     """
     limit = settings.limits.archive_bytes
-    entries = attempt_entries(listing, settings)
-    if items is not None:
-        entries = entries.join(items.select("staging_path"), "staging_path", "left_semi")
-    parts = _pair_parts(_with_key(entries).where(~any_null(ATTEMPT_KEY)), limit)
+    parts = _pair_parts(attempt_entries(listing, settings), limit)
+    wanted = "min(folder) = max(folder) AND NOT bool_or(is_no_directory)"
     if items is not None:
         parts = parts.unionByName(items, allowMissingColumns=True)
+        wanted = "bool_or(folder IS NULL)"
     singles = parts.drop(*ATTEMPT_KEY, "folder", "is_no_directory").columns
     pairs = parts.groupBy(*ATTEMPT_KEY).agg(
-        F.expr("min(folder) <> max(folder) OR bool_or(is_no_directory) AS unusable"),
+        F.expr(wanted).alias("wanted"),
         *(F.first(name, ignorenulls=True).alias(name) for name in singles),
     )
     pair_fault = first_match(
@@ -90,7 +96,7 @@ def staged_pairs(
     )
     error_code = F.coalesce("target_fault", "manifest_fault", "results_fault", pair_fault)
     return (
-        pairs.where("unusable IS NOT TRUE")
+        pairs.where("wanted")
         .withColumn("error_code", error_code)
         .selectExpr(
             *(ATTEMPT_KEY if items is None else items.columns),
@@ -114,11 +120,12 @@ def _pair_parts(entries: DataFrame, limit: int) -> DataFrame:
     def at(relative_path: str, value: Column) -> Column:
         return F.when(F.col("relative_path") == relative_path, value)
 
-    return entries.select(
+    keyed = _with_key(entries).where(~any_null(ATTEMPT_KEY))
+    return keyed.select(
         *ATTEMPT_KEY,
         F.col("staging_path").alias("folder"),
         F.expr(FOLDER_IS_NO_DIRECTORY).alias("is_no_directory"),
-        at("target", target_fault).alias("target_fault"),
+        F.coalesce(at("", target_fault), at("target", target_fault)).alias("target_fault"),
         at(paths.MANIFEST_FILE, file_fault).alias("manifest_fault"),
         at(paths.RESULTS_FILE, file_fault).alias("results_fault"),
         at(paths.MANIFEST_FILE, F.col("content")).alias("manifest"),

@@ -24,7 +24,7 @@ def backfill_staging(collector: Collector, jobs: DataFrame, runs: DataFrame) ->
     registered = collector.ledger.registry.read().select(*ATTEMPT_KEY).distinct()
     missed = folders.where("verdict = 'CORRELATED'").join(registered, ATTEMPT_KEY, "left_anti")
     items = materialize(missed.withColumn("stored_sha256", F.lit(None).cast("string")), "backfill")
-    return collector.capture(items, listing).select(*ATTEMPT_KEY)
+    return collector.capture(items).select(*ATTEMPT_KEY)
 
 
 def reprocess_quarantine(ledger: Ledger, settings: Settings) -> DataFrame:
@@ -36,7 +36,7 @@ def reprocess_quarantine(ledger: Ledger, settings: Settings) -> DataFrame:
     is_held = F.expr("capture_status = 'QUARANTINED' AND archive_path IS NOT NULL")
     held = materialize(registry.where(is_held), "quarantine")
     objects = ledger.archives.read().selectExpr("path AS archive_path", "content")
-    objects = objects.join(held.select("archive_path").distinct(), "archive_path", "left_semi")
+    objects = key_filter(held, ["archive_path"])(objects)
     opened = archives.unpack(objects.withColumn("digest", F.sha2("content", 256)), settings.limits)
     parsed = materialize(artifacts.parse_pairs(opened, settings), "reprocessed")
 

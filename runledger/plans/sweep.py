@@ -16,7 +16,7 @@ from runledger.operators.merge import key_filter, moves_forward
 from runledger.operators.summary import sweep_summary
 from runledger.plans.discovery import Discovery, discover
 from runledger.plans.views import Timelines, publish_health_views
-from runledger.schemas import ATTEMPT_KEY, JOB_KEY
+from runledger.schemas import ATTEMPT_KEY, JOB_KEY, REGISTRY_COLUMNS
 from runledger.session import materialize, together
 from runledger.settings import Settings
 from runledger.sources.archive_store import store_archives
@@ -28,7 +28,6 @@ from runledger.sources.staging import Staging
 class SweepPlan:
     """What a sweep found before it wrote anything: the sound ``jobs`` and their open ``items``."""
 
-    listing: DataFrame
     discovery: Discovery
     jobs: DataFrame
     items: DataFrame
@@ -56,7 +55,7 @@ class Collector:
         """Run one sweep and return a summary row per swept job. Blocked jobs stay untouched."""
         plan = self.plan(jobs, runs)
         batch = plan.batch(budgeted)
-        rows = self.capture(batch, plan.listing)
+        rows = self.capture(batch)
         cleaned = self.clean(plan.jobs)
         publish_health_views(*self.ledger.records(), self.timelines)
         return sweep_summary(plan.jobs, plan.discovery.folders, plan.items, batch, rows, cleaned)
@@ -74,7 +73,7 @@ class Collector:
         sweeps = schedule.agg(F.max("sweep_number")).first()[0] or 0
         for first in range(1, sweeps + 1, sweeps_per_commit):
             is_due = F.col("sweep_number").between(first, first + sweeps_per_commit - 1)
-            self.capture(schedule.where(is_due), plan.listing)
+            self.capture(schedule.where(is_due))
         self.clean(plan.jobs)
         return schedule
 
@@ -88,31 +87,32 @@ class Collector:
             lambda: materialize(found.sound_jobs(), "jobs"),
             lambda: materialize(found.items(), "items"),
         )
-        return SweepPlan(listing, found, sound_jobs, items)
+        return SweepPlan(found, sound_jobs, items)
 
-    def capture(self, batch: DataFrame, listing: DataFrame) -> DataFrame:
+    def capture(self, batch: DataFrame) -> DataFrame:
         """Store a batch's evidence, record its outcomes and return them as registry rows."""
         if batch.isEmpty():
             return self.ledger.registry.read().limit(0)
-        rows = self.store_evidence(batch, listing)
+        rows = self.store_evidence(batch)
         self.ledger.registry.merge(rows, moves_forward())
         return rows
 
-    def store_evidence(self, batch: DataFrame, listing: DataFrame) -> DataFrame:
+    def store_evidence(self, batch: DataFrame) -> DataFrame:
         """Store a batch's archives and then its facts; return the registry rows still to be merged.
 
         An attempt whose files no longer match its registered digest writes nothing and has no row.
         """
-        outcomes = materialize(capture.capture_outcomes(batch, listing, self.settings), "outcomes")
+        files = self.staging.files(batch, self.settings)
+        outcomes = materialize(capture.capture_outcomes(batch, files, self.settings), "outcomes")
         outcomes = outcomes.where("(archive_sha256 <> stored_sha256) IS NOT TRUE")
 
         offers = outcomes.where("zone IS NOT NULL")
         receipts = store_archives(self.ledger.archives, offers, self.settings)
-        rows = materialize(capture.with_upload_results(outcomes, receipts), "registry-rows")
+        failed = materialize(receipts.where("NOT verified").select(*ATTEMPT_KEY), "failed-uploads")
+        outcomes = capture.with_failed_uploads(outcomes, failed)
 
-        complete = rows.where("capture_status = 'COMPLETE'")
-        merge_facts(self.ledger, outcomes.join(complete, ATTEMPT_KEY, "left_semi"), self.settings)
-        return rows
+        merge_facts(self.ledger, outcomes.where("capture_status = 'COMPLETE'"), self.settings)
+        return outcomes.select(*REGISTRY_COLUMNS)
 
     def clean(self, jobs: DataFrame) -> DataFrame:
         """Remove the staging of the jobs' terminal attempts; return the rows that were updated."""

@@ -1,7 +1,7 @@
 """Publishing the health views under names that SQL can query."""
 
 import logging
-from collections.abc import Callable
+from collections.abc import Mapping
 from dataclasses import dataclass
 
 from py4j.protocol import Py4JJavaError
@@ -21,11 +21,10 @@ log = logging.getLogger(__name__)
 class Timelines:
     """The scheduler's timelines, which the collector may not be allowed to read.
 
-    ``read`` opens ``job_timeline`` or ``task_timeline`` by name.
+    ``tables`` opens ``monitored_jobs``, ``job_timeline`` and ``task_timeline`` on demand.
     """
 
-    read: Callable[[str], DataFrame]
-    jobs: DataFrame
+    tables: Mapping[str, DataFrame]
     settings: Settings
 
 
@@ -58,11 +57,12 @@ def publish_health_views(
 
 
 def _timeline_views(source: Timelines, runs: DataFrame) -> dict[str, DataFrame]:
-    job_slices, task_slices = source.read("job_timeline"), source.read("task_timeline")
+    jobs = source.tables["monitored_jobs"]
+    job_slices, task_slices = source.tables["job_timeline"], source.tables["task_timeline"]
     # A view is lazy, so a row is read now to learn whether access is granted.
     for slices in (job_slices, task_slices):
         slices.isEmpty()
-    job_runs = timelines.job_run_health(job_slices, source.jobs, source.settings)
-    task_runs = timelines.task_run_health(task_slices, source.jobs, source.settings)
+    job_runs = timelines.job_run_health(job_slices, jobs, source.settings)
+    task_runs = timelines.task_run_health(task_slices, jobs, source.settings)
     views = job_runs, task_runs, health.job_health(job_runs, task_runs, runs)
     return dict(zip(TIMELINE_VIEWS, views, strict=True))

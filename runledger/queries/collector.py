@@ -5,7 +5,7 @@ from dataclasses import replace
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from runledger.operators import audits, capture
+from runledger.operators import audits, capture, staged
 from runledger.operators.cleanup import CLEANUP_COLUMNS
 from runledger.operators.merge import moves_forward
 from runledger.plans import recovery
@@ -50,7 +50,7 @@ def sweep_restart(spark: SparkSession, data_dir: str) -> DataFrame:
     jobs, runs = tables["monitored_jobs"], tables["job_runs"]
     stopped = collector_for(tables)
     plan = stopped.plan(jobs, runs)
-    stopped.store_evidence(plan.batch(budgeted=False), plan.listing)
+    stopped.store_evidence(plan.batch(budgeted=False))
 
     restarted = collector_for(tables, stopped.ledger.folder)
     restarted.sweep(jobs, runs, budgeted=False)
@@ -113,7 +113,8 @@ def archive_sink(spark: SparkSession, data_dir: str) -> DataFrame:
     tables = Snapshot(spark, data_dir)
     found = discovery_of(tables).materialized()
     attempts = found.folders.where("verdict = 'CORRELATED'")
-    outcomes = capture.capture_outcomes(attempts, tables["staged_files"], tables.settings)
+    files = staged.entries_of(tables["staged_files"], attempts, tables.settings)
+    outcomes = capture.capture_outcomes(attempts, files, tables.settings)
     packed = outcomes.select(*ATTEMPT_KEY, "zone", "archive_sha256", "archive")
     packed = materialize(packed, "packed").where("zone IS NOT NULL")
     retried = found.registry.join(found.pending(), ATTEMPT_KEY, "left_semi")

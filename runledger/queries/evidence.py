@@ -71,15 +71,17 @@ def capture_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build the registry row that each correlated attempt would get if it were captured now."""
     tables = Snapshot(spark, data_dir)
     attempts = materialize(discovery_of(tables).folders.where("verdict = 'CORRELATED'"), "attempts")
-    outcomes = capture.capture_outcomes(attempts, tables["staged_files"], tables.settings)
-    return outcomes.select(*REGISTRY_COLUMNS)
+    files = staged.entries_of(tables["staged_files"], attempts, tables.settings)
+    return capture.capture_outcomes(attempts, files, tables.settings).select(*REGISTRY_COLUMNS)
 
 
 def hash_collisions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the retried attempts whose files no longer match their registered digest."""
     tables = Snapshot(spark, data_dir)
     retries = materialize(discovery_of(tables).pending().where("work_kind = 'RETRY'"), "retries")
-    packed = archives.pack(_pairs(tables, retries), tables.settings.limits)
+    files = staged.entries_of(tables["staged_files"], retries, tables.settings)
+    pairs = staged.staged_pairs(files, tables.settings, retries)
+    packed = archives.pack(pairs, tables.settings.limits)
     registered = tables["capture_registry"].join(retries, ATTEMPT_KEY, "left_semi")
     return capture.hash_collisions(packed, registered)
 
@@ -109,8 +111,8 @@ def failure_cause_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return causes.cause_summary(failure_cause_groups(spark, data_dir))
 
 
-def _pairs(tables: Snapshot, items: DataFrame | None = None) -> DataFrame:
-    return staged.staged_pairs(tables["staged_files"], tables.settings, items)
+def _pairs(tables: Snapshot) -> DataFrame:
+    return staged.staged_pairs(tables["staged_files"], tables.settings)
 
 
 def _whole_pairs(tables: Snapshot) -> DataFrame:

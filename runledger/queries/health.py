@@ -69,7 +69,7 @@ def publish_health_views(spark: SparkSession, data_dir: str) -> DataFrame:
     rows = []
     for readable, origin in ((False, nowhere), (True, tables)):
         prefix = f"health_{uuid.uuid4().hex}_"
-        source = views.Timelines(origin.__getitem__, tables["monitored_jobs"], tables.settings)
+        source = views.Timelines(origin, tables.settings)
         for name, warning in views.publish_health_views(*tables.records(), source, prefix).items():
             view = spark.range(0) if warning else spark.table(prefix + name)
             rows.append(

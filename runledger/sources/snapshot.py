@@ -1,5 +1,6 @@
 """A folder that holds one Parquet data set per input table."""
 
+from collections.abc import Iterator, Mapping
 from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -19,7 +20,7 @@ def read_table(
     return spark.read.schema(schemas.TABLES[name]).format(file_format).load(path)
 
 
-class Snapshot:
+class Snapshot(Mapping[str, DataFrame]):
     """The input tables as of one moment: ``snapshot["job_runs"]`` reads ``job_runs.parquet``.
 
     Lookbacks count back from that moment. ``spark.runledger.snapshotTime`` names it in ISO 8601.
@@ -38,6 +39,12 @@ class Snapshot:
     def __getitem__(self, name: str) -> DataFrame:
         return read_table(self.spark, name, self.path(name))
 
+    def __iter__(self) -> Iterator[str]:
+        return iter(schemas.TABLES)
+
+    def __len__(self) -> int:
+        return len(schemas.TABLES)
+
     def records(self) -> tuple[DataFrame, DataFrame, DataFrame]:
         """The registry, the invocation facts and the node facts."""
         return self["capture_registry"], self["invocations"], self["node_results"]

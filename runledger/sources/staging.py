@@ -18,8 +18,9 @@ from pyspark.sql import functions as F
 from runledger import schemas
 from runledger.errors import LedgerError
 from runledger.functions import paths
+from runledger.operators.staged import entries_of
 from runledger.session import materialize, scratch_folder, ship_with_tasks
-from runledger.settings import Limits
+from runledger.settings import MIB, Settings
 from runledger.sources.tables import Table
 
 ENTRY = pa.schema(
@@ -31,6 +32,7 @@ ENTRY = pa.schema(
     }
 )
 ENTRY_TYPES = {stat.S_IFREG: "file", stat.S_IFDIR: "directory", stat.S_IFLNK: "symlink"}
+BATCH_BYTES = 32 * MIB
 
 ship_with_tasks(__name__)
 
@@ -41,7 +43,10 @@ class Staging(Protocol):
     removable: bool
 
     def listing(self) -> DataFrame:
-        """One row per entry: ``path``, ``entry_type``, ``length``, ``modified_at``, ``content``."""
+        """One row per entry: ``path``, ``entry_type``, ``length`` and ``modified_at``."""
+
+    def files(self, items: DataFrame, settings: Settings) -> DataFrame:
+        """The entries of some items' ``staging_path`` folders, with the files' ``content``."""
 
     def remove(self, entries: DataFrame) -> None:
         """Remove listed entries, each given with the ``staging_path`` of its attempt."""
@@ -57,14 +62,20 @@ class ListedStaging:
 
     def listing(self) -> DataFrame:
         """The entries still there. A path that was written again after its removal is back."""
-        identity = ["path", "modified_at"]
-        left = self._original.join(self._removed.read().select(*identity), identity, "left_anti")
-        return left.select(*self._original.columns)
+        return self._remaining(self._original)
+
+    def files(self, items: DataFrame, settings: Settings) -> DataFrame:
+        """The items' entries, picked out before any content can enter a shuffle."""
+        return self._remaining(entries_of(self._original, items, settings))
 
     def remove(self, entries: DataFrame) -> None:
         """Drop entries from this copy without rewriting the content of the others."""
         self._removed.append(entries)
 
+    def _remaining(self, entries: DataFrame) -> DataFrame:
+        remaining = entries.join(self._removed.read(), ["path", "modified_at"], "left_anti")
+        return remaining.select(*entries.columns)
+
 
 class FolderStaging:
     """A folder tree that every executor has mounted. It is read and never changed.
@@ -74,48 +85,37 @@ class FolderStaging:
 
     removable = False
 
-    def __init__(self, spark: SparkSession, root: str, limits: Limits = Limits()) -> None:
-        self.spark, self.root, self.limits = spark, root, limits
+    def __init__(self, spark: SparkSession, root: str) -> None:
+        self.spark, self.root = spark, root
 
     def listing(self) -> DataFrame:
         """Walk the tree on the executors, without following links.
 
         Spark's own file source would hide empty files, empty folders and links. The walk is spread
         anew at the job level and at the run level, so one busy job does not stay in one task.
-        ``content`` is read only for the two build files, and only for rows that a query keeps.
         """
-        entries = self.spark.range(1, numPartitions=1).select(
-            F.lit(self.root).alias("path"),
-            F.lit("directory").alias("entry_type"),
-            F.lit(0).cast("bigint").alias("length"),
-            F.lit(None).cast("timestamp").alias("modified_at"),
-        )
-        width = self.spark.sparkContext.defaultParallelism
-        jobs = _descend(entries, 2).repartition(width, "path")
-        runs = _descend(jobs, 1).repartition(width, "path")
-        entries = materialize(_descend(runs, None), "listing")
-
-        path, limit = F.col("path"), self.limits.archive_bytes
+        root = self.spark.range(1, numPartitions=1).select(F.lit(self.root).alias("path"))
+        jobs = _descend(_as_folders(root), 2)
+        runs = _descend(self._spread(jobs), 1)
+        entries = materialize(_descend(self._spread(runs), None), "listing")
+
         # Attempts behind a folder that cannot be entered would be recorded as never produced.
-        hides_attempts = (F.col("entry_type") != "directory") & path.rlike(
-            rf"\A{re.escape(self.root)}(/[a-z_]+=[0-9]+){{0,5}}\z"
-        )
-        if not entries.where(hides_attempts).isEmpty():
+        above_attempts = F.col("path").rlike(rf"\A{re.escape(self.root)}(/[a-z_]+=\d+){{0,5}}\z")
+        if not entries.where(above_attempts & (F.col("entry_type") != "directory")).isEmpty():
             raise LedgerError("STAGING_DIRECTORY_READ_ERROR")
-        named = path.endswith(f"/{paths.MANIFEST_FILE}") | path.endswith(f"/{paths.RESULTS_FILE}")
-        wanted = named & (F.col("entry_type") == "file") & (F.col("length") <= limit)
+        return entries
 
-        @F.arrow_udf("binary")
-        def read(files: pa.Array) -> pa.Array:
-            return pa.array(
-                (file and _read(file, limit) for file in files.to_pylist()), pa.binary()
-            )
-
-        return entries.withColumn("content", read(F.when(wanted, path)))
+    def files(self, items: DataFrame, settings: Settings) -> DataFrame:
+        """Look into the items' folders afresh, down to the level of the two build files."""
+        folders = _as_folders(items.selectExpr("staging_path AS path").dropna())
+        return _with_content(_descend(self._spread(folders), 2), settings.limits.archive_bytes)
 
     def remove(self, entries: DataFrame) -> None:
         """Leave the tree alone."""
 
+    def _spread(self, entries: DataFrame) -> DataFrame:
+        return entries.repartition(self.spark.sparkContext.defaultParallelism, "path")
+
 
 class ScratchStaging(FolderStaging):
     """A new folder tree for the builds of this run. It deletes only folders that it made."""
@@ -152,6 +152,35 @@ def stage_files(root: str, attempt: tuple[int, ...], files: Mapping[str, str]) -
     return folder
 
 
+def _as_folders(rows: DataFrame) -> DataFrame:
+    """Entries for paths that must be folders. Having no time marks them as not yet seen."""
+    return rows.selectExpr(
+        "path", "'directory' AS entry_type", "0L AS length", "timestamp(NULL) AS modified_at"
+    )
+
+
+def _with_content(entries: DataFrame, limit: int) -> DataFrame:
+    """Add the ``content`` of the two build files, read a few megabytes at a time."""
+    names = f"/{paths.MANIFEST_FILE}", f"/{paths.RESULTS_FILE}"
+    schema = ENTRY.append(pa.field("content", pa.binary()))
+
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            rows, size = [], 0
+            for entry in batch.to_pylist():
+                is_wanted = entry["entry_type"] == "file" and entry["path"].endswith(names)
+                if is_wanted and entry["length"] <= limit:
+                    entry["content"] = _read(entry["path"], limit)
+                    size += entry["length"]
+                rows.append(entry)
+                if size > BATCH_BYTES:
+                    yield pa.RecordBatch.from_pylist(rows, schema)
+                    rows, size = [], 0
+            yield pa.RecordBatch.from_pylist(rows, schema)
+
+    return entries.mapInArrow(read, schemas.STAGED_FILES)
+
+
 def _descend(entries: DataFrame, levels: int | None) -> DataFrame:
     """Replace each folder by what it holds, ``levels`` deep or to the bottom."""
 

@@ -11,7 +11,7 @@ from datetime import UTC, datetime
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from runledger.plans.discovery import discover
+from runledger.plans.discovery import Discovery, discover
 from runledger.plans.sweep import Collector
 from runledger.session import materialize
 from runledger.streaming.feeds import for_each_batch
@@ -25,14 +25,16 @@ def collect_arrived(
     Jobs are vetted against the whole run ``history`` beforehand, so that the result does not depend
     on the batch in which a job's fault would have shown.
     """
-    ledger, settings, listing = collector.ledger, collector.settings, collector.staging.listing()
-    found = discover(jobs, history, listing, ledger.records(), settings)
-    sound_jobs = materialize(found.sound_jobs(), "jobs")
+
+    def look(among: DataFrame, runs: DataFrame) -> Discovery:
+        listing, stored = collector.staging.listing(), collector.ledger.records()
+        return discover(among, runs, listing, stored, collector.settings)
 
     def capture(runs: DataFrame) -> None:
-        items = discover(sound_jobs, runs, listing, ledger.records(), settings).items()
-        collector.capture(materialize(items, "items"), listing)
+        collector.capture(materialize(look(sound_jobs, runs).items(), "items"))
 
+    collector.ledger.ensure_tables()
+    sound_jobs = materialize(look(jobs, history).sound_jobs(), "jobs")
     for_each_batch(feed, capture, checkpoint, interval=None).awaitTermination()
     collector.clean(sound_jobs)
 

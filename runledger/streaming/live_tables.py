@@ -15,6 +15,8 @@ from runledger.settings import Settings
 from runledger.sources.tables import KeyedTable
 from runledger.streaming.feeds import for_each_batch
 
+SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
+
 
 class LiveTable:
     """A streaming aggregation, with its table and its checkpoint under one folder."""
@@ -22,13 +24,23 @@ class LiveTable:
     def __init__(self, aggregation: DataFrame, keys: list[str], folder: str) -> None:
         self._aggregation, self._keys, self._folder = aggregation, keys, folder
 
-    def start(self, interval: str | None = None) -> StreamingQuery:
-        """Start or resume updating the table, at an interval or until the input is used up."""
-        return for_each_batch(self._aggregation, self._put, f"{self._folder}/checkpoint", interval)
-
-    def catch_up(self) -> DataFrame:
+    def start(self, interval: str | None = None, partitions: int | None = None) -> StreamingQuery:
+        """Start or resume updating the table, at an interval or until the input is used up.
+
+        ``partitions`` is the number of state partitions, by default that of a shuffle. The first
+        start fixes it for good, and every batch pays for each of them.
+        """
+        spark, checkpoint = self._aggregation.sparkSession, f"{self._folder}/checkpoint"
+        usual = spark.conf.get(SHUFFLE_PARTITIONS)
+        spark.conf.set(SHUFFLE_PARTITIONS, partitions or usual)
+        try:
+            return for_each_batch(self._aggregation, self._put, checkpoint, interval)
+        finally:
+            spark.conf.set(SHUFFLE_PARTITIONS, usual)
+
+    def catch_up(self, partitions: int | None = None) -> DataFrame:
         """Process everything that has arrived and return the table."""
-        self.start().awaitTermination()
+        self.start(partitions=partitions).awaitTermination()
         return self.read()
 
     def read(self) -> DataFrame:

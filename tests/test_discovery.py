@@ -192,11 +192,12 @@ def test_real_tree_shows_empty_files_empty_folders_and_links(spark, tmp_path):
     os.makedirs(folder(attempt(2), root))
     os.makedirs(f"{folder(attempt(3), root)}/target")
     os.symlink(f"{first}/target/log", f"{folder(attempt(3), root)}/target/manifest.json")
-    listing = FolderStaging(spark, root).listing()
+    staging, settings = FolderStaging(spark, root), replace(SETTINGS, staging_root=root)
+    listing = staging.files(staged_attempts(staging.listing(), settings), settings)
     assert tuples(listing, "content") == [(None,), (None,), (None,), (b"",), (b"{}",)]
     unread = {"manifest": None, "results": None}
     assert_same_rows(
-        staged_pairs(listing, replace(SETTINGS, staging_root=root)),
+        staged_pairs(listing, settings),
         [
             attempt(1) | {"manifest": b"", "results": b"{}", "error_code": None},
             attempt(2) | unread | {"error_code": "STAGED_ARTIFACT_NOT_PRODUCED"},

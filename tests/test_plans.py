@@ -4,8 +4,10 @@ import re
 
 import pytest
 
-from runledger.operators import backlog
+from runledger.operators import backlog, staged
 from runledger.queries import discovery, evidence, health, models, trends
+from runledger.session import materialize
+from runledger.sources.ledger import Ledger
 from runledger.sources.snapshot import Snapshot
 
 
@@ -65,6 +67,20 @@ def test_each_archive_is_packed_once(cluster, small_dir, plan_of):
     assert plan_of(evidence.archive_pack(cluster, small_dir)).count("gzip_tar(") == 1
 
 
+def test_a_batchs_folders_are_picked_before_content_is_shuffled(
+    cluster, small_dir, tmp_path, plan_of
+):
+    tables = Snapshot(cluster, small_dir)
+    staging = Ledger(cluster, str(tmp_path)).own_staging(tables["staged_files"])
+    staging.remove(tables["staged_files"].where("entry_type = 'symlink'"))
+    items = materialize(discovery.discovery_of(tables).pending())
+    files = staging.files(items, tables.settings)
+    lines = plan_of(staged.staged_pairs(files, tables.settings, items)).splitlines()
+    scan = next(number for number, line in enumerate(lines) if re.search("FileScan.*content", line))
+    above = [line for line in lines[:scan] if re.search("Join|Exchange", line)]
+    assert re.search("BroadcastHashJoin.*LeftSemi", above[-1])
+
+
 def test_timeline_cutoff_reaches_the_scan(cluster, small_dir, plan_of):
     plan = plan_of(health.job_run_health(cluster, small_dir))
     assert "GreaterThanOrEqual(period_start_time" in plan

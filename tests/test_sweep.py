@@ -96,7 +96,7 @@ def test_collisions_store_no_facts(spark, tmp_path):
     listing, inputs = staged(attempt(1)) + staged(attempt(2)), fleet(spark, 1, 2)
     trial = collector(spark, tmp_path / "trial", listing)
     plan = trial.plan(*inputs)
-    trial.store_evidence(plan.items, plan.listing)
+    trial.store_evidence(plan.items)
     address = tuples(trial.ledger.archives.read(), "path")[1][0]
 
     sweeper = collector(spark, tmp_path / "ledger", listing)

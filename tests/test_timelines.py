@@ -85,7 +85,7 @@ def test_late_evidence(spark, data_dir):
 def test_timeline_views_are_withdrawn_when_their_source_is(spark, small_dir, tmp_path):
     tables = Snapshot(spark, small_dir)
     for origin, readable in ((tables, True), (Snapshot(spark, str(tmp_path)), False)):
-        source = Timelines(origin.__getitem__, tables["monitored_jobs"], SETTINGS)
+        source = Timelines(origin, SETTINGS)
         publish_health_views(*tables.records(), source, prefix="trial_")
         assert {spark.catalog.tableExists(f"trial_{name}") for name in TIMELINE_VIEWS} == {readable}
         assert "archive_path" not in spark.table("trial_run_health").columns
