@@ -18,13 +18,10 @@ DIALECT = {
 }
 
 
-def read_seed(
-    spark: SparkSession, path: str, schema: str, line_end: str | None = "\n"
-) -> DataFrame:
+def read_seed(spark: SparkSession, path: str, schema: str) -> DataFrame:
     """Read a seed. A wrong header, or a value that does not fit its type, fails the read.
 
     Only text can hold line breaks, so the files of a seed without text columns stay splittable.
-    ``line_end=None`` detects Windows line ends, at the price of normalising them inside text.
     """
     columns = StructType.fromDDL(schema)
     has_text = any(isinstance(column.dataType, StringType) for column in columns)
@@ -34,7 +31,7 @@ def read_seed(
         mode="FAILFAST",
         enforceSchema=False,
         multiLine=has_text,
-        lineSep=line_end if has_text else None,
+        lineSep=_line_end(spark, path) if has_text else None,
         timestampFormat="yyyy-MM-dd HH:mm:ss[.SSSSSS]",
     )
 
@@ -45,3 +42,12 @@ def write_seed(rows: DataFrame, path: str) -> None:
         if kind == "timestamp":
             rows = rows.withColumn(name, utc_text(F.col(name)))
     rows.write.options(**DIALECT).csv(path, lineSep="\n", emptyValue="")
+
+
+def _line_end(spark: SparkSession, path: str) -> str | None:
+    """A line feed if the header ends in just that, which keeps carriage returns inside text.
+
+    Files with Windows line ends are left to Spark's detection, which reads them as line feeds.
+    """
+    header = spark.read.text(path, lineSep="\n").first()
+    return None if header and header.value.endswith("\r") else "\n"

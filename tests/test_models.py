@@ -125,6 +125,12 @@ def test_seed_round_trip(spark, data_dir, tmp_path, name):
     assert_same_rows(read_seed(spark, str(tmp_path / "seed"), schemas.TABLES[name]), rows)
 
 
+def test_seed_with_windows_line_ends(spark, tmp_path):
+    (tmp_path / "seed.csv").write_bytes(f"{WEATHER_HEADER}\r\n{READING}\r\n".encode())
+    rows = read_seed(spark, str(tmp_path / "seed.csv"), schemas.WEATHER_DAILY)
+    assert tuples(rows) == [("A", "Alpha", date(2026, 1, 1), 1.0, 5.0, 0.0)]
+
+
 @pytest.mark.parametrize(
     "text",
     [
