@@ -3,15 +3,27 @@
 import logging
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from runledger.llm import packing, pii, quality_rules, simhash, substring_dedup
-from runledger.llm.frames import configure_corpus, words
+from runledger.llm import (
+    embedding_dedup,
+    licenses,
+    packing,
+    pii,
+    quality_ranking,
+    quality_rules,
+    sentencepiece_scan,
+    simhash,
+    substring_dedup,
+    toxicity,
+)
+from runledger.llm.frames import binary_labels, configure_corpus, words
 
 TOKENIZER_DIR_CONF = "spark.runledger.tokenizerDir"
 SECRET_CONF = "spark.runledger.pseudonymSecret"
 PACKING_TOKENIZER = "word_bpe_49k.json"
+SENTENCEPIECE_MODEL = "piece_bpe_32k.model"
 END_OF_DOCUMENT = 2
 # Known to everyone who reads this, so its pseudonyms protect nobody.
 TRIAL_SECRET = "for trials only"
@@ -53,6 +65,37 @@ def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality_rules.judge(read_corpus(spark, data_dir)).drop("rejected_by")
 
 
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's learned quality score. The labels of a third of the ids are held out."""
+    held_out = _fold(3) == 1
+    labels = binary_labels(read_corpus(spark, data_dir, "labels").where(~held_out), "quality")
+    scored = quality_ranking.classify(read_corpus(spark, data_dir), labels)
+    return scored.select("doc_id", held_out.alias("held_out"), "score", "predicted", "strength")
+
+
+def sentencepiece_ids(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's SentencePiece ids, and whether decoding them gives its text back."""
+    model = tokenizer_file(spark, SENTENCEPIECE_MODEL)
+    encoded = sentencepiece_scan.encode(read_corpus(spark, data_dir), model)
+    decoded = sentencepiece_scan.decode(F.col("ids"), model)
+    return encoded.select(
+        "doc_id",
+        F.size("ids").cast("long").alias("n_tokens"),
+        "ids",
+        (F.sha2(decoded, 256) == F.col("text_sha256")).alias("round_trip"),
+    )
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's toxicity score. The labels of a fifth of the ids are held out."""
+    held_out = _fold(5) == 0
+    labels = binary_labels(read_corpus(spark, data_dir, "labels").where(~held_out), "toxic")
+    docs = read_corpus(spark, data_dir)
+    scored = toxicity.score(docs, toxicity.fit(docs, labels))
+    terms = F.array_join("terms", " ").alias("terms")
+    return scored.select("doc_id", held_out.alias("held_out"), "score", "predicted", terms)
+
+
 def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
     """The layout of all documents in sequences of 4,096 tokens."""
     return packing_layout(read_corpus(spark, data_dir))
@@ -64,6 +107,12 @@ def simhash_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     return groups.withColumn("fingerprint", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")))
 
 
+def license_findings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The licences that each document is or states, and the strictest category among them."""
+    found = licenses.scan(read_corpus(spark, data_dir))
+    return found.withColumn("licenses", F.array_join("licenses", " "))
+
+
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words of each document repeat an earlier passage, and a digest of the others."""
     cleaned = substring_dedup.remove_repeats(read_corpus(spark, data_dir))
@@ -71,6 +120,15 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     return cleaned.select("doc_id", "n_words", "n_removed", digest.alias("kept_sha256"))
 
 
+def embedding_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each vector's number of near copies under its label, and the first vector of their group."""
+    return embedding_dedup.near_duplicates(read_corpus(spark, data_dir, "embeddings"))
+
+
 def pseudonymised_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document with pseudonyms for its personal data, and how many of each kind it held."""
     return pii.pseudonymise(read_corpus(spark, data_dir), pseudonym_secret(spark))
+
+
+def _fold(folds: int) -> Column:
+    return F.crc32(F.col("doc_id").cast("string")) % folds
