@@ -89,14 +89,18 @@ def keep_one_per_group(
 ) -> DataFrame:
     """The row with the smallest id of each group of near copies, with all its columns.
 
-    Of rows that share an id only the one with the first text takes part. Rows without an id stay.
+    Rows that share an id are one document, of which the first text stays. Rows without an id stay.
     """
-    rows = docs.select(doc_id(), F.struct("*").alias("row")).where("doc_id IS NOT NULL")
-    place = F.row_number().over(Window.partitionBy("doc_id").orderBy("row.text"))
-    rows = rows.withColumn("place", place).where("place = 1")
-    groups = near_duplicates(rows.select("doc_id", "row.text"), shingle_words, max_distance)
-    kept = rows.join(groups.where("doc_id != component_id"), "doc_id", "left_anti")
-    return kept.select("row.*").union(docs.where("doc_id IS NULL"))
+    groups = near_duplicates(docs, shingle_words, max_distance).dropna().groupBy("doc_id")
+    verdicts = groups.agg(F.expr("min(component_id) = doc_id AS leads"), F.count("*").alias("rows"))
+    verdicts = materialize(verdicts.where("rows > 1 OR NOT leads"), "near-copies")
+    rows = docs.select(doc_id(), F.struct("*").alias("row"))
+    kept = rows.join(verdicts, "doc_id", "left_anti")
+    if not verdicts.where("leads").isEmpty():
+        repeated = rows.join(verdicts.where("leads"), "doc_id", "left_semi")
+        place = F.row_number().over(Window.partitionBy("doc_id").orderBy("row.text"))
+        kept = kept.union(repeated.withColumn("place", place).where("place = 1").drop("place"))
+    return kept.select("row.*")
 
 
 def _fingerprint(text: bytes, shingle_words: int) -> int:
