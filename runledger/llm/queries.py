@@ -52,12 +52,12 @@ def pseudonym_secret(spark: SparkSession) -> bytes:
     return (secret or TRIAL_SECRET).encode()
 
 
-def packing_layout(docs: DataFrame) -> DataFrame:
-    """Where each piece of each document lies in the sequences, with a checksum for its ids."""
+def token_pieces(docs: DataFrame) -> DataFrame:
+    """Documents cut for sequences of 4,096 tokens, with each piece's ids and their checksum."""
     tokenizer = tokenizer_file(docs.sparkSession, PACKING_TOKENIZER)
     pieces = packing.cut_documents(docs, tokenizer, END_OF_DOCUMENT)
     checksum = F.crc32("ids").alias("ids_crc32")
-    return packing.place_pieces(pieces.select("doc_id", "start", "length", checksum, "doc_tokens"))
+    return pieces.select("doc_id", "start", "length", checksum, "doc_tokens", "ids")
 
 
 def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -98,7 +98,7 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
     """The layout of all documents in sequences of 4,096 tokens."""
-    return packing_layout(read_corpus(spark, data_dir))
+    return packing.place_pieces(token_pieces(read_corpus(spark, data_dir)).drop("ids"))
 
 
 def simhash_groups(spark: SparkSession, data_dir: str) -> DataFrame:

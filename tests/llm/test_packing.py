@@ -59,7 +59,8 @@ def test_query_packs_the_sample_tightly(spark, data_dir, tokenizer_file):
 def test_odd_and_very_long_texts(spark, tokenizer_file):
     texts = [*ODD_TEXTS, "it's<|endoftext|>ok ́a", prose(1, 40_000)]
     docs = corpus.with_clashing_columns(documents(spark, enumerate(texts)))
-    assert_layout(rows_of(queries.packing_layout(docs)), token_bytes(tokenizer_file, enumerate(texts)))
+    placed = packing.place_pieces(queries.token_pieces(docs))
+    assert_layout(rows_of(placed), token_bytes(tokenizer_file, enumerate(texts)))
 
 
 def test_a_class_fills_its_sequences_with_a_fixed_count_however_it_is_partitioned(scattered):
