@@ -8,9 +8,9 @@ text. An empty table passes through every stage as an empty table.
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from runledger.llm import pii, quality_rules, simhash, substring_dedup
+from runledger.llm import packing, pii, quality_rules, simhash, substring_dedup
 from runledger.llm.frames import configure_corpus, valid_text
-from runledger.llm.queries import packing_layout, pseudonym_secret, read_corpus
+from runledger.llm.queries import pseudonym_secret, read_corpus, token_pieces
 from runledger.session import materialize
 
 
@@ -48,9 +48,12 @@ def pseudonymise(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Lay every row out in sequences of 4,096 tokens. A null or empty text is one end token."""
+    """Every row's token ids, as pieces in the order of their sequences of 4,096 tokens.
+
+    A null or empty text is one end token. ``packing.sequences`` joins and pads the pieces.
+    """
     configure_corpus(spark)
-    return packing_layout(docs)
+    return packing.place_pieces(token_pieces(docs))
 
 
 STAGES = [
