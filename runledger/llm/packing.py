@@ -95,8 +95,7 @@ def place_pieces(pieces: DataFrame, capacity: int = CAPACITY, shards: int = SHAR
     counts = materialize(dealt.groupBy("class", "shard").count(), "class-counts")
     sizes = dict(counts.groupBy("class").sum("count").collect())
     so_far = F.sum("count").over(Window.partitionBy("class").orderBy("shard"))
-    # At most 2 * sqrt(capacity) classes times the shards, whatever the size of the corpus.
-    before = F.broadcast(counts.select("class", "shard", (so_far - F.col("count")).alias("before")))
+    before = counts.withColumn("before", so_far - F.col("count"))
     place = F.row_number().over(Window.partitionBy("class", "shard").orderBy(*columns))
 
     def binned(shard_starts: DataFrame) -> DataFrame:
@@ -105,9 +104,8 @@ def place_pieces(pieces: DataFrame, capacity: int = CAPACITY, shards: int = SHAR
 
     full_bins = {k: size // k for k, size in sorted(sizes.items())}
     unfinished = F.col("bin") == _by_class(full_bins)
-    last_shards = counts.withColumn("after", so_far)
-    last_shards = last_shards.where(F.col("after") > _by_class(full_bins) * F.col("class"))
-    last_shards = last_shards.selectExpr("class", "shard", "after - count AS before")
+    # There are at most 2 * sqrt(capacity) classes, so all that is collected or broadcast is small.
+    last_shards = before.where(F.expr("before + count") > _by_class(full_bins) * F.col("class"))
     loads = binned(F.broadcast(last_shards)).where(unfinished).groupBy("class").sum("length")
     joined = _first_fit(dict(loads.collect()), capacity)
 
