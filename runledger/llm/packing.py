@@ -5,7 +5,7 @@ and every sequence of that class takes exactly ``k`` pieces. A piece's sequence
 its rank in its class, and workers fill sequences without looking at one another's lengths.
 
 Plain harmonic packing wastes up to half a sequence. Documents may be cut, so one that would leave
-too much of its slot empty first gives up a piece that fills the next smaller slot exactly.
+too much of its slot empty first gives up a piece that fills a smaller slot exactly.
 """
 
 from collections.abc import Callable, Iterator
@@ -28,6 +28,7 @@ CAPACITY = 4096
 SLACK = 0.02
 SHARDS = 1024
 ID_BYTES = 4
+_SHORTEST_CUT = 16
 _PIECE = pa.schema(
     {name: pa.int64() for name in ("doc_id", "start", "length", "doc_tokens")} | {"ids": pa.binary()}
 )
@@ -52,8 +53,8 @@ def cut_documents(
 
     Per piece: ``doc_id``, ``start``, ``length``, ``doc_tokens`` and ``ids`` as little-endian 32-bit
     integers. A document leaves at most ``slack`` times its length unused in its slots; the more
-    slack, the fewer cuts. A null or empty text is the end id alone. Every row is packed, also
-    repeated rows and rows without an id.
+    slack, the fewer cuts. No cut for a slot leaves under 16 tokens behind. A null or empty text is
+    the end id alone. Every row is packed, also repeated rows and rows without an id.
     """
     if capacity < 1 or slack < 0:
         raise ValueError("capacity must be positive and slack not negative")
@@ -142,9 +143,9 @@ def _cuts(size: int, capacity: int, slack: float) -> Iterator[tuple[int, int]]:
     start = 0
     while start < size:
         length = min(size - start, capacity)
-        per_sequence = capacity // length
-        if capacity // per_sequence - length > slack * size:
-            length = capacity // (per_sequence + 1)
+        unused = capacity // (capacity // length) - length
+        if unused > slack * size and length >= 2 * _SHORTEST_CUT:
+            length = capacity // (capacity // (length - _SHORTEST_CUT + 1) + 1)
         yield start, length
         start += length
 
