@@ -10,25 +10,30 @@ too much of its slot empty first gives up a piece that fills a smaller slot exac
 
 from collections.abc import Callable, Iterator
 from functools import partial
+from itertools import batched
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from runledger.llm.batches import Batches, WordMemo, Words, per_worker, text_slices
+from runledger.llm.batches import Batches, WordMemo, Words, offsets_of, per_worker, text_slices
 from runledger.llm.frames import texts
 from runledger.session import materialize, ship_with_tasks
 
 ship_with_tasks(__name__)
 
+Encoder = Callable[[pa.Array], pa.ListArray]
 CAPACITY = 4096
 SLACK = 0.02
 SHARDS = 1024
 ID_BYTES = 4
 _SHORTEST_CUT = 16
+_PUNCTUATION = ".,;:!?#$%&*"
+_PROBE = " A of  the\tÉTÉ.\n\nIn,\x0bc\x0c1\r2 " + " ".join(f"Word{mark}" for mark in _PUNCTUATION)
 _PIECE = pa.schema(
     {name: pa.int64() for name in ("doc_id", "start", "length", "doc_tokens")} | {"ids": pa.binary()}
 )
@@ -164,23 +169,47 @@ def _by_class(values: dict[int, int]) -> Column:
     return F.expr(f"CAST(map({entries}) AS MAP<BIGINT, BIGINT>)[class]")
 
 
-def _encoder(tokenizer: Tokenizer) -> Callable[[pa.Array], pa.ListArray]:
-    """Encodes whole texts: through a memo of words if the tokenizer splits at and drops spacing."""
+def _encoder(tokenizer: Tokenizer) -> Encoder:
+    """Encodes whole texts, by whichever shortcuts give this tokenizer's own ids on a probe.
+
+    If it splits at spacing and drops it, each distinct word is tokenised once. If it also ignores
+    case and splits off punctuation, so is each distinct stem.
+    """
     tokenizer.no_truncation()
     tokenizer.no_padding()
-    tokenise = partial(_tokenise, tokenizer)
-    probe = " a of  the\tb.\n\nIn\x0bc\x0c1\r2 "
-    if tokenise(pa.array([probe])).flatten() != tokenise(pa.array(probe.split())).flatten():
-        return tokenise
+    whole = partial(_tokenise_texts, tokenizer)
+    by_word = _word_by_word(partial(_tokenise_words, tokenizer))
+    by_stem = _word_by_word(lambda words: by_word(_folded(words)))
+    probe = pa.array([_PROBE])
+    return next(encode for encode in (by_stem, by_word, whole) if encode(probe) == whole(probe))
+
+
+def _word_by_word(tokenise: Encoder) -> Encoder:
     memo = WordMemo(tokenise)
 
-    def by_words(column: pa.Array) -> pa.ListArray:
+    def encode(column: pa.Array) -> pa.ListArray:
         text = Words(column)
         return memo.encode(text.vocabulary, text.codes, text.offsets)
 
-    return by_words
+    return encode
+
+
+def _folded(words: pa.Array) -> pa.Array:
+    """Plain Latin words in lower case and apart from their closing punctuation; others as given."""
+    folded = pc.replace_substring_regex(pc.utf8_lower(words), f"[{_PUNCTUATION}]+$", r" \0")
+    is_plain = pc.match_substring_regex(words, f"^[A-Za-zÀ-ÖØ-öø-ÿ]+[{_PUNCTUATION}]*$")
+    return pc.if_else(is_plain, folded, words)
+
+
+def _tokenise_words(tokenizer: Tokenizer, words: pa.Array) -> pa.ListArray:
+    ids, sizes = [], []
+    for some in batched(words.to_pylist(), 128):
+        encoded = tokenizer.encode(list(some), is_pretokenized=True, add_special_tokens=False)
+        ids += encoded.ids
+        sizes += np.bincount(np.array(encoded.word_ids, int), minlength=len(some)).tolist()
+    return pa.ListArray.from_arrays(offsets_of(sizes), pa.array(ids, pa.int32()))
 
 
-def _tokenise(tokenizer: Tokenizer, strings: pa.Array) -> pa.ListArray:
+def _tokenise_texts(tokenizer: Tokenizer, column: pa.Array) -> pa.ListArray:
     encode = partial(tokenizer.encode, add_special_tokens=False)
-    return pa.array([encode(text).ids for text in strings.to_pylist()], pa.list_(pa.int32()))
+    return pa.array([encode(text).ids for text in column.to_pylist()], pa.list_(pa.int32()))
