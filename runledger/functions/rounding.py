@@ -1,8 +1,9 @@
 """Rounding to two places, half away from zero, as in exact decimal arithmetic.
 
-Doubles are read as the decimals they print as, so sums do not depend on row order or partitioning.
-Nearly all measurements have at most six places and are handled as whole millionths, which is much
-faster than the decimal type that takes the rest. A value too large even for that stays a double.
+A double is read as the decimal that it prints as, with every digit, whatever its size. The digits
+are held six at a time in whole numbers, as a ``part``: its ``limbs`` from the lowest up, and the
+``scale`` that the lowest has as a power of a million. Sums of parts are exact, so they do not
+depend on row order or partitioning, and only the final result is rounded.
 """
 
 from functools import reduce
@@ -12,7 +13,8 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 MILLION = 1_000_000
-DECIMAL = "decimal(28,15)"
+# A double prints at most 18 digits, which may start anywhere in a limb.
+LIMBS = 4
 
 
 def rounded_quotient(numerator: Column, denominator: Column) -> Column:
@@ -21,32 +23,96 @@ def rounded_quotient(numerator: Column, denominator: Column) -> Column:
     return whole + F.call_function("div", numerator % denominator * 2, denominator)
 
 
-def rounded_total(*terms: Column, divisor: int = 1) -> Column:
-    """Add up the doubles of one row, divide and round."""
-    quick = rounded_quotient(reduce(add, map(_millionths, terms)), F.lit(divisor * MILLION // 100))
-    exact = reduce(add, (term.try_cast(DECIMAL) for term in terms)) / divisor
-    rough = reduce(add, terms) / divisor
-    return F.coalesce(quick / 100, F.round(exact, 2).cast("double"), F.round(rough, 2))
+def rounded_total(*terms: str, divisor: int = 1) -> Column:
+    """Add up finite doubles of one row, given as SQL expressions, divide and round."""
+    # Nearly all measurements have at most six places, and give the same result more quickly.
+    millionths = reduce(add, (F.expr(_millionths(term)) for term in terms))
+    quick = rounded_quotient(millionths, F.lit(divisor * MILLION // 100)) / 100
+    exact = _rounded(f"array({', '.join(map(_printed_part, terms))})", str(divisor))
+    return F.coalesce(quick, F.expr(f"nvl2({' + '.join(terms)}, {exact}, NULL)"))
 
 
-def rounded_sum(value: Column) -> Column:
-    """Aggregate: the rounded sum of the non-null values."""
-    short = _millionths(value)
-    other = F.when(short.isNull(), value.try_cast(DECIMAL))
-    short_sum = F.try_sum(F.zeroifnull(short)).cast("decimal(19,0)") / MILLION
-    exact = short_sum + F.try_sum(F.zeroifnull(other)).try_cast("decimal(37,15)")
-    all_fit = F.count(short) + F.count(other) == F.nullif(F.count(value), F.lit(0))
-    return F.coalesce(F.when(all_fit, F.round(exact, 2).cast("double")), F.round(F.sum(value), 2))
+class ExactSum:
+    """The sum or mean of a column's non-null values, in two aggregations.
 
+    The first also groups by ``scale`` and takes ``subtotal``; rows of one scale add limb by limb.
+    The second takes ``total`` or ``mean`` of a group's subtotals, of which there are 110 at most.
+    """
 
-def rounded_mean(value: Column) -> Column:
-    """Aggregate: the rounded mean of non-null values that already have two places."""
-    hundredths, count = F.rint(value * 100).try_cast("bigint"), F.nullif(F.count(value), F.lit(0))
-    exact = rounded_quotient(F.try_sum(hundredths), count) / 100
-    return F.coalesce(F.when(F.count(hundredths) == count, exact), F.round(F.avg(value), 2))
+    def __init__(self, column: str) -> None:
+        self.column, self._part = column, f"{column}_part"
 
+    def part(self) -> Column:
+        """The column that the rows need before the first aggregation."""
+        short = _millionths(self.column)
+        limbs = ", ".join(f"{short} DIV {MILLION**place} % {MILLION}" for place in range(LIMBS))
+        quick = f"named_struct('scale', -1L, 'limbs', array({limbs}))"
+        is_quick = f"{self.column} IS NULL OR {short} IS NOT NULL"
+        return F.expr(f"if({is_quick}, {quick}, {_printed_part(self.column)}) AS {self._part}")
 
-def _millionths(value: Column) -> Column:
+    def scale(self) -> Column:
+        """A further key of the first aggregation."""
+        return F.expr(f"{self._part}.scale AS {self.column}_scale")
+
+    def subtotal(self) -> Column:
+        """First aggregate."""
+        limbs = ", ".join(f"sum({self._part}.limbs[{place}])" for place in range(LIMBS))
+        return F.expr(
+            f"""named_struct('scale', min({self._part}.scale), 'limbs', array({limbs}),
+                'rows', count({self.column})) AS {self._part}"""
+        )
+
+    def total(self) -> Column:
+        """Second aggregate: the rounded sum, null without values."""
+        return self._divided_by("1")
+
+    def mean(self) -> Column:
+        """Second aggregate: the rounded mean, null without values."""
+        return self._divided_by(f"sum({self._part}.rows)")
+
+    def _divided_by(self, divisor: str) -> Column:
+        rounded = _rounded(f"collect_list({self._part})", divisor)
+        return F.expr(f"if(sum({self._part}.rows) > 0, {rounded}, NULL)")
+
+
+def _millionths(value: str) -> str:
     """A value in whole millionths, or null if that would lose a digit."""
-    scaled = F.rint(value * MILLION)
-    return F.when((F.abs(value) < 1e9) & (scaled / MILLION == value), scaled.cast("bigint"))
+    scaled = f"rint({value} * {MILLION})"
+    return f"if(abs({value}) < 1e9 AND {scaled} / {MILLION} = {value}, bigint({scaled}), NULL)"
+
+
+def _printed_part(value: str) -> str:
+    """A value's part, from the whole digits, fraction digits and exponent of its printed form."""
+    exponent = "(int(coalesce(get(printed, 2), '0')) - length(printed[1]))"
+    digits = f"concat(repeat('0', 24), printed[0], printed[1], repeat('0', pmod({exponent}, 6)))"
+    return f"""transform(array(split(string(abs({value})), '[.E]')), printed -> named_struct(
+        'scale', floor({exponent} / 6),
+        'limbs', transform(sequence(1, {LIMBS}), place ->
+            bigint(sign({value})) * bigint(substr({digits}, -6 * place, 6)))))[0]"""
+
+
+def _rounded(parts: str, divisor: str) -> str:
+    """Add parts with carries, add half a hundredth per divisor, divide and cut at two places."""
+    lowest = "least(array_min(given.parts.scale), -1)"
+    scales = f"sequence({lowest}, greatest(array_max(given.parts.scale), 0) + {LIMBS + 3})"
+    column = """aggregate(given.parts, 0L, (limb, part) ->
+        limb + coalesce(get(part.limbs, int(place - part.scale)), 0))"""
+
+    def carried(addend: str) -> str:
+        return f"""aggregate(transform({scales}, place -> {addend}),
+            named_struct('carry', 0L, 'limbs', CAST(array() AS ARRAY<BIGINT>)),
+            (low, limb) -> named_struct(
+                'carry', (low.carry + limb - pmod(low.carry + limb, {MILLION})) DIV {MILLION},
+                'limbs', concat(array(pmod(low.carry + limb, {MILLION})), low.limbs)))"""
+
+    magnitude = carried(f"direction * {column} + if(place = -1, given.divisor * 5000, 0)")
+    quotient = f"""aggregate({magnitude}.limbs, named_struct('rest', 0L, 'digits', ''),
+        (high, limb) -> named_struct(
+            'rest', (high.rest * {MILLION} + limb) % given.divisor,
+            'digits', high.digits
+                || lpad((high.rest * {MILLION} + limb) DIV given.divisor, 6, '0')),
+        high -> left(high.digits, int(length(high.digits) + 6 * {lowest} + 2)))"""
+    given = f"named_struct('parts', {parts}, 'divisor', bigint({divisor}))"
+    return f"""transform(array({given}), given ->
+        transform(array(if({carried(column)}.carry < 0, -1, 1)), direction ->
+            direction * double({quotient} || 'E-2') + 0D)[0])[0]"""

@@ -32,10 +32,11 @@ def any_null(columns: Iterable[str]) -> Column:
 
 
 def with_columns_once(frame: DataFrame, **columns: Column) -> DataFrame:
-    """Add costly columns so that each is evaluated exactly once per row.
+    """Add or replace costly columns so that each is evaluated exactly once per row.
 
     Catalyst copies a plain projection into the filters and lambdas that use it, which would parse
     a document once per use. It does not copy through a generator.
     """
     row = F.struct(*(column.alias(name) for name, column in columns.items()))
-    return frame.select("*", F.inline(F.array(row)))
+    others = (name for name in frame.columns if name not in columns)
+    return frame.select(*others, F.inline(F.array(row)))

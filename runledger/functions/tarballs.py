@@ -73,5 +73,6 @@ def _read_members(archive: tarfile.TarFile, limits: Mapping[str, int]) -> dict:
 def _ends_cleanly(archive: tarfile.TarFile) -> bool:
     """``tarfile`` stops silently at a cut-off header and never reads the compressor's trailer."""
     whole_end_block = archive.fileobj.tell() - archive.offset == tarfile.BLOCKSIZE
-    archive.fileobj.read(2 * tarfile.RECORDSIZE)
+    while archive.fileobj.read(1 << 20):
+        pass
     return whole_end_block

@@ -1,7 +1,9 @@
 """Validating a build's manifest and run results, and reducing them to facts.
 
-All of it is native Spark expressions over one row per pair: each document is parsed once, nothing
-is shuffled, and only the fields named in the two shapes below are ever taken out of the JSON.
+The rules are native Spark expressions over one row per pair: each document is parsed once, nothing
+is shuffled, and only the fields named in the two shapes below are ever taken out of the JSON. Only
+a document that Spark's parser refuses is read again, in Python, in case it merely exceeds its
+limits.
 """
 
 from collections.abc import Callable
@@ -11,6 +13,7 @@ from pyspark.sql import functions as F
 
 from runledger import schemas
 from runledger.functions import json_values as js
+from runledger.functions.json_outline import outline
 from runledger.functions.rules import any_null, first_match, with_columns_once
 from runledger.functions.times import iso_micros
 from runledger.schemas import INVOCATION_KEY, STATUS_CLASSES
@@ -55,14 +58,20 @@ def with_headers(
         ),
         "results": RESULTS_SHAPE.format(extra=", message: string" if messages else ""),
     }
-    digests, frames, documents = {}, {}, {}
+    digests, frames, first, second, documents = {}, {}, {}, {}, {}
     for file, shape in files.items():
         digest, frame = F.col(f"{file}_sha256"), F.col(f"{file}_frame")
+        accepted, reread = F.col(f"{file}_is_json"), F.col(f"{file}_outline")
         digests[f"{file}_sha256"] = F.sha2(file, 256)
         frames[f"{file}_frame"] = js.framed_json(F.col(file), digest)
-        documents[f"{file}_is_json"] = js.is_single_value(frame, digest)
-        documents[f"{file}_doc"] = F.try_variant_get(frame, "$[0]", shape)
-    parsed = with_columns_once(pairs.withColumns(digests).withColumns(frames), **documents)
+        first[f"{file}_is_json"] = js.is_single_value(frame, digest)
+        first[f"{file}_doc"] = F.try_variant_get(frame, "$[0]", shape)
+        second[f"{file}_outline"] = outline(F.when(~accepted, F.col(file)), shape)
+        rescued = F.try_variant_get(F.try_parse_json(reread), "$", shape)
+        documents[f"{file}_is_json"] = accepted | reread.isNotNull()
+        documents[f"{file}_doc"] = F.when(accepted, F.col(f"{file}_doc")).otherwise(rescued)
+    parsed = with_columns_once(pairs.withColumns(digests).withColumns(frames), **first)
+    parsed = with_columns_once(parsed.withColumns(second), **documents)
 
     def metadata(file: str, field: str, limit: int) -> Column:
         return js.bounded_text(F.col(f"{file}_doc.metadata.{field}"), limit)
@@ -156,16 +165,18 @@ def node_facts(parsed: DataFrame, *carried: str) -> DataFrame:
 
 def _read_result(entry: Column, place: Column, cause: Callable[[Column], Column] | None) -> Column:
     """The allowed fields of one result, each null where its JSON value is unusable."""
+    status = F.lower(js.bounded_text(entry["status"], 64))
+    has_failed = status.isin(STATUS_CLASSES["failed"])
     return F.struct(
         place.alias("place"),
         entry.isNotNull().alias("is_object"),
         js.bounded_text(entry["unique_id"], 1024).alias("unique_id"),
-        F.lower(js.bounded_text(entry["status"], 64)).alias("status"),
+        status.alias("status"),
         js.seconds(entry["execution_time"]).alias("execution_seconds"),
         *(_phase_seconds(entry["timing"], phase).alias(f"{phase}_seconds") for phase in PHASES),
         js.integer(entry["failures"]).alias("failures"),
         js.integer(entry["adapter_response"]["rows_affected"]).alias("rows_affected"),
-        *([cause(entry["message"]).alias("cause")] if cause else []),
+        *([F.when(has_failed, cause(entry["message"])).alias("cause")] if cause else []),
     )
 
 

@@ -10,27 +10,56 @@ from runledger.schemas import ATTEMPT_KEY, JOB_KEY, STATUS_CLASSES
 # so that a name such as session_timeout_log suggests nothing.
 CAUSE_PATTERNS = {
     "data_test": r"rows? (break|broke|violate|fail)\w*|got \d+ results?|configured to fail",
-    "compilation": r"compil(e|ation)|syntax|not defined|undefined|unresolved\w*|cannot resolve",
+    "compilation": r"compil(e|ation)|syntax|not defined|undefined|unresolved\w*|cannot resolve"
+    r"|parse exception|ambiguous",
+    "infrastructure": r"(worker|executor|node|cluster)\b.{0,80}\b(lost|terminated|unavailable)"
+    r"|out of memory|memory error|heap space|stack overflow|no space left|fetch failed"
+    r"|connection (reset|refused|closed|lost)|service unavailable",
     "bad_data": r"cannot be (read as|cast|parsed|converted)|malformed|overflow|divi\w+ by zero"
-    r"|invalid (value|input)",
-    "access": r"privileges?|permissions?|denied|forbidden|(un|not )authori[sz]ed"
-    r"|credentials?|authenticat\w+|token (has )?expired",
+    r"|zero division|invalid (value|input)|number format|out of range|constraint violat\w+",
+    "access": r"privileges?|permissions?|denied|forbidden|(un|not )authori[sz]ed|access control"
+    r"|credentials?|(un)?authenticat\w+|token (has )?expired",
     "timeout": r"timed? ?out|deadline|limit of \d+ (second|minute|hour)s?",
-    "infrastructure": r"(worker|executor|node|cluster)\b.{0,80}\b(lost|terminated|unavailable)"
-    r"|out of memory|no space left|connection (reset|refused|closed|lost)",
     "missing_object": r"not found|cannot be found|does not exist|no such",
     "write_conflict": r"concurrent\w*|deadlock|conflict",
     "cancelled": r"cancell?ed|interrupted|aborted",
 }
+# An error class, in brackets or before a colon, or the name of an exception.
+ERROR_NAME = (
+    r"\[[A-Z_.]{4,}+\]|(?<![\w.])[A-Z]++_[A-Z_]++:|\b[A-Z][A-Za-z]{2,80}(?:Exception|Error)\b"
+)
+# What differs between failures of one cause: quoted, dotted and introduced names, paths and ids.
+OBJECT_NAME = (
+    r"`[^`\n]*+`|(?<!\w)'[^'\n]*+'|\"[^\"\n]*+\"|(?<![\w-])[\w-]++(?:[./:]++[\w-]++)++"
+    r"|(?<=\b(?:column|relation|role|schema|table|view|reading|writing) )"
+    r"(?!(?:or|not|is|was|does|cannot)\b)\w++|\b(?=[a-f-]*+\d)[0-9a-f-]{8,}+\b"
+)
 
 
 def cause_of(message: Column) -> Column:
-    """A fixed label for a message: a known cause, ``other``, or ``unreported`` without text."""
-    known = (
-        (message.rlike(rf"(?is)\b({words})\b"), cause) for cause, words in CAUSE_PATTERNS.items()
+    """A label for a message: a known cause, ``other_<digest>``, or ``unreported`` without text.
+
+    Error classes and exception names are trusted first, and then the wording with all names masked.
+    Unknown messages share a label if they differ only in names and numbers.
+    """
+    names = F.array_join(F.regexp_extract_all(message, F.lit(ERROR_NAME), 0), "; ")
+    masked = F.regexp_replace(F.lower(message), OBJECT_NAME, "_")
+    readings = F.struct(
+        F.lower(F.regexp_replace(names, "_|(?<=[a-z])(?=[A-Z])", " ")).alias("names"),
+        F.regexp_replace(masked, r"\d+", "0").alias("wording"),
     )
-    is_blank = ~message.rlike(r"\S").eqNullSafe(True)
-    return first_match((is_blank, "unreported"), *known, default="other")
+
+    def label(read: Column) -> Column:
+        known = (
+            (read[reading].rlike(rf"(?s)\b({words})\b"), cause)
+            for reading in ("names", "wording")
+            for cause, words in CAUSE_PATTERNS.items()
+        )
+        is_blank = ~read["wording"].rlike(r"\S").eqNullSafe(True)
+        unknown = F.concat(F.lit("other_"), F.substring(F.sha2(read["wording"], 256), 1, 12))
+        return first_match((is_blank, "unreported"), *known).otherwise(unknown)
+
+    return F.transform(F.array(readings), label)[0]
 
 
 def failure_causes(parsed: DataFrame) -> DataFrame:

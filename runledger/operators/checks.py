@@ -52,9 +52,8 @@ def summary_reconciles(summary: DataFrame, observations: DataFrame) -> DataFrame
     The summary is recomputed per id alone, so a renamed station appears once per name.
     """
     has_one_name = (F.min("station_name") == F.max("station_name")).alias("has_one_name")
-    expected = observations.groupBy("station_id").agg(
-        F.struct(*station_measures(), has_one_name).alias("expected")
-    )
+    expected = station_measures(observations, ["station_id"], has_one_name)
+    expected = expected.select("station_id", F.struct("*").alias("expected"))
     agreements = [
         f"abs({name} - expected.{name}) <= {TOLERANCE}"
         if kind == "double"

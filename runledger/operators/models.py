@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from runledger.functions.rounding import rounded_mean, rounded_quotient, rounded_sum, rounded_total
+from runledger.functions.rounding import ExactSum, rounded_quotient, rounded_total
 
 
 def trips(seed: DataFrame) -> DataFrame:
@@ -29,15 +29,17 @@ def long_trips(all_trips: DataFrame, minutes: float = 30) -> DataFrame:
 
 def trip_stats(all_trips: DataFrame) -> DataFrame:
     """One row with the number of trips and their mean duration."""
-    return all_trips.agg(
-        F.count("*").alias("trip_count"),
-        rounded_mean(F.col("trip_minutes")).alias("average_trip_minutes"),
+    minutes = ExactSum("trip_minutes")
+    by_scale = all_trips.select("*", minutes.part()).groupBy(minutes.scale())
+    return by_scale.agg(F.count("*").alias("trips"), minutes.subtotal()).agg(
+        F.zeroifnull(F.sum("trips")).alias("trip_count"),
+        minutes.mean().alias("average_trip_minutes"),
     )
 
 
 def daily_observations(seed: DataFrame) -> DataFrame:
     """Every weather reading with its key, mean temperature, range and wet-day flag."""
-    low, high = F.col("min_temp_c"), F.col("max_temp_c")
+    low, high = "min_temp_c", "max_temp_c"
     key = F.concat("station_id", F.lit("__"), F.col("observation_date").cast("string"))
     return seed.select(
         key.alias("weather_observation_key"),
@@ -47,29 +49,48 @@ def daily_observations(seed: DataFrame) -> DataFrame:
         low,
         high,
         rounded_total(low, high, divisor=2).alias("mean_temp_c"),
-        rounded_total(high, -low).alias("temperature_range_c"),
+        rounded_total(high, f"-{low}").alias("temperature_range_c"),
         "precipitation_mm",
         (F.col("precipitation_mm") > 0).alias("is_wet_day"),
     )
 
 
-def station_measures() -> list[Column]:
-    """The aggregates that describe a station's daily observations."""
-    return [
-        F.min("observation_date").alias("first_observation_date"),
-        F.max("observation_date").alias("last_observation_date"),
-        F.count("*").alias("observation_days"),
-        rounded_mean(F.col("mean_temp_c")).alias("average_mean_temp_c"),
-        F.min("min_temp_c").alias("period_min_temp_c"),
-        F.max("max_temp_c").alias("period_max_temp_c"),
-        rounded_sum(F.col("precipitation_mm")).alias("total_precipitation_mm"),
-        F.count_if("is_wet_day").alias("wet_days"),
-    ]
+def station_measures(observations: DataFrame, keys: list[str], *of_names: Column) -> DataFrame:
+    """Describe the daily observations per station id, or per id and name.
+
+    ``of_names`` are further aggregates of the names that a group goes by.
+    """
+    temperature, rain = ExactSum("mean_temp_c"), ExactSum("precipitation_mm")
+    by_scale = (
+        observations.select("*", temperature.part(), rain.part())
+        .groupBy("station_id", "station_name", temperature.scale(), rain.scale())
+        .agg(
+            F.min("observation_date").alias("first_date"),
+            F.max("observation_date").alias("last_date"),
+            F.count("*").alias("days"),
+            temperature.subtotal(),
+            F.min("min_temp_c").alias("lowest"),
+            F.max("max_temp_c").alias("highest"),
+            rain.subtotal(),
+            F.count_if("is_wet_day").alias("wet"),
+        )
+    )
+    return by_scale.groupBy(*keys).agg(
+        F.min("first_date").alias("first_observation_date"),
+        F.max("last_date").alias("last_observation_date"),
+        F.sum("days").alias("observation_days"),
+        temperature.mean().alias("average_mean_temp_c"),
+        F.min("lowest").alias("period_min_temp_c"),
+        F.max("highest").alias("period_max_temp_c"),
+        rain.total().alias("total_precipitation_mm"),
+        F.sum("wet").alias("wet_days"),
+        *of_names,
+    )
 
 
 def station_summary(observations: DataFrame) -> DataFrame:
     """One row per station id and name, so that a renamed station shows."""
-    return observations.groupBy("station_id", "station_name").agg(*station_measures())
+    return station_measures(observations, ["station_id", "station_name"])
 
 
 def preview(model: DataFrame, rows: int = 5) -> DataFrame:

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructType
+from pyspark.sql.types import StringType, StructField, StructType
 
 from runledger.functions.times import utc_text
 
@@ -16,24 +16,39 @@ DIALECT = {
     "dateFormat": "yyyy-MM-dd",
     "timeZone": "UTC",
 }
+STRICT = {
+    "mode": "FAILFAST",
+    "enforceSchema": False,
+    "timestampFormat": "yyyy-MM-dd HH:mm:ss[.SSSSSS]",
+}
 
 
 def read_seed(spark: SparkSession, path: str, schema: str) -> DataFrame:
     """Read a seed. A wrong header, or a value that does not fit its type, fails the read.
 
-    Only text can hold line breaks, so the files of a seed without text columns stay splittable.
+    Each file may end its lines in LF or CRLF, and line breaks inside quotes stay as they are. Only
+    text can hold those, so the files of a seed without text columns stay splittable.
     """
     columns = StructType.fromDDL(schema)
-    has_text = any(isinstance(column.dataType, StringType) for column in columns)
-    return spark.read.options(**DIALECT).csv(
-        path,
-        schema=columns,
-        mode="FAILFAST",
-        enforceSchema=False,
-        multiLine=has_text,
-        lineSep=_line_end(spark, path) if has_text else None,
-        timestampFormat="yyyy-MM-dd HH:mm:ss[.SSSSSS]",
-    )
+    if not any(isinstance(column.dataType, StringType) for column in columns):
+        return spark.read.options(**DIALECT, **STRICT).csv(path, columns)
+
+    # Told of any other line end, Spark would rewrite it inside quotes too. So all files are split
+    # at line feeds, and in CRLF files the last column loses its carriage return afterwards.
+    def read(header: StructType) -> DataFrame:
+        return spark.read.options(**DIALECT, **STRICT).csv(
+            path, header, multiLine=True, lineSep="\n"
+        )
+
+    *leading, last = columns
+    file, crlf_files = F.col("_metadata.file_path"), _crlf_files(spark, path, columns.names)
+    rows = read(columns).where(~file.isin(list(crlf_files)))
+    for name in set(crlf_files.values()):
+        value = F.nullif(F.regexp_replace(F.col(f"`{name}`"), r"\r\z", ""), F.lit(""))
+        alike = file.isin([own for own, last_name in crlf_files.items() if last_name == name])
+        crlf = read(StructType([*leading, StructField(name, StringType())])).where(alike)
+        rows = rows.union(crlf.select(*columns.names[:-1], value.cast(last.dataType)))
+    return rows
 
 
 def write_seed(rows: DataFrame, path: str) -> None:
@@ -44,10 +59,10 @@ def write_seed(rows: DataFrame, path: str) -> None:
     rows.write.options(**DIALECT).csv(path, lineSep="\n", emptyValue="")
 
 
-def _line_end(spark: SparkSession, path: str) -> str | None:
-    """A line feed if the header ends in just that, which keeps carriage returns inside text.
-
-    Files with Windows line ends are left to Spark's detection, which reads them as line feeds.
-    """
-    header = spark.read.text(path, lineSep="\n").first()
-    return None if header and header.value.endswith("\r") else "\n"
+def _crlf_files(spark: SparkSession, path: str, names: list[str]) -> dict[str, str]:
+    """Each file whose header ends in CRLF, and its last name, which keeps the CR unless quoted."""
+    header = ",".join(f'"?{name}"?' for name in names)
+    lines = spark.read.text(path, lineSep="\n")
+    headers = lines.where(F.col("value").rlike(rf"(?i)\A\ufeff?{header}\r\z"))
+    found = headers.select("_metadata.file_path", F.col("value").endswith('"\r')).collect()
+    return {file: names[-1] + ("" if is_quoted else "\r") for file, is_quoted in found}

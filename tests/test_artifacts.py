@@ -1,5 +1,6 @@
 """Validation rules, their order, and the facts. The damaged documents are made up for the tests."""
 
+import re
 from datetime import UTC, datetime
 
 import pytest
@@ -175,9 +176,50 @@ def test_sensitive_fields_stay_inside(spark):
     assert SECRET not in str(rows_of(parsed))
 
 
-def test_causes_come_from_whole_words(spark):
+def test_documents_beyond_the_limits_of_sparks_parser_are_judged_like_any_other(spark):
+    def padded(document, value):
+        return document[:-1] + b', "ignored": ' + value + b"}"
+
+    deep = b"[" * 100_000 + b"]" * 100_000
+    oversized = [b'"%s"' % (b"x" * 21_000_000), b'{"%s": 1}' % (b"k" * 60_000), b"9" * 1200, deep]
+    oversized.append(b'{"a":' * 1100 + b'"]"' + b"}" * 1100)
+    results = results_file(
+        results=[result(failures=3, execution_time=2), result("b", failures=1.0)]
+    )
+    pairs = [(MANIFEST, results)]
+    pairs += [(padded(MANIFEST, value), padded(results, deep)) for value in oversized]
+    facts = rows_of(parse(spark, pairs, parents=True).drop("task_run_id", "manifest_sha256"))
+    assert facts == [facts[0]] * len(pairs) and facts[0]["total_nodes"] == 2
+
+    malformed = [
+        deep[1:], deep[:-1], deep.replace(b"[]", b"[,]"), deep.replace(b"[]", b"[}"), b"NaN"
+    ]
+    pairs = [(padded(MANIFEST, value), RESULTS) for value in malformed]
+    pairs += [(padded(MANIFEST, deep) + b"]", RESULTS), (deep, RESULTS)]
+    pairs.append((MANIFEST, padded(results_file(results=[result("n" * 20_000)]), deep)))
+    codes = [code for _, code in tuples(parse(spark, pairs), "task_run_id", "validation_error")]
+    assert codes == [JSON] * 6 + [STRUCTURE, FIELD]
+
+
+def causes_of(spark, messages):
+    results = [result(f"{n:02}", "error", message=message) for n, message in enumerate(messages)]
+    parsed = parse(spark, [having(*results, result("fine"))], cause=causes.cause_of)
+    return [cause for _, cause in tuples(causes.failure_causes(parsed), "unique_id", "cause")]
+
+
+def test_causes_come_from_error_names_and_then_from_words_outside_names(spark):
     # The messages are made up.
     expected = {
+        "PERMISSION_DENIED: User does not have SELECT on Table t": "access",
+        "[INSUFFICIENT_PERMISSIONS] User does not have USE SCHEMA": "access",
+        "java.lang.OutOfMemoryError: Java heap space": "infrastructure",
+        "java.net.SocketTimeoutException": "timeout",
+        "Job aborted: java.io.FileNotFoundException: /data/part-7": "missing_object",
+        "Table or view main.hr.permissions cannot be found": "missing_object",
+        "Statement timed out reading main.app.credentials": "timeout",
+        "Relation 'syntax' does not exist": "missing_object",
+        "[DIVIDE_BY_ZERO] See the syntax guide": "bad_data",
+        "ConcurrentAppendException: files were added": "write_conflict",
         "Missing privilege to modify schema timeout_mart": "access",
         "Cannot compile: name permission is not defined": "compilation",
         "Statement ran past its limit of 60 seconds and was stopped": "timeout",
@@ -185,14 +227,25 @@ def test_causes_come_from_whole_words(spark):
         "Value in column credential cannot be read as a number": "bad_data",
         "12 rows break the rule": "data_test",
         "x" * 50_000 + " table not found": "missing_object",
-        "odd trouble in session_timeout_log": "other",
         None: "unreported",
     }
-    results = [result(f"{n}", "error", message=message) for n, message in enumerate(expected)]
-    parsed = parse(spark, [having(*results, result("fine"))], cause=causes.cause_of)
-    failures = causes.failure_causes(parsed)
-    assert [cause for _, cause in tuples(failures, "unique_id", "cause")] == list(expected.values())
-    assert set(tuples(causes.cause_summary(failures), "failures", "nodes", "runs")) == {(1, 1, 1)}
+    assert causes_of(spark, expected) == list(expected.values())
+
+
+def test_unknown_messages_share_a_group_only_if_they_differ_in_names_and_numbers(spark):
+    # The messages are made up.
+    messages = ["Quota 7 hit on a.b", f"Quota 12 hit on '{SECRET}'", "odd in session_timeout_log"]
+    first, second, third = causes_of(spark, messages)
+    assert first == second != third
+    assert all(re.fullmatch("other_[0-9a-f]{12}", label) for label in (first, third))
+
+
+def test_cause_summary_counts_failures_nodes_and_runs_apart(spark):
+    failures = [(10, "a", "access"), (10, "b", "access"), (11, "a", "access"), (12, "a", "access")]
+    rows = [(1, 1, *failure) for failure in [*failures, (10, "c", "timeout")]]
+    schema = "workspace_id long, job_id long, job_run_id long, unique_id string, cause string"
+    summary = causes.cause_summary(frame(spark, schema, rows))
+    assert tuples(summary) == [(1, 1, "access", 4, 2, 3), (1, 1, "timeout", 1, 1, 1)]
 
 
 def test_ancestors_in_cycles_and_beyond_the_manifest(spark):

@@ -1,8 +1,10 @@
 """Models, data tests, seeds and the build."""
 
 import json
+import math
 from datetime import UTC, date, datetime, timedelta
 from decimal import ROUND_HALF_UP, Decimal
+from fractions import Fraction
 from random import Random
 
 import pytest
@@ -52,6 +54,58 @@ def test_trip_minutes_count_whole_seconds_toward_zero(spark):
     assert tuples(models.trip_stats(trips.limit(0))) == [(0, None)]
 
 
+def in_hundredths(*values, divisor=1):
+    """The sum of the decimals that doubles print as, divided and rounded half away from zero."""
+    total = sum(Fraction(str(value)) for value in values) / divisor
+    return math.floor(abs(total) * 100 + Fraction(1, 2)) * (1 if total > 0 else -1) / 100
+
+
+def test_rounding_keeps_every_digit_at_every_size(spark):
+    random = Random(7)
+    groups = [
+        [0.14499999999999996, 0.0],
+        [0.145, -1e-300],
+        [-0.145, -5e-324],
+        [1e300, 0.145, -1e300],
+        [9e12, 9e12, 0.005, 1e-7, -1e-7],
+        [999999.995, 999999999999.999],
+    ]
+    for _ in range(200):
+        groups.append([random.uniform(-9, 9) * 10.0 ** random.randint(-25, 14) for _ in range(3)])
+    rows = [
+        (f"{n:03}", "s", 1, value, value, value) for n, own in enumerate(groups) for value in own
+    ]
+    summary = models.station_summary(observations(spark, *rows).repartition(5))
+    assert tuples(summary, "station_id", "total_precipitation_mm", "average_mean_temp_c") == [
+        (f"{n:03}", in_hundredths(*own), in_hundredths(*map(in_hundredths, own), divisor=len(own)))
+        for n, own in enumerate(groups)
+    ]
+    daily = observations(
+        spark, *((f"{n:03}", "s", 1, -b, a, 0.0) for n, (a, b, *_) in enumerate(groups))
+    )
+    assert tuples(daily, "station_id", "temperature_range_c", "mean_temp_c") == [
+        (f"{n:03}", in_hundredths(a, b), in_hundredths(a, -b, divisor=2))
+        for n, (a, b, *_) in enumerate(groups)
+    ]
+
+
+def test_files_with_either_line_end_keep_their_quoted_line_breaks(spark, tmp_path):
+    lines = [
+        WEATHER_HEADER, 'A,"x\r\ny\nz\r",2026-01-01,1.0,5.0,0.5', "B, b ,,,,", 'C,c,,,,"2"', ""
+    ]
+    quoted_header = ",".join(f'"{name}"' for name in WEATHER_HEADER.split(","))
+    (tmp_path / "unix.csv").write_bytes("\n".join(lines).encode())
+    (tmp_path / "from windows.csv").write_bytes("\r\n".join(lines).encode())
+    (tmp_path / "quoted.csv").write_bytes("\r\n".join([quoted_header, *lines[1:]]).encode())
+    seed = read_seed(spark, str(tmp_path), schemas.WEATHER_DAILY)
+    expected = [("A", "x\r\ny\nz\r", 0.5), ("B", " b ", None), ("C", "c", 2.0)]
+    assert tuples(seed, "station_id", "station_name", "precipitation_mm") == sorted(expected * 3)
+
+    (tmp_path / "bad.csv").write_bytes(f"{WEATHER_HEADER}\r\nA,a,,,,wet\r\n".encode())
+    with pytest.raises((PySparkException, Py4JJavaError)):
+        read_seed(spark, str(tmp_path), schemas.WEATHER_DAILY).collect()
+
+
 def test_derived_values_round_like_decimals(spark):
     def exact(value):
         return float(value.quantize(Decimal("0.01"), ROUND_HALF_UP))
