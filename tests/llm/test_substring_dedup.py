@@ -3,11 +3,13 @@
 import hashlib
 import random
 
+import duckdb
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from runledger.llm import queries
+from runledger.llm.sql import reference_sql
 from runledger.llm.substring_dedup import _Parser, remove_repeats
 from tests.comparing import tuples
 from tests.llm import corpus
@@ -82,5 +84,8 @@ def test_query_matches_all_windows_and_shuffles_the_text_once(scattered, data_di
         expected.append((key, size, size - len(kept[key]), digest.hexdigest()))
     result = queries.repeated_passages(scattered, data_dir)
     assert sorted(map(tuple, result.collect())) == expected
+    database = duckdb.connect()
+    database.read_parquet(f"{data_dir}/documents.parquet").create_view("documents")
+    assert sorted(database.sql(reference_sql("repeated_passages")).fetchall()) == expected
     # One scan feeds the shuffle; the other only looks for rows without an id.
     assert corpus.plan_of(result).split("Initial Plan")[0].count("FileScan") == 2
