@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from runledger.errors import LedgerError
 from runledger.plans import recovery
 from runledger.plans.build import Warehouse, build
+from runledger.plans.export import export_evidence
 from runledger.plans.project import ANALYTICS, DAILY_SELECTION
 from runledger.plans.sweep import Collector, raise_unless_succeeded
 from runledger.plans.views import Timelines, publish_health_views
@@ -20,7 +21,7 @@ from runledger.session import build_session, discarding_intermediates
 from runledger.settings import Settings
 from runledger.sources.ledger import Ledger
 from runledger.sources.snapshot import Snapshot
-from runledger.sources.staging import FolderStaging, stage_files
+from runledger.sources.staging import stage_files, staging_at
 
 QUERIES = {
     name: query
@@ -52,13 +53,13 @@ def _build(spark: SparkSession, options: Namespace) -> None:
     project = ANALYTICS.select(options.select)
     result = build(project, Warehouse(spark, options.warehouse), options.seeds)
     if options.attempt:
-        stage_files(settings.staging_root, tuple(options.attempt), result.files(settings))
+        stage_files(spark, settings.staging_root, tuple(options.attempt), result.files(settings))
     _emit(result.to_frame(spark), options)
     result.raise_unless_succeeded()
 
 
 def _sweep(spark: SparkSession, options: Namespace) -> None:
-    """Capture finished builds, within each job's budget, and clean their staging."""
+    """Capture finished builds within each job's budget, clean up and refresh the health views."""
     sweeper, jobs, runs = _collector(spark, options)
     summary = sweeper.sweep(jobs, runs)
     _emit(summary, options)
@@ -86,6 +87,12 @@ def _restore(spark: SparkSession, options: Namespace) -> None:
     _emit(recovery.restore_node_facts(_ledger(spark, options), _settings(options)), options)
 
 
+def _export(spark: SparkSession, options: Namespace) -> None:
+    """Copy the monitored jobs' evidence to a new folder, verify the copy and list what it holds."""
+    jobs = Snapshot(spark, options.inputs)["monitored_jobs"]
+    _emit(export_evidence(_ledger(spark, options), jobs, options.to, _settings(options)), options)
+
+
 def _sql(spark: SparkSession, options: Namespace) -> None:
     """Run a SQL statement over the health views of a ledger."""
     source = Timelines(Snapshot(spark, options.inputs), _settings(options))
@@ -119,8 +126,9 @@ def _collector(spark: SparkSession, options: Namespace) -> tuple[Collector, Data
     if options.listed_staging:
         staging = ledger.own_staging(inputs["staged_files"])
     else:
-        staging = FolderStaging(spark, settings.staging_root)
-    return Collector(ledger, staging, settings), inputs["monitored_jobs"], inputs["job_runs"]
+        staging = staging_at(spark, settings.staging_root)
+    sweeper = Collector(ledger, staging, settings, inputs, options.namespace)
+    return sweeper, inputs["monitored_jobs"], inputs["job_runs"]
 
 
 def _emit(result: DataFrame, options: Namespace) -> None:
@@ -138,6 +146,7 @@ def _parser() -> ArgumentParser:
     staging.add_argument("--staging-root", default=Settings.staging_root)
     ledger.add_argument("--ledger", required=True, help="folder of the ledger's tables")
     ledger.add_argument("--origin", help="snapshot that the ledger continues; give it every time")
+    ledger.add_argument("--namespace", default="runledger", help="where a sweep leaves its views")
     ledger.add_argument("--evidence-root", default=Settings.evidence_root)
     ledger.add_argument("--now", type=datetime.fromisoformat, default=datetime.now(UTC))
     for flag in ("--manifest-schema", "--results-schema"):
@@ -163,6 +172,7 @@ def _parser() -> ArgumentParser:
         command(run, inputs, staging, ledger)
     for run in (_reprocess, _restore):
         command(run, staging, ledger)
+    command(_export, inputs, staging, ledger).add_argument("--to", required=True, help="new folder")
     command(_sql, inputs, staging, ledger).add_argument("statement")
     command(_query, inputs).add_argument("name", choices=sorted(QUERIES), metavar="NAME")
     return parser

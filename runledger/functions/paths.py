@@ -6,7 +6,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from runledger.functions.rules import any_null, first_match
-from runledger.schemas import ATTEMPT_KEY, TASK_KEY
+from runledger.schemas import ATTEMPT_KEY, JOB_KEY, TASK_KEY
 
 MANIFEST_FILE = "target/manifest.json"
 RESULTS_FILE = "target/run_results.json"
@@ -15,6 +15,18 @@ ZONES = ["raw", "quarantine"]
 DIGEST = "[0-9a-f]{64}"
 KEY_FORMAT = "/".join(f"{column}=%d" for column in ATTEMPT_KEY)
 KEY_PATTERN = KEY_FORMAT.replace("%d", "[0-9]+")
+# Tables are partitioned by ranges of run ids, which wrap around so that there are never too many.
+RUN_RANGE_WIDTH, RUN_RANGES = 10**14, 64
+
+
+def run_range(run_id: str) -> str:
+    """SQL for the range of a run id."""
+    return f"pmod({run_id} DIV {RUN_RANGE_WIDTH}, {RUN_RANGES})"
+
+
+def address_range(path: str) -> str:
+    """SQL for the range of the run that an archive address names; null if it names none."""
+    return run_range(f"try_cast(regexp_extract({path}, '/job_run_id=([0-9]+)/', 1) AS BIGINT)")
 
 
 def staging_path(root: str) -> Column:
@@ -57,6 +69,14 @@ def address_parts(path: Column, root: str) -> dict[str, Column]:
     return {part: F.regexp_extract(path, pattern, group) for group, part in enumerate(parts, 1)}
 
 
+def address_owner(path: Column, root: str) -> dict[str, Column]:
+    """The ids of the job under whose folder an object lies; null unless written plainly."""
+    number = "(0|-?[1-9][0-9]*)"
+    pattern = rf"\A{re.escape(root)}/(?:{'|'.join(ZONES)})/workspace_id={number}/job_id={number}/"
+    groups = enumerate(JOB_KEY, 1)
+    return {name: F.regexp_extract(path, pattern, at).try_cast("bigint") for at, name in groups}
+
+
 def attempt_key_check(zone: Column, digest: Column) -> Column:
     """Why the row's attempt key, zone and digest cannot form an address; null if they can."""
     out_of_range = (F.least(*TASK_KEY) < 1) | (F.least("repair_count", "execution_count") < 0)

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from runledger.settings import MAX_LABEL_LENGTH
 
 WHITE_SPACE = r"[\p{IsWhite_Space}\x1c-\x1f]"
+NUMERIC_ID = rf"\A{WHITE_SPACE}*([+-]?[0-9]+){WHITE_SPACE}*\z"
 
 
 def is_label(text: Column) -> Column:
@@ -21,5 +22,4 @@ def normalised_label(text: Column) -> Column:
 
 def numeric_id(text: Column) -> Column:
     """Read optionally signed digits as a 64-bit id; all other text gives null."""
-    digits = F.regexp_extract(text, rf"\A{WHITE_SPACE}*([+-]?[0-9]+){WHITE_SPACE}*\z", 1)
-    return digits.try_cast("bigint")
+    return F.regexp_extract(text, NUMERIC_ID, 1).try_cast("bigint")

@@ -1,5 +1,7 @@
 """Proofs that the ledger holds each attempt once and that its evidence is what it claims to be."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -132,19 +134,23 @@ def deployment_verification(
     return candidates.join(evidence, ids, "left").select("job_id", *ids, verdict.alias("verdict"))
 
 
-def archive_integrity(objects: DataFrame, registry: DataFrame, settings: Settings) -> DataFrame:
+def archive_integrity(
+    objects: DataFrame, registry: DataFrame, settings: Settings, owner: Sequence[str] = ()
+) -> DataFrame:
     """Re-hash each stored object and judge it against its address and the registry.
 
     Content is hashed at the scan and registry rows are folded per path, so only digests shuffle.
+    With ``owner`` columns, only the registry rows of an object's owner speak for it.
     """
     measured = objects.select(
+        *owner,
         "path",
         F.sha2("content", 256).alias("actual_sha256"),
         F.length("content").cast("bigint").alias("actual_bytes"),
     )
     claim = F.struct("archive_sha256", "archive_bytes")
     quarantined = F.col("capture_status") == "QUARANTINED"
-    claims = registry.groupBy(F.col("archive_path").alias("path")).agg(
+    claims = registry.groupBy(*owner, F.col("archive_path").alias("path")).agg(
         F.when(F.min(claim) == F.max(claim), F.min(claim)).alias("agreed"),
         F.bool_or(quarantined).alias("any_quarantined"),
         F.bool_and(quarantined).alias("all_quarantined"),
@@ -160,7 +166,7 @@ def archive_integrity(objects: DataFrame, registry: DataFrame, settings: Setting
         default="INTACT",
     )
     return (
-        measured.join(claims, "path", "left")
+        measured.join(claims, [*owner, "path"], "left")
         .withColumns(paths.address_parts(F.col("path"), settings.evidence_root))
         .select(*measured.columns, verdict.alias("verdict"))
     )

@@ -88,14 +88,21 @@ def job_health(job_runs: DataFrame, task_runs: DataFrame, runs: DataFrame) -> Da
 
 
 def node_status_windows(nodes: DataFrame, seconds: int = 900) -> DataFrame:
-    """Node outcomes per job and window of arrival; rows that are equal throughout count once."""
+    """Node outcomes per job and window of arrival; rows that are equal throughout count once.
+
+    Rows are told apart by a digest, which is all that a stream has to remember of them.
+    """
+    exact = {"timestamp": "unix_micros({})", "double": "{} + 0D"}
+    values = (f"{exact.get(kind, '{}').format(name)} AS {name}" for name, kind in nodes.dtypes)
+    digest = F.expr(f"unhex(sha2(to_json(struct({', '.join(values)})), 256))")
     window = window_start(F.col("ingested_at"), seconds).alias("window_start")
     classes = (
         F.count_if(F.col("status").isin(statuses)).alias(f"{name}_nodes")
         for name, statuses in STATUS_CLASSES.items()
     )
     return (
-        nodes.dropDuplicates()
+        nodes.withColumn("row_digest", digest)
+        .dropDuplicates(["row_digest"])
         .groupBy(*JOB_KEY, window)
         .agg(
             F.count("*").alias("node_rows"),

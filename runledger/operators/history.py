@@ -17,11 +17,16 @@ FINISHED_STATES = ["TERMINATED", "SKIPPED", "INTERNAL_ERROR"]
 STATE_OF_CODE = {"run_execution_error": "failed", "timed_out": "timedout", "cancelled": "canceled"}
 
 
+def is_finished() -> Column:
+    """Whether a run record tells of a run that has ended."""
+    return F.col("state.life_cycle_state").isin(FINISHED_STATES)
+
+
 def finished_runs(runs: DataFrame, jobs: DataFrame, settings: Settings) -> DataFrame:
     """The finished runs of monitored jobs, with ``in_lookback``. Repeated records stay."""
     cutoff = settings.now_millis - F.col("lookback_days").cast("bigint") * DAY_MILLIS
     return (
-        runs.where(F.col("state.life_cycle_state").isin(FINISHED_STATES))
+        runs.where(is_finished())
         .join(jobs, "job_id")
         .select(
             *JOB_KEY,
@@ -36,8 +41,13 @@ def finished_runs(runs: DataFrame, jobs: DataFrame, settings: Settings) -> DataF
 
 
 def listed_runs(runs: DataFrame, jobs: DataFrame, settings: Settings) -> DataFrame:
-    """The finished runs that a scheduled sweep looks at."""
-    return finished_runs(runs, jobs, settings).where("in_lookback")
+    """The finished runs that a scheduled sweep looks at.
+
+    The longest lookback of any job is fetched first, because only a literal bound reaches the scan.
+    """
+    longest = jobs.agg(F.max("lookback_days")).first()[0] or 0
+    recent = runs.where(F.col("start_time") >= settings.now_millis - longest * DAY_MILLIS)
+    return finished_runs(recent, jobs, settings).where("in_lookback")
 
 
 def task_result_state(task: Column) -> Column:

@@ -9,8 +9,8 @@ from runledger.errors import LedgerError
 from runledger.functions.rules import any_null
 from runledger.schemas import RETRIED_STATUSES
 
-# As a broadcast table of 64-bit hashes, this many keys take about 150 MB.
-MAX_BROADCAST_KEYS = 2_000_000
+# The size of a key filter, in 64-bit words. Full, it is a broadcast table of about 100 MB.
+FILTER_WORDS = 2_000_000
 
 
 def check_source(source: DataFrame, keys: list[str], required: list[str]) -> None:
@@ -28,15 +28,21 @@ def check_source(source: DataFrame, keys: list[str], required: list[str]) -> Non
 def key_filter(wanted: DataFrame, keys: list[str]) -> Callable[[DataFrame], DataFrame]:
     """A filter that cuts a large table down to about the rows that have one of the wanted keys.
 
-    The keys are counted. If there are few enough, their hashes are broadcast and the table is
-    filtered at its scan; a hash collision lets a stray row through, so join exactly afterwards.
-    With more keys the filter is an ordinary semi join. The key types must agree on both sides.
+    It is a Bloom filter, applied at the table's scan. Only its words that are not zero are
+    broadcast, so it is tiny for a few keys and never exceeds ``FILTER_WORDS`` rows. It lets stray
+    rows through, about 1 in 10 at 25 million keys, so join exactly afterwards. The key types must
+    agree on both sides.
     """
-    hashes = wanted.select(F.xxhash64(*keys).alias("key_hash")).distinct()
-    if hashes.count() > MAX_BROADCAST_KEYS:
-        return lambda table: table.join(wanted.select(*keys).distinct(), keys, "left_semi")
-    is_wanted = F.xxhash64(*keys) == F.col("key_hash")
-    return lambda table: table.join(F.broadcast(hashes), is_wanted, "left_semi")
+    key_hash = f"xxhash64({', '.join(keys)})"
+    word = f"pmod({key_hash}, {FILTER_WORDS})"
+    bits = " | ".join(
+        f"shiftleft(1L, int(shiftright({key_hash}, {at}) & 63))" for at in (46, 52, 58)
+    )
+    words = wanted.groupBy(F.expr(f"{word} AS filter_word")).agg(
+        F.expr(f"bit_or({bits}) AS filter")
+    )
+    may_be_wanted = F.expr(f"{word} = filter_word AND ({bits}) & ~filter = 0")
+    return lambda table: table.join(F.broadcast(words), may_be_wanted, "left_semi")
 
 
 def merged_rows(

@@ -1,6 +1,6 @@
 """The questions that operators ask of the health views day to day."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from runledger.functions.times import utc_month
@@ -114,11 +114,15 @@ def status_histogram(registry: DataFrame) -> DataFrame:
     return counts.orderBy(F.desc("attempts"))
 
 
+def is_unresolved() -> Column:
+    """Whether a registry row awaits a retry or a cleanup."""
+    retried = F.col("capture_status").isin(RETRIED_STATUSES)
+    return retried | (F.col("staging_cleanup_status") == "PENDING")
+
+
 def unresolved_count(registry: DataFrame) -> DataFrame:
     """How many rows await a retry or a cleanup; a teardown is safe only at zero."""
-    retried = F.col("capture_status").isin(RETRIED_STATUSES)
-    waiting = registry.where(retried | (F.col("staging_cleanup_status") == "PENDING"))
-    return waiting.agg(F.count("*").alias("unresolved"))
+    return registry.where(is_unresolved()).agg(F.count("*").alias("unresolved"))
 
 
 def evidence_coverage(jobs: DataFrame) -> DataFrame:

@@ -86,7 +86,9 @@ def staged_pairs(
         parts = parts.unionByName(items, allowMissingColumns=True)
         wanted = "bool_or(folder IS NULL)"
     singles = parts.drop(*ATTEMPT_KEY, "folder", "is_no_directory").columns
-    pairs = parts.groupBy(*ATTEMPT_KEY).agg(
+    # Shuffled first, content is sorted once; a partial aggregation would sort it twice to no gain.
+    by_attempt = parts.repartition(*ATTEMPT_KEY).groupBy(*ATTEMPT_KEY)
+    pairs = by_attempt.agg(
         F.expr(wanted).alias("wanted"),
         *(F.first(name, ignorenulls=True).alias(name) for name in singles),
     )

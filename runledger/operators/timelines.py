@@ -17,22 +17,31 @@ from runledger.settings import Settings
 JOB_RUN_KEY = [*JOB_KEY, "run_id"]
 JOB_OUTCOME = ["result_state", "termination_code", "trigger_type", "run_type"]
 TASK_OUTCOME = ["result_state", "termination_code", "termination_type"]
+STREAM_SALTS = 64
 
 
 def job_slices(timeline: DataFrame, jobs: DataFrame, settings: Settings) -> DataFrame:
     """The recent slices of the monitored jobs, with numeric ids; other ids drop their slice."""
-    return _recent_slices(timeline, JOB_RUN_KEY, settings).join(jobs, JOB_KEY, "left_semi")
+    return _of_jobs(_recent_slices(timeline, JOB_RUN_KEY, settings), jobs, JOB_KEY, "run_id")
 
 
 def task_slices(timeline: DataFrame, jobs: DataFrame, settings: Settings) -> DataFrame:
     """The recent slices of the monitored jobs' build tasks, with numeric ids."""
     slices = _recent_slices(timeline.withColumnRenamed("run_id", "task_run_id"), TASK_KEY, settings)
-    return slices.join(jobs, [*JOB_KEY, "task_key"], "left_semi")
+    return _of_jobs(slices, jobs, [*JOB_KEY, "task_key"], "task_run_id")
+
+
+def _of_jobs(slices: DataFrame, jobs: DataFrame, keys: list[str], run_id: str) -> DataFrame:
+    """Adaptive execution splits a hot job's join in a batch. In a stream it is salted by run."""
+    if not slices.isStreaming:
+        return slices.join(jobs, keys, "left_semi")
+    salts = F.explode(F.sequence(F.lit(0), F.lit(STREAM_SALTS - 1))).alias("salt")
+    salted = slices.withColumn("salt", F.pmod(F.hash(run_id), F.lit(STREAM_SALTS)))
+    return salted.join(jobs.select(*keys, salts), [*keys, "salt"], "left_semi").drop("salt")
 
 
 def _recent_slices(timeline: DataFrame, ids: list[str], settings: Settings) -> DataFrame:
-    since = settings.now - timedelta(days=settings.timeline_days)
-    recent = timeline.where(F.col("period_start_time") >= F.lit(since))
+    recent = timeline.where(F.col("period_start_time") >= F.lit(settings.timeline_start))
     text = recent.withColumnsRenamed({name: f"{name}_text" for name in ids})
     numbered = with_columns_once(text, **{name: numeric_id(F.col(f"{name}_text")) for name in ids})
     return numbered.where(~any_null(ids)).select(*timeline.columns)

@@ -5,9 +5,11 @@ from pyspark.sql import functions as F
 
 from runledger.functions.rules import first_match
 from runledger.functions.times import utc_month
+from runledger.operators.merge import key_filter
 from runledger.operators.ranking import with_position
 from runledger.operators.reconcile import complete_attempts
 from runledger.schemas import INVOCATION_KEY, JOB_KEY, NODE_KEY, RUN_KEY, STATUS_CLASSES
+from runledger.session import materialize
 
 JOB_NODE_KEY = [*JOB_KEY, "unique_id"]
 BUILD_ORDER = ["generated_at", *INVOCATION_KEY[2:]]
@@ -87,6 +89,45 @@ def flaky_nodes(nodes: DataFrame) -> DataFrame:
     return totals.where("recovered_runs > 0").withColumn("flaky_rate", rate)
 
 
+def node_outages(complete: DataFrame, nodes: DataFrame) -> DataFrame:
+    """Every unbroken series of a node's failed executions, and when the node next ran soundly.
+
+    A build that skips or lacks the node neither extends nor ends a series. A failure's place among
+    all executions less its place among the failures is constant along a series, so no task has to
+    walk through a busy node's whole history.
+    """
+    is_failure = F.col("status").isin(STATUS_CLASSES["failed"])
+    executions = (
+        key_filter(nodes.where(is_failure), JOB_NODE_KEY)(nodes.where("status <> 'skipped'"))
+        .join(complete.select(*INVOCATION_KEY, "generated_at"), INVOCATION_KEY)
+        .groupBy(*NODE_KEY, "generated_at")
+        .agg(F.bool_or(is_failure).alias("failed"))
+    )
+    history = with_position(executions, JOB_NODE_KEY, BUILD_ORDER).selectExpr(
+        *JOB_NODE_KEY, "position AS turn", "failed", "job_run_id", "generated_at"
+    )
+    failures = with_position(
+        materialize(history.where("failed"), "failures"), JOB_NODE_KEY, ["turn"]
+    )
+    series = failures.groupBy(*JOB_NODE_KEY, F.expr("turn - position AS series")).agg(
+        F.min("generated_at").alias("started_at"),
+        F.count("*").alias("failed_executions"),
+        F.count_distinct("job_run_id").alias("failed_runs"),
+        (F.max("turn") + 1).alias("turn"),
+    )
+    recoveries = history.selectExpr(*JOB_NODE_KEY, "turn", "generated_at AS recovered_at")
+    numbered = with_position(series, JOB_NODE_KEY, ["series"])
+    return numbered.join(recoveries, [*JOB_NODE_KEY, "turn"], "left").selectExpr(
+        *JOB_NODE_KEY,
+        "int(position) AS outage_number",
+        "started_at",
+        "recovered_at",
+        "failed_executions",
+        "failed_runs",
+        "(unix_micros(recovered_at) - unix_micros(started_at)) / 1e6 AS outage_seconds",
+    )
+
+
 def slow_node_runs(
     complete: DataFrame,
     nodes: DataFrame,

@@ -1,0 +1,139 @@
+"""The health views as lasting catalog views, which other sessions can query by name.
+
+A catalog stores a view as SQL text, so the views of ``operators.health`` and
+``operators.timelines`` are stated here once more, over the ledger's current folders.
+"""
+
+import logging
+import re
+
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
+
+from runledger.errors import LedgerError
+from runledger.functions.text import NUMERIC_ID
+from runledger.operators.health import CAPTURE_STATE, INVOCATION_SIDE, REGISTRY_SIDE
+from runledger.operators.timelines import JOB_OUTCOME, JOB_RUN_KEY, TASK_OUTCOME
+from runledger.plans.views import TIMELINE_VIEWS, TIMELINES_UNAVAILABLE, Timelines
+from runledger.schemas import ATTEMPT_KEY, INVOCATION_KEY, JOB_KEY, NODE_COUNTS, RUN_KEY, TASK_KEY
+from runledger.session import together
+from runledger.sources.ledger import Ledger
+from runledger.sources.tables import parquet_source
+
+log = logging.getLogger(__name__)
+
+
+def publish_catalog_views(ledger: Ledger, namespace: str, source: Timelines | None = None) -> None:
+    """Create or replace the views in a namespace, which is created if need be.
+
+    Run and node health are always published. The three timeline views are tried if there is a
+    ``source``. If it cannot be read they are withdrawn with a warning, and the job carries on.
+    """
+    check_namespace(namespace)
+    spark = ledger.spark
+
+    def publish(name: str, query: str) -> None:
+        spark.sql(f"CREATE OR REPLACE VIEW {namespace}.{name} AS {query}")
+
+    def publish_timelines() -> None:
+        publish("run_health", _run_health(ledger))
+        try:
+            for name, query in _timeline_views(source, namespace).items() if source else ():
+                publish(name, query)
+        except (PySparkException, Py4JJavaError):
+            log.warning("timeline views were not published: %s", TIMELINES_UNAVAILABLE)
+            for name in reversed(TIMELINE_VIEWS):
+                spark.sql(f"DROP VIEW IF EXISTS {namespace}.{name}")
+
+    location = f"{ledger.folder}/views".replace("'", "\\'")
+    spark.sql(f"CREATE NAMESPACE IF NOT EXISTS {namespace} LOCATION '{location}'")
+    together(spark, publish_timelines, lambda: publish("node_health", _node_health(ledger)))
+
+
+def check_namespace(namespace: str) -> None:
+    """Refuse a namespace that is not a plain name, optionally after that of its catalog."""
+    if not re.fullmatch(r"([A-Za-z_]\w*\.)?[A-Za-z_]\w*", namespace, re.ASCII):
+        raise LedgerError("STORAGE_IDENTIFIER_INVALID", "a namespace is a plain name")
+
+
+def _run_health(ledger: Ledger) -> str:
+    return f"""
+        SELECT {_of("registry", ATTEMPT_KEY + REGISTRY_SIDE)}, {_of("facts", INVOCATION_SIDE)}
+        FROM ({ledger.registry.sql()}) registry LEFT JOIN ({ledger.invocations.sql()}) facts
+        ON {_equal("registry", "facts", INVOCATION_KEY)}"""
+
+
+def _node_health(ledger: Ledger) -> str:
+    key = ", ".join(INVOCATION_KEY)
+    return f"""
+        WITH nodes AS ({ledger.nodes.sql()}),
+        vouched AS (
+            SELECT {key} FROM ({ledger.registry.sql()})
+            WHERE capture_status = 'COMPLETE' AND archive_sha256 IS NOT NULL
+            GROUP BY {key} HAVING count(*) = 1),
+        announced AS (
+            SELECT {key}, max(total_nodes) AS node_rows FROM ({ledger.invocations.sql()})
+            GROUP BY {key} HAVING count(*) = 1),
+        counted AS (SELECT {key}, count(*) AS node_rows FROM nodes GROUP BY {key}),
+        complete AS (
+            SELECT {key} FROM counted JOIN announced USING ({key}, node_rows)
+            JOIN vouched USING ({key}))
+        SELECT * FROM nodes SEMI JOIN complete USING ({key})"""
+
+
+def _timeline_views(source: Timelines, namespace: str) -> dict[str, str]:
+    task_ids = {name: name for name in RUN_KEY} | {"task_run_id": "run_id"}
+    span = ["started_at", "ended_at", "active_seconds"]
+    evidence = [*ATTEMPT_KEY[len(RUN_KEY) :], *CAPTURE_STATE, "invocation_id", "invocation_status"]
+    job_health = f"""
+        SELECT {_of("run", JOB_KEY)}, run.run_id AS job_run_id, {_of("run", span + JOB_OUTCOME)},
+            task.task_run_id AS native_task_run_id,
+            {", ".join(f"task.{name} AS task_{name}" for name in TASK_OUTCOME)},
+            {_of("evidence", evidence)}, evidence.elapsed_seconds AS dbt_elapsed_seconds,
+            {_of("evidence", NODE_COUNTS)},
+            coalesce(capture_status, nvl2(run.result_state, 'MISSING', 'PENDING'))
+                AS evidence_status
+        FROM {namespace}.job_run_health run
+        LEFT JOIN {namespace}.task_run_health task
+            ON {_equal("run", "task", JOB_KEY)} AND run.run_id = task.job_run_id
+        LEFT JOIN {namespace}.run_health evidence ON {_equal("task", "evidence", TASK_KEY)}"""
+    queries = (
+        _folded(source, "job_timeline", {name: name for name in JOB_RUN_KEY}, [], JOB_OUTCOME),
+        _folded(source, "task_timeline", task_ids, ["task_key"], TASK_OUTCOME),
+        job_health,
+    )
+    return dict(zip(TIMELINE_VIEWS, queries, strict=True))
+
+
+def _folded(
+    source: Timelines, table: str, ids: dict[str, str], labels: list[str], outcome: list[str]
+) -> str:
+    """One row per run of a timeline; ``ids`` gives the text column behind each numeric id."""
+    numbers = ", ".join(
+        f"try_cast(regexp_extract({text}, r'{NUMERIC_ID}', 1) AS BIGINT) AS {name}"
+        for name, text in ids.items()
+    )
+    key, ending = ", ".join([*ids, *labels]), ", ".join(["period_end_time", *outcome])
+    return f"""
+        WITH slices AS (
+            SELECT {numbers}, {", ".join([*labels, "period_start_time", ending])}
+            FROM {parquet_source(source.tables.path(table))}
+            WHERE period_start_time >= TIMESTAMP '{source.settings.timeline_start.isoformat()}'),
+        runs AS (
+            SELECT {key}, min(period_start_time) AS started_at, max(period_end_time) AS ended_at,
+                sum(unix_timestamp(period_end_time) - unix_timestamp(period_start_time))
+                    AS active_seconds,
+                max(if(result_state IS NULL, NULL, struct({ending}))) AS ending
+            FROM slices SEMI JOIN {parquet_source(source.tables.path("monitored_jobs"))}
+                USING ({", ".join(JOB_KEY + labels)})
+            WHERE {" AND ".join(f"{name} IS NOT NULL" for name in ids)}
+            GROUP BY {key})
+        SELECT {key}, started_at, ended_at, active_seconds, {_of("ending", outcome)} FROM runs"""
+
+
+def _of(relation: str, names: list[str]) -> str:
+    return ", ".join(f"{relation}.{name} AS {name}" for name in names)
+
+
+def _equal(left: str, right: str, names: list[str]) -> str:
+    return " AND ".join(f"{left}.{name} = {right}.{name}" for name in names)

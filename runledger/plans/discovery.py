@@ -6,9 +6,11 @@ from functools import partial
 from pyspark.sql import DataFrame
 
 from runledger.operators import backlog, history, reconcile, staged
+from runledger.operators.merge import key_filter
 from runledger.schemas import JOB_KEY, RUN_KEY
 from runledger.session import materialize, together
 from runledger.settings import Settings
+from runledger.sources.staging import Survey
 
 
 @dataclass(frozen=True)
@@ -16,11 +18,14 @@ class Discovery:
     """The three relations that all further decisions are made from, and the inputs they refer to.
 
     ``tasks`` holds the known task runs, ``folders`` the staged attempts with their verdicts, and
-    ``records`` what the registry says of each attempt of a listed run.
+    ``records`` what the registry says of each attempt of a ``listed`` run. ``staging_faults`` names
+    the jobs whose staging could not be listed in full.
     """
 
     jobs: DataFrame
+    listed: DataFrame
     registry: DataFrame
+    staging_faults: DataFrame | None
     tasks: DataFrame
     folders: DataFrame
     records: DataFrame
@@ -33,7 +38,8 @@ class Discovery:
 
     def findings(self) -> DataFrame:
         """The faults that block a job."""
-        return backlog.preflight(self.jobs, self.tasks, self.folders, self.registry)
+        found = backlog.preflight(self.jobs, self.tasks, self.folders, self.registry)
+        return found if self.staging_faults is None else found.union(self.staging_faults).distinct()
 
     def sound_jobs(self) -> DataFrame:
         """The jobs without findings."""
@@ -52,18 +58,25 @@ class Discovery:
         return backlog.work_items(self.gaps(), self.pending())
 
 
+def list_runs(jobs: DataFrame, runs: DataFrame, settings: Settings) -> DataFrame:
+    """The runs inside their job's lookback, read from the history once."""
+    return materialize(history.listed_runs(runs, jobs, settings), "listed-runs")
+
+
 def discover(
     jobs: DataFrame,
-    runs: DataFrame,
-    listing: DataFrame,
+    listed: DataFrame,
+    survey: Survey,
     stored: tuple[DataFrame, DataFrame, DataFrame],
     settings: Settings,
 ) -> Discovery:
-    """Lazily describe the monitored jobs' state; ``stored`` is the ledger's three tables."""
-    listed = history.listed_runs(runs, jobs, settings)
+    """Lazily describe the state of the runs of ``list_runs``; ``stored`` is the ledger's records.
+
+    The records are cut down to those runs at their scans, before anything is counted or shuffled.
+    """
     tasks = history.task_runs(listed, settings)
-    folders = staged.correlate(staged.staged_attempts(listing, settings), listed, tasks)
-    registry, invocations, nodes = stored
-    recent = registry.join(listed.select(*RUN_KEY).distinct(), RUN_KEY, "left_semi")
+    folders = staged.correlate(staged.staged_attempts(survey.entries, settings), listed, tasks)
+    registry, invocations, nodes = map(key_filter(listed, RUN_KEY), stored)
+    recent = registry.join(listed, RUN_KEY, "left_semi")
     records = backlog.attempt_records(reconcile.terminal_state(recent, invocations, nodes))
-    return Discovery(jobs, registry, tasks, folders, records)
+    return Discovery(jobs, listed, stored[0], survey.faults, tasks, folders, records)

@@ -11,16 +11,16 @@ from runledger.plans.sweep import Collector, merge_facts
 from runledger.schemas import ATTEMPT_KEY, NODE_KEY, REGISTRY_COLUMNS
 from runledger.session import materialize
 from runledger.settings import Settings
+from runledger.sources.archive_store import read_archives
 from runledger.sources.ledger import Ledger
 
 
 def backfill_staging(collector: Collector, jobs: DataFrame, runs: DataFrame) -> DataFrame:
     """Capture the unregistered attempts whose run has left the lookback; return their keys."""
-    settings, listing = collector.settings, collector.staging.listing()
+    settings = collector.settings
     old_runs = history.finished_runs(runs, jobs, settings).where("in_lookback IS NOT TRUE")
-    folders = staged.correlate(
-        staged.staged_attempts(listing, settings), old_runs, history.task_runs(old_runs, settings)
-    )
+    attempts = staged.staged_attempts(collector.staging.survey(old_runs).entries, settings)
+    folders = staged.correlate(attempts, old_runs, history.task_runs(old_runs, settings))
     registered = collector.ledger.registry.read().select(*ATTEMPT_KEY).distinct()
     missed = folders.where("verdict = 'CORRELATED'").join(registered, ATTEMPT_KEY, "left_anti")
     items = materialize(missed.withColumn("stored_sha256", F.lit(None).cast("string")), "backfill")
@@ -35,8 +35,8 @@ def reprocess_quarantine(ledger: Ledger, settings: Settings) -> DataFrame:
     registry = ledger.registry.read()
     is_held = F.expr("capture_status = 'QUARANTINED' AND archive_path IS NOT NULL")
     held = materialize(registry.where(is_held), "quarantine")
-    objects = ledger.archives.read().selectExpr("path AS archive_path", "content")
-    objects = key_filter(held, ["archive_path"])(objects)
+    objects = read_archives(ledger.archives, held.selectExpr("archive_path AS path"))
+    objects = objects.selectExpr("path AS archive_path", "content")
     opened = archives.unpack(objects.withColumn("digest", F.sha2("content", 256)), settings.limits)
     parsed = materialize(artifacts.parse_pairs(opened, settings), "reprocessed")
 
@@ -91,7 +91,7 @@ def restore_node_facts(ledger: Ledger, settings: Settings) -> DataFrame:
     opened = archives.unpack(objects, settings.limits).where("error_code IS NULL")
     facts = artifacts.node_facts(artifacts.parse_pairs(opened, settings), "path")
     facts = materialize(facts, "archived-facts")
-    stored = key_filter(facts, ATTEMPT_KEY)(ledger.nodes.read())
+    stored = key_filter(facts, ATTEMPT_KEY)(ledger.nodes.read(ledger.nodes.ranges_of(facts)))
     missing = facts.join(stored.select(*NODE_KEY).distinct(), NODE_KEY, "left_anti")
     missing = materialize(missing.select(*facts.columns), "missing-facts")
 

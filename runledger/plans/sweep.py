@@ -5,6 +5,7 @@ for them, and only then the removal of staged files. Every write is idempotent a
 the ledger, so whatever step was interrupted, running the sweep again completes it.
 """
 
+import logging
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -14,15 +15,19 @@ from runledger.errors import LedgerError
 from runledger.operators import artifacts, backlog, capture, cleanup, reconcile, staged
 from runledger.operators.merge import key_filter, moves_forward
 from runledger.operators.summary import sweep_summary
-from runledger.plans.discovery import Discovery, discover
+from runledger.plans.catalog import check_namespace, publish_catalog_views
+from runledger.plans.discovery import Discovery, discover, list_runs
 from runledger.plans.views import Timelines, publish_health_views
 from runledger.schemas import ATTEMPT_KEY, JOB_KEY, REGISTRY_COLUMNS
 from runledger.session import materialize, together
 from runledger.settings import Settings
 from runledger.sources.archive_store import store_archives
 from runledger.sources.ledger import Ledger
+from runledger.sources.snapshot import Snapshot
 from runledger.sources.staging import Staging
 
+log = logging.getLogger(__name__)
+
 
 @dataclass(frozen=True)
 class SweepPlan:
@@ -43,22 +48,45 @@ class SweepPlan:
 class Collector:
     """Collects from one staging area into one ledger.
 
-    A sweep refreshes run and node health, and with ``timelines`` the three timeline views too.
+    A sweep refreshes run and node health, and with ``timelines`` the three timeline views too. With
+    a ``namespace`` they are lasting catalog views there, and without one views of this session.
     """
 
     ledger: Ledger
     staging: Staging
     settings: Settings
-    timelines: Timelines | None = None
+    timelines: Snapshot | None = None
+    namespace: str | None = None
+
+    def __post_init__(self) -> None:
+        if self.namespace is not None:
+            check_namespace(self.namespace)
 
     def sweep(self, jobs: DataFrame, runs: DataFrame, budgeted: bool = True) -> DataFrame:
-        """Run one sweep and return a summary row per swept job. Blocked jobs stay untouched."""
+        """Run one sweep and return a summary row per swept job. Blocked jobs stay untouched.
+
+        Last, the summary is added to the ledger and its error codes are logged. Failures do not
+        raise; see ``raise_unless_succeeded``.
+        """
         plan = self.plan(jobs, runs)
         batch = plan.batch(budgeted)
         rows = self.capture(batch)
         cleaned = self.clean(plan.jobs)
-        publish_health_views(*self.ledger.records(), self.timelines)
-        return sweep_summary(plan.jobs, plan.discovery.folders, plan.items, batch, rows, cleaned)
+        self.publish()
+        summary = sweep_summary(plan.jobs, plan.discovery.folders, plan.items, batch, rows, cleaned)
+        stamped = summary.withColumn("swept_at", F.lit(self.settings.now))
+        summary = self.ledger.summaries.append(stamped).drop("swept_at")
+        if codes := failure_codes(summary, jobs):
+            log.warning("SWEEP_INCOMPLETE: %s", codes)
+        return summary
+
+    def publish(self) -> None:
+        """Point the health views at the ledger's present content."""
+        source = Timelines(self.timelines, self.settings) if self.timelines else None
+        if self.namespace:
+            publish_catalog_views(self.ledger, self.namespace, source)
+        else:
+            publish_health_views(*self.ledger.records(), source)
 
     def drain(self, jobs: DataFrame, runs: DataFrame, sweeps_per_commit: int = 1000) -> DataFrame:
         """Try every item of the backlog exactly once, in queue order, and return the schedule.
@@ -80,8 +108,13 @@ class Collector:
     def plan(self, jobs: DataFrame, runs: DataFrame) -> SweepPlan:
         """Find the open work and pin it down, so that the sweep's own writes cannot change it."""
         self.ledger.ensure_tables()
-        listing = self.staging.listing()
-        found = discover(jobs, runs, listing, self.ledger.records(), self.settings).materialized()
+        listed = list_runs(jobs, runs, self.settings)
+        survey, stored = together(
+            self.ledger.spark,
+            lambda: self.staging.survey(listed),
+            lambda: self.ledger.records(listed),
+        )
+        found = discover(jobs, listed, survey, stored, self.settings).materialized()
         sound_jobs, items = together(
             self.ledger.spark,
             lambda: materialize(found.sound_jobs(), "jobs"),
@@ -116,30 +149,31 @@ class Collector:
 
     def clean(self, jobs: DataFrame) -> DataFrame:
         """Remove the staging of the jobs' terminal attempts; return the rows that were updated."""
-        registry, invocations, nodes = self.ledger.records()
+        registry = self.ledger.registry.read()
         pending = registry.where("staging_cleanup_status = 'PENDING'")
         keys = pending.join(jobs, JOB_KEY, "left_semi").select(*ATTEMPT_KEY).distinct()
         keys = materialize(keys, "cleanup-keys")
         if keys.isEmpty():
             return registry.limit(0)
-        narrow = key_filter(keys, ATTEMPT_KEY)
-        rows = narrow(registry).join(keys, ATTEMPT_KEY, "left_semi")
-        state = reconcile.terminal_state(rows, narrow(invocations), narrow(nodes))
-        entries = staged.attempt_entries(self.staging.listing(), self.settings)
+        survey = self.staging.survey(keys)
+        registry, invocations, nodes = map(key_filter(keys, ATTEMPT_KEY), self.ledger.records(keys))
+        rows = registry.join(survey.sound(keys), ATTEMPT_KEY, "left_semi")
+        state = reconcile.terminal_state(rows, invocations, nodes)
+        entries = staged.attempt_entries(survey.entries, self.settings)
         after = cleanup.after_cleanup(state, entries, self.settings, self.staging.removable)
         after = materialize(after, "cleanup")
 
         handled = after.where("handled")
         deleted = handled.where("staging_cleanup_status = 'DELETED'")
         self.staging.remove(entries.join(deleted, "staging_path", "left_semi"))
-        self.ledger.registry.put(after)
+        self.ledger.registry.put(after.join(handled.select(*ATTEMPT_KEY), ATTEMPT_KEY, "left_semi"))
         self._verify_cleanup(handled)
         return handled
 
     def _verify_cleanup(self, handled: DataFrame) -> None:
         outcome = F.struct(*cleanup.CLEANUP_COLUMNS).alias("outcome")
         expected = handled.select(*ATTEMPT_KEY, outcome)
-        stored = self.ledger.registry.read().join(handled, ATTEMPT_KEY, "left_semi")
+        stored = key_filter(handled, ATTEMPT_KEY)(self.ledger.registry.read())
         if not expected.subtract(stored.select(*ATTEMPT_KEY, outcome)).isEmpty():
             raise LedgerError("STAGING_CLEANUP_STATE_ERROR")
 
@@ -156,10 +190,15 @@ def merge_facts(ledger: Ledger, parsed: DataFrame, settings: Settings) -> None:
     )
 
 
-def raise_unless_succeeded(summary: DataFrame, jobs: DataFrame) -> None:
-    """Fail, with stable codes only, if any of the jobs was blocked, failed or deferred work."""
+def failure_codes(summary: DataFrame, jobs: DataFrame) -> str:
+    """The stable codes of all that was blocked, failed or deferred; empty after full success."""
     codes = F.split(F.coalesce("error_codes", F.lit("PREFLIGHT_BLOCKED")), ",")
     unfinished = jobs.join(summary, JOB_KEY, "left").where("succeeded IS NOT TRUE")
     found = unfinished.select(F.explode(codes).alias("code")).agg(F.collect_set("code")).first()[0]
-    if found:
-        raise LedgerError("SWEEP_INCOMPLETE", ",".join(sorted(found)))
+    return ",".join(sorted(found))
+
+
+def raise_unless_succeeded(summary: DataFrame, jobs: DataFrame) -> None:
+    """Fail, with stable codes only, if any of the jobs was blocked, failed or deferred work."""
+    if codes := failure_codes(summary, jobs):
+        raise LedgerError("SWEEP_INCOMPLETE", codes)

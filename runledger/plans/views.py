@@ -1,7 +1,6 @@
-"""Publishing the health views under names that SQL can query."""
+"""Publishing the health views under names that SQL in this session can query."""
 
 import logging
-from collections.abc import Mapping
 from dataclasses import dataclass
 
 from py4j.protocol import Py4JJavaError
@@ -10,6 +9,7 @@ from pyspark.sql import DataFrame
 
 from runledger.operators import health, timelines
 from runledger.settings import Settings
+from runledger.sources.snapshot import Snapshot
 
 TIMELINE_VIEWS = ["job_run_health", "task_run_health", "job_health"]
 TIMELINES_UNAVAILABLE = "SYSTEM_LAKEFLOW_VIEW_UNAVAILABLE"
@@ -24,7 +24,7 @@ class Timelines:
     ``tables`` opens ``monitored_jobs``, ``job_timeline`` and ``task_timeline`` on demand.
     """
 
-    tables: Mapping[str, DataFrame]
+    tables: Snapshot
     settings: Settings
 
 

@@ -1,6 +1,8 @@
 """Jobs that change the ledger. Each works on its own copy of the snapshot's tables."""
 
+import uuid
 from dataclasses import replace
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -9,10 +11,11 @@ from runledger.operators import audits, capture, staged
 from runledger.operators.cleanup import CLEANUP_COLUMNS
 from runledger.operators.merge import moves_forward
 from runledger.plans import recovery
+from runledger.plans.export import export_evidence
 from runledger.plans.sweep import Collector
 from runledger.queries import evidence
 from runledger.queries.discovery import discovery_of
-from runledger.schemas import ATTEMPT_KEY, CAPTURE_REGISTRY, INVOCATION_KEY
+from runledger.schemas import ATTEMPT_KEY, CAPTURE_REGISTRY, INVOCATION_KEY, JOB_KEY
 from runledger.session import materialize, scratch_folder
 from runledger.sources.archive_store import store_archives
 from runledger.sources.ledger import Ledger
@@ -22,6 +25,14 @@ from runledger.sources.tables import KeyedTable
 # The schema versions that the parser migration starts to accept.
 NEXT_MANIFEST_SCHEMA = "https://schemas.example.com/manifest/v13.json"
 NEXT_RESULTS_SCHEMA = "https://schemas.example.com/run-results/v7.json"
+# The column of each health view that tells a row's state.
+VIEW_STATES = {
+    "run_health": "capture_status",
+    "node_health": "status",
+    "job_run_health": "result_state",
+    "task_run_health": "result_state",
+    "job_health": "evidence_status",
+}
 
 
 def collector_for(tables: Snapshot, folder: str | None = None) -> Collector:
@@ -38,6 +49,22 @@ def collector_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
     return collector.ledger.registry.read()
 
 
+def sweep_and_publish(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sweep, leave five health views in the catalog, and count their rows from a new session."""
+    tables, namespace = Snapshot(spark, data_dir), f"health_{uuid.uuid4().hex}"
+    collector = replace(collector_for(tables), timelines=tables, namespace=namespace)
+    collector.sweep(tables["monitored_jobs"], tables["job_runs"])
+    reader = spark.newSession()
+    states = (
+        reader.table(f"{namespace}.{view}").selectExpr(
+            f"'{view}' AS view_name", *JOB_KEY, f"coalesce({state}, 'UNFINISHED') AS state"
+        )
+        for view, state in VIEW_STATES.items()
+    )
+    rows = reduce(DataFrame.union, states)
+    return rows.groupBy(*rows.columns).agg(F.count("*").alias("row_count"))
+
+
 def sweep_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run one budgeted sweep and return each swept job's counters and error codes."""
     tables = Snapshot(spark, data_dir)
@@ -108,6 +135,14 @@ def restore_facts_from_archives(spark: SparkSession, data_dir: str) -> DataFrame
     return recovery.restore_node_facts(Ledger.copy_of(tables), tables.settings)
 
 
+def evidence_export(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Export every monitored job's evidence to scratch space and return the copy's inventory."""
+    tables, folder = Snapshot(spark, data_dir), scratch_folder(spark, "export")
+    return export_evidence(
+        Ledger.copy_of(tables), tables["monitored_jobs"], folder, tables.settings
+    )
+
+
 def archive_sink(spark: SparkSession, data_dir: str) -> DataFrame:
     """Offer every correlated attempt's archive to the write-once store; return the receipts."""
     tables = Snapshot(spark, data_dir)

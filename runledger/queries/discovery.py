@@ -4,10 +4,11 @@ from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from runledger.operators import backlog, cleanup, history, reconcile, staged
-from runledger.plans.discovery import Discovery, discover
+from runledger.operators import backlog, cleanup, health, history, reconcile, staged, triage
+from runledger.plans.discovery import Discovery, discover, list_runs
 from runledger.schemas import ATTEMPT_KEY, JOB_KEY, TASK_KEY
 from runledger.sources.snapshot import Snapshot
+from runledger.sources.staging import Survey
 
 APPROVED_WINDOW = datetime(2026, 1, 1, tzinfo=UTC), datetime(2026, 2, 1, tzinfo=UTC)
 
@@ -106,10 +107,25 @@ def collector_backlog(spark: SparkSession, data_dir: str) -> DataFrame:
     return backlog.collector_backlog(found.jobs, found.items(), worklist, found.findings())
 
 
+def source_failure_triage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each failed build task of any age: its evidence, its failed nodes and its recovery."""
+    tables = Snapshot(spark, data_dir)
+    found = discovery_of(tables)
+    runs = history.finished_runs(tables["job_runs"], found.jobs, tables.settings)
+    return triage.failure_triage(
+        history.task_runs(runs, tables.settings),
+        found.listed,
+        found.findings(),
+        found.registry,
+        health.node_health(*tables.records()),
+    )
+
+
 def discovery_of(tables: Snapshot) -> Discovery:
     """Discovery over a snapshot's tables."""
-    inputs = tables["monitored_jobs"], tables["job_runs"], tables["staged_files"]
-    return discover(*inputs, tables.records(), tables.settings)
+    jobs, settings = tables["monitored_jobs"], tables.settings
+    listed = list_runs(jobs, tables["job_runs"], settings)
+    return discover(jobs, listed, Survey(tables["staged_files"]), tables.records(), settings)
 
 
 def _task_runs(tables: Snapshot) -> DataFrame:

@@ -1,5 +1,4 @@
--- uses: listed_runs
-SELECT workspace_id, job_id, job_run_id, task.run_id AS task_run_id, start_time, task
-FROM (SELECT *, unnest(tasks) AS task, generate_subscripts(tasks, 1) AS place FROM listed_runs)
-WHERE task.task_key = task_key AND task.run_id IS NOT NULL
-QUALIFY place = max(place) OVER (PARTITION BY job_run_id, task.run_id)
+-- uses: finished_tasks
+SELECT workspace_id, job_id, job_run_id, task_run_id, start_time, task
+FROM finished_tasks
+WHERE is_listed

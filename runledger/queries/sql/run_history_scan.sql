@@ -1,14 +1,5 @@
--- uses: build_tasks
-SELECT workspace_id, job_id, job_run_id, task_run_id, start_time,
-       coalesce(task.attempt_number, 0) AS attempt_number,
-       CASE WHEN NOT regexp_full_match(word, '[^\x00-\x1f]{1,128}') OR word IS NULL THEN 'unknown'
-            WHEN task.state.result_state IS NOT NULL THEN word
-            WHEN word = 'run_execution_error' THEN 'failed'
-            WHEN word = 'timed_out' THEN 'timedout'
-            WHEN word = 'cancelled' THEN 'canceled'
-            ELSE word END AS upstream_result_state,
-       if(task.attempt_number < 0, 'RUN_IDENTIFIER_INVALID', NULL) AS error_code
-FROM (SELECT *, lower(regexp_replace(
-                coalesce(task.state.result_state, task.status.termination_details.code),
-                '^[\s\pZ]+|[\s\pZ]+$', '', 'g')) AS word
-      FROM build_tasks)
+-- uses: finished_tasks
+SELECT workspace_id, job_id, job_run_id, task_run_id, start_time, attempt_number,
+       upstream_result_state, if(attempt_number < 0, 'RUN_IDENTIFIER_INVALID', NULL) AS error_code
+FROM finished_tasks
+WHERE is_listed

@@ -30,6 +30,13 @@ def flaky_nodes(spark: SparkSession, data_dir: str) -> DataFrame:
     return trends.flaky_nodes(health.node_health(*Snapshot(spark, data_dir).records()))
 
 
+def node_outages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find each period in which a node stayed broken from build to build, and its length."""
+    tables = Snapshot(spark, data_dir)
+    complete = reconcile.complete_attempts(*tables.records())
+    return trends.node_outages(complete, tables["node_results"])
+
+
 def slow_node_runs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Flag the node executions that took over three times their own recent median."""
     tables = Snapshot(spark, data_dir)

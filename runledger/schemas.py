@@ -64,6 +64,11 @@ NODE_RESULTS = f"""{ATTEMPT}, invocation_id string not null, unique_id string no
     execution_seconds double not null, compile_seconds double, execute_seconds double,
     failures bigint, rows_affected bigint, ingested_at timestamp not null"""
 
+SWEEP_SUMMARIES = """workspace_id bigint, job_id bigint, discovered bigint, discovery_gaps bigint,
+    gaps_recorded bigint, terminal_skipped bigint, attempted bigint, captured bigint,
+    cleaned bigint, failed bigint, deferred bigint, error_codes string, succeeded boolean,
+    swept_at timestamp"""
+
 JOB_TIMELINE = """workspace_id string, job_id string, run_id string, period_start_time timestamp,
     period_end_time timestamp, result_state string, termination_code string, trigger_type string,
     run_type string"""

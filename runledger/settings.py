@@ -2,13 +2,14 @@
 
 import re
 from dataclasses import dataclass, field
-from datetime import UTC, datetime
+from datetime import UTC, datetime, timedelta
 
 from runledger.errors import LedgerError
 
 MIB = 1024 * 1024
 PARSER_VERSION = "1.0.0"
 STORAGE_NAME = "[A-Za-z0-9_-]+"
+STORAGE_ROOT = rf"([a-z][a-z0-9]*:(//[A-Za-z0-9_.@:-]*)?)?(/{STORAGE_NAME}(\.{STORAGE_NAME})*)+"
 
 # Upper ends of the settings that a monitored job may have.
 MAX_LOOKBACK_DAYS = 59
@@ -45,8 +46,13 @@ class Settings:
         if self.now.tzinfo is None:
             raise LedgerError("RUNTIME_PARAMETER_INVALID", "now needs a time zone")
         for root in (self.staging_root, self.evidence_root):
-            if not re.fullmatch(rf"(/{STORAGE_NAME}(\.{STORAGE_NAME})*)+", root):
-                raise LedgerError("STORAGE_IDENTIFIER_INVALID", "roots are plain absolute paths")
+            if not re.fullmatch(STORAGE_ROOT, root):
+                raise LedgerError("STORAGE_IDENTIFIER_INVALID", "roots are plain paths or URIs")
+
+    @property
+    def timeline_start(self) -> datetime:
+        """The earliest start of a timeline slice that the health views show."""
+        return self.now - timedelta(days=self.timeline_days)
 
     @property
     def now_millis(self) -> int:

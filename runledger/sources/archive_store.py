@@ -6,12 +6,26 @@ from pyspark.sql import functions as F
 from runledger.errors import LedgerError
 from runledger.functions import paths
 from runledger.functions.rules import first_match
+from runledger.operators.merge import key_filter
 from runledger.schemas import ATTEMPT_KEY
 from runledger.session import materialize, together
 from runledger.settings import Settings
 from runledger.sources.tables import Table
 
 
+def read_archives(store: Table, wanted: DataFrame, ranges: set[int] | None = None) -> DataFrame:
+    """The stored objects at the ``path`` of some materialized rows, and perhaps a few others.
+
+    Only the rows' ranges are searched, by the path column alone. Content is then read from just
+    the files that hold a wanted object.
+    """
+    stored = store.read(store.ranges_of(wanted) if ranges is None else ranges, with_file=True)
+    narrow = key_filter(wanted, ["path"])
+    holding = narrow(stored.drop("content")).join(wanted, "path", "left_semi")
+    files = [row.file for row in holding.select("file").distinct().collect()]
+    return narrow(stored.where(F.col("file").isin(files))).drop("file")
+
+
 def store_archives(store: Table, offers: DataFrame, settings: Settings) -> DataFrame:
     """Store the archives whose address is free, and return a receipt for every offer.
 
@@ -23,27 +37,23 @@ def store_archives(store: Table, offers: DataFrame, settings: Settings) -> DataF
     zone, digest = F.col("zone"), F.col("archive_sha256")
     address = paths.archive_address(settings.evidence_root, zone, digest)
     offers = offers.select(*ATTEMPT_KEY, zone, digest, "archive", address.alias("path"))
-    stored = store.read()
-    # Taken addresses are found from the path column alone. There usually are none, and then the
-    # bytes of earlier archives are not read at all.
-    taken = stored.select("path").join(offers.select("path"), "path", "left_semi")
-    fault, taken = together(
+    fault, ranges = together(
         store.spark,
         lambda: offers.agg(F.min(paths.attempt_key_check(zone, digest))).first()[0],
-        lambda: materialize(taken, "taken-addresses"),
+        lambda: store.ranges_of(offers),
     )
     if fault:
         raise LedgerError(fault)
 
+    stored_digest = F.sha2("content", 256).alias("stored_sha256")
+    taken = read_archives(store, offers, ranges).select("path", stored_digest)
+    taken = materialize(taken, "taken-addresses")
     fresh = offers.join(taken, "path", "left_anti")
     written = store.append(
-        fresh.withColumns({"modified_at": F.lit(settings.now), "content": F.col("archive")})
-    )
-    read_back = (
-        written.withColumn("is_new", F.lit(True))
-        .unionByName(stored.join(taken, "path", "left_semi").withColumn("is_new", F.lit(False)))
-        .select("path", "is_new", F.sha2("content", 256).alias("stored_sha256"))
+        fresh.withColumns({"modified_at": F.lit(settings.now), "content": F.col("archive")}), ranges
     )
+    read_back = written.select("path", stored_digest, F.lit(True).alias("is_new"))
+    read_back = read_back.union(taken.withColumn("is_new", F.lit(False)))
     verified = digest.eqNullSafe(F.col("stored_sha256"))
     action = first_match(("is_new", "WRITTEN"), (verified, "UNCHANGED"), default="COLLISION")
     return offers.join(read_back, "path", "left").select(

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from runledger import schemas
+from runledger.functions.paths import address_range, run_range
 from runledger.session import configure, scratch_folder
 from runledger.sources.snapshot import Snapshot
 from runledger.sources.staging import ListedStaging
@@ -10,21 +11,33 @@ from runledger.sources.tables import KeyedTable, Table
 
 
 class Ledger:
-    """The tables under one folder. They start empty, or as a lazy copy of a snapshot's tables."""
+    """The tables under one folder. They start empty, or as a lazy copy of a snapshot's tables.
+
+    Beside the evidence it keeps the ``summaries`` of all sweeps, and the ``arrived_runs`` that a
+    streaming collector has been told of.
+    """
 
     def __init__(self, spark: SparkSession, folder: str, origin: Snapshot | None = None) -> None:
         self.spark, self.folder = configure(spark), folder
 
-        def layout(name: str) -> dict:
-            start = origin.path(name) if origin else None
-            return {"folder": f"{folder}/{name}", "schema": schemas.TABLES[name], "origin": start}
+        def layout(name: str, range_of: str = run_range("job_run_id")) -> dict:
+            return {
+                "folder": f"{folder}/{name}",
+                "schema": schemas.TABLES[name],
+                "origin": origin.path(name) if origin else None,
+                "range_of": range_of,
+            }
 
         self.registry = KeyedTable(spark, keys=schemas.ATTEMPT_KEY, **layout("capture_registry"))
         self.invocations = KeyedTable(spark, keys=schemas.INVOCATION_KEY, **layout("invocations"))
         self.nodes = KeyedTable(
             spark, keys=schemas.NODE_KEY, batch_keys=schemas.ATTEMPT_KEY, **layout("node_results")
         )
-        self.archives = Table(spark, **layout("evidence_archives"))
+        self.archives = Table(spark, **layout("evidence_archives", address_range("path")))
+        self.summaries = Table(spark, f"{folder}/sweep_summaries", schemas.SWEEP_SUMMARIES)
+        self.arrived_runs = Table(
+            spark, f"{folder}/arrived_runs", schemas.JOB_RUNS, range_of=run_range("run_id")
+        )
 
     @classmethod
     def copy_of(cls, snapshot: Snapshot) -> "Ledger":
@@ -36,9 +49,13 @@ class Ledger:
         for table in (self.registry, self.invocations, self.nodes):
             table.create_if_absent()
 
-    def records(self) -> tuple[DataFrame, DataFrame, DataFrame]:
-        """The registry, the invocation facts and the node facts as of now."""
-        return self.registry.read(), self.invocations.read(), self.nodes.read()
+    def records(self, runs: DataFrame | None = None) -> tuple[DataFrame, DataFrame, DataFrame]:
+        """The registry and the two fact tables as of now.
+
+        Given ``runs``, the facts are only those of the ranges that these runs lie in.
+        """
+        ranges = None if runs is None else self.nodes.ranges_of(runs)
+        return self.registry.read(), self.invocations.read(ranges), self.nodes.read(ranges)
 
     def own_staging(self, listing: DataFrame) -> ListedStaging:
         """This ledger's own copy of a staging listing."""

@@ -1,25 +1,25 @@
 """Staging areas, where builds leave their files: a listing table or a real folder tree."""
 
 import os
-import re
-import shutil
 import stat
-from collections.abc import Iterator, Mapping
-from contextlib import suppress
+from collections.abc import Callable, Iterable, Iterator, Mapping
+from contextlib import closing, suppress
+from functools import reduce
 from itertools import batched
-from pathlib import Path
-from typing import Protocol
-from urllib.parse import urlparse
+from typing import NamedTuple, Protocol
 
 import pyarrow as pa
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from runledger import schemas
 from runledger.errors import LedgerError
 from runledger.functions import paths
+from runledger.functions.rules import first_match
 from runledger.operators.staged import entries_of
-from runledger.session import materialize, scratch_folder, ship_with_tasks
+from runledger.schemas import ATTEMPT_KEY, JOB_KEY, RUN_KEY
+from runledger.session import locate, materialize, scratch_folder, ship_with_tasks
 from runledger.settings import MIB, Settings
 from runledger.sources.tables import Table
 
@@ -32,18 +32,32 @@ ENTRY = pa.schema(
     }
 )
 ENTRY_TYPES = {stat.S_IFREG: "file", stat.S_IFDIR: "directory", stat.S_IFLNK: "symlink"}
+BUILD_FILES = f"/{paths.MANIFEST_FILE}", f"/{paths.RESULTS_FILE}"
 BATCH_BYTES = 32 * MIB
+BATCH_ENTRIES = 10_000
+READ_ERROR = "STAGING_DIRECTORY_READ_ERROR"
 
 ship_with_tasks(__name__)
 
 
+class Survey(NamedTuple):
+    """Staged ``entries``, and the jobs with an ``error_code`` whose entries may be incomplete."""
+
+    entries: DataFrame
+    faults: DataFrame | None = None
+
+    def sound(self, rows: DataFrame) -> DataFrame:
+        """The rows of the jobs without a fault."""
+        return rows if self.faults is None else rows.join(self.faults, JOB_KEY, "left_anti")
+
+
 class Staging(Protocol):
     """What the collector needs from a staging area."""
 
     removable: bool
 
-    def listing(self) -> DataFrame:
-        """One row per entry: ``path``, ``entry_type``, ``length`` and ``modified_at``."""
+    def survey(self, runs: DataFrame) -> Survey:
+        """These runs' entries or more: ``path``, ``entry_type``, ``length``, ``modified_at``."""
 
     def files(self, items: DataFrame, settings: Settings) -> DataFrame:
         """The entries of some items' ``staging_path`` folders, with the files' ``content``."""
@@ -64,6 +78,10 @@ class ListedStaging:
         """The entries still there. A path that was written again after its removal is back."""
         return self._remaining(self._original)
 
+    def survey(self, runs: DataFrame) -> Survey:
+        """The whole listing, which is a table already."""
+        return Survey(self.listing())
+
     def files(self, items: DataFrame, settings: Settings) -> DataFrame:
         """The items' entries, picked out before any content can enter a shuffle."""
         return self._remaining(entries_of(self._original, items, settings))
@@ -88,27 +106,48 @@ class FolderStaging:
     def __init__(self, spark: SparkSession, root: str) -> None:
         self.spark, self.root = spark, root
 
-    def listing(self) -> DataFrame:
-        """Walk the tree on the executors, without following links.
+    def survey(self, runs: DataFrame) -> Survey:
+        """Walk down to the folders of these runs and no others, without following links.
 
         Spark's own file source would hide empty files, empty folders and links. The walk is spread
-        anew at the job level and at the run level, so one busy job does not stay in one task.
+        anew at every level down to the runs, so one busy job does not stay in one task. Attempts
+        behind something that cannot be entered would be recorded as never produced, so that is a
+        fault of its job. Only a root that cannot be listed fails the whole survey.
         """
+        folders = [f"/{name}=%d" for name in RUN_KEY]
+        ways = [F.format_string("".join(folders[:n]), *RUN_KEY[:n]).alias("way") for n in (1, 2, 3)]
+        below_root = F.substr("path", F.lit(len(self.root) + 1))
+        way = F.regexp_replace(below_root, "=0+(?=[0-9])", "=")
+
         root = self.spark.range(1, numPartitions=1).select(F.lit(self.root).alias("path"))
-        jobs = _descend(_as_folders(root), 2)
-        runs = _descend(self._spread(jobs), 1)
-        entries = materialize(_descend(self._spread(runs), None), "listing")
-
-        # Attempts behind a folder that cannot be entered would be recorded as never produced.
-        above_attempts = F.col("path").rlike(rf"\A{re.escape(self.root)}(/[a-z_]+=\d+){{0,5}}\z")
-        if not entries.where(above_attempts & (F.col("entry_type") != "directory")).isEmpty():
-            raise LedgerError("STAGING_DIRECTORY_READ_ERROR")
-        return entries
+        entries = _as_folders(root)
+        for wanted in ways:
+            known = runs.select(wanted).union(root.select(F.lit(""))).distinct()
+            entries = self._descend(entries, 1)
+            is_leaf = F.col("entry_type") != "directory"
+            level = entries.withColumn("way", F.when(is_leaf, "").otherwise(way))
+            entries = self._spread(level.join(known, "way", "left_semi").drop("way"))
+        entries = materialize(self._descend(entries, None), "listing")
+        if not entries.where((below_root == "") & is_leaf).isEmpty():
+            raise LedgerError(READ_ERROR)
+
+        above_attempts = reduce(
+            lambda rest, name: f"(/{name}=[0-9]+{rest})?", ATTEMPT_KEY[-2::-1], ""
+        )
+        obstacles = entries.where(is_leaf & way.rlike(rf"\A{above_attempts}\z")).select(
+            F.substring_index(way, "/", len(RUN_KEY) + 1).alias("way"),
+            first_match(
+                ("entry_type = 'unreadable'", READ_ERROR), default="STAGING_DIRECTORY_TYPE_INVALID"
+            ).alias("error_code"),
+        )
+        passing = runs.select(*JOB_KEY, F.explode(F.array(*ways)).alias("way"))
+        return Survey(entries, passing.join(obstacles, "way").drop("way").distinct())
 
     def files(self, items: DataFrame, settings: Settings) -> DataFrame:
         """Look into the items' folders afresh, down to the level of the two build files."""
         folders = _as_folders(items.selectExpr("staging_path AS path").dropna())
-        return _with_content(_descend(self._spread(folders), 2), settings.limits.archive_bytes)
+        entries = self._descend(self._spread(folders), 2)
+        return self._with_content(entries, settings.limits.archive_bytes)
 
     def remove(self, entries: DataFrame) -> None:
         """Leave the tree alone."""
@@ -116,39 +155,112 @@ class FolderStaging:
     def _spread(self, entries: DataFrame) -> DataFrame:
         return entries.repartition(self.spark.sparkContext.defaultParallelism, "path")
 
+    def _descend(self, entries: DataFrame, levels: int | None) -> DataFrame:
+        """Replace each folder by what it holds, ``levels`` deep or to the bottom."""
+
+        def walk(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            tops = (entry for batch in batches for entry in batch.to_pylist())
+            return _leaf_batches(tops, levels, _children)
+
+        return entries.mapInArrow(walk, schemas.STAGED_ENTRIES)
+
+    def _with_content(self, entries: DataFrame, limit: int) -> DataFrame:
+        return _with_content(entries, limit)
 
-class ScratchStaging(FolderStaging):
+
+class StoredStaging(FolderStaging):
+    """A folder tree on any storage that Spark can reach, named by a URI.
+
+    Tasks in Python cannot use Hadoop's file systems, so the wanted folders are listed by the
+    coordinating process, a batch at a time. The files themselves are read by the executors.
+    """
+
+    def _spread(self, entries: DataFrame) -> DataFrame:
+        return entries
+
+    def _descend(self, entries: DataFrame, levels: int | None) -> DataFrame:
+        stamped = entries.withColumn("modified_at", F.unix_micros("modified_at"))
+        tops = (row.asDict() for row in stamped.toLocalIterator())
+        parts = (
+            materialize(self.spark.createDataFrame(pa.Table.from_batches([batch])), "entries")
+            for batch in _leaf_batches(tops, levels, self._children)
+        )
+        return reduce(DataFrame.union, parts, self.spark.createDataFrame(ENTRY.empty_table()))
+
+    def _children(self, folder: str) -> Iterator[dict]:
+        storage, path = locate(self.spark, folder)
+        try:
+            statuses = storage.listStatus(path)
+        except Py4JJavaError as error:
+            missing = error.java_exception.getClass().getSimpleName() == "FileNotFoundException"
+            raise (FileNotFoundError if missing else OSError)(folder) from None
+        for status in statuses:
+            kind = "symlink" if status.isSymlink() else "file" if status.isFile() else "directory"
+            yield {
+                "path": f"{folder}/{status.getPath().getName()}",
+                "entry_type": kind,
+                "length": status.getLen(),
+                "modified_at": status.getModificationTime() * 1000,
+            }
+
+    def _with_content(self, entries: DataFrame, limit: int) -> DataFrame:
+        is_named = F.col("path").endswith(BUILD_FILES[0]) | F.col("path").endswith(BUILD_FILES[1])
+        is_wanted = is_named & F.expr(f"entry_type = 'file' AND length <= {limit}")
+        reader = self.spark.read.format("binaryFile")
+        reader = reader.options(ignoreMissingFiles=True, ignoreCorruptFiles=True)
+        # Spark reports paths in full, so files are matched by their key and name.
+        name = F.substring_index("path", "/", -len(ATTEMPT_KEY) - 2).alias("name")
+        # The reader passes over empty files.
+        nothing = F.when(is_wanted & (F.col("length") == 0), F.lit(b"")).alias("content")
+        parts = [entries.select(name, "*", nothing)]
+        wanted = entries.where(is_wanted).select("path").toLocalIterator()
+        for batch in batched(wanted, BATCH_ENTRIES):
+            parts.append(reader.load([row.path for row in batch]).select(name, "content"))
+        both = reduce(lambda rows, more: rows.unionByName(more, allowMissingColumns=True), parts)
+        values = (F.first(column, True).alias(column) for column in both.columns[1:])
+        return both.groupBy("name").agg(*values).drop("name")
+
+
+class ScratchStaging(StoredStaging):
     """A new folder tree for the builds of this run. It deletes only folders that it made."""
 
     removable = True
 
     def __init__(self, spark: SparkSession) -> None:
-        location = urlparse(scratch_folder(spark, "staging"))
-        if location.scheme not in ("", "file"):
-            raise LedgerError("RUNTIME_PARAMETER_INVALID", "staging needs a mounted shared folder")
-        super().__init__(spark, os.path.abspath(location.path))
-        os.makedirs(self.root)
+        super().__init__(spark, scratch_folder(spark, "staging"))
+        storage, path = locate(spark, self.root)
+        storage.mkdirs(path)
         self._made: set[str] = set()
 
     def stage(self, attempt: tuple[int, ...], files: Mapping[str, str]) -> None:
         """Write an attempt's files into a new folder of this tree."""
-        self._made.add(stage_files(self.root, attempt, files))
+        self._made.add(stage_files(self.spark, self.root, attempt, files))
 
     def remove(self, entries: DataFrame) -> None:
         """Delete those of the attempts' folders that ``stage`` made."""
         own = entries.where(F.col("staging_path").isin(list(self._made))).select("staging_path")
         for folder in self._made & {row.staging_path for row in own.distinct().collect()}:
-            shutil.rmtree(folder)
+            storage, path = locate(self.spark, folder)
+            storage.delete(path, True)
             self._made.remove(folder)
 
 
-def stage_files(root: str, attempt: tuple[int, ...], files: Mapping[str, str]) -> str:
+def staging_at(spark: SparkSession, root: str) -> FolderStaging:
+    """The tree at a mounted path or at a URI."""
+    return (FolderStaging if root.startswith("/") else StoredStaging)(spark, root)
+
+
+def stage_files(
+    spark: SparkSession, root: str, attempt: tuple[int, ...], files: Mapping[str, str]
+) -> str:
     """Write text files under an attempt's staging folder and return that folder."""
     folder = f"{root}/{paths.KEY_FORMAT % attempt}"
     for name, text in files.items():
-        file = Path(folder, name)
-        file.parent.mkdir(parents=True, exist_ok=True)
-        file.write_text(text, encoding="utf-8")
+        storage, path = locate(spark, f"{folder}/{name}")
+        # The plain local file system would leave a checksum file beside each.
+        storage = storage.getRawFileSystem() if storage.getScheme() == "file" else storage
+        with closing(storage.create(path)) as file:
+            file.write(text.encode())
     return folder
 
 
@@ -161,14 +273,13 @@ def _as_folders(rows: DataFrame) -> DataFrame:
 
 def _with_content(entries: DataFrame, limit: int) -> DataFrame:
     """Add the ``content`` of the two build files, read a few megabytes at a time."""
-    names = f"/{paths.MANIFEST_FILE}", f"/{paths.RESULTS_FILE}"
     schema = ENTRY.append(pa.field("content", pa.binary()))
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             rows, size = [], 0
             for entry in batch.to_pylist():
-                is_wanted = entry["entry_type"] == "file" and entry["path"].endswith(names)
+                is_wanted = entry["entry_type"] == "file" and entry["path"].endswith(BUILD_FILES)
                 if is_wanted and entry["length"] <= limit:
                     entry["content"] = _read(entry["path"], limit)
                     size += entry["length"]
@@ -181,25 +292,25 @@ def _with_content(entries: DataFrame, limit: int) -> DataFrame:
     return entries.mapInArrow(read, schemas.STAGED_FILES)
 
 
-def _descend(entries: DataFrame, levels: int | None) -> DataFrame:
-    """Replace each folder by what it holds, ``levels`` deep or to the bottom."""
-
-    def walk(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tops = (entry for batch in batches for entry in batch.to_pylist())
-        for leaves in batched((leaf for top in tops for leaf in _leaves(top, levels)), 10_000):
-            yield pa.RecordBatch.from_pylist(list(leaves), ENTRY)
-
-    return entries.mapInArrow(walk, schemas.STAGED_ENTRIES)
+def _leaf_batches(
+    tops: Iterable[dict], levels: int | None, list_folder: Callable[[str], Iterator[dict]]
+) -> Iterator[pa.RecordBatch]:
+    leaves = (leaf for top in tops for leaf in _leaves(top, levels, list_folder))
+    return (
+        pa.RecordBatch.from_pylist(list(some), ENTRY) for some in batched(leaves, BATCH_ENTRIES)
+    )
 
 
-def _leaves(top: dict, levels: int | None) -> Iterator[dict]:
+def _leaves(
+    top: dict, levels: int | None, list_folder: Callable[[str], Iterator[dict]]
+) -> Iterator[dict]:
     pending = [(top, 0)]
     while pending:
         entry, depth = pending.pop()
         children = []
         if entry["entry_type"] == "directory" and depth != levels:
             try:
-                children = list(_children(entry["path"]))
+                children = list(list_folder(entry["path"]))
             except OSError as error:
                 has_vanished = isinstance(error, FileNotFoundError) and entry["modified_at"]
                 if has_vanished:

@@ -1,11 +1,15 @@
-"""Atomic tables on plain Parquet, which has neither transactions nor MERGE.
+"""Atomic tables on plain, partitioned Parquet, which has neither transactions nor MERGE.
 
 Every write goes to a new numbered folder and counts only once Spark has marked it ``_SUCCESS``.
-Readers therefore see all of a write or none of it, and nothing is overwritten or deleted.
+Readers therefore see all of a write or none of it, and nothing is overwritten or deleted. A write
+named ``<number>-since-<serial>`` holds, for each range that it touches, all the rows of that range
+from that serial on, so a read is a plain scan of a few folders per range.
 Each table has one writer at a time.
 """
 
 import re
+from collections.abc import Collection
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,98 +17,216 @@ from pyspark.sql.types import StructType
 
 from runledger.operators.merge import check_source, key_filter, merged_rows
 from runledger.session import locate, materialize, together
-from runledger.settings import MIB
 
-# A keyed table is rewritten once its replacing rows exceed both of these.
-COMPACTION_BYTES = 64 * MIB
-COMPACTION_SHARE = 0.01
+# A write that would give a range more folders than this also folds its newest ones together.
+MAX_FOLDERS = 8
+
+
+class Part(NamedTuple):
+    """A folder of one range's rows. A write's own rows get its number as their serial."""
+
+    serial: int
+    range: int
+    folder: str
+
+
+def parquet_source(path: str) -> str:
+    """Parquet data as it is named after FROM in SQL."""
+    return f"parquet.`{path.replace('`', '``')}`"
 
 
 class Table:
-    """Rows that are replaced as a whole or appended to.
+    """Rows that are replaced as a whole or appended to. An absent table reads as empty.
 
-    An absent table reads as empty. ``origin`` names Parquet data that the table starts as a copy
-    of; that data is only ever read.
+    ``origin`` names Parquet data that the table starts as a copy of; that data is only ever read.
+    ``range_of`` is a SQL expression with few values, by which the table is partitioned.
     """
 
     def __init__(
-        self, spark: SparkSession, folder: str, schema: str | StructType, origin: str | None = None
+        self,
+        spark: SparkSession,
+        folder: str,
+        schema: str | StructType,
+        origin: str | None = None,
+        range_of: str | None = None,
     ) -> None:
-        self.spark, self.folder, self.origin = spark, folder, origin
+        self.spark, self.folder, self.origin, self.range_of = spark, folder, origin, range_of
         self.schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
+        self._range = f"coalesce(bigint({range_of or 0}), 0)"
+
+    def read(self, ranges: Collection[int] | None = None, with_file: bool = False) -> DataFrame:
+        """The table as of now, or some of its ranges; later writes do not change the result."""
+        parts, rewritten = self._live()
+        folders = [part.folder for part in parts if ranges is None or part.range in ranges]
+        rows = self._load(folders, with_file)
+        if inherited := self._origin_filter(rewritten, ranges):
+            return self._load([self.origin], with_file).where(inherited).union(rows)
+        return rows
 
-    def read(self) -> DataFrame:
-        """The table as of now; later writes do not change the returned DataFrame."""
-        base, increments = self._current()
-        return self._load(base + increments)
+    def sql(self) -> str:
+        """The table as of now as a query, which other sessions can run."""
+        parts, rewritten = self._live()
+        casts = ", ".join(self._casts(self.schema.names))
+        nulls = ", ".join(f"NULL AS `{name}`" for name in self.schema.names)
+        sources = []
+        if inherited := self._origin_filter(rewritten, None):
+            sources.append(f"{parquet_source(self.origin)} WHERE {inherited}")
+        if parts:
+            names = ",".join(part.folder.removeprefix(f"{self.folder}/") for part in parts)
+            sources.append(parquet_source(f"{self.folder}/{{{names}}}"))
+        sources = sources or [f"(SELECT {nulls}) WHERE false"]
+        return " UNION ALL ".join(f"SELECT {casts} FROM {source}" for source in sources)
+
+    def ranges_of(self, rows: DataFrame) -> set[int]:
+        """The ranges that some rows fall into."""
+        if not self.range_of:
+            return {0}
+        return {row[0] for row in rows.selectExpr(self._range).distinct().collect()}
 
     def create_if_absent(self) -> None:
-        """Write the table empty, with its schema, unless it exists."""
-        if not any(self._current()):
+        """Write the table empty unless it exists."""
+        if not self.origin and not self._writes("_SUCCESS"):
             self.replace(self.read())
 
     def replace(self, rows: DataFrame) -> DataFrame:
         """Make ``rows`` the table's content and return them as written."""
-        return self._write(rows, "full")
+        number = self._next_number()
+        self._write(self._typed(rows, number), f"{number:010d}-full")
+        return self.read()
 
-    def append(self, rows: DataFrame) -> DataFrame:
-        """Add ``rows`` to the table and return them as written."""
-        return self._write(rows, "increment")
+    def append(self, rows: DataFrame, ranges: Collection[int] | None = None) -> DataFrame:
+        """Add ``rows`` and return them as written. Give their ``ranges`` if they are known."""
+        return self._commit(rows, self.ranges_of(rows) if ranges is None else ranges)
 
     def compact(self) -> None:
-        """Rewrite the table as one folder, after many small writes."""
+        """Rewrite the table as one folder per range, after which it no longer needs its origin."""
         self.replace(self.read())
 
+    def live_folders(self) -> list[str]:
+        """The folders that a read of the whole table scans, besides the origin."""
+        return [part.folder for part in self._live()[0]]
+
     def superseded(self) -> list[str]:
-        """The folders from before the last full write, for the owner's retention job to delete."""
-        base, increments = self._current()
-        return sorted(set(self._writes("_SUCCESS")).difference(base, increments))
-
-    def _write(self, rows: DataFrame, kind: str) -> DataFrame:
-        folder = self._new_folder(kind)
-        self._typed(rows.select(*self.schema.names)).write.parquet(folder)
-        return self._load([folder])
-
-    def _typed(self, rows: DataFrame, *others: str) -> DataFrame:
-        """Those of the table's columns that the rows have, in the table's order and types."""
-        fields = (field for field in self.schema if field.name in rows.columns)
-        casts = (f"CAST(`{f.name}` AS {f.dataType.simpleString()})" for f in fields)
-        return rows.selectExpr(*casts, *others)
-
-    def _new_folder(self, kind: str) -> str:
-        numbers = (int(folder.rpartition("/")[2][:10]) for folder in self._writes())
-        return f"{self.folder}/{max(numbers, default=0) + 1:010d}-{kind}"
-
-    def _current(self) -> tuple[list[str], list[str]]:
-        """The newest full content, if any, and the increments committed since."""
-        base, increments = [self.origin] if self.origin else [], []
-        for folder in self._writes("_SUCCESS"):
-            if folder.endswith("full"):
-                base, increments = [folder], []
-            else:
-                increments.append(folder)
-        return base, increments
+        """The writes of which nothing is read any more, for the owner's retention job to delete."""
+        needed = {folder.rsplit("/", 2)[0] for folder in self.live_folders()}
+        writes = [f"{self.folder}/{name}" for name in self._writes("_SUCCESS")]
+        # These also record that the origin's rows, or all older rows, no longer count.
+        needed.update([write for write in writes if write.endswith("full")][-1:])
+        if self._live()[1]:
+            needed.update(write for write in writes if write.endswith("-since-0"))
+        return [write for write in writes[:-1] if write not in needed]
+
+    def _commit(
+        self,
+        rows: DataFrame,
+        ranges: Collection[int],
+        since: int | None = None,
+        replaced: DataFrame | None = None,
+    ) -> DataFrame:
+        """Write ``rows``, and rewrite their ranges from ``since`` on, less the ``replaced`` keys.
+
+        The two go to separate folders, so rows that change in every sweep stay in a small one.
+        """
+        if not ranges:
+            return self._load([])
+        number = self._next_number()
+        parts, rewritten = self._live()
+        parts = [part for part in parts if part.range in ranges]
+        since = min(number if since is None else since, *self._crowded_since(parts), number)
+        written = self._typed(rows, number)
+        if since < number:
+            older = self._load([part.folder for part in parts if part.serial >= since])
+            if since == 0 and (inherited := self._origin_filter(rewritten, ranges)):
+                older = older.union(self._load([self.origin]).where(inherited))
+            if replaced is not None:
+                older = older.join(replaced, replaced.columns, "left_anti")
+            written = written.union(self._typed(older, number - 1))
+        self._write(written, f"{number:010d}-since-{since}")
+        return self._load([part.folder for part in self._live()[0] if part.serial == number])
+
+    def _crowded_since(self, parts: list[Part]) -> list[int]:
+        """Per full range, its oldest folder that is no larger than all newer ones together."""
+        serials = []
+        for key in {part.range for part in parts}:
+            own = [part for part in parts if part.range == key]
+            if len(own) >= MAX_FOLDERS:
+                located = (locate(self.spark, part.folder) for part in own)
+                sizes = [storage.getContentSummary(path).getLength() for storage, path in located]
+                small = (at for at, size in enumerate(sizes) if size <= sum(sizes[at + 1 :]))
+                serials.append(own[next(small, -2)].serial)
+        return serials
+
+    def _write(self, rows: DataFrame, name: str) -> None:
+        rows = rows.withColumn("range", F.expr(self._range))
+        rows = rows.hint("rebalance", "serial", "range") if self.range_of else rows
+        rows.write.partitionBy("serial", "range").parquet(f"{self.folder}/{name}")
+
+    def _live(self) -> tuple[list[Part], set[int] | None]:
+        """The folders that count, oldest first, and the origin's rewritten ranges; None for all."""
+        found: dict[str, list[Part]] = {name: [] for name in self._writes("_SUCCESS")}
+        for path in self._paths("serial=*/range=*"):
+            name, serial, key = re.split(r"/\w+=", path)
+            found.get(name, []).append(Part(int(serial), int(key), f"{self.folder}/{path}"))
+
+        live, rewritten = [], set() if self.origin else None
+        for name, parts in found.items():
+            if name.endswith("full"):
+                live, rewritten = parts, None
+                continue
+            since, touched = int(name.rpartition("-")[2]), {part.range for part in parts}
+            live = [p for p in live if p.serial < since or p.range not in touched] + parts
+            if since == 0 and rewritten is not None:
+                rewritten |= touched
+        return sorted(live), rewritten
+
+    def _origin_filter(self, rewritten: set[int] | None, ranges: Collection[int] | None) -> str:
+        """The condition on the origin's rows that still count; empty if none do."""
+        if rewritten is None:
+            return ""
+        if ranges is None:
+            return " AND ".join(["true", *(f"{self._range} <> {key}" for key in sorted(rewritten))])
+        return " OR ".join(f"{self._range} = {key}" for key in sorted(set(ranges) - rewritten))
+
+    def _next_number(self) -> int:
+        return max((int(name[:10]) for name in self._writes()), default=0) + 2
 
     def _writes(self, holding: str = "") -> list[str]:
-        """The numbered folders in order, or only those that hold an entry of the given name."""
-        file_system, pattern = locate(self.spark, f"{self.folder}/*/{holding}")
-        paths = (status.getPath().toString() for status in file_system.globStatus(pattern) or [])
-        names = (re.search(rf"/(\d{{10}}-[a-z]+)/?{holding}\Z", path) for path in paths)
-        return sorted(f"{self.folder}/{name[1]}" for name in names if name)
-
-    def _load(self, folders: list[str]) -> DataFrame:
+        """The names of the writes in order, or only of those that hold an entry of a given name."""
+        return [path.partition("/")[0] for path in self._paths(holding)]
+
+    def _paths(self, pattern: str) -> list[str]:
+        """What matches a pattern inside the writes, relative to the table."""
+        file_system, glob = locate(self.spark, f"{self.folder}/*/{pattern}")
+        jvm = self.spark._jvm
+        paths = getattr(
+            jvm, "org.apache.hadoop.fs.FileUtil"
+        ).stat2Paths(file_system.globStatus(glob))
+        inside = f"/{pattern}".rstrip("/").replace("*", r"-?\d+")
+        # As one text, because each call into the JVM is a round trip.
+        listed = getattr(jvm, "org.apache.commons.lang3.ArrayUtils").toString(paths)
+        return sorted(re.findall(rf"/(\d{{10}}-(?:full|since-\d+){inside})[,}}]", listed))
+
+    def _load(self, folders: list[str], with_file: bool = False) -> DataFrame:
         if folders:
-            return self.spark.read.schema(self.schema).parquet(*folders)
-        nulls = self.spark.range(1).selectExpr(*(f"NULL AS `{name}`" for name in self.schema.names))
-        return self._typed(nulls).limit(0)
+            rows = self.spark.read.schema(self.schema).parquet(*folders)
+            return rows.selectExpr("*", "_metadata.file_path AS file") if with_file else rows
+        nulls = (f"CAST(NULL AS {f.dataType.simpleString()}) AS `{f.name}`" for f in self.schema)
+        return self.spark.range(0).selectExpr(*nulls, *["'' AS file"] * with_file).limit(0)
+
+    def _typed(self, rows: DataFrame, serial: int) -> DataFrame:
+        return rows.selectExpr(*self._casts(self.schema.names), f"{serial}L AS serial")
+
+    def _casts(self, names: list[str]) -> list[str]:
+        """Those of the table's columns that are named, in the table's order and types."""
+        fields = (field for field in self.schema if field.name in names)
+        return [f"CAST(`{f.name}` AS {f.dataType.simpleString()}) AS `{f.name}`" for f in fields]
 
 
 class KeyedTable(Table):
-    """A table that is changed by key, at a cost that follows the change and not the table.
+    """A table that is changed by key; ``range_of`` must follow from the keys.
 
-    An increment has two parts. Its ``added`` rows have new keys and are simply read along. Its
-    ``replacing`` rows hide the older rows of their keys; each increment takes over those of the one
-    before, so a read needs a single anti join, against the few keys that were ever rewritten.
+    New keys are appended. Changing a stored row rewrites its range from that row's folder on, so
+    the cost follows the age of what is changed and not the size of the table.
 
     ``batch_keys`` are coarser keys that the rows of one merge share, such as their attempt's.
     """
@@ -116,30 +238,21 @@ class KeyedTable(Table):
         schema: str | StructType,
         keys: list[str],
         origin: str | None = None,
+        range_of: str | None = None,
         batch_keys: list[str] | None = None,
     ) -> None:
-        super().__init__(spark, folder, schema, origin)
+        super().__init__(spark, folder, schema, origin, range_of)
         self.keys, self.batch_keys = keys, batch_keys or keys
 
-    def read(self) -> DataFrame:
-        """The table as of now; later writes do not change the returned DataFrame."""
-        settled, replacing = self._parts()
-        if not replacing:
-            return self._load(settled)
-        newer = self._load(replacing)
-        return self._without_keys(self._load(settled), newer).union(newer)
-
-    def append(self, rows: DataFrame) -> DataFrame:
-        """Add rows whose keys the caller knows to be new, and return them."""
-        self._commit(rows.withColumn("part", F.lit("added")), changed=rows)
-        return rows
-
     def put(self, rows: DataFrame) -> None:
         """Make ``rows`` the only rows of their keys, in one atomic write.
 
         ``rows`` is read more than once, so materialize it first if it is costly.
         """
-        self._commit(rows.withColumn("part", F.lit("replacing")), changed=rows)
+        rows = rows.selectExpr(*self._casts(rows.columns))
+        ranges = self.ranges_of(rows)
+        since = self._oldest_serial(self._matching(rows, ranges, self.keys))
+        self._commit(rows, ranges, since, rows.select(*self.keys))
 
     def merge(self, source: DataFrame, guard: Column | None = None) -> None:
         """Update matching rows and insert the rest in one atomic write; see ``merged_rows``.
@@ -147,43 +260,25 @@ class KeyedTable(Table):
         Repeated source keys and nulls in NOT NULL columns are refused. ``source`` is read more
         than once, so materialize it first if it is costly.
         """
-        source = self._typed(source)
+        source = source.selectExpr(*self._casts(source.columns))
         required = [field.name for field in self.schema if not field.nullable]
-        stored = self.read().select(*(self.keys if guard is None else source.columns))
-        _, touched = together(
-            self.spark,
-            lambda: check_source(source, self.keys, required),
-            lambda: materialize(key_filter(source, self.batch_keys)(stored), "touched"),
-        )
-        part = F.expr("if(action = 'INSERTED', 'added', 'replacing')")
-        rows = merged_rows(touched, source, self.keys, guard)
-        self._commit(rows.withColumn("part", part), changed=source)
-
-    def _commit(self, rows: DataFrame, changed: DataFrame) -> None:
-        if self._needs_compaction():
-            self.compact()
-        earlier = self._without_keys(self._load(self._parts()[1]), changed)
-        rows = self._typed(rows, "part").union(earlier.withColumn("part", F.lit("replacing")))
-        rows.write.partitionBy("part").parquet(self._new_folder("increment"))
-
-    def _parts(self) -> tuple[list[str], list[str]]:
-        """The folders of the base and all added rows, and that of the replacing rows, if any."""
-        base, increments = self._current()
 
-        def part(name: str, folders: list[str]) -> list[str]:
-            return [f"{folder}/{name}" for folder in sorted({*self._writes(name)} & {*folders})]
+        def stored_rows() -> tuple[set[int], DataFrame]:
+            ranges = self.ranges_of(source)
+            columns = self.keys if guard is None else source.columns
+            return ranges, materialize(self._matching(source, ranges, columns), "touched")
 
-        return base + part("part=added", increments), part("part=replacing", increments[-1:])
-
-    def _needs_compaction(self) -> bool:
-        def size(folders: list[str]) -> int:
-            located = (locate(self.spark, folder) for folder in folders)
-            return sum(storage.getContentSummary(path).getLength() for storage, path in located)
+        _, (ranges, touched) = together(
+            self.spark, lambda: check_source(source, self.keys, required), stored_rows
+        )
+        rows = merged_rows(touched, source, self.keys, guard)
+        self._commit(rows, ranges, self._oldest_serial(touched), touched.select(*self.keys))
 
-        settled, replacing = self._parts()
-        pending = size(replacing)
-        return pending > COMPACTION_BYTES and pending > COMPACTION_SHARE * size(settled)
+    def _matching(self, rows: DataFrame, ranges: set[int], columns: list[str]) -> DataFrame:
+        stored = self.read(ranges, with_file=True).select(*columns, "file")
+        return key_filter(rows, self.batch_keys)(stored).join(rows, self.keys, "left_semi")
 
-    def _without_keys(self, rows: DataFrame, changed: DataFrame) -> DataFrame:
-        keys = changed.select(*self.keys).distinct()
-        return rows.join(keys, self.keys, "left_anti").select(*self.schema.names)
+    def _oldest_serial(self, stored: DataFrame) -> int | None:
+        """The origin's rows count as serial 0."""
+        serial = F.regexp_extract("file", r"/serial=(\d+)/range=[^/]+/[^/]+\z", 1)
+        return stored.agg(F.min(F.zeroifnull(serial.try_cast("bigint")))).first()[0]

@@ -1,60 +1,68 @@
 """The collector, driven by arriving run records instead of a schedule.
 
 The stream carries run records and not staged files, because a record appears only once its run has
-finished writing. All state stays in the ledger, so a repeated record or batch changes nothing.
+finished writing. Each batch is added to the ledger's arrived runs, and then all of those are swept.
+A fault from an earlier batch therefore still blocks its job, and failed captures are tried again.
+All state stays in the ledger, so a repeated record or a replayed batch changes nothing.
 """
 
 from collections.abc import Callable
-from dataclasses import replace
+from dataclasses import dataclass, replace
 from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from runledger.plans.discovery import Discovery, discover
+from runledger.operators.history import is_finished
+from runledger.operators.merge import key_filter
 from runledger.plans.sweep import Collector
-from runledger.session import materialize
+from runledger.session import discarding_intermediates, materialize
 from runledger.streaming.feeds import for_each_batch
 
+RECORD_KEY = ["job_id", "run_id"]
 
-def collect_arrived(
-    collector: Collector, jobs: DataFrame, history: DataFrame, feed: DataFrame, checkpoint: str
-) -> None:
-    """Capture the runs that have arrived in ``feed``, batch by batch, and then clean up once.
 
-    Jobs are vetted against the whole run ``history`` beforehand, so that the result does not depend
-    on the batch in which a job's fault would have shown.
-    """
+def wall_clock() -> datetime:
+    """The current time."""
+    return datetime.now(UTC)
 
-    def look(among: DataFrame, runs: DataFrame) -> Discovery:
-        listing, stored = collector.staging.listing(), collector.ledger.records()
-        return discover(among, runs, listing, stored, collector.settings)
 
-    def capture(runs: DataFrame) -> None:
-        collector.capture(materialize(look(sound_jobs, runs).items(), "items"))
+@dataclass(frozen=True)
+class StreamCollector:
+    """Sweeps some ``jobs``, without budget, as the records of ``feed`` arrive."""
 
-    collector.ledger.ensure_tables()
-    sound_jobs = materialize(look(jobs, history).sound_jobs(), "jobs")
-    for_each_batch(feed, capture, checkpoint, interval=None).awaitTermination()
-    collector.clean(sound_jobs)
+    collector: Collector
+    jobs: DataFrame
+    feed: DataFrame
+    checkpoint: str
+    clock: Callable[[], datetime] = wall_clock
 
+    def start(self, interval: str) -> StreamingQuery:
+        """Sweep at every interval until stopped, whether or not a record has arrived."""
+        # Spark runs no batch without new rows, so a source that always has one beats the time.
+        beat = self.feed.sparkSession.readStream.format("rate-micro-batch")
+        beat = beat.options(rowsPerBatch=1, numPartitions=1).load().select("value")
+        beating = self.feed.unionByName(beat, allowMissingColumns=True).drop("value")
+        return for_each_batch(beating, self._take, f"{self.checkpoint}/continuous", interval)
 
-def collect_continuously(
-    collector: Collector,
-    jobs: DataFrame,
-    feed: DataFrame,
-    checkpoint: str,
-    interval: str,
-    clock: Callable[[], datetime] = lambda: datetime.now(UTC),
-) -> StreamingQuery:
-    """Sweep each batch of arriving runs, without budget and at the current time, until stopped.
+    def catch_up(self) -> None:
+        """Work off the records that have arrived, batch by batch, and end.
 
-    A run is looked at when its record arrives. Retry failed captures with an occasional batch sweep
-    while this query is stopped, since the ledger takes one writer at a time.
-    """
+        Its checkpoint is apart from that of ``start``, which has one source more.
+        """
+        checkpoint = f"{self.checkpoint}/catch-up"
+        for_each_batch(self.feed, self._take, checkpoint, interval=None).awaitTermination()
 
-    def sweep(runs: DataFrame) -> None:
-        settings = replace(collector.settings, now=clock())
-        replace(collector, settings=settings).sweep(jobs, runs, budgeted=False)
+    def sweep(self) -> None:
+        """Sweep all runs that have arrived so far, at the clock's time."""
+        now = replace(self.collector, settings=replace(self.collector.settings, now=self.clock()))
+        with discarding_intermediates(now.ledger.spark):
+            now.sweep(self.jobs, now.ledger.arrived_runs.read(), budgeted=False)
 
-    return for_each_batch(feed, sweep, checkpoint, interval)
+    def _take(self, batch: DataFrame) -> None:
+        arrived = self.collector.ledger.arrived_runs
+        records = materialize(batch.where(is_finished()).dropDuplicates(RECORD_KEY), "arrivals")
+        ranges = arrived.ranges_of(records)
+        known = key_filter(records, RECORD_KEY)(arrived.read(ranges))
+        arrived.append(records.join(known, RECORD_KEY, "left_anti"), ranges)
+        self.sweep()

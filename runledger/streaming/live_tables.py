@@ -1,6 +1,6 @@
 """Health tables that are kept current as their inputs arrive.
 
-Each is a batch aggregation run over a stream. Spark's state store holds the running results, and
+Each is a batch aggregation run over a stream. RocksDB holds the running results, off the heap, and
 every batch puts the changed ones into a keyed table, which a replayed batch simply does again.
 There is no watermark: a late row must still correct its run or window, however old that is.
 """
@@ -8,6 +8,7 @@ There is no watermark: a late row must still correct its run or window, however
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
+from runledger.functions.paths import run_range
 from runledger.operators import health, timelines
 from runledger.schemas import JOB_KEY, TASK_KEY
 from runledger.session import materialize
@@ -16,13 +17,24 @@ from runledger.sources.tables import KeyedTable
 from runledger.streaming.feeds import for_each_batch
 
 SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
+STATE_CONF = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    # A batch then uploads its changes, and not a snapshot of the whole state.
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+QUARTER_OF_WINDOW = "unix_seconds(window_start) DIV (91 * 86400)"
 
 
 class LiveTable:
     """A streaming aggregation, with its table and its checkpoint under one folder."""
 
-    def __init__(self, aggregation: DataFrame, keys: list[str], folder: str) -> None:
-        self._aggregation, self._keys, self._folder = aggregation, keys, folder
+    def __init__(self, aggregation: DataFrame, keys: list[str], range_of: str, folder: str) -> None:
+        self._aggregation, self._folder = aggregation, folder
+        self._table = KeyedTable(
+            aggregation.sparkSession, f"{folder}/table", aggregation.schema, keys, range_of=range_of
+        )
 
     def start(self, interval: str | None = None, partitions: int | None = None) -> StreamingQuery:
         """Start or resume updating the table, at an interval or until the input is used up.
@@ -31,12 +43,17 @@ class LiveTable:
         start fixes it for good, and every batch pays for each of them.
         """
         spark, checkpoint = self._aggregation.sparkSession, f"{self._folder}/checkpoint"
-        usual = spark.conf.get(SHUFFLE_PARTITIONS)
-        spark.conf.set(SHUFFLE_PARTITIONS, partitions or usual)
+        own = STATE_CONF | ({SHUFFLE_PARTITIONS: partitions} if partitions else {})
+        usual = {name: spark.conf.get(name, None) for name in own}
         try:
+            for name, value in own.items():
+                spark.conf.set(name, value)
             return for_each_batch(self._aggregation, self._put, checkpoint, interval)
         finally:
-            spark.conf.set(SHUFFLE_PARTITIONS, usual)
+            for name, value in usual.items():
+                spark.conf.unset(name)
+                if value is not None:
+                    spark.conf.set(name, value)
 
     def catch_up(self, partitions: int | None = None) -> DataFrame:
         """Process everything that has arrived and return the table."""
@@ -45,13 +62,10 @@ class LiveTable:
 
     def read(self) -> DataFrame:
         """The table as of the last finished batch."""
-        return self._table(self._aggregation).read()
+        return self._table.read()
 
     def _put(self, changed: DataFrame) -> None:
-        self._table(changed).put(materialize(changed, "changes"))
-
-    def _table(self, rows: DataFrame) -> KeyedTable:
-        return KeyedTable(rows.sparkSession, f"{self._folder}/table", rows.schema, self._keys)
+        self._table.put(materialize(changed, "changes"))
 
 
 def live_job_run_health(
@@ -59,12 +73,13 @@ def live_job_run_health(
 ) -> LiveTable:
     """Each job run's span and final state, from a stream of slices in any order."""
     runs = timelines.job_run_health(timeline, jobs, settings)
-    return LiveTable(runs, timelines.JOB_RUN_KEY, folder)
+    return LiveTable(runs, timelines.JOB_RUN_KEY, run_range("run_id"), folder)
 
 
 def live_node_status(nodes: DataFrame, folder: str) -> LiveTable:
     """Node outcomes per job and quarter of an hour, from a stream of node facts."""
-    return LiveTable(health.node_status_windows(nodes), [*JOB_KEY, "window_start"], folder)
+    windows = health.node_status_windows(nodes)
+    return LiveTable(windows, [*JOB_KEY, "window_start"], QUARTER_OF_WINDOW, folder)
 
 
 def live_evidence_times(
@@ -76,4 +91,5 @@ def live_evidence_times(
     two times instead lets it appear, change or lapse without any row being deleted.
     """
     slices = timelines.task_slices(timeline, jobs, settings)
-    return LiveTable(timelines.evidence_times(slices, registry), TASK_KEY, folder)
+    times = timelines.evidence_times(slices, registry)
+    return LiveTable(times, TASK_KEY, run_range("job_run_id"), folder)

@@ -27,9 +27,14 @@ def test_build_sweep_and_ask(spark, tmp_path):
         return tuples(spark.read.parquet(str(tmp_path / answer)))
 
     assert sweep_and_ask("first") == [("COMPLETE", 4, "PENDING")]
+    assert tuples(spark.newSession().table("runledger.node_health"), "job_id") == [(1,)] * 4
     shutil.rmtree(folder(attempt(5), staging))
     assert sweep_and_ask("second") == [("COMPLETE", 4, "DELETED")]
 
+    assert main(["export", *places, "--to", str(tmp_path / "hold")]) == 0
+    inventory = spark.read.parquet(str(tmp_path / "hold/inventory.parquet"))
+    assert tuples(inventory, "node_rows", "intact_archives", "unresolved") == [(4, 1, 0)]
+
 
 def test_named_query_prints_its_rows(spark, small_dir, capsys):
     assert main(["query", "trip_stats", "--inputs", small_dir]) == 0

@@ -10,9 +10,9 @@ from runledger import Limits
 from runledger.errors import LedgerError
 from runledger.operators import backlog, cleanup, history
 from runledger.operators.staged import attempt_entries, staged_attempts, staged_pairs
-from runledger.plans.discovery import discover
+from runledger.plans.discovery import discover, list_runs
 from runledger.sources.snapshot import read_table
-from runledger.sources.staging import FolderStaging, stage_files
+from runledger.sources.staging import FolderStaging, Survey, stage_files
 from tests.builders import (
     NOW,
     SETTINGS,
@@ -33,7 +33,9 @@ def found(spark, runs, listing=(), registry=(), jobs=(job(),)):
     stored = [frame(spark, "capture_registry", registry)]
     stored += [frame(spark, name, []) for name in ("invocations", "node_results")]
     inputs = zip(("monitored_jobs", "job_runs", "staged_files"), (jobs, runs, listing))
-    return discover(*(frame(spark, name, rows) for name, rows in inputs), stored, SETTINGS)
+    monitored, records, entries = (frame(spark, name, rows) for name, rows in inputs)
+    listed = list_runs(monitored, records, SETTINGS)
+    return discover(monitored, listed, Survey(entries), stored, SETTINGS)
 
 
 def test_result_state_is_normalised(spark):
@@ -188,12 +190,13 @@ def test_folders_that_are_unsafe_to_delete(spark):
 def test_real_tree_shows_empty_files_empty_folders_and_links(spark, tmp_path):
     root = str(tmp_path)
     files = {"target/manifest.json": "", "target/run_results.json": "{}", "target/log": "unread"}
-    first = stage_files(root, tuple(attempt(1).values()), files)
+    first = stage_files(spark, root, tuple(attempt(1).values()), files)
     os.makedirs(folder(attempt(2), root))
     os.makedirs(f"{folder(attempt(3), root)}/target")
     os.symlink(f"{first}/target/log", f"{folder(attempt(3), root)}/target/manifest.json")
     staging, settings = FolderStaging(spark, root), replace(SETTINGS, staging_root=root)
-    listing = staging.files(staged_attempts(staging.listing(), settings), settings)
+    survey = staging.survey(frame(spark, "capture_registry", [attempt(1)]))
+    listing = staging.files(staged_attempts(survey.entries, settings), settings)
     assert tuples(listing, "content") == [(None,), (None,), (None,), (b"",), (b"{}",)]
     unread = {"manifest": None, "results": None}
     assert_same_rows(
@@ -208,6 +211,8 @@ def test_real_tree_shows_empty_files_empty_folders_and_links(spark, tmp_path):
 
 def test_tree_that_hides_attempts_is_refused(spark, tmp_path):
     os.symlink(tmp_path, tmp_path / "workspace_id=1")
-    for root in (tmp_path, tmp_path / "not-mounted"):
-        with pytest.raises(LedgerError, match="STAGING_DIRECTORY_READ_ERROR"):
-            FolderStaging(spark, str(root)).listing()
+    runs = frame(spark, "capture_registry", [attempt(1), attempt(2, job=2)])
+    faults = FolderStaging(spark, str(tmp_path)).survey(runs).faults
+    assert tuples(faults) == [(1, number, "STAGING_DIRECTORY_TYPE_INVALID") for number in (1, 2)]
+    with pytest.raises(LedgerError, match="STAGING_DIRECTORY_READ_ERROR"):
+        FolderStaging(spark, str(tmp_path / "not-mounted")).survey(runs)

@@ -3,8 +3,9 @@
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
-from runledger.operators import backlog, staged
+from runledger.operators import backlog, history, staged
 from runledger.queries import discovery, evidence, health, models, trends
 from runledger.session import materialize
 from runledger.sources.ledger import Ledger
@@ -51,7 +52,25 @@ def plan_of(capsys):
 )
 def test_nothing_meets_in_one_task_or_leaves_the_jvm(cluster, small_dir, plan_of, query):
     plan = plan_of(query(cluster, small_dir))
-    assert not re.search("Cartesian|NestedLoop|Broadcast|SinglePartition|Python", plan)
+    assert not re.search("Cartesian|NestedLoop|SinglePartition", plan)
+    # Key filters have a fixed largest size, and only refused documents are read again in Python.
+    assert all("filter_word" in join for join in re.findall("Broadcast.*Join.*", plan))
+    assert all("json_outline(CASE WHEN NOT" in call for call in re.findall("Python.*", plan))
+
+
+def test_the_longest_lookback_reaches_the_history_scan(cluster, small_dir, plan_of):
+    tables = Snapshot(cluster, small_dir)
+    jobs = tables["monitored_jobs"].withColumn("lookback_days", F.lit(70))
+    plan = plan_of(history.listed_runs(tables["job_runs"], jobs, tables.settings))
+    assert f"GreaterThanOrEqual(start_time,{tables.settings.now_millis - 70 * 86_400_000})" in plan
+
+
+def test_discovery_cuts_facts_at_their_scan_and_reads_history_no_more(cluster, small_dir, plan_of):
+    plan = plan_of(discovery.evidence_gaps(cluster, small_dir))
+    assert "job_runs.parquet" not in plan
+    for table in ("invocations", "node_results"):
+        steps = re.findall(r"\w*(?:Join|Exchange|Aggregate).*", plan.partition(f"/{table}.parq")[0])
+        assert re.match("BroadcastHashJoin.*filter_word", steps[-1])
 
 
 def test_finding_attempts_reads_no_content(cluster, small_dir, plan_of):
@@ -60,7 +79,7 @@ def test_finding_attempts_reads_no_content(cluster, small_dir, plan_of):
 
 def test_each_document_is_parsed_once_after_one_shuffle(cluster, small_dir, plan_of):
     plan = plan_of(evidence.node_facts(cluster, small_dir))
-    assert (plan.count("parseJson"), plan.count("Exchange")) == (2, 1)
+    assert (plan.count("parseJson(concat"), plan.count("Exchange")) == (2, 1)
 
 
 def test_each_archive_is_packed_once(cluster, small_dir, plan_of):

@@ -6,7 +6,8 @@ from inspect import getmembers, isfunction
 import pytest
 
 from runledger.queries import collector, discovery, evidence, health, models, sql, trends
-from tests.comparing import assert_same_rows, stated_rows
+from runledger.schemas import ATTEMPT_KEY
+from tests.comparing import assert_same_rows, rows_of, stated_rows
 
 STATED = {
     name: query
@@ -14,6 +15,16 @@ STATED = {
     for name, query in getmembers(module, isfunction)
     if query.__module__ == module.__name__ and files(sql).joinpath(f"{name}.sql").is_file()
 }
+# The sort keys of the queries that promise an order; a minus sign means descending.
+ORDERS = {
+    "captures_needing_action": ["-captured_at"],
+    "problem_nodes": ["-ingested_at", "unique_id"],
+    "compare_runs": ["review_id", "phase_order"],
+    "compare_nodes": ["review_id", "phase_order", "resource_type", "node_name"],
+    "status_histogram": ["-attempts"],
+    "latest_invocations": ["-generated_at"],
+    "cleanup_worklist": ATTEMPT_KEY,
+}
 
 
 @pytest.mark.parametrize("name", STATED)
@@ -21,3 +32,13 @@ def test_query_matches_its_statement(spark, data_dir, name):
     result, expected = STATED[name](spark, data_dir), stated_rows(data_dir, name)
     assert all(list(row) == result.columns for row in expected)
     assert_same_rows(result, expected)
+
+
+@pytest.mark.parametrize("name", ORDERS)
+def test_rows_come_in_the_promised_order(spark, data_dir, name):
+    rows = rows_of(STATED[name](spark, data_dir))
+    ordered = list(rows)
+    for key in reversed(ORDERS[name]):
+        column = key.lstrip("-")
+        ordered.sort(key=lambda row: (row[column] is not None, row[column]), reverse=column != key)
+    assert len(rows) > 2 and rows == ordered

@@ -1,19 +1,22 @@
 """Streams that are stopped, resumed and made to replay a batch end like the batch computation."""
 
+import re
 from datetime import timedelta
 
 from pyspark.sql import functions as F
 
 from runledger.operators import timelines
 from runledger.queries.collector import collector_for
+from runledger.queries.discovery import discovery_of
+from runledger.session import materialize
 from runledger.sources.snapshot import Snapshot
 from runledger.streaming import live_tables
-from runledger.streaming.collector import collect_arrived, collect_continuously
+from runledger.streaming.collector import StreamCollector
 from runledger.streaming.feeds import read_feed
 from tests import brute_force
-from tests.builders import NOW, SETTINGS, attempt, frame, job, registered, staged
+from tests.builders import NOW, SETTINGS, attempt, frame, job, registered, run, staged, task
 from tests.comparing import assert_same_rows, stated_rows, tuples
-from tests.test_sweep import collector, fleet
+from tests.test_sweep import collector
 
 
 def halves(rows):
@@ -69,31 +72,64 @@ def test_a_verdict_is_corrected_and_withdrawn(spark, tmp_path):
         assert tuples(timelines.late_evidence(live.catch_up(), SETTINGS), "verdict") == verdicts
 
 
+def test_state_is_narrow_and_in_rocksdb_and_a_hot_job_is_salted(spark, small_dir, tmp_path):
+    tables = Snapshot(spark, small_dir)
+    nodes = deliver(spark, tmp_path, "node_results", tables["node_results"])
+    query = live_tables.live_node_status(nodes, str(tmp_path)).start(partitions=2)
+    query.awaitTermination()
+    assert all(
+        "rocksdbPutCount" in state.customMetrics for state in query.lastProgress.stateOperators
+    )
+    state = spark.read.format("statestore").load(str(tmp_path / "checkpoint"), operatorId=1)
+    assert state.schema["key"].dataType.names == ["row_digest"]
+    assert "RocksDB" not in spark.conf.get("spark.sql.streaming.stateStore.providerClass")
+
+    slices = deliver(spark, tmp_path, "job_timeline", tables["job_timeline"])
+    monitored = timelines.job_slices(slices, tables["monitored_jobs"], SETTINGS)
+    assert re.search("Join LeftSemi.*salt", monitored._jdf.queryExecution().analyzed().toString())
+
+
 def test_streamed_collection_equals_one_sweep(spark, small_dir, tmp_path):
     tables = Snapshot(spark, small_dir)
-    jobs, history = tables["monitored_jobs"], tables["job_runs"]
-    checkpoint = tmp_path / "checkpoint"
-    for part in halves(history):
+    jobs = materialize(discovery_of(tables).sound_jobs())
+    for part in halves(tables["job_runs"]):
         sweeper = collector_for(tables, str(tmp_path / "ledger"))
         feed = deliver(spark, tmp_path, "job_runs", part)
-        collect_arrived(sweeper, jobs, history, feed, str(checkpoint))
-        forget_last_commit(checkpoint)
+        StreamCollector(sweeper, jobs, feed, str(tmp_path), lambda: NOW).catch_up()
+        forget_last_commit(tmp_path / "catch-up")
     swept = brute_force.sweep(small_dir, budgeted=False)
     for table, rows in zip(
         sweeper.ledger.records(), (swept.registry, swept.invocations, swept.nodes)
     ):
         assert_same_rows(table, rows)
+    arrived = tuples(sweeper.ledger.arrived_runs.read(), "run_id")
+    assert len(arrived) == len(set(arrived))
+
+
+def test_an_earlier_fault_keeps_blocking_and_a_retry_heals_without_new_records(spark, tmp_path):
+    files = staged(attempt(1)) + staged(attempt(3, job=2, run=21))
+    growing = [files[0] | {"length": 1}, *files[1:]]
+    jobs = frame(spark, "monitored_jobs", [job(1), job(2)])
+
+    def streamed(listing, *records):
+        feed = deliver(spark, tmp_path, "job_runs", frame(spark, "job_runs", list(records)))
+        sweeper = collector(spark, tmp_path / "ledger", listing)
+        return StreamCollector(sweeper, jobs, feed, str(tmp_path), lambda: NOW)
+
+    first = streamed(growing, run(task(1)), run(task(2, number=-1), run_id=20, job_id=2))
+    ledger, query = first.collector.ledger, first.start("1 second")
 
+    def states_after_sweeps(more):
+        target = ledger.summaries.read().count() + more
+        while ledger.summaries.read().count() < target:
+            assert not query.awaitTermination(1)
+        return tuples(ledger.registry.read(), "job_id", "capture_status", "staging_cleanup_status")
 
-def test_continuous_collection_cleans_after_each_batch(spark, tmp_path):
-    sweeper = collector(spark, tmp_path / "ledger", staged(attempt(1)))
-    jobs, runs = fleet(spark, 1)
-    feed = deliver(spark, tmp_path, "job_runs", runs)
-    checkpoint = str(tmp_path / "checkpoint")
-    query = collect_continuously(sweeper, jobs, feed, checkpoint, "1 second", clock=lambda: NOW)
     try:
-        query.processAllAvailable()
+        assert states_after_sweeps(1) == [(1, "RETRYABLE_ERROR", "PENDING")]
+        first.collector.staging._original = frame(spark, "staged_files", files)
+        assert states_after_sweeps(2) == [(1, "COMPLETE", "DELETED")]
     finally:
         query.stop()
-    states = tuples(sweeper.ledger.registry.read(), "capture_status", "staging_cleanup_status")
-    assert states == [("COMPLETE", "DELETED")]
+    streamed(files, run(task(3), run_id=21, job_id=2)).catch_up()
+    assert tuples(ledger.registry.read(), "job_id") == [(1,)]

@@ -8,6 +8,7 @@ from runledger.errors import LedgerError
 from runledger.operators.health import node_health
 from runledger.plans import recovery
 from runledger.plans.sweep import Collector, raise_unless_succeeded
+from runledger.queries import evidence
 from runledger.sources.ledger import Ledger
 from runledger.sources.tables import KeyedTable
 from tests.builders import (
@@ -45,7 +46,7 @@ def everything(ledger):
     return [rows_of(table) for table in (*ledger.records(), ledger.archives.read())]
 
 
-def test_sweep_routes_every_attempt_and_a_repeat_changes_nothing(spark, tmp_path):
+def test_sweep_routes_every_attempt_and_a_repeat_changes_nothing(spark, tmp_path, caplog):
     listing = [
         *staged(attempt(1)),
         *staged(attempt(2), results=b"{"),
@@ -62,6 +63,8 @@ def test_sweep_routes_every_attempt_and_a_repeat_changes_nothing(spark, tmp_path
     ]
     assert_same_rows(sweeper.staging.listing(), listing[2:])
     assert tuples(summary, "attempted", "captured", "cleaned", "failed") == [(4, 1, 2, 4)]
+    assert tuples(sweeper.ledger.summaries.read(), "failed", "swept_at") == [(4, SETTINGS.now)]
+    assert "SWEEP_INCOMPLETE: ARTIFACT_JSON_INVALID," in caplog.text
     assert tuples(spark.table("node_health"), "node_name") == [("a",)]
     with pytest.raises(LedgerError, match="ARTIFACT_JSON_INVALID.*STAGING_CLEANUP_TYPE_INVALID"):
         raise_unless_succeeded(summary, jobs)
@@ -121,6 +124,46 @@ def test_drain_commits_sweep_by_sweep_and_ends_despite_a_permanent_error(spark,
     assert statuses == [(1, "RETRYABLE_ERROR"), (2, "COMPLETE")]
 
 
+def test_a_stopped_drain_resumes_with_what_is_left(spark, tmp_path, monkeypatch):
+    listing, inputs = staged(attempt(1)) + staged(attempt(2)), fleet(
+        spark, 1, 2, max_task_runs_per_sweep=1
+    )
+    stopped = collector(spark, tmp_path, listing)
+    merge = stopped.ledger.registry.merge
+
+    def merge_and_stop(*arguments):
+        merge(*arguments)
+        raise OSError("the process was lost")
+
+    monkeypatch.setattr(stopped.ledger.registry, "merge", merge_and_stop)
+    with pytest.raises(OSError):
+        stopped.drain(*inputs, sweeps_per_commit=1)
+    resumed = collector(spark, tmp_path, listing)
+    assert tuples(resumed.drain(*inputs), "task_run_id", "sweep_number") == [(2, 1)]
+    assert tuples(resumed.ledger.registry.read(), *STATE) == [
+        (number, "COMPLETE", None, "DELETED") for number in (1, 2)
+    ]
+    assert [len(rows) for rows in everything(resumed.ledger)] == [2, 2, 2, 2]
+
+
+def test_hash_collisions_query_finds_a_planted_change(spark, tmp_path):
+    changed = registered(attempt(1), "COMPLETE", archive_sha256="0" * 64, invocation_id="first")
+    snapshot = {
+        "monitored_jobs": [job()],
+        "job_runs": [run(task(1), task(2))],
+        "staged_files": staged(attempt(1)) + staged(attempt(2)),
+        "capture_registry": [changed, registered(attempt(2), "RETRYABLE_ERROR")],
+        "invocations": [],
+        "node_results": [],
+    }
+    for name, rows in snapshot.items():
+        frame(spark, name, rows).write.parquet(f"{tmp_path}/{name}.parquet")
+    found = evidence.hash_collisions(spark, str(tmp_path))
+    assert tuples(found, "task_run_id", "stored_sha256", "error_code") == [
+        (1, "0" * 64, "ARCHIVE_HASH_COLLISION")
+    ]
+
+
 def test_repairs_take_effect_once(spark, tmp_path):
     newer = results_file(metadata=metadata("next"), results=[result("a"), result("b")])
     sweeper = collector(spark, tmp_path, staged(attempt(1)) + staged(attempt(2), results=newer))

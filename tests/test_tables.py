@@ -1,5 +1,6 @@
 """Atomic writes, merges and the registry's guard."""
 
+import shutil
 from itertools import product
 from pathlib import Path
 from urllib.parse import urlparse
@@ -14,7 +15,7 @@ from runledger.operators import merge
 from runledger.operators.merge import merged_rows, moves_forward
 from runledger.session import discarding_intermediates, materialize, together
 from runledger.sources import tables
-from runledger.sources.tables import KeyedTable
+from runledger.sources.tables import KeyedTable, Table
 from tests.builders import attempt, frame, registered
 from tests.comparing import tuples
 
@@ -63,12 +64,47 @@ def test_failed_and_unfinished_writes_stay_invisible(spark, table):
     assert tuples(table.read(), "id", "name") == [(1, "a"), (2, "b")]
 
 
-def test_compaction_keeps_the_rows(spark, table, monkeypatch):
-    monkeypatch.setattr(tables, "COMPACTION_BYTES", 0)
-    for row in [(1, "a"), (1, "b"), (2, "b"), (1, "c")]:
-        table.merge(frame(spark, SCHEMA, [row]))
-    assert tuples(table.read(), "id", "name") == [(1, "c"), (2, "b")]
-    assert table.superseded() == [f"{table.folder}/000000000{n}-increment" for n in (1, 2)]
+def test_a_hundred_writes_leave_few_live_folders_and_the_rest_can_go(spark, tmp_path):
+    log = Table(spark, str(tmp_path), "id long")
+    for number in range(100):
+        log.append(spark.range(number, number + 1, numPartitions=1))
+        assert len(log.live_folders()) <= tables.MAX_FOLDERS + 1
+    assert len(log.superseded()) >= 90
+    for folder in log.superseded():
+        shutil.rmtree(folder)
+    assert tuples(log.read()) == [(number,) for number in range(100)]
+
+
+def test_changes_to_a_ranged_copy_match_a_dictionary(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(tables, "MAX_FOLDERS", 3)
+    expected = {key: "origin" for key in range(0, 40, 3)}
+    frame(spark, SCHEMA, list(expected.items())).write.parquet(f"{tmp_path}/origin")
+    table = KeyedTable(spark, f"{tmp_path}/copy", SCHEMA, ["id"], f"{tmp_path}/origin", "id DIV 10")
+    changes = [[1], [2, 11], [4], [5], [5, 12], [1, 50], [50], [13, 22], [39, 7]]
+    for step, keys in enumerate(changes):
+        expected |= dict.fromkeys(keys, f"step {step}")
+        change = table.put if step % 2 else table.merge
+        change(frame(spark, SCHEMA, [(key, f"step {step}") for key in keys]))
+        for folder in table.superseded():
+            shutil.rmtree(folder)
+        assert tuples(table.read(), "id", "name") == sorted(expected.items())
+    assert tuples(spark.sql(table.sql())) == tuples(table.read())
+    assert tuples(table.read([2]), "id") == [(21,), (22,), (24,), (27,)]
+    table.compact()
+    shutil.rmtree(f"{tmp_path}/origin")
+    assert tuples(table.read(), "id", "name") == sorted(expected.items())
+
+
+def test_a_merge_skips_other_ranges_and_leaves_older_folders_in_place(spark, tmp_path):
+    table = KeyedTable(spark, str(tmp_path), SCHEMA, ["id"], range_of="id DIV 10")
+    table.replace(frame(spark, SCHEMA, [(1, "old"), (11, "elsewhere")]))
+    own, other = table.live_folders()
+    for file in Path(other).glob("*.parquet"):
+        file.write_bytes(b"made-up damage that fails any read")
+    for name in ("new", "newer"):
+        table.merge(frame(spark, SCHEMA, [(2, name)]))
+    assert tuples(table.read([0]), "id", "name") == [(1, "old"), (2, "newer")]
+    assert own in table.live_folders() and len(table.live_folders()) == 3
 
 
 def test_new_keys_are_written_once_and_read_without_a_join(spark, table, capsys):
@@ -79,9 +115,16 @@ def test_new_keys_are_written_once_and_read_without_a_join(spark, table, capsys)
     assert "Join" not in capsys.readouterr().out
 
 
-@pytest.mark.parametrize("broadcast_keys", [0, 100])
-def test_merge_with_and_without_broadcast_keys(spark, table, monkeypatch, broadcast_keys):
-    monkeypatch.setattr(merge, "MAX_BROADCAST_KEYS", broadcast_keys)
+@pytest.mark.parametrize("words, passing", [(1, 20_000), (100_000, 1000)])
+def test_key_filter_is_bounded_and_loses_no_wanted_row(spark, monkeypatch, words, passing):
+    monkeypatch.setattr(merge, "FILTER_WORDS", words)
+    narrowed = merge.key_filter(spark.range(1000), ["id"])(spark.range(20_000))
+    assert tuples(narrowed.selectExpr("count_if(id < 1000)", "count(*)")) == [(1000, passing)]
+
+
+@pytest.mark.parametrize("words", [1, 100])
+def test_merge_casts_its_keys_whatever_the_filters_size(spark, table, monkeypatch, words):
+    monkeypatch.setattr(merge, "FILTER_WORDS", words)
     table.replace(frame(spark, SCHEMA, [(1, "a"), (2, "b")]))
     table.merge(frame(spark, SCHEMA.replace("id int", "id bigint"), [(2, "c"), (3, "d")]))
     assert tuples(table.read(), "id", "name") == [(1, "a"), (2, "c"), (3, "d")]
