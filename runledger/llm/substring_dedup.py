@@ -97,7 +97,8 @@ def _source_blocks(corpus: DataFrame, window: int, block_windows: int) -> DataFr
     sources = index.select("key", "doc_id", source.alias("source_id"), block.alias("block"))
     # With the null tests that later joins would add, both readers of this result share its shuffle.
     complete = "doc_id IS NOT NULL AND source_id IS NOT NULL AND block IS NOT NULL"
-    return sources.where("key IS NULL OR source_id < doc_id").where(complete).drop("key").distinct()
+    earlier = sources.where("key IS NULL OR source_id < doc_id").where(complete).drop("key")
+    return earlier.repartition("doc_id").distinct()
 
 
 def _in_order(rows: DataFrame) -> DataFrame:
