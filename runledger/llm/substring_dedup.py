@@ -149,7 +149,8 @@ def _anchor_stretches(batches: Batches, window: int) -> Iterator[pa.RecordBatch]
             }
             return pa.record_batch(columns)
 
-        starts, stops = _runs_where(usable, rows, least)
+        # A stretch also ends where its minimizer leaves the window, even if an equal one follows.
+        starts, stops = _runs_where(usable, rows, least, offsets_of(anchors == least)[:-1])
         keys = pd.Index(least[starts])
         first, repeated = ~keys.duplicated(), keys.duplicated(keep=False)
         yield stretches(starts[first], stops[first], pa.array(keys[first]))

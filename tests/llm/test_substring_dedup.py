@@ -45,6 +45,12 @@ def test_spliced_hot_periodic_odd_and_very_long_texts(scattered):
     assert_matches_all_windows(scattered, list(enumerate(texts)), 20, 128)
 
 
+def test_short_periodic_texts_that_repeat_only_themselves(spark):
+    shapes = [(period, size) for period in range(1, 25) for size in (19, 20, 21, 25, 44)]
+    texts = [" ".join((prose(key, period).split() * 44)[:size]) for key, (period, size) in enumerate(shapes)]
+    assert_matches_all_windows(spark, list(enumerate(texts)), 20, 128)
+
+
 def test_a_repeat_across_a_factor_boundary_is_found(spark):
     docs = documents(spark, [(1, "a b c d"), (2, "c d e"), (3, "a b c d e z")])
     assert tuples(remove_repeats(docs, 3).where("doc_id = 3"), "text", "spans") == [
