@@ -4,6 +4,9 @@ A vector is described by its nearest pivots, nearest first, and is posted to the
 the first few. Two vectors of one list are candidates if their descriptions share enough pivots,
 and a candidate is linked if its exact cosine reaches the threshold. A pair belongs to one list
 only, so links are counted in place and never shuffled. Long lists are cut into tiles.
+
+Vectors within half the link angle of one pivot are all linked to each other, by the triangle
+inequality. A large group of near copies forms such a core, whose pairs are counted and never visited.
 """
 
 import math
@@ -15,7 +18,7 @@ from itertools import batched, pairwise
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from runledger.llm.batches import Batches, offsets_of, whole_groups
@@ -29,6 +32,7 @@ THRESHOLD = 0.93
 _LIST = ["label", "size", "pivot"]
 _TILE = [*_LIST, "low_block", "high_block"]
 _SLAB = 256
+_NO_CORE = -1
 
 
 @dataclass(frozen=True)
@@ -39,6 +43,7 @@ class Index:
     ``max_pivots``, drawn from a sample of twice as many rows. A vector is described by its
     ``described_by`` nearest pivots and posted to the lists of the ``posted_to`` nearest. Candidates
     share ``min_shared`` pivots. A task holds two blocks of about ``block_rows`` of a list at once.
+    A core has at least ``min_core`` different vectors.
     """
 
     pivots_per_root: float = 4.0
@@ -47,6 +52,7 @@ class Index:
     posted_to: int = 8
     min_shared: int = 4
     block_rows: int = 2048
+    min_core: int = 64
 
 
 def near_duplicates(
@@ -62,16 +68,20 @@ def near_duplicates(
     zero or holds a null or non-finite value. Rows that share an id count once, as the least of them.
     Rows without an id give one unlinked row.
     """
-    rows = _one_row_per_id(embeddings)
+    if not 0 < threshold <= 1:
+        raise ValueError("threshold must be above 0 and at most 1")
+    rows = materialize(_one_row_per_id(embeddings), "embeddings")
     distinct = rows.dropna().groupBy("label", "vector")
     distinct = distinct.agg(F.min("vec_id").alias("node"), F.count("*").alias("copies"))
     distinct = materialize(distinct, "vectors")
 
     pivots = _choose_pivots(distinct, threshold, index)
-    tiles = _tiles(_postings(distinct, pivots, index), index.block_rows)
+    described = _with_cores(_described(distinct, pivots, threshold, index), index.min_core)
+    tiles = _tiles(described, index).repartition(*_TILE).sortWithinPartitions(*_TILE, "block", "node")
     verify = partial(_link_tiles, threshold=threshold, index=index)
-    links = tiles.repartition(*_TILE).sortWithinPartitions(*_TILE, "block", "node")
-    links = materialize(links.mapInArrow(verify, "node long, root long, links long"), "links")
+    verified = tiles.mapInArrow(verify, "node long, root long, links long")
+    implied = described.where("core >= 0").selectExpr("node", "core_root", "core_copies - copies")
+    links = materialize(verified.union(implied), "links")
 
     roots = components(links.where("root < node").drop("links"))
     degrees = links.groupBy("node").agg(F.sum("links").alias("links"))
@@ -128,7 +138,7 @@ def _unit_rows(vectors: pa.ListArray, width: int | None = None) -> np.ndarray:
 
 
 def _choose_pivots(distinct: DataFrame, threshold: float, index: Index) -> np.ndarray:
-    """Sampled vectors that lie twice the link angle apart.
+    """Sampled vectors twice the link angle apart, each moved to the mean of its near copies.
 
     Without that, a large group of near copies would hold many pivots, and noise would decide which
     of them its members are nearest to.
@@ -136,44 +146,78 @@ def _choose_pivots(distinct: DataFrame, threshold: float, index: Index) -> np.nd
     wanted = min(math.ceil(index.pivots_per_root * math.sqrt(distinct.count())), index.max_pivots)
     sample = bounded_sample(distinct, 2 * wanted + 16, "node").select("vector").toArrow()
     candidates = _unit_rows(sample["vector"].combine_chunks())
+    seeds, sums = np.zeros((2, wanted, candidates.shape[1]), np.float32)
     kept = 0
-    for candidate in candidates:
-        if kept < wanted and (candidates[:kept] @ candidate < 2 * threshold**2 - 1).all():
-            candidates[kept] = candidate
+    for candidate in candidates.astype(np.float32):
+        cosines = seeds[:kept] @ candidate
+        sums[np.flatnonzero(cosines >= threshold)] += candidate
+        if kept < wanted and (cosines < 2 * threshold**2 - 1).all():
+            seeds[kept] = sums[kept] = candidate
             kept += 1
-    return candidates[:kept].astype(np.float32)
+    return sums[:kept] / np.linalg.norm(sums[:kept], axis=1, keepdims=True)
 
 
-def _postings(distinct: DataFrame, pivots: np.ndarray, index: Index) -> DataFrame:
+def _described(distinct: DataFrame, pivots: np.ndarray, threshold: float, index: Index) -> DataFrame:
+    """Add the nearest ``pivots``, and the first as ``core`` if it is within half the link angle."""
     shared = distinct.sparkSession.sparkContext.broadcast(pivots)
     length = min(index.described_by, len(pivots))
+    # The margin is far above the error of single precision.
+    core_cosine = math.sqrt((1 + threshold) / 2) + 1e-4
 
     def nearest_pivots(vectors: pa.Array) -> pa.Array:
-        ranked = np.empty((len(vectors), length), np.int32)
+        ranked, best = np.empty((len(vectors), length), np.int32), np.empty(len(vectors))
         for start in range(0, len(vectors), _SLAB):
-            rows = _unit_rows(vectors[start : start + _SLAB], shared.value.shape[1])
-            distances = -rows.astype(np.float32) @ shared.value.T
-            nearest = np.argpartition(distances, length - 1)[:, :length]
-            order = np.argsort(np.take_along_axis(distances, nearest, 1))
-            ranked[start : start + _SLAB] = np.take_along_axis(nearest, order, 1)
-        return pa.ListArray.from_arrays(offsets_of([length] * len(vectors)), ranked.ravel())
-
-    described = distinct.withColumn("pivots", F.arrow_udf(nearest_pivots, "array<int>")("vector"))
-    return materialize(described, "permutations").withColumns(
-        {"size": F.size("vector"), "pivot": F.explode(F.slice("pivots", 1, index.posted_to))}
+            slab = slice(start, start + _SLAB)
+            rows = _unit_rows(vectors[slab], shared.value.shape[1])
+            cosines = rows.astype(np.float32) @ shared.value.T
+            nearest = np.argpartition(-cosines, length - 1)[:, :length]
+            order = np.argsort(-np.take_along_axis(cosines, nearest, 1))
+            ranked[slab], best[slab] = np.take_along_axis(nearest, order, 1), cosines.max(axis=1)
+        lists = pa.ListArray.from_arrays(offsets_of([length] * len(vectors)), ranked.ravel())
+        cores = np.where(best >= core_cosine, ranked[:, 0], _NO_CORE)
+        return pa.StructArray.from_arrays([lists, cores], ["pivots", "core"])
+
+    nearest = F.arrow_udf(nearest_pivots, "pivots array<int>, core int")("vector")
+    described = distinct.withColumns({"size": F.size("vector"), "nearest": nearest})
+    return materialize(described.select(*distinct.columns, "size", "nearest.*"), "permutations")
+
+
+def _with_cores(described: DataFrame, min_core: int) -> DataFrame:
+    """Keep ``core`` where it is large enough, and add its smallest id and its number of rows."""
+    key = ["label", "size", "core"]
+    cores = described.where("core >= 0").groupBy(key)
+    cores = cores.agg(
+        F.count("*").alias("members"),
+        F.min("node").alias("core_root"),
+        F.sum("copies").alias("core_copies"),
     )
+    cores = materialize(cores.where(F.col("members") >= min_core).drop("members"), "cores")
+    near = described.where("core >= 0").join(cores, key, "left")
+    near = near.withColumn("core", F.nvl2("core_root", "core", F.lit(_NO_CORE)))
+    return near.unionByName(described.where("core < 0"), allowMissingColumns=True)
+
 
+def _tiles(described: DataFrame, index: Index) -> DataFrame:
+    """Each posting in every pair of blocks of its list that includes its own block.
 
-def _tiles(postings: DataFrame, block_rows: int) -> DataFrame:
-    """Each posting in every pair of blocks of its list that includes its own block."""
-    sizes = postings.groupBy(_LIST).agg(F.ceil(F.count("*") / block_rows).alias("blocks"))
-    long_lists = materialize(sizes.where("blocks > 1"), "long-lists")
-    blocks = F.coalesce("blocks", F.lit(1))
-    placed = postings.join(long_lists, _LIST, "left").withColumns(
-        {"block": F.pmod(F.xxhash64("node"), blocks), "other": F.explode(F.sequence(F.lit(0), blocks - 1))}
+    A core has blocks of its own, and these are paired with all blocks but each other.
+    """
+    postings = described.withColumn("pivot", F.explode(F.slice("pivots", 1, index.posted_to)))
+    own = F.ceil(F.count("*") / index.block_rows).alias("own")
+    of_list = Window.partitionBy(_LIST)
+    layout = postings.groupBy(*_LIST, "core").agg(own)
+    layout = layout.withColumns(
+        {"blocks": F.sum("own").over(of_list), "stop": F.sum("own").over(of_list.orderBy("core"))}
+    )
+    layout = materialize(layout.where("blocks > 1"), "long-lists")
+    others = """if(core < 0, sequence(0, blocks - 1),
+        transform(slice(sequence(0, blocks - own), 1, blocks - own), step -> (stop + step) % blocks))"""
+    placed = postings.join(layout, [*_LIST, "core"], "left").fillna(1, ["own", "blocks", "stop"])
+    placed = placed.withColumns(
+        {"block": F.expr("stop - 1 - pmod(xxhash64(node), own)"), "other": F.explode(F.expr(others))}
     )
-    tile = {"low_block": F.least("block", "other"), "high_block": F.greatest("block", "other")}
-    return placed.withColumns(tile).drop("blocks", "other")
+    tile = F.least("block", "other").alias("low_block"), F.greatest("block", "other").alias("high_block")
+    return placed.select(*_LIST, *tile, "block", "node", "copies", "pivots", "vector")
 
 
 def _link_tiles(batches: Batches, threshold: float, index: Index) -> Iterator[pa.RecordBatch]:

@@ -6,7 +6,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from runledger.llm import queries
+from runledger.llm import embedding_dedup, queries
 from runledger.llm.embedding_dedup import Index, measure_recall, near_duplicates
 from tests.comparing import tuples
 from tests.llm import corpus
@@ -44,17 +44,31 @@ def test_recall_at_the_threshold_and_no_link_below_it(spark):
     assert measure_recall(frame, result.withColumn("n_links", F.lit(0))) == 0
 
 
-def test_a_hot_group_is_tiled_and_each_link_counted_once(scattered):
+@pytest.mark.parametrize("min_core", [2, 1000])
+def test_a_hot_group_is_tiled_and_each_link_counted_once(scattered, min_core):
     draw = np.random.default_rng(1)
     vectors = list(draw.normal(size=(150, 32)))
     vectors += [at_cosine(draw, vectors[0], 0.995) for _ in range(70)] + [vectors[0]] * 30
     for _ in range(15):
         vectors.append(at_cosine(draw, vectors[-1], 0.98))
     rows = [(-key, vector.tolist(), int(key % 7 == 0)) for key, vector in enumerate(vectors)]
-    result = near_duplicates(scattered.createDataFrame(rows, SCHEMA), index=Index(block_rows=16))
+    index = Index(block_rows=16, min_core=min_core)
+    result = near_duplicates(scattered.createDataFrame(rows, SCHEMA), index=index)
     assert tuples(result) == all_pairs(rows)
 
 
+def test_the_pairs_of_a_huge_group_of_near_copies_are_never_visited(spark, monkeypatch):
+    def refuse(*_):
+        raise AssertionError("a pair was compared")
+
+    monkeypatch.setattr(embedding_dedup, "_cosines", refuse)
+    vector = "transform(sequence(1, 16), axis -> axis + pmod(xxhash64(id, axis), 1000) / 1000)"
+    frame = spark.range(60_000).selectExpr("id AS vec_id", f"{vector} AS embedding", "1 AS label")
+    assert tuples(near_duplicates(frame).groupBy("n_links", "component_id").count()) == [
+        (59_999, 0, 60_000)
+    ]
+
+
 def test_unusable_vectors_labels_and_ids(spark):
     unusable = [None, [], [0.0, 0.0], [1.0, None], [1.0, math.nan], [-math.inf, 1.0]]
     rows = [(key, vector, 1) for key, vector in enumerate(unusable * 2, 10)]
