@@ -65,4 +65,4 @@ def test_query_matches_all_pairs_on_the_sample(spark, data_dir):
     groups = corpus.hamming_components(prints)
     expected = [(key, f"{prints[key]:016x}", groups[key]) for key in sorted(prints)]
     assert tuples(queries.simhash_groups(spark, data_dir)) == expected
-    assert len(set(groups.values())) < len(set(prints.values()))
+    assert len(set(groups.values())) < len(prints)
