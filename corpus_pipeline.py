@@ -11,11 +11,11 @@ from pyspark.sql import functions as F
 from runledger.llm import packing, pii, quality_rules, simhash, substring_dedup
 from runledger.llm.frames import configure_corpus, valid_text
 from runledger.llm.queries import pseudonym_secret, read_corpus, token_pieces
-from runledger.session import materialize
+from runledger.session import discarding_intermediates, scratch_folder
 
 
 def drop_low_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop what the quality rules reject, null and empty texts included. Repeated rows fare alike."""
+    """Drop what the quality rules reject, null and empty texts included, row by row."""
     return quality_rules.keep_passing(docs)
 
 
@@ -69,7 +69,10 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the stages to the ``documents`` of a folder, storing each result in shared scratch."""
     docs = read_corpus(spark, sf_dir)
     for name, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir), name)
+        folder = scratch_folder(spark, name)
+        with discarding_intermediates(spark):
+            stage(spark, docs, sf_dir).write.parquet(folder)
+        docs = spark.read.parquet(folder)
     return docs
 
 
