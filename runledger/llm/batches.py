@@ -6,6 +6,7 @@ from itertools import pairwise
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import xxhash
 from pyspark.sql import SparkSession
 
 from runledger.session import ship_with_tasks
@@ -14,7 +15,7 @@ ship_with_tasks(__name__)
 
 Batches = Iterable[pa.RecordBatch]
 SLICE_BYTES = 5 << 20
-MEMO_BYTES = 64 << 20
+MEMO_BYTES, MEMO_SLOTS = 64 << 20, 1 << 22
 
 
 def offsets_of(sizes: np.ndarray) -> np.ndarray:
@@ -41,6 +42,12 @@ def byte_ranges(strings: pa.Array, size: int) -> Iterator[tuple[int, int]]:
     return pairwise(run_bounds(offsets_of(sizes)[:-1] // size).tolist())
 
 
+def string_hashes(strings: pa.Array) -> np.ndarray:
+    """A 64-bit hash of each string."""
+    raw = strings.cast(pa.large_binary()).to_numpy(zero_copy_only=False)
+    return np.fromiter(map(xxhash.xxh3_64_intdigest, raw), np.uint64, len(raw))
+
+
 def text_slices(batches: Batches) -> Iterator[pa.RecordBatch]:
     """The same rows in batches that hold a few megabytes of ``text`` and are never empty."""
     for batch in batches:
@@ -90,12 +97,14 @@ class Words:
 class WordMemo:
     """Tokenises texts word by word, and remembers words so that most are tokenised only once.
 
-    When it is full it takes no more words; the frequent ones have arrived by then.
+    A word's hash leads to a row, which counts only if it holds that very word. When the memo is
+    full it takes no more words; the frequent ones have arrived by then.
     """
 
     def __init__(self, tokenise: Callable[[pa.Array], pa.ListArray]) -> None:
         self.tokenise = tokenise
-        self.known = pa.schema({"word": pa.string(), "ids": pa.list_(pa.int32())}).empty_table()
+        self.known = pa.table({"word": [""], "ids": pa.array([[]], pa.list_(pa.int32()))})
+        self.rows = np.zeros(MEMO_SLOTS, np.int32)
 
     def encode(self, vocabulary: pa.Array, codes: np.ndarray, offsets: np.ndarray) -> pa.ListArray:
         """The token ids of texts that are given as in ``Words``."""
@@ -103,18 +112,19 @@ class WordMemo:
         return pa.ListArray.from_arrays(per_word.offsets.take(offsets), per_word.values)
 
     def _look_up(self, vocabulary: pa.Array) -> pa.ListArray:
-        places = pc.index_in(self.known["word"], value_set=vocabulary)
-        parts = self.known["ids"].filter(places.is_valid()).chunks
-        found = places.drop_null().to_numpy()
-        missing = np.delete(np.arange(len(vocabulary)), found)
-        new_words = vocabulary.take(missing)
+        slots = string_hashes(vocabulary) % len(self.rows)
+        guesses = self.known.take(self.rows[slots])
+        missing = np.flatnonzero(pc.not_equal(guesses["word"], vocabulary))
+        new_words, parts = vocabulary.take(missing), guesses["ids"].chunks
         for start, stop in byte_ranges(new_words, 1 << 18):
             parts.append(self.tokenise(new_words[start:stop]))
             if self.known.nbytes < MEMO_BYTES:
+                self.rows[slots[missing[start:stop]]] = len(self.known) + np.arange(stop - start)
                 learnt = pa.table([new_words[start:stop], parts[-1]], self.known.schema)
                 self.known = pa.concat_tables([self.known, learnt])
-        ids = pa.chunked_array(parts, self.known["ids"].type).combine_chunks()
-        return ids.take(np.argsort(np.concatenate([found, missing])))
+        places = np.arange(len(vocabulary))
+        places[missing] = len(vocabulary) + np.arange(len(missing))
+        return pa.chunked_array(parts, self.known["ids"].type).combine_chunks().take(places)
 
 
 def per_worker[T](spark: SparkSession, build: Callable[[], T]) -> Callable[[], T]:

@@ -10,7 +10,6 @@ too much of its slot empty first gives up a piece that fills a smaller slot exac
 
 from collections.abc import Callable, Iterator
 from functools import partial
-from itertools import batched
 from pathlib import Path
 
 import numpy as np
@@ -18,9 +17,9 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
+from tokenizers import Tokenizer, normalizers
 
-from runledger.llm.batches import Batches, WordMemo, Words, offsets_of, per_worker, text_slices
+from runledger.llm.batches import Batches, WordMemo, Words, per_worker, text_slices
 from runledger.llm.frames import texts
 from runledger.session import materialize, ship_with_tasks
 
@@ -29,13 +28,15 @@ ship_with_tasks(__name__)
 Encoder = Callable[[pa.Array], pa.ListArray]
 CAPACITY = 4096
 SLACK = 0.02
-SHARDS = 1024
+MIN_SHARDS, SHARD_PIECES = 1024, 50_000
 ID_BYTES = 4
 _SHORTEST_CUT = 16
-_PUNCTUATION = ".,;:!?#$%&*"
+_LATIN, _PUNCTUATION = "A-Za-zÀ-ÖØ-öø-ÿ", ".,;:!?#$%&*"
 _PROBE = " A of  the\tÉTÉ.\n\nIn,\x0bc\x0c1\r2 " + " ".join(f"Word{mark}" for mark in _PUNCTUATION)
 _PIECE = pa.schema(
-    {name: pa.int64() for name in ("doc_id", "start", "length", "doc_tokens")} | {"ids": pa.binary()}
+    {
+        name: pa.int64() for name in ("doc_id", "start", "length", "doc_tokens")
+    } | {"ids": pa.binary()}
 )
 
 
@@ -83,16 +84,20 @@ def cut_documents(
     return texts(docs).mapInArrow(cut_all, schema)
 
 
-def place_pieces(pieces: DataFrame, capacity: int = CAPACITY, shards: int = SHARDS) -> DataFrame:
+def place_pieces(
+    pieces: DataFrame, capacity: int = CAPACITY, shards: int | None = None
+) -> DataFrame:
     """Add ``sequence_id`` and ``offset``, both gapless from 0, to the rows of ``cut_documents``.
 
-    Each class is dealt over ``shards`` by a hash, and a shard ranks its pieces alone after the
-    counts of those before it, so a hot class is no hot task. A class ends in one unfinished
-    sequence at most; these few are joined, fullest first. The result does not depend on how the
-    input is partitioned, and equal rows get separate places.
+    Each class is dealt by a hash over ``shards``, by default more for more pieces, and a shard
+    ranks its pieces alone after the counts of those before it, so a hot class is no hot task. A
+    class ends in one unfinished sequence at most; these few are joined, fullest first. The result
+    does not depend on how the input is partitioned, and equal rows get separate places.
     """
     columns = pieces.columns
-    dealt = materialize(pieces, "pieces").withColumns(
+    pieces = materialize(pieces, "pieces")
+    shards = shards or max(MIN_SHARDS, pieces.count() // SHARD_PIECES)
+    dealt = pieces.withColumns(
         {
             "class": F.expr(f"{capacity} DIV length"),
             "shard": F.pmod(F.xxhash64("doc_id", "start", "doc_tokens"), F.lit(shards)),
@@ -178,10 +183,11 @@ def _encoder(tokenizer: Tokenizer) -> Encoder:
     tokenizer.no_truncation()
     tokenizer.no_padding()
     whole = partial(_tokenise_texts, tokenizer)
-    by_word = _word_by_word(partial(_tokenise_words, tokenizer))
-    by_stem = _word_by_word(lambda words: by_word(_folded(words)))
-    probe = pa.array([_PROBE])
-    return next(encode for encode in (by_stem, by_word, whole) if encode(probe) == whole(probe))
+    stems = _word_by_word(partial(_tokenise_stems, tokenizer))
+    ways = _word_by_word(lambda words: stems(_folded(words))), _word_by_word(whole), whole
+    added = (token.content for token in tokenizer.get_added_tokens_decoder().values())
+    probe = pa.array([_PROBE, *added])
+    return next(encode for encode in ways if encode(probe) == whole(probe))
 
 
 def _word_by_word(tokenise: Encoder) -> Encoder:
@@ -197,17 +203,21 @@ def _word_by_word(tokenise: Encoder) -> Encoder:
 def _folded(words: pa.Array) -> pa.Array:
     """Plain Latin words in lower case and apart from their closing punctuation; others as given."""
     folded = pc.replace_substring_regex(pc.utf8_lower(words), f"[{_PUNCTUATION}]+$", r" \0")
-    is_plain = pc.match_substring_regex(words, f"^[A-Za-zÀ-ÖØ-öø-ÿ]+[{_PUNCTUATION}]*$")
+    is_plain = pc.match_substring_regex(words, f"^[{_LATIN}]+[{_PUNCTUATION}]*$")
     return pc.if_else(is_plain, folded, words)
 
 
-def _tokenise_words(tokenizer: Tokenizer, words: pa.Array) -> pa.ListArray:
-    ids, sizes = [], []
-    for some in batched(words.to_pylist(), 128):
-        encoded = tokenizer.encode(list(some), is_pretokenized=True, add_special_tokens=False)
-        ids += encoded.ids
-        sizes += np.bincount(np.array(encoded.word_ids, int), minlength=len(some)).tolist()
-    return pa.ListArray.from_arrays(offsets_of(sizes), pa.array(ids, pa.int32()))
+def _tokenise_stems(tokenizer: Tokenizer, words: pa.Array) -> pa.ListArray:
+    """A stem needs no normalising or splitting, so it goes straight to a byte-level model."""
+    merge, as_bytes = tokenizer.model.tokenize, normalizers.ByteLevel().normalize_str
+    is_stem = pc.match_substring_regex(words, f"^[{_LATIN}]+$").to_pylist()
+    ids = [
+        [token.id for token in merge(word if word.isascii() else as_bytes(word))]
+        if stem
+        else tokenizer.encode(word, add_special_tokens=False).ids
+        for word, stem in zip(words.to_pylist(), is_stem)
+    ]
+    return pa.array(ids, pa.list_(pa.int32()))
 
 
 def _tokenise_texts(tokenizer: Tokenizer, column: pa.Array) -> pa.ListArray:
