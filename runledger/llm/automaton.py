@@ -52,7 +52,7 @@ class LexiconAutomaton:
         self._forget()
 
     def match(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """Per word, the number of its nearest term (the first on a tie; -1 for none) and the edits."""
+        """Per word, its nearest term's number (the first on a tie; -1 for none) and the edits."""
         if self.moves.size > _TABLE_CELLS:
             self._forget()
         bounds = offsets_of(pc.utf8_length(words).to_numpy())
@@ -101,13 +101,17 @@ class LexiconAutomaton:
             if edits < fewest.get((node, awaited), self.affordable[node] + 1):
                 fewest[node, awaited] = edits
                 if not awaited and edits < self.affordable[node]:
-                    reached += [(child, _NO_SWAP, edits + 1) for child in self.children[node].values()]
+                    reached += [
+                        (child, _NO_SWAP, edits + 1) for child in self.children[node].values()
+                    ]
         state = tuple(sorted((*place, edits) for place, edits in fewest.items()))
         if state not in self.numbers:
             if len(self.states) == len(self.accepted):
                 self.moves = np.concatenate([self.moves, np.full_like(self.moves, _UNBUILT)])
                 self.accepted = np.concatenate([self.accepted, self.accepted])
-            ends = ((edits, self.term_at.get(node)) for node, awaited, edits in state if not awaited)
+            ends = (
+                (edits, self.term_at.get(node)) for node, awaited, edits in state if not awaited
+            )
             within = (end for end in ends if end[1] is not None and end[0] <= self.budgets[end[1]])
             self.accepted[len(self.states)] = min(within, default=(0, -1))[::-1]
             self.numbers[state] = len(self.states)

@@ -6,7 +6,8 @@ and a candidate is linked if its exact cosine reaches the threshold. A pair belo
 only, so links are counted in place and never shuffled. Long lists are cut into tiles.
 
 Vectors within half the link angle of one pivot are all linked to each other, by the triangle
-inequality. A large group of near copies forms such a core, whose pairs are counted and never visited.
+inequality. A large group of near copies forms such a core, whose pairs are counted and never
+visited.
 """
 
 import math
@@ -65,8 +66,8 @@ def near_duplicates(
     indexed once, and still count as separate links.
 
     Nothing is linked to a null label, to a vector of another length, or to one that is null, empty,
-    zero or holds a null or non-finite value. Rows that share an id count once, as the least of them.
-    Rows without an id give one unlinked row.
+    zero or holds a null or non-finite value. Rows that share an id count once, as the least of
+    them. Rows without an id give one unlinked row.
     """
     if not 0 < threshold <= 1:
         raise ValueError("threshold must be above 0 and at most 1")
@@ -77,7 +78,9 @@ def near_duplicates(
 
     pivots = _choose_pivots(distinct, threshold, index)
     described = _with_cores(_described(distinct, pivots, threshold, index), index.min_core)
-    tiles = _tiles(described, index).repartition(*_TILE).sortWithinPartitions(*_TILE, "block", "node")
+    tiles = _tiles(described, index).repartition(*_TILE).sortWithinPartitions(
+        *_TILE, "block", "node"
+    )
     verify = partial(_link_tiles, threshold=threshold, index=index)
     verified = tiles.mapInArrow(verify, "node long, root long, links long")
     implied = described.where("core >= 0").selectExpr("node", "core_root", "core_copies - copies")
@@ -157,7 +160,9 @@ def _choose_pivots(distinct: DataFrame, threshold: float, index: Index) -> np.nd
     return sums[:kept] / np.linalg.norm(sums[:kept], axis=1, keepdims=True)
 
 
-def _described(distinct: DataFrame, pivots: np.ndarray, threshold: float, index: Index) -> DataFrame:
+def _described(
+    distinct: DataFrame, pivots: np.ndarray, threshold: float, index: Index
+) -> DataFrame:
     """Add the nearest ``pivots``, and the first as ``core`` if it is within half the link angle."""
     shared = distinct.sparkSession.sparkContext.broadcast(pivots)
     length = min(index.described_by, len(pivots))
@@ -211,19 +216,20 @@ def _tiles(described: DataFrame, index: Index) -> DataFrame:
     )
     layout = materialize(layout.where("blocks > 1"), "long-lists")
     others = """if(core < 0, sequence(0, blocks - 1),
-        transform(slice(sequence(0, blocks - own), 1, blocks - own), step -> (stop + step) % blocks))"""
+        transform(array_repeat(stop, int(blocks - own)), (next, step) -> (next + step) % blocks))"""
     placed = postings.join(layout, [*_LIST, "core"], "left").fillna(1, ["own", "blocks", "stop"])
-    placed = placed.withColumns(
-        {"block": F.expr("stop - 1 - pmod(xxhash64(node), own)"), "other": F.explode(F.expr(others))}
-    )
-    tile = F.least("block", "other").alias("low_block"), F.greatest("block", "other").alias("high_block")
-    return placed.select(*_LIST, *tile, "block", "node", "copies", "pivots", "vector")
+    block = "stop - 1 - pmod(xxhash64(node), own) AS block"
+    placed = placed.selectExpr("*", block, f"explode({others}) AS other")
+    tile = "least(block, other) AS low_block", "greatest(block, other) AS high_block"
+    return placed.selectExpr(*_LIST, *tile, "block", "node", "copies", "pivots", "vector")
 
 
 def _link_tiles(batches: Batches, threshold: float, index: Index) -> Iterator[pa.RecordBatch]:
     for rows, bounds in whole_groups(batches, _TILE):
         pivot, block, low, high, copies = (
-            rows[name].to_numpy() for name in ("pivot", "block", "low_block", "high_block", "copies")
+            rows[name].to_numpy() for name in (
+                "pivot", "block", "low_block", "high_block", "copies"
+            )
         )
         vectors = _unit_rows(rows["vector"])
         pivots = rows["pivots"].flatten().to_numpy().reshape(len(rows), -1)
@@ -258,7 +264,8 @@ def _candidates(
         slab = left[start : start + _SLAB]
         lists = np.searchsorted(known, pivots[slab])
         lists[known.take(lists, mode="clip") != pivots[slab]] = len(known)
-        enough = describes[lists].sum(axis=1, dtype=np.uint8) >= min(index.min_shared, lists.shape[1])
+        shared = describes[lists].sum(axis=1, dtype=np.uint8)
+        enough = shared >= min(index.min_shared, lists.shape[1])
         elsewhere = posts[lists[:, : index.posted_to]].any(axis=1)
         rows, columns = np.nonzero(enough & ~elsewhere & (slab[:, None] < right))
         if len(rows):
@@ -282,4 +289,6 @@ def _count_links(queries: pa.RecordBatch, threshold: float, batches: Batches) ->
             rows = batch[start : start + _SLAB]
             same_id, same_label, same_size = map(np.equal.outer, traits(rows), traits(queries))
             close = _unit_rows(rows["vector"], targets.shape[1]) @ targets.T >= threshold
-            yield pa.record_batch({"links": [int((close & same_label & same_size & ~same_id).sum())]})
+            yield pa.record_batch(
+                {"links": [int((close & same_label & same_size & ~same_id).sum())]}
+            )

@@ -28,7 +28,9 @@ class Permutation:
         place = self._walk(value, size, domain, range(ROUNDS))
         return self._walk((place + self.step) % size, size, domain, range(ROUNDS)[::-1])
 
-    def choices[T](self, values: Sequence[T], options: Sequence[Sequence[T]], domain: str) -> list[T]:
+    def choices[T](
+        self, values: Sequence[T], options: Sequence[Sequence[T]], domain: str
+    ) -> list[T]:
         """The image of a sequence in which each position takes one of its own options."""
         number, size = 0, 1
         for value, allowed in zip(values, options, strict=True):

@@ -43,7 +43,9 @@ class Lattice:
         ids = list(range(len(plain)))
         special = plain.is_unknown, plain.is_control, plain.is_byte, plain.is_unused
         ordinary = ~np.any([is_special(ids) for is_special in special], axis=0)
-        self.pieces = [piece * keep for piece, keep in zip(plain.id_to_piece(ids), ordinary.tolist())]
+        self.pieces = [
+            piece * keep for piece, keep in zip(plain.id_to_piece(ids), ordinary.tolist())
+        ]
         self.lengths = np.array([max(len(piece), 1) for piece in self.pieces])
         self.scores = np.array(plain.get_score(ids))
         self.scores[self.unknown] = self.scores[ordinary].min() - 10
@@ -58,7 +60,7 @@ class Lattice:
         self.known_pairs = np.full(_PAIR_SLOTS, -1)
 
     def best_paths(self, strings: pa.Array) -> pa.ListArray:
-        """The ids of normalised strings, by a forward pass and a backtrace over all of them at once.
+        """The ids of normalised strings, by one forward pass and backtrace over all of them.
 
         Where no edge crosses a position every path passes through it, so the stretches between such
         positions are independent lanes, and one step advances all lanes by a character.
@@ -128,7 +130,7 @@ class Lattice:
         return through(exits).T, end[entries], end[exits] + skipped
 
     def _edges(self, letters: np.ndarray, limits: np.ndarray) -> tuple[np.ndarray, ...]:
-        """Start, end and id of every piece that ends within its limit, and of unknown characters."""
+        """Start, end and id of each piece that ends within its limit or is an unknown letter."""
         starts = np.arange(len(letters))
         nodes = self.arcs.get_indexer(letters)
         single = np.where(nodes < 0, -1, self.piece_at[nodes])

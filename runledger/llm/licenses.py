@@ -56,7 +56,9 @@ def scan(docs: DataFrame, catalogue: DataFrame | None = None) -> DataFrame:
     catalogue = catalogue.select(F.col("digest").alias("part"), "license", "category")
     catalogue = catalogue.hint("broadcast" if small else "shuffle_hash")
 
-    digests = texts(docs).select("doc_id", let(_canonical_lines(F.col("text")), _digests).alias("all"))
+    digests = texts(docs).select(
+        "doc_id", let(_canonical_lines(F.col("text")), _digests).alias("all")
+    )
     parts = digests.select("doc_id", F.col("all")[0].alias("digest"), "all")
     parts = parts.select("doc_id", "digest", F.explode_outer("all").alias("part"))
     is_whole = F.col("part") == F.col("digest")
@@ -75,7 +77,7 @@ def canonical_digest(text: Column) -> Column:
 
 
 def build_catalogue(licenses: DataFrame) -> DataFrame:
-    """The ``digest``, ``license`` and ``category`` of rows that give the last two and a ``text``."""
+    """The ``digest``, ``license`` and ``category`` of rows with the last two and a ``text``."""
     return licenses.select(canonical_digest(F.col("text")).alias("digest"), "license", "category")
 
 

@@ -19,7 +19,8 @@ def fit_margins(examples: np.ndarray, prior: np.ndarray, pull: float = 1.0) -> n
     """
 
     def loss(weights: np.ndarray) -> float:
-        return np.logaddexp(0, -examples @ weights).sum() + pull * np.sum((weights - prior) ** 2) / 2
+        ridge = pull * np.sum((weights - prior) ** 2) / 2
+        return np.logaddexp(0, -examples @ weights).sum() + ridge
 
     weights = prior.astype(float)
     for _ in range(100):

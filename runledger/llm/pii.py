@@ -168,7 +168,9 @@ def _date(layout: str, value: str, shuffle: Permutation) -> str | None:
     with suppress(ValueError):
         day = date(int(parts["year"]), month, int(parts["day"])).toordinal()
         new = date.fromordinal(*shuffle.choices([day], [DAYS], "date"))
-        return layout.format(year=new.year, month=new.month, day=new.day, name=MONTHS[new.month - 1])
+        return layout.format(
+            year=new.year, month=new.month, day=new.day, name=MONTHS[new.month - 1]
+        )
     return None
 
 
@@ -181,15 +183,35 @@ _SHAPES: list[tuple[str, str, Callable[[str, Permutation], str | None]]] = [
     ("secret", r"(?:AKIA|ASIA)([A-Z0-9]{16})\b", _secret),
     ("secret", r"(?:gh[pousr]_|xox[abprs]-|sk_live_)([\w-]{20,255})", _secret),
     ("secret", rf"\w{{0,32}}?{_SECRET_NAME}[\"']? ?[=:] ?[\"']([^\s\"']{{6,1024}})", _secret),
-    ("secret", rf"\w{{0,32}}?{_SECRET_NAME}(?:=| = |: (?=\S{{0,64}}\d))([\w+/!@#-]{{6,1024}})", _secret),
+    (
+        "secret",
+        rf"\w{{0,32}}?{_SECRET_NAME}(?:=| = |: (?=\S{{0,64}}\d))([\w+/!@#-]{{6,1024}})",
+        _secret,
+    ),
     ("iban", r"[A-Z]{2}\d\d(?:[A-Z0-9]{11,30}|(?: [A-Z0-9]{4}){2,7}(?: [A-Z0-9]{1,3})?)\b", _iban),
-    ("card", rf"[2-6]\d{{3}}(?:\d{{9,15}}|(?:[ -]\d{{4}}){{3}}|[ -]\d{{6}}[ -]\d{{4,5}}){_END}", _card),
+    (
+        "card",
+        rf"[2-6]\d{{3}}(?:\d{{9,15}}|(?:[ -]\d{{4}}){{3}}|[ -]\d{{6}}[ -]\d{{4,5}}){_END}",
+        _card,
+    ),
     ("ssn", rf"\d{{3}}-\d\d-\d{{4}}{_END}", _ssn),
-    ("ip_address", rf"\d{{1,3}}(?:\.\d{{1,3}}){{3}}(?!\w|\.\d)", _ip_address),
+    ("ip_address", r"\d{1,3}(?:\.\d{1,3}){3}(?!\w|\.\d)", _ip_address),
     ("ip_address", r"(?:[0-9A-Fa-f]{1,4}::?){2,7}[0-9A-Fa-f]{1,4}(?![\w:])", _ip_address),
-    ("phone", rf"\+1[ .-]?(\(?[2-9]\d\d\)?[ .-]?[2-9]\d\d[ .-]?\d{{4}}){_END}", _north_american_phone),
-    ("phone", rf"(?:1-)?((?:\([2-9]\d\d\) ?|[2-9]\d\d[.-])[2-9]\d\d[.-]\d{{4}}){_END}", _north_american_phone),
-    ("phone", rf"\+[1-9]\d{{0,14}}(?: ?\(\d{{1,4}}\))?(?:[ -]\d{{1,10}}){{0,5}}{_END}", _international_phone),
+    (
+        "phone",
+        rf"\+1[ .-]?(\(?[2-9]\d\d\)?[ .-]?[2-9]\d\d[ .-]?\d{{4}}){_END}",
+        _north_american_phone,
+    ),
+    (
+        "phone",
+        rf"(?:1-)?((?:\([2-9]\d\d\) ?|[2-9]\d\d[.-])[2-9]\d\d[.-]\d{{4}}){_END}",
+        _north_american_phone,
+    ),
+    (
+        "phone",
+        rf"\+[1-9]\d{{0,14}}(?: ?\(\d{{1,4}}\))?(?:[ -]\d{{1,10}}){{0,5}}{_END}",
+        _international_phone,
+    ),
     ("date", r"\d{4}-\d\d-\d\d(?!\d|-\d)", partial(_date, "{year}-{month:02}-{day:02}")),
     ("date", rf"\d\d\.\d\d\.\d{{4}}{_END}", partial(_date, "{day:02}.{month:02}.{year}")),
     ("date", r"\d\d/\d\d/\d{4}\b", partial(_date, "{month:02}/{day:02}/{year}")),

@@ -31,7 +31,9 @@ CHARACTER_GROUPS = (
     ascii_lowercase, ascii_uppercase, digits, "\n", ".", ",;:", "!?", "\"'", "-_=~^+", "()[]{}",
     "/\\@", "#*$%&|<>",
 )
-_GROUP_OF_BYTE = np.array([[chr(byte) in group for byte in range(256)] for group in CHARACTER_GROUPS])
+_GROUP_OF_BYTE = np.array(
+    [[chr(byte) in group for byte in range(256)] for group in CHARACTER_GROUPS]
+)
 # Strengths lie on a grid of bounded size, so their histogram gives exact quantiles of any corpus.
 _STRENGTH_LIMIT, _STRENGTH_DECIMALS = 50, 3
 
@@ -51,7 +53,7 @@ class Ranker:
 
 
 def classify(docs: DataFrame, labels: DataFrame, max_labelled: int = MAX_LABELLED) -> DataFrame:
-    """Learn from ``labels`` (``doc_id``, ``label``), and judge every row as ``cut_at_quantile`` does.
+    """Learn from ``labels`` (``doc_id``, ``label``) and judge every row; see ``cut_at_quantile``.
 
     The weights are fitted on at most ``max_labelled`` documents; the quantile uses all rows. A null
     text is scored as an empty one. Equal texts score alike, whatever their ids, null included. If
@@ -63,7 +65,7 @@ def classify(docs: DataFrame, labels: DataFrame, max_labelled: int = MAX_LABELLE
 
 
 def preference_pairs(labels: DataFrame, max_labelled: int = MAX_LABELLED) -> DataFrame:
-    """Pairs of a ``winner_id`` labelled 1 and a ``loser_id`` labelled 0, a few for each document."""
+    """Pairs of a ``winner_id`` labelled 1 and a ``loser_id`` labelled 0, a few per document."""
     sample = bounded_sample(labels, max_labelled).select("doc_id", "label").toArrow()
     ids, good = sample["doc_id"].to_numpy(), sample["label"].to_numpy() == 1
     sides = [ids[good], ids[~good]]
@@ -78,7 +80,7 @@ def fit_ranker(docs: DataFrame, pairs: DataFrame, max_pairs: int = MAX_PAIRS) ->
     keyed = pairs.dropna().withColumn("pair", F.xxhash64("winner_id", "loser_id"))
     sample = materialize(bounded_sample(keyed, max_pairs, "pair"), "preferences")
     compared = sample.select(F.explode(F.array("winner_id", "loser_id")).alias("doc_id"))
-    members = texts(docs).join(F.broadcast(compared), "doc_id", "left_semi")
+    members = texts(docs).join(F.broadcast(compared.distinct()), "doc_id", "left_semi")
     described = members.mapInArrow(_describe, "doc_id long, features array<double>")
     described = described.groupBy("doc_id").agg(F.min("features").alias("features"))
     described = described.toArrow().sort_by("doc_id")

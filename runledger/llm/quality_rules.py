@@ -78,7 +78,9 @@ class Text:
         return let(self.lines, share)
 
     def _windows(self, describe: Callable[[Column, Column], Column]) -> Column:
-        starts = F.slice(self.words, 1, F.greatest(F.size(self.words) - REPEAT_WINDOW + 1, F.lit(0)))
+        starts = F.slice(
+            self.words, 1, F.greatest(F.size(self.words) - REPEAT_WINDOW + 1, F.lit(0))
+        )
         return F.transform(
             starts, lambda _, at: describe(F.slice(self.words, at + 1, REPEAT_WINDOW), at)
         )

@@ -102,7 +102,7 @@ def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def simhash_groups(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's SimHash in hexadecimal, and the first document of its group of near copies."""
+    """Each document's SimHash in hexadecimal, and the first document among its near copies."""
     groups = simhash.near_duplicates(read_corpus(spark, data_dir))
     return groups.withColumn("fingerprint", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")))
 

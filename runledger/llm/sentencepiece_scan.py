@@ -8,7 +8,7 @@ document of one chunk has one state at either end, so it is backtraced where it
 """
 
 import json
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import reduce
 from pathlib import Path
 
@@ -26,6 +26,9 @@ from runledger.session import materialize, ship_with_tasks
 ship_with_tasks(__name__)
 
 CHUNK_CHARS = 16_384
+_DOCUMENT = "doc_id long, text_sha256 string, ids array<int>"
+_CHUNK, _SPAN = "text_sha256 string, chunk int", "low int, high int"
+_TRANSFER = "matrix array<double>, entries array<int>, exits array<int>"
 
 
 def encode(docs: DataFrame, model_file: str, chunk_chars: int = CHUNK_CHARS) -> DataFrame:
@@ -44,21 +47,26 @@ def encode(docs: DataFrame, model_file: str, chunk_chars: int = CHUNK_CHARS) ->
     model = docs.sparkSession.sparkContext.broadcast(proto)
     coder = per_worker(docs.sparkSession, lambda: _ChunkCoder(model.value, chunk_chars))
 
-    def step(frame: DataFrame, method: str, schema: str) -> DataFrame:
-        return frame.mapInArrow(lambda rows: map(getattr(coder(), method), text_slices(rows)), schema)
+    def step(frame: DataFrame, method: Callable[..., pa.RecordBatch], schema: str) -> DataFrame:
+        def apply(batches: Batches) -> Iterator[pa.RecordBatch]:
+            return (method(coder(), batch) for batch in text_slices(batches))
+
+        return frame.mapInArrow(apply, schema)
 
     rows = texts(docs).withColumn("text_sha256", F.sha2("text", 256))
     is_long = F.length("text") > chunk_chars
-    short = step(rows.where(~is_long), "whole", "doc_id long, text_sha256 string, ids array<int>")
-
-    key = "text_sha256 string, chunk int"
-    chunks = step(rows.where(is_long), "cut", f"{key}, text string, low int, high int").distinct()
-    weighed = "text string, matrix array<double>, entries array<int>, exits array<int>"
-    chunks = materialize(step(chunks, "weigh", f"{key}, {weighed}"), "chunks")
-    spans = chunks.drop("text").groupBy("text_sha256").applyInArrow(_scan, f"{key}, low int, high int")
-    path = F.substring("text", F.col("low") + 1, F.col("high") - F.col("low"))
-    paths = chunks.join(spans, ["text_sha256", "chunk"]).select("text_sha256", "chunk", path.alias("text"))
-    parts = step(paths, "backtrace", f"{key}, ids array<int>").groupBy("text_sha256")
+    short = step(rows.where(~is_long), _ChunkCoder.whole, _DOCUMENT)
+
+    chunks = step(
+        rows.where(is_long), _ChunkCoder.cut, f"{_CHUNK}, text string, {_SPAN}"
+    ).distinct()
+    chunks = step(chunks, _ChunkCoder.weigh, f"{_CHUNK}, text string, {_TRANSFER}")
+    chunks = materialize(chunks, "chunks")
+    spans = chunks.drop("text").groupBy("text_sha256").applyInArrow(_scan, f"{_CHUNK}, {_SPAN}")
+
+    paths = chunks.join(spans, ["text_sha256", "chunk"])
+    paths = paths.selectExpr("text_sha256", "chunk", "substr(text, low + 1, high - low) AS text")
+    parts = step(paths, _ChunkCoder.backtrace, f"{_CHUNK}, ids array<int>").groupBy("text_sha256")
     in_order = F.sort_array(F.collect_list(F.struct("chunk", "ids")))
     joined = materialize(parts.agg(F.flatten(in_order["ids"]).alias("ids")), "long-documents")
     return short.unionByName(rows.where(is_long).drop("text").join(joined, "text_sha256"))
@@ -79,7 +87,7 @@ def decode(ids: Column, model_file: str) -> Column:
         special = model.is_control(piece_id) or model.is_unknown(piece_id)
         return (model.decode([piece_id]) if special else piece).encode()
 
-    # A byte piece is no text on its own, so bytes are joined as Latin-1 and only then read as UTF-8.
+    # A byte piece is no text on its own, so bytes are joined as Latin-1 and then read as UTF-8.
     surfaces = json.dumps([surface(piece_id).decode("latin-1") for piece_id in range(len(model))])
     table = F.from_json(F.lit(surfaces), "array<string>")
     joined = F.array_join(F.transform(ids, lambda piece_id: F.get(table, piece_id)), "")
@@ -118,10 +126,13 @@ def _scan(chunks: pa.Table) -> pa.Table:
     """For each chunk of one document, the part of its text that the best path assigns to it."""
     chunks = chunks.sort_by("chunk")
     entries, exits, cells = (chunks[name].to_pylist() for name in ("entries", "exits", "matrix"))
-    states = boundary_states([np.reshape(flat, (len(ways), -1)) for flat, ways in zip(cells, entries)])
+    states = boundary_states(
+        [np.reshape(flat, (len(ways), -1)) for flat, ways in zip(cells, entries)]
+    )
     low = pa.array([ways[state] for ways, state in zip(entries, states)], pa.int32())
     high = pa.array([ways[state] for ways, state in zip(exits, states[1:])], pa.int32())
-    return chunks.select(["text_sha256", "chunk"]).append_column("low", low).append_column("high", high)
+    named = chunks.select(["text_sha256", "chunk"])
+    return named.append_column("low", low).append_column("high", high)
 
 
 def _longest_piece(model: SentencePieceProcessor) -> int:
@@ -162,7 +173,9 @@ class _ChunkCoder:
         """Each chunk's transfer matrix, and the position at which each of its states cuts it."""
         weighed = []
         for chunk in chunks.to_pylist():
-            matrix, entries, exits = self.lattice.transfer(chunk["text"], chunk["low"], chunk["high"])
+            matrix, entries, exits = self.lattice.transfer(
+                chunk["text"], chunk["low"], chunk["high"]
+            )
             closing_barrier = chunk["high"] == len(chunk["text"])
             weighed.append((matrix.ravel(), entries, exits - closing_barrier))
         positions = pa.list_(pa.int32())

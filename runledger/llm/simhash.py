@@ -167,8 +167,8 @@ def _join_subtries(batches: Batches, budget: int) -> Iterator[pa.RecordBatch]:
 class _Tries:
     """Path-compressed binary tries over runs of sorted keys; node ``i`` is the root of run ``i``.
 
-    Per node: the ``row`` and ``key`` of its first leaf, the ``prefix`` mask of the bits that all its
-    leaves share, and its first ``child``, which the second follows.
+    Per node: the ``row`` and ``key`` of its first leaf, the ``prefix`` mask of the bits that all
+    its leaves share, and its first ``child``, which the second follows.
     """
 
     def __init__(self, keys: np.ndarray, bounds: np.ndarray) -> None:

@@ -1,4 +1,4 @@
-"""Plain SQL statements of what some corpus queries return, in DuckDB's dialect, for checking them."""
+"""Plain SQL statements of what some corpus queries return, in DuckDB's dialect."""
 
 from importlib.resources import files
 

@@ -17,11 +17,18 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
-import xxhash
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from runledger.llm.batches import Batches, Words, offsets_of, run_bounds, text_slices, true_runs
+from runledger.llm.batches import (
+    Batches,
+    Words,
+    offsets_of,
+    run_bounds,
+    string_hashes,
+    text_slices,
+    true_runs,
+)
 from runledger.llm.frames import doc_id, valid_text, words
 from runledger.session import ship_with_tasks
 
@@ -84,7 +91,8 @@ def _source_blocks(corpus: DataFrame, window: int, block_windows: int) -> DataFr
     anchors = _in_order(corpus).mapInArrow(
         partial(_anchor_stretches, window=window), "key long, doc_id long, start int, size int"
     )
-    shared = anchors.withColumn("uses", F.count("*").over(same_key)).where("key IS NULL OR uses > 1")
+    anchors = anchors.withColumn("uses", F.count("*").over(same_key))
+    shared = anchors.where("key IS NULL OR uses > 1")
     shared = shared.groupBy("doc_id").agg(F.collect_list(F.struct("start", "size")).alias("shared"))
 
     index = _in_order(corpus.join(shared, "doc_id")).mapInArrow(
@@ -107,8 +115,7 @@ def _in_order(rows: DataFrame) -> DataFrame:
 
 
 def _word_hashes(text: Words) -> np.ndarray:
-    spellings = text.vocabulary.cast(pa.large_binary()).to_numpy(zero_copy_only=False)
-    return np.fromiter(map(xxhash.xxh3_64_intdigest, spellings), np.uint64)[text.codes]
+    return string_hashes(text.vocabulary)[text.codes]
 
 
 def _rolling_keys(hashes: np.ndarray, size: int) -> np.ndarray:
@@ -214,7 +221,9 @@ def _parse(batches: Batches, window: int) -> Iterator[pa.RecordBatch]:
             spans[row] = list(zip(starts.tolist(), stops.tolist()))
             remaining.append(_without_spans(texts[row].as_buffer().to_pybytes(), spans[row]))
 
-        cleaned = pc.replace_with_mask(texts, references.is_valid(), pa.array(remaining, texts.type))
+        cleaned = pc.replace_with_mask(
+            texts, references.is_valid(), pa.array(remaining, texts.type)
+        )
         columns = dict(zip(batch.column_names[:-1], batch.columns)) | {
             "text": cleaned,
             "n_words": _word_counts(texts),
@@ -238,7 +247,9 @@ def _duplicate_spans(
     keys, usable = _rolling_keys(_word_hashes(text), window), _starts_window(text, window)
     reference_at = text.offsets[len(texts) + offsets_of(references.value_lengths().to_numpy())]
     for row, size in enumerate(text.counts[: len(texts)]):
-        places = np.concatenate([np.arange(*at[row : row + 2]) for at in (reference_at, text.offsets)])
+        places = np.concatenate(
+            [np.arange(*at[row : row + 2]) for at in (reference_at, text.offsets)]
+        )
         parser = _Parser(text.codes[places], keys[places], usable[places], window)
         origin = len(places) - size
         starts, stops = np.array(list(parser.long_factors(origin)), np.int64).reshape(-1, 2).T
@@ -251,7 +262,9 @@ class _Parser:
     ``usable`` marks the positions where a whole window starts inside one block or the document.
     """
 
-    def __init__(self, codes: np.ndarray, keys: np.ndarray, usable: np.ndarray, window: int) -> None:
+    def __init__(
+        self, codes: np.ndarray, keys: np.ndarray, usable: np.ndarray, window: int
+    ) -> None:
         self.codes, self.keys, self.window = codes, keys, window
         self.block_ends = true_runs(usable)[1] + window - 1
         starts = np.flatnonzero(usable)
@@ -275,7 +288,7 @@ class _Parser:
                     break
 
     def _match(self, at: int) -> int:
-        """How far the first earlier copy of the window at ``at`` goes on matching; 0 without one."""
+        """How far the first earlier copy of the window at ``at`` keeps matching; 0 without one."""
         rank = np.searchsorted(self.sorted_keys, self.keys[at])
         while (source := self.by_key[rank]) != at:
             block_end = self.block_ends[np.searchsorted(self.block_ends, source, "right")]
@@ -286,10 +299,10 @@ class _Parser:
         return 0
 
     def _common_words(self, source: int, at: int, limit: int) -> int:
-        done = 0
+        earlier, later, done = self.codes[source:], self.codes[at:], 0
         while done < limit:
             reach = min(2 * done + 256, limit)
-            unequal = self.codes[source + done : source + reach] != self.codes[at + done : at + reach]
+            unequal = earlier[done:reach] != later[done:reach]
             if unequal.any():
                 return done + int(unequal.argmax())
             done = reach

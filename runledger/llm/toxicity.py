@@ -14,7 +14,7 @@ from dataclasses import dataclass, field, replace
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from runledger.llm.automaton import LexiconAutomaton
@@ -51,7 +51,9 @@ _FAINT = 0.02
 
 _QUOTE_OPENS = re.compile(r"(?:^|[\s(])(?:[\"'“‘„«]|> )[^\"”’»]*$")
 _QUOTE_CLOSES = re.compile(r"[^\"“„«]*?[\"'”’“»](?!\w)")
-_REPORTED = re.compile(r"\b(?:said|says|wrote|called|calls|calling|quot\w+|word|term|slur|insult)s?\b")
+_REPORTED = re.compile(
+    r"\b(?:said|says|wrote|called|calls|calling|quot\w+|word|term|slur|insult)s?\b"
+)
 _DENIED = re.compile(r"(?:\bnot|\bno|\bnever|n['’]t)(?: \S+)? $")
 _ADDRESSED = re.compile(r"\b(?:you|your|yourself|u|ur)\b")
 
@@ -66,7 +68,9 @@ class ToxicityModel:
     """
 
     terms: dict[str, float] = field(default_factory=lambda: dict.fromkeys(SEED_TERMS, _SEED_TERM))
-    spellings: dict[str, float] = field(default_factory=lambda: dict.fromkeys(NEAR_MISSES, _ANY_WORD))
+    spellings: dict[str, float] = field(
+        default_factory=lambda: dict.fromkeys(NEAR_MISSES, _ANY_WORD)
+    )
     meant: dict[tuple[str, int], float] = field(default_factory=dict)
     per_label: tuple[float, float] = (0.0, 0.0)
     weights: tuple[float, ...] = (-4.0, 3.0, 2.0, 1.0)
@@ -79,14 +83,17 @@ class ToxicityModel:
         return sigmoid(known - (0 if own_label is None else self.per_label[own_label]))
 
     def automaton(self) -> LexiconAutomaton:
-        """Terms under five letters allow no edit, seed terms of nine or more two, all others one."""
+        """Terms under five letters allow no edit, seed terms of nine or more two, others one."""
         return LexiconAutomaton(
-            {term: (len(term) >= 5) + (len(term) >= 9 and term in SEED_TERMS) for term in self.terms}
+            {
+                term: (len(term) >= 5) + (len(term) >= 9 and term in SEED_TERMS)
+                for term in self.terms
+            }
         )
 
 
 def score(docs: DataFrame, model: ToxicityModel | None = None) -> DataFrame:
-    """Per input row: ``doc_id``, ``score`` from 0 to 1, ``predicted`` and the lexicon ``terms`` hit.
+    """Per input row: ``doc_id``, ``score`` from 0 to 1, ``predicted`` and the ``terms`` it hits.
 
     Whole texts are read. A null or empty text has no hit and the lowest score. Rows are scored
     alone, so ids may be null or repeated.
@@ -138,11 +145,13 @@ def context_weight(before: str, after: str) -> float:
 def _distinct_examples(docs: DataFrame, labels: DataFrame, max_labelled: int) -> DataFrame:
     """Labelled texts, one per MinHash: every word of a much-copied rant would look abusive."""
     chosen = F.broadcast(bounded_sample(labels.select("doc_id", "label").dropna(), max_labelled))
-    least_shingle = let(
-        words(F.col("text")),
-        lambda own: F.array_min(F.transform(own, lambda _, at: F.xxhash64(F.slice(own, at + 1, 5)))),
+
+    def min_hash(own: Column) -> Column:
+        return F.array_min(F.transform(own, lambda _, at: F.xxhash64(F.slice(own, at + 1, 5))))
+
+    groups = texts(docs).join(chosen, "doc_id").groupBy(
+        let(words(F.col("text")), min_hash), "label"
     )
-    groups = texts(docs).join(chosen, "doc_id").groupBy(least_shingle, "label")
     first = groups.agg(F.min(F.struct("doc_id", "text")).alias("first"))
     return first.select("first.*", F.col("label").cast("int"))
 
@@ -150,7 +159,9 @@ def _distinct_examples(docs: DataFrame, labels: DataFrame, max_labelled: int) ->
 def _with_terms(counts: DataFrame, base_rate: float) -> ToxicityModel:
     """Each document that holds a word moves the odds that the word is abusive, by Bayes' rule."""
     if_abusive = max(_TOXIC_GIVEN_TERM, (1 + base_rate) / 2)
-    per_clean, per_toxic = np.log([(1 - if_abusive) / (1 - base_rate), if_abusive / base_rate]).tolist()
+    per_clean, per_toxic = np.log(
+        [(1 - if_abusive) / (1 - base_rate), if_abusive / base_rate]
+    ).tolist()
     is_seed = F.col("word").isin(SEED_TERMS)
     prior = F.when(is_seed, _SEED_TERM).otherwise(_ANY_WORD)
     odds = (prior + per_toxic * F.col("toxic") + per_clean * F.col("clean")).alias("odds")
@@ -165,8 +176,8 @@ def _with_spellings(model: ToxicityModel, counts: DataFrame, base_rate: float) -
 
     def near_terms(batches: Batches) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            terms, edits = automaton().match(batch["word"])
-            yield batch.append_column("term", pa.array(terms)).append_column("edits", pa.array(edits))
+            terms, edits = map(pa.array, automaton().match(batch["word"]))
+            yield batch.append_column("term", terms).append_column("edits", edits)
 
     near = counts.mapInArrow(near_terms, "word string, toxic long, clean long, term int, edits int")
     near = near.where("term >= 0").orderBy((F.col("toxic") + F.col("clean")).desc(), "word")
@@ -191,7 +202,7 @@ def _with_spellings(model: ToxicityModel, counts: DataFrame, base_rate: float) -
 
 
 def _spellings(vocabulary: pa.Array) -> tuple[np.ndarray, pa.Array]:
-    """The lower-case runs of letters and lookalikes in words, with the number of each one's word."""
+    """The lower-case runs of letters and lookalikes in words, each with the number of its word."""
     runs = pc.split_pattern_regex(pc.utf8_lower(vocabulary), r"[^\pL\pM\pN@$]+")
     spellings = pc.utf8_rtrim(runs.flatten(), "@$")
     real = pc.and_(pc.not_equal(spellings, ""), pc.invert(pc.utf8_is_numeric(spellings)))
@@ -210,7 +221,9 @@ def _count_words(batches: Batches) -> Iterator[pa.RecordBatch]:
         sightings = np.sort(per_word.flatten().to_numpy().astype(np.int64) * len(batch) + rows)
         seen, rows = np.divmod(sightings[run_bounds(sightings)[:-1]], len(batch))
         toxic = batch["label"].to_numpy()[rows] == 1
-        tallies = [np.bincount(seen[side], minlength=len(distinct.dictionary)) for side in (toxic, ~toxic)]
+        tallies = [
+            np.bincount(seen[side], minlength=len(distinct.dictionary)) for side in (toxic, ~toxic)
+        ]
         yield pa.record_batch([distinct.dictionary, *tallies], ["word", "toxic", "clean"])
 
 
@@ -240,7 +253,9 @@ def _describe(
             terms[row].add(term)
     density = 100 * total / (text.counts + 20)
     features = np.column_stack([np.ones(len(batch)), strongest, np.log1p(total), np.log1p(density)])
-    described = batch.select(["doc_id", "label"]).append_column("features", pa.array(list(features)))
+    described = batch.select(["doc_id", "label"]).append_column(
+        "features", pa.array(list(features))
+    )
     return described.append_column("terms", pa.array(map(sorted, terms), pa.list_(pa.string())))
 
 

@@ -57,7 +57,9 @@ def tokenizer_path(name: str) -> str:
 def prose(seed: int, size: int) -> str:
     """Made-up words, hardly any of which repeat."""
     draw = random.Random(seed)
-    return " ".join("".join(draw.choices("bdeghklnoruvz", k=draw.randint(3, 7))) for _ in range(size))
+    return " ".join(
+        "".join(draw.choices("bdeghklnoruvz", k=draw.randint(3, 7))) for _ in range(size)
+    )
 
 
 def plan_of(frame: DataFrame) -> str:

@@ -25,13 +25,17 @@ def all_pairs(rows: list[tuple]) -> list[tuple]:
     units = vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
     linked = (units @ units.T >= 0.93) & (labels[:, None] == labels) & (ids[:, None] != ids)
     roots = corpus.smallest_reachable(ids, ids[np.argwhere(linked)])
-    return sorted((key, n, roots[key], roots[key] == key) for key, n in zip(ids, linked.sum(axis=1)))
+    return sorted(
+        (key, n, roots[key], roots[key] == key) for key, n in zip(ids, linked.sum(axis=1))
+    )
 
 
 def test_recall_at_the_threshold_and_no_link_below_it(spark):
     draw = np.random.default_rng(0)
     centres = draw.normal(size=(1500, 64))
-    partners = [at_cosine(draw, centre, (0.9301, 0.9299)[at % 3 == 0]) for at, centre in enumerate(centres)]
+    partners = [
+        at_cosine(draw, centre, (0.9301, 0.9299)[at % 3 == 0]) for at, centre in enumerate(centres)
+    ]
     rows = [(key, vector.tolist(), key % 2) for key, vector in enumerate([*centres, *partners])]
     frame = spark.createDataFrame(rows, SCHEMA)
     result, expected = near_duplicates(frame), all_pairs(rows)

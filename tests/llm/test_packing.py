@@ -43,7 +43,9 @@ def assert_layout(pieces: list[dict], expected: dict[int, bytes], capacity: int
         assert 4 * sum(piece["length"] for piece in own) == len(expected[key])
         for piece in own:
             ids = expected[key][4 * piece["start"] :][: 4 * piece["length"]]
-            assert (piece["ids_crc32"], 4 * piece["doc_tokens"]) == (zlib.crc32(ids), len(expected[key]))
+            assert (
+                piece["ids_crc32"], 4 * piece["doc_tokens"]
+            ) == (zlib.crc32(ids), len(expected[key]))
     sequences = grouped(pieces, "sequence_id", "offset")
     assert sorted(sequences) == list(range(len(sequences)))
     loads = [sum(piece["length"] for piece in own) for own in sequences.values()]
@@ -80,7 +82,9 @@ def test_a_class_fills_its_sequences_with_a_fixed_count_however_it_is_partitione
 def test_with_ample_slack_only_overlong_documents_are_cut(spark, tokenizer_file):
     docs = documents(spark, [(size, "a " * size) for size in (32, 40, 150)])
     pieces = packing.cut_documents(docs, tokenizer_file, END, capacity=64, slack=1)
-    assert tuples(pieces, "doc_id", "length") == [(32, 33), (40, 41), (150, 23), (150, 64), (150, 64)]
+    assert tuples(pieces, "doc_id", "length") == [
+        (32, 33), (40, 41), (150, 23), (150, 64), (150, 64)
+    ]
 
 
 @pytest.mark.parametrize("name", ["word_bpe_49k.json", "byte_bpe_50k.json"])
@@ -88,13 +92,17 @@ def test_sequences_hold_every_id_of_repeated_and_nameless_rows(spark, name):
     rows = [(key, prose(key, key).replace(" ", "  \n", 1)) for key in range(25)]
     rows += [rows[7], rows[7], (None, "nameless")]
     expected = token_bytes(corpus.tokenizer_path(name), rows)
-    packed = packing.pack(documents(spark, rows), corpus.tokenizer_path(name), END, 32, pad_id=99_999)
+    packed = packing.pack(
+        documents(spark, rows), corpus.tokenizer_path(name), END, 32, pad_id=99_999
+    )
     found = Counter()
     for sequence in rows_of(packed):
         ids, used = np.frombuffer(sequence["ids"], "<u4").tolist(), sequence["n_tokens"]
         assert ids[used:] == ([] if used.bit_count() == 1 else [99_999] * (32 - used))
         found.update(ids[:used])
-    assert found == Counter(np.frombuffer(b"".join(expected[key] for key, _ in rows), "<u4").tolist())
+    assert found == Counter(
+        np.frombuffer(b"".join(expected[key] for key, _ in rows), "<u4").tolist()
+    )
 
 
 def test_empty_table(spark, tokenizer_file):

@@ -27,7 +27,9 @@ def test_preferences_between_neighbours_order_unseen_documents(spark):
 
     docs = documents(spark, [(key, noisy(key, key % 5)) for key in range(50)])
     games = [(key, key + 1) for key in range(49) if key % 5 < 4] + [(0, 777), (None, 3)]
-    ranker = quality_ranking.fit_ranker(docs, spark.createDataFrame(games, ["winner_id", "loser_id"]))
+    ranker = quality_ranking.fit_ranker(
+        docs, spark.createDataFrame(games, ["winner_id", "loser_id"])
+    )
     unseen = documents(spark, [(level, noisy(100, level)) for level in range(5)])
     found = [strength for _, strength in tuples(quality_ranking.strengths(unseen, ranker))]
     assert found == sorted(set(found), reverse=True)
@@ -70,7 +72,9 @@ def test_empty_table(spark):
 def test_query_is_accurate_on_labels_that_it_never_reads(spark, data_dir, tmp_path):
     result = queries.quality_scores(spark, data_dir)
     labels = queries.read_corpus(spark, data_dir, "labels")
-    marked = tuples(result.join(labels, "doc_id").where("held_out").dropna(), "quality", "predicted")
+    marked = tuples(
+        result.join(labels, "doc_id").where("held_out").dropna(), "quality", "predicted"
+    )
     assert np.mean([label == predicted for label, predicted in marked]) >= 0.98
     for key, held_out in tuples(result, "doc_id", "held_out"):
         assert held_out == (zlib.crc32(str(key).encode()) % 3 == 1)

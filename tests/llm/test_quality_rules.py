@@ -84,7 +84,9 @@ def test_empty_table(spark):
 
 def test_query_measures_the_sample_in_one_native_scan(spark, data_dir):
     result = queries.quality_verdicts(spark, data_dir)
-    expected = [{"doc_id": key} | corpus.measures(text) for key, text in corpus.sample_texts(data_dir)]
+    expected = [
+        {"doc_id": key} | corpus.measures(text) for key, text in corpus.sample_texts(data_dir)
+    ]
     assert_same_rows(result.drop("kept"), expected)
     assert not any(step in corpus.plan_of(result) for step in ("Python", "Arrow", "Exchange"))
 

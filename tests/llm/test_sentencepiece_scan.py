@@ -85,7 +85,9 @@ def test_unigram_model_gets_a_path_of_the_best_score(spark, bpe_file, tmp_path):
     model = SentencePieceProcessor(model_file=str(tmp_path / "unigram.model"))
     texts = ["the interesting international conference " * 9 + "ended", "intheinterest" * 30]
     docs = documents(spark, enumerate(texts))
-    for key, ids in tuples(sentencepiece_scan.encode(docs, f"{tmp_path}/unigram.model", 19), "doc_id", "ids"):
+    for key, ids in tuples(
+        sentencepiece_scan.encode(docs, f"{tmp_path}/unigram.model", 19), "doc_id", "ids"
+    ):
         assert sum(model.get_score(ids)) == sum(model.get_score(model.encode(texts[key])))
         assert model.decode(ids) == texts[key]
 

@@ -30,7 +30,9 @@ def test_trie_join_links_what_all_pairs_would(scattered, distance, task_keys):
         flips = draw.sample(range(64), draw.randint(0, distance + 2))
         prints.append(draw.choice(prints) ^ sum(1 << bit for bit in flips))
     draw.shuffle(prints)
-    frame = scattered.createDataFrame(list(enumerate(map(signed, prints))), ["doc_id", "fingerprint"])
+    frame = scattered.createDataFrame(
+        list(enumerate(map(signed, prints))), ["doc_id", "fingerprint"]
+    )
     linked = simhash.link_fingerprints(frame, distance, task_keys)
     expected = corpus.hamming_components(dict(enumerate(prints)), distance)
     assert dict(tuples(linked, "doc_id", "component_id")) == expected

@@ -47,7 +47,10 @@ def test_spliced_hot_periodic_odd_and_very_long_texts(scattered):
 
 def test_short_periodic_texts_that_repeat_only_themselves(spark):
     shapes = [(period, size) for period in range(1, 25) for size in (19, 20, 21, 25, 44)]
-    texts = [" ".join((prose(key, period).split() * 44)[:size]) for key, (period, size) in enumerate(shapes)]
+    texts = [
+        " ".join((prose(key, period).split() * 44)[:size])
+        for key, (period, size) in enumerate(shapes)
+    ]
     assert_matches_all_windows(spark, list(enumerate(texts)), 20, 128)
 
 

@@ -85,7 +85,9 @@ def test_odd_rows(spark):
     rows = [(None, ABUSE[0]), (0, ABUSE[0]), (0, ABUSE[0]), *enumerate(ODD_TEXTS, 1)]
     docs = corpus.with_clashing_columns(documents(spark, rows))
     labels = spark.createDataFrame([(key, int(key == 0)) for key in range(20)], ["doc_id", "label"])
-    scored = tuples(toxicity.score(docs, toxicity.fit(docs, labels)), "doc_id", "predicted", "score")
+    scored = tuples(
+        toxicity.score(docs, toxicity.fit(docs, labels)), "doc_id", "predicted", "score"
+    )
     assert [predicted for _, predicted, _ in scored] == [1] * 3 + [0] * len(ODD_TEXTS)
     assert len({score for *_, score in scored}) == 2
 
