@@ -15,7 +15,8 @@ ship_with_tasks(__name__)
 
 Batches = Iterable[pa.RecordBatch]
 SLICE_BYTES = 5 << 20
-MEMO_BYTES, MEMO_SLOTS = 64 << 20, 1 << 22
+MEMO_BYTES, MEMO_SLOTS = 40 << 20, 1 << 22
+_WORD_BYTES = 1 << 17
 
 
 def offsets_of(sizes: np.ndarray) -> np.ndarray:
@@ -53,6 +54,8 @@ def text_slices(batches: Batches) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for start, stop in byte_ranges(batch["text"], SLICE_BYTES):
             yield batch[start:stop]
+            # Arrow would otherwise hold on to its peak for as long as the worker lives.
+            pa.default_memory_pool().release_unused()
 
 
 def whole_groups(
@@ -94,8 +97,14 @@ class Words:
         return np.repeat(np.arange(len(self.counts)), self.counts)
 
 
+def spell_out(per_word: pa.ListArray, codes: np.ndarray, offsets: np.ndarray) -> pa.ListArray:
+    """The token ids of texts that are given as in ``Words``, from those of their vocabulary."""
+    in_order = per_word.take(codes)
+    return pa.ListArray.from_arrays(in_order.offsets.take(offsets), in_order.values)
+
+
 class WordMemo:
-    """Tokenises texts word by word, and remembers words so that most are tokenised only once.
+    """Wraps a function from words to token ids, so that most words reach it only once.
 
     A word's hash leads to a row, which counts only if it holds that very word. When the memo is
     full it takes no more words; the frequent ones have arrived by then.
@@ -103,28 +112,23 @@ class WordMemo:
 
     def __init__(self, tokenise: Callable[[pa.Array], pa.ListArray]) -> None:
         self.tokenise = tokenise
-        self.known = pa.table({"word": [""], "ids": pa.array([[]], pa.list_(pa.int32()))})
+        self.words, self.ids = pa.array([""]), pa.array([[]], pa.list_(pa.int32()))
         self.rows = np.zeros(MEMO_SLOTS, np.int32)
 
-    def encode(self, vocabulary: pa.Array, codes: np.ndarray, offsets: np.ndarray) -> pa.ListArray:
-        """The token ids of texts that are given as in ``Words``."""
-        per_word = self._look_up(vocabulary.cast(pa.string())).take(codes)
-        return pa.ListArray.from_arrays(per_word.offsets.take(offsets), per_word.values)
-
-    def _look_up(self, vocabulary: pa.Array) -> pa.ListArray:
-        slots = string_hashes(vocabulary) % len(self.rows)
-        guesses = self.known.take(self.rows[slots])
-        missing = np.flatnonzero(pc.not_equal(guesses["word"], vocabulary))
-        new_words, parts = vocabulary.take(missing), guesses["ids"].chunks
-        for start, stop in byte_ranges(new_words, 1 << 18):
-            parts.append(self.tokenise(new_words[start:stop]))
-            if self.known.nbytes < MEMO_BYTES:
-                self.rows[slots[missing[start:stop]]] = len(self.known) + np.arange(stop - start)
-                learnt = pa.table([new_words[start:stop], parts[-1]], self.known.schema)
-                self.known = pa.concat_tables([self.known, learnt])
-        places = np.arange(len(vocabulary))
-        places[missing] = len(vocabulary) + np.arange(len(missing))
-        return pa.chunked_array(parts, self.known["ids"].type).combine_chunks().take(places)
+    def __call__(self, words: pa.Array) -> pa.ListArray:
+        slots = string_hashes(words) % len(self.rows)
+        rows = self.rows[slots]
+        missing = np.flatnonzero(pc.not_equal(self.words.take(rows), words))
+        new_words = words.take(missing).cast(self.words.type)
+        learnt = [self.tokenise(new_words[a:b]) for a, b in byte_ranges(new_words, _WORD_BYTES)]
+        ids = pa.concat_arrays([self.ids.take(rows), *learnt])
+        if self.words.nbytes + self.ids.nbytes < MEMO_BYTES:
+            self.rows[slots[missing]] = len(self.words) + np.arange(len(missing))
+            self.words = pa.concat_arrays([self.words, new_words])
+            self.ids = pa.concat_arrays([self.ids, *learnt])
+        places = np.arange(len(words))
+        places[missing] = len(words) + np.arange(len(missing))
+        return ids.take(places)
 
 
 def per_worker[T](spark: SparkSession, build: Callable[[], T]) -> Callable[[], T]:

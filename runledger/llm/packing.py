@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer, normalizers
 
-from runledger.llm.batches import Batches, WordMemo, Words, per_worker, text_slices
+from runledger.llm.batches import Batches, WordMemo, Words, per_worker, spell_out, text_slices
 from runledger.llm.frames import texts
 from runledger.session import materialize, ship_with_tasks
 
@@ -183,19 +183,17 @@ def _encoder(tokenizer: Tokenizer) -> Encoder:
     tokenizer.no_truncation()
     tokenizer.no_padding()
     whole = partial(_tokenise_texts, tokenizer)
-    stems = _word_by_word(partial(_tokenise_stems, tokenizer))
-    ways = _word_by_word(lambda words: stems(_folded(words))), _word_by_word(whole), whole
+    stems = _word_by_word(WordMemo(partial(_tokenise_stems, tokenizer)))
+    ways = _word_by_word(lambda words: stems(_folded(words))), _word_by_word(WordMemo(whole)), whole
     added = (token.content for token in tokenizer.get_added_tokens_decoder().values())
     probe = pa.array([_PROBE, *added])
     return next(encode for encode in ways if encode(probe) == whole(probe))
 
 
 def _word_by_word(tokenise: Encoder) -> Encoder:
-    memo = WordMemo(tokenise)
-
     def encode(column: pa.Array) -> pa.ListArray:
         text = Words(column)
-        return memo.encode(text.vocabulary, text.codes, text.offsets)
+        return spell_out(tokenise(text.vocabulary), text.codes, text.offsets)
 
     return encode
 

@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
-from runledger.llm.batches import Batches, WordMemo, offsets_of, per_worker, text_slices
+from runledger.llm.batches import Batches, WordMemo, offsets_of, per_worker, spell_out, text_slices
 from runledger.llm.frames import texts
 from runledger.llm.lattice import BARRIER, SPACE_MARK, Lattice
 from runledger.session import materialize, ship_with_tasks
@@ -203,4 +203,4 @@ class _ChunkCoder:
         bounds = np.flatnonzero(starts_word)
         words = pa.LargeStringArray.from_buffers(len(bounds) - 1, *map(pa.py_buffer, (bounds, raw)))
         words = words.dictionary_encode()
-        return self.memo.encode(words.dictionary, words.indices, np.searchsorted(bounds, rows))
+        return spell_out(self.memo(words.dictionary), words.indices, np.searchsorted(bounds, rows))
