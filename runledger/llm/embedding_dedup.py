@@ -78,9 +78,8 @@ def near_duplicates(
 
     pivots = _choose_pivots(distinct, threshold, index)
     described = _with_cores(_described(distinct, pivots, threshold, index), index.min_core)
-    tiles = _tiles(described, index).repartition(*_TILE).sortWithinPartitions(
-        *_TILE, "block", "node"
-    )
+    tiles = _tiles(described, index).repartition(*_TILE)
+    tiles = tiles.sortWithinPartitions(*_TILE, "block", "node")
     verify = partial(_link_tiles, threshold=threshold, index=index)
     verified = tiles.mapInArrow(verify, "node long, root long, links long")
     implied = described.where("core >= 0").selectExpr("node", "core_root", "core_copies - copies")
@@ -226,11 +225,8 @@ def _tiles(described: DataFrame, index: Index) -> DataFrame:
 
 def _link_tiles(batches: Batches, threshold: float, index: Index) -> Iterator[pa.RecordBatch]:
     for rows, bounds in whole_groups(batches, _TILE):
-        pivot, block, low, high, copies = (
-            rows[name].to_numpy() for name in (
-                "pivot", "block", "low_block", "high_block", "copies"
-            )
-        )
+        numbers = rows.select(["pivot", "block", "low_block", "high_block", "copies"])
+        pivot, block, low, high, copies = (column.to_numpy() for column in numbers.columns)
         vectors = _unit_rows(rows["vector"])
         pivots = rows["pivots"].flatten().to_numpy().reshape(len(rows), -1)
         forest = Forest(rows["node"].to_numpy())
@@ -289,6 +285,5 @@ def _count_links(queries: pa.RecordBatch, threshold: float, batches: Batches) ->
             rows = batch[start : start + _SLAB]
             same_id, same_label, same_size = map(np.equal.outer, traits(rows), traits(queries))
             close = _unit_rows(rows["vector"], targets.shape[1]) @ targets.T >= threshold
-            yield pa.record_batch(
-                {"links": [int((close & same_label & same_size & ~same_id).sum())]}
-            )
+            linked = close & same_label & same_size & ~same_id
+            yield pa.record_batch({"links": [int(linked.sum())]})

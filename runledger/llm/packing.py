@@ -8,36 +8,29 @@ Plain harmonic packing wastes up to half a sequence. Documents may be cut, so on
 too much of its slot empty first gives up a piece that fills a smaller slot exactly.
 """
 
-from collections.abc import Callable, Iterator
-from functools import partial
+from collections.abc import Iterator
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer, normalizers
+from tokenizers import Tokenizer
 
-from runledger.llm.batches import Batches, WordMemo, Words, per_worker, spell_out, text_slices
+from runledger.llm.batches import Batches, per_worker, text_slices
 from runledger.llm.frames import texts
+from runledger.llm.tokenising import text_encoder
 from runledger.session import materialize, ship_with_tasks
 
 ship_with_tasks(__name__)
 
-Encoder = Callable[[pa.Array], pa.ListArray]
 CAPACITY = 4096
 SLACK = 0.02
 MIN_SHARDS, SHARD_PIECES = 1024, 50_000
 ID_BYTES = 4
 _SHORTEST_CUT = 16
-_LATIN, _PUNCTUATION = "A-Za-zÀ-ÖØ-öø-ÿ", ".,;:!?#$%&*"
-_PROBE = " A of  the\tÉTÉ.\n\nIn,\x0bc\x0c1\r2 " + " ".join(f"Word{mark}" for mark in _PUNCTUATION)
-_PIECE = pa.schema(
-    {
-        name: pa.int64() for name in ("doc_id", "start", "length", "doc_tokens")
-    } | {"ids": pa.binary()}
-)
+_NUMBERS = dict.fromkeys(("doc_id", "start", "length", "doc_tokens"), pa.int64())
+_PIECE = pa.schema(_NUMBERS | {"ids": pa.binary()})
 
 
 def pack(
@@ -66,7 +59,7 @@ def cut_documents(
         raise ValueError("capacity must be positive and slack not negative")
     spark = docs.sparkSession
     definition = spark.sparkContext.broadcast(Path(tokenizer_file).read_text(encoding="utf-8"))
-    encoder = per_worker(spark, lambda: _encoder(Tokenizer.from_str(definition.value)))
+    encoder = per_worker(spark, lambda: text_encoder(Tokenizer.from_str(definition.value)))
 
     def cut_all(batches: Batches) -> Iterator[pa.RecordBatch]:
         for batch in text_slices(batches):
@@ -172,52 +165,3 @@ def _first_fit(loads: dict[int, int], capacity: int) -> dict[int, int]:
 def _by_class(values: dict[int, int]) -> Column:
     entries = ", ".join(f"{k}L, {value}L" for k, value in values.items())
     return F.expr(f"CAST(map({entries}) AS MAP<BIGINT, BIGINT>)[class]")
-
-
-def _encoder(tokenizer: Tokenizer) -> Encoder:
-    """Encodes whole texts, by whichever shortcuts give this tokenizer's own ids on a probe.
-
-    If it splits at spacing and drops it, each distinct word is tokenised once. If it also ignores
-    case and splits off punctuation, so is each distinct stem.
-    """
-    tokenizer.no_truncation()
-    tokenizer.no_padding()
-    whole = partial(_tokenise_texts, tokenizer)
-    stems = _word_by_word(WordMemo(partial(_tokenise_stems, tokenizer)))
-    ways = _word_by_word(lambda words: stems(_folded(words))), _word_by_word(WordMemo(whole)), whole
-    added = (token.content for token in tokenizer.get_added_tokens_decoder().values())
-    probe = pa.array([_PROBE, *added])
-    return next(encode for encode in ways if encode(probe) == whole(probe))
-
-
-def _word_by_word(tokenise: Encoder) -> Encoder:
-    def encode(column: pa.Array) -> pa.ListArray:
-        text = Words(column)
-        return spell_out(tokenise(text.vocabulary), text.codes, text.offsets)
-
-    return encode
-
-
-def _folded(words: pa.Array) -> pa.Array:
-    """Plain Latin words in lower case and apart from their closing punctuation; others as given."""
-    folded = pc.replace_substring_regex(pc.utf8_lower(words), f"[{_PUNCTUATION}]+$", r" \0")
-    is_plain = pc.match_substring_regex(words, f"^[{_LATIN}]+[{_PUNCTUATION}]*$")
-    return pc.if_else(is_plain, folded, words)
-
-
-def _tokenise_stems(tokenizer: Tokenizer, words: pa.Array) -> pa.ListArray:
-    """A stem needs no normalising or splitting, so it goes straight to a byte-level model."""
-    merge, as_bytes = tokenizer.model.tokenize, normalizers.ByteLevel().normalize_str
-    is_stem = pc.match_substring_regex(words, f"^[{_LATIN}]+$").to_pylist()
-    ids = [
-        [token.id for token in merge(word if word.isascii() else as_bytes(word))]
-        if stem
-        else tokenizer.encode(word, add_special_tokens=False).ids
-        for word, stem in zip(words.to_pylist(), is_stem)
-    ]
-    return pa.array(ids, pa.list_(pa.int32()))
-
-
-def _tokenise_texts(tokenizer: Tokenizer, column: pa.Array) -> pa.ListArray:
-    encode = partial(tokenizer.encode, add_special_tokens=False)
-    return pa.array([encode(text).ids for text in column.to_pylist()], pa.list_(pa.int32()))

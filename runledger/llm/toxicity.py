@@ -7,7 +7,9 @@ denied, more if it is aimed at the reader. A small logistic model turns the hits
 Labels add terms to the lexicon, in any language, and show which near misses are ordinary words.
 """
 
+import math
 import re
+from collections import Counter, defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass, field, replace
 
@@ -40,7 +42,8 @@ NEAR_MISSES = """
 MAX_LABELLED = 30_000
 MAX_TERMS = 2_000
 MAX_SPELLINGS = 200_000
-CONTEXT_WORDS = 6
+# The context window ends after so many words or characters on each side of a hit.
+CONTEXT_WORDS, CONTEXT_CHARS = 6, 200
 # Log-odds that a word is abusive before its labels are counted: for any word, and for a seed term.
 _ANY_WORD, _SEED_TERM = -7.0, 4.0
 # The chance that a misspelling stands for its term, by edits, and how many sightings that is worth.
@@ -149,9 +152,8 @@ def _distinct_examples(docs: DataFrame, labels: DataFrame, max_labelled: int) ->
     def min_hash(own: Column) -> Column:
         return F.array_min(F.transform(own, lambda _, at: F.xxhash64(F.slice(own, at + 1, 5))))
 
-    groups = texts(docs).join(chosen, "doc_id").groupBy(
-        let(words(F.col("text")), min_hash), "label"
-    )
+    labelled = texts(docs).join(chosen, "doc_id")
+    groups = labelled.groupBy(let(words(F.col("text")), min_hash), "label")
     first = groups.agg(F.min(F.struct("doc_id", "text")).alias("first"))
     return first.select("first.*", F.col("label").cast("int"))
 
@@ -159,9 +161,8 @@ def _distinct_examples(docs: DataFrame, labels: DataFrame, max_labelled: int) ->
 def _with_terms(counts: DataFrame, base_rate: float) -> ToxicityModel:
     """Each document that holds a word moves the odds that the word is abusive, by Bayes' rule."""
     if_abusive = max(_TOXIC_GIVEN_TERM, (1 + base_rate) / 2)
-    per_clean, per_toxic = np.log(
-        [(1 - if_abusive) / (1 - base_rate), if_abusive / base_rate]
-    ).tolist()
+    per_clean = math.log((1 - if_abusive) / (1 - base_rate))
+    per_toxic = math.log(if_abusive / base_rate)
     is_seed = F.col("word").isin(SEED_TERMS)
     prior = F.when(is_seed, _SEED_TERM).otherwise(_ANY_WORD)
     odds = (prior + per_toxic * F.col("toxic") + per_clean * F.col("clean")).alias("odds")
@@ -253,9 +254,8 @@ def _describe(
             terms[row].add(term)
     density = 100 * total / (text.counts + 20)
     features = np.column_stack([np.ones(len(batch)), strongest, np.log1p(total), np.log1p(density)])
-    described = batch.select(["doc_id", "label"]).append_column(
-        "features", pa.array(list(features))
-    )
+    described = batch.select(["doc_id", "label"])
+    described = described.append_column("features", pa.array(list(features)))
     return described.append_column("terms", pa.array(map(sorted, terms), pa.list_(pa.string())))
 
 
@@ -265,11 +265,11 @@ def _hits(
     """The row, the term and the weight of every hit. Each distinct word is matched once."""
     owners, spellings = _spellings(text.vocabulary)
     terms, edits = automaton.match(spellings)
-    found: dict[int, list[tuple[str, str, int]]] = {}
+    found: dict[int, Counter] = defaultdict(Counter)
     for at in np.flatnonzero(terms >= 0).tolist():
         hit = spellings[at].as_py(), automaton.terms[terms[at]], int(edits[at])
         if model.abusive(*hit, own_label=0) >= _FAINT:
-            found.setdefault(owners[at], []).append(hit)
+            found[owners[at]][hit] += 1
 
     spelled = pc.utf8_lower(text.vocabulary).to_numpy(zero_copy_only=False)
     places = np.flatnonzero(np.isin(text.codes, list(found)))
@@ -277,8 +277,9 @@ def _hits(
         low = max(at - CONTEXT_WORDS, text.offsets[row])
         high = min(at + CONTEXT_WORDS + 1, text.offsets[row + 1])
         window = spelled[text.codes[low:high]].tolist()
-        for hit in found[text.codes[at]]:
+        for hit, times in found[text.codes[at]].items():
             lead, _, trail = window[at - low].partition(hit[0])
-            before, after = [*window[: at - low], lead], [trail, *window[at - low + 1 :]]
-            setting = context_weight(" ".join(before), " ".join(after))
-            yield row, hit[1], setting * model.abusive(*hit, labels[row])
+            before = " ".join([*window[: at - low], lead])[-CONTEXT_CHARS:]
+            after = " ".join([trail, *window[at - low + 1 :]])[:CONTEXT_CHARS]
+            weight = context_weight(before, after) * model.abusive(*hit, labels[row])
+            yield from [(row, hit[1], weight)] * times

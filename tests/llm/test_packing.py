@@ -4,10 +4,14 @@ import zlib
 from collections import Counter, defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
-from runledger.llm import packing, queries
+from runledger.llm import batches, packing, queries
+from runledger.llm.tokenising import text_encoder
 from tests.comparing import assert_same_rows, rows_of, tuples
 from tests.llm import corpus
 from tests.llm.corpus import ODD_TEXTS, documents, prose
@@ -53,6 +57,34 @@ def assert_layout(pieces: list[dict], expected: dict[int, bytes], capacity: int
     return 1 - sum(loads) / (capacity * len(loads))
 
 
+@pytest.fixture(scope="module")
+def both_encoders(tokenizer_file):
+    tokenizer = Tokenizer.from_file(tokenizer_file)
+    return text_encoder(tokenizer), tokenizer
+
+
+@settings(deadline=None, max_examples=300)
+@given(st.lists(st.text("aAsJÉßàíÿÞ×İ\u030c'.,!$1 \n") | st.text(), max_size=6))
+def test_shortcuts_give_the_tokenizers_own_ids(both_encoders, texts):
+    encode, tokenizer = both_encoders
+    expected = [tokenizer.encode(text, add_special_tokens=False).ids for text in texts]
+    assert encode(pa.array(texts, pa.string())).to_pylist() == expected
+
+
+def test_a_tiny_memo_forgets_words_but_never_confuses_them(monkeypatch):
+    monkeypatch.setattr(batches, "MEMO_SLOTS", 7)
+    monkeypatch.setattr(batches, "MEMO_BYTES", 500)
+
+    def spell(words):
+        return pa.array([list(word.encode()) for word in words.to_pylist()], pa.list_(pa.int32()))
+
+    memo = batches.WordMemo(spell)
+    for seed in (1, 2, 1, 3, 2):
+        words = pa.array(sorted(set(prose(seed, 12).split())))
+        assert memo(words) == spell(words)
+    assert len(memo.words) < 30
+
+
 def test_query_packs_the_sample_tightly(spark, data_dir, tokenizer_file):
     pieces = rows_of(queries.packed_pieces(spark, data_dir))
     assert assert_layout(pieces, token_bytes(tokenizer_file, corpus.sample_texts(data_dir))) < 0.02

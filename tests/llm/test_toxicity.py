@@ -25,6 +25,7 @@ ABUSE = [
     "go away,$cumbag",
     'She wrote "see you later" and that was the end of the whole long day, you moron',
     f"{prose(1, 100_000)} you idiot",
+    "moron," * 100_000,
 ]
 HARMLESS = [
     'He called me "an idiot", and I left.',
