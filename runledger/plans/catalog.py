@@ -113,19 +113,22 @@ def _folded(
         f"try_cast(regexp_extract({text}, r'{NUMERIC_ID}', 1) AS BIGINT) AS {name}"
         for name, text in ids.items()
     )
+    tables = source.tables
+    timeline, jobs = (
+        parquet_source(tables.spark, tables.path(t)) for t in (table, "monitored_jobs")
+    )
     key, ending = ", ".join([*ids, *labels]), ", ".join(["period_end_time", *outcome])
     return f"""
         WITH slices AS (
             SELECT {numbers}, {", ".join([*labels, "period_start_time", ending])}
-            FROM {parquet_source(source.tables.path(table))}
+            FROM {timeline}
             WHERE period_start_time >= TIMESTAMP '{source.settings.timeline_start.isoformat()}'),
         runs AS (
             SELECT {key}, min(period_start_time) AS started_at, max(period_end_time) AS ended_at,
                 sum(unix_timestamp(period_end_time) - unix_timestamp(period_start_time))
                     AS active_seconds,
                 max(if(result_state IS NULL, NULL, struct({ending}))) AS ending
-            FROM slices SEMI JOIN {parquet_source(source.tables.path("monitored_jobs"))}
-                USING ({", ".join(JOB_KEY + labels)})
+            FROM slices SEMI JOIN {jobs} USING ({", ".join(JOB_KEY + labels)})
             WHERE {" AND ".join(f"{name} IS NOT NULL" for name in ids)}
             GROUP BY {key})
         SELECT {key}, started_at, ended_at, active_seconds, {_of("ending", outcome)} FROM runs"""

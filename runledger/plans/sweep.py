@@ -112,7 +112,7 @@ class Collector:
         survey, stored = together(
             self.ledger.spark,
             lambda: self.staging.survey(listed),
-            lambda: self.ledger.records(listed),
+            lambda: self.ledger.records(self.ledger.nodes.ranges_of(listed)),
         )
         found = discover(jobs, listed, survey, stored, self.settings).materialized()
         sound_jobs, items = together(
@@ -124,13 +124,14 @@ class Collector:
 
     def capture(self, batch: DataFrame) -> DataFrame:
         """Store a batch's evidence, record its outcomes and return them as registry rows."""
-        if batch.isEmpty():
-            return self.ledger.registry.read().limit(0)
-        rows = self.store_evidence(batch)
-        self.ledger.registry.merge(rows, moves_forward())
+        ranges = self.ledger.registry.ranges_of(batch)
+        if not ranges:
+            return self.ledger.registry.read(ranges)
+        rows = self.store_evidence(batch, ranges)
+        self.ledger.registry.merge(rows, moves_forward(), ranges)
         return rows
 
-    def store_evidence(self, batch: DataFrame) -> DataFrame:
+    def store_evidence(self, batch: DataFrame, ranges: set[int] | None = None) -> DataFrame:
         """Store a batch's archives and then its facts; return the registry rows still to be merged.
 
         An attempt whose files no longer match its registered digest writes nothing and has no row.
@@ -140,11 +141,12 @@ class Collector:
         outcomes = outcomes.where("(archive_sha256 <> stored_sha256) IS NOT TRUE")
 
         offers = outcomes.where("zone IS NOT NULL")
-        receipts = store_archives(self.ledger.archives, offers, self.settings)
+        receipts = store_archives(self.ledger.archives, offers, self.settings, ranges)
         failed = materialize(receipts.where("NOT verified").select(*ATTEMPT_KEY), "failed-uploads")
         outcomes = capture.with_failed_uploads(outcomes, failed)
 
-        merge_facts(self.ledger, outcomes.where("capture_status = 'COMPLETE'"), self.settings)
+        complete = outcomes.where("capture_status = 'COMPLETE'")
+        merge_facts(self.ledger, complete, self.settings, ranges)
         return outcomes.select(*REGISTRY_COLUMNS)
 
     def clean(self, jobs: DataFrame) -> DataFrame:
@@ -153,10 +155,12 @@ class Collector:
         pending = registry.where("staging_cleanup_status = 'PENDING'")
         keys = pending.join(jobs, JOB_KEY, "left_semi").select(*ATTEMPT_KEY).distinct()
         keys = materialize(keys, "cleanup-keys")
-        if keys.isEmpty():
+        ranges = self.ledger.registry.ranges_of(keys)
+        if not ranges:
             return registry.limit(0)
         survey = self.staging.survey(keys)
-        registry, invocations, nodes = map(key_filter(keys, ATTEMPT_KEY), self.ledger.records(keys))
+        narrow = key_filter(keys, ATTEMPT_KEY)
+        registry, invocations, nodes = map(narrow, self.ledger.records(ranges))
         rows = registry.join(survey.sound(keys), ATTEMPT_KEY, "left_semi")
         state = reconcile.terminal_state(rows, invocations, nodes)
         entries = staged.attempt_entries(survey.entries, self.settings)
@@ -166,7 +170,8 @@ class Collector:
         handled = after.where("handled")
         deleted = handled.where("staging_cleanup_status = 'DELETED'")
         self.staging.remove(entries.join(deleted, "staging_path", "left_semi"))
-        self.ledger.registry.put(after.join(handled.select(*ATTEMPT_KEY), ATTEMPT_KEY, "left_semi"))
+        changed = after.join(handled.select(*ATTEMPT_KEY), ATTEMPT_KEY, "left_semi")
+        self.ledger.registry.put(changed, ranges)
         self._verify_cleanup(handled)
         return handled
 
@@ -178,15 +183,17 @@ class Collector:
             raise LedgerError("STAGING_CLEANUP_STATE_ERROR")
 
 
-def merge_facts(ledger: Ledger, parsed: DataFrame, settings: Settings) -> None:
+def merge_facts(
+    ledger: Ledger, parsed: DataFrame, settings: Settings, ranges: set[int] | None = None
+) -> None:
     """Merge the invocation and node facts of parsed pairs, stamped with the clock."""
     now = F.lit(settings.now)
     invocations = artifacts.invocation_facts(parsed).withColumn("ingested_at", now)
     nodes = artifacts.node_facts(parsed).withColumn("ingested_at", now)
     together(
         ledger.spark,
-        lambda: ledger.invocations.merge(invocations),
-        lambda: ledger.nodes.merge(nodes),
+        lambda: ledger.invocations.merge(invocations, ranges=ranges),
+        lambda: ledger.nodes.merge(nodes, ranges=ranges),
     )
 
 

@@ -26,7 +26,9 @@ def read_archives(store: Table, wanted: DataFrame, ranges: set[int] | None = Non
     return narrow(stored.where(F.col("file").isin(files))).drop("file")
 
 
-def store_archives(store: Table, offers: DataFrame, settings: Settings) -> DataFrame:
+def store_archives(
+    store: Table, offers: DataFrame, settings: Settings, ranges: set[int] | None = None
+) -> DataFrame:
     """Store the archives whose address is free, and return a receipt for every offer.
 
     ``offers`` has one row per attempt: its key, ``zone``, ``archive_sha256`` and ``archive``. It is
@@ -37,17 +39,16 @@ def store_archives(store: Table, offers: DataFrame, settings: Settings) -> DataF
     zone, digest = F.col("zone"), F.col("archive_sha256")
     address = paths.archive_address(settings.evidence_root, zone, digest)
     offers = offers.select(*ATTEMPT_KEY, zone, digest, "archive", address.alias("path"))
-    fault, ranges = together(
+    ranges = store.ranges_of(offers) if ranges is None else ranges
+    stored_digest = F.sha2("content", 256).alias("stored_sha256")
+    fault, taken = together(
         store.spark,
         lambda: offers.agg(F.min(paths.attempt_key_check(zone, digest))).first()[0],
-        lambda: store.ranges_of(offers),
+        lambda: materialize(read_archives(store, offers, ranges).select("path", stored_digest)),
     )
     if fault:
         raise LedgerError(fault)
 
-    stored_digest = F.sha2("content", 256).alias("stored_sha256")
-    taken = read_archives(store, offers, ranges).select("path", stored_digest)
-    taken = materialize(taken, "taken-addresses")
     fresh = offers.join(taken, "path", "left_anti")
     written = store.append(
         fresh.withColumns({"modified_at": F.lit(settings.now), "content": F.col("archive")}), ranges

@@ -49,12 +49,8 @@ class Ledger:
         for table in (self.registry, self.invocations, self.nodes):
             table.create_if_absent()
 
-    def records(self, runs: DataFrame | None = None) -> tuple[DataFrame, DataFrame, DataFrame]:
-        """The registry and the two fact tables as of now.
-
-        Given ``runs``, the facts are only those of the ranges that these runs lie in.
-        """
-        ranges = None if runs is None else self.nodes.ranges_of(runs)
+    def records(self, ranges: set[int] | None = None) -> tuple[DataFrame, DataFrame, DataFrame]:
+        """The registry and the two fact tables as of now; ``ranges`` narrows only the facts."""
         return self.registry.read(), self.invocations.read(ranges), self.nodes.read(ranges)
 
     def own_staging(self, listing: DataFrame) -> ListedStaging:

@@ -121,10 +121,11 @@ class FolderStaging:
 
         root = self.spark.range(1, numPartitions=1).select(F.lit(self.root).alias("path"))
         entries = _as_folders(root)
+        is_leaf = F.col("entry_type") != "directory"
         for wanted in ways:
+            # Leaves cost nothing further and may be faults, so all pass, under the empty way.
             known = runs.select(wanted).union(root.select(F.lit(""))).distinct()
             entries = self._descend(entries, 1)
-            is_leaf = F.col("entry_type") != "directory"
             level = entries.withColumn("way", F.when(is_leaf, "").otherwise(way))
             entries = self._spread(level.join(known, "way", "left_semi").drop("way"))
         entries = materialize(self._descend(entries, None), "listing")

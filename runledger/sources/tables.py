@@ -11,7 +11,7 @@ import re
 from collections.abc import Collection
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -20,6 +20,7 @@ from runledger.session import locate, materialize, together
 
 # A write that would give a range more folders than this also folds its newest ones together.
 MAX_FOLDERS = 8
+PARTITIONING = "write_serial", "key_range"
 
 
 class Part(NamedTuple):
@@ -30,16 +31,18 @@ class Part(NamedTuple):
     folder: str
 
 
-def parquet_source(path: str) -> str:
-    """Parquet data as it is named after FROM in SQL."""
-    return f"parquet.`{path.replace('`', '``')}`"
+def parquet_source(spark: SparkSession, location: str) -> str:
+    """Parquet data as it is named after FROM in the SQL of any session."""
+    file_system, path = locate(spark, location)
+    return f"parquet.`{file_system.makeQualified(path).toString().replace('`', '``')}`"
 
 
 class Table:
     """Rows that are replaced as a whole or appended to. An absent table reads as empty.
 
     ``origin`` names Parquet data that the table starts as a copy of; that data is only ever read.
-    ``range_of`` is a SQL expression with few values, by which the table is partitioned.
+    ``range_of`` is a SQL expression with few values, by which the table is partitioned. A writer
+    that knows ``ranges`` which cover its rows can pass them and save a scan.
     """
 
     def __init__(
@@ -70,10 +73,10 @@ class Table:
         nulls = ", ".join(f"NULL AS `{name}`" for name in self.schema.names)
         sources = []
         if inherited := self._origin_filter(rewritten, None):
-            sources.append(f"{parquet_source(self.origin)} WHERE {inherited}")
+            sources.append(f"{parquet_source(self.spark, self.origin)} WHERE {inherited}")
         if parts:
             names = ",".join(part.folder.removeprefix(f"{self.folder}/") for part in parts)
-            sources.append(parquet_source(f"{self.folder}/{{{names}}}"))
+            sources.append(parquet_source(self.spark, f"{self.folder}/{{{names}}}"))
         sources = sources or [f"(SELECT {nulls}) WHERE false"]
         return " UNION ALL ".join(f"SELECT {casts} FROM {source}" for source in sources)
 
@@ -95,7 +98,7 @@ class Table:
         return self.read()
 
     def append(self, rows: DataFrame, ranges: Collection[int] | None = None) -> DataFrame:
-        """Add ``rows`` and return them as written. Give their ``ranges`` if they are known."""
+        """Add ``rows`` and return them as written."""
         return self._commit(rows, self.ranges_of(rows) if ranges is None else ranges)
 
     def compact(self) -> None:
@@ -157,14 +160,14 @@ class Table:
         return serials
 
     def _write(self, rows: DataFrame, name: str) -> None:
-        rows = rows.withColumn("range", F.expr(self._range))
-        rows = rows.hint("rebalance", "serial", "range") if self.range_of else rows
-        rows.write.partitionBy("serial", "range").parquet(f"{self.folder}/{name}")
+        rows = rows.withColumn("key_range", F.expr(self._range))
+        rows = rows.hint("rebalance", *PARTITIONING) if self.range_of else rows
+        rows.write.partitionBy(*PARTITIONING).parquet(f"{self.folder}/{name}")
 
     def _live(self) -> tuple[list[Part], set[int] | None]:
         """The folders that count, oldest first, and the origin's rewritten ranges; None for all."""
         found: dict[str, list[Part]] = {name: [] for name in self._writes("_SUCCESS")}
-        for path in self._paths("serial=*/range=*"):
+        for path in self._paths("write_serial=*/key_range=*"):
             name, serial, key = re.split(r"/\w+=", path)
             found.get(name, []).append(Part(int(serial), int(key), f"{self.folder}/{path}"))
 
@@ -214,7 +217,7 @@ class Table:
         return self.spark.range(0).selectExpr(*nulls, *["'' AS file"] * with_file).limit(0)
 
     def _typed(self, rows: DataFrame, serial: int) -> DataFrame:
-        return rows.selectExpr(*self._casts(self.schema.names), f"{serial}L AS serial")
+        return rows.selectExpr(*self._casts(self.schema.names), f"{serial}L AS write_serial")
 
     def _casts(self, names: list[str]) -> list[str]:
         """Those of the table's columns that are named, in the table's order and types."""
@@ -244,17 +247,19 @@ class KeyedTable(Table):
         super().__init__(spark, folder, schema, origin, range_of)
         self.keys, self.batch_keys = keys, batch_keys or keys
 
-    def put(self, rows: DataFrame) -> None:
+    def put(self, rows: DataFrame, ranges: set[int] | None = None) -> None:
         """Make ``rows`` the only rows of their keys, in one atomic write.
 
         ``rows`` is read more than once, so materialize it first if it is costly.
         """
         rows = rows.selectExpr(*self._casts(rows.columns))
-        ranges = self.ranges_of(rows)
-        since = self._oldest_serial(self._matching(rows, ranges, self.keys))
-        self._commit(rows, ranges, since, rows.select(*self.keys))
+        ranges = self.ranges_of(rows) if ranges is None else ranges
+        stored = self._matching(rows, ranges, self.keys)
+        self._commit(rows, ranges, stored.agg(_oldest_serial()).first()[0], rows.select(*self.keys))
 
-    def merge(self, source: DataFrame, guard: Column | None = None) -> None:
+    def merge(
+        self, source: DataFrame, guard: Column | None = None, ranges: set[int] | None = None
+    ) -> None:
         """Update matching rows and insert the rest in one atomic write; see ``merged_rows``.
 
         Repeated source keys and nulls in NOT NULL columns are refused. ``source`` is read more
@@ -262,23 +267,26 @@ class KeyedTable(Table):
         """
         source = source.selectExpr(*self._casts(source.columns))
         required = [field.name for field in self.schema if not field.nullable]
-
-        def stored_rows() -> tuple[set[int], DataFrame]:
-            ranges = self.ranges_of(source)
-            columns = self.keys if guard is None else source.columns
-            return ranges, materialize(self._matching(source, ranges, columns), "touched")
-
-        _, (ranges, touched) = together(
-            self.spark, lambda: check_source(source, self.keys, required), stored_rows
+        ranges = self.ranges_of(source) if ranges is None else ranges
+        stored = self._matching(source, ranges, self.keys if guard is None else source.columns)
+        seen = Observation()
+        _, touched = together(
+            self.spark,
+            lambda: check_source(source, self.keys, required),
+            lambda: materialize(stored.observe(seen, _oldest_serial()), "touched"),
         )
+        since = seen.get.get("serial")
+        # Knowing that nothing matched, Spark drops the joins from the plan.
+        touched = touched.limit(0) if since is None else touched
         rows = merged_rows(touched, source, self.keys, guard)
-        self._commit(rows, ranges, self._oldest_serial(touched), touched.select(*self.keys))
+        self._commit(rows, ranges, since, touched.select(*self.keys))
 
     def _matching(self, rows: DataFrame, ranges: set[int], columns: list[str]) -> DataFrame:
         stored = self.read(ranges, with_file=True).select(*columns, "file")
         return key_filter(rows, self.batch_keys)(stored).join(rows, self.keys, "left_semi")
 
-    def _oldest_serial(self, stored: DataFrame) -> int | None:
-        """The origin's rows count as serial 0."""
-        serial = F.regexp_extract("file", r"/serial=(\d+)/range=[^/]+/[^/]+\z", 1)
-        return stored.agg(F.min(F.zeroifnull(serial.try_cast("bigint")))).first()[0]
+
+def _oldest_serial() -> Column:
+    """Aggregate over rows with their ``file``; the origin's count as serial 0."""
+    serial = F.regexp_extract("file", r"/write_serial=(\d+)/key_range=[^/]+/[^/]+\z", 1)
+    return F.min(F.zeroifnull(serial.try_cast("bigint"))).alias("serial")

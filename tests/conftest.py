@@ -22,16 +22,22 @@ def spark(tmp_path_factory):
     return session
 
 
+def sample_folder(scale: str) -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder of sf0.001, sf0.01 and sf0.1", pytrace=False)
+    return os.path.join(os.environ["TEST_DATA_DIR"], scale)
+
+
 @pytest.fixture(scope="session")
 def small_dir():
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
+    return sample_folder("sf0.001")
 
 
 @pytest.fixture(scope="session")
 def data_dir():
-    return os.path.join(os.environ["TEST_DATA_DIR"], os.environ.get("TEST_SCALE", "sf0.01"))
+    return sample_folder(os.environ.get("TEST_SCALE", "sf0.01"))
 
 
 @pytest.fixture(scope="session")
 def large_dir():
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1")
+    return sample_folder("sf0.1")

@@ -207,7 +207,7 @@ def test_backlog_drain(spark, data_dir):
 
 
 def test_staging_backfill(spark, data_dir):
-    at_any_age = re.sub(r"AND start_time >= .*", "", reference_sql("correlate_staging"))
+    at_any_age = reference_sql("correlate_staging").replace("WHERE is_listed", "")
     today = {
         row["staging_path"]: row["verdict"] for row in stated_rows(data_dir, "correlate_staging")
     }
