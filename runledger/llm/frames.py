@@ -53,11 +53,13 @@ def let(value: Column, body: Callable[[Column], Column]) -> Column:
 def bounded_sample(rows: DataFrame, size: int, key: str = "doc_id") -> DataFrame:
     """At most ``size`` rows, drawn evenly by a hash of their key; all rows if there are no more."""
     draw = F.pmod(F.xxhash64(key), F.lit(_DRAWS)) / _DRAWS
-    return rows.where(draw < size / max(rows.count(), 1)).orderBy(draw).limit(size)
+    drawn = rows.where(draw < size / max(rows.count(), 1))
+    # Unfenced, later projections would move below the limit and turn it into a full sort.
+    return drawn.orderBy(draw).limit(size).coalesce(1)
 
 
 def binary_labels(labels: DataFrame, column: str) -> DataFrame:
-    """``doc_id`` and a ``label`` of 0 or 1, once each. Null and contradictory labels are left out."""
+    """``doc_id`` and a ``label`` of 0 or 1, once each. Null and conflicting labels are dropped."""
     known = labels.select(doc_id(), F.col(column).cast("int").alias("label")).dropna()
     agreed = known.groupBy("doc_id").agg(F.min("label").alias("label"), F.max("label").alias("top"))
     return agreed.where("label = top AND label IN (0, 1)").drop("top")
