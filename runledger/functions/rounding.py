@@ -28,7 +28,7 @@ def rounded_total(*terms: str, divisor: int = 1) -> Column:
     # Nearly all measurements have at most six places, and give the same result more quickly.
     millionths = reduce(add, (F.expr(_millionths(term)) for term in terms))
     quick = rounded_quotient(millionths, F.lit(divisor * MILLION // 100)) / 100
-    exact = _rounded(f"array({', '.join(map(_printed_part, terms))})", str(divisor))
+    exact = _let("parts", _printed_parts(*terms), _rounded("parts", f"{divisor}L"))
     return F.coalesce(quick, F.expr(f"nvl2({' + '.join(terms)}, {exact}, NULL)"))
 
 
@@ -48,7 +48,7 @@ class ExactSum:
         limbs = ", ".join(f"{short} DIV {MILLION**place} % {MILLION}" for place in range(LIMBS))
         quick = f"named_struct('scale', -1L, 'limbs', array({limbs}))"
         is_quick = f"{self.column} IS NULL OR {short} IS NOT NULL"
-        return F.expr(f"if({is_quick}, {quick}, {_printed_part(self.column)}) AS {self._part}")
+        return F.expr(f"if({is_quick}, {quick}, {_printed_parts(self.column)}[0]) AS {self._part}")
 
     def scale(self) -> Column:
         """A further key of the first aggregation."""
@@ -64,7 +64,7 @@ class ExactSum:
 
     def total(self) -> Column:
         """Second aggregate: the rounded sum, null without values."""
-        return self._divided_by("1")
+        return self._divided_by("1L")
 
     def mean(self) -> Column:
         """Second aggregate: the rounded mean, null without values."""
@@ -81,38 +81,41 @@ def _millionths(value: str) -> str:
     return f"if(abs({value}) < 1e9 AND {scaled} / {MILLION} = {value}, bigint({scaled}), NULL)"
 
 
-def _printed_part(value: str) -> str:
-    """A value's part, from the whole digits, fraction digits and exponent of its printed form."""
-    exponent = "(int(coalesce(get(printed, 2), '0')) - length(printed[1]))"
-    digits = f"concat(repeat('0', 24), printed[0], printed[1], repeat('0', pmod({exponent}, 6)))"
-    return f"""transform(array(split(string(abs({value})), '[.E]')), printed -> named_struct(
+def _printed_parts(*values: str) -> str:
+    """An array of the values' parts, from their printed whole digits, fraction and exponent."""
+    forms = ", ".join(f"split(string({value}), '[.E]')" for value in values)
+    exponent = "(int(coalesce(get(form, 2), '0')) - length(form[1]))"
+    digits = f"concat(replace(form[0], '-'), form[1], repeat('0', pmod({exponent}, 6)))"
+    return f"""transform(array({forms}), form -> named_struct(
         'scale', floor({exponent} / 6),
-        'limbs', transform(sequence(1, {LIMBS}), place ->
-            bigint(sign({value})) * bigint(substr({digits}, -6 * place, 6)))))[0]"""
+        'limbs', transform(sequence(1, {LIMBS}), place -> if(form[0] LIKE '-%', -1L, 1L)
+            * bigint(substr(lpad({digits}, {6 * LIMBS}, '0'), -6 * place, 6)))))"""
 
 
 def _rounded(parts: str, divisor: str) -> str:
-    """Add parts with carries, add half a hundredth per divisor, divide and cut at two places."""
-    lowest = "least(array_min(given.parts.scale), -1)"
-    scales = f"sequence({lowest}, greatest(array_max(given.parts.scale), 0) + {LIMBS + 3})"
-    column = """aggregate(given.parts, 0L, (limb, part) ->
-        limb + coalesce(get(part.limbs, int(place - part.scale)), 0))"""
-
-    def carried(addend: str) -> str:
-        return f"""aggregate(transform({scales}, place -> {addend}),
-            named_struct('carry', 0L, 'limbs', CAST(array() AS ARRAY<BIGINT>)),
-            (low, limb) -> named_struct(
-                'carry', (low.carry + limb - pmod(low.carry + limb, {MILLION})) DIV {MILLION},
-                'limbs', concat(array(pmod(low.carry + limb, {MILLION})), low.limbs)))"""
-
-    magnitude = carried(f"direction * {column} + if(place = -1, given.divisor * 5000, 0)")
-    quotient = f"""aggregate({magnitude}.limbs, named_struct('rest', 0L, 'digits', ''),
-        (high, limb) -> named_struct(
-            'rest', (high.rest * {MILLION} + limb) % given.divisor,
-            'digits', high.digits
-                || lpad((high.rest * {MILLION} + limb) DIV given.divisor, 6, '0')),
-        high -> left(high.digits, int(length(high.digits) + 6 * {lowest} + 2)))"""
-    given = f"named_struct('parts', {parts}, 'divisor', bigint({divisor}))"
-    return f"""transform(array({given}), given ->
-        transform(array(if({carried(column)}.carry < 0, -1, 1)), direction ->
-            direction * double({quotient} || 'E-2') + 0D)[0])[0]"""
+    """Add up parts as on paper, add half a hundredth per divisor, divide and cut at two places."""
+    lowest = f"least(array_min({parts}.scale), -1L)"
+    highest = f"greatest(array_max({parts}.scale), 0L) + {LIMBS + 3}L"
+    columns = f"""transform(sequence({lowest}, {highest}),
+        place -> aggregate({parts}, 0L, (limb, part) ->
+            limb + coalesce(get(part.limbs, int(place - part.scale)), 0L)))"""
+    is_negative = f"""aggregate(columns, 0L, (carry, limb) -> {_carry("carry + limb")}) < 0L"""
+    half = f"if(bigint(place) + {lowest} = -1L, {divisor} * 5000L, 0L)"
+    magnitude = f"""aggregate(transform(columns, (limb, place) -> direction * limb + {half}),
+        named_struct('carry', 0L, 'limbs', CAST(array() AS ARRAY<BIGINT>)),
+        (low, limb) -> named_struct('carry', {_carry("low.carry + limb")},
+            'limbs', concat(array(pmod(low.carry + limb, {MILLION}L)), low.limbs))).limbs"""
+    hundredths = f"""aggregate({magnitude}, named_struct('rest', 0L, 'digits', ''),
+        (high, limb) -> named_struct('rest', (high.rest * {MILLION}L + limb) % {divisor}, 'digits',
+            high.digits || lpad(string((high.rest * {MILLION}L + limb) DIV {divisor}), 6, '0')),
+        high -> left(high.digits, length(high.digits) + 6 * int({lowest}) + 2))"""
+    signed = f"direction * double({hundredths} || 'E-2') + 0D"
+    return _let("columns", columns, _let("direction", f"if({is_negative}, -1L, 1L)", signed))
+
+
+def _carry(total: str) -> str:
+    return f"({total} - pmod({total}, {MILLION}L)) DIV {MILLION}L"
+
+
+def _let(name: str, value: str, body: str) -> str:
+    return f"transform(array({value}), {name} -> {body})[0]"
