@@ -8,6 +8,7 @@ Either way the best path is what SentencePiece returns.
 
 from collections.abc import Iterator
 from itertools import pairwise
+from operator import eq
 
 import numpy as np
 import pandas as pd
@@ -153,14 +154,16 @@ class Lattice:
         new = verdicts >> 1 != pairs
         if new.any():
             asked, places = np.unique(pairs[new], return_inverse=True)
-            learnt = asked << 1 | np.fromiter(map(self._stays_apart, asked.tolist()), bool)
+            learnt = asked << 1 | self._stay_apart(*np.divmod(asked, len(self.pieces)))
             self.known_pairs[asked % _PAIR_SLOTS] = learnt
             verdicts[new] = learnt[places]
         return np.where(verdicts & 1, 0, -np.inf)
 
-    def _stays_apart(self, pair: int) -> bool:
-        ids = [piece for piece in divmod(pair, len(self.pieces)) if piece != self.unknown]
-        return self.plain.encode("".join(self.pieces[piece] for piece in ids)) == ids
+    def _stay_apart(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+        pairs = list(zip(left.tolist(), right.tolist()))
+        joined = [self.pieces[a] + self.pieces[b] for a, b in pairs]
+        apart = ([piece for piece in pair if piece != self.unknown] for pair in pairs)
+        return np.fromiter(map(eq, self.plain.encode(joined, num_threads=1), apart), bool)
 
     def _spell(
         self, piece: np.ndarray, ends_piece: np.ndarray, letters: np.ndarray, bounds: np.ndarray

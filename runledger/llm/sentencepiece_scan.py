@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
 from runledger.llm.batches import Batches, WordMemo, offsets_of, per_worker, spell_out, text_slices
-from runledger.llm.frames import texts
+from runledger.llm.frames import let, texts
 from runledger.llm.lattice import BARRIER, SPACE_MARK, Lattice
 from runledger.session import materialize, ship_with_tasks
 
@@ -54,7 +54,8 @@ def encode(docs: DataFrame, model_file: str, chunk_chars: int = CHUNK_CHARS) ->
         return frame.mapInArrow(apply, schema)
 
     rows = texts(docs).withColumn("text_sha256", F.sha2("text", 256))
-    is_long = F.length("text") > chunk_chars
+    # Characters have to be counted; bytes are known and rule out most texts.
+    is_long = (F.octet_length("text") > chunk_chars) & (F.length("text") > chunk_chars)
     short = step(rows.where(~is_long), _ChunkCoder.whole, _DOCUMENT)
 
     chunks = step(
@@ -85,16 +86,19 @@ def decode(ids: Column, model_file: str) -> Column:
         if model.is_byte(piece_id):
             return bytes.fromhex(piece[3:5])
         special = model.is_control(piece_id) or model.is_unknown(piece_id)
-        return (model.decode([piece_id]) if special else piece).encode()
+        return (model.decode([piece_id]) if special else piece.replace(SPACE_MARK, " ")).encode()
 
     # A byte piece is no text on its own, so bytes are joined as Latin-1 and then read as UTF-8.
     surfaces = json.dumps([surface(piece_id).decode("latin-1") for piece_id in range(len(model))])
     table = F.from_json(F.lit(surfaces), "array<string>")
     joined = F.array_join(F.transform(ids, lambda piece_id: F.get(table, piece_id)), "")
     text = F.make_valid_utf8(F.encode(joined, "ISO-8859-1").cast("string"))
-    if model.normalize("a").startswith(SPACE_MARK):
-        text = F.regexp_replace(text, f"^{SPACE_MARK}", "")
-    return F.replace(text, F.lit(SPACE_MARK), F.lit(" "))
+
+    def without_dummy_prefix(text: Column) -> Column:
+        has_prefix = text.startswith(" ") & ~text.startswith(model.decode([model.unk_id()]))
+        return F.when(has_prefix, F.substr(text, F.lit(2))).otherwise(text)
+
+    return let(text, without_dummy_prefix) if model.normalize("a") != "a" else text
 
 
 def max_plus(left: np.ndarray, right: np.ndarray) -> np.ndarray:
