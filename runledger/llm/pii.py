@@ -2,7 +2,8 @@
 
 A candidate is first validated: check digits, number ranges, the calendar. It is then replaced by
 another valid value of its kind through a keyed permutation, so equal values get equal pseudonyms in
-every document and different values never do, with no table of originals and no shuffle.
+every document and different values of one format never do, with no table of originals and no
+shuffle.
 """
 
 import ipaddress
@@ -10,8 +11,6 @@ import re
 from collections import Counter
 from collections.abc import Callable, Iterable
 from contextlib import suppress
-from datetime import date
-from functools import partial
 from string import ascii_lowercase, ascii_uppercase, digits
 
 import pyarrow as pa
@@ -19,21 +18,27 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from runledger.llm import dates
 from runledger.llm.feistel import Permutation
 from runledger.llm.frames import doc_id, valid_text
 from runledger.session import ship_with_tasks
 
 ship_with_tasks(__name__)
 
-# English month names, and the days within which dates are recognised and permuted.
-MONTHS = (
-    "January February March April May June July August September October November December".split()
-)
-DAYS = range(date(1900, 1, 1).toordinal(), date(2100, 1, 1).toordinal())
 # The area, group and serial numbers that a US social security number can have.
 SSN_PARTS = ([area for area in range(1, 900) if area != 666], range(1, 100), range(1, 10000))
 # A character is replaced within its class; a to f stand apart so that hexadecimal stays so.
 SECRET_CLASSES = (digits, "abcdef", ascii_lowercase[6:], "ABCDEF", ascii_uppercase[6:])
+# The characters of an address, by class; accented letters are replaced by accented ones.
+EMAIL_CLASSES = (digits, ascii_lowercase, "àáâãäåæçèéêëìíîïðñòóôõöøùúûüýþ")
+# The countries whose IBANs end in a full group of four characters, by the number of groups.
+FULL_GROUP_IBANS = {
+    4: "BE",
+    5: "AT|BA|EE|KZ|LT|LU|MN|XK",
+    6: "AD|CZ|ES|MD|PK|RO|SA|SE|SK|TN|VG",
+    7: "AL|AZ|BY|CY|DO|GT|HU|LB|NI|PL|SV",
+    8: "LC",
+}
 
 
 def pseudonymise(docs: DataFrame, secret: bytes) -> DataFrame:
@@ -41,6 +46,9 @@ def pseudonymise(docs: DataFrame, secret: bytes) -> DataFrame:
 
     All other characters stay as they are, and so do candidates that fail validation. A null text
     stays null with zero counts. Rows are rewritten alone, so ids may be null or repeated.
+
+    A day gets the same pseudonym in every layout, unless that one would read as another layout
+    there, as 03/04/1990 would in place of 25/12/1990.
     """
     found = docs.select(doc_id(), rewritten(valid_text(), secret).alias("found"))
     return found.select("doc_id", "found.*")
@@ -100,7 +108,7 @@ def _within_classes(value: str, classes: Iterable[str], domain: str, shuffle: Pe
 
 def _email(value: str, shuffle: Permutation) -> str:
     name, dot, top_level = value.rpartition(".")
-    image = _within_classes(name.lower(), (digits, ascii_lowercase), "email", shuffle)
+    image = _within_classes(name.lower(), EMAIL_CLASSES, "email", shuffle)
     cased = (new.upper() if old.isupper() else new for old, new in zip(name, image))
     return "".join([*cased, dot, top_level])
 
@@ -144,14 +152,17 @@ def _ssn(value: str, shuffle: Permutation) -> str | None:
 
 
 def _north_american_phone(value: str, shuffle: Permutation) -> str:
-    options = [digits[2:] if place in (0, 3) else digits for place in range(10)]
-    return _fill(value, shuffle.choices(re.findall("[0-9]", value), options, "phone"))
+    """No real area code or exchange starts with 0 or 1, so those that do keep to themselves."""
+    number, options = re.findall("[0-9]", value), [digits] * 10
+    for place in (0, 3):
+        options[place] = digits[:2] if number[place] in digits[:2] else digits[2:]
+    return _fill(value, shuffle.choices(number, options, "phone"))
 
 
-def _international_phone(value: str, shuffle: Permutation) -> str | None:
+def _international_phone(value: str, shuffle: Permutation) -> str:
     number = re.sub("[^0-9]", "", value)
-    if not 8 <= len(number) <= 15:
-        return None
+    if number[0] == "1" and len(number) == 11:
+        return value[:2] + _north_american_phone(value[2:], shuffle)
     return _fill(value, number[:2] + _within_classes(number[2:], [digits], number[:2], shuffle))
 
 
@@ -162,24 +173,28 @@ def _ip_address(value: str, shuffle: Permutation) -> str | None:
     return None
 
 
-def _date(layout: str, value: str, shuffle: Permutation) -> str | None:
-    parts = dict(zip(re.findall("[a-z]+", layout), re.findall(r"\w+", value)))
-    month = MONTHS.index(parts["name"]) + 1 if "name" in parts else int(parts["month"])
-    with suppress(ValueError):
-        day = date(int(parts["year"]), month, int(parts["day"])).toordinal()
-        new = date.fromordinal(*shuffle.choices([day], [DAYS], "date"))
-        return layout.format(
-            year=new.year, month=new.month, day=new.day, name=MONTHS[new.month - 1]
-        )
-    return None
+def _date(value: str, shuffle: Permutation) -> str | None:
+    """Walks on through the permutation until it meets a day that reads back in the same layout."""
+    if not (found := dates.read(value)):
+        return None
+    layout, day = found
+    while True:
+        (day,) = shuffle.choices([day], [dates.DAYS], "date")
+        if dates.read(image := dates.write(layout, day)) == (layout, day):
+            return image
 
 
-_MONTH = f"(?:{'|'.join(MONTHS)})"
+_ACCENTED = "À-ÖØ-öø-ÿ"
+_MAILBOX = rf"[\w{_ACCENTED}][\w{_ACCENTED}.%+-]{{0,63}}"
 _SECRET_NAME = "(?i:password|passwd|secret|token|api_?key|access_?key)"
 _END = r"(?!\w|[.-]\d)"
 # Kind, pattern and replacement, in order of precedence. A group narrows what is replaced.
 _SHAPES: list[tuple[str, str, Callable[[str, Permutation], str | None]]] = [
-    ("email", r"\w[\w.%+-]{0,63}@(?:[A-Za-z0-9-]{1,63}\.){1,8}[A-Za-z]{2,24}\b", _email),
+    (
+        "email",
+        rf"{_MAILBOX}@(?:[A-Za-z0-9{_ACCENTED}-]{{1,63}}\.){{1,8}}[A-Za-z]{{2,24}}\b",
+        _email,
+    ),
     ("secret", r"(?:AKIA|ASIA)([A-Z0-9]{16})\b", _secret),
     ("secret", r"(?:gh[pousr]_|xox[abprs]-|sk_live_)([\w-]{20,255})", _secret),
     ("secret", rf"\w{{0,32}}?{_SECRET_NAME}[\"']? ?[=:] ?[\"']([^\s\"']{{6,1024}})", _secret),
@@ -188,6 +203,11 @@ _SHAPES: list[tuple[str, str, Callable[[str, Permutation], str | None]]] = [
         rf"\w{{0,32}}?{_SECRET_NAME}(?:=| = |: (?=\S{{0,64}}\d))([\w+/!@#-]{{6,1024}})",
         _secret,
     ),
+    # Only their length tells these from an IBAN that goes on with the next word in capitals.
+    *(
+        ("iban", rf"(?:{countries})\d\d(?: [A-Z0-9]{{4}}){{{groups - 1}}}\b", _iban)
+        for groups, countries in FULL_GROUP_IBANS.items()
+    ),
     ("iban", r"[A-Z]{2}\d\d(?:[A-Z0-9]{11,30}|(?: [A-Z0-9]{4}){2,7}(?: [A-Z0-9]{1,3})?)\b", _iban),
     (
         "card",
@@ -197,26 +217,14 @@ _SHAPES: list[tuple[str, str, Callable[[str, Permutation], str | None]]] = [
     ("ssn", rf"\d{{3}}-\d\d-\d{{4}}{_END}", _ssn),
     ("ip_address", r"\d{1,3}(?:\.\d{1,3}){3}(?!\w|\.\d)", _ip_address),
     ("ip_address", r"(?:[0-9A-Fa-f]{1,4}::?){2,7}[0-9A-Fa-f]{1,4}(?![\w:])", _ip_address),
+    ("phone", rf"\+1[ .-]?(\(?\d{{3}}\)?[ .-]?\d{{3}}[ .-]?\d{{4}}){_END}", _north_american_phone),
     (
         "phone",
-        rf"\+1[ .-]?(\(?[2-9]\d\d\)?[ .-]?[2-9]\d\d[ .-]?\d{{4}}){_END}",
-        _north_american_phone,
-    ),
-    (
-        "phone",
-        rf"(?:1-)?((?:\([2-9]\d\d\) ?|[2-9]\d\d[.-])[2-9]\d\d[.-]\d{{4}}){_END}",
+        rf"(?:1-)?(\([2-9]\d\d\) ?\d{{3}}[ .-]\d{{4}}|[2-9]\d\d[.-]\d{{3}}[.-]\d{{4}}){_END}",
         _north_american_phone,
     ),
-    (
-        "phone",
-        rf"\+[1-9]\d{{0,14}}(?: ?\(\d{{1,4}}\))?(?:[ -]\d{{1,10}}){{0,5}}{_END}",
-        _international_phone,
-    ),
-    ("date", r"\d{4}-\d\d-\d\d(?!\d|-\d)", partial(_date, "{year}-{month:02}-{day:02}")),
-    ("date", rf"\d\d\.\d\d\.\d{{4}}{_END}", partial(_date, "{day:02}.{month:02}.{year}")),
-    ("date", r"\d\d/\d\d/\d{4}\b", partial(_date, "{month:02}/{day:02}/{year}")),
-    ("date", rf"[1-9]\d? {_MONTH} \d{{4}}\b", partial(_date, "{day} {name} {year}")),
-    ("date", rf"{_MONTH} [1-9]\d?, \d{{4}}\b", partial(_date, "{name} {day}, {year}")),
+    ("phone", rf"\+[1-9](?:(?:[ -]| ?\(|\)[ -]?)?\d){{7,14}}{_END}", _international_phone),
+    ("date", dates.SHAPE, _date),
 ]
 KINDS = tuple(dict.fromkeys(kind for kind, _, _ in _SHAPES))
 _FORMATS = [(kind, re.compile(shape, re.ASCII), replace) for kind, shape, replace in _SHAPES]
