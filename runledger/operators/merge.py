@@ -5,24 +5,30 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from runledger.errors import LedgerError
-from runledger.functions.rules import any_null
+from runledger.functions.rules import any_null, first_match
 from runledger.schemas import RETRIED_STATUSES
 
 # The size of a key filter, in 64-bit words. Full, it is a broadcast table of about 100 MB.
 FILTER_WORDS = 2_000_000
 
 
-def check_source(source: DataFrame, keys: list[str], required: list[str]) -> None:
-    """Refuse a source that repeats a key or has a null in a key or required column."""
-    per_key = source.groupBy(*keys).agg(
-        (F.count("*") > 1).alias("repeated"), F.bool_or(any_null(keys + required)).alias("nulls")
+def key_findings(
+    target: DataFrame, source: DataFrame, keys: list[str], required: list[str]
+) -> DataFrame:
+    """Each source key that is stored already, with its oldest ``serial``, or that has a ``fault``.
+
+    A key is at fault if the source repeats it, or has a null in a key or required column. Both
+    sides meet in one aggregation, so a much-repeated key is folded before it is shuffled.
+    """
+    offered = source.select(*keys, any_null(keys + required).alias("has_nulls"))
+    both = offered.unionByName(target.select(*keys, "serial"), allowMissingColumns=True)
+    fault = first_match(
+        ("bool_or(has_nulls)", "REQUIRED_COLUMN_NULL"),
+        ("count(has_nulls) > 1", "DUPLICATE_SOURCE_KEY"),
     )
-    repeated, nulls = per_key.agg(F.bool_or("repeated"), F.bool_or("nulls")).first()
-    if nulls:
-        raise LedgerError("REQUIRED_COLUMN_NULL")
-    if repeated:
-        raise LedgerError("DUPLICATE_SOURCE_KEY")
+    serial = F.when(F.count("has_nulls") > 0, F.min("serial"))
+    found = both.groupBy(*keys).agg(serial.alias("serial"), fault.alias("fault"))
+    return found.where("serial IS NOT NULL OR fault IS NOT NULL")
 
 
 def key_filter(wanted: DataFrame, keys: list[str]) -> Callable[[DataFrame], DataFrame]:
@@ -46,15 +52,20 @@ def key_filter(wanted: DataFrame, keys: list[str]) -> Callable[[DataFrame], Data
 
 
 def merged_rows(
-    target: DataFrame, source: DataFrame, keys: list[str], guard: Column | None = None
+    target: DataFrame,
+    source: DataFrame,
+    keys: list[str],
+    guard: Column | None = None,
+    target_keys: DataFrame | None = None,
 ) -> DataFrame:
     """The rows that the source's keys have after a merge, each with its ``action``.
 
     A stored row is REPLACED if the guard, written over ``stored`` and ``incoming``, holds or if
     there is none, and is KEPT otherwise. Stored repeats are judged one by one, in an inner join
     that Spark can split if one key has very many. A source row without a stored one is INSERTED.
-    Without a guard, only the target's keys are needed.
+    A caller that has the distinct ``target_keys`` at hand can pass them and save a shuffle.
     """
+    target_keys = target.select(*keys).distinct() if target_keys is None else target_keys
     values = F.struct(*source.drop(*keys).columns)
     incoming = source.select(*keys, values.alias("incoming"))
     if guard is None:
@@ -67,7 +78,7 @@ def merged_rows(
             "action": F.when(guard, "REPLACED").otherwise("KEPT"),
         }
         matched = pairs.withColumns(outcome).select(*keys, "row.*", "action")
-    new = source.join(target.select(*keys).distinct(), keys, "left_anti")
+    new = source.join(target_keys, keys, "left_anti")
     return matched.unionByName(new.withColumn("action", F.lit("INSERTED")))
 
 

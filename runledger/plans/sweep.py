@@ -154,13 +154,13 @@ class Collector:
         registry = self.ledger.registry.read()
         pending = registry.where("staging_cleanup_status = 'PENDING'")
         keys = pending.join(jobs, JOB_KEY, "left_semi").select(*ATTEMPT_KEY).distinct()
-        keys = materialize(keys, "cleanup-keys")
-        ranges = self.ledger.registry.ranges_of(keys)
+        keys, ranges = self.ledger.registry.pinned(keys, "cleanup-keys")
         if not ranges:
             return registry.limit(0)
         survey = self.staging.survey(keys)
         narrow = key_filter(keys, ATTEMPT_KEY)
-        registry, invocations, nodes = map(narrow, self.ledger.records(ranges))
+        tables = self.ledger.registry, self.ledger.invocations, self.ledger.nodes
+        registry, invocations, nodes = (narrow(table.read(ranges)) for table in tables)
         rows = registry.join(survey.sound(keys), ATTEMPT_KEY, "left_semi")
         state = reconcile.terminal_state(rows, invocations, nodes)
         entries = staged.attempt_entries(survey.entries, self.settings)
@@ -171,17 +171,9 @@ class Collector:
         deleted = handled.where("staging_cleanup_status = 'DELETED'")
         self.staging.remove(entries.join(deleted, "staging_path", "left_semi"))
         changed = after.join(handled.select(*ATTEMPT_KEY), ATTEMPT_KEY, "left_semi")
-        self.ledger.registry.put(changed, ranges)
-        self._verify_cleanup(handled)
+        _verify_cleanup(handled, self.ledger.registry.put(changed, ranges))
         return handled
 
-    def _verify_cleanup(self, handled: DataFrame) -> None:
-        outcome = F.struct(*cleanup.CLEANUP_COLUMNS).alias("outcome")
-        expected = handled.select(*ATTEMPT_KEY, outcome)
-        stored = key_filter(handled, ATTEMPT_KEY)(self.ledger.registry.read())
-        if not expected.subtract(stored.select(*ATTEMPT_KEY, outcome)).isEmpty():
-            raise LedgerError("STAGING_CLEANUP_STATE_ERROR")
-
 
 def merge_facts(
     ledger: Ledger, parsed: DataFrame, settings: Settings, ranges: set[int] | None = None
@@ -209,3 +201,10 @@ def raise_unless_succeeded(summary: DataFrame, jobs: DataFrame) -> None:
     """Fail, with stable codes only, if any of the jobs was blocked, failed or deferred work."""
     if codes := failure_codes(summary, jobs):
         raise LedgerError("SWEEP_INCOMPLETE", codes)
+
+
+def _verify_cleanup(handled: DataFrame, written: DataFrame) -> None:
+    """Fail unless every handled row's cleanup state can be read back from storage."""
+    state = F.struct(*ATTEMPT_KEY, *cleanup.CLEANUP_COLUMNS).alias("state")
+    if not handled.select(state).join(written.select(state), "state", "left_anti").isEmpty():
+        raise LedgerError("STAGING_CLEANUP_STATE_ERROR")

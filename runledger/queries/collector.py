@@ -186,5 +186,7 @@ def node_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _merged(table: KeyedTable, facts: DataFrame, tables: Snapshot) -> DataFrame:
-    table.merge(materialize(facts.withColumn("ingested_at", F.lit(tables.settings.now)), "facts"))
+    stamped = facts.withColumn("ingested_at", F.lit(tables.settings.now))
+    stamped, ranges = table.pinned(stamped, "facts")
+    table.merge(stamped, ranges=ranges)
     return table.read()

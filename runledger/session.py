@@ -10,7 +10,7 @@ from contextvars import ContextVar, copy_context
 
 from py4j.java_gateway import JavaObject
 from pyspark import cloudpickle, inheritable_thread_target
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
 from runledger.errors import LedgerError
 
@@ -22,6 +22,8 @@ REQUIRED_CONF = {
 }
 PREFERRED_CONF = {
     "spark.ui.enabled": "false",
+    # Spark describes a plan anew after each of its stages, even with no page to show it on.
+    "spark.sql.ui.explainMode": "simple",
     "spark.sql.session.timeZone": "UTC",
     # Recording call sites costs several JVM round trips for every Column expression.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
@@ -73,6 +75,18 @@ def materialize(frame: DataFrame, label: str = "step") -> DataFrame:
     return spark.read.schema(frame.schema).parquet(folder)
 
 
+def materialize_measured(
+    frame: DataFrame, label: str, **measures: Column
+) -> tuple[DataFrame, dict]:
+    """``materialize``, and take aggregates of the rows during the write instead of in a new job.
+
+    Without rows a measure may be None.
+    """
+    seen = Observation()
+    named = (measure.alias(name) for name, measure in measures.items())
+    return materialize(frame.observe(seen, *named), label), dict.fromkeys(measures) | seen.get
+
+
 @contextmanager
 def discarding_intermediates(spark: SparkSession) -> Iterator[None]:
     """On leaving, delete the folders that ``materialize`` made inside the block, and only those."""

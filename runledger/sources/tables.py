@@ -11,12 +11,13 @@ import re
 from collections.abc import Collection
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from runledger.operators.merge import check_source, key_filter, merged_rows
-from runledger.session import locate, materialize, together
+from runledger.errors import LedgerError
+from runledger.operators.merge import key_filter, key_findings, merged_rows
+from runledger.session import locate, materialize_measured
 
 # A write that would give a range more folders than this also folds its newest ones together.
 MAX_FOLDERS = 8
@@ -57,12 +58,17 @@ class Table:
         self.schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
         self._range = f"coalesce(bigint({range_of or 0}), 0)"
 
-    def read(self, ranges: Collection[int] | None = None, with_file: bool = False) -> DataFrame:
-        """The table as of now, or some of its ranges; later writes do not change the result."""
+    def read(
+        self, ranges: Collection[int] | None = None, with_file: bool = False, since: int = 0
+    ) -> DataFrame:
+        """The table as of now; later writes do not change the result.
+
+        ``ranges`` and the serial ``since`` narrow it to some of its folders.
+        """
         parts, rewritten = self._live()
-        folders = [part.folder for part in parts if ranges is None or part.range in ranges]
-        rows = self._load(folders, with_file)
-        if inherited := self._origin_filter(rewritten, ranges):
+        parts = [part for part in parts if ranges is None or part.range in ranges]
+        rows = self._load([part.folder for part in parts if part.serial >= since], with_file)
+        if since == 0 and (inherited := self._origin_filter(rewritten, ranges)):
             return self._load([self.origin], with_file).where(inherited).union(rows)
         return rows
 
@@ -86,6 +92,11 @@ class Table:
             return {0}
         return {row[0] for row in rows.selectExpr(self._range).distinct().collect()}
 
+    def pinned(self, rows: DataFrame, label: str) -> tuple[DataFrame, set[int]]:
+        """Materialize some rows, and learn ``ranges_of`` them from the same write."""
+        rows, seen = materialize_measured(rows, label, ranges=F.collect_set(F.expr(self._range)))
+        return rows, set(seen["ranges"] or ())
+
     def create_if_absent(self) -> None:
         """Write the table empty unless it exists."""
         if not self.origin and not self._writes("_SUCCESS"):
@@ -133,14 +144,11 @@ class Table:
         if not ranges:
             return self._load([])
         number = self._next_number()
-        parts, rewritten = self._live()
-        parts = [part for part in parts if part.range in ranges]
+        parts = [part for part in self._live()[0] if part.range in ranges]
         since = min(number if since is None else since, *self._crowded_since(parts), number)
         written = self._typed(rows, number)
         if since < number:
-            older = self._load([part.folder for part in parts if part.serial >= since])
-            if since == 0 and (inherited := self._origin_filter(rewritten, ranges)):
-                older = older.union(self._load([self.origin]).where(inherited))
+            older = self.read(ranges, since=since)
             if replaced is not None:
                 older = older.join(replaced, replaced.columns, "left_anti")
             written = written.union(self._typed(older, number - 1))
@@ -247,46 +255,43 @@ class KeyedTable(Table):
         super().__init__(spark, folder, schema, origin, range_of)
         self.keys, self.batch_keys = keys, batch_keys or keys
 
-    def put(self, rows: DataFrame, ranges: set[int] | None = None) -> None:
-        """Make ``rows`` the only rows of their keys, in one atomic write.
+    def put(self, rows: DataFrame, ranges: set[int] | None = None) -> DataFrame:
+        """Make ``rows`` the only rows of their keys, in one atomic write; return them as written.
 
         ``rows`` is read more than once, so materialize it first if it is costly.
         """
         rows = rows.selectExpr(*self._casts(rows.columns))
         ranges = self.ranges_of(rows) if ranges is None else ranges
-        stored = self._matching(rows, ranges, self.keys)
-        self._commit(rows, ranges, stored.agg(_oldest_serial()).first()[0], rows.select(*self.keys))
+        found = key_findings(self._likely_keys(rows, ranges), rows, self.keys, [])
+        since = found.agg(F.min("serial")).first()[0]
+        return self._commit(rows, ranges, since, rows.select(*self.keys))
 
     def merge(
         self, source: DataFrame, guard: Column | None = None, ranges: set[int] | None = None
     ) -> None:
         """Update matching rows and insert the rest in one atomic write; see ``merged_rows``.
 
-        Repeated source keys and nulls in NOT NULL columns are refused. ``source`` is read more
-        than once, so materialize it first if it is costly.
+        Nulls in NOT NULL columns are refused, and failing that repeated source keys. ``source`` is
+        read more than once, so materialize it first if it is costly.
         """
         source = source.selectExpr(*self._casts(source.columns))
         required = [field.name for field in self.schema if not field.nullable]
         ranges = self.ranges_of(source) if ranges is None else ranges
-        stored = self._matching(source, ranges, self.keys if guard is None else source.columns)
-        seen = Observation()
-        _, touched = together(
-            self.spark,
-            lambda: check_source(source, self.keys, required),
-            lambda: materialize(stored.observe(seen, _oldest_serial()), "touched"),
+        found = key_findings(self._likely_keys(source, ranges), source, self.keys, required)
+        found, seen = materialize_measured(
+            found, "touched", since=F.min("serial"), fault=F.max("fault")
         )
-        since = seen.get.get("serial")
+        if seen["fault"]:
+            raise LedgerError(seen["fault"])
+
+        touched, since = found.select(*self.keys), seen["since"]
         # Knowing that nothing matched, Spark drops the joins from the plan.
         touched = touched.limit(0) if since is None else touched
-        rows = merged_rows(touched, source, self.keys, guard)
-        self._commit(rows, ranges, since, touched.select(*self.keys))
-
-    def _matching(self, rows: DataFrame, ranges: set[int], columns: list[str]) -> DataFrame:
-        stored = self.read(ranges, with_file=True).select(*columns, "file")
-        return key_filter(rows, self.batch_keys)(stored).join(rows, self.keys, "left_semi")
-
-
-def _oldest_serial() -> Column:
-    """Aggregate over rows with their ``file``; the origin's count as serial 0."""
-    serial = F.regexp_extract("file", r"/write_serial=(\d+)/key_range=[^/]+/[^/]+\z", 1)
-    return F.min(F.zeroifnull(serial.try_cast("bigint"))).alias("serial")
+        target = self.read(ranges, since=since or 0).join(touched, self.keys, "left_semi")
+        self._commit(merged_rows(target, source, self.keys, guard, touched), ranges, since, touched)
+
+    def _likely_keys(self, rows: DataFrame, ranges: set[int]) -> DataFrame:
+        """The stored keys that some rows may have, each with its ``serial``; the origin's is 0."""
+        stored = key_filter(rows, self.batch_keys)(self.read(ranges, with_file=True))
+        serial = F.regexp_extract("file", r"/write_serial=(\d+)/key_range=[^/]+/[^/]+\z", 1)
+        return stored.select(*self.keys, F.zeroifnull(serial.try_cast("bigint")).alias("serial"))

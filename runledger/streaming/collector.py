@@ -16,7 +16,7 @@ from pyspark.sql.streaming import StreamingQuery
 from runledger.operators.history import is_finished
 from runledger.operators.merge import key_filter
 from runledger.plans.sweep import Collector
-from runledger.session import discarding_intermediates, materialize
+from runledger.session import discarding_intermediates
 from runledger.streaming.feeds import for_each_batch
 
 RECORD_KEY = ["job_id", "run_id"]
@@ -61,8 +61,8 @@ class StreamCollector:
 
     def _take(self, batch: DataFrame) -> None:
         arrived = self.collector.ledger.arrived_runs
-        records = materialize(batch.where(is_finished()).dropDuplicates(RECORD_KEY), "arrivals")
-        ranges = arrived.ranges_of(records)
+        finished = batch.where(is_finished()).dropDuplicates(RECORD_KEY)
+        records, ranges = arrived.pinned(finished, "arrivals")
         known = key_filter(records, RECORD_KEY)(arrived.read(ranges))
         arrived.append(records.join(known, RECORD_KEY, "left_anti"), ranges)
         self.sweep()

@@ -11,7 +11,6 @@ from pyspark.sql.streaming import StreamingQuery
 from runledger.functions.paths import run_range
 from runledger.operators import health, timelines
 from runledger.schemas import JOB_KEY, TASK_KEY
-from runledger.session import materialize
 from runledger.settings import Settings
 from runledger.sources.tables import KeyedTable
 from runledger.streaming.feeds import for_each_batch
@@ -65,7 +64,7 @@ class LiveTable:
         return self._table.read()
 
     def _put(self, changed: DataFrame) -> None:
-        self._table.put(materialize(changed, "changes"))
+        self._table.put(*self._table.pinned(changed, "changes"))
 
 
 def live_job_run_health(

@@ -44,6 +44,7 @@ def test_merge_updates_every_repeat_and_deletes_nothing(spark, table):
         ([(1, "a"), (1, "a")], "DUPLICATE_SOURCE_KEY"),
         ([(1, None)], "REQUIRED_COLUMN_NULL"),
         ([(None, "a")], "REQUIRED_COLUMN_NULL"),
+        ([(1, "a"), (1, "a"), (2, None)], "REQUIRED_COLUMN_NULL"),
     ],
 )
 def test_bad_source_is_refused(spark, table, rows, code):
@@ -52,6 +53,23 @@ def test_bad_source_is_refused(spark, table, rows, code):
     assert table.read().isEmpty()
 
 
+def test_a_stored_key_offered_twice_is_refused_and_nothing_changes(spark, table):
+    table.replace(frame(spark, SCHEMA, [(1, "old")]))
+    with pytest.raises(LedgerError, match="DUPLICATE_SOURCE_KEY"):
+        table.merge(frame(spark, SCHEMA, [(1, "a"), (1, "b"), (2, "c")]))
+    assert tuples(table.read(), "id", "name") == [(1, "old")]
+
+
+def test_pinned_rows_tell_their_ranges_and_put_returns_only_them(spark, tmp_path):
+    table = KeyedTable(spark, str(tmp_path), SCHEMA, ["id"], range_of="id DIV 10")
+    table.replace(frame(spark, SCHEMA, [(1, "old"), (2, "beside it")]))
+    rows, ranges = table.pinned(frame(spark, SCHEMA, [(1, "a"), (35, "b")]), "rows")
+    assert ranges == {0, 3}
+    assert tuples(table.put(rows, ranges), "id", "name") == [(1, "a"), (35, "b")]
+    for nothing in (rows.limit(0), rows.where("id < 0").distinct()):
+        assert table.pinned(nothing, "rows")[1] == set()
+
+
 def test_failed_and_unfinished_writes_stay_invisible(spark, table):
     table.merge(frame(spark, SCHEMA, [(1, "a")]))
     failing = spark.range(8).selectExpr("int(id)", "string(1 DIV (id - 7)) AS name", "'' AS note")
