@@ -3,8 +3,8 @@
 Texts are reduced to a canonical form, along the lines of the SPDX matching guidelines: lower case,
 no copyright lines, list numbers, punctuation or spacing, and one spelling for equivalent words. The
 SHA-256 of the entire text is hash-joined to those of known licences. So are the digests of its
-paragraphs and lines, which finds a header or notice inside a longer document. Everything is a
-built-in Spark expression, and only digests of whole texts and matches are shuffled.
+opening comment, paragraphs and lines, which finds a header or notice inside a longer document.
+Everything is a built-in Spark expression, and only digests of whole texts and matches are shuffled.
 """
 
 import json
@@ -41,24 +41,26 @@ _COPYRIGHT_LINE = (
     r"\n[^\p{L}\p{N}\n(©]*+(?:copyright[\h:]*+(?:\(c\)|©|[<\[{]|\d{4})|©|\(c\)\h*+\d{4})[^\n]*+"
 )
 _LIST_NUMBER = r"[.:;][\s#*/;-]{0,80}\s\(?(?:\d{1,2}|[a-z])[.)](?=\s)"
+_OPENING_COMMENT = r"\A(?:#!.*+)?\s*+((?s:/\*.*?\*/|<!--.*?-->)|(?:\h*+(?:#|//|--|;).*+\R?)++)"
 
 
 def scan(docs: DataFrame, catalogue: DataFrame | None = None) -> DataFrame:
     """Per document: ``doc_id``, its ``digest`` and the licences of the catalogue that it holds.
 
     ``whole_text_license`` is set if the entire text is a licence. ``licenses`` lists, sorted, all
-    that match the text, a paragraph or a line, and ``category`` is the strictest among them. A
-    changed word is no match. A null or empty text has the digest of nothing and no licence. Rows
-    with the same id, null included, and the same canonical text are reported once.
+    that match the text, its opening comment, a paragraph or a line, and ``category`` is the
+    strictest among them. A changed word is no match. A null or empty text has the digest of nothing
+    and no licence. Rows with the same id, null included, and the same canonical text are reported
+    once.
     """
     catalogue = default_catalogue(docs.sparkSession) if catalogue is None else catalogue
     small = catalogue.count() <= MAX_BROADCAST_DIGESTS
     catalogue = catalogue.select(F.col("digest").alias("part"), "license", "category")
     catalogue = catalogue.hint("broadcast" if small else "shuffle_hash")
 
-    digests = texts(docs).select(
-        "doc_id", let(_canonical_lines(F.col("text")), _digests).alias("all")
-    )
+    text = F.col("text")
+    every_part = F.concat(let(_canonical_lines(text), _digests), _comment_digests(text))
+    digests = texts(docs).select("doc_id", every_part.alias("all"))
     parts = digests.select("doc_id", F.col("all")[0].alias("digest"), "all")
     parts = parts.select("doc_id", "digest", F.explode_outer("all").alias("part"))
     is_whole = F.col("part") == F.col("digest")
@@ -83,7 +85,10 @@ def build_catalogue(licenses: DataFrame) -> DataFrame:
 
 def default_catalogue(spark: SparkSession) -> DataFrame:
     """Common licences with and without a title, their file headers, and one-line notices."""
-    published = [(digest, name, known.LICENSES[name][0]) for name, digest in known.DIGESTS.items()]
+    published = [
+        (digest, name, known.LICENSES[name][0])
+        for name, digest in [*known.DIGESTS.items(), *known.DIGESTS_WITHOUT_APPENDIX.items()]
+    ]
     worded = build_catalogue(_literal_rows(spark, list(_wordings()), "license", "category", "text"))
     return worded.union(_literal_rows(spark, published, *worded.columns)).distinct()
 
@@ -130,3 +135,8 @@ def _digests(lines: Column) -> Column:
         F.transform(F.array_prepend(paragraphs, lines), _digest),
         F.transform(F.array_remove(F.split(lines, "\n"), ""), lambda line: F.sha2(line, 256)),
     )
+
+
+def _comment_digests(text: Column) -> Column:
+    """The digest of the comment that opens a source file, where a header spans paragraphs."""
+    return F.transform(F.regexp_extract_all(text, F.lit(_OPENING_COMMENT), 1), canonical_digest)

@@ -1,6 +1,9 @@
 """Canonical digests of licences. The copyright holders in these texts are made up."""
 
 import textwrap
+from pathlib import Path
+
+import pytest
 
 from runledger.llm import licenses, queries
 from runledger.llm.license_texts import TEXTS
@@ -10,6 +13,7 @@ from tests.llm.corpus import ODD_TEXTS, documents, prose
 
 MIT = " ".join(TEXTS["MIT"].split())
 BSD = TEXTS["BSD-3-Clause"]
+SYSTEM_LICENSES = Path("/usr/share/common-licenses")
 WHOLE = [
     (MIT.upper(), "MIT"),
     (f"The MIT License (MIT)\r\n\r\nCopyright (c) 2031 Nobody Ltd\r\n\r\n{MIT}\r\n", "MIT"),
@@ -45,6 +49,36 @@ def test_notices_and_headers_inside_documents(spark):
     ]
 
 
+def test_a_header_of_several_paragraphs_in_the_opening_comment(spark):
+    def commented(mark, text):
+        return textwrap.indent(f"Copyright 2031 Nobody\n{text}", mark, lambda line: True)
+
+    texts = [
+        f"/*\n{commented(' * ', TEXTS['MIT'])}\n */\nint main(void); /* entry */",
+        f"#!/bin/sh\r\n{commented('# ', BSD)}echo hello",
+        f"<!--{TEXTS['ISC']}--><p>hello</p>",
+        f"{commented('// ', TEXTS['MIT'].replace('free of', 'at a'))}\nfn main() {{}}",
+        "# note\n" * 100_000,
+        f"/* never closed {prose(5, 100_000)}",
+    ]
+    found = licenses.scan(documents(spark, enumerate(texts)))
+    expected = [["MIT"], ["BSD-3-Clause"], ["ISC"], [], [], []]
+    assert tuples(found, "doc_id", "licenses") == list(enumerate(expected))
+
+
+@pytest.mark.skipif(not SYSTEM_LICENSES.is_dir(), reason="this system ships no licence texts")
+def test_long_licences_with_and_without_their_appendix(spark):
+    names = {"Apache-2.0": "Apache-2.0", "BSD": "BSD-3-Clause", "GPL-2": "GPL-2.0"}
+    names |= {"GPL-3": "GPL-3.0", "LGPL-2.1": "LGPL-2.1", "MPL-2.0": "MPL-2.0"}
+    cases = []
+    for file, name in names.items():
+        text = (SYSTEM_LICENSES / file).read_text().replace("License", "Licence")
+        terms, end, _ = text.partition("END OF TERMS AND CONDITIONS")
+        cases += [(text.replace("\n", "\r\n"), name), (terms + end, name), (f"{text} Not.", None)]
+    found = licenses.scan(documents(spark, enumerate(text for text, _ in cases)))
+    assert tuples(found, "doc_id", "whole_text_license") == list(enumerate(n for _, n in cases))
+
+
 def test_no_digest_stands_for_two_licences(spark):
     assert licenses.default_catalogue(spark).groupBy("digest").count().where("count > 1").isEmpty()
 
