@@ -223,7 +223,11 @@ _SHAPES: list[tuple[str, str, Callable[[str, Permutation], str | None]]] = [
         rf"(?:1-)?(\([2-9]\d\d\) ?\d{{3}}[ .-]\d{{4}}|[2-9]\d\d[.-]\d{{3}}[.-]\d{{4}}){_END}",
         _north_american_phone,
     ),
-    ("phone", rf"\+[1-9](?:(?:[ -]| ?\(|\)[ -]?)?\d){{7,14}}{_END}", _international_phone),
+    (
+        "phone",
+        rf"\+[1-9](?:\d{{0,2}} ?\(\d{{1,4}}\)(?:[ -]?\d){{5,11}}|(?:[ -]?\d){{7,14}}){_END}",
+        _international_phone,
+    ),
     ("date", dates.SHAPE, _date),
 ]
 KINDS = tuple(dict.fromkeys(kind for kind, _, _ in _SHAPES))
