@@ -13,6 +13,8 @@ ship_with_tasks(__name__)
 
 # Characters that are typed for the letters they resemble; they cost no edit.
 LOOKALIKES = {"0": "o", "1": "i", "3": "e", "4": "a", "5": "s", "7": "t", "@": "a", "$": "s"}
+# Typed in place of any one letter, also at no cost.
+MASK = "*"
 _TABLE_CELLS = 1 << 24
 _DEAD, _START, _UNBUILT = 0, 1, -1
 _OTHER = _NO_SWAP = 0
@@ -35,7 +37,8 @@ class LexiconAutomaton:
         self.symbols[list(map(ord, alphabet))] = np.arange(1, len(alphabet) + 1)
         for typed, letter in LOOKALIKES.items():
             self.symbols[ord(typed)] = self.symbols[ord(letter)]
-        self.width = len(alphabet) + 1
+        self.mask = self.symbols[ord(MASK)] = len(alphabet) + 1
+        self.width = self.mask + 1
 
         self.children: list[dict[int, int]] = [{}]
         self.affordable = [max(self.budgets, default=0)]
@@ -84,7 +87,9 @@ class LexiconAutomaton:
             if awaited:
                 reached += [(node, _NO_SWAP, edits)] * (symbol == awaited)
                 continue
-            if symbol in self.children[node]:
+            if symbol == self.mask:
+                reached += [(child, _NO_SWAP, edits) for child in self.children[node].values()]
+            elif symbol in self.children[node]:
                 reached.append((self.children[node][symbol], _NO_SWAP, edits))
             if edits < self.affordable[node]:
                 reached.append((node, _NO_SWAP, edits + 1))

@@ -12,6 +12,7 @@ import re
 from collections import Counter, defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass, field, replace
+from string import ascii_lowercase
 
 import numpy as np
 import pyarrow as pa
@@ -19,7 +20,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from runledger.llm.automaton import LexiconAutomaton
+from runledger.llm.automaton import MASK, LexiconAutomaton
 from runledger.llm.batches import Batches, Words, per_worker, run_bounds, text_slices
 from runledger.llm.frames import bounded_sample, let, texts, words
 from runledger.llm.logistic import fit_margins, sigmoid
@@ -51,6 +52,7 @@ _MEANT, _MEANT_SIGHTINGS = (0.95, 0.7, 0.5), 3
 # The share of toxic documents among those that hold an abusive word.
 _TOXIC_GIVEN_TERM = 0.9
 _FAINT = 0.02
+_DRAWN_OUT = "|".join(letter * 3 for letter in ascii_lowercase)
 
 _QUOTE_OPENS = re.compile(r"(?:^|[\s(])(?:[\"'“‘„«]|> )[^\"”’»]*$")
 _QUOTE_CLOSES = re.compile(r"[^\"“„«]*?[\"'”’“»](?!\w)")
@@ -177,7 +179,7 @@ def _with_spellings(model: ToxicityModel, counts: DataFrame, base_rate: float) -
 
     def near_terms(batches: Batches) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            terms, edits = map(pa.array, automaton().match(batch["word"]))
+            terms, edits = map(pa.array, _nearest_terms(automaton(), batch["word"]))
             yield batch.append_column("term", terms).append_column("edits", edits)
 
     near = counts.mapInArrow(near_terms, "word string, toxic long, clean long, term int, edits int")
@@ -203,13 +205,22 @@ def _with_spellings(model: ToxicityModel, counts: DataFrame, base_rate: float) -
 
 
 def _spellings(vocabulary: pa.Array) -> tuple[np.ndarray, pa.Array]:
-    """The lower-case runs of letters and lookalikes in words, each with the number of its word."""
-    runs = pc.split_pattern_regex(pc.utf8_lower(vocabulary), r"[^\pL\pM\pN@$]+")
-    spellings = pc.utf8_rtrim(runs.flatten(), "@$")
-    real = pc.and_(pc.not_equal(spellings, ""), pc.invert(pc.utf8_is_numeric(spellings)))
+    """The lower-case runs of letters and their stand-ins, each with the number of its word."""
+    runs = pc.split_pattern_regex(pc.utf8_lower(vocabulary), rf"[^\pL\pM\pN@${MASK}]+")
+    spellings = pc.utf8_ltrim(pc.utf8_rtrim(runs.flatten(), f"@${MASK}"), MASK)
+    real = pc.match_substring_regex(spellings, r"\pL")
     return pc.list_parent_indices(runs).filter(real).to_numpy(), spellings.filter(real)
 
 
+def _nearest_terms(automaton: LexiconAutomaton, spellings: pa.Array) -> tuple[np.ndarray, ...]:
+    """The automaton's matches, with a second try for drawn-out words such as "stuuupid"."""
+    terms, edits = automaton.match(spellings)
+    again = np.flatnonzero(pc.and_(pc.match_substring_regex(spellings, _DRAWN_OUT), terms < 0))
+    shortened = [re.sub(r"(.)\1{2,}+", r"\1", word) for word in spellings.take(again).to_pylist()]
+    terms[again], edits[again] = automaton.match(pa.array(shortened, pa.string()))
+    return terms, edits
+
+
 def _count_words(batches: Batches) -> Iterator[pa.RecordBatch]:
     """In how many toxic and clean documents of a batch each spelling occurs."""
     for batch in text_slices(batches):
@@ -264,7 +275,7 @@ def _hits(
 ) -> Iterator[tuple[int, str, float]]:
     """The row, the term and the weight of every hit. Each distinct word is matched once."""
     owners, spellings = _spellings(text.vocabulary)
-    terms, edits = automaton.match(spellings)
+    terms, edits = _nearest_terms(automaton, spellings)
     found: dict[int, Counter] = defaultdict(Counter)
     for at in np.flatnonzero(terms >= 0).tolist():
         hit = spellings[at].as_py(), automaton.terms[terms[at]], int(edits[at])

@@ -23,6 +23,9 @@ ABUSE = [
     "such a MORRON!!!",
     "wortless, like all your work",
     "go away,$cumbag",
+    "f**k you",
+    "you **id*ot**",
+    "you are sooo stuuuuupid",
     'She wrote "see you later" and that was the end of the whole long day, you moron',
     f"{prose(1, 100_000)} you idiot",
     "moron," * 100_000,
@@ -33,6 +36,8 @@ HARMLESS = [
     "“Stupid rules,” the sign said.",
     "> what an idiot\nPlease be civil.",
     "That is not stupid at all.",
+    'He wrote "stuuuuupid" on the wall.',
+    "What do you get for 5*17? ****",
     "Where is the whole batch? Come closer.",
     "The scumble technique needs a dry brush.",
 ]
