@@ -7,7 +7,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from runledger.llm import (
+    clustering,
     embedding_dedup,
+    grid,
     licenses,
     packing,
     pii,
@@ -16,9 +18,12 @@ from runledger.llm import (
     sentencepiece_scan,
     simhash,
     substring_dedup,
+    suffix_dedup,
     toxicity,
+    whitening,
 )
 from runledger.llm.frames import binary_labels, configure_corpus, words
+from runledger.session import materialize
 
 TOKENIZER_DIR_CONF = "spark.runledger.tokenizerDir"
 SECRET_CONF = "spark.runledger.pseudonymSecret"
@@ -130,5 +135,46 @@ def pseudonymised_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return pii.pseudonymise(read_corpus(spark, data_dir), pseudonym_secret(spark))
 
 
+def repeated_bytes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many bytes of each document an earlier one holds too, and a digest of the others."""
+    return suffix_dedup.remove_repeated_bytes(read_corpus(spark, data_dir)).select(
+        "doc_id",
+        "n_bytes",
+        "n_removed",
+        F.size("spans").cast("long").alias("n_spans"),
+        F.sha2("kept", 256).alias("kept_sha256"),
+    )
+
+
+def whitened_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each vector's first 16 whitened components, fitted on the distinct vectors in 64ths."""
+    embeddings = read_corpus(spark, data_dir, "embeddings")
+    vectors = grid.on_grid(embeddings, steps=64, origin=1_000_000)
+    distinct = materialize(vectors.select("vector").distinct(), "distinct-vectors")
+    model = whitening.fit(distinct, components=16)
+    rows = whitening.whiten(vectors, model)
+    rows = rows.select("vec_id", "deviation", F.posexplode("whitened").alias("place", "whitened"))
+    return rows.select(
+        "vec_id",
+        (F.col("place") + 1).alias("component"),
+        F.lit(model.moments.count).cast("long").alias("n"),
+        F.col("deviation").try_cast("long").alias("deviation"),
+        "whitened",
+        F.lit(model.explained.tolist()).cast("array<double>")[F.col("place")].alias("explained"),
+        F.lit(whitening.identity_error(distinct, model)).alias("identity_error"),
+    )
+
+
+def embedding_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each vector's cluster among 40 after five rounds of k-means, in 256ths, with the inertias."""
+    vectors = grid.on_grid(read_corpus(spark, data_dir, "embeddings"), steps=256, dimensions=64)
+    members, clusters = clustering.k_means(vectors, clusters=40, rounds=5, seed=2)
+    digest = F.sha2(F.array_join(F.col("centroid").cast("array<string>"), ","), 256)
+    summary = clusters.select("cluster", "cluster_inertia", "inertia", digest.alias("centroid_sha256"))
+    return members.join(F.broadcast(summary), "cluster").select(
+        "vec_id", "cluster", "distance", *summary.columns[1:]
+    )
+
+
 def _fold(folds: int) -> Column:
     return F.crc32(F.col("doc_id").cast("string")) % folds
