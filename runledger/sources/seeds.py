@@ -1,9 +1,10 @@
 """Seeds: UTF-8 CSV files with a header and declared column types."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
+from runledger.functions.rules import all_of
 from runledger.functions.times import utc_text
 
 DIALECT = {
@@ -21,34 +22,27 @@ STRICT = {
     "enforceSchema": False,
     "timestampFormat": "yyyy-MM-dd HH:mm:ss[.SSSSSS]",
 }
+_VALUE_OPTIONS = {name: str(value) for name, value in (DIALECT | STRICT).items()}
 
 
 def read_seed(spark: SparkSession, path: str, schema: str) -> DataFrame:
     """Read a seed. A wrong header, or a value that does not fit its type, fails the read.
 
-    Each file may end its lines in LF or CRLF, and line breaks inside quotes stay as they are. Only
-    text can hold those, so the files of a seed without text columns stay splittable.
+    Each file is read once. It may end its lines in LF or CRLF, blank lines are skipped, and line
+    breaks inside quotes stay as they are, but for a carriage return that ends a row's last value.
+    Only text can hold line breaks, so the files of a seed without text columns stay splittable.
     """
     columns = StructType.fromDDL(schema)
-    if not any(isinstance(column.dataType, StringType) for column in columns):
+    typed = [column for column in columns if not isinstance(column.dataType, StringType)]
+    if len(typed) == len(columns):
         return spark.read.options(**DIALECT, **STRICT).csv(path, columns)
 
-    # Told of any other line end, Spark would rewrite it inside quotes too. So all files are split
-    # at line feeds, and in CRLF files the last column loses its carriage return afterwards.
-    def read(header: StructType) -> DataFrame:
-        return spark.read.options(**DIALECT, **STRICT).csv(
-            path, header, multiLine=True, lineSep="\n"
-        )
-
-    *leading, last = columns
-    file, crlf_files = F.col("_metadata.file_path"), _crlf_files(spark, path, columns.names)
-    rows = read(columns).where(~file.isin(list(crlf_files)))
-    for name in set(crlf_files.values()):
-        value = F.nullif(F.regexp_replace(F.col(f"`{name}`"), r"\r\z", ""), F.lit(""))
-        alike = file.isin([own for own, last_name in crlf_files.items() if last_name == name])
-        crlf = read(StructType([*leading, StructField(name, StringType())])).where(alike)
-        rows = rows.union(crlf.select(*columns.names[:-1], value.cast(last.dataType)))
-    return rows
+    # The CSV parser converts the other values too. A leading zero keeps their line from being blank.
+    line = F.to_csv(F.struct(F.lit(0), *(column.name for column in typed)), _VALUE_OPTIONS)
+    kinds = ", ".join(["_ int", *(f"`{c.name}` {c.dataType.simpleString()}" for c in typed)])
+    rows = _text_rows(spark, path, columns.names)
+    rows = rows.withColumn("_values", F.from_csv(line, kinds, _VALUE_OPTIONS))
+    return rows.withColumns({c.name: F.col("_values")[c.name] for c in typed}).select(columns.names)
 
 
 def write_seed(rows: DataFrame, path: str) -> None:
@@ -59,10 +53,26 @@ def write_seed(rows: DataFrame, path: str) -> None:
     rows.write.options(**DIALECT).csv(path, lineSep="\n", emptyValue="")
 
 
-def _crlf_files(spark: SparkSession, path: str, names: list[str]) -> dict[str, str]:
-    """Each file whose header ends in CRLF, and its last name, which keeps the CR unless quoted."""
-    header = ",".join(f'"?{name}"?' for name in names)
-    lines = spark.read.text(path, lineSep="\n")
-    headers = lines.where(F.col("value").rlike(rf"(?i)\A\ufeff?{header}\r\z"))
-    found = headers.select("_metadata.file_path", F.col("value").endswith('"\r')).collect()
-    return {file: names[-1] + ("" if is_quoted else "\r") for file, is_quoted in found}
+def _text_rows(spark: SparkSession, path: str, names: list[str]) -> DataFrame:
+    """The values below each file's header, as text.
+
+    Left to detect line ends, Spark would rewrite them inside quotes too. So all files are split at
+    line feeds: a row's last value loses its carriage return here, and a line of nothing else passes
+    as a comment. Spark's own header check would trip over that character, so the header is read as
+    a row, the first of its file.
+    """
+    options = DIALECT | STRICT | {"header": False, "multiLine": True, "comment": "\r"}
+    texts = StructType([StructField(name, StringType()) for name in names])
+    rows = spark.read.options(**options).csv(path, texts, lineSep="\n")
+    rows = rows.withColumns(
+        {
+            names[-1]: F.nullif(F.regexp_replace(names[-1], r"\r\z", ""), F.lit("")),
+            "_file": F.xxhash64("_metadata.file_path"),
+            "_place": F.monotonically_increasing_id(),
+        }
+    )
+    is_first = F.col("_place") == F.min("_place").over(Window.partitionBy("_file"))
+    is_header = all_of(F.lower(name).eqNullSafe(name.lower()) for name in names)
+    refusal = F.raise_error(f"the header of a seed file is not {','.join(names)}")
+    is_data = F.when(~is_first, True).when(is_header, False).otherwise(refusal)
+    return rows.withColumn("_is_data", is_data).where("_is_data")

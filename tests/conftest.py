@@ -3,6 +3,7 @@
 import os
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from runledger import build_session
 
@@ -14,6 +15,8 @@ def spark(tmp_path_factory):
         "spark.driver.memory": "6g",
         "spark.ui.showConsoleProgress": "false",
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
+        # Workers then cannot import the package from the working folder, as on a cluster.
+        "spark.executorEnv.PYTHONSAFEPATH": "1",
         # An odd zone with daylight saving shows any result that depends on the session's zone.
         "spark.sql.session.timeZone": "America/St_Johns",
     }
@@ -41,3 +44,39 @@ def data_dir():
 @pytest.fixture(scope="session")
 def large_dir():
     return sample_folder("sf0.1")
+
+
+@pytest.fixture
+def plan_of(capsys):
+    def explain(result):
+        capsys.readouterr()
+        result.explain()
+        return capsys.readouterr().out
+
+    return explain
+
+
+@pytest.fixture
+def written_plans(monkeypatch):
+    """The target and the physical plan of every write that is made during a test."""
+    plans = []
+
+    def recording(write):
+        def record(writer, target):
+            plans.append((target, writer._df._jdf.queryExecution().executedPlan().toString()))
+            write(writer, target)
+
+        return record
+
+    for name in ("parquet", "insertInto"):
+        monkeypatch.setattr(DataFrameWriter, name, recording(getattr(DataFrameWriter, name)))
+    return plans
+
+
+@pytest.fixture(scope="session")
+def cluster(spark):
+    """A session that plans as if no table were small enough to broadcast."""
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    session.conf.set("spark.sql.maxMetadataStringLength", "2000")
+    return session

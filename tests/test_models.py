@@ -179,6 +179,25 @@ def test_seed_round_trip(spark, data_dir, tmp_path, name):
     assert_same_rows(read_seed(spark, str(tmp_path / "seed"), schemas.TABLES[name]), rows)
 
 
+@pytest.mark.parametrize("line_end", ["\n", "\r\n"])
+def test_a_seed_with_blank_lines_is_read_in_one_scan(spark, tmp_path, plan_of, line_end):
+    lines = ["\ufeffid,Name", "1,a ", "", '2,"b\r\n\r\nc"', "3,", ",name", "", ""]
+    (tmp_path / "seed.csv").write_bytes(line_end.join(lines).encode())
+    tracker = spark.sparkContext.statusTracker()
+    jobs = set(tracker.getJobIdsForGroup())
+    rows = read_seed(spark, str(tmp_path), "id int, name string")
+    assert set(tracker.getJobIdsForGroup()) <= jobs and plan_of(rows).count("FileScan") == 1
+    assert tuples(rows) == [(None, "name"), (1, "a "), (2, "b\r\n\r\nc"), (3, None)]
+
+
+def test_only_the_first_row_of_each_file_is_its_header(spark, tmp_path):
+    (tmp_path / "first.csv").write_text("a,b\na,b\n")
+    assert tuples(read_seed(spark, str(tmp_path), "a string, b string")) == [("a", "b")]
+    (tmp_path / "second.csv").write_text("x,y\na,b\n")
+    with pytest.raises((PySparkException, Py4JJavaError), match="header of a seed"):
+        read_seed(spark, str(tmp_path), "a string, b string").collect()
+
+
 def test_seed_with_windows_line_ends(spark, tmp_path):
     (tmp_path / "seed.csv").write_bytes(f"{WEATHER_HEADER}\r\n{READING}\r\n".encode())
     rows = read_seed(spark, str(tmp_path / "seed.csv"), schemas.WEATHER_DAILY)
