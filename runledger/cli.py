@@ -9,6 +9,7 @@ from inspect import getmembers, isfunction, signature
 from pyspark.sql import DataFrame, SparkSession
 
 from runledger.errors import LedgerError
+from runledger.operators import fact_audit, staged
 from runledger.plans import recovery
 from runledger.plans.build import Warehouse, build
 from runledger.plans.export import export_evidence
@@ -16,12 +17,13 @@ from runledger.plans.project import ANALYTICS, DAILY_SELECTION
 from runledger.plans.sweep import Collector, raise_unless_succeeded
 from runledger.plans.views import Timelines, publish_health_views
 from runledger.queries import collector, discovery, evidence, health, models, trends
-from runledger.schemas import ATTEMPT_KEY, TASK_KEY
+from runledger.schemas import ATTEMPT_KEY, RECORD_TABLES, TASK_KEY
 from runledger.session import build_session, discarding_intermediates
 from runledger.settings import Settings
+from runledger.sources.layout import Layout
 from runledger.sources.ledger import Ledger
 from runledger.sources.snapshot import Snapshot
-from runledger.sources.staging import stage_files, staging_at
+from runledger.sources.staging import FolderStaging, stage_files
 
 QUERIES = {
     name: query
@@ -58,6 +60,11 @@ def _build(spark: SparkSession, options: Namespace) -> None:
     result.raise_unless_succeeded()
 
 
+def _load(spark: SparkSession, options: Namespace) -> None:
+    """Start a ledger from the registry, facts and archives of a snapshot or an export."""
+    _ledger(spark, options).load(Snapshot(spark, options.inputs))
+
+
 def _sweep(spark: SparkSession, options: Namespace) -> None:
     """Capture finished builds within each job's budget, clean up and refresh the health views."""
     sweeper, jobs, runs = _collector(spark, options)
@@ -87,6 +94,29 @@ def _restore(spark: SparkSession, options: Namespace) -> None:
     _emit(recovery.restore_node_facts(_ledger(spark, options), _settings(options)), options)
 
 
+def _recover(spark: SparkSession, options: Namespace) -> None:
+    """After a long outage: restore, drain, backfill and reprocess in turn."""
+    sweeper, jobs, runs = _collector(spark, options)
+    sweeper.publish()
+    repairs = recovery.outage_repairs(sweeper, jobs, runs)
+    counts = [(name, repair().count()) for name, repair in repairs.items()]
+    _emit(spark.createDataFrame(counts, "repair string, handled_rows long"), options)
+
+
+def _audit_facts(spark: SparkSession, options: Namespace) -> None:
+    """Hold the stored facts against the archives that they were taken from."""
+    ledger = _ledger(spark, options)
+    builds = fact_audit.archived_builds(ledger.archives.read(), _settings(options))
+    _emit(fact_audit.fact_integrity(builds, *ledger.records()[1:]), options)
+
+
+def _audit_staging(spark: SparkSession, options: Namespace) -> None:
+    """Size the run, repair and task folders of a staging tree, or list its attempts."""
+    settings = Settings(staging_root=options.staging_root)
+    audit = staged.staged_attempts if options.attempts else staged.folder_audit
+    _emit(audit(FolderStaging(spark, settings.staging_root).listing(), settings), options)
+
+
 def _export(spark: SparkSession, options: Namespace) -> None:
     """Copy the monitored jobs' evidence to a new folder, verify the copy and list what it holds."""
     jobs = Snapshot(spark, options.inputs)["monitored_jobs"]
@@ -94,10 +124,13 @@ def _export(spark: SparkSession, options: Namespace) -> None:
 
 
 def _sql(spark: SparkSession, options: Namespace) -> None:
-    """Run a SQL statement over the health views of a ledger."""
+    """Run a SQL statement over the tables and health views of a ledger."""
+    namespace = _ledger(spark, options).namespace
     source = Timelines(Snapshot(spark, options.inputs), _settings(options))
-    publish_health_views(*_ledger(spark, options).records(), source)
-    _emit(spark.sql(options.statement), options)
+    publish_health_views(namespace, [f"{namespace.name}.{t}" for t in RECORD_TABLES], source)
+    reader = spark.newSession()
+    reader.catalog.setCurrentDatabase(namespace.name)
+    _emit(reader.sql(options.statement), options)
 
 
 def _query(spark: SparkSession, options: Namespace) -> None:
@@ -115,9 +148,8 @@ def _settings(options: Namespace) -> Settings:
 
 
 def _ledger(spark: SparkSession, options: Namespace) -> Ledger:
-    return Ledger(
-        spark, options.ledger, Snapshot(spark, options.origin) if options.origin else None
-    )
+    layout = Layout(options.buckets, options.period_days, options.digest_chars)
+    return Ledger(spark, options.ledger, options.namespace, layout)
 
 
 def _collector(spark: SparkSession, options: Namespace) -> tuple[Collector, DataFrame, DataFrame]:
@@ -126,8 +158,8 @@ def _collector(spark: SparkSession, options: Namespace) -> tuple[Collector, Data
     if options.listed_staging:
         staging = ledger.own_staging(inputs["staged_files"])
     else:
-        staging = staging_at(spark, settings.staging_root)
-    sweeper = Collector(ledger, staging, settings, inputs, options.namespace)
+        staging = FolderStaging(spark, settings.staging_root)
+    sweeper = Collector(ledger, staging, settings, inputs)
     return sweeper, inputs["monitored_jobs"], inputs["job_runs"]
 
 
@@ -145,8 +177,10 @@ def _parser() -> ArgumentParser:
     inputs.add_argument("--inputs", required=True, help="folder with a <table>.parquet per table")
     staging.add_argument("--staging-root", default=Settings.staging_root)
     ledger.add_argument("--ledger", required=True, help="folder of the ledger's tables")
-    ledger.add_argument("--origin", help="snapshot that the ledger continues; give it every time")
-    ledger.add_argument("--namespace", default="runledger", help="where a sweep leaves its views")
+    ledger.add_argument("--namespace", default="runledger", help="of its tables and views")
+    for name, default in vars(Layout()).items():
+        flag = f"--{name.replace('_', '-')}"
+        ledger.add_argument(flag, type=int, default=default, help="layout of a new ledger")
     ledger.add_argument("--evidence-root", default=Settings.evidence_root)
     ledger.add_argument("--now", type=datetime.fromisoformat, default=datetime.now(UTC))
     for flag in ("--manifest-schema", "--results-schema"):
@@ -159,7 +193,8 @@ def _parser() -> ArgumentParser:
     commands = parser.add_subparsers(required=True)
 
     def command(run, *parents: ArgumentParser) -> ArgumentParser:
-        added = commands.add_parser(run.__name__[1:], parents=[*parents, output], help=run.__doc__)
+        name = run.__name__[1:].replace("_", "-")
+        added = commands.add_parser(name, parents=[*parents, output], help=run.__doc__)
         added.set_defaults(run=run)
         return added
 
@@ -168,10 +203,12 @@ def _parser() -> ArgumentParser:
     builder.add_argument("--warehouse", required=True, help="folder of the built tables")
     builder.add_argument("--select", nargs="*", default=DAILY_SELECTION, metavar="MODEL")
     builder.add_argument("--attempt", nargs=6, type=int, metavar=tuple(ATTEMPT_KEY))
-    for run in (_sweep, _drain, _backfill):
+    for run in (_sweep, _drain, _backfill, _recover):
         command(run, inputs, staging, ledger)
-    for run in (_reprocess, _restore):
+    for run in (_reprocess, _restore, _audit_facts):
         command(run, staging, ledger)
+    command(_load, inputs, ledger)
+    command(_audit_staging, staging).add_argument("--attempts", action="store_true")
     command(_export, inputs, staging, ledger).add_argument("--to", required=True, help="new folder")
     command(_sql, inputs, staging, ledger).add_argument("statement")
     command(_query, inputs).add_argument("name", choices=sorted(QUERIES), metavar="NAME")

@@ -2,7 +2,8 @@
 
 That parser limits nesting and the length of strings, keys and numbers, which JSON itself does not.
 A document beyond those limits is cut down here to the fields that are wanted, in a form that the
-parser takes and that every validation rule judges like the original.
+parser takes and that every validation rule judges like the original. Text that is wanted whole
+travels in pieces, which are joined again in the JVM.
 """
 
 import hashlib
@@ -20,7 +21,7 @@ from runledger.session import ship_with_tasks
 ship_with_tasks(__name__)
 
 # Within the parser's limits for keys and for strings, and far beyond those of any rule.
-NAME_CHARS, TEXT_CHARS = 10_000, 9_000_000
+NAME_CHARS, PIECE_CHARS = 10_000, 1_000_000
 _LEVELS_AT_ONCE = 200
 _STRING_OR_BRACKET = re.compile(r'"(?:[^"\\]++|\\.)*+"?|[\[\]{}]', re.DOTALL)
 
@@ -35,6 +36,30 @@ def outline(content: Column, shape: str) -> Column:
     return F.arrow_udf(json_outline, "string")(content)
 
 
+def read_outline(text: Column, shape: str) -> Column:
+    """An ``outline`` as a value of its shape."""
+    in_pieces = shape.replace(": string", ": array<string>")
+    return _joined(F.try_variant_get(F.parse_json(text), "$", in_pieces), DataType.fromDDL(shape))
+
+
+def _joined(value: Column, shape: DataType) -> Column:
+    def rebuilt(own: Column) -> Column:
+        fields = (_joined(own[field.name], field.dataType).alias(field.name) for field in shape)
+        return F.when(own.isNotNull(), F.struct(*fields))
+
+    match shape:
+        case StringType():
+            return F.array_join(value, "")
+        case ArrayType():
+            return F.transform(value, lambda item: _joined(item, shape.elementType))
+        case MapType():
+            return F.transform_values(value, lambda _, item: _joined(item, shape.valueType))
+        case StructType():
+            # Bound by a lambda, the struct is evaluated once and not for each of its fields.
+            return F.transform(F.array(value), rebuilt)[0]
+    return value
+
+
 def _outline(content: bytes | None, shape: DataType) -> str | None:
     try:
         return json.dumps(_prune(_parse((content or b"").decode()), shape))
@@ -76,6 +101,9 @@ def _parse_shallow(text: str) -> object:
 
 def _prune(value: object, shape: DataType) -> object:
     match value, shape:
+        case _, StringType() if value is not None:
+            text = value if isinstance(value, str) else json.dumps(value, separators=(",", ":"))
+            return [text[at : at + PIECE_CHARS] for at in range(0, len(text), PIECE_CHARS)]
         case dict(), StructType():
             return {f.name: _prune(value[f.name], f.dataType) for f in shape if f.name in value}
         case dict(), MapType():
@@ -85,15 +113,14 @@ def _prune(value: object, shape: DataType) -> object:
         case dict() | list(), _:
             return type(value)()
         case str(), _:
-            return _short(value, TEXT_CHARS if isinstance(shape, StringType) else NAME_CHARS)
+            return _short(value)
         case float(), _ if math.isinf(value):
             return None
     return value
 
 
-def _short(text: str, limit: int = NAME_CHARS) -> str:
-    """Overlong text as its two ends around a digest, so that different texts stay different."""
-    if len(text) <= limit:
-        return text
-    digest = hashlib.sha256(text.encode(errors="surrogatepass")).hexdigest()
-    return text[: limit // 2] + digest + text[-limit // 2 :]
+def _short(name: str) -> str:
+    """An overlong name as its start and a digest. No rule or fact looks further than that start."""
+    if len(name) <= NAME_CHARS:
+        return name
+    return name[:NAME_CHARS] + hashlib.sha256(name.encode(errors="surrogatepass")).hexdigest()

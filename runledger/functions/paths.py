@@ -15,18 +15,6 @@ ZONES = ["raw", "quarantine"]
 DIGEST = "[0-9a-f]{64}"
 KEY_FORMAT = "/".join(f"{column}=%d" for column in ATTEMPT_KEY)
 KEY_PATTERN = KEY_FORMAT.replace("%d", "[0-9]+")
-# Tables are partitioned by ranges of run ids, which wrap around so that there are never too many.
-RUN_RANGE_WIDTH, RUN_RANGES = 10**14, 64
-
-
-def run_range(run_id: str) -> str:
-    """SQL for the range of a run id."""
-    return f"pmod({run_id} DIV {RUN_RANGE_WIDTH}, {RUN_RANGES})"
-
-
-def address_range(path: str) -> str:
-    """SQL for the range of the run that an archive address names; null if it names none."""
-    return run_range(f"try_cast(regexp_extract({path}, '/job_run_id=([0-9]+)/', 1) AS BIGINT)")
 
 
 def staging_path(root: str) -> Column:

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from runledger.settings import MAX_LABEL_LENGTH
 
-WHITE_SPACE = r"[\p{IsWhite_Space}\x1c-\x1f]"
+WHITE_SPACE = r"(?U:[\s\x1c-\x1f])"
 NUMERIC_ID = rf"\A{WHITE_SPACE}*([+-]?[0-9]+){WHITE_SPACE}*\z"
 
 
@@ -20,6 +20,6 @@ def normalised_label(text: Column) -> Column:
     return F.when(is_label(label), label).otherwise("unknown")
 
 
-def numeric_id(text: Column) -> Column:
-    """Read optionally signed digits as a 64-bit id; all other text gives null."""
-    return F.regexp_extract(text, NUMERIC_ID, 1).try_cast("bigint")
+def numeric_id(text: str) -> str:
+    """SQL that reads optionally signed digits as a 64-bit id; all other text gives null."""
+    return f"try_cast(regexp_extract({text}, r'{NUMERIC_ID}', 1) AS BIGINT)"

@@ -1,23 +1,22 @@
 """Validating a build's manifest and run results, and reducing them to facts.
 
 The rules are native Spark expressions over one row per pair: each document is parsed once, nothing
-is shuffled, and only the fields named in the two shapes below are ever taken out of the JSON. Only
-a document that Spark's parser refuses is read again, in Python, in case it merely exceeds its
-limits.
+is shuffled, and only the fields named in the two shapes below are ever taken out of the JSON.
+The verdicts are materialized; see ``documents.validate_documents``.
 """
 
 from collections.abc import Callable
+from functools import cache, partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from runledger import schemas
 from runledger.functions import json_values as js
-from runledger.functions.json_outline import outline
 from runledger.functions.rules import any_null, first_match, with_columns_once
 from runledger.functions.times import iso_micros
+from runledger.operators.documents import validate_documents
 from runledger.schemas import INVOCATION_KEY, STATUS_CLASSES
-from runledger.session import configure
 from runledger.settings import PARSER_VERSION, Settings
 
 # Leaves stay variants so that their JSON type can be tested; a container of another type is null.
@@ -47,32 +46,51 @@ FIELD_INVALID = "ARTIFACT_FIELD_INVALID"
 TIMESTAMP_INVALID = "ARTIFACT_TIMESTAMP_INVALID"
 
 
-def with_headers(
-    pairs: DataFrame, settings: Settings, parents: bool = False, messages: bool = False
+def header_errors(pairs: DataFrame, settings: Settings) -> DataFrame:
+    """Replace each pair's ``manifest`` and ``results`` bytes by its first ``header_error``."""
+
+    def validate(loaded: DataFrame, carried: list[str]) -> DataFrame:
+        return _with_headers(loaded, settings).select(*carried, "header_error")
+
+    return validate_documents(pairs, _shapes(parents=False, messages=False), validate)
+
+
+def parse_pairs(
+    pairs: DataFrame,
+    settings: Settings,
+    parents: bool = False,
+    cause: Callable[[Column], Column] | None = None,
 ) -> DataFrame:
-    """Parse the ``manifest`` and ``results`` bytes and add the pair's ``header_error``."""
-    configure(pairs.sparkSession)
-    files = {
-        "manifest": MANIFEST_SHAPE.format(
-            extra=", depends_on: struct<nodes: array<variant>>" if parents else ""
-        ),
+    """Replace each pair's bytes by its first ``validation_error`` or, if there is none, its facts.
+
+    The invocation columns mean something only for a valid pair. Its ``nodes`` has one element per
+    node of either file, with a null ``status`` for those without a result. ``parents`` adds each
+    node's dependencies. ``cause`` adds a label made from each message, which itself stays inside.
+    """
+    validate = partial(_facts, settings=settings, parents=parents, cause=cause)
+    return validate_documents(pairs, _shapes(parents, messages=cause is not None), validate)
+
+
+def invocation_facts(parsed: DataFrame) -> DataFrame:
+    """One fact per valid pair."""
+    return parsed.where("validation_error IS NULL").selectExpr(*INVOCATION_FACTS)
+
+
+def node_facts(parsed: DataFrame, *carried: str) -> DataFrame:
+    """One fact per result of a valid pair, after any ``carried`` columns of the pair."""
+    nodes = parsed.selectExpr(*carried, *INVOCATION_KEY, "inline_outer(nodes)")
+    return nodes.where("status IS NOT NULL").selectExpr(*carried, *NODE_FACTS)
+
+
+def _shapes(parents: bool, messages: bool) -> dict[str, str]:
+    dependencies = ", depends_on: struct<nodes: array<variant>>"
+    return {
+        "manifest": MANIFEST_SHAPE.format(extra=dependencies if parents else ""),
         "results": RESULTS_SHAPE.format(extra=", message: string" if messages else ""),
     }
-    digests, frames, first, second, documents = {}, {}, {}, {}, {}
-    for file, shape in files.items():
-        digest, frame = F.col(f"{file}_sha256"), F.col(f"{file}_frame")
-        accepted, reread = F.col(f"{file}_is_json"), F.col(f"{file}_outline")
-        digests[f"{file}_sha256"] = F.sha2(file, 256)
-        frames[f"{file}_frame"] = js.framed_json(F.col(file), digest)
-        first[f"{file}_is_json"] = js.is_single_value(frame, digest)
-        first[f"{file}_doc"] = F.try_variant_get(frame, "$[0]", shape)
-        second[f"{file}_outline"] = outline(F.when(~accepted, F.col(file)), shape)
-        rescued = F.try_variant_get(F.try_parse_json(reread), "$", shape)
-        documents[f"{file}_is_json"] = accepted | reread.isNotNull()
-        documents[f"{file}_doc"] = F.when(accepted, F.col(f"{file}_doc")).otherwise(rescued)
-    parsed = with_columns_once(pairs.withColumns(digests).withColumns(frames), **first)
-    parsed = with_columns_once(parsed.withColumns(second), **documents)
 
+
+def _with_headers(parsed: DataFrame, settings: Settings) -> DataFrame:
     def metadata(file: str, field: str, limit: int) -> Column:
         return js.bounded_text(F.col(f"{file}_doc.metadata.{field}"), limit)
 
@@ -103,23 +121,16 @@ def with_headers(
     return headers.withColumn("header_error", header_error)
 
 
-def parse_pairs(
-    pairs: DataFrame,
+def _facts(
+    loaded: DataFrame,
+    carried: list[str],
     settings: Settings,
-    parents: bool = False,
-    cause: Callable[[Column], Column] | None = None,
+    parents: bool,
+    cause: Callable[[Column], Column] | None,
 ) -> DataFrame:
-    """Replace each pair's bytes by its first ``validation_error`` or, if there is none, its facts.
-
-    The invocation columns mean something only for a valid pair. Its ``nodes`` has one element per
-    node of either file, with a null ``status`` for those without a result. ``parents`` adds each
-    node's dependencies. ``cause`` adds a label made from each message, which itself stays inside.
-    """
-    headers = with_headers(pairs, settings, parents, messages=cause is not None)
-    entries = F.when(F.isnull("header_error"), F.col("results_doc.results"))
     checked = with_columns_once(
-        headers,
-        outcomes=F.transform(entries, lambda entry, place: _read_result(entry, place, cause)),
+        _with_headers(loaded, settings),
+        outcomes=_outcomes(cause),
         generated_at=F.timestamp_micros(iso_micros(F.col("generated_text"))),
     )
     trailer_error = first_match(
@@ -134,7 +145,7 @@ def parse_pairs(
     facts = _invocation_columns()
     nodes = F.when(F.isnull("validation_error"), _nodes(parents, cause is not None))
     return judged.select(
-        *pairs.drop("manifest", "results").columns,
+        *carried,
         "validation_error",
         "invocation_id",
         "generated_at",
@@ -152,15 +163,11 @@ def parse_pairs(
     )
 
 
-def invocation_facts(parsed: DataFrame) -> DataFrame:
-    """One fact per valid pair."""
-    return parsed.where("validation_error IS NULL").select(*INVOCATION_FACTS)
-
-
-def node_facts(parsed: DataFrame, *carried: str) -> DataFrame:
-    """One fact per result of a valid pair, after any ``carried`` columns of the pair."""
-    nodes = parsed.select(*carried, *INVOCATION_KEY, F.inline_outer("nodes"))
-    return nodes.where("status IS NOT NULL").select(*carried, *NODE_FACTS)
+# The larger expressions take thousands of calls into the JVM to build, so each is built once.
+@cache
+def _outcomes(cause: Callable[[Column], Column] | None) -> Column:
+    entries = F.when(F.isnull("header_error"), F.col("results_doc.results"))
+    return F.transform(entries, lambda entry, place: _read_result(entry, place, cause))
 
 
 def _read_result(entry: Column, place: Column, cause: Callable[[Column], Column] | None) -> Column:
@@ -203,6 +210,7 @@ def _with_first_repeat(checked: DataFrame) -> DataFrame:
     return with_columns_once(with_columns_once(checked, by_id=by_id), first_repeat=first_repeat)
 
 
+@cache
 def _first_result_error() -> Column:
     def error(result: Column) -> Column:
         return first_match(
@@ -217,6 +225,7 @@ def _first_result_error() -> Column:
     return F.get(F.array_compact(F.transform("outcomes", error)), 0)
 
 
+@cache
 def _invocation_columns() -> dict[str, Column]:
     def count(statuses: list[str]) -> Column:
         return F.size(F.filter("outcomes.status", lambda status: status.isin(statuses)))
@@ -233,6 +242,7 @@ def _invocation_columns() -> dict[str, Column]:
     }
 
 
+@cache
 def _nodes(parents: bool, causes: bool) -> Column:
     """Match results to their definitions inside the row; ``map_zip_with`` does so by hashing."""
     copied = ["status", "compile_seconds", "execute_seconds", "failures", "rows_affected"]

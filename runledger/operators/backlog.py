@@ -7,7 +7,7 @@ from runledger.functions.rules import first_match
 from runledger.functions.text import is_label
 from runledger.operators.history import repair_asof
 from runledger.operators.ranking import with_position
-from runledger.schemas import ATTEMPT_KEY, CLEANUP_STATUSES, JOB_KEY, TASK_KEY
+from runledger.schemas import ATTEMPT_KEY, CLEANUP_STATUSES, JOB_KEY, RETRIED_STATUSES, TASK_KEY
 from runledger.settings import MAX_LOOKBACK_DAYS, MAX_SWEEP_BUDGET, STORAGE_NAME
 
 BUDGET = "max_task_runs_per_sweep"
@@ -60,10 +60,32 @@ def work_items(gaps: DataFrame, pending: DataFrame) -> DataFrame:
     return pending.unionByName(gaps.withColumn("work_kind", F.lit("GAP")), allowMissingColumns=True)
 
 
+def unsettled(batch: DataFrame, outcomes: DataFrame) -> DataFrame:
+    """The items of a batch for which another try could still change something.
+
+    Those are the ones that ended in a retried status, and those with a registered archive whose
+    facts this try did not supply.
+    """
+    tried = batch.join(outcomes.select(*ATTEMPT_KEY, "capture_status"), ATTEMPT_KEY, "left")
+    lacks_facts = F.expr("stored_sha256 IS NOT NULL AND NOT capture_status <=> 'COMPLETE'")
+    return tried.where(F.col("capture_status").isin(RETRIED_STATUSES) | lacks_facts)
+
+
+def registry_faults(registry: DataFrame) -> DataFrame:
+    """A job and an ``error_code`` for each key that is repeated or in an unknown cleanup state."""
+    unknown_cleanup = ~F.col("staging_cleanup_status").isin(CLEANUP_STATUSES)
+    faults = F.array(
+        F.when(F.count("*") > 1, "DUPLICATE_REGISTRY_KEY"),
+        F.when(F.bool_or(unknown_cleanup), "STAGING_CLEANUP_STATE_INVALID"),
+    )
+    per_key = registry.groupBy(*ATTEMPT_KEY).agg(faults.alias("faults"))
+    return per_key.select(*JOB_KEY, F.explode("faults").alias("error_code")).dropna()
+
+
 def preflight(
-    jobs: DataFrame, tasks: DataFrame, correlated: DataFrame, registry: DataFrame
+    jobs: DataFrame, tasks: DataFrame, correlated: DataFrame, faults: DataFrame
 ) -> DataFrame:
-    """One row per monitored job and fault that makes it unsafe to sweep that job."""
+    """One row per monitored job and fault that makes it unsafe to sweep, ``faults`` included."""
     in_range = (
         F.col("lookback_days").between(1, MAX_LOOKBACK_DAYS)
         & F.col(BUDGET).between(1, MAX_SWEEP_BUDGET)
@@ -73,15 +95,9 @@ def preflight(
         (~in_range, "RUNTIME_PARAMETER_INVALID"),
         (~F.col("task_key").rlike(rf"\A{STORAGE_NAME}\z"), "STORAGE_IDENTIFIER_INVALID"),
     )
-    unknown_cleanup = ~F.col("staging_cleanup_status").isin(CLEANUP_STATUSES)
-    registry_faults = F.array(
-        F.when(F.count("*") > 1, "DUPLICATE_REGISTRY_KEY"),
-        F.when(F.bool_or(unknown_cleanup), "STAGING_CLEANUP_STATE_INVALID"),
-    )
-    per_key = registry.groupBy(*ATTEMPT_KEY).agg(registry_faults.alias("faults"))
     findings = (
         jobs.select(*JOB_KEY, settings_fault.alias("error_code"))
-        .union(per_key.select(*JOB_KEY, F.explode("faults")))
+        .union(faults)
         .union(tasks.select(*JOB_KEY, "error_code"))
         .union(correlated.select(*JOB_KEY, "verdict"))
         .where("error_code NOT IN ('CORRELATED', 'UNLISTED')")

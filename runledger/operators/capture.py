@@ -30,7 +30,7 @@ def capture_outcomes(items: DataFrame, listing: DataFrame, settings: Settings) -
 
     An item has its attempt key, ``task_key``, ``upstream_result_state`` and ``staging_path``, which
     is null for a gap. It gains the other registry columns, the ``archive`` with its ``zone``, and
-    the facts of ``parse_pairs``.
+    the facts of ``parse_pairs``, which also materializes them, so the files are read only once.
     """
     packed = archives.pack(staged_pairs(listing, settings, items), settings.limits)
     parsed = parse_pairs(

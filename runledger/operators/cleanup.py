@@ -1,6 +1,6 @@
 """Staging cleanup, tracked apart from capture so that retrying one never repeats the other."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from runledger.functions import paths
@@ -37,16 +37,28 @@ def folder_faults(entries: DataFrame, limits: Limits) -> DataFrame:
     return entries.groupBy("staging_path").agg(fault.alias("fault"), F.lit(True).alias("present"))
 
 
-def after_cleanup(
-    state: DataFrame, entries: DataFrame, settings: Settings, removable: bool = True
-) -> DataFrame:
-    """The registry rows as they are once the due folders are cleaned; ``handled`` marks those.
+def inspected_folders(pending: DataFrame, entries: DataFrame, settings: Settings) -> DataFrame:
+    """The ``staging_path`` of each attempt of some registry rows, and the state of that folder.
 
-    Where staging is not ``removable``, only the rows whose folder is already gone are handled.
+    The state is whether it ``is_present``, its ``fault``, and as ``is_known_fault`` whether the
+    rows have recorded just that already.
     """
-    located = state.withColumn("staging_path", paths.staging_path(settings.staging_root))
+    located = pending.withColumn("staging_path", paths.staging_path(settings.staging_root))
     inspected = located.join(folder_faults(entries, settings.limits), "staging_path", "left")
-    handled = F.expr(IS_DUE) & (F.lit(removable) | F.isnull("present"))
+    is_present = F.isnotnull("present").alias("is_present")
+    return inspected.groupBy(*ATTEMPT_KEY, "staging_path", "fault", is_present).agg(
+        F.expr("bool_and((fault = staging_cleanup_error_code) IS TRUE) AS is_known_fault")
+    )
+
+
+def after_cleanup(state: DataFrame, folders: DataFrame, settings: Settings) -> DataFrame:
+    """All rows of the attempts that are due, as they are once their inspected folders are cleaned.
+
+    ``handled`` marks the rows that were due themselves.
+    """
+    handled = F.expr(IS_DUE)
+    any_handled = F.bool_or(handled).over(Window.partitionBy(*ATTEMPT_KEY))
+    inspected = state.withColumn("is_due", any_handled).where("is_due").join(folders, ATTEMPT_KEY)
     deleted = handled & F.isnull("fault")
     now = F.lit(settings.now)
     changes = {
@@ -56,6 +68,6 @@ def after_cleanup(
         "staging_deleted_at": F.when(deleted, now),
     }
     updated = {name: change.otherwise(F.col(name)) for name, change in changes.items()}
-    return inspected.withColumns(updated | {"handled": handled}).select(
-        *REGISTRY_COLUMNS, "staging_path", "handled"
+    return inspected.withColumns(updated | {"handled": handled}).selectExpr(
+        *state.columns, "staging_path", "handled"
     )

@@ -1,18 +1,18 @@
-"""The views that operators query. They expose no archive path, message or SQL text."""
+"""The views that operators query. They expose no archive path, message or SQL text.
+
+Each view is stated once, as SQL over named relations. The catalog keeps that text, and the function
+of the view's name runs it on DataFrames.
+"""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from runledger import schemas
+from runledger.functions.statements import columns_of, on_frames, same_invocation, same_key
 from runledger.functions.times import window_start
-from runledger.operators.reconcile import complete_attempts
-from runledger.schemas import (
-    ATTEMPT_KEY,
-    INVOCATION_KEY,
-    JOB_KEY,
-    NODE_COUNTS,
-    RUN_KEY,
-    STATUS_CLASSES,
-)
+from runledger.operators.reconcile import complete_attempts_sql
+from runledger.operators.timelines import JOBS, SPAN, TASKS
+from runledger.schemas import ATTEMPT_KEY, JOB_KEY, NODE_COUNTS, RUN_KEY, STATUS_CLASSES
 
 CAPTURE_STATE = [
     "capture_status",
@@ -46,15 +46,29 @@ INVOCATION_SIDE = [
 
 def run_health(registry: DataFrame, invocations: DataFrame) -> DataFrame:
     """Every registry row with its invocation's facts, which are all null if there are none."""
-    facts = invocations.select(*ATTEMPT_KEY, *INVOCATION_SIDE, F.col("invocation_id").alias("link"))
-    recorded = registry.select(*ATTEMPT_KEY, *REGISTRY_SIDE, F.col("invocation_id").alias("link"))
-    return recorded.join(facts, [*ATTEMPT_KEY, "link"], "left").drop("link")
+    return on_frames(run_health_sql, registry, invocations)
+
+
+def run_health_sql(registry: str, invocations: str) -> str:
+    """``run_health`` over named relations."""
+    return f"""
+        SELECT {columns_of("registry", ATTEMPT_KEY + REGISTRY_SIDE)},
+            {columns_of("facts", INVOCATION_SIDE)}
+        FROM {registry} registry
+        LEFT JOIN {invocations} facts ON {same_invocation("registry", "facts")}"""
 
 
 def node_health(registry: DataFrame, invocations: DataFrame, nodes: DataFrame) -> DataFrame:
     """The node facts of complete attempts; a half-written attempt shows none of its rows."""
-    complete = complete_attempts(registry, invocations, nodes)
-    return nodes.join(complete, INVOCATION_KEY, "left_semi")
+    return on_frames(node_health_sql, registry, invocations, nodes)
+
+
+def node_health_sql(registry: str, invocations: str, nodes: str) -> str:
+    """``node_health`` over named relations."""
+    return f"""
+        SELECT {", ".join(schemas.column_names(schemas.NODE_RESULTS))} FROM {nodes} node
+        SEMI JOIN ({complete_attempts_sql(registry, invocations, nodes)}) complete
+        ON {same_invocation("node", "complete")}"""
 
 
 def job_health(job_runs: DataFrame, task_runs: DataFrame, runs: DataFrame) -> DataFrame:
@@ -62,29 +76,26 @@ def job_health(job_runs: DataFrame, task_runs: DataFrame, runs: DataFrame) -> Da
 
     Without evidence, ``evidence_status`` is MISSING for a finished run and PENDING for another.
     """
-    tasks = task_runs.selectExpr(
-        *RUN_KEY,
-        "task_run_id AS native_task_run_id",
-        "result_state AS task_result_state",
-        "termination_code AS task_termination_code",
-        "termination_type AS task_termination_type",
-    )
-    evidence = runs.selectExpr(
-        "task_run_id AS native_task_run_id",
-        *ATTEMPT_KEY,
-        *CAPTURE_STATE,
-        "invocation_id",
-        "invocation_status",
-        "elapsed_seconds AS dbt_elapsed_seconds",
-        *NODE_COUNTS,
-    )
-    scheduled = job_runs.withColumnRenamed("run_id", "job_run_id").join(tasks, RUN_KEY, "left")
-    link = [*RUN_KEY, "native_task_run_id"]
-    return scheduled.join(evidence, link, "left").selectExpr(
-        *scheduled.columns,
-        *evidence.drop(*link).columns,
-        "coalesce(capture_status, nvl2(result_state, 'MISSING', 'PENDING')) AS evidence_status",
-    )
+    return on_frames(job_health_sql, job_runs, task_runs, runs)
+
+
+def job_health_sql(job_runs: str, task_runs: str, runs: str) -> str:
+    """``job_health`` over named relations."""
+    evidence = [*ATTEMPT_KEY[len(RUN_KEY) :], *CAPTURE_STATE, "invocation_id", "invocation_status"]
+    return f"""
+        SELECT {columns_of("run", JOB_KEY)}, run.run_id AS job_run_id,
+            {columns_of("run", [*SPAN, *JOBS.outcome])},
+            task.task_run_id AS native_task_run_id,
+            {", ".join(f"task.{name} AS task_{name}" for name in TASKS.outcome)},
+            {columns_of("evidence", evidence)}, evidence.elapsed_seconds AS dbt_elapsed_seconds,
+            {columns_of("evidence", NODE_COUNTS)},
+            nvl(capture_status, nvl2(run.result_state, 'MISSING', 'PENDING')) AS evidence_status
+        FROM {job_runs} run
+        LEFT JOIN {task_runs} task
+            ON {same_key("run", "task", JOB_KEY)} AND run.run_id = task.job_run_id
+        LEFT JOIN {runs} evidence
+            ON {same_key("run", "evidence", JOB_KEY)} AND run.run_id = evidence.job_run_id
+            AND task.task_run_id = evidence.task_run_id"""
 
 
 def node_status_windows(nodes: DataFrame, seconds: int = 900) -> DataFrame:

@@ -22,6 +22,12 @@ def is_finished() -> Column:
     return F.col("state.life_cycle_state").isin(FINISHED_STATES)
 
 
+def latest_records(runs: DataFrame, order: str) -> DataFrame:
+    """Of each run's records, one that comes last by some column."""
+    latest = F.max_by(F.struct(*runs.columns), order).alias("record")
+    return runs.groupBy("job_id", "run_id").agg(latest).select("record.*")
+
+
 def finished_runs(runs: DataFrame, jobs: DataFrame, settings: Settings) -> DataFrame:
     """The finished runs of monitored jobs, with ``in_lookback``. Repeated records stay."""
     cutoff = settings.now_millis - F.col("lookback_days").cast("bigint") * DAY_MILLIS

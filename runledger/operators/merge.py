@@ -1,8 +1,8 @@
-"""MERGE as a join: update matching rows, insert the others, delete nothing."""
+"""MERGE for plain Parquet: update matching rows, insert the others, delete nothing."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from runledger.functions.rules import any_null, first_match
@@ -12,23 +12,12 @@ from runledger.schemas import RETRIED_STATUSES
 FILTER_WORDS = 2_000_000
 
 
-def key_findings(
-    target: DataFrame, source: DataFrame, keys: list[str], required: list[str]
-) -> DataFrame:
-    """Each source key that is stored already, with its oldest ``serial``, or that has a ``fault``.
-
-    A key is at fault if the source repeats it, or has a null in a key or required column. Both
-    sides meet in one aggregation, so a much-repeated key is folded before it is shuffled.
-    """
-    offered = source.select(*keys, any_null(keys + required).alias("has_nulls"))
-    both = offered.unionByName(target.select(*keys, "serial"), allowMissingColumns=True)
-    fault = first_match(
-        ("bool_or(has_nulls)", "REQUIRED_COLUMN_NULL"),
-        ("count(has_nulls) > 1", "DUPLICATE_SOURCE_KEY"),
+def source_fault(required: list[str]) -> Column:
+    """Aggregate: why the source rows of one key cannot be merged; null if they can."""
+    return first_match(
+        (F.bool_or(any_null(required)), "REQUIRED_COLUMN_NULL"),
+        ("count(*) > 1", "DUPLICATE_SOURCE_KEY"),
     )
-    serial = F.when(F.count("has_nulls") > 0, F.min("serial"))
-    found = both.groupBy(*keys).agg(serial.alias("serial"), fault.alias("fault"))
-    return found.where("serial IS NOT NULL OR fault IS NOT NULL")
 
 
 def key_filter(wanted: DataFrame, keys: list[str]) -> Callable[[DataFrame], DataFrame]:
@@ -56,30 +45,36 @@ def merged_rows(
     source: DataFrame,
     keys: list[str],
     guard: Column | None = None,
-    target_keys: DataFrame | None = None,
+    kept: Sequence[str] = (),
 ) -> DataFrame:
-    """The rows that the source's keys have after a merge, each with its ``action``.
+    """All rows of a target after a merge, each with a new ``action``.
+
+    A stored row with a source row is REPLACED, but for the ``kept`` columns, if the guard holds or
+    if there is none; the guard is written over ``stored`` and ``incoming``. Other stored rows are
+    KEPT, and stored repeats are judged one by one. A source row without a stored one is INSERTED.
 
-    A stored row is REPLACED if the guard, written over ``stored`` and ``incoming``, holds or if
-    there is none, and is KEPT otherwise. Stored repeats are judged one by one, in an inner join
-    that Spark can split if one key has very many. A source row without a stored one is INSERTED.
-    A caller that has the distinct ``target_keys`` at hand can pass them and save a shuffle.
+    Both sides pass once through one window. If they are dealt alike by some of the keys, as the
+    buckets of a table are, neither is shuffled.
     """
-    target_keys = target.select(*keys).distinct() if target_keys is None else target_keys
-    values = F.struct(*source.drop(*keys).columns)
-    incoming = source.select(*keys, values.alias("incoming"))
-    if guard is None:
-        pairs = target.select(*keys).join(incoming, keys)
-        matched = pairs.selectExpr(*keys, "incoming.*", "'REPLACED' AS action")
-    else:
-        pairs = target.select(*keys, values.alias("stored")).join(incoming, keys)
-        outcome = {
-            "row": F.when(guard, F.col("incoming")).otherwise(F.col("stored")),
-            "action": F.when(guard, "REPLACED").otherwise("KEPT"),
+    names = (name for name in source.columns if name not in (*keys, *kept, "action"))
+    values = f"struct({', '.join(names)})"
+    both = source.selectExpr(*keys, *kept, f"{values} AS incoming").unionByName(
+        target.selectExpr(*keys, *kept, f"{values} AS stored"), allowMissingColumns=True
+    )
+    same_key = Window.partitionBy(*keys)
+    matched = both.withColumns(
+        {
+            "incoming": F.first("incoming", ignorenulls=True).over(same_key),
+            "stored_rows": F.count("stored").over(same_key),
         }
-        matched = pairs.withColumns(outcome).select(*keys, "row.*", "action")
-    new = source.join(target_keys, keys, "left_anti")
-    return matched.unionByName(new.withColumn("action", F.lit("INSERTED")))
+    )
+    replaces = F.isnotnull("incoming") if guard is None else F.isnotnull("incoming") & guard
+    action = first_match(("stored IS NULL", "INSERTED"), (replaces, "REPLACED"), default="KEPT")
+    return (
+        matched.where("stored IS NOT NULL OR stored_rows = 0")
+        .withColumn("action", action)
+        .selectExpr(*keys, "inline(array(if(action = 'KEPT', stored, incoming)))", *kept, "action")
+    )
 
 
 def moves_forward() -> Column:

@@ -2,61 +2,67 @@
 
 Facts are written before the registry row that vouches for them, so a crash can leave any prefix of
 an attempt's writes. Each table is counted per key before it is joined, which also keeps a heavily
-repeated key from multiplying.
+repeated key from multiplying. Tables that are bucketed by the attempt key are never shuffled.
 """
 
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from functools import partial
 
-from runledger.schemas import INVOCATION_KEY
+from pyspark.sql import DataFrame
 
+from runledger.functions.statements import on_frames, same_invocation
+from runledger.schemas import INVOCATION_KEY
 
-def reconciled_invocations(
-    invocations: DataFrame, nodes: DataFrame, *node_measures: Column
-) -> DataFrame:
-    """The invocations that are stored once, with as many node rows as they announce.
-
-    ``node_measures`` are further aggregates of each invocation's nodes, taken in the same pass.
-    """
-    once = (
-        invocations.groupBy(*INVOCATION_KEY)
-        .agg(
-            F.count("*").alias("copies"),
-            F.max("total_nodes").alias("total_nodes"),
-            F.max("generated_at").alias("generated_at"),
-            F.max("elapsed_seconds").alias("elapsed_seconds"),
-            F.bool_or(F.col("command") == "build").alias("is_build"),
-        )
-        .where("copies = 1")
-    )
-    counted = nodes.groupBy(*INVOCATION_KEY).agg(F.count("*").alias("node_rows"), *node_measures)
-    matched = once.join(counted, INVOCATION_KEY, "left")
-    return matched.where("total_nodes = coalesce(node_rows, 0)").drop("copies", "node_rows")
+_KEY = ", ".join(INVOCATION_KEY)
 
 
 def complete_attempts(
-    registry: DataFrame, invocations: DataFrame, nodes: DataFrame, *node_measures: Column
+    registry: DataFrame, invocations: DataFrame, nodes: DataFrame, **node_measures: str
 ) -> DataFrame:
-    """The reconciled invocations that exactly one archived, COMPLETE registry row vouches for."""
-    vouched = (
-        registry.where("capture_status = 'COMPLETE' AND archive_sha256 IS NOT NULL")
-        .groupBy(*INVOCATION_KEY)
-        .count()
-        .where("count = 1")
-        .drop("count")
-    )
-    return reconciled_invocations(invocations, nodes, *node_measures).join(vouched, INVOCATION_KEY)
+    """The reconciled invocations that exactly one archived, COMPLETE registry row vouches for.
+
+    ``node_measures`` are further SQL aggregates of each one's nodes, taken in the same pass.
+    """
+    return on_frames(partial(complete_attempts_sql, **node_measures), registry, invocations, nodes)
 
 
 def terminal_state(registry: DataFrame, invocations: DataFrame, nodes: DataFrame) -> DataFrame:
     """Add ``is_terminal`` to each registry row: whether no sweep needs to try it again."""
-    reconciled = reconciled_invocations(invocations, nodes).select(*INVOCATION_KEY, "total_nodes")
-    is_terminal = F.expr(
-        """CASE capture_status
+    return on_frames(_terminal_state_sql, registry, invocations, nodes)
+
+
+def complete_attempts_sql(registry: str, invocations: str, nodes: str, **node_measures: str) -> str:
+    """``complete_attempts`` over named relations."""
+    return f"""
+        SELECT reconciled.* FROM ({_reconciled_sql(invocations, nodes, node_measures)}) reconciled
+        JOIN (
+            SELECT {_KEY} FROM {registry}
+            WHERE capture_status = 'COMPLETE' AND archive_sha256 IS NOT NULL
+            GROUP BY {_KEY} HAVING count(*) = 1) vouched
+        ON {same_invocation("reconciled", "vouched")}"""
+
+
+def _terminal_state_sql(registry: str, invocations: str, nodes: str) -> str:
+    return f"""
+        SELECT registry.*, CASE capture_status
             WHEN 'NOT_PRODUCED' THEN true
             WHEN 'QUARANTINED' THEN archive_sha256 IS NOT NULL
             WHEN 'COMPLETE' THEN archive_sha256 IS NOT NULL AND total_nodes IS NOT NULL
-            ELSE false END"""
-    )
-    matched = registry.join(reconciled, INVOCATION_KEY, "left")
-    return matched.select(*registry.columns, is_terminal.alias("is_terminal"))
+            ELSE false END AS is_terminal
+        FROM {registry} registry LEFT JOIN ({_reconciled_sql(invocations, nodes, {})}) reconciled
+        ON {same_invocation("registry", "reconciled")}"""
+
+
+def _reconciled_sql(invocations: str, nodes: str, node_measures: dict[str, str]) -> str:
+    """The invocations that are stored once, with as many node rows as they announce."""
+    measures = (f"{sql} AS {name}" for name, sql in node_measures.items())
+    return f"""
+        SELECT {", ".join(["announced.*", *node_measures])}
+        FROM (
+            SELECT {_KEY}, max(total_nodes) AS total_nodes, max(generated_at) AS generated_at,
+                max(elapsed_seconds) AS elapsed_seconds, bool_or(command = 'build') AS is_build
+            FROM {invocations} GROUP BY {_KEY} HAVING count(*) = 1) announced
+        LEFT JOIN (
+            SELECT {", ".join([_KEY, "count(*) AS node_rows", *measures])}
+            FROM {nodes} GROUP BY {_KEY}) counted
+        ON {same_invocation("announced", "counted")}
+        WHERE total_nodes = coalesce(node_rows, 0)"""

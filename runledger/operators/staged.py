@@ -10,6 +10,10 @@ from runledger.schemas import ATTEMPT_KEY, RUN_KEY, TASK_KEY
 from runledger.settings import Settings
 
 NOT_PRODUCED = "STAGED_ARTIFACT_NOT_PRODUCED"
+READ_ERROR = "STAGING_DIRECTORY_READ_ERROR"
+# The folders above the attempts, by their depth below the staging root.
+FOLDER_LEVELS = {3: "RUN", 4: "REPAIR", 5: "TASK"}
+FOLDER_TYPES = "directory", "unreadable"
 FOLDER_IS_NO_DIRECTORY = "path = staging_path AND entry_type <> 'directory'"
 
 
@@ -49,6 +53,45 @@ def staged_attempts(listing: DataFrame, settings: Settings) -> DataFrame:
     return folders.select("staging_path", *ATTEMPT_KEY, "entries", error_code.alias("error_code"))
 
 
+def folder_audit(listing: DataFrame, settings: Settings) -> DataFrame:
+    """One row per run, repair and task folder: its direct entries, its bytes and its fault.
+
+    Folders that a listing only implies count too. Each child is folded first and counted then, so
+    a folder of any size is spread over all tasks. Reads no content.
+    """
+    root = f"{settings.staging_root}/"
+    names = F.split(F.substr("path", F.lit(len(root) + 1)), "/", len(ATTEMPT_KEY) + 1)
+    inside = with_columns_once(listing.where(F.col("path").startswith(root)), names=names)
+    strays = (
+        (~F.get("names", depth).rlike(rf"\A{label}=[0-9]+\z").eqNullSafe(True), F.lit(depth))
+        for depth, label in enumerate(ATTEMPT_KEY)
+    )
+    placed = with_columns_once(inside, labelled=first_match(*strays).otherwise(len(ATTEMPT_KEY)))
+    levels = F.create_map(*(F.lit(part) for level in FOLDER_LEVELS.items() for part in level))
+    placed = placed.select("*", F.explode(levels).alias("depth", "folder_level"))
+    folder = F.concat(F.lit(root), F.array_join(F.slice("names", 1, F.col("depth")), "/"))
+    child = folder.alias("folder_path"), "folder_level", F.get("names", "depth").alias("child")
+    is_folder_or_child = "size(names) = labelled AND labelled <= depth + 1"
+    children = placed.where("depth <= labelled").groupBy(*child)
+    children = children.agg(
+        F.expr("any(size(names) > depth AND labelled = depth) AS is_ignored"),
+        F.expr("sum(if(entry_type = 'file' AND size(names) > depth, length, 0BD)) AS bytes"),
+        F.expr(f"any({is_folder_or_child} AND entry_type NOT IN {FOLDER_TYPES}) AS is_wrong"),
+        F.expr("any(size(names) = depth AND entry_type = 'unreadable') AS is_unread"),
+    )
+    error_code = first_match(
+        ("any(is_wrong)", "STAGING_DIRECTORY_TYPE_INVALID"),
+        (F.count("child") > settings.limits.folder_entries, "STAGING_DIRECTORY_LIMIT_EXCEEDED"),
+        ("any(is_unread)", READ_ERROR),
+    )
+    return children.groupBy("folder_path", "folder_level").agg(
+        F.count("child").alias("entries"),
+        F.count_if("is_ignored").alias("ignored_entries"),
+        F.sum("bytes").try_cast("bigint").alias("total_bytes"),
+        error_code.alias("error_code"),
+    )
+
+
 def correlate(folders: DataFrame, runs: DataFrame, tasks: DataFrame) -> DataFrame:
     """Give each attempt folder a ``verdict``: CORRELATED if it belongs to a known task run."""
     listed = runs.select(*RUN_KEY).distinct().withColumn("listed", F.lit(True))

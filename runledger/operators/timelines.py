@@ -4,79 +4,113 @@ The span and the final state come from one aggregation with partial results, so
 slices is folded where its slices lie, and the same code runs over a stream.
 """
 
-from datetime import timedelta
+from dataclasses import dataclass
+from datetime import datetime, timedelta
+from functools import partial
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from runledger.functions.rules import any_null, first_match, with_columns_once
+from runledger.functions.rules import first_match
+from runledger.functions.statements import columns_of, on_frames
 from runledger.functions.text import numeric_id
-from runledger.schemas import JOB_KEY, TASK_KEY
+from runledger.schemas import JOB_KEY, RUN_KEY, TASK_KEY
 from runledger.settings import Settings
 
 JOB_RUN_KEY = [*JOB_KEY, "run_id"]
-JOB_OUTCOME = ["result_state", "termination_code", "trigger_type", "run_type"]
-TASK_OUTCOME = ["result_state", "termination_code", "termination_type"]
+# Aggregates: when a run started and ended, and the seconds that its slices cover.
+SPAN = {
+    "started_at": "min(period_start_time)",
+    "ended_at": "max(period_end_time)",
+    "active_seconds": "sum(unix_timestamp(period_end_time) - unix_timestamp(period_start_time))",
+}
 STREAM_SALTS = 64
 
 
+@dataclass(frozen=True)
+class Timeline:
+    """One of the scheduler's tables of slices, and the SQL steps from it to one row per run.
+
+    ``ids`` gives the text column behind each numeric id. ``labels`` must match the monitored job's
+    too, and ``outcome`` names the columns that tell how a run ended.
+    """
+
+    table: str
+    ids: dict[str, str]
+    labels: list[str]
+    outcome: list[str]
+
+    def recent_sql(self, timeline: str, since: datetime) -> str:
+        """The slices from some moment on, with numeric ids; other ids drop their slice."""
+        numbers = ", ".join(f"{numeric_id(text)} AS {name}" for name, text in self.ids.items())
+        others = ", ".join([*self.labels, "period_start_time", "period_end_time", *self.outcome])
+        # Through a generator each id is read once, and not again in the filter.
+        return f"""
+            SELECT * FROM (
+                SELECT inline(array(struct({numbers}))), {others} FROM {timeline}
+                WHERE period_start_time >= TIMESTAMP '{since.isoformat()}')
+            WHERE {" AND ".join(f"{name} IS NOT NULL" for name in self.ids)}"""
+
+    def monitored_sql(self, slices: str, jobs: str, *salt: str) -> str:
+        """The slices that belong to some jobs."""
+        keys = ", ".join([*JOB_KEY, *self.labels, *salt])
+        return f"SELECT * FROM {slices} slice SEMI JOIN {jobs} job USING ({keys})"
+
+    def folded_sql(self, slices: str) -> str:
+        """One row per run with its span and outcome, which is null while the run is under way.
+
+        The outcome is that of the slice with a result that ends last; ties go to the greatest.
+        """
+        key, ending = ", ".join([*self.ids, *self.labels]), ", ".join(self.outcome)
+        return f"""
+            SELECT {key}, {", ".join(SPAN)}, {columns_of("ending", self.outcome)} FROM (
+                SELECT {key}, {", ".join(f"{sql} AS {name}" for name, sql in SPAN.items())},
+                    max(if(result_state IS NULL, NULL, struct(period_end_time, {ending}))) AS ending
+                FROM {slices} GROUP BY {key})"""
+
+
+JOBS = Timeline(
+    "job_timeline",
+    {name: name for name in JOB_RUN_KEY},
+    [],
+    ["result_state", "termination_code", "trigger_type", "run_type"],
+)
+TASKS = Timeline(
+    "task_timeline",
+    {name: name for name in RUN_KEY} | {"task_run_id": "run_id"},
+    ["task_key"],
+    ["result_state", "termination_code", "termination_type"],
+)
+
+
 def job_slices(timeline: DataFrame, jobs: DataFrame, settings: Settings) -> DataFrame:
     """The recent slices of the monitored jobs, with numeric ids; other ids drop their slice."""
-    return _of_jobs(_recent_slices(timeline, JOB_RUN_KEY, settings), jobs, JOB_KEY, "run_id")
+    return _slices(JOBS, timeline, jobs, settings)
 
 
 def task_slices(timeline: DataFrame, jobs: DataFrame, settings: Settings) -> DataFrame:
     """The recent slices of the monitored jobs' build tasks, with numeric ids."""
-    slices = _recent_slices(timeline.withColumnRenamed("run_id", "task_run_id"), TASK_KEY, settings)
-    return _of_jobs(slices, jobs, [*JOB_KEY, "task_key"], "task_run_id")
+    return _slices(TASKS, timeline, jobs, settings)
 
 
-def _of_jobs(slices: DataFrame, jobs: DataFrame, keys: list[str], run_id: str) -> DataFrame:
+def _slices(kind: Timeline, timeline: DataFrame, jobs: DataFrame, settings: Settings) -> DataFrame:
     """Adaptive execution splits a hot job's join in a batch. In a stream it is salted by run."""
+    slices = on_frames(partial(kind.recent_sql, since=settings.timeline_start), timeline)
     if not slices.isStreaming:
-        return slices.join(jobs, keys, "left_semi")
-    salts = F.explode(F.sequence(F.lit(0), F.lit(STREAM_SALTS - 1))).alias("salt")
-    salted = slices.withColumn("salt", F.pmod(F.hash(run_id), F.lit(STREAM_SALTS)))
-    return salted.join(jobs.select(*keys, salts), [*keys, "salt"], "left_semi").drop("salt")
-
-
-def _recent_slices(timeline: DataFrame, ids: list[str], settings: Settings) -> DataFrame:
-    recent = timeline.where(F.col("period_start_time") >= F.lit(settings.timeline_start))
-    text = recent.withColumnsRenamed({name: f"{name}_text" for name in ids})
-    numbered = with_columns_once(text, **{name: numeric_id(F.col(f"{name}_text")) for name in ids})
-    return numbered.where(~any_null(ids)).select(*timeline.columns)
-
-
-def run_span() -> list[Column]:
-    """Aggregates: when a run started and ended, and the seconds that its slices cover."""
-    seconds = F.unix_timestamp("period_end_time") - F.unix_timestamp("period_start_time")
-    return [
-        F.min("period_start_time").alias("started_at"),
-        F.max("period_end_time").alias("ended_at"),
-        F.sum(seconds).alias("active_seconds"),
-    ]
-
-
-def latest_terminal_slice(outcome: list[str]) -> Column:
-    """Aggregate: the slice with a result that ends last; ties go to the greatest outcome."""
-    return F.max(F.when(F.isnotnull("result_state"), F.struct("period_end_time", *outcome)))
-
-
-def fold_slices(slices: DataFrame, keys: list[str], outcome: list[str]) -> DataFrame:
-    """One row per run with its span and outcome, which is null while the run is under way."""
-    folded = slices.groupBy(*keys).agg(*run_span(), latest_terminal_slice(outcome).alias("last"))
-    return folded.select(*folded.columns[:-1], *(f"last.{name}" for name in outcome))
+        return on_frames(kind.monitored_sql, slices, jobs)
+    slices = slices.withColumn("salt", F.pmod(F.hash(*kind.ids), F.lit(STREAM_SALTS)))
+    jobs = jobs.withColumn("salt", F.explode(F.sequence(F.lit(0), F.lit(STREAM_SALTS - 1))))
+    return on_frames(lambda *names: kind.monitored_sql(*names, "salt"), slices, jobs).drop("salt")
 
 
 def job_run_health(timeline: DataFrame, jobs: DataFrame, settings: Settings) -> DataFrame:
     """One row per recent run of a monitored job."""
-    return fold_slices(job_slices(timeline, jobs, settings), JOB_RUN_KEY, JOB_OUTCOME)
+    return on_frames(JOBS.folded_sql, job_slices(timeline, jobs, settings))
 
 
 def task_run_health(timeline: DataFrame, jobs: DataFrame, settings: Settings) -> DataFrame:
     """One row per recent run of a monitored job's build task."""
-    slices = task_slices(timeline, jobs, settings)
-    return fold_slices(slices, [*TASK_KEY, "task_key"], TASK_OUTCOME)
+    return on_frames(TASKS.folded_sql, task_slices(timeline, jobs, settings))
 
 
 def run_alerts(job_runs: DataFrame, jobs: DataFrame) -> DataFrame:

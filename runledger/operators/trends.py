@@ -18,13 +18,10 @@ SEED_ROWS = "if(resource_type = 'seed', rows_affected, NULL)"
 
 def graph_shape(registry: DataFrame, invocations: DataFrame, nodes: DataFrame) -> DataFrame:
     """What each complete attempt built: its nodes by type and the rows that its seeds loaded."""
-    counts = {
-        f"{kind}_nodes": F.count_if(F.col("resource_type") == kind)
-        for kind in ("seed", "model", "test")
-    }
-    measures = [count.alias(name) for name, count in counts.items()]
-    measures.append(F.expr(f"try_sum({SEED_ROWS}) AS seed_rows"))
-    shapes = complete_attempts(registry, invocations, nodes, *measures).fillna(0, list(counts))
+    kinds = "seed", "model", "test"
+    counts = {f"{kind}_nodes": f"count_if(resource_type = '{kind}')" for kind in kinds}
+    measures = counts | {"seed_rows": f"try_sum({SEED_ROWS})"}
+    shapes = complete_attempts(registry, invocations, nodes, **measures).fillna(0, list(counts))
     return shapes.selectExpr(
         *INVOCATION_KEY,
         "generated_at",

@@ -21,7 +21,6 @@ from runledger.schemas import STATUS_CLASSES
 from runledger.session import together
 from runledger.settings import PARSER_VERSION, Settings
 from runledger.sources.seeds import read_seed
-from runledger.sources.tables import Table
 
 log = logging.getLogger(__name__)
 
@@ -48,9 +47,13 @@ class Warehouse:
     relations: dict[str, DataFrame] = field(default_factory=dict)
 
     def table(self, name: str, rows: DataFrame) -> DataFrame:
-        """Replace a table's content and return it as written."""
-        table = Table(self.spark, f"{self.folder}/{name}", rows.schema)
-        return self.view(name, table.replace(rows))
+        """Replace a table's content and return it as written.
+
+        Each build writes a folder of its own, so one that fails leaves the last content in place.
+        """
+        folder = f"{self.folder}/{name}/built-{datetime.now(UTC):%Y%m%dT%H%M%S%fZ}"
+        rows.write.parquet(folder)
+        return self.view(name, self.spark.read.schema(rows.schema).parquet(folder))
 
     def view(self, name: str, rows: DataFrame) -> DataFrame:
         """Create or replace a view and return the rows read through it."""

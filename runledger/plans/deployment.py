@@ -31,7 +31,8 @@ def capture_build(
     collector = Collector(ledger, staging, settings)
     for _ in range(2):
         collector.sweep(jobs, runs)
-    nodes, builds = ledger.spark.table("node_health"), ledger.spark.table("run_health")
+    views = (f"{ledger.namespace.name}.{name}" for name in ("node_health", "run_health"))
+    nodes, builds = map(ledger.spark.table, views)
     return nodes.join(builds, INVOCATION_KEY).select(
         "node_name",
         "resource_type",

@@ -18,14 +18,13 @@ class Discovery:
     """The three relations that all further decisions are made from, and the inputs they refer to.
 
     ``tasks`` holds the known task runs, ``folders`` the staged attempts with their verdicts, and
-    ``records`` what the registry says of each attempt of a ``listed`` run. ``staging_faults`` names
-    the jobs whose staging could not be listed in full.
+    ``records`` what the registry says of the attempts of the ``listed`` runs, and perhaps of a few
+    others. ``faults`` names the jobs with corrupt registry rows or staging that cannot be listed.
     """
 
     jobs: DataFrame
     listed: DataFrame
-    registry: DataFrame
-    staging_faults: DataFrame | None
+    faults: DataFrame
     tasks: DataFrame
     folders: DataFrame
     records: DataFrame
@@ -38,8 +37,7 @@ class Discovery:
 
     def findings(self) -> DataFrame:
         """The faults that block a job."""
-        found = backlog.preflight(self.jobs, self.tasks, self.folders, self.registry)
-        return found if self.staging_faults is None else found.union(self.staging_faults).distinct()
+        return backlog.preflight(self.jobs, self.tasks, self.folders, self.faults)
 
     def sound_jobs(self) -> DataFrame:
         """The jobs without findings."""
@@ -69,14 +67,25 @@ def discover(
     survey: Survey,
     stored: tuple[DataFrame, DataFrame, DataFrame],
     settings: Settings,
+    blocked: DataFrame | None = None,
 ) -> Discovery:
     """Lazily describe the state of the runs of ``list_runs``; ``stored`` is the ledger's records.
 
-    The records are cut down to those runs at their scans, before anything is counted or shuffled.
+    The records are cut down to those runs at their scans, before anything is counted or joined.
+
+    A caller that knows which jobs were ``blocked`` at the last sweep can say so. Only their
+    registry rows are then audited, as the collector's own writes corrupt none, and their runs get
+    no ``records``.
     """
     tasks = history.task_runs(listed, settings)
     folders = staged.correlate(staged.staged_attempts(survey.entries, settings), listed, tasks)
-    registry, invocations, nodes = map(key_filter(listed, RUN_KEY), stored)
-    recent = registry.join(listed, RUN_KEY, "left_semi")
-    records = backlog.attempt_records(reconcile.terminal_state(recent, invocations, nodes))
-    return Discovery(jobs, listed, stored[0], survey.faults, tasks, folders, records)
+    audited, workable = stored[0], listed
+    if blocked is not None:
+        audited = key_filter(blocked, JOB_KEY)(audited)
+        workable = listed.join(blocked, JOB_KEY, "left_anti")
+    faults = backlog.registry_faults(audited)
+    faults = faults if survey.faults is None else faults.union(survey.faults)
+
+    registry, invocations, nodes = map(key_filter(workable, RUN_KEY), stored)
+    records = backlog.attempt_records(reconcile.terminal_state(registry, invocations, nodes))
+    return Discovery(jobs, listed, faults, tasks, folders, records)

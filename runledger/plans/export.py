@@ -7,13 +7,16 @@ from pyspark.sql import functions as F
 
 from runledger.functions import paths
 from runledger.operators import audits, reports
-from runledger.schemas import JOB_KEY
+from runledger.schemas import JOB_KEY, RECORD_TABLES
 from runledger.session import together
 from runledger.settings import Settings
 from runledger.sources.ledger import Ledger
+from runledger.sources.snapshot import Snapshot
 
 
-def export_evidence(ledger: Ledger, jobs: DataFrame, folder: str, settings: Settings) -> DataFrame:
+def export_evidence(
+    ledger: Ledger | Snapshot, jobs: DataFrame, folder: str, settings: Settings
+) -> DataFrame:
     """Copy the jobs' rows and archives, unchanged, to a new folder and return its inventory.
 
     The export is one Parquet table per ledger table and one for the inventory. Files are sorted by
@@ -21,12 +24,8 @@ def export_evidence(ledger: Ledger, jobs: DataFrame, folder: str, settings: Sett
     even if it is damaged or unregistered. Findings are counted and never stop the export.
     """
     owner = paths.address_owner(F.col("path"), settings.evidence_root)
-    tables = {
-        "capture_registry": (ledger.registry.read(), "job_run_id"),
-        "invocations": (ledger.invocations.read(), "job_run_id"),
-        "node_results": (ledger.nodes.read(), "job_run_id"),
-        "evidence_archives": (ledger.archives.read().withColumns(owner), "path"),
-    }
+    tables = {name: (ledger[name], "job_run_id") for name in RECORD_TABLES}
+    tables["evidence_archives"] = ledger["evidence_archives"].withColumns(owner), "path"
 
     def write(name: str, rows: DataFrame, *within_job: str) -> DataFrame:
         ordered = rows.repartitionByRange(*JOB_KEY, *within_job).sortWithinPartitions(*JOB_KEY)

@@ -1,19 +1,41 @@
 """Repairs that a scheduled sweep cannot make. Running one again duplicates nothing."""
 
+from collections.abc import Callable
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from runledger.functions import paths
-from runledger.functions.rules import any_null, first_match
+from runledger.functions.rules import first_match
 from runledger.operators import archives, artifacts, capture, history, staged
-from runledger.operators.merge import key_filter
-from runledger.plans.sweep import Collector, merge_facts
-from runledger.schemas import ATTEMPT_KEY, NODE_KEY, REGISTRY_COLUMNS
-from runledger.session import materialize
+from runledger.operators.fact_audit import archived_builds
+from runledger.plans.sweep import Collector, facts_of
+from runledger.schemas import ATTEMPT_KEY, NODE_KEY
+from runledger.session import materialize, materialize_measured, together
 from runledger.settings import Settings
-from runledger.sources.archive_store import read_archives
 from runledger.sources.ledger import Ledger
 
+IS_HELD = "capture_status = 'QUARANTINED' AND archive_path IS NOT NULL"
+
+
+def outage_repairs(
+    collector: Collector, jobs: DataFrame, runs: DataFrame, accepting: Settings | None = None
+) -> dict[str, Callable[[], DataFrame]]:
+    """The four repairs after a long outage, by name, in the order in which to call them.
+
+    Restored facts complete attempts that the drain then need not capture, and the quarantine is
+    judged last, by the settings ``accepting``, so that it includes what the others added. Failed
+    captures and blocked jobs stop no repair. After a stop, start again from the first.
+    """
+    ledger, settings = collector.ledger, collector.settings
+    return {
+        "restore": partial(restore_node_facts, ledger, settings),
+        "drain": partial(collector.drain, jobs, runs),
+        "backfill": partial(backfill_staging, collector, jobs, runs),
+        "reprocess": partial(reprocess_quarantine, ledger, accepting or settings),
+    }
+
 
 def backfill_staging(collector: Collector, jobs: DataFrame, runs: DataFrame) -> DataFrame:
     """Capture the unregistered attempts whose run has left the lookback; return their keys."""
@@ -30,47 +52,50 @@ def backfill_staging(collector: Collector, jobs: DataFrame, runs: DataFrame) ->
 def reprocess_quarantine(ledger: Ledger, settings: Settings) -> DataFrame:
     """Judge quarantined archives again, as after accepting a newer schema, and release the valid.
 
-    Returns one verdict per quarantined registry row. Archives keep their bytes and their address.
+    A released archive is stored at its raw address too, then its facts are merged, and last its
+    registry row names that address. Returns one verdict per quarantined registry row.
     """
-    registry = ledger.registry.read()
-    is_held = F.expr("capture_status = 'QUARANTINED' AND archive_path IS NOT NULL")
-    held = materialize(registry.where(is_held), "quarantine")
-    objects = read_archives(ledger.archives, held.selectExpr("archive_path AS path"))
-    objects = objects.selectExpr("path AS archive_path", "content")
-    opened = archives.unpack(objects.withColumn("digest", F.sha2("content", 256)), settings.limits)
-    parsed = materialize(artifacts.parse_pairs(opened, settings), "reprocessed")
-
+    registry = ledger.registry.stored()
+    held = materialize(registry.where(IS_HELD).select(*ATTEMPT_KEY, "archive_path"), "quarantine")
+    objects = ledger.archives.get(held.selectExpr("archive_path AS path")).selectExpr(
+        "path AS archive_path", "content", "content AS archive", "sha2(content, 256) AS digest"
+    )
+    parsed = artifacts.parse_pairs(archives.unpack(objects, settings.limits), settings)
+    findings = F.struct(*parsed.drop("nodes", "archive").columns).alias("found")
     error_code = first_match(
         ("found.digest IS NULL", "ARCHIVE_REMOTE_READ_ERROR"),
         ("NOT found.digest <=> archive_sha256", capture.COLLISION),
     ).otherwise(F.coalesce("found.error_code", "found.validation_error"))
-    found = parsed.select("archive_path", F.struct(*parsed.drop("nodes").columns).alias("found"))
+    raw = paths.archive_address(settings.evidence_root, F.lit("raw"), F.col("archive_sha256"))
     # All rows of a held key are carried along, because a key's rows are rewritten together.
-    rows = (
-        registry.join(held.select(*ATTEMPT_KEY).distinct(), ATTEMPT_KEY, "left_semi")
-        .join(found, "archive_path", "left")
-        .withColumns({"error_code": error_code, "released": is_held & error_code.isNull()})
+    judged = (
+        registry.join(held, ATTEMPT_KEY, "left_semi")
+        .join(parsed.select("archive_path", findings), "archive_path", "left")
+        .withColumn("error_code", error_code)
+        .withColumn("path", F.when(F.expr(f"{IS_HELD} AND error_code IS NULL"), raw))
     )
-    rows = materialize(rows, "verdicts")
+    judged = materialize(judged, "judged")
 
-    sources = (
-        rows.where("released")
-        .groupBy(*ATTEMPT_KEY, "found.invocation_id")
-        .agg(F.max("archive_path").alias("archive_path"))
+    moves = judged.where("path IS NOT NULL").groupBy(*ATTEMPT_KEY, "path")
+    valid = parsed.join(moves.agg(F.max("archive_path").alias("archive_path")), "archive_path")
+    valid = materialize(valid.withColumnRenamed("archive", "content"), "releasable")
+    refusal = F.coalesce("error_code", F.lit(capture.COLLISION))
+    verdicts = (
+        judged.join(ledger.archives.put(valid, settings.now), "path", "left")
+        .withColumn("released", F.expr("(stored_sha256 = archive_sha256) IS TRUE"))
+        .withColumn("error_code", F.when(~F.col("released"), refusal))
     )
-    merge_facts(ledger, parsed.join(sources, ["archive_path", "invocation_id"]), settings)
-    learnt = {name: F.col(f"found.{name}") for name in capture.ONCE_SCANNED + capture.ONCE_VALID}
-    learnt |= {"capture_status": F.lit("COMPLETE"), "capture_error_code": F.lit(None)}
-    released = F.col("released")
-    updates = {name: F.when(released, new).otherwise(F.col(name)) for name, new in learnt.items()}
-    ledger.registry.put(rows.withColumns(updates).select(*REGISTRY_COLUMNS))
+    rows, seen = materialize_measured(verdicts, "verdicts", released=F.count_if("released"))
+    if seen["released"]:
+        _release(ledger, rows, valid, settings)
 
     facts = ["invocation_id", "invocation_status", "total_nodes"]
-    return rows.where(is_held).select(
+    return rows.where(IS_HELD).selectExpr(
         *ATTEMPT_KEY,
-        updates["capture_status"].alias("capture_status"),
+        "if(released, 'COMPLETE', capture_status) AS capture_status",
         "error_code",
-        *(F.when(released, F.col(f"found.{name}")).alias(name) for name in facts),
+        *(f"if(released, found.{name}, NULL) AS {name}" for name in facts),
+        "if(released, path, archive_path) AS archive_path",
     )
 
 
@@ -79,19 +104,9 @@ def restore_node_facts(ledger: Ledger, settings: Settings) -> DataFrame:
 
     Stored rows are never changed. A fact found in several archives is added once, from the first.
     """
-    objects = (
-        ledger.archives.read()
-        .where(F.col("path").startswith(f"{settings.evidence_root}/raw/"))
-        .withColumns(paths.address_parts(F.col("path"), settings.evidence_root))
-        .where("claimed_sha256 = sha2(content, 256)")
-        .withColumns(paths.key_columns(paths.path_segments(F.col("key_path"))))
-        .where(~any_null(ATTEMPT_KEY))
-        .select("path", *ATTEMPT_KEY, "content")
-    )
-    opened = archives.unpack(objects, settings.limits).where("error_code IS NULL")
-    facts = artifacts.node_facts(artifacts.parse_pairs(opened, settings), "path")
-    facts = materialize(facts, "archived-facts")
-    stored = key_filter(facts, ATTEMPT_KEY)(ledger.nodes.read(ledger.nodes.ranges_of(facts)))
+    builds = archived_builds(ledger.archives.read(), settings)
+    facts = artifacts.node_facts(builds, "path")
+    stored = ledger.nodes.read().join(builds, ATTEMPT_KEY, "left_semi")
     missing = facts.join(stored.select(*NODE_KEY).distinct(), NODE_KEY, "left_anti")
     missing = materialize(missing.select(*facts.columns), "missing-facts")
 
@@ -99,3 +114,18 @@ def restore_node_facts(ledger: Ledger, settings: Settings) -> DataFrame:
     once = missing.groupBy(*NODE_KEY).agg(F.min_by(values, "path").alias("fact"))
     ledger.nodes.append(once.select(*NODE_KEY, "fact.*", F.lit(settings.now).alias("ingested_at")))
     return missing
+
+
+def _release(ledger: Ledger, rows: DataFrame, valid: DataFrame, settings: Settings) -> None:
+    """Merge the facts of the ``released`` rows, and then mark those rows COMPLETE."""
+    sources = rows.where("released").groupBy(*ATTEMPT_KEY, "found.invocation_id")
+    parsed = valid.join(sources.agg(F.max("path").alias("path")), "path", "left_semi")
+    merges = (partial(table.merge, facts) for table, facts in facts_of(ledger, parsed, settings))
+    together(ledger.spark, *merges)
+
+    learnt = {name: f"found.{name}" for name in capture.ONCE_SCANNED + capture.ONCE_VALID}
+    learnt |= {"capture_status": "'COMPLETE'", "capture_error_code": "NULL", "archive_path": "path"}
+    updates = {name: F.expr(f"if(released, {new}, {name})") for name, new in learnt.items()}
+    changed = rows.join(rows.where("released").select(*ATTEMPT_KEY), ATTEMPT_KEY, "left_semi")
+    partitions = changed.agg(F.collect_set(ledger.registry.partitioning.column)).first()[0]
+    ledger.registry.update(changed.withColumns(updates), partitions)

@@ -7,33 +7,35 @@ the ledger, so whatever step was interrupted, running the sweep again completes
 
 import logging
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from runledger.errors import LedgerError
 from runledger.operators import artifacts, backlog, capture, cleanup, reconcile, staged
-from runledger.operators.merge import key_filter, moves_forward
+from runledger.operators.merge import moves_forward
 from runledger.operators.summary import sweep_summary
-from runledger.plans.catalog import check_namespace, publish_catalog_views
 from runledger.plans.discovery import Discovery, discover, list_runs
 from runledger.plans.views import Timelines, publish_health_views
-from runledger.schemas import ATTEMPT_KEY, JOB_KEY, REGISTRY_COLUMNS
-from runledger.session import materialize, together
+from runledger.schemas import ATTEMPT_KEY, JOB_KEY, RECORD_TABLES, REGISTRY_COLUMNS
+from runledger.session import materialize, materialize_measured, together
 from runledger.settings import Settings
 from runledger.sources.archive_store import store_archives
 from runledger.sources.ledger import Ledger
 from runledger.sources.snapshot import Snapshot
 from runledger.sources.staging import Staging
+from runledger.sources.tables import KeyedTable
 
 log = logging.getLogger(__name__)
 
 
 @dataclass(frozen=True)
 class SweepPlan:
-    """What a sweep found before it wrote anything: the sound ``jobs`` and their open ``items``."""
+    """What a sweep found before any write: ``findings``, the sound ``jobs`` and open ``items``."""
 
     discovery: Discovery
+    findings: DataFrame
     jobs: DataFrame
     items: DataFrame
 
@@ -41,52 +43,37 @@ class SweepPlan:
         """The work of one sweep: what fits each job's budget, or everything."""
         if budgeted:
             return materialize(backlog.sweep_batch(self.items, self.jobs), "batch")
-        return self.items.join(self.jobs, JOB_KEY, "left_semi")
+        return materialize(self.items.join(self.jobs, JOB_KEY, "left_semi"), "batch")
 
 
 @dataclass(frozen=True)
 class Collector:
     """Collects from one staging area into one ledger.
 
-    A sweep refreshes run and node health, and with ``timelines`` the three timeline views too. With
-    a ``namespace`` they are lasting catalog views there, and without one views of this session.
+    A sweep publishes run and node health in the ledger's namespace, and with ``timelines`` the
+    three timeline views too.
     """
 
     ledger: Ledger
     staging: Staging
     settings: Settings
     timelines: Snapshot | None = None
-    namespace: str | None = None
-
-    def __post_init__(self) -> None:
-        if self.namespace is not None:
-            check_namespace(self.namespace)
 
     def sweep(self, jobs: DataFrame, runs: DataFrame, budgeted: bool = True) -> DataFrame:
         """Run one sweep and return a summary row per swept job. Blocked jobs stay untouched.
 
-        Last, the summary is added to the ledger and its error codes are logged. Failures do not
-        raise; see ``raise_unless_succeeded``.
+        Failures do not raise; see ``raise_unless_succeeded``.
         """
-        plan = self.plan(jobs, runs)
+        plan, _ = together(self.ledger.spark, partial(self.plan, jobs, runs), self.publish)
         batch = plan.batch(budgeted)
         rows = self.capture(batch)
-        cleaned = self.clean(plan.jobs)
-        self.publish()
-        summary = sweep_summary(plan.jobs, plan.discovery.folders, plan.items, batch, rows, cleaned)
-        stamped = summary.withColumn("swept_at", F.lit(self.settings.now))
-        summary = self.ledger.summaries.append(stamped).drop("swept_at")
-        if codes := failure_codes(summary, jobs):
-            log.warning("SWEEP_INCOMPLETE: %s", codes)
-        return summary
+        return self.report(plan, batch, rows, self.clean(plan.jobs))
 
     def publish(self) -> None:
-        """Point the health views at the ledger's present content."""
+        """Create or replace the health views over the ledger's tables."""
+        namespace = self.ledger.namespace
         source = Timelines(self.timelines, self.settings) if self.timelines else None
-        if self.namespace:
-            publish_catalog_views(self.ledger, self.namespace, source)
-        else:
-            publish_health_views(*self.ledger.records(), source)
+        publish_health_views(namespace, [f"{namespace.name}.{t}" for t in RECORD_TABLES], source)
 
     def drain(self, jobs: DataFrame, runs: DataFrame, sweeps_per_commit: int = 1000) -> DataFrame:
         """Try every item of the backlog exactly once, in queue order, and return the schedule.
@@ -97,96 +84,137 @@ class Collector:
         if sweeps_per_commit < 1:
             raise LedgerError("RUNTIME_PARAMETER_INVALID", "sweeps_per_commit must be positive")
         plan = self.plan(jobs, runs)
-        schedule = materialize(backlog.sweep_schedule(plan.items, plan.jobs), "schedule")
-        sweeps = schedule.agg(F.max("sweep_number")).first()[0] or 0
-        for first in range(1, sweeps + 1, sweeps_per_commit):
+        schedule, seen = materialize_measured(
+            backlog.sweep_schedule(plan.items, plan.jobs), "schedule", sweeps=F.max("sweep_number")
+        )
+        for first in range(1, (seen["sweeps"] or 0) + 1, sweeps_per_commit):
             is_due = F.col("sweep_number").between(first, first + sweeps_per_commit - 1)
             self.capture(schedule.where(is_due))
         self.clean(plan.jobs)
         return schedule
 
-    def plan(self, jobs: DataFrame, runs: DataFrame) -> SweepPlan:
-        """Find the open work and pin it down, so that the sweep's own writes cannot change it."""
-        self.ledger.ensure_tables()
+    def plan(self, jobs: DataFrame, runs: DataFrame, blocked: DataFrame | None = None) -> SweepPlan:
+        """Find the open work and pin it down, so that the sweep's own writes cannot change it.
+
+        Jobs that are known to have been ``blocked`` are examined again, but not yet swept.
+        """
         listed = list_runs(jobs, runs, self.settings)
-        survey, stored = together(
-            self.ledger.spark,
-            lambda: self.staging.survey(listed),
-            lambda: self.ledger.records(self.ledger.nodes.ranges_of(listed)),
-        )
-        found = discover(jobs, listed, survey, stored, self.settings).materialized()
-        sound_jobs, items = together(
+        survey, stored = self.staging.survey(listed), self.ledger.records()
+        found = discover(jobs, listed, survey, stored, self.settings, blocked).materialized()
+        vetted, items = together(
             self.ledger.spark,
-            lambda: materialize(found.sound_jobs(), "jobs"),
+            lambda: materialize(jobs.join(found.findings(), JOB_KEY, "left"), "jobs"),
             lambda: materialize(found.items(), "items"),
         )
-        return SweepPlan(found, sound_jobs, items)
+        sound = vetted.where("error_code IS NULL").drop("error_code")
+        sound = sound if blocked is None else sound.join(blocked, JOB_KEY, "left_anti")
+        return SweepPlan(found, vetted.select(*JOB_KEY, "error_code").dropna(), sound, items)
 
     def capture(self, batch: DataFrame) -> DataFrame:
         """Store a batch's evidence, record its outcomes and return them as registry rows."""
-        ranges = self.ledger.registry.ranges_of(batch)
-        if not ranges:
-            return self.ledger.registry.read(ranges)
-        rows = self.store_evidence(batch, ranges)
-        self.ledger.registry.merge(rows, moves_forward(), ranges)
+        registry = self.ledger.registry
+        if batch.isEmpty():
+            return registry.read().limit(0)
+        outcomes = self.examine(batch)
+        rows, touched = together(
+            self.ledger.spark,
+            partial(self.store_evidence, outcomes),
+            partial(registry.touched_by, outcomes),
+        )
+        registry.merge(rows, moves_forward(), touched)
         return rows
 
-    def store_evidence(self, batch: DataFrame, ranges: set[int] | None = None) -> DataFrame:
-        """Store a batch's archives and then its facts; return the registry rows still to be merged.
+    def examine(self, batch: DataFrame) -> DataFrame:
+        """Read, pack and validate a batch's files; see ``capture_outcomes``.
 
-        An attempt whose files no longer match its registered digest writes nothing and has no row.
+        An attempt whose files no longer match its registered digest has no outcome.
         """
         files = self.staging.files(batch, self.settings)
-        outcomes = materialize(capture.capture_outcomes(batch, files, self.settings), "outcomes")
-        outcomes = outcomes.where("(archive_sha256 <> stored_sha256) IS NOT TRUE")
-
-        offers = outcomes.where("zone IS NOT NULL")
-        receipts = store_archives(self.ledger.archives, offers, self.settings, ranges)
-        failed = materialize(receipts.where("NOT verified").select(*ATTEMPT_KEY), "failed-uploads")
-        outcomes = capture.with_failed_uploads(outcomes, failed)
-
-        complete = outcomes.where("capture_status = 'COMPLETE'")
-        merge_facts(self.ledger, complete, self.settings, ranges)
-        return outcomes.select(*REGISTRY_COLUMNS)
-
-    def clean(self, jobs: DataFrame) -> DataFrame:
-        """Remove the staging of the jobs' terminal attempts; return the rows that were updated."""
-        registry = self.ledger.registry.read()
-        pending = registry.where("staging_cleanup_status = 'PENDING'")
-        keys = pending.join(jobs, JOB_KEY, "left_semi").select(*ATTEMPT_KEY).distinct()
-        keys, ranges = self.ledger.registry.pinned(keys, "cleanup-keys")
-        if not ranges:
-            return registry.limit(0)
-        survey = self.staging.survey(keys)
-        narrow = key_filter(keys, ATTEMPT_KEY)
-        tables = self.ledger.registry, self.ledger.invocations, self.ledger.nodes
-        registry, invocations, nodes = (narrow(table.read(ranges)) for table in tables)
-        rows = registry.join(survey.sound(keys), ATTEMPT_KEY, "left_semi")
-        state = reconcile.terminal_state(rows, invocations, nodes)
-        entries = staged.attempt_entries(survey.entries, self.settings)
-        after = cleanup.after_cleanup(state, entries, self.settings, self.staging.removable)
-        after = materialize(after, "cleanup")
+        outcomes = capture.capture_outcomes(batch, files, self.settings)
+        return outcomes.where("(archive_sha256 <> stored_sha256) IS NOT TRUE")
+
+    def store_evidence(self, outcomes: DataFrame) -> DataFrame:
+        """Store some outcomes' archives and then their facts; return the registry rows to merge."""
+
+        def upload() -> DataFrame:
+            offers = outcomes.where("zone IS NOT NULL")
+            receipts = store_archives(self.ledger.archives, offers, self.settings)
+            failed = receipts.where("NOT verified").select(*ATTEMPT_KEY)
+            failed, seen = materialize_measured(failed, "failed-uploads", rows=F.count("*"))
+            return capture.with_failed_uploads(outcomes, failed) if seen["rows"] else outcomes
+
+        def complete(rows: DataFrame) -> list[tuple[KeyedTable, DataFrame]]:
+            return facts_of(self.ledger, rows.where("capture_status = 'COMPLETE'"), self.settings)
+
+        # Finding where the facts belong writes nothing, so it need not wait for the archives.
+        searches = (partial(table.touched_by, facts) for table, facts in complete(outcomes))
+        uploaded, *touched = together(self.ledger.spark, upload, *searches)
+        merges = zip(complete(uploaded), touched, strict=True)
+        together(
+            self.ledger.spark,
+            *(partial(table.merge, facts, touched=own) for (table, facts), own in merges),
+        )
+        return uploaded.selectExpr(*REGISTRY_COLUMNS)
 
+    def clean(self, jobs: DataFrame, repeat_failures: bool = True) -> DataFrame:
+        """Remove the staging of the jobs' terminal attempts; return the rows that were updated.
+
+        Staging is looked at first, and facts are read only for attempts with something to record.
+        Without ``repeat_failures``, a cleanup that fails just as it did before is not such a thing.
+        """
+        registry = self.ledger.registry
+        pending = registry.read().where("staging_cleanup_status = 'PENDING'")
+        pending = pending.join(jobs, JOB_KEY, "left_semi")
+        survey = self.staging.survey(pending)
+        entries = staged.attempt_entries(survey.entries, self.settings)
+        folders = cleanup.inspected_folders(survey.sound(pending), entries, self.settings)
+        folders = folders if self.staging.removable else folders.where("NOT is_present")
+        folders = folders if repeat_failures else folders.where("NOT is_known_fault")
+        folders, seen = materialize_measured(folders, "cleanup-folders", rows=F.count("*"))
+        if not seen["rows"]:
+            return pending.limit(0)
+
+        tables = registry.stored(), self.ledger.invocations.read(), self.ledger.nodes.read()
+        records = (table.join(folders, ATTEMPT_KEY, "left_semi") for table in tables)
+        after, seen = materialize_measured(
+            cleanup.after_cleanup(reconcile.terminal_state(*records), folders, self.settings),
+            "cleanup",
+            partitions=F.collect_set(registry.partitioning.column),
+        )
         handled = after.where("handled")
-        deleted = handled.where("staging_cleanup_status = 'DELETED'")
-        self.staging.remove(entries.join(deleted, "staging_path", "left_semi"))
-        changed = after.join(handled.select(*ATTEMPT_KEY), ATTEMPT_KEY, "left_semi")
-        _verify_cleanup(handled, self.ledger.registry.put(changed, ranges))
+        if seen["partitions"]:
+            deleted = handled.where("staging_cleanup_status = 'DELETED'")
+            self.staging.remove(entries.join(deleted, "staging_path", "left_semi"))
+            registry.update(after, seen["partitions"])
+            _verify_cleanup(handled, registry.stored(seen["partitions"]))
         return handled
 
+    def report(
+        self, plan: SweepPlan, batch: DataFrame, rows: DataFrame, cleaned: DataFrame
+    ) -> DataFrame:
+        """Summarise a finished sweep per job, add that to the ledger and log its error codes."""
+        summary = sweep_summary(plan.jobs, plan.discovery.folders, plan.items, batch, rows, cleaned)
+        summary = materialize(summary, "summary")
+        stamped = summary.withColumn("swept_at", F.lit(self.settings.now))
+        _, codes = together(
+            self.ledger.spark,
+            partial(self.ledger.summaries.append, stamped),
+            partial(failure_codes, summary, plan.discovery.jobs),
+        )
+        if codes:
+            log.warning("SWEEP_INCOMPLETE: %s", codes)
+        return summary
+
 
-def merge_facts(
-    ledger: Ledger, parsed: DataFrame, settings: Settings, ranges: set[int] | None = None
-) -> None:
-    """Merge the invocation and node facts of parsed pairs, stamped with the clock."""
+def facts_of(
+    ledger: Ledger, parsed: DataFrame, settings: Settings
+) -> list[tuple[KeyedTable, DataFrame]]:
+    """The two fact tables, each with its rows from some parsed pairs, stamped with the clock."""
     now = F.lit(settings.now)
-    invocations = artifacts.invocation_facts(parsed).withColumn("ingested_at", now)
-    nodes = artifacts.node_facts(parsed).withColumn("ingested_at", now)
-    together(
-        ledger.spark,
-        lambda: ledger.invocations.merge(invocations, ranges=ranges),
-        lambda: ledger.nodes.merge(nodes, ranges=ranges),
-    )
+    return [
+        (ledger.invocations, artifacts.invocation_facts(parsed).withColumn("ingested_at", now)),
+        (ledger.nodes, artifacts.node_facts(parsed).withColumn("ingested_at", now)),
+    ]
 
 
 def failure_codes(summary: DataFrame, jobs: DataFrame) -> str:
@@ -205,6 +233,9 @@ def raise_unless_succeeded(summary: DataFrame, jobs: DataFrame) -> None:
 
 def _verify_cleanup(handled: DataFrame, written: DataFrame) -> None:
     """Fail unless every handled row's cleanup state can be read back from storage."""
-    state = F.struct(*ATTEMPT_KEY, *cleanup.CLEANUP_COLUMNS).alias("state")
-    if not handled.select(state).join(written.select(state), "state", "left_anti").isEmpty():
+    state = F.struct(*cleanup.CLEANUP_COLUMNS)
+    wanted = handled.select(*ATTEMPT_KEY, state.alias("wanted"))
+    both = wanted.join(written.select(*ATTEMPT_KEY, state.alias("found")), ATTEMPT_KEY, "left")
+    checks = both.groupBy(*ATTEMPT_KEY, "wanted").agg(F.expr("any(wanted <=> found) AS is_kept"))
+    if not checks.where("NOT is_kept").isEmpty():
         raise LedgerError("STAGING_CLEANUP_STATE_ERROR")

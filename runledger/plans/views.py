@@ -1,15 +1,17 @@
-"""Publishing the health views under names that SQL in this session can query."""
+"""Publishing the health views in the catalog, where any session can query them by name."""
 
 import logging
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
-from pyspark.sql import DataFrame
 
 from runledger.operators import health, timelines
+from runledger.session import together
 from runledger.settings import Settings
 from runledger.sources.snapshot import Snapshot
+from runledger.sources.tables import Namespace, parquet_source
 
 TIMELINE_VIEWS = ["job_run_health", "task_run_health", "job_health"]
 TIMELINES_UNAVAILABLE = "SYSTEM_LAKEFLOW_VIEW_UNAVAILABLE"
@@ -27,42 +29,48 @@ class Timelines:
     tables: Snapshot
     settings: Settings
 
+    def runs_sql(self, kind: timelines.Timeline) -> str:
+        """One of the timelines folded into runs."""
+        names = kind.table, "monitored_jobs"
+        timeline, jobs = (parquet_source(self.tables.spark, self.tables.path(n)) for n in names)
+        recent = kind.recent_sql(timeline, self.settings.timeline_start)
+        monitored = kind.monitored_sql(f"({recent})", jobs)
+        return kind.folded_sql(f"({monitored})")
+
 
 def publish_health_views(
-    registry: DataFrame,
-    invocations: DataFrame,
-    nodes: DataFrame,
-    source: Timelines | None = None,
-    prefix: str = "",
+    namespace: Namespace, records: Sequence[str], source: Timelines | None = None
 ) -> dict[str, str | None]:
     """Create or replace the views; return each one's warning code, or None if it was published.
 
+    ``records`` names the registry, the invocations and the nodes in SQL. The views keep those
+    names, so they show every later write. Only the start of the timelines is fixed at publication.
+
     Run and node health are always published. The three timeline views are tried if there is a
     ``source``. If it cannot be read they are withdrawn with a warning, and the job carries on.
     """
-    runs = health.run_health(registry, invocations)
-    views = {"run_health": runs, "node_health": health.node_health(registry, invocations, nodes)}
-    withdrawn = []
-    if source:
+    spark = namespace.spark
+
+    def publish(name: str, query: str) -> str:
+        spark.sql(f"CREATE OR REPLACE VIEW {namespace.name}.{name} AS {query}")
+        return f"{namespace.name}.{name}"
+
+    def publish_runs() -> str | None:
+        runs = publish("run_health", health.run_health_sql(*records[:2]))
         try:
-            views |= _timeline_views(source, runs)
+            if source:
+                job_runs = publish("job_run_health", source.runs_sql(timelines.JOBS))
+                task_runs = publish("task_run_health", source.runs_sql(timelines.TASKS))
+                publish("job_health", health.job_health_sql(job_runs, task_runs, runs))
         except (PySparkException, Py4JJavaError):
             log.warning("timeline views were not published: %s", TIMELINES_UNAVAILABLE)
-            withdrawn = TIMELINE_VIEWS
-    for name, view in views.items():
-        view.createOrReplaceTempView(prefix + name)
-    for name in withdrawn:
-        registry.sparkSession.catalog.dropTempView(prefix + name)
-    return dict.fromkeys(views) | dict.fromkeys(withdrawn, TIMELINES_UNAVAILABLE)
-
-
-def _timeline_views(source: Timelines, runs: DataFrame) -> dict[str, DataFrame]:
-    jobs = source.tables["monitored_jobs"]
-    job_slices, task_slices = source.tables["job_timeline"], source.tables["task_timeline"]
-    # A view is lazy, so a row is read now to learn whether access is granted.
-    for slices in (job_slices, task_slices):
-        slices.isEmpty()
-    job_runs = timelines.job_run_health(job_slices, jobs, source.settings)
-    task_runs = timelines.task_run_health(task_slices, jobs, source.settings)
-    views = job_runs, task_runs, health.job_health(job_runs, task_runs, runs)
-    return dict(zip(TIMELINE_VIEWS, views, strict=True))
+            for name in reversed(TIMELINE_VIEWS):
+                spark.sql(f"DROP VIEW IF EXISTS {namespace.name}.{name}")
+            return TIMELINES_UNAVAILABLE
+        return None
+
+    warning, _ = together(
+        spark, publish_runs, lambda: publish("node_health", health.node_health_sql(*records))
+    )
+    optional = dict.fromkeys(TIMELINE_VIEWS if source else (), warning)
+    return dict.fromkeys(["run_health", "node_health"]) | optional

@@ -1,8 +1,8 @@
 """Jobs that change the ledger. Each works on its own copy of the snapshot's tables."""
 
-import uuid
+from collections.abc import Callable, Iterable
 from dataclasses import replace
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,12 +15,12 @@ from runledger.plans.export import export_evidence
 from runledger.plans.sweep import Collector
 from runledger.queries import evidence
 from runledger.queries.discovery import discovery_of
-from runledger.schemas import ATTEMPT_KEY, CAPTURE_REGISTRY, INVOCATION_KEY, JOB_KEY
-from runledger.session import materialize, scratch_folder
+from runledger.schemas import ATTEMPT_KEY, CAPTURE_REGISTRY, INVOCATION_KEY, JOB_KEY, RECORD_TABLES
+from runledger.session import materialize, scratch_folder, together
+from runledger.settings import Settings
 from runledger.sources.archive_store import store_archives
 from runledger.sources.ledger import Ledger
 from runledger.sources.snapshot import Snapshot
-from runledger.sources.tables import KeyedTable
 
 # The schema versions that the parser migration starts to accept.
 NEXT_MANIFEST_SCHEMA = "https://schemas.example.com/manifest/v13.json"
@@ -33,11 +33,12 @@ VIEW_STATES = {
     "task_run_health": "result_state",
     "job_health": "evidence_status",
 }
+TABLE_STATES = dict(zip(RECORD_TABLES, ["capture_status", "invocation_status", "status"]))
 
 
 def collector_for(tables: Snapshot, folder: str | None = None) -> Collector:
-    """A collector over a copy of a snapshot: a new copy, or the one kept in ``folder``."""
-    ledger = Ledger(tables.spark, folder, tables) if folder else Ledger.copy_of(tables)
+    """A collector over a copy of a snapshot: a new copy, or the one made earlier in ``folder``."""
+    ledger = Ledger(tables.spark, folder) if folder else Ledger.copy_of(tables)
     return Collector(ledger, ledger.own_staging(tables["staged_files"]), tables.settings)
 
 
@@ -51,18 +52,10 @@ def collector_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def sweep_and_publish(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sweep, leave five health views in the catalog, and count their rows from a new session."""
-    tables, namespace = Snapshot(spark, data_dir), f"health_{uuid.uuid4().hex}"
-    collector = replace(collector_for(tables), timelines=tables, namespace=namespace)
+    tables = Snapshot(spark, data_dir)
+    collector = replace(collector_for(tables), timelines=tables)
     collector.sweep(tables["monitored_jobs"], tables["job_runs"])
-    reader = spark.newSession()
-    states = (
-        reader.table(f"{namespace}.{view}").selectExpr(
-            f"'{view}' AS view_name", *JOB_KEY, f"coalesce({state}, 'UNFINISHED') AS state"
-        )
-        for view, state in VIEW_STATES.items()
-    )
-    rows = reduce(DataFrame.union, states)
-    return rows.groupBy(*rows.columns).agg(F.count("*").alias("row_count"))
+    return _seen_by_others(collector.ledger, VIEW_STATES, "view_name")
 
 
 def sweep_summary(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -77,7 +70,7 @@ def sweep_restart(spark: SparkSession, data_dir: str) -> DataFrame:
     jobs, runs = tables["monitored_jobs"], tables["job_runs"]
     stopped = collector_for(tables)
     plan = stopped.plan(jobs, runs)
-    stopped.store_evidence(plan.batch(budgeted=False))
+    stopped.store_evidence(stopped.examine(plan.batch(budgeted=False)))
 
     restarted = collector_for(tables, stopped.ledger.folder)
     restarted.sweep(jobs, runs, budgeted=False)
@@ -121,26 +114,38 @@ def staging_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
 def quarantine_reprocess(spark: SparkSession, data_dir: str) -> DataFrame:
     """Accept the next schema versions and release the quarantined attempts that now pass."""
     tables = Snapshot(spark, data_dir)
-    migrated = replace(
-        tables.settings,
-        manifest_schemas=(*tables.settings.manifest_schemas, NEXT_MANIFEST_SCHEMA),
-        results_schemas=(*tables.settings.results_schemas, NEXT_RESULTS_SCHEMA),
-    )
-    return recovery.reprocess_quarantine(Ledger.copy_of(tables), migrated)
+    accepting = _with_next_schemas(tables.settings)
+    return recovery.reprocess_quarantine(Ledger.copy_of(tables), accepting)
 
 
 def restore_facts_from_archives(spark: SparkSession, data_dir: str) -> DataFrame:
     """Recover missing node facts from verified raw archives."""
     tables = Snapshot(spark, data_dir)
-    return recovery.restore_node_facts(Ledger.copy_of(tables), tables.settings)
+    ledger = Ledger.copy_of(tables, ["node_results", "evidence_archives"])
+    return recovery.restore_node_facts(ledger, tables.settings)
+
+
+def outage_recovery(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Make the four repairs in turn, and count what a new session sees by name after each.
+
+    Stage 0 is the state before them, in which the views are published for the only time.
+    """
+    tables = Snapshot(spark, data_dir)
+    collector = replace(collector_for(tables), timelines=tables)
+    inputs = tables["monitored_jobs"], tables["job_runs"], _with_next_schemas(tables.settings)
+    stages = collector.publish, *recovery.outage_repairs(collector, *inputs).values()
+    watched, seen = [*RECORD_TABLES, "run_health", "node_health", "job_health"], []
+    for number, stage in enumerate(stages):
+        stage()
+        counts = _seen_by_others(collector.ledger, watched, "relation_name")
+        seen.append(materialize(counts.select(F.lit(number).alias("stage"), "*"), "stage"))
+    return reduce(DataFrame.union, seen)
 
 
 def evidence_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export every monitored job's evidence to scratch space and return the copy's inventory."""
     tables, folder = Snapshot(spark, data_dir), scratch_folder(spark, "export")
-    return export_evidence(
-        Ledger.copy_of(tables), tables["monitored_jobs"], folder, tables.settings
-    )
+    return export_evidence(tables, tables["monitored_jobs"], folder, tables.settings)
 
 
 def archive_sink(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -150,43 +155,68 @@ def archive_sink(spark: SparkSession, data_dir: str) -> DataFrame:
     attempts = found.folders.where("verdict = 'CORRELATED'")
     files = staged.entries_of(tables["staged_files"], attempts, tables.settings)
     outcomes = capture.capture_outcomes(attempts, files, tables.settings)
-    packed = outcomes.select(*ATTEMPT_KEY, "zone", "archive_sha256", "archive")
-    packed = materialize(packed, "packed").where("zone IS NOT NULL")
-    retried = found.registry.join(found.pending(), ATTEMPT_KEY, "left_semi")
+    packed = outcomes.where("zone IS NOT NULL")
+    retried = tables["capture_registry"].join(found.pending(), ATTEMPT_KEY, "left_semi")
     changed = materialize(capture.hash_collisions(packed, retried), "collisions")
     offers = packed.join(changed, ATTEMPT_KEY, "left_anti")
-    return store_archives(Ledger.copy_of(tables).archives, offers, tables.settings)
+    store = Ledger.copy_of(tables, ["evidence_archives"]).archives
+    return store_archives(store, offers, tables.settings)
 
 
 def registry_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge all capture outcomes under the forward-only guard; each row tells its ``action``."""
     tables = Snapshot(spark, data_dir)
-    registry = KeyedTable(
-        spark,
-        scratch_folder(spark, "registry"),
-        f"{CAPTURE_REGISTRY}, action string",
-        ATTEMPT_KEY,
-        origin=tables.path("capture_registry"),
+    registry = Ledger.copy_of(tables, []).keyed_table(
+        "merged_registry", ATTEMPT_KEY, "captured_at", f"{CAPTURE_REGISTRY}, action string"
+    )
+    stored = tables["capture_registry"].withColumn("action", F.lit("KEPT"))
+    outcomes, _ = together(
+        spark, partial(evidence.capture_outcomes, spark, data_dir), partial(registry.append, stored)
     )
-    registry.merge(materialize(evidence.capture_outcomes(spark, data_dir)), moves_forward())
-    return registry.read().fillna("KEPT", "action")
+    registry.merge(outcomes.withColumn("action", F.lit("INSERTED")), moves_forward())
+    return registry.read()
 
 
 def invocation_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge freshly parsed invocation facts into the stored ones and return the table."""
-    tables = Snapshot(spark, data_dir)
-    facts = evidence.invocation_facts(spark, data_dir)
-    return _merged(Ledger.copy_of(tables).invocations, facts, tables)
+    ledger, facts = _copy_and_facts(spark, data_dir, "invocations", evidence.invocation_facts)
+    ledger.invocations.merge(facts)
+    return ledger.invocations.read()
 
 
 def node_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge freshly parsed node facts into the stored ones and return the table."""
+    ledger, facts = _copy_and_facts(spark, data_dir, "node_results", evidence.node_facts)
+    ledger.nodes.merge(facts)
+    return ledger.nodes.read()
+
+
+def _copy_and_facts(
+    spark: SparkSession, data_dir: str, name: str, query: Callable[..., DataFrame]
+) -> tuple[Ledger, DataFrame]:
     tables = Snapshot(spark, data_dir)
-    return _merged(Ledger.copy_of(tables).nodes, evidence.node_facts(spark, data_dir), tables)
+    ledger, facts = together(
+        spark, partial(Ledger.copy_of, tables, [name]), partial(query, spark, data_dir)
+    )
+    return ledger, facts.withColumn("ingested_at", F.lit(tables.settings.now))
+
+
+def _with_next_schemas(settings: Settings) -> Settings:
+    return replace(
+        settings,
+        manifest_schemas=(*settings.manifest_schemas, NEXT_MANIFEST_SCHEMA),
+        results_schemas=(*settings.results_schemas, NEXT_RESULTS_SCHEMA),
+    )
 
 
-def _merged(table: KeyedTable, facts: DataFrame, tables: Snapshot) -> DataFrame:
-    stamped = facts.withColumn("ingested_at", F.lit(tables.settings.now))
-    stamped, ranges = table.pinned(stamped, "facts")
-    table.merge(stamped, ranges=ranges)
-    return table.read()
+def _seen_by_others(ledger: Ledger, relations: Iterable[str], label: str) -> DataFrame:
+    """The rows per job and state of some tables and views, as a new session reads them by name."""
+    reader, columns = ledger.spark.newSession(), TABLE_STATES | VIEW_STATES
+    states = (
+        reader.table(f"{ledger.namespace.name}.{name}").selectExpr(
+            f"'{name}' AS {label}", *JOB_KEY, f"coalesce({columns[name]}, 'UNFINISHED') AS state"
+        )
+        for name in relations
+    )
+    rows = reduce(DataFrame.union, states)
+    return rows.groupBy(*rows.columns).agg(F.count("*").alias("row_count"))

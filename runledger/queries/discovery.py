@@ -50,6 +50,12 @@ def staged_attempt_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     return staged.staged_attempts(tables["staged_files"], tables.settings)
 
 
+def staging_folder_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Size every run, repair and task folder in staging, and flag the unreal or overfull ones."""
+    tables = Snapshot(spark, data_dir)
+    return staged.folder_audit(tables["staged_files"], tables.settings)
+
+
 def correlate_staging(spark: SparkSession, data_dir: str) -> DataFrame:
     """Match every staged attempt to a finished run and a known task run."""
     return discovery_of(Snapshot(spark, data_dir)).folders.drop("task_key", "start_time")
@@ -116,7 +122,7 @@ def source_failure_triage(spark: SparkSession, data_dir: str) -> DataFrame:
         history.task_runs(runs, tables.settings),
         found.listed,
         found.findings(),
-        found.registry,
+        tables["capture_registry"],
         health.node_health(*tables.records()),
     )
 

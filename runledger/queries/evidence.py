@@ -1,9 +1,9 @@
-"""What is in the staged files and the stored archives. Nothing here writes."""
+"""What is in the staged files and the stored archives. No stored table is changed."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from runledger.operators import archives, artifacts, capture, causes, lineage, staged
+from runledger.operators import archives, artifacts, capture, causes, fact_audit, lineage, staged
 from runledger.queries.discovery import discovery_of
 from runledger.schemas import ATTEMPT_KEY, REGISTRY_COLUMNS
 from runledger.session import materialize
@@ -42,7 +42,7 @@ def archive_scan(spark: SparkSession, data_dir: str) -> DataFrame:
 def validate_artifact_headers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Check that each staged pair is well-formed, supported and from one invocation."""
     tables = Snapshot(spark, data_dir)
-    headers = artifacts.with_headers(_whole_pairs(tables), tables.settings)
+    headers = artifacts.header_errors(_whole_pairs(tables), tables.settings)
     return headers.selectExpr(*ATTEMPT_KEY, "header_error AS error_code")
 
 
@@ -86,6 +86,13 @@ def hash_collisions(spark: SparkSession, data_dir: str) -> DataFrame:
     return capture.hash_collisions(packed, registered)
 
 
+def fact_integrity_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Prove that the stored facts still say what their verified raw archives say."""
+    tables = Snapshot(spark, data_dir)
+    builds = fact_audit.archived_builds(tables["evidence_archives"], tables.settings)
+    return fact_audit.fact_integrity(builds, tables["invocations"], tables["node_results"])
+
+
 def node_ancestors(spark: SparkSession, data_dir: str) -> DataFrame:
     """List all that each node of a job's current graph depends on."""
     return lineage.node_ancestors(_parsed(spark, data_dir, parents=True))

@@ -1,6 +1,5 @@
 """The health views, the reports on top of them and the audits of the ledger."""
 
-import uuid
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -8,9 +7,10 @@ from pyspark.sql import functions as F
 
 from runledger.operators import audits, health, reconcile, reports, staged, timelines
 from runledger.plans import views
-from runledger.schemas import ATTEMPT_KEY, INVOCATION_KEY, TASK_KEY
+from runledger.schemas import ATTEMPT_KEY, INVOCATION_KEY, RECORD_TABLES, TASK_KEY
 from runledger.session import scratch_folder
 from runledger.sources.snapshot import Snapshot
+from runledger.sources.tables import Namespace, parquet_source
 
 
 def run_health(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -66,12 +66,12 @@ def publish_health_views(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rehearse publishing without and then with the timelines, and count the rows of each view."""
     tables = Snapshot(spark, data_dir)
     nowhere = Snapshot(spark, scratch_folder(spark, "no-timelines"))
-    rows = []
+    records, rows = [parquet_source(spark, tables.path(name)) for name in RECORD_TABLES], []
     for readable, origin in ((False, nowhere), (True, tables)):
-        prefix = f"health_{uuid.uuid4().hex}_"
+        namespace = Namespace(spark, scratch_folder(spark, "views"))
         source = views.Timelines(origin, tables.settings)
-        for name, warning in views.publish_health_views(*tables.records(), source, prefix).items():
-            view = spark.range(0) if warning else spark.table(prefix + name)
+        for name, warning in views.publish_health_views(namespace, records, source).items():
+            view = spark.range(0) if warning else spark.table(f"{namespace.name}.{name}")
             rows.append(
                 view.agg(
                     F.lit(readable).alias("timelines_readable"),

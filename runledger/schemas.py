@@ -69,6 +69,8 @@ SWEEP_SUMMARIES = """workspace_id bigint, job_id bigint, discovered bigint, disc
     cleaned bigint, failed bigint, deferred bigint, error_codes string, succeeded boolean,
     swept_at timestamp"""
 
+JOB_FINDINGS = "workspace_id bigint, job_id bigint, error_code string"
+
 JOB_TIMELINE = """workspace_id string, job_id string, run_id string, period_start_time timestamp,
     period_end_time timestamp, result_state string, termination_code string, trigger_type string,
     run_type string"""
@@ -104,4 +106,5 @@ TABLES = {
     "task_timeline": TASK_TIMELINE,
     "review_keys": REVIEW_KEYS,
 }
+RECORD_TABLES = "capture_registry", "invocations", "node_results"
 REGISTRY_COLUMNS = column_names(CAPTURE_REGISTRY)

@@ -31,6 +31,8 @@ PREFERRED_CONF = {
     "spark.sql.parquet.columnarReaderBatchSize": "256",
     # A sweep has more stages than the default cache holds, and would compile them all every time.
     "spark.sql.codegen.cache.maxEntries": "2000",
+    # A session would otherwise keep a table's file list, and miss what other sessions add.
+    "spark.sql.filesourceTableRelationCacheSize": "0",
 }
 
 _intermediates: ContextVar[list[str]] = ContextVar("intermediates")
@@ -70,7 +72,7 @@ def materialize(frame: DataFrame, label: str = "step") -> DataFrame:
     """
     spark = frame.sparkSession
     folder = scratch_folder(spark, label)
-    frame.write.parquet(folder)
+    frame.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", False).parquet(folder)
     _intermediates.get([]).append(folder)
     return spark.read.schema(frame.schema).parquet(folder)
 
@@ -107,6 +109,12 @@ def locate(spark: SparkSession, location: str) -> tuple[JavaObject, JavaObject]:
     return path.getFileSystem(spark._jsc.hadoopConfiguration()), path
 
 
+def qualified(spark: SparkSession, location: str) -> str:
+    """A location with its scheme, so that it means the same to every session."""
+    file_system, path = locate(spark, location)
+    return file_system.makeQualified(path).toString()
+
+
 def together[T](spark: SparkSession, *actions: Callable[[], T]) -> list[T]:
     """Submit independent Spark actions side by side; all end before any failure is raised."""
     with ThreadPoolExecutor(max(len(actions), 1)) as pool:

@@ -28,6 +28,7 @@ class Limits:
     archive_members: int = 4_000
     cleanup_depth: int = 16
     cleanup_entries: int = 10_000
+    folder_entries: int = 10_000
 
 
 @dataclass(frozen=True)

@@ -1,5 +1,8 @@
 """The write-once, content-addressed store of evidence archives."""
 
+import uuid
+from datetime import datetime
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -7,28 +10,70 @@ from runledger.errors import LedgerError
 from runledger.functions import paths
 from runledger.functions.rules import first_match
 from runledger.operators.merge import key_filter
-from runledger.schemas import ATTEMPT_KEY
-from runledger.session import materialize, together
+from runledger.schemas import ATTEMPT_KEY, EVIDENCE_ARCHIVES
+from runledger.session import materialize_measured
 from runledger.settings import Settings
-from runledger.sources.tables import Table
+from runledger.sources.layout import Layout
+from runledger.sources.tables import Namespace, Table
 
 
-def read_archives(store: Table, wanted: DataFrame, ranges: set[int] | None = None) -> DataFrame:
-    """The stored objects at the ``path`` of some materialized rows, and perhaps a few others.
+class ArchiveStore(Table):
+    """Objects by ``path``, partitioned by the start of the digest in it. None is ever changed.
 
-    Only the rows' ranges are searched, by the path column alone. Content is then read from just
-    the files that hold a wanted object.
+    Each carries the ``write_id`` of its write, by which Parquet's statistics skip all other files.
     """
-    stored = store.read(store.ranges_of(wanted) if ranges is None else ranges, with_file=True)
-    narrow = key_filter(wanted, ["path"])
-    holding = narrow(stored.drop("content")).join(wanted, "path", "left_semi")
-    files = [row.file for row in holding.select("file").distinct().collect()]
-    return narrow(stored.where(F.col("file").isin(files))).drop("file")
 
+    def __init__(self, namespace: Namespace, layout: Layout) -> None:
+        schema = f"{EVIDENCE_ARCHIVES}, write_id string"
+        super().__init__(namespace, "evidence_archives", schema, layout.by_digest("path"))
+
+    def read(self) -> DataFrame:
+        """Every object's ``path``, ``modified_at`` and ``content``."""
+        return super().read().drop("write_id")
+
+    def get(self, wanted: DataFrame) -> DataFrame:
+        """The objects at the ``path`` of some materialized rows, and perhaps a few others.
+
+        Spark prunes the partitions dynamically, twice: it searches the paths of those that a wanted
+        object belongs in, and then reads content only from those that do hold one.
+        """
+        return self._at(self._listed(wanted))
+
+    def put(self, objects: DataFrame, now: datetime) -> DataFrame:
+        """Store the ``content`` of materialized rows at their distinct ``path``, if that is free.
+
+        Returns each path with the ``stored_sha256`` of the bytes read back from there, and whether
+        the object ``is_new``.
+        """
+        digest = F.sha2("content", 256).alias("stored_sha256")
+        taken = self._listed(objects)
+        write_id = F.lit(uuid.uuid4().hex)
+        fresh = objects.join(taken, "path", "left_anti")
+        self.append(fresh.withColumns({"modified_at": F.lit(now), "write_id": write_id}))
+        written = self._beside(objects).where(F.col("write_id") == write_id)
+        written = written.select("path", digest, F.lit(True).alias("is_new"))
+        earlier = self._at(taken).select("path", digest).join(taken, "path", "left_semi")
+        return written.union(earlier.withColumn("is_new", F.lit(False)))
+
+    def _listed(self, wanted: DataFrame) -> DataFrame:
+        listed = self._beside(wanted).select("path").join(wanted, "path", "left_semi")
+        listed, seen = materialize_measured(listed, "stored-addresses", rows=F.count("*"))
+        # Knowing that there are none, Spark drops the scan of their content from its plan.
+        return listed if seen["rows"] else listed.limit(0)
 
-def store_archives(
-    store: Table, offers: DataFrame, settings: Settings, ranges: set[int] | None = None
-) -> DataFrame:
+    def _at(self, listed: DataFrame) -> DataFrame:
+        holding = self._beside(listed).drop("write_id", self.partitioning.column)
+        return key_filter(listed, ["path"])(holding)
+
+    def _beside(self, rows: DataFrame) -> DataFrame:
+        """The partitions that the ``path`` of some rows belong in. Their number is bounded."""
+        column, prefix = self.partitioning
+        # Spark prunes only by a side of a join that has a filter.
+        prefixes = rows.selectExpr(f"{prefix} AS {column}").distinct().where(f"{column} > ''")
+        return self.stored().join(F.broadcast(prefixes), column, "left_semi")
+
+
+def store_archives(store: ArchiveStore, offers: DataFrame, settings: Settings) -> DataFrame:
     """Store the archives whose address is free, and return a receipt for every offer.
 
     ``offers`` has one row per attempt: its key, ``zone``, ``archive_sha256`` and ``archive``. It is
@@ -37,27 +82,13 @@ def store_archives(
     there have the address's digest.
     """
     zone, digest = F.col("zone"), F.col("archive_sha256")
-    address = paths.archive_address(settings.evidence_root, zone, digest)
-    offers = offers.select(*ATTEMPT_KEY, zone, digest, "archive", address.alias("path"))
-    ranges = store.ranges_of(offers) if ranges is None else ranges
-    stored_digest = F.sha2("content", 256).alias("stored_sha256")
-    fault, taken = together(
-        store.spark,
-        lambda: offers.agg(F.min(paths.attempt_key_check(zone, digest))).first()[0],
-        lambda: materialize(read_archives(store, offers, ranges).select("path", stored_digest)),
-    )
-    if fault:
+    if fault := offers.agg(F.min(paths.attempt_key_check(zone, digest))).first()[0]:
         raise LedgerError(fault)
-
-    fresh = offers.join(taken, "path", "left_anti")
-    written = store.append(
-        fresh.withColumns({"modified_at": F.lit(settings.now), "content": F.col("archive")}), ranges
-    )
-    read_back = written.select("path", stored_digest, F.lit(True).alias("is_new"))
-    read_back = read_back.union(taken.withColumn("is_new", F.lit(False)))
+    address = paths.archive_address(settings.evidence_root, zone, digest).alias("path")
+    offers = offers.select(*ATTEMPT_KEY, zone, digest, F.col("archive").alias("content"), address)
     verified = digest.eqNullSafe(F.col("stored_sha256"))
     action = first_match(("is_new", "WRITTEN"), (verified, "UNCHANGED"), default="COLLISION")
-    return offers.join(read_back, "path", "left").select(
+    return offers.join(store.put(offers, settings.now), "path", "left").select(
         *ATTEMPT_KEY,
         "zone",
         F.col("path").alias("archive_path"),

@@ -1,59 +1,84 @@
 """The collector's durable state: the registry, two fact tables and the archive store."""
 
+from collections.abc import Iterable
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
 from runledger import schemas
-from runledger.functions.paths import address_range, run_range
-from runledger.session import configure, scratch_folder
+from runledger.schemas import ATTEMPT_KEY, INVOCATION_KEY, NODE_KEY, RECORD_TABLES
+from runledger.session import configure, scratch_folder, together
+from runledger.sources.archive_store import ArchiveStore
+from runledger.sources.layout import Layout
 from runledger.sources.snapshot import Snapshot
 from runledger.sources.staging import ListedStaging
-from runledger.sources.tables import KeyedTable, Table
+from runledger.sources.tables import KeyedTable, Namespace, Table
+
+EVIDENCE_TABLES = (*RECORD_TABLES, "evidence_archives")
 
 
 class Ledger:
-    """The tables under one folder. They start empty, or as a lazy copy of a snapshot's tables.
+    """Catalog tables in one namespace and under one folder, which are created where absent.
 
-    Beside the evidence it keeps the ``summaries`` of all sweeps, and the ``arrived_runs`` that a
-    streaming collector has been told of.
+    The registry and the facts are bucketed alike by the attempt key, so they are counted and joined
+    in place. ``layout`` counts only for a new ledger. Beside the evidence it keeps the
+    ``summaries`` of all sweeps.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, origin: Snapshot | None = None) -> None:
+    def __init__(
+        self,
+        spark: SparkSession,
+        folder: str,
+        namespace: str | None = None,
+        layout: Layout = Layout(),
+    ) -> None:
         self.spark, self.folder = configure(spark), folder
-
-        def layout(name: str, range_of: str = run_range("job_run_id")) -> dict:
-            return {
-                "folder": f"{folder}/{name}",
-                "schema": schemas.TABLES[name],
-                "origin": origin.path(name) if origin else None,
-                "range_of": range_of,
-            }
-
-        self.registry = KeyedTable(spark, keys=schemas.ATTEMPT_KEY, **layout("capture_registry"))
-        self.invocations = KeyedTable(spark, keys=schemas.INVOCATION_KEY, **layout("invocations"))
-        self.nodes = KeyedTable(
-            spark, keys=schemas.NODE_KEY, batch_keys=schemas.ATTEMPT_KEY, **layout("node_results")
-        )
-        self.archives = Table(spark, **layout("evidence_archives", address_range("path")))
-        self.summaries = Table(spark, f"{folder}/sweep_summaries", schemas.SWEEP_SUMMARIES)
-        self.arrived_runs = Table(
-            spark, f"{folder}/arrived_runs", schemas.JOB_RUNS, range_of=run_range("run_id")
+        self.namespace = Namespace(spark, folder, namespace)
+        self.layout = layout.settled_in(self.namespace)
+        by_sweep = self.layout.by_period("swept_at")
+        self.registry, self.invocations, self.nodes, self.archives, self.summaries = together(
+            spark,
+            partial(self.keyed_table, "capture_registry", ATTEMPT_KEY, "captured_at"),
+            partial(self.keyed_table, "invocations", INVOCATION_KEY, "ingested_at"),
+            partial(self.keyed_table, "node_results", NODE_KEY, "ingested_at"),
+            partial(ArchiveStore, self.namespace, self.layout),
+            partial(Table, self.namespace, "sweep_summaries", schemas.SWEEP_SUMMARIES, by_sweep),
         )
+        evidence = self.registry, self.invocations, self.nodes, self.archives
+        self._evidence = dict(zip(EVIDENCE_TABLES, evidence, strict=True))
 
     @classmethod
-    def copy_of(cls, snapshot: Snapshot) -> "Ledger":
-        """A ledger in scratch space that starts with a snapshot's content."""
-        return cls(snapshot.spark, scratch_folder(snapshot.spark, "ledger"), snapshot)
+    def copy_of(cls, snapshot: Snapshot, names: Iterable[str] = EVIDENCE_TABLES) -> "Ledger":
+        """A ledger in scratch space that starts with some of a snapshot's tables."""
+        layout = Layout.for_size(snapshot.size(*RECORD_TABLES))
+        ledger = cls(snapshot.spark, scratch_folder(snapshot.spark, "ledger"), layout=layout)
+        ledger.load(snapshot, names)
+        return ledger
+
+    def load(self, snapshot: Snapshot, names: Iterable[str] = EVIDENCE_TABLES) -> None:
+        """Fill the tables that are still empty from a snapshot, each all at once or not at all."""
+
+        def fill(name: str) -> None:
+            if not self[name].inputFiles():
+                self._evidence[name].replace(snapshot[name])
+
+        together(self.spark, *(partial(fill, name) for name in names))
+
+    def __getitem__(self, name: str) -> DataFrame:
+        return self._evidence[name].read()
 
-    def ensure_tables(self) -> None:
-        """Create the registry and the fact tables where they are absent."""
-        for table in (self.registry, self.invocations, self.nodes):
-            table.create_if_absent()
+    def records(self) -> tuple[DataFrame, DataFrame, DataFrame]:
+        """The registry and the two fact tables."""
+        return self.registry.read(), self.invocations.read(), self.nodes.read()
 
-    def records(self, ranges: set[int] | None = None) -> tuple[DataFrame, DataFrame, DataFrame]:
-        """The registry and the two fact tables as of now; ``ranges`` narrows only the facts."""
-        return self.registry.read(), self.invocations.read(ranges), self.nodes.read(ranges)
+    def keyed_table(
+        self, name: str, keys: list[str], moment: str, schema: str | None = None
+    ) -> KeyedTable:
+        """A table of records of attempts, partitioned by the ``moment`` they were first stored."""
+        placement = self.layout.by_period(moment), self.layout.buckets_by(ATTEMPT_KEY)
+        return KeyedTable(self.namespace, name, schema or schemas.TABLES[name], keys, *placement)
 
     def own_staging(self, listing: DataFrame) -> ListedStaging:
         """This ledger's own copy of a staging listing."""
-        removed = Table(self.spark, f"{self.folder}/removed_staging", schemas.STAGED_ENTRIES)
+        removed = Table(self.namespace, "removed_staging", schemas.STAGED_ENTRIES)
         return ListedStaging(listing, removed)

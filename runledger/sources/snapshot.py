@@ -6,7 +6,7 @@ from datetime import UTC, datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from runledger import schemas
-from runledger.session import configure
+from runledger.session import configure, locate
 from runledger.settings import Settings
 
 DEFAULT_SNAPSHOT_TIME = datetime(2026, 3, 1, tzinfo=UTC)
@@ -36,6 +36,11 @@ class Snapshot(Mapping[str, DataFrame]):
         """Where a table lies."""
         return f"{self.folder}/{name}.parquet"
 
+    def size(self, *names: str) -> int:
+        """The bytes that some tables take up."""
+        places = (locate(self.spark, self.path(name)) for name in names)
+        return sum(storage.getContentSummary(path).getLength() for storage, path in places)
+
     def __getitem__(self, name: str) -> DataFrame:
         return read_table(self.spark, name, self.path(name))
 

@@ -1,15 +1,12 @@
 """Staging areas, where builds leave their files: a listing table or a real folder tree."""
 
-import os
-import stat
-from collections.abc import Callable, Iterable, Iterator, Mapping
+from collections.abc import Callable, Iterator, Mapping
 from contextlib import closing, suppress
-from functools import reduce
+from functools import partial, reduce
 from itertools import batched
 from typing import NamedTuple, Protocol
 
 import pyarrow as pa
-from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,10 +14,17 @@ from runledger import schemas
 from runledger.errors import LedgerError
 from runledger.functions import paths
 from runledger.functions.rules import first_match
-from runledger.operators.staged import entries_of
+from runledger.operators.staged import READ_ERROR, entries_of
 from runledger.schemas import ATTEMPT_KEY, JOB_KEY, RUN_KEY
-from runledger.session import locate, materialize, scratch_folder, ship_with_tasks
+from runledger.session import (
+    locate,
+    materialize,
+    materialize_measured,
+    scratch_folder,
+    ship_with_tasks,
+)
 from runledger.settings import MIB, Settings
+from runledger.sources.storage import Connector, Entry, Tree, tree_opener
 from runledger.sources.tables import Table
 
 ENTRY = pa.schema(
@@ -31,11 +35,10 @@ ENTRY = pa.schema(
         "modified_at": pa.timestamp("us", "UTC"),
     }
 )
-ENTRY_TYPES = {stat.S_IFREG: "file", stat.S_IFDIR: "directory", stat.S_IFLNK: "symlink"}
+FILE = ENTRY.append(pa.field("content", pa.binary()))
 BUILD_FILES = f"/{paths.MANIFEST_FILE}", f"/{paths.RESULTS_FILE}"
 BATCH_BYTES = 32 * MIB
 BATCH_ENTRIES = 10_000
-READ_ERROR = "STAGING_DIRECTORY_READ_ERROR"
 
 ship_with_tasks(__name__)
 
@@ -96,15 +99,24 @@ class ListedStaging:
 
 
 class FolderStaging:
-    """A folder tree that every executor has mounted. It is read and never changed.
+    """A folder tree at a path that every executor has mounted, or at a URI; see ``tree_opener``.
 
-    Its owner deletes the folders on the cleanup worklist, and the next sweep records them as gone.
+    Executors list it and read its files, so no entry passes through the coordinating process. It
+    is never changed: its owner deletes the folders on the cleanup worklist, and the next sweep
+    records them as gone.
     """
 
     removable = False
 
-    def __init__(self, spark: SparkSession, root: str) -> None:
-        self.spark, self.root = spark, root
+    def __init__(self, spark: SparkSession, root: str, connect: Connector | None = None) -> None:
+        self.spark, self.root, self._open = spark, root, tree_opener(spark, root, connect)
+
+    def listing(self) -> DataFrame:
+        """Every file, link and empty folder of the tree, without content, as in a listing table."""
+        entries = self._top()
+        for _ in ATTEMPT_KEY:
+            entries = self._spread(self._descend(entries, 1))
+        return self._to_the_bottom(entries)
 
     def survey(self, runs: DataFrame) -> Survey:
         """Walk down to the folders of these runs and no others, without following links.
@@ -116,11 +128,10 @@ class FolderStaging:
         """
         folders = [f"/{name}=%d" for name in RUN_KEY]
         ways = [F.format_string("".join(folders[:n]), *RUN_KEY[:n]).alias("way") for n in (1, 2, 3)]
-        below_root = F.substr("path", F.lit(len(self.root) + 1))
-        way = F.regexp_replace(below_root, "=0+(?=[0-9])", "=")
+        runs = materialize(runs.select(*RUN_KEY).distinct(), "surveyed-runs")
+        way = F.regexp_replace(F.substr("path", F.lit(len(self.root) + 1)), "=0+(?=[0-9])", "=")
 
-        root = self.spark.range(1, numPartitions=1).select(F.lit(self.root).alias("path"))
-        entries = _as_folders(root)
+        entries = root = self._top()
         is_leaf = F.col("entry_type") != "directory"
         for wanted in ways:
             # Leaves cost nothing further and may be faults, so all pass, under the empty way.
@@ -128,9 +139,7 @@ class FolderStaging:
             entries = self._descend(entries, 1)
             level = entries.withColumn("way", F.when(is_leaf, "").otherwise(way))
             entries = self._spread(level.join(known, "way", "left_semi").drop("way"))
-        entries = materialize(self._descend(entries, None), "listing")
-        if not entries.where((below_root == "") & is_leaf).isEmpty():
-            raise LedgerError(READ_ERROR)
+        entries = self._to_the_bottom(entries)
 
         above_attempts = reduce(
             lambda rest, name: f"(/{name}=[0-9]+{rest})?", ATTEMPT_KEY[-2::-1], ""
@@ -145,92 +154,45 @@ class FolderStaging:
         return Survey(entries, passing.join(obstacles, "way").drop("way").distinct())
 
     def files(self, items: DataFrame, settings: Settings) -> DataFrame:
-        """Look into the items' folders afresh, down to the level of the two build files."""
+        """Look into the items' folders afresh, and read the two build files where they are."""
         folders = _as_folders(items.selectExpr("staging_path AS path").dropna())
-        entries = self._descend(self._spread(folders), 2)
-        return self._with_content(entries, settings.limits.archive_bytes)
+        read = partial(_read_attempts, self._open, settings.limits.archive_bytes)
+        return self._spread(folders).mapInArrow(read, schemas.STAGED_FILES)
 
     def remove(self, entries: DataFrame) -> None:
         """Leave the tree alone."""
 
+    def _top(self) -> DataFrame:
+        one_row = self.spark.range(1, numPartitions=1)
+        return _as_folders(one_row.select(F.lit(self.root).alias("path")))
+
     def _spread(self, entries: DataFrame) -> DataFrame:
         return entries.repartition(self.spark.sparkContext.defaultParallelism, "path")
 
     def _descend(self, entries: DataFrame, levels: int | None) -> DataFrame:
         """Replace each folder by what it holds, ``levels`` deep or to the bottom."""
+        return entries.mapInArrow(partial(_walk, self._open, levels), schemas.STAGED_ENTRIES)
 
-        def walk(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            tops = (entry for batch in batches for entry in batch.to_pylist())
-            return _leaf_batches(tops, levels, _children)
-
-        return entries.mapInArrow(walk, schemas.STAGED_ENTRIES)
-
-    def _with_content(self, entries: DataFrame, limit: int) -> DataFrame:
-        return _with_content(entries, limit)
-
-
-class StoredStaging(FolderStaging):
-    """A folder tree on any storage that Spark can reach, named by a URI.
-
-    Tasks in Python cannot use Hadoop's file systems, so the wanted folders are listed by the
-    coordinating process, a batch at a time. The files themselves are read by the executors.
-    """
-
-    def _spread(self, entries: DataFrame) -> DataFrame:
+    def _to_the_bottom(self, entries: DataFrame) -> DataFrame:
+        is_closed_root = (F.col("path") == self.root) & (F.col("entry_type") != "directory")
+        entries, seen = materialize_measured(
+            self._descend(entries, None), "listing", closed=F.count_if(is_closed_root)
+        )
+        if seen["closed"]:
+            raise LedgerError(READ_ERROR)
         return entries
 
-    def _descend(self, entries: DataFrame, levels: int | None) -> DataFrame:
-        stamped = entries.withColumn("modified_at", F.unix_micros("modified_at"))
-        tops = (row.asDict() for row in stamped.toLocalIterator())
-        parts = (
-            materialize(self.spark.createDataFrame(pa.Table.from_batches([batch])), "entries")
-            for batch in _leaf_batches(tops, levels, self._children)
-        )
-        return reduce(DataFrame.union, parts, self.spark.createDataFrame(ENTRY.empty_table()))
-
-    def _children(self, folder: str) -> Iterator[dict]:
-        storage, path = locate(self.spark, folder)
-        try:
-            statuses = storage.listStatus(path)
-        except Py4JJavaError as error:
-            missing = error.java_exception.getClass().getSimpleName() == "FileNotFoundException"
-            raise (FileNotFoundError if missing else OSError)(folder) from None
-        for status in statuses:
-            kind = "symlink" if status.isSymlink() else "file" if status.isFile() else "directory"
-            yield {
-                "path": f"{folder}/{status.getPath().getName()}",
-                "entry_type": kind,
-                "length": status.getLen(),
-                "modified_at": status.getModificationTime() * 1000,
-            }
-
-    def _with_content(self, entries: DataFrame, limit: int) -> DataFrame:
-        is_named = F.col("path").endswith(BUILD_FILES[0]) | F.col("path").endswith(BUILD_FILES[1])
-        is_wanted = is_named & F.expr(f"entry_type = 'file' AND length <= {limit}")
-        reader = self.spark.read.format("binaryFile")
-        reader = reader.options(ignoreMissingFiles=True, ignoreCorruptFiles=True)
-        # Spark reports paths in full, so files are matched by their key and name.
-        name = F.substring_index("path", "/", -len(ATTEMPT_KEY) - 2).alias("name")
-        # The reader passes over empty files.
-        nothing = F.when(is_wanted & (F.col("length") == 0), F.lit(b"")).alias("content")
-        parts = [entries.select(name, "*", nothing)]
-        wanted = entries.where(is_wanted).select("path").toLocalIterator()
-        for batch in batched(wanted, BATCH_ENTRIES):
-            parts.append(reader.load([row.path for row in batch]).select(name, "content"))
-        both = reduce(lambda rows, more: rows.unionByName(more, allowMissingColumns=True), parts)
-        values = (F.first(column, True).alias(column) for column in both.columns[1:])
-        return both.groupBy("name").agg(*values).drop("name")
-
-
-class ScratchStaging(StoredStaging):
+
+class ScratchStaging(FolderStaging):
     """A new folder tree for the builds of this run. It deletes only folders that it made."""
 
     removable = True
 
     def __init__(self, spark: SparkSession) -> None:
-        super().__init__(spark, scratch_folder(spark, "staging"))
-        storage, path = locate(spark, self.root)
+        root = scratch_folder(spark, "staging")
+        storage, path = locate(spark, root)
         storage.mkdirs(path)
+        super().__init__(spark, root)
         self._made: set[str] = set()
 
     def stage(self, attempt: tuple[int, ...], files: Mapping[str, str]) -> None:
@@ -246,11 +208,6 @@ class ScratchStaging(StoredStaging):
             self._made.remove(folder)
 
 
-def staging_at(spark: SparkSession, root: str) -> FolderStaging:
-    """The tree at a mounted path or at a URI."""
-    return (FolderStaging if root.startswith("/") else StoredStaging)(spark, root)
-
-
 def stage_files(
     spark: SparkSession, root: str, attempt: tuple[int, ...], files: Mapping[str, str]
 ) -> str:
@@ -272,71 +229,32 @@ def _as_folders(rows: DataFrame) -> DataFrame:
     )
 
 
-def _with_content(entries: DataFrame, limit: int) -> DataFrame:
-    """Add the ``content`` of the two build files, read a few megabytes at a time."""
-    schema = ENTRY.append(pa.field("content", pa.binary()))
+def _walk(
+    open_tree: Callable[[], Tree], levels: int | None, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    for entries in batched(_leaves(open_tree(), levels, batches), BATCH_ENTRIES):
+        yield pa.record_batch(list(zip(*entries)), schema=ENTRY)
 
-    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            rows, size = [], 0
-            for entry in batch.to_pylist():
-                is_wanted = entry["entry_type"] == "file" and entry["path"].endswith(BUILD_FILES)
-                if is_wanted and entry["length"] <= limit:
-                    entry["content"] = _read(entry["path"], limit)
-                    size += entry["length"]
-                rows.append(entry)
-                if size > BATCH_BYTES:
-                    yield pa.RecordBatch.from_pylist(rows, schema)
-                    rows, size = [], 0
-            yield pa.RecordBatch.from_pylist(rows, schema)
-
-    return entries.mapInArrow(read, schemas.STAGED_FILES)
-
-
-def _leaf_batches(
-    tops: Iterable[dict], levels: int | None, list_folder: Callable[[str], Iterator[dict]]
+
+def _read_attempts(
+    open_tree: Callable[[], Tree], limit: int, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
-    leaves = (leaf for top in tops for leaf in _leaves(top, levels, list_folder))
-    return (
-        pa.RecordBatch.from_pylist(list(some), ENTRY) for some in batched(leaves, BATCH_ENTRIES)
-    )
+    """The entries of attempt folders with the build files' ``content``, a little at a time."""
+    tree, rows, size = open_tree(), [], 0
+    for entry in _leaves(tree, 2, batches):
+        content, is_wanted = None, entry.entry_type == "file" and entry.path.endswith(BUILD_FILES)
+        if is_wanted and entry.length <= limit:
+            with suppress(OSError):
+                content = tree.read(entry.path, limit)
+                size += len(content)
+        rows.append((*entry, content))
+        if size > BATCH_BYTES or len(rows) == BATCH_ENTRIES:
+            yield pa.record_batch(list(zip(*rows)), schema=FILE)
+            rows, size = [], 0
+    if rows:
+        yield pa.record_batch(list(zip(*rows)), schema=FILE)
 
 
-def _leaves(
-    top: dict, levels: int | None, list_folder: Callable[[str], Iterator[dict]]
-) -> Iterator[dict]:
-    pending = [(top, 0)]
-    while pending:
-        entry, depth = pending.pop()
-        children = []
-        if entry["entry_type"] == "directory" and depth != levels:
-            try:
-                children = list(list_folder(entry["path"]))
-            except OSError as error:
-                has_vanished = isinstance(error, FileNotFoundError) and entry["modified_at"]
-                if has_vanished:
-                    continue
-                entry = entry | {"entry_type": "unreadable"}
-        if not children:
-            yield entry
-        pending.extend((child, depth + 1) for child in children)
-
-
-def _children(folder: str) -> Iterator[dict]:
-    with os.scandir(folder) as children:
-        for child in children:
-            with suppress(FileNotFoundError):
-                status = child.stat(follow_symlinks=False)
-                yield {
-                    "path": os.fsencode(child.path).decode(errors="backslashreplace"),
-                    "entry_type": ENTRY_TYPES.get(stat.S_IFMT(status.st_mode), "other"),
-                    "length": status.st_size,
-                    "modified_at": status.st_mtime_ns // 1000,
-                }
-
-
-def _read(path: str, limit: int) -> bytes | None:
-    """At most one byte more than the limit, which is enough to notice that a file has grown."""
-    with suppress(OSError), open(os.open(path, os.O_RDONLY | os.O_NOFOLLOW), "rb") as file:
-        return file.read(min(os.fstat(file.fileno()).st_size, limit) + 1)
-    return None
+def _leaves(tree: Tree, levels: int | None, batches: Iterator[pa.RecordBatch]) -> Iterator[Entry]:
+    tops = (Entry(**row) for batch in batches for row in batch.to_pylist())
+    return (leaf for top in tops for leaf in tree.leaves(top, levels))

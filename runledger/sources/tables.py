@@ -1,297 +1,239 @@
-"""Atomic tables on plain, partitioned Parquet, which has neither transactions nor MERGE.
+"""Partitioned, bucketed Parquet tables of Spark's catalog, which any session can query by name.
 
-Every write goes to a new numbered folder and counts only once Spark has marked it ``_SUCCESS``.
-Readers therefore see all of a write or none of it, and nothing is overwritten or deleted. A write
-named ``<number>-since-<serial>`` holds, for each range that it touches, all the rows of that range
-from that serial on, so a read is a plain scan of a few folders per range.
-Each table has one writer at a time.
+New rows are inserted. To change stored rows, their partitions are written anew beside the old ones
+and the catalog is pointed at them. Unlike an overwrite, that leaves no moment at which a partition
+is missing, and deletes nothing. Each table has one writer at a time.
 """
 
+import hashlib
 import re
+import time
 from collections.abc import Collection
 from typing import NamedTuple
+from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from runledger.errors import LedgerError
-from runledger.operators.merge import key_filter, key_findings, merged_rows
-from runledger.session import locate, materialize_measured
+from runledger.functions.statements import quoted
+from runledger.operators.merge import merged_rows, source_fault
+from runledger.session import locate, qualified
 
-# A write that would give a range more folders than this also folds its newest ones together.
-MAX_FOLDERS = 8
-PARTITIONING = "write_serial", "key_range"
 
+class Partitioning(NamedTuple):
+    """A text ``column`` that partitions a table, and the SQL for its ``value`` in a new row."""
 
-class Part(NamedTuple):
-    """A folder of one range's rows. A write's own rows get its number as their serial."""
+    column: str
+    value: str
 
-    serial: int
-    range: int
-    folder: str
 
+class Bucketing(NamedTuple):
+    """The number of ``buckets`` in each partition, and the ``columns`` that choose among them."""
 
-def parquet_source(spark: SparkSession, location: str) -> str:
-    """Parquet data as it is named after FROM in the SQL of any session."""
-    file_system, path = locate(spark, location)
-    return f"parquet.`{file_system.makeQualified(path).toString().replace('`', '``')}`"
+    buckets: int
+    columns: list[str]
 
 
-class Table:
-    """Rows that are replaced as a whole or appended to. An absent table reads as empty.
+class Namespace:
+    """A catalog namespace whose tables lie under one folder. By default it is named after that."""
 
-    ``origin`` names Parquet data that the table starts as a copy of; that data is only ever read.
-    ``range_of`` is a SQL expression with few values, by which the table is partitioned. A writer
-    that knows ``ranges`` which cover its rows can pass them and save a scan.
-    """
+    def __init__(self, spark: SparkSession, folder: str, name: str | None = None) -> None:
+        self.spark, self.folder = spark, qualified(spark, folder)
+        self.name = name or f"runledger_{hashlib.sha256(self.folder.encode()).hexdigest()[:16]}"
+        if not re.fullmatch(r"[A-Za-z_]\w*", self.name, re.ASCII):
+            raise LedgerError("STORAGE_IDENTIFIER_INVALID", "a namespace is a plain name")
+        spark.sql(f"CREATE NAMESPACE IF NOT EXISTS {self.name} LOCATION {quoted(self.folder)}")
+        known = spark.catalog.getDatabase(self.name).locationUri
+        if self.folder not in (qualified(spark, known), qualified(spark, unquote(known))):
+            raise LedgerError("STORAGE_IDENTIFIER_INVALID", "the namespace has another folder")
+
+
+class Table:
+    """A table of a namespace, created if the catalog lacks it."""
 
     def __init__(
         self,
-        spark: SparkSession,
-        folder: str,
+        namespace: Namespace,
+        name: str,
         schema: str | StructType,
-        origin: str | None = None,
-        range_of: str | None = None,
+        partitioning: Partitioning | None = None,
+        bucketing: Bucketing | None = None,
     ) -> None:
-        self.spark, self.folder, self.origin, self.range_of = spark, folder, origin, range_of
+        self.spark, self.partitioning, self.bucketing = namespace.spark, partitioning, bucketing
+        self.name, self.folder = f"{namespace.name}.{name}", f"{namespace.folder}/{name}"
         self.schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
-        self._range = f"coalesce(bigint({range_of or 0}), 0)"
+        if not self.spark.catalog.tableExists(self.name):
+            self._register()
 
-    def read(
-        self, ranges: Collection[int] | None = None, with_file: bool = False, since: int = 0
-    ) -> DataFrame:
-        """The table as of now; later writes do not change the result.
+    def read(self) -> DataFrame:
+        """The table's declared columns. Materialize what must not change with later writes."""
+        return self.stored().drop(*(self.partitioning or ())[:1])
 
-        ``ranges`` and the serial ``since`` narrow it to some of its folders.
-        """
-        parts, rewritten = self._live()
-        parts = [part for part in parts if ranges is None or part.range in ranges]
-        rows = self._load([part.folder for part in parts if part.serial >= since], with_file)
-        if since == 0 and (inherited := self._origin_filter(rewritten, ranges)):
-            return self._load([self.origin], with_file).where(inherited).union(rows)
-        return rows
-
-    def sql(self) -> str:
-        """The table as of now as a query, which other sessions can run."""
-        parts, rewritten = self._live()
-        casts = ", ".join(self._casts(self.schema.names))
-        nulls = ", ".join(f"NULL AS `{name}`" for name in self.schema.names)
-        sources = []
-        if inherited := self._origin_filter(rewritten, None):
-            sources.append(f"{parquet_source(self.spark, self.origin)} WHERE {inherited}")
-        if parts:
-            names = ",".join(part.folder.removeprefix(f"{self.folder}/") for part in parts)
-            sources.append(parquet_source(self.spark, f"{self.folder}/{{{names}}}"))
-        sources = sources or [f"(SELECT {nulls}) WHERE false"]
-        return " UNION ALL ".join(f"SELECT {casts} FROM {source}" for source in sources)
-
-    def ranges_of(self, rows: DataFrame) -> set[int]:
-        """The ranges that some rows fall into."""
-        if not self.range_of:
-            return {0}
-        return {row[0] for row in rows.selectExpr(self._range).distinct().collect()}
-
-    def pinned(self, rows: DataFrame, label: str) -> tuple[DataFrame, set[int]]:
-        """Materialize some rows, and learn ``ranges_of`` them from the same write."""
-        rows, seen = materialize_measured(rows, label, ranges=F.collect_set(F.expr(self._range)))
-        return rows, set(seen["ranges"] or ())
-
-    def create_if_absent(self) -> None:
-        """Write the table empty unless it exists."""
-        if not self.origin and not self._writes("_SUCCESS"):
-            self.replace(self.read())
-
-    def replace(self, rows: DataFrame) -> DataFrame:
-        """Make ``rows`` the table's content and return them as written."""
-        number = self._next_number()
-        self._write(self._typed(rows, number), f"{number:010d}-full")
-        return self.read()
-
-    def append(self, rows: DataFrame, ranges: Collection[int] | None = None) -> DataFrame:
-        """Add ``rows`` and return them as written."""
-        return self._commit(rows, self.ranges_of(rows) if ranges is None else ranges)
-
-    def compact(self) -> None:
-        """Rewrite the table as one folder per range, after which it no longer needs its origin."""
-        self.replace(self.read())
-
-    def live_folders(self) -> list[str]:
-        """The folders that a read of the whole table scans, besides the origin."""
-        return [part.folder for part in self._live()[0]]
+    def stored(self, partitions: Collection[str] | None = None) -> DataFrame:
+        """The rows with their partition column, of some partitions or of all."""
+        rows = self.spark.table(self.name)
+        if partitions is None:
+            return rows
+        return rows.where(F.col(self.partitioning.column).isin(list(partitions)))
+
+    def append(self, rows: DataFrame) -> None:
+        """Add rows. Columns that they lack are null."""
+        self._placed(rows).write.insertInto(self.name)
+        self.spark.catalog.refreshTable(self.name)
+
+    def replace(self, rows: DataFrame) -> None:
+        """Make rows the whole content of their partitions, or of a table without partitions."""
+        self._swap_in(self._placed(rows))
 
     def superseded(self) -> list[str]:
-        """The writes of which nothing is read any more, for the owner's retention job to delete."""
-        needed = {folder.rsplit("/", 2)[0] for folder in self.live_folders()}
-        writes = [f"{self.folder}/{name}" for name in self._writes("_SUCCESS")]
-        # These also record that the origin's rows, or all older rows, no longer count.
-        needed.update([write for write in writes if write.endswith("full")][-1:])
-        if self._live()[1]:
-            needed.update(write for write in writes if write.endswith("-since-0"))
-        return [write for write in writes[:-1] if write not in needed]
-
-    def _commit(
-        self,
-        rows: DataFrame,
-        ranges: Collection[int],
-        since: int | None = None,
-        replaced: DataFrame | None = None,
-    ) -> DataFrame:
-        """Write ``rows``, and rewrite their ranges from ``since`` on, less the ``replaced`` keys.
-
-        The two go to separate folders, so rows that change in every sweep stay in a small one.
+        """The folders that the catalog no longer points to, for the owner's retention job.
+
+        Ask only while no write is under way.
+        """
+        read = {unquote(file.rpartition("/")[0]) for file in self.stored().inputFiles()}
+        live = {qualified(self.spark, folder) for folder in read}
+        folders = self._glob(f"*/{self.partitioning.column}=*" if self.partitioning else "*")
+        return [folder for folder in folders if folder not in live]
+
+    def _placed(self, rows: DataFrame) -> DataFrame:
+        """Rows in the table's types with their partition, dealt out so as to make few files."""
+        given = {name: f"`{name}`" for name in rows.columns}
+        columns = [
+            f"CAST({given.get(f.name, 'NULL')} AS {f.dataType.simpleString()}) AS `{f.name}`"
+            for f in self.schema
+        ]
+        if not self.partitioning:
+            return rows.selectExpr(*columns)
+        column, value = self.partitioning
+        rows = rows.selectExpr(*columns, given.get(column, f"nvl({value}, 'none') AS {column}"))
+        if self.bucketing:
+            return rows.repartition(self.bucketing.buckets, *self.bucketing.columns)
+        return rows.hint("rebalance", column)
+
+    def _swap_in(self, placed: DataFrame) -> None:
+        """Write to a draft table, and hand all its folders to this one in a single step."""
+        stamp = f"{time.time_ns():020d}"
+        draft, folder = f"{self.name}_{stamp}", f"{self.folder}/rewritten-{stamp}"
+        self._declare(draft, folder)
+        try:
+            placed.write.insertInto(draft)
+            if self.partitioning:
+                self._take_partitions(draft)
+            else:
+                self.spark.sql(f"ALTER TABLE {self.name} SET LOCATION {quoted(folder)}")
+        finally:
+            self.spark.sql(f"DROP TABLE {draft}")
+            self.spark.catalog.refreshTable(self.name)
+
+    def _take_partitions(self, draft: str) -> None:
+        """SET LOCATION moves one partition at a time, but the catalog behind it takes many."""
+        names = self.spark.sql(f"SHOW PARTITIONS {draft}").collect()
+        self._add_partitions([f"{self.folder}/first/{row.partition}" for row in names])
+        state = self.spark._jsparkSession.sessionState()
+        source, target = map(state.sqlParser().parseTableIdentifier, (draft, self.name))
+        drafted = state.catalog().listPartitions(source, self.spark._jvm.scala.Option.empty())
+        state.catalog().alterPartitions(target, drafted)
+
+    def _register(self) -> None:
+        """Declare the table over its folder, as each application without a metastore has to.
+
+        A partition is given the newest folder that was written to the end.
         """
-        if not ranges:
-            return self._load([])
-        number = self._next_number()
-        parts = [part for part in self._live()[0] if part.range in ranges]
-        since = min(number if since is None else since, *self._crowded_since(parts), number)
-        written = self._typed(rows, number)
-        if since < number:
-            older = self.read(ranges, since=since)
-            if replaced is not None:
-                older = older.join(replaced, replaced.columns, "left_anti")
-            written = written.union(self._typed(older, number - 1))
-        self._write(written, f"{number:010d}-since-{since}")
-        return self._load([part.folder for part in self._live()[0] if part.serial == number])
-
-    def _crowded_since(self, parts: list[Part]) -> list[int]:
-        """Per full range, its oldest folder that is no larger than all newer ones together."""
-        serials = []
-        for key in {part.range for part in parts}:
-            own = [part for part in parts if part.range == key]
-            if len(own) >= MAX_FOLDERS:
-                located = (locate(self.spark, part.folder) for part in own)
-                sizes = [storage.getContentSummary(path).getLength() for storage, path in located]
-                small = (at for at, size in enumerate(sizes) if size <= sum(sizes[at + 1 :]))
-                serials.append(own[next(small, -2)].serial)
-        return serials
-
-    def _write(self, rows: DataFrame, name: str) -> None:
-        rows = rows.withColumn("key_range", F.expr(self._range))
-        rows = rows.hint("rebalance", *PARTITIONING) if self.range_of else rows
-        rows.write.partitionBy(*PARTITIONING).parquet(f"{self.folder}/{name}")
-
-    def _live(self) -> tuple[list[Part], set[int] | None]:
-        """The folders that count, oldest first, and the origin's rewritten ranges; None for all."""
-        found: dict[str, list[Part]] = {name: [] for name in self._writes("_SUCCESS")}
-        for path in self._paths("write_serial=*/key_range=*"):
-            name, serial, key = re.split(r"/\w+=", path)
-            found.get(name, []).append(Part(int(serial), int(key), f"{self.folder}/{path}"))
-
-        live, rewritten = [], set() if self.origin else None
-        for name, parts in found.items():
-            if name.endswith("full"):
-                live, rewritten = parts, None
-                continue
-            since, touched = int(name.rpartition("-")[2]), {part.range for part in parts}
-            live = [p for p in live if p.serial < since or p.range not in touched] + parts
-            if since == 0 and rewritten is not None:
-                rewritten |= touched
-        return sorted(live), rewritten
-
-    def _origin_filter(self, rewritten: set[int] | None, ranges: Collection[int] | None) -> str:
-        """The condition on the origin's rows that still count; empty if none do."""
-        if rewritten is None:
-            return ""
-        if ranges is None:
-            return " AND ".join(["true", *(f"{self._range} <> {key}" for key in sorted(rewritten))])
-        return " OR ".join(f"{self._range} = {key}" for key in sorted(set(ranges) - rewritten))
-
-    def _next_number(self) -> int:
-        return max((int(name[:10]) for name in self._writes()), default=0) + 2
-
-    def _writes(self, holding: str = "") -> list[str]:
-        """The names of the writes in order, or only of those that hold an entry of a given name."""
-        return [path.partition("/")[0] for path in self._paths(holding)]
-
-    def _paths(self, pattern: str) -> list[str]:
-        """What matches a pattern inside the writes, relative to the table."""
-        file_system, glob = locate(self.spark, f"{self.folder}/*/{pattern}")
-        jvm = self.spark._jvm
-        paths = getattr(
-            jvm, "org.apache.hadoop.fs.FileUtil"
-        ).stat2Paths(file_system.globStatus(glob))
-        inside = f"/{pattern}".rstrip("/").replace("*", r"-?\d+")
-        # As one text, because each call into the JVM is a round trip.
-        listed = getattr(jvm, "org.apache.commons.lang3.ArrayUtils").toString(paths)
-        return sorted(re.findall(rf"/(\d{{10}}-(?:full|since-\d+){inside})[,}}]", listed))
-
-    def _load(self, folders: list[str], with_file: bool = False) -> DataFrame:
+        finished = [marker.rpartition("/")[0] for marker in self._glob("rewritten-*/_SUCCESS")]
+        writes = {f"{self.folder}/first", *finished}
+        self._declare(self.name, min(writes) if self.partitioning else max(writes))
+        if self.partitioning:
+            found = (path.rpartition("/") for path in self._glob(f"*/{self.partitioning.column}=*"))
+            newest = {name: f"{write}/{name}" for write, _, name in found if write in writes}
+            self._add_partitions(newest.values())
+
+    def _declare(self, name: str, folder: str) -> None:
+        columns = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in self.schema)
+        clauses = [f"LOCATION {quoted(folder)}"]
+        if self.partitioning:
+            clauses.append(f"PARTITIONED BY ({self.partitioning.column} string)")
+        if self.bucketing:
+            count, keys = self.bucketing.buckets, ", ".join(self.bucketing.columns)
+            clauses.append(f"CLUSTERED BY ({keys}) SORTED BY ({keys}) INTO {count} BUCKETS")
+        storage, path = locate(self.spark, folder)
+        storage.mkdirs(path)
+        self.spark.sql(f"CREATE TABLE {name} ({columns}) USING parquet {' '.join(clauses)}")
+
+    def _add_partitions(self, folders: Collection[str]) -> None:
+        added = (
+            f"PARTITION ({self.partitioning.column} = {quoted(folder.rpartition('=')[2])})"
+            f" LOCATION {quoted(folder)}"
+            for folder in folders
+        )
         if folders:
-            rows = self.spark.read.schema(self.schema).parquet(*folders)
-            return rows.selectExpr("*", "_metadata.file_path AS file") if with_file else rows
-        nulls = (f"CAST(NULL AS {f.dataType.simpleString()}) AS `{f.name}`" for f in self.schema)
-        return self.spark.range(0).selectExpr(*nulls, *["'' AS file"] * with_file).limit(0)
-
-    def _typed(self, rows: DataFrame, serial: int) -> DataFrame:
-        return rows.selectExpr(*self._casts(self.schema.names), f"{serial}L AS write_serial")
+            self.spark.sql(f"ALTER TABLE {self.name} ADD IF NOT EXISTS {' '.join(added)}")
 
-    def _casts(self, names: list[str]) -> list[str]:
-        """Those of the table's columns that are named, in the table's order and types."""
-        fields = (field for field in self.schema if field.name in names)
-        return [f"CAST(`{f.name}` AS {f.dataType.simpleString()}) AS `{f.name}`" for f in fields]
+    def _glob(self, pattern: str) -> list[str]:
+        literal = re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", self.folder)
+        storage, glob = locate(self.spark, f"{literal}/{pattern}")
+        return sorted(status.getPath().toString() for status in storage.globStatus(glob))
 
 
 class KeyedTable(Table):
-    """A table that is changed by key; ``range_of`` must follow from the keys.
-
-    New keys are appended. Changing a stored row rewrites its range from that row's folder on, so
-    the cost follows the age of what is changed and not the size of the table.
+    """A table that is changed by key. It is bucketed by the first few of its ``keys``.
 
-    ``batch_keys`` are coarser keys that the rows of one merge share, such as their attempt's.
+    A row stays in the partition that it was first stored in, so with partitions by time the cost of
+    a change follows the age of the changed rows. No change shuffles a stored row.
     """
 
     def __init__(
         self,
-        spark: SparkSession,
-        folder: str,
+        namespace: Namespace,
+        name: str,
         schema: str | StructType,
         keys: list[str],
-        origin: str | None = None,
-        range_of: str | None = None,
-        batch_keys: list[str] | None = None,
+        partitioning: Partitioning,
+        bucketing: Bucketing,
     ) -> None:
-        super().__init__(spark, folder, schema, origin, range_of)
-        self.keys, self.batch_keys = keys, batch_keys or keys
+        super().__init__(namespace, name, schema, partitioning, bucketing)
+        self.keys = keys
 
-    def put(self, rows: DataFrame, ranges: set[int] | None = None) -> DataFrame:
-        """Make ``rows`` the only rows of their keys, in one atomic write; return them as written.
+    def touched_by(self, source: DataFrame) -> set[str]:
+        """The partitions that merging some rows rewrites; none if they can simply be inserted.
 
-        ``rows`` is read more than once, so materialize it first if it is costly.
+        Nulls in NOT NULL columns are refused, and failing that repeated source keys.
         """
-        rows = rows.selectExpr(*self._casts(rows.columns))
-        ranges = self.ranges_of(rows) if ranges is None else ranges
-        found = key_findings(self._likely_keys(rows, ranges), rows, self.keys, [])
-        since = found.agg(F.min("serial")).first()[0]
-        return self._commit(rows, ranges, since, rows.select(*self.keys))
+        offered, column = self._placed(source), self.partitioning.column
+        required = [field.name for field in self.schema if not field.nullable]
+        own = offered.groupBy(*self.keys).agg(
+            F.min(column).alias(column), source_fault(self.keys + required).alias("fault")
+        )
+        met = self.stored().join(own, self.bucketing.columns, "left_semi")
+        found = own.selectExpr(column, "fault", "false AS is_stored")
+        found = found.union(met.selectExpr(column, "NULL", "true")).distinct().collect()
+        if faults := {row.fault for row in found} - {None}:
+            raise LedgerError(max(faults))
+        return {row[column] for row in found} if any(row.is_stored for row in found) else set()
 
     def merge(
-        self, source: DataFrame, guard: Column | None = None, ranges: set[int] | None = None
+        self, source: DataFrame, guard: Column | None = None, touched: set[str] | None = None
     ) -> None:
-        """Update matching rows and insert the rest in one atomic write; see ``merged_rows``.
+        """Update matching rows and insert the rest, in one write; see ``merged_rows``.
 
-        Nulls in NOT NULL columns are refused, and failing that repeated source keys. ``source`` is
-        read more than once, so materialize it first if it is costly.
+        ``source`` is read twice, unless ``touched`` is given. That must be the ``touched_by`` of
+        these rows or of more.
         """
-        source = source.selectExpr(*self._casts(source.columns))
-        required = [field.name for field in self.schema if not field.nullable]
-        ranges = self.ranges_of(source) if ranges is None else ranges
-        found = key_findings(self._likely_keys(source, ranges), source, self.keys, required)
-        found, seen = materialize_measured(
-            found, "touched", since=F.min("serial"), fault=F.max("fault")
-        )
-        if seen["fault"]:
-            raise LedgerError(seen["fault"])
-
-        touched, since = found.select(*self.keys), seen["since"]
-        # Knowing that nothing matched, Spark drops the joins from the plan.
-        touched = touched.limit(0) if since is None else touched
-        target = self.read(ranges, since=since or 0).join(touched, self.keys, "left_semi")
-        self._commit(merged_rows(target, source, self.keys, guard, touched), ranges, since, touched)
-
-    def _likely_keys(self, rows: DataFrame, ranges: set[int]) -> DataFrame:
-        """The stored keys that some rows may have, each with its ``serial``; the origin's is 0."""
-        stored = key_filter(rows, self.batch_keys)(self.read(ranges, with_file=True))
-        serial = F.regexp_extract("file", r"/write_serial=(\d+)/key_range=[^/]+/[^/]+\z", 1)
-        return stored.select(*self.keys, F.zeroifnull(serial.try_cast("bigint")).alias("serial"))
+        touched = self.touched_by(source) if touched is None else touched
+        if not touched:
+            self.append(source)
+            return
+        stored, placed = self.stored(touched), self._placed(source)
+        merged = merged_rows(stored, placed, self.keys, guard, kept=[self.partitioning.column])
+        self._swap_in(merged.selectExpr(*stored.columns))
+
+    def update(self, rows: DataFrame, partitions: Collection[str]) -> None:
+        """Write back changed ``stored`` rows, which must be all the rows of their keys."""
+        others = self.stored(partitions).join(rows, self.keys, "left_anti")
+        self._swap_in(self._placed(rows).unionByName(others))
+
+
+def parquet_source(spark: SparkSession, location: str) -> str:
+    """Parquet data as it is named after FROM in the SQL of any session."""
+    return f"parquet.`{qualified(spark, location).replace('`', '``')}`"

@@ -1,22 +1,32 @@
 """The collector, driven by arriving run records instead of a schedule.
 
 The stream carries run records and not staged files, because a record appears only once its run has
-finished writing. Each batch is added to the ledger's arrived runs, and then all of those are swept.
-A fault from an earlier batch therefore still blocks its job, and failed captures are tried again.
-All state stays in the ledger, so a repeated record or a replayed batch changes nothing.
+finished writing. Two tables of the ledger let each sweep cost its batch and not the history:
+
+- ``open_runs`` holds the records of the runs with work left: a capture to try again, or a blocked
+  job. A sweep looks at those and at the new arrivals. A run leaves once all its attempts are
+  settled or its lookback has passed, and returns if its record arrives again.
+- ``job_findings`` holds what blocks each job. The runs of such a job stay open, so a fault from an
+  earlier batch is found again until it is mended. The job is swept from the sweep after that.
+
+Both are written after the batch's evidence and before the batch is committed, so a stop forgets no
+run, and a repeated record or a replayed batch changes nothing.
 """
 
 from collections.abc import Callable
-from dataclasses import dataclass, replace
+from dataclasses import replace
 from datetime import UTC, datetime
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from runledger.operators.history import is_finished
-from runledger.operators.merge import key_filter
-from runledger.plans.sweep import Collector
-from runledger.session import discarding_intermediates
+from runledger import schemas
+from runledger.operators import backlog, history
+from runledger.plans.sweep import Collector, SweepPlan
+from runledger.schemas import JOB_KEY
+from runledger.session import discarding_intermediates, materialize, together
+from runledger.sources.tables import Table
 from runledger.streaming.feeds import for_each_batch
 
 RECORD_KEY = ["job_id", "run_id"]
@@ -27,15 +37,26 @@ def wall_clock() -> datetime:
     return datetime.now(UTC)
 
 
-@dataclass(frozen=True)
 class StreamCollector:
-    """Sweeps some ``jobs``, without budget, as the records of ``feed`` arrive."""
+    """Sweeps some ``jobs``, without budget, as the records of ``feed`` arrive.
+
+    Others may have written to the ledger while it was stopped, so its first sweep audits the whole
+    registry and records every failed cleanup anew.
+    """
 
-    collector: Collector
-    jobs: DataFrame
-    feed: DataFrame
-    checkpoint: str
-    clock: Callable[[], datetime] = wall_clock
+    def __init__(
+        self,
+        collector: Collector,
+        jobs: DataFrame,
+        feed: DataFrame,
+        checkpoint: str,
+        clock: Callable[[], datetime] = wall_clock,
+    ) -> None:
+        self.collector, self.jobs, self.feed = collector, jobs, feed
+        self.checkpoint, self.clock = checkpoint, clock
+        self.open_runs = Table(collector.ledger.namespace, "open_runs", schemas.JOB_RUNS)
+        self.findings = Table(collector.ledger.namespace, "job_findings", schemas.JOB_FINDINGS)
+        self._has_swept = False
 
     def start(self, interval: str) -> StreamingQuery:
         """Sweep at every interval until stopped, whether or not a record has arrived."""
@@ -43,7 +64,7 @@ class StreamCollector:
         beat = self.feed.sparkSession.readStream.format("rate-micro-batch")
         beat = beat.options(rowsPerBatch=1, numPartitions=1).load().select("value")
         beating = self.feed.unionByName(beat, allowMissingColumns=True).drop("value")
-        return for_each_batch(beating, self._take, f"{self.checkpoint}/continuous", interval)
+        return for_each_batch(beating, self.sweep, f"{self.checkpoint}/continuous", interval)
 
     def catch_up(self) -> None:
         """Work off the records that have arrived, batch by batch, and end.
@@ -51,18 +72,43 @@ class StreamCollector:
         Its checkpoint is apart from that of ``start``, which has one source more.
         """
         checkpoint = f"{self.checkpoint}/catch-up"
-        for_each_batch(self.feed, self._take, checkpoint, interval=None).awaitTermination()
+        for_each_batch(self.feed, self.sweep, checkpoint, interval=None).awaitTermination()
 
-    def sweep(self) -> None:
-        """Sweep all runs that have arrived so far, at the clock's time."""
+    def sweep(self, arrivals: DataFrame | None = None) -> None:
+        """Sweep the open runs and those of some new records, at the clock's time."""
         now = replace(self.collector, settings=replace(self.collector.settings, now=self.clock()))
-        with discarding_intermediates(now.ledger.spark):
-            now.sweep(self.jobs, now.ledger.arrived_runs.read(), budgeted=False)
-
-    def _take(self, batch: DataFrame) -> None:
-        arrived = self.collector.ledger.arrived_runs
-        finished = batch.where(is_finished()).dropDuplicates(RECORD_KEY)
-        records, ranges = arrived.pinned(finished, "arrivals")
-        known = key_filter(records, RECORD_KEY)(arrived.read(ranges))
-        arrived.append(records.join(known, RECORD_KEY, "left_anti"), ranges)
-        self.sweep()
+        spark = now.ledger.spark
+        with discarding_intermediates(spark):
+            runs = self._with_open_runs(arrivals)
+            blocked = self.findings.read() if self._has_swept else None
+            plan, _ = together(spark, partial(now.plan, self.jobs, runs, blocked), now.publish)
+            batch = plan.batch(budgeted=False)
+            rows = now.capture(batch)
+
+            def finish() -> None:
+                cleaned = now.clean(plan.jobs, repeat_failures=not self._has_swept)
+                now.report(plan, batch, rows, cleaned)
+
+            def remember() -> None:
+                self.open_runs.replace(_still_open(runs, plan, batch, rows))
+                self.findings.replace(plan.findings)
+
+            together(spark, finish, remember)
+        self._has_swept = True
+
+    def _with_open_runs(self, arrivals: DataFrame | None) -> DataFrame:
+        """One record per run; an arriving one, as after a repair, replaces the one that is kept."""
+        kept = self.open_runs.read()
+        if arrivals is None:
+            return kept
+        both = kept.selectExpr("*", "false AS is_new").unionByName(
+            arrivals.where(history.is_finished()).selectExpr("*", "true AS is_new")
+        )
+        return materialize(history.latest_records(both, "is_new").drop("is_new"), "runs")
+
+
+def _still_open(runs: DataFrame, plan: SweepPlan, batch: DataFrame, rows: DataFrame) -> DataFrame:
+    waiting = plan.discovery.listed.join(plan.jobs, JOB_KEY, "left_anti")
+    unsettled, ids = backlog.unsettled(batch, rows), ["job_id", "job_run_id"]
+    kept = waiting.select(ids).union(unsettled.select(ids)).toDF(*RECORD_KEY)
+    return runs.join(kept, RECORD_KEY, "left_semi")

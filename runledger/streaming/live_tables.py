@@ -1,18 +1,19 @@
 """Health tables that are kept current as their inputs arrive.
 
 Each is a batch aggregation run over a stream. RocksDB holds the running results, off the heap, and
-every batch puts the changed ones into a keyed table, which a replayed batch simply does again.
+every batch merges the changed ones into a catalog table, which a replayed batch just does again.
 There is no watermark: a late row must still correct its run or window, however old that is.
 """
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from runledger.functions.paths import run_range
 from runledger.operators import health, timelines
 from runledger.schemas import JOB_KEY, TASK_KEY
+from runledger.session import materialize
 from runledger.settings import Settings
-from runledger.sources.tables import KeyedTable
+from runledger.sources.layout import Layout
+from runledger.sources.tables import KeyedTable, Namespace
 from runledger.streaming.feeds import for_each_batch
 
 SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
@@ -23,17 +24,22 @@ STATE_CONF = {
     # A batch then uploads its changes, and not a snapshot of the whole state.
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
-QUARTER_OF_WINDOW = "unix_seconds(window_start) DIV (91 * 86400)"
 
 
 class LiveTable:
-    """A streaming aggregation, with its table and its checkpoint under one folder."""
+    """A streaming aggregation, with its ``table`` and its checkpoint under one folder.
 
-    def __init__(self, aggregation: DataFrame, keys: list[str], range_of: str, folder: str) -> None:
+    A row is kept in the partition of the ``moment`` that it had when it first appeared.
+    """
+
+    def __init__(
+        self, aggregation: DataFrame, keys: list[str], moment: str, folder: str, layout: Layout
+    ) -> None:
         self._aggregation, self._folder = aggregation, folder
-        self._table = KeyedTable(
-            aggregation.sparkSession, f"{folder}/table", aggregation.schema, keys, range_of=range_of
-        )
+        namespace = Namespace(aggregation.sparkSession, folder)
+        layout = layout.settled_in(namespace)
+        placement = layout.by_period(moment), layout.buckets_by(keys)
+        self.table = KeyedTable(namespace, "live", aggregation.schema, keys, *placement)
 
     def start(self, interval: str | None = None, partitions: int | None = None) -> StreamingQuery:
         """Start or resume updating the table, at an interval or until the input is used up.
@@ -61,28 +67,33 @@ class LiveTable:
 
     def read(self) -> DataFrame:
         """The table as of the last finished batch."""
-        return self._table.read()
+        return self.table.read()
 
     def _put(self, changed: DataFrame) -> None:
-        self._table.put(*self._table.pinned(changed, "changes"))
+        self.table.merge(materialize(changed, "changes"))
 
 
 def live_job_run_health(
-    timeline: DataFrame, jobs: DataFrame, settings: Settings, folder: str
+    timeline: DataFrame, jobs: DataFrame, settings: Settings, folder: str, layout: Layout = Layout()
 ) -> LiveTable:
     """Each job run's span and final state, from a stream of slices in any order."""
     runs = timelines.job_run_health(timeline, jobs, settings)
-    return LiveTable(runs, timelines.JOB_RUN_KEY, run_range("run_id"), folder)
+    return LiveTable(runs, timelines.JOB_RUN_KEY, "started_at", folder, layout)
 
 
-def live_node_status(nodes: DataFrame, folder: str) -> LiveTable:
+def live_node_status(nodes: DataFrame, folder: str, layout: Layout = Layout()) -> LiveTable:
     """Node outcomes per job and quarter of an hour, from a stream of node facts."""
     windows = health.node_status_windows(nodes)
-    return LiveTable(windows, [*JOB_KEY, "window_start"], QUARTER_OF_WINDOW, folder)
+    return LiveTable(windows, [*JOB_KEY, "window_start"], "window_start", folder, layout)
 
 
 def live_evidence_times(
-    timeline: DataFrame, registry: DataFrame, jobs: DataFrame, settings: Settings, folder: str
+    timeline: DataFrame,
+    registry: DataFrame,
+    jobs: DataFrame,
+    settings: Settings,
+    folder: str,
+    layout: Layout = Layout(),
 ) -> LiveTable:
     """When each build task ended and was first recorded, from two streams.
 
@@ -91,4 +102,4 @@ def live_evidence_times(
     """
     slices = timelines.task_slices(timeline, jobs, settings)
     times = timelines.evidence_times(slices, registry)
-    return LiveTable(times, TASK_KEY, run_range("job_run_id"), folder)
+    return LiveTable(times, TASK_KEY, "nvl(ended_at, first_captured_at)", folder, layout)

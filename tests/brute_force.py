@@ -10,13 +10,20 @@ import tarfile
 from collections import Counter, defaultdict
 from collections.abc import Iterator
 from contextlib import suppress
+from dataclasses import asdict
 from datetime import UTC, datetime
 from functools import cache
+from pathlib import Path
+
+import pyarrow as pa
+import pyarrow.parquet as pq
 
 from runledger import schemas
+from runledger.functions import tarballs
+from runledger.queries.sql import reference_sql
 from runledger.schemas import ATTEMPT_KEY, INVOCATION_KEY, JOB_KEY, NODE_KEY, STATUS_CLASSES
 from tests.builders import MANIFEST_V12, NOW, RESULTS_V6, SETTINGS
-from tests.comparing import stated_rows
+from tests.comparing import sql_rows, stated_rows
 
 CLASS_OF = {status: name for name, statuses in STATUS_CLASSES.items() for status in statuses}
 COMMANDS = ["build", "run", "seed", "test", "snapshot", "source"]
@@ -294,15 +301,106 @@ def merged(stored: list[dict], source: list[dict], columns: list[str], guard=Non
     return [row for row, _ in merge(stored, source, columns, guard)]
 
 
+def files_in(archive: bytes) -> tuple[str | None, list[bytes]]:
+    """Why an archive is refused, or its two files as ``tarfile`` reads them."""
+    if code := tarballs.unpack(archive, asdict(SETTINGS.limits)).get("error_code"):
+        return code, []
+    with tarfile.open(fileobj=io.BytesIO(archive)) as tar:
+        named = {m.name.split("/")[-1]: tar.extractfile(m).read() for m in tar if m.isfile()}
+    return None, [named["manifest.json"], named["run_results.json"]]
+
+
+def archived_builds(data_dir: str) -> Iterator[tuple[dict, Pair]]:
+    """The path and key, and the valid pair, of each raw archive that matches its address."""
+    key_pattern = "/".join(f"{name}=([0-9]+)" for name in ATTEMPT_KEY)
+    for row in stated_rows(data_dir, "evidence_archives"):
+        file = f"sha256={sha256(row['content'])}/dbt-output.tar.gz"
+        if match := re.fullmatch(f"{SETTINGS.evidence_root}/raw/{key_pattern}/{file}", row["path"]):
+            ids = dict(zip(ATTEMPT_KEY, map(int, match.groups())))
+            fit = (0 < n < 2**63 if name.endswith("_id") else n < 2**31 for name, n in ids.items())
+            code, files = files_in(row["content"])
+            if all(fit) and not code and not (pair := Pair(*files)).error:
+                yield {"path": row["path"]} | ids, pair
+
+
+def overdue_items(data_dir: str) -> list[dict]:
+    """The unregistered folders that only their run's age keeps from being captured."""
+    at_any_age = reference_sql("correlate_staging").replace("WHERE is_listed", "")
+    today = {r["staging_path"]: r["verdict"] for r in stated_rows(data_dir, "correlate_staging")}
+    jobs = {job["job_id"]: job for job in stated_rows(data_dir, "monitored_jobs")}
+    known = {key(row) for row in stated_rows(data_dir, "capture_registry")}
+    return [
+        jobs[row["job_id"]] | row | {"work_kind": "UNSEEN"}
+        for row in sql_rows(data_dir, at_any_age)
+        if (today[row["staging_path"]], row["verdict"]) == ("UNLISTED", "CORRELATED")
+        and key(row) not in known
+    ]
+
+
 class Sweep:
-    """The three tables and the per-job events after capturing some items and cleaning up."""
+    """The stored tables and the per-job events after capturing some items and cleaning up."""
 
     def __init__(self, data_dir: str, items: list[dict], clean: bool = True) -> None:
-        self.data_dir, self.events = data_dir, defaultdict(list)
+        self.data_dir, self.events, self.removed = data_dir, defaultdict(list), set()
+        self.archives = {row["path"]: row["content"] for row in self._rows("evidence_archives")}
         self._capture(items)
         if clean:
             self._clean()
 
+    def restore(self) -> list[dict]:
+        """Add the archived node facts that are missing, and return them for each archive."""
+        stored = {key(row, NODE_KEY) for row in self.nodes}
+        builds = sorted(archived_builds(self.data_dir), key=lambda build: build[0]["path"])
+        facts = (build | node for build, pair in builds for node in pair.nodes())
+        missing = [row for row in facts if key(row, NODE_KEY) not in stored]
+        once = {key(row, NODE_KEY): row | {"ingested_at": NOW} for row in reversed(missing)}
+        self.nodes += once.values()
+        return missing
+
+    def reprocess(self) -> list[dict]:
+        """Release what passes with the newer schemas, and return the verdicts."""
+        verdicts, facts = [], ["invocation_id", "invocation_status", "total_nodes"]
+        for row in self.registry:
+            if row["capture_status"] != "QUARANTINED" or row["archive_path"] is None:
+                continue
+            archive, learnt = self.archives.get(row["archive_path"]), dict.fromkeys(facts)
+            name = f"sha256={row['archive_sha256']}/dbt-output.tar.gz"
+            raw = f"{SETTINGS.evidence_root}/raw/{key_path(row)}/{name}"
+            code, files = ("ARCHIVE_REMOTE_READ_ERROR", []) if archive is None else files_in(archive)
+            if archive is not None and sha256(archive) != row["archive_sha256"]:
+                code = "ARCHIVE_HASH_COLLISION"
+            code = code or (pair := Pair(*files, newer_schemas=True)).error
+            if not code and self.archives.setdefault(raw, archive) != archive:
+                code = "ARCHIVE_HASH_COLLISION"
+            if not code:
+                self._merge_facts([(row, pair)])
+                learnt = pick(pair.invocation(), *facts)
+                row |= {"capture_status": "COMPLETE", "capture_error_code": None}
+                row |= {"archive_path": raw, "invocation_id": learnt["invocation_id"]}
+            state = pick(row, *ATTEMPT_KEY, "capture_status", "archive_path")
+            verdicts.append(state | learnt | {"error_code": code})
+        return verdicts
+
+    def snapshot(self, folder: Path, grown: bool = False) -> str:
+        """Write this state as a new snapshot, in which staged files may have finished growing."""
+        staging = [
+            row | ({"length": len(row["content"])} if grown and row["content"] is not None else {})
+            for row in self._rows("staged_files")
+            if "/".join(row["path"].split("/")[:11]) not in self.removed
+        ]
+        changed = dict(zip(schemas.RECORD_TABLES, (self.registry, self.invocations, self.nodes)))
+        changed["evidence_archives"] = [{"path": p, "content": c} for p, c in self.archives.items()]
+        changed["staged_files"] = staging
+        folder.mkdir()
+        for name in schemas.TABLES:
+            old, new = (Path(place, f"{name}.parquet") for place in (self.data_dir, folder))
+            if name in changed:
+                schema = pa.schema(f.with_nullable(True) for f in pq.ParquetDataset(old).schema)
+                pq.write_table(pa.Table.from_pylist(changed[name], schema), new)
+            else:
+                new.symlink_to(old)
+        return str(folder)
+
     def _rows(self, name: str) -> list[dict]:
         return stated_rows(self.data_dir, name)
 
@@ -311,12 +409,12 @@ class Sweep:
         return {key(job, JOB_KEY) for job in monitored} - {key(job, JOB_KEY) for job in blocked}
 
     def _capture(self, items: list[dict]) -> None:
-        store = {row["path"]: sha256(row["content"]) for row in self._rows("evidence_archives")}
+        store = {path: sha256(content) for path, content in self.archives.items()}
         changed = {key(row) for row in hash_collisions(self.data_dir)}
         collision = {
             "capture_status": "UPLOAD_FAILED", "capture_error_code": "ARCHIVE_HASH_COLLISION"
         }
-        rows, invocations, nodes = [], [], []
+        rows, builds = [], []
         for item in items:
             is_gap = item["work_kind"] == "GAP"
             attempt = None if is_gap else staged_attempts(self.data_dir)[key(item)]
@@ -327,14 +425,21 @@ class Sweep:
             self.events[item["job_id"]].append(row["capture_error_code"] or "captured")
             if key(item) not in changed:
                 rows.append(row)
+            if row["archive_path"]:
+                self.archives[row["archive_path"]] = archive_of(attempt["files"])
             if row["capture_status"] == "COMPLETE":
-                stamp = pick(item, *ATTEMPT_KEY) | {"ingested_at": NOW}
-                invocations.append(stamp | attempt["pair"].invocation())
-                nodes += [stamp | node for node in attempt["pair"].nodes()]
-        self.invocations = merged(self._rows("invocations"), invocations, INVOCATION_KEY)
-        self.nodes = merged(self._rows("node_results"), nodes, NODE_KEY)
+                builds.append((item, attempt["pair"]))
+        self.invocations, self.nodes = self._rows("invocations"), self._rows("node_results")
+        self._merge_facts(builds)
         self.registry = merged(self._rows("capture_registry"), rows, ATTEMPT_KEY, may_replace)
 
+    def _merge_facts(self, builds: list[tuple[dict, Pair]]) -> None:
+        stamped = [(pick(row, *ATTEMPT_KEY) | {"ingested_at": NOW}, pair) for row, pair in builds]
+        invocations = [stamp | pair.invocation() for stamp, pair in stamped]
+        nodes = [stamp | node for stamp, pair in stamped for node in pair.nodes()]
+        self.invocations = merged(self.invocations, invocations, INVOCATION_KEY)
+        self.nodes = merged(self.nodes, nodes, NODE_KEY)
+
     def _clean(self) -> None:
         faults = {row["staging_path"]: row["fault"] for row in self._rows("cleanup_faults")}
         node_rows = Counter(key(row, INVOCATION_KEY) for row in self.nodes)
@@ -355,6 +460,7 @@ class Sweep:
                 row |= {"staging_cleanup_error_code": fault, "staging_cleanup_updated_at": NOW}
                 if not fault:
                     row |= {"staging_cleanup_status": "DELETED", "staging_deleted_at": NOW}
+                    self.removed.add(f"{SETTINGS.staging_root}/{key_path(row)}")
                 self.events[row["job_id"]].append(fault or "cleaned")
 
 

@@ -2,6 +2,7 @@
 
 import json
 from datetime import UTC, datetime
+from pathlib import Path
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -125,3 +126,11 @@ def registered(key: dict, status: str, **changes) -> dict:
         "staging_cleanup_updated_at": datetime(2026, 2, 1, tzinfo=UTC),
         "parser_version": "1.0.0",
     } | changes
+
+
+def damage(folder: Path) -> None:
+    """Make every Parquet file under a folder fail any read."""
+    files = list(folder.rglob("*.parquet"))
+    assert files
+    for file in files:
+        file.write_bytes(b"made-up damage")

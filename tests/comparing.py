@@ -1,5 +1,6 @@
 """Comparing results as bags of rows, and running the plain SQL in DuckDB."""
 
+import re
 from collections import Counter
 from functools import cache
 from pathlib import Path
@@ -56,3 +57,15 @@ def _bag(rows: DataFrame | list[dict]) -> Counter:
 
     rows = rows_of(rows) if isinstance(rows, DataFrame) else rows
     return Counter(tuple((name, plain(row[name])) for name in sorted(row)) for row in rows)
+
+
+def steps_above(plan: str, scan: str) -> list[list[str]]:
+    """For each scan whose line matches, the steps of a physical plan that its rows pass through."""
+    trail, found = [], []
+    for line in plan.splitlines():
+        depth = len(line) - len(line.lstrip(" :+-"))
+        trail = [step for step in trail if step[0] < depth]
+        if re.search(f"FileScan.*{scan}", line):
+            found.append([step for _, step in reversed(trail)])
+        trail.append((depth, line[depth:]))
+    return found

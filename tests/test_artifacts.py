@@ -1,9 +1,11 @@
 """Validation rules, their order, and the facts. The damaged documents are made up for the tests."""
 
+import hashlib
 import re
 from datetime import UTC, datetime
 
 import pytest
+from pyspark.sql import functions as F
 
 from runledger import schemas
 from runledger.operators import artifacts, causes, lineage
@@ -207,6 +209,17 @@ def causes_of(spark, messages):
     return [cause for _, cause in tuples(causes.failure_causes(parsed), "unique_id", "cause")]
 
 
+def test_a_message_beyond_the_limits_of_sparks_parser_arrives_whole(spark):
+    message = "é😀 " * 50 + "x" * 10_500_000 + " PERMISSION_DENIED: " + "y" * 10_500_000
+    results = [result("long", "error", message=message), result("none", "error", message=None)]
+    parsed = parse(spark, [having(*results), (MANIFEST, b"{")], cause=lambda own: F.sha2(own, 256))
+    assert tuples(causes.failure_causes(parsed), "unique_id", "cause") == [
+        ("long", hashlib.sha256(message.encode()).hexdigest()),
+        ("none", None),
+    ]
+    assert tuples(parsed, "task_run_id", "validation_error") == [(0, None), (1, JSON)]
+
+
 def test_causes_come_from_error_names_and_then_from_words_outside_names(spark):
     # The messages are made up.
     expected = {

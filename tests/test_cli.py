@@ -35,6 +35,18 @@ def test_build_sweep_and_ask(spark, tmp_path):
     inventory = spark.read.parquet(str(tmp_path / "hold/inventory.parquet"))
     assert tuples(inventory, "node_rows", "intact_archives", "unresolved") == [(4, 1, 0)]
 
+    def result_of(*command):
+        out = str(tmp_path / command[0])
+        assert main([*command, "--out", out]) == 0
+        return spark.read.parquet(out)
+
+    moved = f"--ledger {tmp_path}/moved --namespace moved".split()
+    assert main(["load", "--inputs", str(tmp_path / "hold"), *moved]) == 0
+    assert tuples(result_of("audit-facts", *moved), "expected_nodes", "passed") == [(4, True)]
+    assert tuples(result_of("recover", *places, *moved), "handled_rows") == [(0,)] * 4
+    folders = result_of("audit-staging", "--staging-root", f"file://{staging}")
+    assert tuples(folders, "folder_level", "entries") == [("REPAIR", 1), ("RUN", 1), ("TASK", 0)]
+
 
 def test_named_query_prints_its_rows(spark, small_dir, capsys):
     assert main(["query", "trip_stats", "--inputs", small_dir]) == 0

@@ -6,28 +6,11 @@ import pytest
 from pyspark.sql import functions as F
 
 from runledger.operators import backlog, history, staged
-from runledger.queries import discovery, evidence, health, models, trends
+from runledger.queries import collector, discovery, evidence, health, models, trends
 from runledger.session import materialize
 from runledger.sources.ledger import Ledger
 from runledger.sources.snapshot import Snapshot
-
-
-@pytest.fixture(scope="module")
-def cluster(spark):
-    """A session that plans as if no table were small enough to broadcast."""
-    session = spark.newSession()
-    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
-    session.conf.set("spark.sql.maxMetadataStringLength", "2000")
-    return session
-
-
-@pytest.fixture
-def plan_of(capsys):
-    def explain(result):
-        result.explain()
-        return capsys.readouterr().out
-
-    return explain
+from tests.comparing import steps_above
 
 
 @pytest.mark.parametrize(
@@ -37,6 +20,7 @@ def plan_of(capsys):
         discovery.sweep_preflight,
         discovery.evidence_gaps,
         discovery.pending_attempts,
+        discovery.staging_folder_audit,
         evidence.node_facts,
         evidence.failure_cause_summary,
         health.node_health,
@@ -50,12 +34,14 @@ def plan_of(capsys):
         trends.active_node_estimates,
     ],
 )
-def test_nothing_meets_in_one_task_or_leaves_the_jvm(cluster, small_dir, plan_of, query):
-    plan = plan_of(query(cluster, small_dir))
+def test_nothing_meets_in_one_task_or_leaves_the_jvm(
+    cluster, small_dir, plan_of, written_plans, query
+):
+    plan = plan_of(query(cluster, small_dir)) + "".join(plan for _, plan in written_plans)
     assert not re.search("Cartesian|NestedLoop|SinglePartition", plan)
     # Key filters have a fixed largest size, and only refused documents are read again in Python.
     assert all("filter_word" in join for join in re.findall("Broadcast.*Join.*", plan))
-    assert all("json_outline(CASE WHEN NOT" in call for call in re.findall("Python.*", plan))
+    assert all("json_outline(refused" in call for call in re.findall("Python.*", plan))
 
 
 def test_the_longest_lookback_reaches_the_history_scan(cluster, small_dir, plan_of):
@@ -77,9 +63,29 @@ def test_finding_attempts_reads_no_content(cluster, small_dir, plan_of):
     assert "content" not in plan_of(discovery.pending_attempts(cluster, small_dir))
 
 
-def test_each_document_is_parsed_once_after_one_shuffle(cluster, small_dir, plan_of):
-    plan = plan_of(evidence.node_facts(cluster, small_dir))
+def test_each_document_is_parsed_once_in_the_jvm_after_one_shuffle(
+    cluster, small_dir, plan_of, written_plans
+):
+    result = plan_of(evidence.node_facts(cluster, small_dir))
+    plan = written_plans[0][1] + result
     assert (plan.count("parseJson(concat"), plan.count("Exchange")) == (2, 1)
+    assert "Python" not in plan
+    assert all("IsNotNull(refused)" in later for _, later in written_plans[1:])
+
+
+def test_a_sweep_and_its_views_shuffle_no_stored_row(cluster, small_dir, plan_of, written_plans):
+    tables = Snapshot(cluster, small_dir)
+    sweeper = collector.collector_for(tables)
+    sweeper.sweep(tables["monitored_jobs"], tables["job_runs"])
+    namespace = sweeper.ledger.namespace.name
+    views = [plan_of(cluster.table(f"{namespace}.{v}")) for v in ("run_health", "node_health")]
+    # Discovery, cleanup and every merge.
+    kinds = r"/records-|/cleanup-\w+$|\.(capture_registry|invocations|node_results)_\d"
+    plans = views + [plan for target, plan in written_plans if re.search(kinds, target)]
+    scans = [steps for plan in plans for steps in steps_above(plan, f"{namespace}\\.")]
+    assert len(scans) >= 14
+    for steps in scans:
+        assert "Exchange" not in " ".join(step.split()[0][:20] for step in steps)
 
 
 def test_each_archive_is_packed_once(cluster, small_dir, plan_of):

@@ -1,19 +1,17 @@
 """Queries over JSON, archives and the sweep agree with a single-machine computation."""
 
 import io
-import re
 import tarfile
 from collections import Counter, defaultdict
 
 import pytest
 
 from runledger.queries import collector, evidence
-from runledger.queries.sql import reference_sql
 from runledger.schemas import ATTEMPT_KEY, INVOCATION_KEY, JOB_KEY, NODE_KEY
 from tests import brute_force as slow
 from tests.brute_force import key, pick
 from tests.builders import NOW
-from tests.comparing import assert_same_rows, rows_of, sql_rows, stated_rows
+from tests.comparing import assert_same_rows, rows_of, stated_rows, tuples
 
 
 def invocation_facts(data_dir):
@@ -207,19 +205,8 @@ def test_backlog_drain(spark, data_dir):
 
 
 def test_staging_backfill(spark, data_dir):
-    at_any_age = reference_sql("correlate_staging").replace("WHERE is_listed", "")
-    today = {
-        row["staging_path"]: row["verdict"] for row in stated_rows(data_dir, "correlate_staging")
-    }
-    jobs = {job["job_id"]: job for job in stated_rows(data_dir, "monitored_jobs")}
     known = {key(row) for row in stated_rows(data_dir, "capture_registry")}
-    items = [
-        jobs[row["job_id"]] | row | {"work_kind": "UNSEEN"}
-        for row in sql_rows(data_dir, at_any_age)
-        if (today[row["staging_path"]], row["verdict"]) == ("UNLISTED", "CORRELATED")
-        and key(row) not in known
-    ]
-    swept = slow.Sweep(data_dir, items, clean=False)
+    swept = slow.Sweep(data_dir, slow.overdue_items(data_dir), clean=False)
     nodes = Counter(key(row, INVOCATION_KEY) for row in swept.nodes)
     expected = [
         pick(row, *INVOCATION_KEY, "upstream_result_state", "capture_status", "capture_error_code")
@@ -230,40 +217,72 @@ def test_staging_backfill(spark, data_dir):
     assert_same_rows(collector.staging_backfill(spark, data_dir), expected)
 
 
-def test_quarantine_reprocess(spark, data_dir, scans):
-    expected, facts = [], ["invocation_id", "invocation_status", "total_nodes"]
-    for row in stated_rows(data_dir, "capture_registry"):
-        if row["capture_status"] != "QUARANTINED" or row["archive_path"] is None:
-            continue
-        scan = scans.get(row["archive_path"])
-        if not scan:
-            code = "ARCHIVE_REMOTE_READ_ERROR"
-        elif slow.sha256(scan["content"]) != row["archive_sha256"]:
-            code = "ARCHIVE_HASH_COLLISION"
-        else:
-            code = scan["error_code"] or (
-                pair := slow.Pair(*scan["files"], newer_schemas=True)
-            ).error
-        verdict = {"capture_status": "QUARANTINED" if code else "COMPLETE", "error_code": code}
-        learnt = dict.fromkeys(facts) if code else pick(pair.invocation(), *facts)
-        expected.append(pick(row, *ATTEMPT_KEY) | verdict | learnt)
+def test_quarantine_reprocess(spark, data_dir):
+    expected = slow.Sweep(data_dir, [], clean=False).reprocess()
     assert_same_rows(collector.quarantine_reprocess(spark, data_dir), expected)
 
 
-def test_restore_facts_from_archives(spark, data_dir, scans):
-    stored = {key(row, NODE_KEY) for row in stated_rows(data_dir, "node_results")}
-    expected = []
-    for audit in stated_rows(data_dir, "archive_integrity_audit"):
-        path, scan = audit["path"], scans[audit["path"]]
-        trusted = audit["verdict"] not in ("ADDRESS_INVALID", "CONTENT_CHANGED") and "/raw/" in path
-        if trusted and not scan["error_code"] and not (pair := slow.Pair(*scan["files"])).error:
-            ids = {name: int(re.search(rf"/{name}=(\d+)", path)[1]) for name in ATTEMPT_KEY}
-            if all(0 < ids[name] < 2**63 for name in ATTEMPT_KEY if name.endswith("_id")):
-                rows = [{"path": path} | ids | node for node in pair.nodes()]
-                expected += [row for row in rows if key(row, NODE_KEY) not in stored]
+def test_restore_facts_from_archives(spark, data_dir):
+    expected = slow.Sweep(data_dir, [], clean=False).restore()
     assert_same_rows(collector.restore_facts_from_archives(spark, data_dir), expected)
 
 
+def test_outage_recovery(spark, data_dir, tmp_path):
+    restored = slow.Sweep(data_dir, [], clean=False)
+    restored.restore()
+    stages = [data_dir, restored.snapshot(tmp_path / "restored")]
+    stages.append(slow.sweep(stages[-1], budgeted=False).snapshot(tmp_path / "drained"))
+    backfilled = slow.Sweep(stages[-1], slow.overdue_items(stages[-1]), clean=False)
+    stages.append(backfilled.snapshot(tmp_path / "backfilled"))
+    backfilled.reprocess()
+    stages.append(backfilled.snapshot(tmp_path / "reprocessed"))
+    states = collector.TABLE_STATES | pick(
+        collector.VIEW_STATES, "run_health", "node_health", "job_health"
+    )
+    expected = Counter(
+        (stage, name, *key(row, JOB_KEY), row[state])
+        for stage, folder in enumerate(stages)
+        for name, state in states.items()
+        for row in stated_rows(folder, name)
+    )
+    found = tuples(collector.outage_recovery(spark, data_dir))
+    assert found == sorted((*group, count) for group, count in expected.items())
+
+
+def test_fact_integrity_audit(spark, data_dir):
+    def differs(stored, expected):
+        facts = expected.keys() - {"parser_version"}
+        seconds = {name for name in facts if isinstance(expected[name], float)}
+        close = {name: pytest.approx(expected[name], abs=5e-7, rel=0) for name in seconds}
+        return pick(stored, *facts) != pick(expected, *facts) | close
+
+    stored, expected = defaultdict(list), []
+    for table in ("invocations", "node_results"):
+        for row in stated_rows(data_dir, table):
+            stored[table, key(row, INVOCATION_KEY)].append(row)
+    for build, pair in slow.archived_builds(data_dir):
+        build |= pick(pair.invocation(), "invocation_id")
+        invocations = stored["invocations", key(build, INVOCATION_KEY)]
+        nodes = stored["node_results", key(build, INVOCATION_KEY)]
+        wanted = {node["unique_id"]: node for node in pair.nodes()}
+        copies = Counter(node["unique_id"] for node in nodes)
+        changed = {n["unique_id"] for n in nodes if differs(n, wanted.get(n["unique_id"], {}))}
+        verdict = ["MISSING", "EQUAL", "REPEATED"][min(len(invocations), 2)]
+        if any(differs(row, pair.invocation()) for row in invocations):
+            verdict = "CHANGED"
+        findings = {
+            "missing_nodes": len(wanted.keys() - copies),
+            "extra_nodes": len(copies.keys() - wanted),
+            "changed_nodes": len(changed),
+            "repeated_nodes": sum(count > 1 for count in copies.values()),
+        }
+        passed = verdict == "EQUAL" and not any(findings.values())
+        outcome = {"invocation_verdict": verdict, "expected_nodes": len(wanted), "passed": passed}
+        expected.append(build | findings | outcome)
+    assert {row["passed"] for row in expected} == {True, False}
+    assert_same_rows(evidence.fact_integrity_audit(spark, data_dir), expected)
+
+
 def test_node_ancestors(spark, data_dir):
     by_age = sorted(
         slow.valid_pairs(data_dir), key=lambda p: (p[1].invocation()["generated_at"], key(p[0]))

@@ -2,17 +2,23 @@
 
 import os
 from dataclasses import replace
+from itertools import count, islice
+from pathlib import Path
 
 import pytest
+from pyarrow import fs
 
+from runledger import Limits
+from runledger.operators import staged
 from runledger.plans.deployment import capture_build
 from runledger.plans.sweep import Collector
-from runledger.sources import staging as staging_module
 from runledger.sources.ledger import Ledger
-from runledger.sources.staging import ScratchStaging, StoredStaging, stage_files, staging_at
+from runledger.sources.staging import FolderStaging, ScratchStaging, stage_files
+from runledger.sources.storage import Entry, Tree
 from tests.builders import (
     SETTINGS,
     attempt,
+    entry,
     folder,
     frame,
     job,
@@ -22,7 +28,7 @@ from tests.builders import (
     run,
     task,
 )
-from tests.comparing import tuples
+from tests.comparing import assert_same_rows, stated_rows, tuples
 from tests.test_models import run_build
 
 FILES = {
@@ -56,7 +62,7 @@ def test_a_staging_fault_stays_within_its_job(spark, tmp_path):
     ledger.registry.replace(frame(spark, "capture_registry", [hidden]))
     jobs = frame(spark, "monitored_jobs", [job(number) for number in (1, 2, 3)])
     records = [run(task(n, root=root), run_id=10 * n, job_id=n) for n in (1, 2, 3)]
-    sweeper = Collector(ledger, staging_at(spark, root), replace(SETTINGS, staging_root=root))
+    sweeper = Collector(ledger, FolderStaging(spark, root), replace(SETTINGS, staging_root=root))
     summary = sweeper.sweep(jobs, frame(spark, "job_runs", records))
     assert tuples(summary, "job_id", "captured") == [(1, 1)]
     sweeper.clean(jobs)
@@ -64,35 +70,96 @@ def test_a_staging_fault_stays_within_its_job(spark, tmp_path):
     assert states == [(1, "COMPLETE", "PENDING"), (3, "NOT_PRODUCED", "PENDING")]
 
 
-def test_only_wanted_runs_are_entered_and_an_unreadable_folder_is_a_fault(
-    spark, tmp_path, remote, monkeypatch
-):
-    stage_files(spark, remote, tuple(attempt(1).values()), FILES | {"target/manifest.json": ""})
+def test_executors_list_and_read_only_the_wanted_runs_of_a_uri(spark, tmp_path, plan_of):
+    root, base, own_process = "store://bucket/staging", str(tmp_path), os.getpid()
+    stage_files(spark, base, tuple(attempt(1).values()), FILES | {"target/manifest.json": ""})
     for key in (attempt(2), attempt(3, run=11), attempt(4, job=2, run=20), attempt(5, job=9)):
-        os.makedirs(folder(key, str(tmp_path)))
-    entered, list_folder = [], StoredStaging._children
-
-    def guarded(self, path):
-        entered.append(path)
-        if path.endswith("job_run_id=20"):
-            raise PermissionError(path)
-        return list_folder(self, path)
-
-    monkeypatch.setattr(StoredStaging, "_children", guarded)
-    monkeypatch.setattr(staging_module, "BATCH_ENTRIES", 2)
-    staging = staging_at(spark, remote)
+        os.makedirs(folder(key, base))
+
+    def connect(uri):
+        class Guarded(fs.SubTreeFileSystem):
+            def get_file_info(self, selector):
+                assert not selector.base_dir.endswith(("job_run_id=11", "job_id=9"))
+                if selector.base_dir.endswith("job_run_id=20"):
+                    raise PermissionError(selector.base_dir)
+                return super().get_file_info(selector)
+
+        assert uri == root and os.getpid() != own_process
+        return Guarded(os.path.dirname(base), fs.LocalFileSystem()), os.path.basename(base)
+
+    staging = FolderStaging(spark, root, connect)
     survey = staging.survey(frame(spark, RUNS, [(1, 1, 10), (1, 2, 20), (1, 3, 30)]))
     assert tuples(survey.faults) == [(1, 2, "STAGING_DIRECTORY_READ_ERROR")]
-    assert not [path for path in entered if "job_run_id=11" in path or "job_id=9" in path]
-
-    items = frame(spark, "staging_path string", [(folder(attempt(n), remote),) for n in (1, 2)])
+    items = staged.staged_attempts(survey.entries, replace(SETTINGS, staging_root=root))
     assert tuples(staging.files(items, SETTINGS), "path", "entry_type", "content") == [
-        (f"{folder(attempt(1), remote)}/target/manifest.json", "file", b""),
-        (f"{folder(attempt(1), remote)}/target/run_results.json", "file", results_file()),
-        (folder(attempt(2), remote), "directory", None),
+        (f"{folder(attempt(1), root)}/target/manifest.json", "file", b""),
+        (f"{folder(attempt(1), root)}/target/run_results.json", "file", results_file()),
+        (folder(attempt(2), root), "directory", None),
+    ]
+
+    batches = (spark.range(n).selectExpr("string(id) AS staging_path") for n in (2, 10**9))
+    small, huge = (plan_of(staging.files(batch, SETTINGS)).splitlines() for batch in batches)
+    assert len(small) == len(huge)
+
+
+def test_a_remote_tree_is_scanned_and_audited_like_its_listing(spark, data_dir, tmp_path, remote):
+    for row in stated_rows(data_dir, "staged_files"):
+        path = Path(f"{tmp_path}{row['path']}")
+        (path if row["entry_type"] == "directory" else path.parent).mkdir(parents=True, exist_ok=True)
+        if row["entry_type"] == "symlink":
+            path.symlink_to(tmp_path)
+        elif row["entry_type"] == "file":
+            with path.open("wb") as file:
+                file.truncate(row["length"])
+    settings = replace(SETTINGS, staging_root=remote + SETTINGS.staging_root)
+    listing = FolderStaging(spark, settings.staging_root).listing()
+
+    audit = stated_rows(data_dir, "staging_folder_audit")
+    moved = [row | {"folder_path": remote + row["folder_path"]} for row in audit]
+    assert_same_rows(staged.folder_audit(listing, settings), moved)
+    # A table may list folders that hold something, and then counts more entries than a walk.
+    attempts = stated_rows(data_dir, "staged_attempt_scan")
+    moved = [{**row, "staging_path": remote + row["staging_path"], "entries": 0} for row in attempts]
+    scanned = staged.staged_attempts(listing, settings).drop("entries")
+    assert_same_rows(scanned.selectExpr("*", "0 AS entries"), moved)
+
+
+def test_the_folder_audit_counts_direct_children_and_flags_faults(spark):
+    runs = f"{SETTINGS.staging_root}/workspace_id=1/job_id=1/job_run_id="
+    listing = [
+        entry(f"{runs}1", b"no folder"),
+        entry(f"{runs}01", entry_type="directory"),
+        entry(f"{runs}1x/repair_count=0", b"no run"),
+        entry(f"{runs}2/repair_count=0", entry_type="symlink"),
+        entry(f"{runs}3/repair_count=0/task_run_id=4/execution_count=1/a/b/c/d", b"123"),
+        entry(f"{runs}3/repair_count=0/task_run_id=4/notes", b"45"),
+        *(entry(f"{runs}3/{name}") for name in ("task_run_id=4", "logs/a", "logs/b")),
+        entry(f"{runs}4", entry_type="unreadable"),
+    ]
+    settings = replace(SETTINGS, limits=Limits(folder_entries=2))
+    audit = tuples(staged.folder_audit(frame(spark, "staged_files", listing), settings))
+    unreal = "STAGING_DIRECTORY_TYPE_INVALID"
+    assert [(path.removeprefix(runs), *rest) for path, *rest in audit] == [
+        ("01", "RUN", 0, 0, 0, None),
+        ("1", "RUN", 0, 0, 0, unreal),
+        ("2", "RUN", 1, 0, 0, unreal),
+        ("2/repair_count=0", "REPAIR", 0, 0, 0, unreal),
+        ("3", "RUN", 3, 2, 5, "STAGING_DIRECTORY_LIMIT_EXCEEDED"),
+        ("3/repair_count=0", "REPAIR", 1, 0, 5, None),
+        ("3/repair_count=0/task_run_id=4", "TASK", 2, 1, 5, None),
+        ("4", "RUN", 0, 0, 0, "STAGING_DIRECTORY_READ_ERROR"),
     ]
 
 
+def test_the_entries_of_a_folder_of_any_size_are_streamed():
+    class Endless(Tree):
+        def children(self, folder):
+            return (Entry(f"{folder}/{number}", "file", 0, 0) for number in count())
+
+    leaves = Endless("/top", "/top").leaves(Entry("/top", "directory", 0, None), levels=None)
+    assert [leaf.path for leaf in islice(leaves, 2)] == ["/top/0", "/top/1"]
+
+
 def test_a_build_is_staged_captured_and_cleaned_on_remote_scratch(spark, tmp_path, remote):
     spark = spark.newSession()
     spark.conf.set("spark.sql.legacy.setCommandRejectsSparkCoreConfs", "false")

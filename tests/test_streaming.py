@@ -8,13 +8,27 @@ from pyspark.sql import functions as F
 from runledger.operators import timelines
 from runledger.queries.collector import collector_for
 from runledger.queries.discovery import discovery_of
+from runledger.schemas import RETRIED_STATUSES
 from runledger.session import materialize
 from runledger.sources.snapshot import Snapshot
 from runledger.streaming import live_tables
 from runledger.streaming.collector import StreamCollector
 from runledger.streaming.feeds import read_feed
 from tests import brute_force
-from tests.builders import NOW, SETTINGS, attempt, frame, job, registered, run, staged, task
+from tests.builders import (
+    NOW,
+    SETTINGS,
+    attempt,
+    damage,
+    entry,
+    folder,
+    frame,
+    job,
+    registered,
+    run,
+    staged,
+    task,
+)
 from tests.comparing import assert_same_rows, stated_rows, tuples
 from tests.test_sweep import collector
 
@@ -92,18 +106,24 @@ def test_state_is_narrow_and_in_rocksdb_and_a_hot_job_is_salted(spark, small_dir
 def test_streamed_collection_equals_one_sweep(spark, small_dir, tmp_path):
     tables = Snapshot(spark, small_dir)
     jobs = materialize(discovery_of(tables).sound_jobs())
+    copy = collector_for(tables).ledger.folder
     for part in halves(tables["job_runs"]):
-        sweeper = collector_for(tables, str(tmp_path / "ledger"))
+        sweeper = collector_for(tables, copy)
         feed = deliver(spark, tmp_path, "job_runs", part)
-        StreamCollector(sweeper, jobs, feed, str(tmp_path), lambda: NOW).catch_up()
+        stream = StreamCollector(sweeper, jobs, feed, str(tmp_path), lambda: NOW)
+        stream.catch_up()
         forget_last_commit(tmp_path / "catch-up")
     swept = brute_force.sweep(small_dir, budgeted=False)
     for table, rows in zip(
         sweeper.ledger.records(), (swept.registry, swept.invocations, swept.nodes)
     ):
         assert_same_rows(table, rows)
-    arrived = tuples(sweeper.ledger.arrived_runs.read(), "run_id")
-    assert len(arrived) == len(set(arrived))
+    tried = {brute_force.key(item) for item in stated_rows(small_dir, "sweep_queue")}
+    states = [(row["job_run_id"], row) for row in swept.registry if brute_force.key(row) in tried]
+    retried = {number for number, row in states if row["capture_status"] in RETRIED_STATUSES}
+    still_open = [number for (number,) in tuples(stream.open_runs.read(), "run_id")]
+    assert retried <= set(still_open) < dict(states).keys()
+    assert len(still_open) == len(set(still_open))
 
 
 def test_an_earlier_fault_keeps_blocking_and_a_retry_heals_without_new_records(spark, tmp_path):
@@ -133,3 +153,33 @@ def test_an_earlier_fault_keeps_blocking_and_a_retry_heals_without_new_records(s
         query.stop()
     streamed(files, run(task(3), run_id=21, job_id=2)).catch_up()
     assert tuples(ledger.registry.read(), "job_id") == [(1,)]
+
+
+def test_an_idle_sweep_reads_no_facts_and_a_mended_job_catches_up(spark, tmp_path):
+    listing = staged(attempt(1)) + staged(attempt(3, job=2, run=21))
+    listing.append(entry(f"{folder(attempt(1))}/latest", entry_type="symlink"))
+    jobs = frame(spark, "monitored_jobs", [job(1), job(2)])
+    sweeper = collector(spark, tmp_path, listing)
+    stream = StreamCollector(sweeper, jobs, None, str(tmp_path), lambda: NOW)
+    faulty, waiting = run(task(2, number=-1), run_id=20, job_id=2), run(task(3), run_id=21, job_id=2)
+    stream.sweep(frame(spark, "job_runs", [run(task(1)), faulty, waiting]))
+
+    # Neither the blocked job nor the cleanup that keeps failing is a reason to read facts.
+    facts = [tmp_path / "invocations", tmp_path / "node_results"]
+    saved = {file: file.read_bytes() for table in facts for file in table.rglob("*.parquet")}
+    for table in facts:
+        damage(table)
+    stream.sweep()
+    assert tuples(stream.open_runs.read(), "run_id") == [(20,), (21,)]
+    assert tuples(stream.findings.read()) == [(1, 2, "RUN_IDENTIFIER_INVALID")]
+    for file, content in saved.items():
+        file.write_bytes(content)
+
+    stream.sweep(frame(spark, "job_runs", [run(task(2), run_id=20, job_id=2)]))
+    stream.sweep()
+    assert stream.open_runs.read().isEmpty() and stream.findings.read().isEmpty()
+    assert tuples(sweeper.ledger.registry.read(), "task_run_id", "capture_status") == [
+        (1, "COMPLETE"),
+        (2, "NOT_PRODUCED"),
+        (3, "COMPLETE"),
+    ]

@@ -5,10 +5,12 @@ from dataclasses import replace
 import pytest
 
 from runledger.errors import LedgerError
+from runledger.operators import audits, fact_audit
 from runledger.operators.health import node_health
 from runledger.plans import recovery
 from runledger.plans.sweep import Collector, raise_unless_succeeded
 from runledger.queries import evidence
+from runledger.sources.layout import Layout
 from runledger.sources.ledger import Ledger
 from runledger.sources.tables import KeyedTable
 from tests.builders import (
@@ -33,7 +35,7 @@ STATE = "task_run_id", "capture_status", "capture_error_code", "staging_cleanup_
 
 
 def collector(spark, path, listing):
-    ledger = Ledger(spark, str(path))
+    ledger = Ledger(spark, str(path), layout=Layout(buckets=2))
     return Collector(ledger, ledger.own_staging(frame(spark, "staged_files", listing)), SETTINGS)
 
 
@@ -42,6 +44,10 @@ def fleet(spark, *task_ids, days_ago=1, **settings):
     return frame(spark, "monitored_jobs", [job(**settings)]), frame(spark, "job_runs", [record])
 
 
+def view(ledger, name):
+    return ledger.spark.newSession().table(f"{ledger.namespace.name}.{name}")
+
+
 def everything(ledger):
     return [rows_of(table) for table in (*ledger.records(), ledger.archives.read())]
 
@@ -65,7 +71,7 @@ def test_sweep_routes_every_attempt_and_a_repeat_changes_nothing(spark, tmp_path
     assert tuples(summary, "attempted", "captured", "cleaned", "failed") == [(4, 1, 2, 4)]
     assert tuples(sweeper.ledger.summaries.read(), "failed", "swept_at") == [(4, SETTINGS.now)]
     assert "SWEEP_INCOMPLETE: ARTIFACT_JSON_INVALID," in caplog.text
-    assert tuples(spark.table("node_health"), "node_name") == [("a",)]
+    assert tuples(view(sweeper.ledger, "node_health"), "node_name") == [("a",)]
     with pytest.raises(LedgerError, match="ARTIFACT_JSON_INVALID.*STAGING_CLEANUP_TYPE_INVALID"):
         raise_unless_succeeded(summary, jobs)
 
@@ -99,7 +105,7 @@ def test_collisions_store_no_facts(spark, tmp_path):
     listing, inputs = staged(attempt(1)) + staged(attempt(2)), fleet(spark, 1, 2)
     trial = collector(spark, tmp_path / "trial", listing)
     plan = trial.plan(*inputs)
-    trial.store_evidence(plan.items)
+    trial.store_evidence(trial.examine(plan.items))
     address = tuples(trial.ledger.archives.read(), "path")[1][0]
 
     sweeper = collector(spark, tmp_path / "ledger", listing)
@@ -168,6 +174,7 @@ def test_repairs_take_effect_once(spark, tmp_path):
     newer = results_file(metadata=metadata("next"), results=[result("a"), result("b")])
     sweeper = collector(spark, tmp_path, staged(attempt(1)) + staged(attempt(2), results=newer))
     ledger, inputs = sweeper.ledger, fleet(spark, 1, 2, days_ago=100)
+    sweeper.publish()
     assert [recovery.backfill_staging(sweeper, *inputs).count() for _ in range(2)] == [2, 0]
 
     archives = rows_of(ledger.archives.read())
@@ -176,10 +183,60 @@ def test_repairs_take_effect_once(spark, tmp_path):
     assert [
         tuples(rows, "capture_status", "total_nodes") for rows in verdicts
     ] == [[("COMPLETE", 2)], []]
-    assert node_health(*ledger.records()).count() == 3
-    assert_same_rows(ledger.archives.read(), archives)
+    assert view(ledger, "node_health").count() == 3
+    (held,) = (row for row in archives if "/quarantine/" in row["path"])
+    released = held | {"path": held["path"].replace("/quarantine/", "/raw/")}
+    assert_same_rows(ledger.archives.read(), [*archives, released])
+    audit = audits.archive_integrity(ledger.archives.read(), ledger.registry.read(), SETTINGS)
+    assert tuples(audit, "verdict") == [("INTACT",), ("INTACT",), ("UNREGISTERED",)]
 
     nodes = rows_of(ledger.nodes.read())
     ledger.nodes.replace(ledger.nodes.read().where("task_run_id = 2"))
+    assert view(ledger, "node_health").count() == 2
     assert [recovery.restore_node_facts(ledger, SETTINGS).count() for _ in range(2)] == [1, 0]
-    assert_same_rows(ledger.nodes.read(), nodes)
+    assert_same_rows(view(ledger, "node_health"), nodes)
+
+
+def test_other_bytes_at_the_raw_address_keep_an_attempt_in_quarantine(spark, tmp_path):
+    newer = results_file(metadata=metadata("next"))
+    sweeper = collector(spark, tmp_path, staged(attempt(1), results=newer))
+    ledger = sweeper.ledger
+    recovery.backfill_staging(sweeper, *fleet(spark, 1, days_ago=100))
+    ((address,),) = tuples(ledger.archives.read(), "path")
+    foreign = entry(address.replace("/quarantine/", "/raw/"), b"foreign")
+    ledger.archives.append(frame(spark, "evidence_archives", [foreign]))
+    before = everything(ledger)
+    verdicts = recovery.reprocess_quarantine(ledger, replace(SETTINGS, results_schemas=("next",)))
+    assert tuples(verdicts, "capture_status", "error_code", "archive_path") == [
+        ("QUARANTINED", "ARCHIVE_HASH_COLLISION", address)
+    ]
+    for now, then in zip(everything(ledger), before):
+        assert_same_rows(now, then)
+
+
+def test_the_fact_audit_finds_altered_lost_added_and_repeated_facts(spark, tmp_path):
+    results = results_file(results=[result("a"), result("b")])
+    listing = [file for n in range(1, 5) for file in staged(attempt(n), results=results)]
+    listing += staged(attempt(5), results=results_file(results=[]))
+    sweeper = collector(spark, tmp_path, listing)
+    recovery.backfill_staging(sweeper, *fleet(spark, *range(1, 6), days_ago=100))
+    _, invocations, nodes, _ = everything(sweeper.ledger)
+    build = {row["task_run_id"]: row for row in invocations}
+    node = {(row["task_run_id"], row["unique_id"]): row for row in nodes}
+    invocations = [build[1] | {"parser_version": "0.9"}, build[3], build[3], build[5]]
+    invocations += [build[2], build[2] | {"command": "run"}]
+    nodes = [node[1, "a"] | {"execution_seconds": 1.5000004}, node[1, "b"]]
+    nodes += [node[2, "a"] | {"execution_seconds": 1.500001}, node[2, "b"] | {"compile_seconds": 0}]
+    nodes += [node[3, "a"], node[3, "a"], *[node[3, "b"] | {"unique_id": "B"}] * 2]
+    audit = fact_audit.fact_integrity(
+        fact_audit.archived_builds(sweeper.ledger.archives.read(), SETTINGS),
+        frame(spark, "invocations", invocations),
+        frame(spark, "node_results", nodes),
+    )
+    assert tuples(audit, "task_run_id", *audit.columns[-7:]) == [
+        (1, "EQUAL", 2, 0, 0, 0, 0, True),
+        (2, "CHANGED", 2, 0, 0, 2, 0, False),
+        (3, "REPEATED", 2, 1, 1, 0, 2, False),
+        (4, "MISSING", 2, 2, 0, 0, 0, False),
+        (5, "EQUAL", 0, 0, 0, 0, 0, True),
+    ]

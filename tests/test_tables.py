@@ -14,23 +14,39 @@ from runledger.errors import LedgerError
 from runledger.operators import merge
 from runledger.operators.merge import merged_rows, moves_forward
 from runledger.session import discarding_intermediates, materialize, together
-from runledger.sources import tables
-from runledger.sources.tables import KeyedTable, Table
-from tests.builders import attempt, frame, registered
+from runledger.sources.layout import Layout
+from runledger.sources.ledger import Ledger
+from runledger.sources.tables import Bucketing, KeyedTable, Namespace, Partitioning, Table
+from tests.builders import attempt, damage, frame, registered
 from tests.comparing import tuples
 
 SCHEMA = "id int not null, name string not null, note string"
 
 
+def keyed(spark, folder, partition="string(id DIV 10)"):
+    placement = Partitioning("part", partition), Bucketing(2, ["id"])
+    return KeyedTable(Namespace(spark, str(folder)), "items", SCHEMA, ["id"], *placement)
+
+
+def forget(table):
+    """Leave the catalog as a new application without a metastore finds it."""
+    table.spark.sql(f"DROP TABLE {table.name}")
+
+
+def expire(table):
+    for folder in table.superseded():
+        shutil.rmtree(urlparse(folder).path)
+
+
 @pytest.fixture
 def table(spark, tmp_path):
-    return KeyedTable(spark, str(tmp_path / "table"), SCHEMA, ["id"])
+    return keyed(spark, tmp_path)
 
 
 def test_merge_updates_every_repeat_and_deletes_nothing(spark, table):
     assert table.read().isEmpty()
     table.replace(frame(spark, SCHEMA, [(1, "a", "x"), (1, "b", "x"), (2, "c", "x")]))
-    before = table.read()
+    before = spark.read.parquet(*table.read().inputFiles())
     for rows in ([(1, "new"), (3, "d")], [(1, "new"), (3, "d")], [(4, "e")], []):
         table.merge(frame(spark, SCHEMA, rows))
     updated = (1, "new", None)
@@ -60,77 +76,86 @@ def test_a_stored_key_offered_twice_is_refused_and_nothing_changes(spark, table)
     assert tuples(table.read(), "id", "name") == [(1, "old")]
 
 
-def test_pinned_rows_tell_their_ranges_and_put_returns_only_them(spark, tmp_path):
-    table = KeyedTable(spark, str(tmp_path), SCHEMA, ["id"], range_of="id DIV 10")
-    table.replace(frame(spark, SCHEMA, [(1, "old"), (2, "beside it")]))
-    rows, ranges = table.pinned(frame(spark, SCHEMA, [(1, "a"), (35, "b")]), "rows")
-    assert ranges == {0, 3}
-    assert tuples(table.put(rows, ranges), "id", "name") == [(1, "a"), (35, "b")]
-    for nothing in (rows.limit(0), rows.where("id < 0").distinct()):
-        assert table.pinned(nothing, "rows")[1] == set()
-
-
-def test_failed_and_unfinished_writes_stay_invisible(spark, table):
+def test_failed_and_unfinished_writes_stay_invisible(spark, table, tmp_path):
     table.merge(frame(spark, SCHEMA, [(1, "a")]))
     failing = spark.range(8).selectExpr("int(id)", "string(1 DIV (id - 7)) AS name", "'' AS note")
-    with pytest.raises((PySparkException, Py4JJavaError)):
-        table.put(failing)
-    unfinished = Path(table.folder, "0000000007-full")
-    unfinished.mkdir()
+    for write in (table.append, table.replace):
+        with pytest.raises((PySparkException, Py4JJavaError)):
+            write(failing)
+    unfinished = tmp_path / f"items/rewritten-{'9' * 20}/part=0"
+    unfinished.mkdir(parents=True)
     (unfinished / "part-0.parquet").write_bytes(b"half a file")
-    table.merge(frame(spark, SCHEMA, [(2, "b")]))
+    forget(table)
+    keyed(spark, tmp_path).merge(frame(spark, SCHEMA, [(2, "b")]))
     assert tuples(table.read(), "id", "name") == [(1, "a"), (2, "b")]
 
 
-def test_a_hundred_writes_leave_few_live_folders_and_the_rest_can_go(spark, tmp_path):
-    log = Table(spark, str(tmp_path), "id long")
-    for number in range(100):
-        log.append(spark.range(number, number + 1, numPartitions=1))
-        assert len(log.live_folders()) <= tables.MAX_FOLDERS + 1
-    assert len(log.superseded()) >= 90
-    for folder in log.superseded():
-        shutil.rmtree(folder)
-    assert tuples(log.read()) == [(number,) for number in range(100)]
-
-
-def test_changes_to_a_ranged_copy_match_a_dictionary(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(tables, "MAX_FOLDERS", 3)
-    expected = {key: "origin" for key in range(0, 40, 3)}
-    frame(spark, SCHEMA, list(expected.items())).write.parquet(f"{tmp_path}/origin")
-    table = KeyedTable(spark, f"{tmp_path}/copy", SCHEMA, ["id"], f"{tmp_path}/origin", "id DIV 10")
-    changes = [[1], [2, 11], [4], [5], [5, 12], [1, 50], [50], [13, 22], [39, 7]]
-    for step, keys in enumerate(changes):
+def test_readers_see_all_of_a_merge_or_none(spark, table, monkeypatch):
+    old, new = [(1, "old"), (11, "old")], [(1, "new"), (11, "new"), (21, "new")]
+    table.append(frame(spark, SCHEMA, old))
+    seen, run = [], spark.sql
+
+    def run_and_look(statement):
+        result = run(statement)
+        seen.append(tuples(spark.newSession().table(table.name), "id", "name"))
+        return result
+
+    monkeypatch.setattr(spark, "sql", run_and_look)
+    table.merge(frame(spark, SCHEMA, new))
+    assert seen == [old] * (len(seen) - 1) + [new]
+
+
+def test_changes_match_a_dictionary_and_superseded_folders_can_go(spark, tmp_path):
+    folder, expected = tmp_path / "it's a folder", {key: "first" for key in range(0, 40, 3)}
+    table = keyed(spark, folder)
+    table.append(frame(spark, SCHEMA, list(expected.items())))
+    for step, keys in enumerate([[1], [3, 11], [4], [4, 12], [1, 50], [50], [13, 22], [39, 7]]):
         expected |= dict.fromkeys(keys, f"step {step}")
-        change = table.put if step % 2 else table.merge
-        change(frame(spark, SCHEMA, [(key, f"step {step}") for key in keys]))
-        for folder in table.superseded():
-            shutil.rmtree(folder)
+        table.merge(frame(spark, SCHEMA, [(key, f"step {step}") for key in keys]))
+        if step % 2:
+            forget(table)
+            table = keyed(spark, folder)
+        expire(table)
         assert tuples(table.read(), "id", "name") == sorted(expected.items())
-    assert tuples(spark.sql(table.sql())) == tuples(table.read())
-    assert tuples(table.read([2]), "id") == [(21,), (22,), (24,), (27,)]
-    table.compact()
-    shutil.rmtree(f"{tmp_path}/origin")
-    assert tuples(table.read(), "id", "name") == sorted(expected.items())
-
-
-def test_a_merge_skips_other_ranges_and_leaves_older_folders_in_place(spark, tmp_path):
-    table = KeyedTable(spark, str(tmp_path), SCHEMA, ["id"], range_of="id DIV 10")
-    table.replace(frame(spark, SCHEMA, [(1, "old"), (11, "elsewhere")]))
-    own, other = table.live_folders()
-    for file in Path(other).glob("*.parquet"):
-        file.write_bytes(b"made-up damage that fails any read")
-    for name in ("new", "newer"):
-        table.merge(frame(spark, SCHEMA, [(2, name)]))
-    assert tuples(table.read([0]), "id", "name") == [(1, "old"), (2, "newer")]
-    assert own in table.live_folders() and len(table.live_folders()) == 3
-
-
-def test_new_keys_are_written_once_and_read_without_a_join(spark, table, capsys):
+    assert len(list(folder.glob("items/*/part=*"))) == 5
+
+
+def test_a_merge_rewrites_only_the_partitions_that_it_touches(spark, tmp_path):
+    table = keyed(spark, tmp_path, partition="name")
+    table.append(frame(spark, SCHEMA, [(1, "january"), (2, "february"), (3, "february")]))
+    untouched = set(table.read().inputFiles())
+    table.merge(frame(spark, SCHEMA, [(2, "march"), (4, "march")]))
+    assert tuples(table.stored(), "id", "name", "part") == [
+        (1, "january", "january"),
+        (2, "march", "february"),
+        (3, "february", "february"),
+        (4, "march", "march"),
+    ]
+    (kept,) = untouched & set(table.read().inputFiles())
+    assert "part=january" in kept
+
+    damage(tmp_path / "items/first")
+    table.update(table.stored(["march"]).selectExpr("id", "'april' AS name", "part"), ["march"])
+    assert tuples(table.stored(["march"]), "id", "name") == [(4, "april")]
+
+
+def test_new_keys_are_written_once_and_read_without_a_join(spark, table, plan_of):
     for number in range(3):
         table.merge(frame(spark, SCHEMA, [(number, "a")]))
     assert spark.read.option("recursiveFileLookup", True).parquet(table.folder).count() == 3
-    table.read().explain()
-    assert "Join" not in capsys.readouterr().out
+    assert "Join" not in plan_of(table.read())
+
+
+def test_a_table_without_partitions_is_replaced_whole(spark, tmp_path):
+    def opened():
+        return Table(Namespace(spark, str(tmp_path)), "state", "id long")
+
+    for size in (3, 0, 2):
+        opened().replace(spark.range(size))
+        forget(opened())
+        assert opened().read().count() == size
+    expire(opened())
+    assert tuples(opened().read()) == [(0,), (1,)] and len(list(tmp_path.glob("state/*"))) == 1
 
 
 @pytest.mark.parametrize("words, passing", [(1, 20_000), (100_000, 1000)])
@@ -148,6 +173,19 @@ def test_merge_casts_its_keys_whatever_the_filters_size(spark, table, monkeypatc
     assert tuples(table.read(), "id", "name") == [(1, "a"), (2, "c"), (3, "d")]
 
 
+def test_a_ledger_keeps_its_first_layout_and_its_namespace_one_folder(spark, tmp_path):
+    first = Ledger(spark, str(tmp_path), "kept_layout", Layout(buckets=3))
+    assert Ledger(spark, str(tmp_path), layout=Layout(buckets=5)).layout == first.layout
+    for name in ("kept_layout", "a; DROP VIEW b"):
+        with pytest.raises(LedgerError, match="STORAGE_IDENTIFIER_INVALID"):
+            Ledger(spark, str(tmp_path / "other"), name)
+
+
+def test_a_layout_grows_with_the_records():
+    assert Layout.for_size(0) == Layout(2, 91, 1)
+    assert Layout.for_size(100 << 40) == Layout(10_240, 1, 3)
+
+
 def test_registry_rows_only_move_forward(spark):
     statuses = ["COMPLETE", "QUARANTINED", "NOT_PRODUCED", *schemas.RETRIED_STATUSES]
     states = list(product(statuses, [None, "digest"]))

@@ -4,7 +4,9 @@ from datetime import timedelta
 
 from runledger.operators import health, timelines
 from runledger.plans.views import TIMELINE_VIEWS, Timelines, publish_health_views
+from runledger.schemas import RECORD_TABLES
 from runledger.sources.snapshot import Snapshot
+from runledger.sources.tables import Namespace, parquet_source
 from tests.builders import NOW, SETTINGS, attempt, frame, job, registered
 from tests.comparing import assert_same_rows, stated_rows, tuples
 
@@ -83,9 +85,9 @@ def test_late_evidence(spark, data_dir):
 
 
 def test_timeline_views_are_withdrawn_when_their_source_is(spark, small_dir, tmp_path):
-    tables = Snapshot(spark, small_dir)
+    tables, namespace = Snapshot(spark, small_dir), Namespace(spark, str(tmp_path), "trial")
+    records = [parquet_source(spark, tables.path(name)) for name in RECORD_TABLES]
     for origin, readable in ((tables, True), (Snapshot(spark, str(tmp_path)), False)):
-        source = Timelines(origin, SETTINGS)
-        publish_health_views(*tables.records(), source, prefix="trial_")
-        assert {spark.catalog.tableExists(f"trial_{name}") for name in TIMELINE_VIEWS} == {readable}
-        assert "archive_path" not in spark.table("trial_run_health").columns
+        publish_health_views(namespace, records, Timelines(origin, SETTINGS))
+        assert {spark.catalog.tableExists(f"trial.{name}") for name in TIMELINE_VIEWS} == {readable}
+        assert "archive_path" not in spark.table("trial.run_health").columns
