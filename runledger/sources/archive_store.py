@@ -69,7 +69,7 @@ class ArchiveStore(Table):
         """The partitions that the ``path`` of some rows belong in. Their number is bounded."""
         column, prefix = self.partitioning
         # Spark prunes only by a side of a join that has a filter.
-        prefixes = rows.selectExpr(f"{prefix} AS {column}").distinct().where(f"{column} > ''")
+        prefixes = rows.groupBy(F.expr(f"{prefix} AS {column}")).count().where("count > 0")
         return self.stored().join(F.broadcast(prefixes), column, "left_semi")
 
 

@@ -1,6 +1,8 @@
 """Properties of the physical plans that matter at scale."""
 
 import re
+from importlib.metadata import distributions
+from importlib.util import find_spec
 
 import pytest
 from pyspark.sql import functions as F
@@ -115,3 +117,10 @@ def test_a_jobs_queue_is_trimmed_before_its_shuffle(cluster, small_dir, plan_of)
     found = discovery.discovery_of(Snapshot(cluster, small_dir))
     plan = plan_of(backlog.sweep_batch(found.items(), found.jobs))
     assert re.search("WindowGroupLimit.*100, Partial", plan)
+
+
+def test_all_tests_run_on_workers_that_lack_the_package(spark):
+    if any(distributions(name="runledger")):
+        pytest.skip("the package is installed, so every worker finds it")
+    is_found = F.udf(lambda: find_spec("runledger") is not None, "boolean")
+    assert not spark.range(1).select(is_found()).first()[0]
