@@ -1,6 +1,7 @@
 """Reading and writing calendar dates in the layouts that running text uses."""
 
 import re
+from collections import defaultdict
 from contextlib import suppress
 from datetime import date
 
@@ -28,6 +29,7 @@ LAYOUTS = (
     "{name:.3} {day}, {year}",
 )
 _MONTH_OF = {spelling: at for at, name in enumerate(MONTHS, 1) for spelling in (name, name[:3])}
+_DAYS_BY_FORM: dict[tuple, list[int]] = {}
 _NAME = f"(?:{'|'.join(_MONTH_OF)})"
 SHAPE = (
     r"\d{4}-\d\d-\d\d(?!\d|-\d)|\d{4}/\d\d/\d\d\b|\d\d\.\d\d\.\d{4}(?!\w|[.-]\d)"
@@ -51,3 +53,22 @@ def read(text: str) -> tuple[str, int] | None:
             if ordinal in DAYS and write(layout, ordinal) == text:
                 return layout, ordinal
     return None
+
+
+def days_like(ordinal: int) -> list[int]:
+    """The days that every layout spells as it does this one, in order.
+
+    They agree in which numbers have two digits, in whether the day could be a month, and in whether
+    the month's name has a short form.
+    """
+    if not _DAYS_BY_FORM:
+        by_form = defaultdict(list)
+        for day in DAYS:
+            by_form[_form(day)].append(day)
+        _DAYS_BY_FORM.update(by_form)
+    return _DAYS_BY_FORM[_form(ordinal)]
+
+
+def _form(ordinal: int) -> tuple[bool, ...]:
+    day = date.fromordinal(ordinal)
+    return day.month > 9, day.day > 9, day.day > 12, len(MONTHS[day.month - 1]) > 3

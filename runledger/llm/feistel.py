@@ -8,6 +8,7 @@ from runledger.session import ship_with_tasks
 ship_with_tasks(__name__)
 
 ROUNDS = 10
+BLOCK_VALUES = 128
 
 
 class Permutation:
@@ -31,7 +32,21 @@ class Permutation:
     def choices[T](
         self, values: Sequence[T], options: Sequence[Sequence[T]], domain: str
     ) -> list[T]:
-        """The image of a sequence in which each position takes one of its own options."""
+        """The image of a sequence in which each position takes one of its own options.
+
+        A long one is permuted in blocks, each in an order that depends on all the blocks before.
+        """
+        image = []
+        for start in range(0, len(values), BLOCK_VALUES):
+            block = slice(start, start + BLOCK_VALUES)
+            image += self._block(values[block], options[block], domain)
+            original = list((values if self.step > 0 else image)[block])
+            domain = hashlib.sha256(f"{domain}{original!a}".encode()).hexdigest()
+        return image
+
+    def _block[T](
+        self, values: Sequence[T], options: Sequence[Sequence[T]], domain: str
+    ) -> list[T]:
         number, size = 0, 1
         for value, allowed in zip(values, options, strict=True):
             number += size * allowed.index(value)

@@ -8,6 +8,8 @@ shuffle.
 
 import ipaddress
 import re
+import unicodedata
+from bisect import bisect_left
 from collections import Counter
 from collections.abc import Callable, Iterable
 from contextlib import suppress
@@ -18,7 +20,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from runledger.llm import dates
+from runledger.llm.dates import SHAPE, days_like, read, write
 from runledger.llm.feistel import Permutation
 from runledger.llm.frames import doc_id, valid_text
 from runledger.session import ship_with_tasks
@@ -28,9 +30,9 @@ ship_with_tasks(__name__)
 # The area, group and serial numbers that a US social security number can have.
 SSN_PARTS = ([area for area in range(1, 900) if area != 666], range(1, 100), range(1, 10000))
 # A character is replaced within its class; a to f stand apart so that hexadecimal stays so.
-SECRET_CLASSES = (digits, "abcdef", ascii_lowercase[6:], "ABCDEF", ascii_uppercase[6:])
-# The characters of an address, by class; accented letters are replaced by accented ones.
-EMAIL_CLASSES = (digits, ascii_lowercase, "àáâãäåæçèéêëìíîïðñòóôõöøùúûüýþ")
+SYMBOLS = "!#$%&*?^~"
+SECRET_CLASSES = (digits, "abcdef", ascii_lowercase[6:], "ABCDEF", ascii_uppercase[6:], SYMBOLS)
+EMAIL_CLASSES = (digits, ascii_lowercase)
 # The countries whose IBANs end in a full group of four characters, by the number of groups.
 FULL_GROUP_IBANS = {
     4: "BE",
@@ -47,8 +49,9 @@ def pseudonymise(docs: DataFrame, secret: bytes) -> DataFrame:
     All other characters stay as they are, and so do candidates that fail validation. A null text
     stays null with zero counts. Rows are rewritten alone, so ids may be null or repeated.
 
-    A day gets the same pseudonym in every layout, unless that one would read as another layout
-    there, as 03/04/1990 would in place of 25/12/1990.
+    A credential of any length is replaced whole: up to its closing quote or the end of its line, or
+    unquoted up to white space. Only its spaces and separating punctuation stay. A day gets the same
+    pseudonym in every layout; 03/04/1990 is read with the month first.
     """
     found = docs.select(doc_id(), rewritten(valid_text(), secret).alias("found"))
     return found.select("doc_id", "found.*")
@@ -102,14 +105,31 @@ def _fill(layout: str, characters: Iterable[str], slot: str = "[0-9]") -> str:
 
 
 def _within_classes(value: str, classes: Iterable[str], domain: str, shuffle: Permutation) -> str:
-    options = [next((group for group in classes if letter in group), letter) for letter in value]
-    return "".join(shuffle.choices(value, options, domain))
+    class_of = {letter: group for group in classes for letter in group}
+    class_of |= {letter: _letters_like(letter) for letter in set(value) - class_of.keys()}
+    return "".join(shuffle.choices(value, [class_of[letter] for letter in value], domain))
+
+
+def _letters_like(letter: str) -> str:
+    """Beyond ASCII, the letters or digits of the same kind in the same 128 code points."""
+    if letter.isascii() or not letter.isalnum():
+        return letter
+    kind, start = (unicodedata.category(letter), _has_twin(letter)), ord(letter) & -128
+    block = map(chr, range(start, start + 128))
+    return "".join(own for own in block if (unicodedata.category(own), _has_twin(own)) == kind)
+
+
+def _has_twin(letter: str) -> bool:
+    """Whether a letter can change its case and change back, within its 128 code points."""
+    twin = letter.swapcase()
+    return len(twin) == 1 and twin.swapcase() == letter != twin and ord(twin) ^ ord(letter) < 128
 
 
 def _email(value: str, shuffle: Permutation) -> str:
     name, dot, top_level = value.rpartition(".")
-    image = _within_classes(name.lower(), EMAIL_CLASSES, "email", shuffle)
-    cased = (new.upper() if old.isupper() else new for old, new in zip(name, image))
+    folded = "".join(letter.lower() if _has_twin(letter) else letter for letter in name)
+    image = _within_classes(folded, EMAIL_CLASSES, "email", shuffle)
+    cased = (new if old == low else new.upper() for old, low, new in zip(name, folded, image))
     return "".join([*cased, dot, top_level])
 
 
@@ -174,35 +194,42 @@ def _ip_address(value: str, shuffle: Permutation) -> str | None:
 
 
 def _date(value: str, shuffle: Permutation) -> str | None:
-    """Walks on through the permutation until it meets a day that reads back in the same layout."""
-    if not (found := dates.read(value)):
+    if not (found := read(value)):
         return None
     layout, day = found
-    while True:
-        (day,) = shuffle.choices([day], [dates.DAYS], "date")
-        if dates.read(image := dates.write(layout, day)) == (layout, day):
-            return image
-
-
-_ACCENTED = "À-ÖØ-öø-ÿ"
-_MAILBOX = rf"[\w{_ACCENTED}][\w{_ACCENTED}.%+-]{{0,63}}"
-_SECRET_NAME = "(?i:password|passwd|secret|token|api_?key|access_?key)"
+    days = days_like(day)
+    return write(layout, days[shuffle.number(bisect_left(days, day), len(days), f"day {days[0]}")])
+
+
+# The letters of the Latin, Greek, Cyrillic and Armenian scripts beyond ASCII.
+_CASED = "À-ÖØ-öø-ɏΆΈ-ϿЀ-ԯԱ-Ֆա-ևḀ-ỿ"
+# Other scripts may run on without spaces, so they count only where no such mailbox follows them.
+_MAILBOX = rf"(?:(?<![{_CASED}.%+-])[\w{_CASED}.%+-]++|(?u:(?<!\w)[^\W{_CASED}0-z]++))"
+_DOMAIN = rf"(?u:[\w-]++\.)+(?:[A-Za-z]{{2,}}+|[{_CASED}]{{2,}}+)(?!\w)"
+# What credentials are called. The last two are everyday words as well.
+_KEY_NAME = r"(?i:pass(?:word|wd|phrase)|(?:api|access|secret|private)[_-]?key)"
+_SECRET_NAME = rf"\w*?(?:{_KEY_NAME}|(?i:secret|token))"
+_UNQUOTED = rf"((?:[^\s\"']|[\"'](?=[\w{SYMBOLS}]))++)"
+_SECRETS = (
+    r"(?:AKIA|ASIA)([A-Z0-9]{16})\b",
+    r"(?:gh[pousr]_|xox[abprs]-|sk_live_)([\w-]{20,}+)",
+    r"(?<!-)eyJ([\w-]{8,}+(?:\.[\w-]++){2,}+)",
+    r"BEGIN (?:[A-Z]++ )?PRIVATE KEY-----((?:[^-]|-(?!-))++)(?=-----END)",
+    r"[a-z][a-z0-9]*+://[^\s/:@]*+:([^\s/]+)@",
+    rf"(?i:authorization[\"']? ?[:=] ?[\"']?(?:basic|bearer|token)) {_UNQUOTED}",
+    rf"Bearer (?=[\w.+/=-]{{20}}){_UNQUOTED}",
+    *(
+        rf"{_SECRET_NAME}[\"']?[ \t]*+[=:][ \t]*+{mark}(?:{mark * 2})?((?:[^{mark}\\\n]|\\.?)++)"
+        for mark in "\"'"
+    ),
+    rf"{_SECRET_NAME}(?:=(?!=)| ++= *+(?=\S{{6}})|: (?=\S{{6}})(?=\S*\d)){_UNQUOTED}",
+    rf"\w*?{_KEY_NAME}: ?(?=\S{{6}}){_UNQUOTED}",
+)
 _END = r"(?!\w|[.-]\d)"
 # Kind, pattern and replacement, in order of precedence. A group narrows what is replaced.
 _SHAPES: list[tuple[str, str, Callable[[str, Permutation], str | None]]] = [
-    (
-        "email",
-        rf"{_MAILBOX}@(?:[A-Za-z0-9{_ACCENTED}-]{{1,63}}\.){{1,8}}[A-Za-z]{{2,24}}\b",
-        _email,
-    ),
-    ("secret", r"(?:AKIA|ASIA)([A-Z0-9]{16})\b", _secret),
-    ("secret", r"(?:gh[pousr]_|xox[abprs]-|sk_live_)([\w-]{20,255})", _secret),
-    ("secret", rf"\w{{0,32}}?{_SECRET_NAME}[\"']? ?[=:] ?[\"']([^\s\"']{{6,1024}})", _secret),
-    (
-        "secret",
-        rf"\w{{0,32}}?{_SECRET_NAME}(?:=| = |: (?=\S{{0,64}}\d))([\w+/!@#-]{{6,1024}})",
-        _secret,
-    ),
+    ("email", f"{_MAILBOX}@{_DOMAIN}", _email),
+    *(("secret", shape, _secret) for shape in _SECRETS),
     # Only their length tells these from an IBAN that goes on with the next word in capitals.
     *(
         ("iban", rf"(?:{countries})\d\d(?: [A-Z0-9]{{4}}){{{groups - 1}}}\b", _iban)
@@ -220,7 +247,7 @@ _SHAPES: list[tuple[str, str, Callable[[str, Permutation], str | None]]] = [
     ("phone", rf"\+1[ .-]?(\(?\d{{3}}\)?[ .-]?\d{{3}}[ .-]?\d{{4}}){_END}", _north_american_phone),
     (
         "phone",
-        rf"(?:1-)?(\([2-9]\d\d\) ?\d{{3}}[ .-]\d{{4}}|[2-9]\d\d[.-]\d{{3}}[.-]\d{{4}}){_END}",
+        rf"(?:1-)?(\([2-9]\d\d\) ?\d{{3}}[ .-]\d{{4}}|[2-9]\d\d[ .-]\d{{3}}[ .-]\d{{4}}){_END}",
         _north_american_phone,
     ),
     (
@@ -228,7 +255,7 @@ _SHAPES: list[tuple[str, str, Callable[[str, Permutation], str | None]]] = [
         rf"\+[1-9](?:\d{{0,2}} ?\(\d{{1,4}}\)(?:[ -]?\d){{5,11}}|(?:[ -]?\d){{7,14}}){_END}",
         _international_phone,
     ),
-    ("date", dates.SHAPE, _date),
+    ("date", SHAPE, _date),
 ]
 KINDS = tuple(dict.fromkeys(kind for kind, _, _ in _SHAPES))
 _FORMATS = [(kind, re.compile(shape, re.ASCII), replace) for kind, shape, replace in _SHAPES]
@@ -236,4 +263,4 @@ _CANDIDATE = re.compile(
     r"(?<!\w)(?<!\d\.)(?:" + "|".join(shape for _, shape, _ in _SHAPES) + ")", re.ASCII
 )
 # Every shape holds one of these, so a text without any is passed over.
-_HINT = "[0-9@=:_]|A[KS]IA|xox"
+_HINT = "[0-9@=:_]|A[KS]IA|xox|eyJ|Bearer|PRIVATE KEY"
