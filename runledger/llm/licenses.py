@@ -1,7 +1,7 @@
 """Licence detection by canonical digests.
 
 Texts are reduced to a canonical form, along the lines of the SPDX matching guidelines: lower case,
-no copyright lines, list numbers, punctuation or spacing, and one spelling for equivalent words. The
+no copyright notice, list numbers, punctuation or spacing, and one spelling of equivalent words. The
 SHA-256 of the entire text is hash-joined to those of known licences. So are the digests of its
 opening comment, paragraphs and lines, which finds a header or notice inside a longer document.
 Everything is a built-in Spark expression, and only digests of whole texts and matches are shuffled.
@@ -37,8 +37,40 @@ EQUIVALENTS = {
     "whilst": "while",
     "wilful": "willful",
 }
-_COPYRIGHT_LINE = (
-    r"\n[^\p{L}\p{N}\n(©]*+(?:copyright[\h:]*+(?:\(c\)|©|[<\[{]|\d{4})|©|\(c\)\h*+\d{4})[^\n]*+"
+# Words after "Copyright" that name no holder, as where a licence's own line begins with it.
+NO_HOLDERS = """
+    and or in is of on to for disclaimer doctrines? holders? interests? laws? licen[cs]es? notices?
+    owners? permission protection statements? treaty
+""".split()
+# What may follow a full stop inside the name of a holder.
+NAME_ENDINGS = "and or et al co corp gmbh inc kg llc ltd".split()
+# How licences and notices begin; the name of a holder ends there even without a full stop.
+OPENINGS = (
+    "all rights reserved",
+    "(?:licen[cs]ed|released|distributed|available) under",
+    "permission (?:is|to)",
+    "redistribution and",
+    "spdx-",
+    "this (?:file|program|project|software|source|work)",
+)
+_YEARS = r"\d{4}(?:[\h,–-]++\d{4})*+"
+_SIGN = (
+    rf"copyright[\h:]*+(?:(?:\(c\)|©)\h*+(?:{_YEARS})?|(?=[<\[{{])|{_YEARS})"
+    rf"|©\h*+(?:{_YEARS})?|\(c\)\h*+{_YEARS}"
+    rf"|(?-i:C)opyright\h++(?!(?:{'|'.join(NO_HOLDERS)})\b)(?=\p{{L}})"
+)
+_HOLDER_END = (
+    rf"(?=\n|\z|\b(?:{'|'.join(OPENINGS)}))"
+    rf"|(?<!\b\p{{L}})[.;](?=\h++(?!(?:{'|'.join(NAME_ENDINGS)})\b)\p{{L}})"
+)
+# Where no name ends soon after the sign, only the sign and its years count as the notice.
+_COPYRIGHT_NOTICE = (
+    r"(?i)\n[^\p{L}\p{N}\n(©]*+((?:[\w.-]++\h){1,4}licen[cs]e(?:\h\(\w++\))?\h++)?"
+    rf"(?:\h*+(?:{_SIGN})(?:[^\n]{{0,200}}?(?:{_HOLDER_END}))?)++\h*+(all rights reserved)?"
+)
+_SPDX_EXPRESSION = (
+    r"(?i)spdx-licen[cs]e-identifier:"
+    r"((?:[\h(]*+[\w.+-]++[\h)]*+(?:or|and|with)\b)*+[\h(]*+[\w.+-]++)"
 )
 _LIST_NUMBER = r"[.:;][\s#*/;-]{0,80}\s\(?(?:\d{1,2}|[a-z])[.)](?=\s)"
 _OPENING_COMMENT = r"\A(?:#!.*+)?\s*+((?s:/\*.*?\*/|<!--.*?-->)|(?:\h*+(?:#|//|--|;).*+\R?)++)"
@@ -48,10 +80,13 @@ def scan(docs: DataFrame, catalogue: DataFrame | None = None) -> DataFrame:
     """Per document: ``doc_id``, its ``digest`` and the licences of the catalogue that it holds.
 
     ``whole_text_license`` is set if the entire text is a licence. ``licenses`` lists, sorted, all
-    that match the text, its opening comment, a paragraph or a line, and ``category`` is the
-    strictest among them. A changed word is no match. A null or empty text has the digest of nothing
-    and no licence. Rows with the same id, null included, and the same canonical text are reported
-    once.
+    that match the text, its opening comment, a paragraph or a line, or that an SPDX expression
+    names, and ``category`` is the strictest among them. "All rights reserved" counts only where
+    nothing is granted. A changed word is no match.
+
+    Of a line of any length, only a leading copyright notice is left out. A null or empty text has
+    the digest of nothing and no licence. Rows with the same id, null included, and the same
+    canonical text are reported once.
     """
     catalogue = default_catalogue(docs.sparkSession) if catalogue is None else catalogue
     small = catalogue.count() <= MAX_BROADCAST_DIGESTS
@@ -59,17 +94,23 @@ def scan(docs: DataFrame, catalogue: DataFrame | None = None) -> DataFrame:
     catalogue = catalogue.hint("broadcast" if small else "shuffle_hash")
 
     text = F.col("text")
-    every_part = F.concat(let(_canonical_lines(text), _digests), _comment_digests(text))
+    every_part = let(
+        _canonical_lines(text),
+        lambda lines: F.concat(_digests(lines), _comment_digests(text), _spdx_digests(text, lines)),
+    )
     digests = texts(docs).select("doc_id", every_part.alias("all"))
     parts = digests.select("doc_id", F.col("all")[0].alias("digest"), "all")
     parts = parts.select("doc_id", "digest", F.explode_outer("all").alias("part"))
     is_whole = F.col("part") == F.col("digest")
     matches = parts.join(catalogue, "part", "left").where(is_whole | F.isnotnull("license"))
     strictness = F.array_position(F.lit(list(known.CATEGORIES)), F.col("category"))
+    named = F.sort_array(F.collect_set("license"))
+    grants = F.col("license") != known.RESERVED[0]
+    granted = F.when(F.bool_or(grants), F.array_remove(named, known.RESERVED[0])).otherwise(named)
     return matches.groupBy("doc_id", "digest").agg(
         F.min(F.when(is_whole, F.col("license"))).alias("whole_text_license"),
-        F.sort_array(F.collect_set("license")).alias("licenses"),
-        F.max_by("category", strictness).alias("category"),
+        granted.alias("licenses"),
+        F.max_by("category", F.struct(grants, strictness)).alias("category"),
     )
 
 
@@ -115,8 +156,8 @@ def _literal_rows(spark: SparkSession, rows: list[tuple[str, ...]], *names: str)
 
 def _canonical_lines(text: Column) -> Column:
     """The canonical form, but still with its line breaks."""
-    text = F.regexp_replace(F.concat(F.lit("\n"), F.lower(text)), _COPYRIGHT_LINE, "\n")
-    text = F.regexp_replace(text, _LIST_NUMBER, "\n")
+    text = F.regexp_replace(F.concat(F.lit("\n"), text), _COPYRIGHT_NOTICE, "\n$1\n$2\n\n")
+    text = F.regexp_replace(F.lower(text), _LIST_NUMBER, "\n")
     for variant, spelling in EQUIVALENTS.items():
         text = F.replace(text, F.lit(variant), F.lit(spelling))
     return F.regexp_replace(F.replace(text, F.lit(" ")), r"[^\p{L}\p{N}\n]+", "")
@@ -140,3 +181,11 @@ def _digests(lines: Column) -> Column:
 def _comment_digests(text: Column) -> Column:
     """The digest of the comment that opens a source file, where a header spans paragraphs."""
     return F.transform(F.regexp_extract_all(text, F.lit(_OPENING_COMMENT), 1), canonical_digest)
+
+
+def _spdx_digests(text: Column, lines: Column) -> Column:
+    """For each licence in an expression such as ``(MIT OR GPL-2.0+)``, the digest of its notice."""
+    expressions = F.array_join(F.regexp_extract_all(text, F.lit(_SPDX_EXPRESSION), 1), " ")
+    names = F.split(F.regexp_replace(expressions, "(?i)-only|-or-later", ""), r"[\h()]+")
+    digests = F.transform(names, lambda name: canonical_digest(F.concat(F.lit("License: "), name)))
+    return F.when(lines.contains("spdxlicenseidentifier"), digests).otherwise(F.array())

@@ -1,5 +1,7 @@
 """Canonical digests of licences. The copyright holders in these texts are made up."""
 
+import hashlib
+import re
 import textwrap
 from pathlib import Path
 
@@ -7,7 +9,7 @@ import pytest
 
 from runledger.llm import licenses, queries
 from runledger.llm.license_texts import TEXTS
-from tests.comparing import tuples
+from tests.comparing import rows_of, tuples
 from tests.llm import corpus
 from tests.llm.corpus import ODD_TEXTS, documents, prose
 
@@ -22,12 +24,26 @@ WHOLE = [
     (f"# © 2031 Nobody\n# All rights reserved.\n{BSD.replace('HOLDER', 'OWNER')}", "BSD-3-Clause"),
     (BSD.replace("1.", "*").replace("2.", "*").replace("3.", "(c)"), "BSD-3-Clause"),
     (TEXTS["Apache-2.0"].replace("http:", "https:"), "Apache-2.0"),
+    (f"Copyright (c) 2031 Nobody Ltd. {MIT}", "MIT"),
+    (f"MIT License Copyright (c) 2029-2031 N. O. Body <nobody@example.com> {MIT}", "MIT"),
+    (f"Copyright 2030 Nobody, Inc. and others. Copyright 2031 No Co. Ltd.\n{MIT}", "MIT"),
+    (f"Copyright The Nobody Authors\n\n{MIT}", "MIT"),
+    (MIT.replace(" COPYRIGHT", "\nCOPYRIGHT").replace(" copyright", "\ncopyright"), "MIT"),
+    (f"Copyright 2031 Nobody. Not for sale.\n{MIT}", None),
     (MIT.replace("free of charge", "for a fee"), None),
     (f"{MIT} It shall be used for good.", None),
     *((text, name) for name, text in TEXTS.items()),
 ]
 
 
+def plain_digest(text):
+    """The canonical digest of a text without copyright notices."""
+    text = re.sub(r"[.:;][\s#*/;-]*\s\(?(\d\d?|[a-z])[.)](?=\s)", "", text.lower(), flags=re.ASCII)
+    for variant, spelling in licenses.EQUIVALENTS.items():
+        text = text.replace(variant, spelling)
+    return hashlib.sha256("".join(filter(str.isalnum, text)).encode()).hexdigest()
+
+
 def test_whole_texts_match_however_they_are_laid_out(spark):
     found = licenses.scan(documents(spark, enumerate(text for text, _ in WHOLE)))
     assert tuples(found, "doc_id", "whole_text_license") == list(enumerate(n for _, n in WHOLE))
@@ -49,6 +65,27 @@ def test_notices_and_headers_inside_documents(spark):
     ]
 
 
+def test_notices_after_a_copyright_and_in_spdx_expressions(spark):
+    notices = {
+        "Copyright 2031 Nobody. Licensed under the MIT License.": ["MIT"],
+        "Copyright 2031 Nobody. All rights reserved.": ["LicenseRef-All-Rights-Reserved"],
+        "© 2031 Nobody, all rights reserved. Released under the ISC License": ["ISC"],
+        "SPDX-License-Identifier: GPL-2.0-or-later": ["GPL-2.0"],
+        "SPDX-License-Identifier: MIT OR Apache-2.0": ["Apache-2.0", "MIT"],
+        "x /* SPDX-License-Identifier: (LGPL-2.1+ WITH A-note) AND 0BSD */ MIT": ["0BSD", "LGPL-2.1"],
+    }
+    found = licenses.scan(documents(spark, enumerate(notices)))
+    assert tuples(found, "doc_id", "licenses") == list(enumerate(notices.values()))
+
+
+def test_all_of_a_very_long_line_but_its_notice_is_digested(spark):
+    line = prose(6, 200_000)
+    texts = [line, f"Copyright 2031 Nobody. {line}", f"Copyright 2031 {line}", f"© 2031 {line} x"]
+    found = licenses.scan(documents(spark, enumerate(texts)))
+    expected = [plain_digest(line)] * 3 + [plain_digest(f"{line} x")]
+    assert tuples(found, "doc_id", "digest") == list(enumerate(expected))
+
+
 def test_a_header_of_several_paragraphs_in_the_opening_comment(spark):
     def commented(mark, text):
         return textwrap.indent(f"Copyright 2031 Nobody\n{text}", mark, lambda line: True)
@@ -70,6 +107,9 @@ def test_a_header_of_several_paragraphs_in_the_opening_comment(spark):
 def test_long_licences_with_and_without_their_appendix(spark):
     names = {"Apache-2.0": "Apache-2.0", "BSD": "BSD-3-Clause", "GPL-2": "GPL-2.0"}
     names |= {"GPL-3": "GPL-3.0", "LGPL-2.1": "LGPL-2.1", "MPL-2.0": "MPL-2.0"}
+    names |= {"Artistic": "Artistic-1.0-Perl", "GPL-1": "GPL-1.0", "LGPL-2": "LGPL-2.0"}
+    names |= {name: name for name in ("CC0-1.0", "GFDL-1.2", "GFDL-1.3", "MPL-1.1")}
+    names["LGPL-3"] = "LGPL-3.0"
     cases = []
     for file, name in names.items():
         text = (SYSTEM_LICENSES / file).read_text().replace("License", "Licence")
@@ -114,3 +154,12 @@ def test_query_finds_the_notices_of_the_sample_natively(spark, data_dir):
     result = queries.license_findings(spark, data_dir)
     assert tuples(result, "doc_id", "licenses") == expected
     assert not any(step in corpus.plan_of(result) for step in ("Python", "Arrow", "ExistingRDD"))
+
+
+def test_query_matches_a_lookup_of_every_line(spark, data_dir):
+    known = dict(tuples(licenses.default_catalogue(spark), "digest", "license"))
+    found = {row["doc_id"]: row for row in rows_of(queries.license_findings(spark, data_dir))}
+    for key, text in corpus.sample_texts(data_dir):
+        named = {known.get(plain_digest(line)) for line in (text or "").split("\n")} - {None}
+        assert found[key]["licenses"] == " ".join(sorted(named))
+        assert found[key]["digest"] == plain_digest(text or "") or "rights reserved" in text
