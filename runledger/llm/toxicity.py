@@ -4,7 +4,8 @@ Every word runs through the lexicon's Levenshtein automaton. A hit counts with t
 spelling is abusive, times a weight for its context window: little if it is quoted, reported or
 denied, more if it is aimed at the reader. A small logistic model turns the hits into a score.
 
-Labels add terms to the lexicon, in any language, and show which near misses are ordinary words.
+Labels add terms to the lexicon, in any language, and show which near misses are ordinary words. So
+does the whole corpus: a spelling that is too frequent to be a slip is a word of its own.
 """
 
 import math
@@ -41,14 +42,16 @@ NEAR_MISSES = """
     whole whose witch wore apathetic
 """.split()
 MAX_LABELLED = 30_000
-MAX_TERMS = 2_000
-MAX_SPELLINGS = 200_000
 # The context window ends after so many words or characters on each side of a hit.
 CONTEXT_WORDS, CONTEXT_CHARS = 6, 200
 # Log-odds that a word is abusive before its labels are counted: for any word, and for a seed term.
 _ANY_WORD, _SEED_TERM = -7.0, 4.0
-# The chance that a misspelling stands for its term, by edits, and how many sightings that is worth.
-_MEANT, _MEANT_SIGHTINGS = (0.95, 0.7, 0.5), 3
+# How many labelled spellings the chance that one stands for its term is worth.
+_MEANT_SIGHTINGS = 3
+# No single misspelling is expected more often than this share of its term's uses.
+_SLIP_RATE = 0.01
+# What it does to the odds of a doubtful spelling if the reader is called by it.
+_NAME_CALLING_ODDS = 12
 # The share of toxic documents among those that hold an abusive word.
 _TOXIC_GIVEN_TERM = 0.9
 _FAINT = 0.02
@@ -60,6 +63,8 @@ _REPORTED = re.compile(
     r"\b(?:said|says|wrote|called|calls|calling|quot\w+|word|term|slur|insult)s?\b"
 )
 _DENIED = re.compile(r"(?:\bnot|\bno|\bnever|n['’]t)(?: \S+)? $")
+_CLAUSE_END = re.compile(r"[,.;!?—]")
+_NAME_CALLING = re.compile(r"\b(?:you|u)(?: are|['’]re| r)?(?: such| so)?(?: an?)? $")
 _ADDRESSED = re.compile(r"\b(?:you|your|yourself|u|ur)\b")
 
 
@@ -68,15 +73,18 @@ class ToxicityModel:
     """What was learned; the defaults are the model without labels.
 
     ``terms`` and ``spellings`` hold the log-odds that a lexicon term or a word near one is abusive.
-    ``meant`` holds that chance for a new word, by term and edits. ``per_label`` is what one clean
-    and one toxic document added to the log-odds. ``weights`` apply to the features of a document.
+    ``votes`` sums up, by term and edits, how abusive such words were and how many there were.
+    ``slips`` holds the share of a frequent spelling's uses that slips can explain. ``per_label`` is
+    what one clean and one toxic document added to the log-odds. ``weights`` apply to the features
+    of a document.
     """
 
     terms: dict[str, float] = field(default_factory=lambda: dict.fromkeys(SEED_TERMS, _SEED_TERM))
     spellings: dict[str, float] = field(
         default_factory=lambda: dict.fromkeys(NEAR_MISSES, _ANY_WORD)
     )
-    meant: dict[tuple[str, int], float] = field(default_factory=dict)
+    votes: dict[tuple[str, int], tuple[float, int]] = field(default_factory=dict)
+    slips: dict[str, float] = field(default_factory=dict)
     per_label: tuple[float, float] = (0.0, 0.0)
     weights: tuple[float, ...] = (-4.0, 3.0, 2.0, 1.0)
 
@@ -84,9 +92,24 @@ class ToxicityModel:
         """The chance that a hit is abusive. A training document's own label is left out of it."""
         known = self.terms.get(spelling, self.spellings.get(spelling))
         if known is None:
-            return self.meant.get((term, edits), _MEANT[edits]) * sigmoid(self.terms[term])
+            return self.meant(spelling, term, edits) * sigmoid(self.terms[term])
         return sigmoid(known - (0 if own_label is None else self.per_label[own_label]))
 
+    def meant(self, spelling: str, term: str, edits: int) -> float:
+        """The chance that a spelling stands for its term, before its own labels are counted.
+
+        Swapped and doubled letters seldom make another word. Other edits do, the shorter the word.
+        """
+        if not edits:
+            by_form = 0.95
+        elif set(spelling) == set(term):
+            by_form = 0.85
+        else:
+            by_form = sigmoid(len(spelling) - 3.5 - 3 * edits)
+        expected = _MEANT_SIGHTINGS * by_form * self.slips.get(spelling, 1)
+        votes, voters = self.votes.get((term, edits), (0, 0))
+        return max(votes + expected, _FAINT) / (voters + _MEANT_SIGHTINGS)
+
     def automaton(self) -> LexiconAutomaton:
         """Terms under five letters allow no edit, seed terms of nine or more two, others one."""
         return LexiconAutomaton(
@@ -114,8 +137,9 @@ def score(docs: DataFrame, model: ToxicityModel | None = None) -> DataFrame:
 def fit(docs: DataFrame, labels: DataFrame, max_labelled: int = MAX_LABELLED) -> ToxicityModel:
     """Learn from at most ``max_labelled`` rows of ``labels`` (``doc_id``, ``label``).
 
-    The model keeps the ``MAX_TERMS`` likeliest terms and the ``MAX_SPELLINGS`` commonest words near
-    them. Unless both labels occur on documents with text, it is the model without labels.
+    The model keeps every likely term of those documents and every word of theirs near one. How
+    often such words are used is counted in all documents. Unless both labels occur on documents
+    with text, it is the model without labels.
     """
     sample = materialize(_distinct_examples(docs, labels, max_labelled), "examples")
     counts = sample.mapInArrow(_count_words, "word string, toxic long, clean long").groupBy("word")
@@ -126,7 +150,7 @@ def fit(docs: DataFrame, labels: DataFrame, max_labelled: int = MAX_LABELLED) ->
         return ToxicityModel()
 
     base_rate = toxic / (toxic + clean)
-    model = _with_spellings(_with_terms(counts, base_rate), counts, base_rate)
+    model = _with_spellings(with_usage(_with_terms(counts, base_rate), docs), counts, base_rate)
     examples = _described(sample, model).select("doc_id", "label", "features").toArrow()
     examples = examples.sort_by("doc_id")
     features = pc.list_flatten(examples["features"]).to_numpy().reshape(len(examples), -1)
@@ -135,11 +159,34 @@ def fit(docs: DataFrame, labels: DataFrame, max_labelled: int = MAX_LABELLED) ->
     return replace(model, weights=tuple(weights.tolist()))
 
 
+def with_usage(model: ToxicityModel, docs: DataFrame) -> ToxicityModel:
+    """Learn from all documents, without labels, which spellings are too frequent to be slips.
+
+    Only those are collected, so the model grows with its lexicon and not with the corpus.
+    """
+    automaton = per_worker(docs.sparkSession, model.automaton)
+
+    def count_uses(batches: Batches) -> Iterator[pa.RecordBatch]:
+        for batch in text_slices(batches):
+            text = Words(batch["text"])
+            owners, spellings = _spellings(text.vocabulary)
+            terms, edits = _nearest_terms(automaton(), spellings)
+            columns = [spellings, terms, edits, np.bincount(text.codes)[owners]]
+            yield pa.record_batch(columns, ["word", "term", "edits", "uses"]).filter(terms >= 0)
+
+    uses = texts(docs).mapInArrow(count_uses, "word string, term int, edits int, uses long")
+    uses = materialize(uses.groupBy("word", "term", "edits").agg(F.sum("uses").alias("uses")))
+    proper = uses.where("edits = 0").groupBy("term").agg(F.sum("uses").alias("proper"))
+    share = (1 + _SLIP_RATE * F.zeroifnull("proper")) / F.col("uses")
+    frequent = uses.where("edits > 0").join(proper, "term", "left").where(share < 1)
+    return replace(model, slips=dict(frequent.select("word", share).collect()))
+
+
 def context_weight(before: str, after: str) -> float:
     """How much a hit counts between these lower-case stretches of text; 1 in a neutral setting."""
     opened = _QUOTE_OPENS.search(before)
     quoted = opened and ("> " in opened[0] or _QUOTE_CLOSES.match(after))
-    reported = _REPORTED.search(before) or quoted and _REPORTED.search(after)
+    reported = _REPORTED.search(f"{before} {after}" if quoted else _CLAUSE_END.split(before)[-1])
     if quoted or reported:
         return 0.05 if quoted and reported else 0.25
     if _DENIED.search(before):
@@ -169,7 +216,7 @@ def _with_terms(counts: DataFrame, base_rate: float) -> ToxicityModel:
     prior = F.when(is_seed, _SEED_TERM).otherwise(_ANY_WORD)
     odds = (prior + per_toxic * F.col("toxic") + per_clean * F.col("clean")).alias("odds")
     likely = counts.select("word", odds).where(is_seed | (F.col("odds") > -1))
-    learned = likely.orderBy(~is_seed, F.desc("odds"), "word").limit(MAX_TERMS).collect()
+    learned = sorted(likely.collect(), key=lambda row: (-row.odds, row.word))
     return ToxicityModel(ToxicityModel().terms | dict(learned), per_label=(per_clean, per_toxic))
 
 
@@ -183,25 +230,20 @@ def _with_spellings(model: ToxicityModel, counts: DataFrame, base_rate: float) -
             yield batch.append_column("term", terms).append_column("edits", edits)
 
     near = counts.mapInArrow(near_terms, "word string, toxic long, clean long, term int, edits int")
-    near = near.where("term >= 0").orderBy((F.col("toxic") + F.col("clean")).desc(), "word")
-    near = near.limit(MAX_SPELLINGS).toArrow().to_pandas()
+    near = near.where("term >= 0").toArrow().sort_by("word").to_pandas()
     near = near[~near.word.isin(model.terms)]
     near = near.assign(term=np.array(list(model.terms))[near.term])
 
     # Each spelling has one vote: how far its share of toxic documents lies above the base rate.
     excess = (near.toxic / (near.toxic + near.clean) - base_rate) / (1 - base_rate)
-    votes = excess.groupby([near.term, near.edits])
-    expected = np.take(_MEANT, near.edits)
-    meant = (votes.transform("sum") + _MEANT_SIGHTINGS * expected).clip(lower=_FAINT)
-    meant /= votes.transform("size") + _MEANT_SIGHTINGS
-    prior = meant * sigmoid(near.term.map(model.terms).astype(float))
-    prior = near.word.map(model.spellings).fillna(np.log(prior / (1 - prior) + 1e-12))
-    odds = prior + model.per_label[0] * near.clean + model.per_label[1] * near.toxic
-    return replace(
-        model,
-        spellings=model.spellings | dict(zip(near.word, odds)),
-        meant=dict(zip(zip(near.term, near.edits), meant)),
-    )
+    votes = excess.groupby([near.term, near.edits]).agg(["sum", "size"])
+    model = replace(model, votes=dict(zip(votes.index, votes.itertuples(index=False, name=None))))
+    spellings = dict(model.spellings)
+    for word, toxic, clean, term, edits in near.itertuples(index=False):
+        chance = model.abusive(word, term, edits)
+        evidence = model.per_label[0] * clean + model.per_label[1] * toxic
+        spellings[word] = math.log(chance + 1e-12) - math.log(1 - chance + 1e-12) + evidence
+    return replace(model, spellings=spellings)
 
 
 def _spellings(vocabulary: pa.Array) -> tuple[np.ndarray, pa.Array]:
@@ -273,7 +315,10 @@ def _describe(
 def _hits(
     text: Words, labels: list[int | None], model: ToxicityModel, automaton: LexiconAutomaton
 ) -> Iterator[tuple[int, str, float]]:
-    """The row, the term and the weight of every hit. Each distinct word is matched once."""
+    """The row, the term and the weight of every hit. Each distinct word is matched once.
+
+    A doubtful spelling counts once in a document: using it again makes it no more of an insult.
+    """
     owners, spellings = _spellings(text.vocabulary)
     terms, edits = _nearest_terms(automaton, spellings)
     found: dict[int, Counter] = defaultdict(Counter)
@@ -284,6 +329,7 @@ def _hits(
 
     spelled = pc.utf8_lower(text.vocabulary).to_numpy(zero_copy_only=False)
     places = np.flatnonzero(np.isin(text.codes, list(found)))
+    doubted = set()
     for at, row in zip(places.tolist(), text.rows()[places].tolist()):
         low = max(at - CONTEXT_WORDS, text.offsets[row])
         high = min(at + CONTEXT_WORDS + 1, text.offsets[row + 1])
@@ -292,5 +338,10 @@ def _hits(
             lead, _, trail = window[at - low].partition(hit[0])
             before = " ".join([*window[: at - low], lead])[-CONTEXT_CHARS:]
             after = " ".join([trail, *window[at - low + 1 :]])[:CONTEXT_CHARS]
-            weight = context_weight(before, after) * model.abusive(*hit, labels[row])
-            yield from [(row, hit[1], weight)] * times
+            chance = model.abusive(*hit, labels[row])
+            if _NAME_CALLING.search(before):
+                chance /= chance + (1 - chance) / _NAME_CALLING_ODDS
+            if chance < 0.5:
+                times = (row, hit) not in doubted
+                doubted.add((row, hit))
+            yield from [(row, hit[1], context_weight(before, after) * chance)] * times

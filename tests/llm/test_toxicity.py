@@ -1,8 +1,11 @@
 """Fuzzy lexicon matching, context and learning. All insults and their targets are made up."""
 
+import math
 import random
+import re
 import zlib
 from functools import cache
+from itertools import product
 
 import pyarrow as pa
 import pytest
@@ -12,6 +15,7 @@ from pyspark.sql import functions as F
 
 from runledger.llm import queries, toxicity
 from runledger.llm.automaton import LexiconAutomaton
+from runledger.llm.frames import binary_labels
 from tests.comparing import assert_same_rows, tuples
 from tests.llm import corpus
 from tests.llm.corpus import ODD_TEXTS, documents, prose
@@ -24,6 +28,8 @@ ABUSE = [
     "wortless, like all your work",
     "go away,$cumbag",
     "f**k you",
+    "You have my word, idiot.",
+    "you stupd thing",
     "you **id*ot**",
     "you are sooo stuuuuupid",
     'She wrote "see you later" and that was the end of the whole long day, you moron',
@@ -39,6 +45,10 @@ HARMLESS = [
     'He wrote "stuuuuupid" on the wall.',
     "What do you get for 5*17? ****",
     "Where is the whole batch? Come closer.",
+    "The moon is bright tonight.",
+    "Can you see the moon?",
+    "A wordless song.",
+    "the moon, " * 50,
     "The scumble technique needs a dry brush.",
 ]
 
@@ -87,6 +97,60 @@ def test_labels_teach_new_terms_and_harmless_neighbours_but_copies_teach_nothing
     assert [row[1] for row in tuples(scored, "doc_id", "predicted")] == [1, 1, 1, 0, 0, 0]
 
 
+def test_a_spelling_that_is_frequent_in_the_corpus_is_a_word_of_its_own(spark):
+    rows = [*["a wortless brew"] * 9, "a worthles thing", *["worthless"] * 20]
+    docs, probes = documents(spark, enumerate(rows)), documents(spark, enumerate(rows[8:10]))
+    unread, read = toxicity.ToxicityModel(), toxicity.with_usage(toxicity.ToxicityModel(), docs)
+    assert tuples(toxicity.score(probes, unread), "doc_id", "predicted") == [(0, 1), (1, 1)]
+    assert tuples(toxicity.score(probes, read), "doc_id", "predicted") == [(0, 0), (1, 1)]
+
+
+def test_every_likely_term_and_every_spelling_near_one_is_kept(spark):
+    terms = ["".join(letters) + "zzzz" for letters in product("abcdefghijklm", repeat=3)]
+    letters = [chr(0x4E00 + number) for number in range(92)]
+    near = [term + letter for term in terms for letter in letters]
+    texts = [" ".join(random.Random(key).sample(terms, len(terms))) for key in range(6)]
+    texts += [" ".join(near[part::6]) for part in range(6)]
+    labels = spark.createDataFrame([(key, int(key < 6)) for key in range(12)], ["doc_id", "label"])
+    model = toxicity.fit(documents(spark, enumerate(texts)), labels)
+    assert model.terms.keys() >= set(terms) and model.spellings.keys() >= set(near)
+
+
+def test_scores_match_a_comparison_of_every_word_with_every_term(spark):
+    draw, model = random.Random(1), toxicity.ToxicityModel()
+    budgets = dict(zip(model.terms, model.automaton().budgets))
+    stock = "you not said idiot idoit moron morron moon loser lover wortless".split()
+    texts = [draw.choices(stock + prose(key, 30).split(), k=40) for key in range(60)]
+
+    def plain_score(words):
+        weights, doubted = [0], set()
+        for at, word in enumerate(words):
+            near = [(distance(word, t), t) for t in budgets if distance(word, t) <= budgets[t]]
+            for edits, term in sorted(near, key=lambda match: match[0])[:1]:
+                chance = model.abusive(word, term, edits)
+                before = " ".join([*words[max(at - 6, 0) : at], ""])
+                odds = chance / (1 - chance) * (12 if words[:at][-1:] == ["you"] else 1)
+                if chance >= 0.02 and (odds >= 1 or word not in doubted):
+                    doubted |= {word} if odds < 1 else set()
+                    setting = toxicity.context_weight(before, " ".join(["", *words[at + 1 :][:6]]))
+                    weights.append(setting * odds / (1 + odds))
+        total, density = sum(weights), 100 * sum(weights) / (len(words) + 20)
+        features = 1, max(weights), math.log1p(total), math.log1p(density)
+        return 1 / (1 + math.exp(-math.sumprod(features, model.weights)))
+
+    scored = toxicity.score(documents(spark, enumerate(map(" ".join, texts))))
+    found = [score for _, score in tuples(scored, "doc_id", "score")]
+    assert found == pytest.approx(list(map(plain_score, texts)))
+
+
+def test_a_model_fitted_on_the_sample_judges_plain_english_too(spark, large_dir):
+    labels = binary_labels(queries.read_corpus(spark, large_dir, "labels"), "toxic")
+    model = toxicity.fit(queries.read_corpus(spark, large_dir), labels)
+    texts = ["You have my word, idiot.", *(text for text in HARMLESS if re.search("moon|song", text))]
+    scored = toxicity.score(documents(spark, enumerate(texts)), model)
+    assert [predicted for _, predicted in tuples(scored, "doc_id", "predicted")] == [1, 0, 0, 0, 0]
+
+
 def test_odd_rows(spark):
     rows = [(None, ABUSE[0]), (0, ABUSE[0]), (0, ABUSE[0]), *enumerate(ODD_TEXTS, 1)]
     docs = corpus.with_clashing_columns(documents(spark, rows))
