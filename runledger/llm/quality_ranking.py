@@ -4,19 +4,23 @@ A document's strength is linear in its features, and the chance that one documen
 another is the sigmoid of their difference in strength. The weights minimise the logistic loss on
 the feature differences of preference pairs. Differences fix an order but no zero point, so the line
 between good and poor is drawn at a quantile of the strengths of the whole corpus.
+
+Two features tell how usual a text's runs of letters are in that corpus. Labels seldom show what
+those are worth, so every preferred document is also preferred to itself with shuffled letters.
 """
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import partial
 from string import ascii_lowercase, ascii_uppercase, digits
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from runledger.llm.batches import Batches, text_slices
+from runledger.llm.batches import Batches, flat_bytes, text_slices
 from runledger.llm.frames import bounded_sample, texts
 from runledger.llm.logistic import fit_margins
 from runledger.session import materialize, ship_with_tasks
@@ -34,22 +38,27 @@ CHARACTER_GROUPS = (
 _GROUP_OF_BYTE = np.array(
     [[chr(byte) in group for byte in range(256)] for group in CHARACTER_GROUPS]
 )
-# Strengths lie on a grid of bounded size, so their histogram gives exact quantiles of any corpus.
-_STRENGTH_LIMIT, _STRENGTH_DECIMALS = 50, 3
+# Letters as symbols of six bits: a to z in either case, the bytes beyond ASCII, and 0 for the rest.
+_SYMBOLS = np.zeros(256, np.int32)
+_SYMBOLS[list(ascii_lowercase.encode())] = _SYMBOLS[list(ascii_uppercase.encode())] = range(1, 27)
+_SYMBOLS[128:] = 27 + np.arange(128) % 37
+_TRIGRAMS = 1 << 18
+# Quantiles come from a histogram whose cells are this narrow near zero, and widen further out.
+_CELL_WIDTH = 1e-4
 
 
 @dataclass(frozen=True)
 class Ranker:
-    """Weights over standardised features."""
+    """Weights over standardised features, and the ``letter_usage`` that those refer to."""
 
+    usage: np.ndarray
     centre: np.ndarray
     spread: np.ndarray
     weights: np.ndarray
 
     def strength(self, features: np.ndarray) -> np.ndarray:
         """The strength of each row of features."""
-        strength = (features - self.centre) / self.spread @ self.weights
-        return strength.clip(-_STRENGTH_LIMIT, _STRENGTH_LIMIT).round(_STRENGTH_DECIMALS)
+        return ((features - self.centre) / self.spread * self.weights).sum(axis=1)
 
 
 def classify(docs: DataFrame, labels: DataFrame, max_labelled: int = MAX_LABELLED) -> DataFrame:
@@ -81,20 +90,41 @@ def fit_ranker(docs: DataFrame, pairs: DataFrame, max_pairs: int = MAX_PAIRS) ->
     sample = materialize(bounded_sample(keyed, max_pairs, "pair"), "preferences")
     compared = sample.select(F.explode(F.array("winner_id", "loser_id")).alias("doc_id"))
     members = texts(docs).join(F.broadcast(compared.distinct()), "doc_id", "left_semi")
-    described = members.mapInArrow(_describe, "doc_id long, features array<double>")
+    usage = letter_usage(docs)
+    described = members.mapInArrow(partial(_describe, usage), "doc_id long, features array<double>")
     described = described.groupBy("doc_id").agg(F.min("features").alias("features"))
     described = described.toArrow().sort_by("doc_id")
 
-    width = len(features(b""))
-    matrix = pc.list_flatten(described["features"]).to_numpy().reshape(-1, width)
+    width = len(features(b"", usage))
+    both = pc.list_flatten(described["features"]).to_numpy().reshape(-1, 2 * width)
+    matrix, shuffled = np.split(both, 2, axis=1)
     games = sample.toArrow().sort_by("pair")
     rows = [pc.index_in(games[side], described["doc_id"]) for side in ("winner_id", "loser_id")]
     winners, losers = (side.to_numpy() for side in pa.table(rows, ["w", "l"]).drop_null().columns)
     if not len(winners):
-        return Ranker(np.zeros(width), np.ones(width), np.zeros(width))
+        return Ranker(usage, np.zeros(width), np.ones(width), np.zeros(width))
     spread = np.maximum(matrix.std(axis=0), 0.01)
-    weights = fit_margins((matrix[winners] - matrix[losers]) / spread, np.zeros(width))
-    return Ranker(matrix.mean(axis=0), spread, weights)
+    margins = [matrix[winners] - matrix[losers], (matrix - shuffled)[np.unique(winners)]]
+    weights = fit_margins(np.concatenate(margins) / spread, np.zeros(width))
+    return Ranker(usage, matrix.mean(axis=0), spread, weights)
+
+
+def letter_usage(docs: DataFrame) -> np.ndarray:
+    """For each run of three symbols around a letter: the log of how usual it is in all documents.
+
+    The value is 0 for a run that is never used, and log 2 for one that chance alone would explain.
+    """
+
+    def count(batches: Batches) -> Iterator[pa.RecordBatch]:
+        uses = np.zeros(_TRIGRAMS, np.int64)
+        for batch in text_slices(batches):
+            spaced = pc.binary_join_element_wise(batch["text"].cast(pa.string()), "", " ")
+            uses += np.bincount(_trigrams(flat_bytes(spaced)[0]), minlength=_TRIGRAMS)
+        yield pa.record_batch({"trigram": np.flatnonzero(uses), "uses": uses[uses > 0]})
+
+    counted = texts(docs).mapInArrow(count, "trigram long, uses long").groupBy("trigram").sum("uses")
+    trigrams, uses = (column.to_numpy() for column in counted.toArrow().columns)
+    return np.log1p(np.bincount(trigrams, uses, _TRIGRAMS) * _TRIGRAMS / max(uses.sum(), 1))
 
 
 def strengths(docs: DataFrame, ranker: Ranker) -> DataFrame:
@@ -102,7 +132,7 @@ def strengths(docs: DataFrame, ranker: Ranker) -> DataFrame:
 
     def rank_all(batches: Batches) -> Iterator[pa.RecordBatch]:
         for batch in text_slices(batches):
-            strength = ranker.strength(_feature_rows(batch))
+            strength = ranker.strength(np.array([features(t, ranker.usage) for t in _raw(batch)]))
             yield pa.record_batch({"doc_id": batch["doc_id"], "strength": strength})
 
     return texts(docs).mapInArrow(rank_all, "doc_id long, strength double")
@@ -111,15 +141,13 @@ def strengths(docs: DataFrame, ranker: Ranker) -> DataFrame:
 def best_quantile(ranked: DataFrame, labels: DataFrame) -> float:
     """The share of the corpus to call poor that contradicts the fewest labels."""
     labelled = ranked.join(labels.select("doc_id", "label"), "doc_id", "left")
-    levels = labelled.groupBy("strength").agg(
-        F.count("*"), F.count_if(F.col("label") == 1), F.count_if(F.col("label") == 0)
-    )
-    values, rows, good, poor = (c.to_numpy() for c in levels.toArrow().sort_by("strength").columns)
+    marks = F.count_if(F.col("label") == 1), F.count_if(F.col("label") == 0)
+    lows, highs, rows, good, poor = _histogram(labelled, *marks)
     if not poor.any() or not good.any():
         return float(poor.any())
     errors = np.cumsum(np.concatenate([[poor.sum()], good - poor]))
     # Among equally good cuts, the one in the widest gap between strengths.
-    gaps = np.diff(values, prepend=values[0], append=values[-1])
+    gaps = np.concatenate([[0], lows[1:] - highs[:-1], [0]])
     return rows[: np.lexsort([-gaps, errors])[0]].sum() / rows.sum()
 
 
@@ -127,21 +155,21 @@ def cut_at_quantile(ranked: DataFrame, quantile: float) -> DataFrame:
     """Add ``score`` and ``predicted``, which is 0 for the weakest ``quantile`` of all rows.
 
     The score is the chance of being preferred to a document right at the cut, so it is 0.5 or more
-    exactly where ``predicted`` is 1. Rows that tie across the quantile all count as good.
+    exactly where ``predicted`` is 1. Rows that tie across the quantile, to four digits of their
+    strength, all count as good.
     """
     if not 0 <= quantile <= 1:
         raise ValueError("quantile must be 0 to 1")
-    levels = ranked.groupBy("strength").count().toArrow().sort_by("strength")
-    values, rows = (column.to_numpy() for column in levels.columns)
+    lows, highs, rows = _histogram(ranked)
     below = np.searchsorted(np.cumsum(rows), round(quantile * rows.sum()), "right")
-    fenced = np.concatenate([values[:1] - 1, values, values[-1:] + 1])
-    cut = float(fenced[below : below + 2].sum() / 2)
+    cuts = np.concatenate([lows[:1] - 0.5, (highs[:-1] + lows[1:]) / 2, highs[-1:] + 0.5])
+    cut = float(cuts[below]) if len(cuts) else 0.0
     score = 1 / (1 + F.exp(cut - F.col("strength")))
     return ranked.withColumns({"score": score, "predicted": (score >= 0.5).cast("int")})
 
 
-def features(text: bytes) -> np.ndarray:
-    """What a text is made of and how much it repeats itself, in any language."""
+def features(text: bytes, usage: np.ndarray) -> np.ndarray:
+    """What a text is made of, how much it repeats itself and how usual its spelling is."""
     words = text.split()
     lines = [line for line in text.split(b"\n") if line.strip()]
     count = max(len(words), 1)
@@ -158,13 +186,40 @@ def features(text: bytes) -> np.ndarray:
         ]
     )
     sizes = [len(words), len(text) / count, len(words) / max(len(lines), 1)]
-    return np.concatenate([shares, np.sqrt(shares), np.log1p(sizes)])
+    usual = usage[_trigrams(np.frombuffer(text, np.uint8))]
+    spelling = np.array([usual.sum(), (usual < np.log(2)).sum()]) / max(len(usual), 1)
+    return np.concatenate([shares, np.sqrt(shares), np.log1p(sizes), spelling])
+
+
+def _trigrams(text: np.ndarray) -> np.ndarray:
+    symbols = np.zeros(len(text) + 2, np.int32)
+    symbols[1:-1] = _SYMBOLS[text]
+    return (symbols[:-2] << 12 | symbols[1:-1] << 6 | symbols[2:])[symbols[1:-1] > 0]
+
 
+def _with_shuffled_letters(text: bytes) -> bytes:
+    shuffled = np.frombuffer(text, np.uint8).copy()
+    letters = _SYMBOLS[shuffled] > 0
+    shuffled[letters] = np.random.default_rng(len(text)).permutation(shuffled[letters])
+    return shuffled.tobytes()
 
-def _feature_rows(batch: pa.RecordBatch) -> np.ndarray:
-    return np.array([features(text) for text in batch["text"].cast(pa.large_binary()).to_pylist()])
 
+def _raw(batch: pa.RecordBatch) -> list[bytes]:
+    return batch["text"].cast(pa.large_binary()).to_pylist()
 
-def _describe(batches: Batches) -> Iterator[pa.RecordBatch]:
+
+def _describe(usage: np.ndarray, batches: Batches) -> Iterator[pa.RecordBatch]:
+    """The features of each text, followed by those that it has with shuffled letters."""
     for batch in text_slices(batches):
-        yield pa.record_batch({"doc_id": batch["doc_id"], "features": list(_feature_rows(batch))})
+        both = [
+            np.concatenate([features(text, usage), features(_with_shuffled_letters(text), usage)])
+            for text in _raw(batch)
+        ]
+        yield pa.record_batch({"doc_id": batch["doc_id"], "features": both})
+
+
+def _histogram(ranked: DataFrame, *measures: Column) -> list[np.ndarray]:
+    """Per cell, in order: its least and greatest strength, its rows, and further measures."""
+    cells = ranked.groupBy(F.floor(F.asinh("strength") / _CELL_WIDTH).alias("cell"))
+    totals = cells.agg(F.min("strength"), F.max("strength"), F.count("*"), *measures)
+    return [column.to_numpy() for column in totals.toArrow().sort_by("cell").columns[1:]]

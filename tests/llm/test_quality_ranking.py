@@ -1,6 +1,11 @@
 """Learning strengths from preferences, and cutting them at a quantile."""
 
+import random
+import re
 import zlib
+from functools import partial
+from itertools import pairwise
+from string import ascii_lowercase
 
 import numpy as np
 import pytest
@@ -83,3 +88,49 @@ def test_query_is_accurate_on_labels_that_it_never_reads(spark, data_dir, tmp_pa
     labels.withColumn("quality", flipped).write.parquet(f"{tmp_path}/labels.parquet")
     (tmp_path / "documents.parquet").symlink_to(f"{data_dir}/documents.parquet")
     assert_same_rows(queries.quality_scores(spark, str(tmp_path)), result)
+
+
+def test_good_documents_with_random_letters_are_poor(spark, data_dir):
+    draw, texts = random.Random(0), dict(corpus.sample_texts(data_dir))
+    labels = binary_labels(queries.read_corpus(spark, data_dir, "labels"), "quality")
+    good = [key for (key,) in tuples(labels.where("label = 1"), "doc_id") if texts.get(key)][:100]
+    # Deliberately corrupted copies, made up for the test.
+    noise = [re.sub("[a-z]", lambda _: draw.choice(ascii_lowercase), texts[key]) for key in good]
+    docs = documents(spark, [*texts.items(), *((None, text) for text in noise)])
+    scored = quality_ranking.classify(docs, labels).where("doc_id IS NULL")
+    assert tuples(scored, "predicted") == [(0,)] * len(noise)
+
+
+def test_scores_match_a_fit_and_a_search_of_every_cut_on_one_machine(spark, small_dir):
+    texts = {key: (text or "").encode() for key, text in corpus.sample_texts(small_dir)}
+    docs = queries.read_corpus(spark, small_dir)
+    labels = binary_labels(queries.read_corpus(spark, small_dir, "labels"), "quality")
+    runs = [quality_ranking._trigrams(np.frombuffer(text, np.uint8)) for text in texts.values()]
+    uses = np.bincount(np.concatenate(runs), minlength=1 << 18)
+    describe = partial(quality_ranking.features, usage=np.log1p(uses / uses.mean()))
+    features = {key: describe(text) for key, text in texts.items()}
+
+    pairs = tuples(quality_ranking.preference_pairs(labels))
+    margins = [features[winner] - features[loser] for winner, loser in pairs]
+    for key in dict(pairs):
+        margins.append(features[key] - describe(quality_ranking._with_shuffled_letters(texts[key])))
+    spread = np.std([features[key] for key in np.unique(pairs)], axis=0).clip(0.01)
+    weights = fit_margins(margins / spread, np.zeros(len(spread)))
+    strength = {key: own / spread @ weights for key, own in features.items()}
+    marks = tuples(labels)
+
+    def misfit(gap):
+        return sum((strength[key] > gap[0]) != label for key, label in marks), gap[0] - gap[1]
+
+    cut = np.mean(min(pairwise(sorted(strength.values())), key=misfit))
+    scores = dict(tuples(quality_ranking.classify(docs, labels), "doc_id", "score"))
+    assert scores == pytest.approx({k: sigmoid(own - cut) for k, own in strength.items()}, abs=1e-6)
+
+
+def test_extreme_and_nearly_equal_strengths_keep_their_order(spark):
+    ranker = quality_ranking.Ranker(np.zeros(0), np.zeros(1), np.ones(1), np.ones(1))
+    values = ranker.strength(np.array([[-90], [-60], [0.00001], [0.00002], [3]])).tolist()
+    ranked = spark.createDataFrame(list(enumerate(values)), "doc_id long, strength double")
+    cut = quality_ranking.cut_at_quantile(ranked, 0.8)
+    scores = [score for _, score in tuples(cut, "doc_id", "score")]
+    assert scores == sorted(set(scores))
