@@ -4,6 +4,7 @@ A vector is described by its nearest pivots, nearest first, and is posted to the
 the first few. Two vectors of one list are candidates if their descriptions share enough pivots,
 and a candidate is linked if its exact cosine reaches the threshold. A pair belongs to one list
 only, so links are counted in place and never shuffled. Long lists are cut into tiles.
+The pivots and the number of lists per vector are fitted to a sample; see ``pivots``.
 
 Vectors within half the link angle of one pivot are all linked to each other, by the triangle
 inequality. A large group of near copies forms such a core, whose pairs are counted and never
@@ -12,7 +13,7 @@ visited.
 
 import math
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import partial
 from itertools import batched, pairwise
 
@@ -22,9 +23,11 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from runledger.llm.batches import Batches, offsets_of, whole_groups
+from runledger.llm.batches import Batches, whole_groups
 from runledger.llm.components import Forest, components
 from runledger.llm.frames import bounded_sample
+from runledger.llm.grid import as_lists
+from runledger.llm.pivots import NO_CORE, SLAB, Pivots, Reach, fit_pivots
 from runledger.session import materialize, ship_with_tasks
 
 ship_with_tasks(__name__)
@@ -32,8 +35,6 @@ ship_with_tasks(__name__)
 THRESHOLD = 0.93
 _LIST = ["label", "size", "pivot"]
 _TILE = [*_LIST, "low_block", "high_block"]
-_SLAB = 256
-_NO_CORE = -1
 
 
 @dataclass(frozen=True)
@@ -43,8 +44,9 @@ class Index:
     There are ``pivots_per_root`` times the square root of the row count pivots, at most
     ``max_pivots``, drawn from a sample of twice as many rows. A vector is described by its
     ``described_by`` nearest pivots and posted to the lists of the ``posted_to`` nearest. Candidates
-    share ``min_shared`` pivots. A task holds two blocks of about ``block_rows`` of a list at once.
-    A core has at least ``min_core`` different vectors.
+    share ``min_shared`` pivots. The first two numbers are raised until the sample shows a
+    ``recall`` this high for pairs right at the threshold. A task holds two blocks of about
+    ``block_rows`` of a list at once. A core has at least ``min_core`` different vectors.
     """
 
     pivots_per_root: float = 4.0
@@ -54,6 +56,11 @@ class Index:
     min_shared: int = 4
     block_rows: int = 2048
     min_core: int = 64
+    recall: float = 0.95
+
+
+# One list, so no link is missed. The work then grows with the square of a label's rows.
+EXACT = Index(max_pivots=1)
 
 
 def near_duplicates(
@@ -62,8 +69,8 @@ def near_duplicates(
     """Link the rows (``vec_id``, ``embedding``, ``label``) of equal label whose cosine is high.
 
     Per id: ``vec_id``, ``n_links``, ``component_id`` (the smallest id reachable) and ``kept``. No
-    link is below the threshold; ``measure_recall`` tells how many were missed. Equal vectors are
-    indexed once, and still count as separate links.
+    link is below the threshold; ``measure_recall`` tells how many were missed, and the index
+    ``EXACT`` misses none. Equal vectors are indexed once, and still count as separate links.
 
     Nothing is linked to a null label, to a vector of another length, or to one that is null, empty,
     zero or holds a null or non-finite value. Rows that share an id count once, as the least of
@@ -76,7 +83,7 @@ def near_duplicates(
     distinct = distinct.agg(F.min("vec_id").alias("node"), F.count("*").alias("copies"))
     distinct = materialize(distinct, "vectors")
 
-    pivots = _choose_pivots(distinct, threshold, index)
+    pivots, index = _fit_index(distinct, threshold, index)
     described = _with_cores(_described(distinct, pivots, threshold, index), index.min_core)
     tiles = _tiles(described, index).repartition(*_TILE)
     tiles = tiles.sortWithinPartitions(*_TILE, "block", "node")
@@ -139,47 +146,25 @@ def _unit_rows(vectors: pa.ListArray, width: int | None = None) -> np.ndarray:
     return (rows / np.linalg.norm(rows, axis=1, keepdims=True))[:, :width]
 
 
-def _choose_pivots(distinct: DataFrame, threshold: float, index: Index) -> np.ndarray:
-    """Sampled vectors twice the link angle apart, each moved to the mean of its near copies.
-
-    Without that, a large group of near copies would hold many pivots, and noise would decide which
-    of them its members are nearest to.
-    """
+def _fit_index(distinct: DataFrame, threshold: float, index: Index) -> tuple[Pivots, Index]:
     wanted = min(math.ceil(index.pivots_per_root * math.sqrt(distinct.count())), index.max_pivots)
     sample = bounded_sample(distinct, 2 * wanted + 16, "node").select("vector").toArrow()
-    candidates = _unit_rows(sample["vector"].combine_chunks())
-    seeds, sums = np.zeros((2, wanted, candidates.shape[1]), np.float32)
-    kept = 0
-    for candidate in candidates.astype(np.float32):
-        cosines = seeds[:kept] @ candidate
-        sums[np.flatnonzero(cosines >= threshold)] += candidate
-        if kept < wanted and (cosines < 2 * threshold**2 - 1).all():
-            seeds[kept] = sums[kept] = candidate
-            kept += 1
-    return sums[:kept] / np.linalg.norm(sums[:kept], axis=1, keepdims=True)
-
-
-def _described(
-    distinct: DataFrame, pivots: np.ndarray, threshold: float, index: Index
-) -> DataFrame:
+    least = Reach(index.posted_to, index.described_by, index.min_shared)
+    vectors = _unit_rows(sample["vector"].combine_chunks()).astype(np.float32)
+    pivots, reach = fit_pivots(vectors, wanted, threshold, least, index.recall)
+    return pivots, replace(index, **reach._asdict())
+
+
+def _described(distinct: DataFrame, pivots: Pivots, threshold: float, index: Index) -> DataFrame:
     """Add the nearest ``pivots``, and the first as ``core`` if it is within half the link angle."""
-    shared = distinct.sparkSession.sparkContext.broadcast(pivots)
-    length = min(index.described_by, len(pivots))
-    # The margin is far above the error of single precision.
-    core_cosine = math.sqrt((1 + threshold) / 2) + 1e-4
+    shared = distinct.sparkSession.sparkContext.broadcast(pivots.vectors)
 
     def nearest_pivots(vectors: pa.Array) -> pa.Array:
-        ranked, best = np.empty((len(vectors), length), np.int32), np.empty(len(vectors))
-        for start in range(0, len(vectors), _SLAB):
-            slab = slice(start, start + _SLAB)
-            rows = _unit_rows(vectors[slab], shared.value.shape[1])
-            cosines = rows.astype(np.float32) @ shared.value.T
-            nearest = np.argpartition(-cosines, length - 1)[:, :length]
-            order = np.argsort(-np.take_along_axis(cosines, nearest, 1))
-            ranked[slab], best[slab] = np.take_along_axis(nearest, order, 1), cosines.max(axis=1)
-        lists = pa.ListArray.from_arrays(offsets_of([length] * len(vectors)), ranked.ravel())
-        cores = np.where(best >= core_cosine, ranked[:, 0], _NO_CORE)
-        return pa.StructArray.from_arrays([lists, cores], ["pivots", "core"])
+        own = Pivots(shared.value)
+        rows = _unit_rows(vectors, own.vectors.shape[1]).astype(np.float32)
+        ranked = own.nearest(rows, index.described_by)
+        cores = own.cores(rows, ranked[:, 0], threshold)
+        return pa.StructArray.from_arrays([as_lists(ranked), cores], ["pivots", "core"])
 
     nearest = F.arrow_udf(nearest_pivots, "pivots array<int>, core int")("vector")
     described = distinct.withColumns({"size": F.size("vector"), "nearest": nearest})
@@ -197,7 +182,7 @@ def _with_cores(described: DataFrame, min_core: int) -> DataFrame:
     )
     cores = materialize(cores.where(F.col("members") >= min_core).drop("members"), "cores")
     near = described.where("core >= 0").join(cores, key, "left")
-    near = near.withColumn("core", F.nvl2("core_root", "core", F.lit(_NO_CORE)))
+    near = near.withColumn("core", F.nvl2("core_root", "core", F.lit(NO_CORE)))
     return near.unionByName(described.where("core < 0"), allowMissingColumns=True)
 
 
@@ -256,8 +241,8 @@ def _candidates(
     describes[places, np.arange(len(right))[:, None]] = 1
     posts[places[:, : index.posted_to], np.arange(len(right))[:, None]] = 1
     posts[np.searchsorted(known, own_pivot) :] = 0
-    for start in range(0, len(left), _SLAB):
-        slab = left[start : start + _SLAB]
+    for start in range(0, len(left), SLAB):
+        slab = left[start : start + SLAB]
         lists = np.searchsorted(known, pivots[slab])
         lists[known.take(lists, mode="clip") != pivots[slab]] = len(known)
         shared = describes[lists].sum(axis=1, dtype=np.uint8)
@@ -281,8 +266,8 @@ def _count_links(queries: pa.RecordBatch, threshold: float, batches: Batches) ->
 
     targets = _unit_rows(queries["vector"])
     for batch in batches:
-        for start in range(0, len(batch), _SLAB):
-            rows = batch[start : start + _SLAB]
+        for start in range(0, len(batch), SLAB):
+            rows = batch[start : start + SLAB]
             same_id, same_label, same_size = map(np.equal.outer, traits(rows), traits(queries))
             close = _unit_rows(rows["vector"], targets.shape[1]) @ targets.T >= threshold
             linked = close & same_label & same_size & ~same_id

@@ -3,11 +3,13 @@
 import math
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from runledger.llm import embedding_dedup, queries
-from runledger.llm.embedding_dedup import Index, measure_recall, near_duplicates
+from runledger.llm.embedding_dedup import EXACT, Index, measure_recall, near_duplicates
+from runledger.llm.pivots import Reach, fit_pivots
 from tests.comparing import tuples
 from tests.llm import corpus
 
@@ -48,6 +50,37 @@ def test_recall_at_the_threshold_and_no_link_below_it(spark):
     assert measure_recall(frame, result.withColumn("n_links", F.lit(0))) == 0
 
 
+def sharing_a_direction(draw, count: int) -> np.ndarray:
+    """Unrelated unit vectors whose cosines are about 0.8."""
+    vectors = 2 + draw.normal(size=(count, 64))
+    return vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
+
+
+@pytest.mark.parametrize("count", [20_000, 80_000])
+def test_vectors_that_share_a_direction_are_shuffled_a_few_times_at_any_size(count):
+    vectors = sharing_a_direction(np.random.default_rng(2), count).astype(np.float32)
+    wanted = math.ceil(4 * math.sqrt(count))
+    pivots, reach = fit_pivots(vectors[: 2 * wanted], wanted, 0.93, Reach(8, 16, 4), 0.95)
+    lists = np.bincount(pivots.nearest(vectors, reach.posted_to).ravel())
+    assert lists @ np.ceil(lists / Index.block_rows) <= 13 * count
+
+
+def test_recall_among_vectors_that_share_a_direction(spark):
+    draw = np.random.default_rng(3)
+    vectors = sharing_a_direction(draw, 40_000)
+    vectors = [*vectors, *(at_cosine(draw, vector, 0.9301) for vector in vectors)]
+    table = pa.table({"vec_id": range(len(vectors)), "embedding": vectors})
+    frame = spark.createDataFrame(table).withColumn("label", F.lit(1))
+    assert 0.9 <= measure_recall(frame, near_duplicates(frame)) <= 1
+
+
+def test_the_exact_index_misses_nothing(spark):
+    vectors = 3 + np.random.default_rng(4).normal(size=(300, 64))
+    rows = [(key, vector.tolist(), 1) for key, vector in enumerate(vectors)]
+    result = near_duplicates(spark.createDataFrame(rows, SCHEMA), index=EXACT)
+    assert tuples(result) == all_pairs(rows)
+
+
 @pytest.mark.parametrize("min_core", [2, 1000])
 def test_a_hot_group_is_tiled_and_each_link_counted_once(scattered, min_core):
     draw = np.random.default_rng(1)
