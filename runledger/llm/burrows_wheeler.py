@@ -62,11 +62,9 @@ def common_prefixes(transform: np.ndarray, limit: int) -> np.ndarray:
     return shared[:size]
 
 
-def least_among_equals(text: np.ndarray, values: np.ndarray, length: int) -> np.ndarray:
-    """Per position, the least of ``values`` wherever the same ``length`` bytes start."""
+def interval_numbers(text: np.ndarray, length: int) -> np.ndarray:
+    """Per position, a number that it shares with those where the same ``length`` bytes start."""
     order = suffix_array(text, length)
-    starts = np.flatnonzero(common_prefixes(text[order - 1], length) < length)
-    least = np.empty_like(values)
-    per_interval = np.minimum.reduceat(values[order], starts)
-    least[order] = np.repeat(per_interval, np.diff(starts, append=len(text)))
-    return least
+    numbers = np.empty(len(text), np.int32)
+    numbers[order] = np.cumsum(common_prefixes(text[order - 1], length) < length) - 1
+    return numbers

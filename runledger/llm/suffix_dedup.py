@@ -23,7 +23,7 @@ from itertools import pairwise
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from runledger.llm.batches import (
@@ -36,8 +36,9 @@ from runledger.llm.batches import (
     string_hashes,
     whole_groups,
 )
-from runledger.llm.burrows_wheeler import least_among_equals
+from runledger.llm.burrows_wheeler import interval_numbers
 from runledger.llm.frames import doc_id
+from runledger.llm.sections import MULTIPLIER, SECTION_BYTES, measure, packed, short_keys, unpacked
 from runledger.session import ship_with_tasks
 
 ship_with_tasks(__name__)
@@ -47,13 +48,13 @@ _ANCHOR_BYTES = 24
 _BLOCK_BYTES = 4096
 # Bytes that are hashed, or sorted, at a time: few enough to stay in the processor's cache.
 _HASH_BYTES, _SORT_BYTES = 1 << 15, 1 << 18
-_MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 
-# Anchors travel as packed 32-bit numbers, in one row per section and bucket.
 _REPORTS = "section int, bucket int, keys binary, blocks binary, weights binary, shared binary"
 _HOMES = "section int, bucket int, keys binary, homes binary, parts binary"
-# A row is a passage that is still to be judged or, without text, a span that is repeated.
-_WORK = "shard long, part long, parts long, doc_id long, row long, start long, stop long, text binary"
+# A row is a passage that is still to be compared or, without text, a span that is repeated. Either
+# lies at each of the ``starts`` of one document.
+_WORK = """shard long, part long, parts long, doc_id long, row long, starts array<long>,
+    length long, text binary"""
 _RESULT = """doc_id long, kept binary, n_bytes long, n_removed long,
     spans array<struct<start: long, stop: long>>"""
 
@@ -66,7 +67,7 @@ class Sharding:
     worth of text per anchor. Of the parts of a split shard, ``fan_in`` meet at a time.
     """
 
-    section_bytes: int = 16 << 20
+    section_bytes: int = SECTION_BYTES
     anchor_copies: int = 512
     fan_in: int = 1 << 18
 
@@ -88,12 +89,10 @@ def remove_repeated_bytes(
         raise ValueError("sizes must be positive, and fan_in at least 2")
     content = F.coalesce(F.col("text").cast("string").cast("binary"), F.lit(b""))
     rows = docs.select(doc_id(), content.alias("text"))
-    total = rows.agg(F.sum(F.length("text"))).first()[0] or 0
-    cores = docs.sparkSession.sparkContext.defaultParallelism
-    sections = max(-(-total // sharding.section_bytes), 4 * cores)
+    total, sections = measure(rows, sharding.section_bytes)
     section = F.pmod("row", F.lit(sections)).cast("int")
 
-    def corpus():
+    def corpus() -> GroupedData:
         placed = rows.where("doc_id IS NOT NULL").withColumn("row", F.xxhash64("doc_id", "text"))
         return placed.withColumn("section", section).groupBy("section")
 
@@ -106,16 +105,17 @@ def remove_repeated_bytes(
     def send(texts: pa.Table, homes: pa.Table) -> pa.Table:
         return _passages(texts, _Stretches(texts, min_bytes, sections), homes)
 
-    def judge(batches: Batches) -> Iterator[pa.RecordBatch]:
-        return _judge_shards(batches, min_bytes, sharding.fan_in)
+    def compare(batches: Batches) -> Iterator[pa.RecordBatch]:
+        return _compare_shards(batches, min_bytes, sharding.fan_in)
 
     homes = corpus().applyInArrow(report, _REPORTS).groupBy("bucket").applyInArrow(settle, _HOMES)
     work = corpus().cogroup(homes.groupBy("section")).applyInArrow(send, _WORK)
     most_parts = int(_parts_for(total, sharding.anchor_copies))
     while most_parts:
-        work = work.repartition("shard").sortWithinPartitions("shard").mapInArrow(judge, _WORK)
+        work = work.repartition("shard").sortWithinPartitions("shard").mapInArrow(compare, _WORK)
         most_parts = -(-most_parts // sharding.fan_in) if most_parts > 1 else 0
-    spans = work.select(section.alias("section"), "doc_id", "row", "start", "stop")
+    spans = work.selectExpr("doc_id", "row", "explode(starts) AS start", "length")
+    spans = spans.withColumn("section", section)
     unplaced = rows.where("doc_id IS NULL").selectExpr("*", "length(text)", "0", "array()")
     return corpus().cogroup(spans.groupBy("section")).applyInArrow(_cut, _RESULT).union(unplaced)
 
@@ -124,7 +124,7 @@ class _Stretches:
     """A section's windows, in stretches that lie in one block and have one anchor.
 
     ``starts`` and ``stops`` bound their first bytes in ``data``, ``rows`` numbers their documents
-    and ``blocks`` is a hash of their block. A key is its bucket, above 32 bits of the anchor.
+    and ``blocks`` is a hash of their block. ``keys`` are their anchors' ``short_keys``.
     """
 
     def __init__(self, texts: pa.Table, size: int, buckets: int) -> None:
@@ -151,10 +151,9 @@ class _Stretches:
         whole = np.flatnonzero(bounds[:-1] < np.append(ends[owners], 0)[block])
 
         self.starts, self.stops, self.rows = bounds[whole], bounds[whole + 1], owners[block[whole]]
-        names = (texts["row"].to_numpy()[owners] + numbers).view(np.uint64) * _MULTIPLIER >> 32
+        names = (texts["row"].to_numpy()[owners] + numbers).view(np.uint64) * MULTIPLIER >> 32
         self.blocks = names.astype(np.uint32)[block[whole]]
-        mixed = np.concatenate(anchors)[whole] * _MULTIPLIER
-        self.keys = ((mixed >> 32) % buckets << 32 | mixed & 0xFFFFFFFF).view(np.int64)
+        self.keys = short_keys(np.concatenate(anchors)[whole], buckets)
 
 
 def _anchors(data: np.ndarray, count: int, size: int) -> np.ndarray:
@@ -167,7 +166,7 @@ def _anchors(data: np.ndarray, count: int, size: int) -> np.ndarray:
     hashes = np.zeros(count + choices - 1, np.uint64)
     for at in range(0, length, 8):
         hashes += words[at : at + len(hashes)] << 8 * max(at + 8 - length, 0)
-        hashes *= _MULTIPLIER
+        hashes *= MULTIPLIER
         hashes ^= hashes >> 32
     covered = 1
     while covered < choices:
@@ -185,7 +184,7 @@ def _report_anchors(texts: pa.Table, found: _Stretches) -> pa.Table:
         return operation.reduceat(values[order], firsts)
 
     keys = found.keys[order[firsts]]
-    return _packed(
+    return packed(
         np.full(len(keys), texts["section"][0].as_py()),
         keys >> 32,
         keys=keys,
@@ -197,7 +196,7 @@ def _report_anchors(texts: pa.Table, found: _Stretches) -> pa.Table:
 
 def _choose_homes(reports: pa.Table, anchor_copies: int) -> pa.Table:
     """Answer a bucket's reports: the home of each shared anchor, and its number of parts."""
-    sections, buckets, keys, blocks, weights, shared = _unpacked(reports)
+    sections, buckets, keys, blocks, weights, shared = unpacked(reports)
     order = np.argsort(keys)
     bounds = run_bounds(keys[order])
     anchor = np.empty(len(keys), np.int32)
@@ -206,7 +205,7 @@ def _choose_homes(reports: pa.Table, anchor_copies: int) -> pa.Table:
     homes = np.minimum.reduceat(blocks[order], bounds[:-1])[anchor[wanted]]
     weights = np.add.reduceat(weights[order], bounds[:-1])[anchor[wanted]]
     parts = _parts_for(weights, anchor_copies)
-    return _packed(sections[wanted], buckets[wanted], keys=keys[wanted], homes=homes, parts=parts)
+    return packed(sections[wanted], buckets[wanted], keys=keys[wanted], homes=homes, parts=parts)
 
 
 def _parts_for(weights: np.ndarray | int, anchor_copies: int) -> np.ndarray:
@@ -214,25 +213,9 @@ def _parts_for(weights: np.ndarray | int, anchor_copies: int) -> np.ndarray:
     return 2 ** np.ceil(np.log2(np.clip(weights / anchor_copies, 1, 1 << 31))).astype(np.int64)
 
 
-def _packed(sections: np.ndarray, buckets: np.ndarray, **columns: np.ndarray) -> pa.Table:
-    bounds = run_bounds(sections, buckets)
-    places = {"section": sections[bounds[:-1]], "bucket": buckets[bounds[:-1]]}
-    return pa.table(
-        {name: values.astype(np.int32) for name, values in places.items()}
-        | {name: binary_array(own.astype("<u4"), 4 * bounds) for name, own in columns.items()}
-    )
-
-
-def _unpacked(rows: pa.Table) -> list[np.ndarray]:
-    packed = [flat_bytes(column) for column in rows.columns[2:]]
-    counts = np.diff(packed[0][1]) // 4
-    places = [np.repeat(column.to_numpy(), counts) for column in rows.columns[:2]]
-    return places + [data.view("<u4") for data, _ in packed]
-
-
 def _passages(texts: pa.Table, found: _Stretches, answers: pa.Table) -> pa.Table:
     """The text of the stretches with a shared anchor, joined up where they go to one shard."""
-    _, buckets, keys, homes, parts = (column.astype(np.int64) for column in _unpacked(answers))
+    _, buckets, keys, homes, parts = (column.astype(np.int64) for column in unpacked(answers))
     answer = pc.index_in(found.keys, pa.array(buckets << 32 | keys)).fill_null(-1)
     wanted = np.flatnonzero(answer.to_numpy() >= 0)
     homes, parts = (column[answer.to_numpy()[wanted]] for column in (homes, parts))
@@ -247,8 +230,8 @@ def _passages(texts: pa.Table, found: _Stretches, answers: pa.Table) -> pa.Table
     return pa.table(
         {"shard": shards[first], "part": part[first], "parts": parts[first]}
         | {name: texts[name].take(rows) for name in ("doc_id", "row")}
-        | {"start": starts - found.offsets[rows], "stop": stops - found.offsets[rows]}
-        | {"text": _excerpts(found.data, starts, stops)}
+        | {"starts": pa.ListArray.from_arrays(np.arange(len(bounds)), starts - found.offsets[rows])}
+        | {"length": stops - starts, "text": _excerpts(found.data, starts, stops)}
     )
 
 
@@ -259,7 +242,7 @@ def _excerpts(data: np.ndarray, starts: np.ndarray, stops: np.ndarray) -> pa.Arr
     return binary_array(np.concatenate([data[:0], *parts]), offsets)
 
 
-def _judge_shards(batches: Batches, size: int, fan_in: int) -> Iterator[pa.RecordBatch]:
+def _compare_shards(batches: Batches, size: int, fan_in: int) -> Iterator[pa.RecordBatch]:
     """Small shards share a transform, which is safe: any two equal windows may be compared."""
     for rows, _ in whole_groups(batches, ["shard"]):
         yield rows.filter(rows["text"].is_null())
@@ -267,10 +250,10 @@ def _judge_shards(batches: Batches, size: int, fan_in: int) -> Iterator[pa.Recor
         shards = run_bounds(passages["shard"].to_numpy())
         reached = flat_bytes(passages["text"])[1][shards[:-1]]
         for start, stop in pairwise(shards[run_bounds(reached // _SORT_BYTES)]):
-            yield from _judge(passages[start:stop], size, fan_in)
+            yield from _compare(passages[start:stop], size, fan_in)
 
 
-def _judge(passages: pa.RecordBatch, size: int, fan_in: int) -> Iterator[pa.RecordBatch]:
+def _compare(passages: pa.RecordBatch, size: int, fan_in: int) -> Iterator[pa.RecordBatch]:
     """The repeated spans of some whole shards, and the windows that other parts may still repeat."""
     distinct = passages["text"].dictionary_encode()
     kinds, (data, offsets) = distinct.indices.to_numpy(), flat_bytes(distinct.dictionary)
@@ -280,28 +263,40 @@ def _judge(passages: pa.RecordBatch, size: int, fan_in: int) -> Iterator[pa.Reco
     earliest = np.repeat(earliest, np.diff(offsets))
     # What runs on into the next passage is no window, and so is nobody's source.
     earliest[spread_ranges(offsets[1:] - size + 1, offsets[1:])] = len(passages)
-    earliest = least_among_equals(data, earliest, size)
+    intervals, sources = interval_numbers(data, size), np.full_like(earliest, len(passages))
+    np.minimum.at(sources, intervals, earliest)
 
     firsts, ends = offsets[kinds], offsets[kinds + 1] - size + 1
     places, rows = spread_ranges(firsts, ends), np.repeat(np.arange(len(passages)), ends - firsts)
-    repeated = earliest[places] < ranks[rows]
-    part, parts, start = (passages[name].to_numpy() for name in ("part", "parts", "start"))
-
-    def work(first: np.ndarray, last: np.ndarray, key: np.ndarray, text: pa.Array):
-        own = rows[first]
-        shift, joint_part = start[own] - firsts[own], part[own] // fan_in
+    repeated = sources[intervals][places] < ranks[rows]
+    part, parts, names = (passages[name].to_numpy() for name in ("part", "parts", "row"))
+    joint = {"part": part // fan_in, "parts": -(-parts // fan_in)}
+
+    def work(windows: np.ndarray, bounds: np.ndarray, key: np.ndarray, **columns) -> pa.RecordBatch:
+        own, owners = passages["starts"].take(rows[windows]), rows[windows[bounds[:-1]]]
+        shifts = np.repeat(places[windows] - firsts[rows[windows]], own.value_lengths())
+        starts = pa.ListArray.from_arrays(own.offsets.take(bounds), own.values.to_numpy() + shifts)
         return pa.record_batch(
-            {"shard": key + joint_part, "part": joint_part, "parts": -(-parts[own] // fan_in)}
-            | {name: passages[name].take(own) for name in ("doc_id", "row")}
-            | {"start": places[first] + shift, "stop": places[last] + shift + size, "text": text}
+            {"shard": key + joint["part"][owners]}
+            | {name: values[owners] for name, values in joint.items()}
+            | {name: passages[name].take(owners) for name in ("doc_id", "row")}
+            | {"starts": starts, **columns}
         )
 
     runs = run_bounds(rows, repeated)
-    first, last = runs[:-1][repeated[runs[:-1]]], runs[1:][repeated[runs[:-1]]] - 1
-    yield work(first, last, passages["row"].to_numpy()[rows[first]], pa.nulls(len(first), "binary"))
+    spans, lengths = runs[:-1][repeated[runs[:-1]]], np.diff(runs)[repeated[runs[:-1]]] + size - 1
+    no_text = pa.nulls(len(spans), "binary")
+    yield work(spans, np.arange(len(spans) + 1), names[rows[spans]], length=lengths, text=no_text)
+
+    # A window goes on once for its document, however often it occurs there.
     unsettled = np.flatnonzero(~repeated & (parts > 1)[rows])
-    windows = _excerpts(data, places[unsettled], places[unsettled] + size)
-    yield work(unsettled, unsettled, string_hashes(windows).view(np.int64), windows)
+    traits = [own[rows[unsettled]] for own in (names, *joint.values())]
+    traits = np.array([intervals[places[unsettled]], *traits])
+    order = np.lexsort(traits)
+    unsettled, bounds = unsettled[order], run_bounds(*traits[:, order])
+    starts = places[unsettled[bounds[:-1]]]
+    windows, lengths = _excerpts(data, starts, starts + size), np.full(len(starts), size)
+    yield work(unsettled, bounds, string_hashes(windows).view(int), length=lengths, text=windows)
 
 
 def _cut(texts: pa.Table, spans: pa.Table) -> pa.Table:
@@ -310,8 +305,9 @@ def _cut(texts: pa.Table, spans: pa.Table) -> pa.Table:
     places = texts.select(["doc_id", "row"]).append_column("place", [np.arange(len(texts))])
     spans = spans.join(places, ["doc_id", "row"], join_type="inner", use_threads=False)
     spans = spans.sort_by([("place", "ascending"), ("start", "ascending")])
-    rows, starts, stops = (spans[name].to_numpy() for name in ("place", "start", "stop"))
-    starts, reach = starts + offsets[rows], np.maximum.accumulate(stops + offsets[rows])
+    rows, starts, lengths = (spans[name].to_numpy() for name in ("place", "start", "length"))
+    starts = starts + offsets[rows]
+    reach = np.maximum.accumulate(starts + lengths)
     runs = run_bounds(rows, np.cumsum(starts > np.roll(reach, 1)))
     rows, starts, stops = rows[runs[:-1]], starts[runs[:-1]], reach[runs[1:] - 1]
 

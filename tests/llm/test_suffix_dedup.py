@@ -109,20 +109,31 @@ def test_split_shards_give_the_same_result(scattered, size):
     assert found(result) == brute_force(rows, size)
 
 
-def test_a_common_passage_is_spread_and_unique_text_stays_put():
-    common, count = prose(4, 50), 3000
+def passages_of(contents):
     texts = pa.table(
         {
-            "doc_id": np.arange(count),
-            "text": [f"{prose(n + 10, 200)} {common}".encode() for n in range(count)],
-            "row": np.random.default_rng(0).integers(-(2**63), 2**63, count),
-            "section": np.zeros(count, np.int32),
+            "doc_id": np.arange(len(contents)),
+            "text": contents,
+            "row": np.random.default_rng(0).integers(-(2**63), 2**63, len(contents)),
+            "section": np.zeros(len(contents), np.int32),
         }
     )
     stretches = suffix_dedup._Stretches(texts, 50, 1)
     homes = suffix_dedup._choose_homes(suffix_dedup._report_anchors(texts, stretches), 100)
-    passages = suffix_dedup._passages(texts, stretches, homes).to_pandas()
-    sizes = (passages.stop - passages.start).groupby(passages.shard).sum()
+    return suffix_dedup._passages(texts, stretches, homes).sort_by("shard")
+
+
+def test_a_window_of_a_periodic_text_goes_on_once_per_part():
+    passages = passages_of(["again and " * 30_000] * 2)
+    work = suffix_dedup._compare_shards(passages.to_batches(), 50, fan_in=1 << 18)
+    unsettled = pa.Table.from_batches(filter(len, work)).drop_null().to_pandas()
+    assert unsettled.shard.value_counts().max() <= max(passages["parts"].to_pylist()) < 1000
+
+
+def test_a_common_passage_is_spread_and_unique_text_stays_put():
+    common, count = prose(4, 50), 3000
+    passages = passages_of([f"{prose(n + 10, 200)} {common}" for n in range(count)]).to_pandas()
+    sizes = passages.length.groupby(passages.shard).sum()
     assert sizes.max() < 2 * 100 * len(common)
     assert sizes.sum() < 1.5 * count * len(common)
 
