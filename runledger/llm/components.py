@@ -13,6 +13,8 @@ from runledger.session import materialize, ship_with_tasks
 ship_with_tasks(__name__)
 
 EDGE_SCHEMA = "node long, root long"
+# The edges of a node with more than this many are dealt to several tasks.
+HUB_EDGES = 16
 
 
 class Forest:
@@ -56,8 +58,9 @@ def components(edges: DataFrame) -> DataFrame:
     a node has one row per forest at most. The smallest id of a component is not listed itself.
 
     Rounds alternate the large-star step of Kiveris et al. (2014), a join whose hot roots adaptive
-    execution splits, with union-find inside batches, until every component is a star. Each round is
-    written to shared storage, so a lost executor costs one round at most.
+    execution splits, with union-find inside batches, until every component is a star. Repeated edges
+    are dropped and those of a hub are salted first. Each round is written to shared storage, so a
+    lost executor costs one round at most.
     """
     while True:
         nodes = materialize(_degrees(edges), "nodes")
@@ -65,8 +68,11 @@ def components(edges: DataFrame) -> DataFrame:
             return edges
         parents = nodes.select(F.col("node").alias("root"), "parent").dropna()
         lifted = edges.join(parents, "root", "left")
-        lifted = lifted.select("node", F.coalesce("parent", "root").alias("root"))
-        by_node = lifted.repartition("node").sortWithinPartitions("node", "root")
+        lifted = lifted.select("node", F.coalesce("parent", "root").alias("root")).distinct()
+        hubs = nodes.where(F.col("upward") > HUB_EDGES).select("node", "upward")
+        salt = F.pmod(F.xxhash64("root", "upward"), F.ceil(F.col("upward") / HUB_EDGES))
+        dealt = lifted.join(hubs, "node", "left").repartition("node", salt)
+        by_node = dealt.select("node", "root").sortWithinPartitions("node", "root")
         edges = materialize(by_node.mapInArrow(_contract, EDGE_SCHEMA), "edges")
 
 

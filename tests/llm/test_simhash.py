@@ -1,6 +1,7 @@
 """Fingerprints, the trie self-join and connected components against all-pairs versions."""
 
 import random
+import re
 
 import pytest
 
@@ -47,6 +48,12 @@ def test_components_of_long_chains_and_a_hub(scattered):
     assert tuples(components(edges)) == sorted(row for row in expected.items() if row[0] != row[1])
 
 
+def test_the_edges_of_a_hub_with_the_largest_id_are_dealt_out(scattered, written_plans):
+    edges = scattered.range(600).selectExpr("1000L AS node", "id % 300 AS root")
+    assert tuples(components(edges)) == [(node, 0) for node in [*range(1, 300), 1000]]
+    assert not any(re.search(r"\(node#\d+L, 3\), REPARTITION", plan) for _, plan in written_plans)
+
+
 def test_one_row_of_each_group_stays_with_its_columns(spark):
     text, other = prose(1, 3000), prose(2, 50)
     rows = [(5, text), (3, text.upper()), (3, text.upper()), (9, f"{text} more"), (7, other)]
