@@ -5,24 +5,24 @@ earlier blocks can give it a factor of a whole window. The document is factored
 those blocks and its own earlier text, word by word, and the long factors become duplicate spans.
 
 The index has two levels. Minimizers, about one per seven words, rule out the text that is unique.
-Only the windows of the rest are indexed one by one. Both levels settle repeats within a batch
-before the shuffle, so a passage in a third of all documents sends one row per batch to its key.
-The text is shuffled once, by ``doc_id``, and every step reads that same shuffle.
+Only the windows of the rest are indexed one by one, under 128-bit keys. At both levels a section
+settles its own repeats and reports each key once, so no key is hot; see ``sections``. The text is
+shuffled once, by section, and every step reads that same shuffle.
 """
 
-from collections.abc import Iterator, Sequence
-from functools import partial
+from collections.abc import Callable, Iterator, Sequence
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, Window
+import xxhash
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from runledger.llm.batches import (
     Batches,
     Words,
+    binary_array,
     offsets_of,
     run_bounds,
     string_hashes,
@@ -30,6 +30,7 @@ from runledger.llm.batches import (
     true_runs,
 )
 from runledger.llm.frames import doc_id, valid_text, words
+from runledger.llm.sections import MULTIPLIER, measure, packed, short_keys, unpacked
 from runledger.session import ship_with_tasks
 
 ship_with_tasks(__name__)
@@ -38,7 +39,10 @@ WINDOW = 20
 BLOCK_WINDOWS = 128
 _ANCHOR_WORDS = 8
 _OWN_TEXT = -1
-_MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
+_ANCHORS = "section int, bucket int, keys binary"
+_SOURCES = "doc_id long, source_id long, block int"
+# A row holds either packed windows for a bucket, or a source that its section found by itself.
+_WINDOWS = f"section int, bucket int, blocks binary, keys binary, owners binary, {_SOURCES}"
 _SPAN = pa.struct({"start": pa.int64(), "stop": pa.int64()})
 
 
@@ -56,8 +60,7 @@ def remove_repeats(
 
     A null text stays null and has no words. A row without an id is neither changed nor a source.
     Rows that share an id are not earlier than one another. ``block_windows`` sizes the reference
-    blocks and does not change the result. Words are removed only after they were compared; should
-    two different windows share a 64-bit index key, a repeat of one of them might stay.
+    blocks and does not change the result. Words are removed only after they were compared.
     """
     if window < 1 or block_windows < 1:
         raise ValueError("window and block_windows must be positive")
@@ -69,49 +72,48 @@ def remove_repeats(
             "spans": F.array().cast("array<struct<start: long, stop: long>>"),
         }
     )
-    corpus = rows.where("doc_id IS NOT NULL").repartition("doc_id")
+    _, sections = measure(rows)
 
-    sources = _source_blocks(corpus, window, block_windows)
-    wanted = sources.groupBy(F.col("source_id").alias("doc_id"))
-    blocks = corpus.join(wanted.agg(F.collect_set("block").alias("blocks")), "doc_id").mapInArrow(
-        partial(_cut_blocks, window=window, block_windows=block_windows),
-        "source_id long, block int, words string",
-    )
-    references = sources.join(blocks, ["source_id", "block"]).groupBy("doc_id")
-    references = references.agg(F.collect_list("words").alias("reference"))
-    parsed = corpus.join(references, "doc_id", "left")
-    return parsed.mapInArrow(partial(_parse, window=window), unplaced.schema).union(unplaced)
+    def by_section(own: DataFrame, owner: str = "doc_id") -> GroupedData:
+        section = F.pmod(F.xxhash64(owner), F.lit(sections)).cast("int")
+        return own.withColumn("section", section).groupBy("section")
 
+    def corpus() -> GroupedData:
+        return by_section(rows.where("doc_id IS NOT NULL"))
 
-def _source_blocks(corpus: DataFrame, window: int, block_windows: int) -> DataFrame:
-    """Per ``doc_id``, blocks that between them hold an earlier copy of all its repeated windows."""
-    # Rows that a batch has settled by itself have no key, and are spread by their document.
-    same_key = Window.partitionBy("key", F.when(F.isnull("key"), F.col("doc_id")))
+    def cut(texts: pa.Table, wanted: pa.Table) -> pa.Table:
+        return _cut_blocks(texts, wanted, window, block_windows)
 
-    anchors = _in_order(corpus).mapInArrow(
-        partial(_anchor_stretches, window=window), "key long, doc_id long, start int, size int"
-    )
-    anchors = anchors.withColumn("uses", F.count("*").over(same_key))
-    shared = anchors.where("key IS NULL OR uses > 1")
-    shared = shared.groupBy("doc_id").agg(F.collect_list(F.struct("start", "size")).alias("shared"))
+    def parse(texts: pa.Table, references: pa.Table) -> pa.Table:
+        reference = _per_text(texts, references["doc_id"], references["words"])
+        batches = texts.drop("section").append_column("reference", reference).to_batches()
+        return pa.Table.from_batches(_parse(batches, window))
 
-    index = _in_order(corpus.join(shared, "doc_id")).mapInArrow(
-        partial(_index_windows, window=window, block_windows=block_windows),
-        "key long, doc_id long, source_id long, block int",
-    )
-    earliest = same_key.orderBy("doc_id", "block").rowsBetween(Window.unboundedPreceding, 0)
-    block = F.when(F.isnull("key"), F.col("block")).otherwise(F.first("block").over(earliest))
-    source = F.coalesce("source_id", F.first("doc_id").over(earliest))
-    sources = index.select("key", "doc_id", source.alias("source_id"), block.alias("block"))
-    # With the null tests that later joins would add, both readers of this result share its shuffle.
-    complete = "doc_id IS NOT NULL AND source_id IS NOT NULL AND block IS NOT NULL"
-    earlier = sources.where("key IS NULL OR source_id < doc_id").where(complete).drop("key")
-    return earlier.repartition("doc_id").distinct()
+    sources = _source_blocks(corpus, sections, window, block_windows)
+    wanted = by_section(sources.select("source_id", "block").distinct(), "source_id")
+    blocks = corpus().cogroup(wanted).applyInArrow(cut, "source_id long, block int, words string")
+    references = by_section(sources.join(blocks, ["source_id", "block"]).select("doc_id", "words"))
+    return corpus().cogroup(references).applyInArrow(parse, unplaced.schema).union(unplaced)
+
+
+def _source_blocks(
+    corpus: Callable[[], GroupedData], buckets: int, window: int, block_windows: int
+) -> DataFrame:
+    """Per ``doc_id``, blocks that between them hold an earlier copy of all its repeated windows."""
 
+    def report(texts: pa.Table) -> pa.Table:
+        return _report_anchors(texts, buckets, window)
 
-def _in_order(rows: DataFrame) -> DataFrame:
-    """Earlier documents first, which also gives a retried task the same batches as before."""
-    return rows.sortWithinPartitions("doc_id", "text")
+    def index(texts: pa.Table, shared: pa.Table) -> pa.Table:
+        return _index_windows(texts, shared, buckets, window, block_windows)
+
+    anchors = corpus().applyInArrow(report, f"{_ANCHORS}, uses binary")
+    shared = anchors.groupBy("bucket").applyInArrow(_shared_anchors, _ANCHORS)
+    windows = corpus().cogroup(shared.groupBy("section")).applyInArrow(index, _WINDOWS)
+    sources = windows.groupBy("bucket").applyInArrow(_earliest_sources, _SOURCES)
+    # With the null tests that later joins would add, both readers of this result share its shuffle.
+    complete = sources.where("source_id IS NOT NULL AND block IS NOT NULL")
+    return complete.repartition("doc_id").distinct()
 
 
 def _word_hashes(text: Words) -> np.ndarray:
@@ -122,7 +124,7 @@ def _rolling_keys(hashes: np.ndarray, size: int) -> np.ndarray:
     """A hash of the ``size`` words from each position on; meaningless where they run out."""
     keys = hashes.copy()
     for step in range(1, size):
-        keys *= _MULTIPLIER
+        keys *= MULTIPLIER
         keys[:-step] += hashes[step:]
     return keys.view(np.int64)
 
@@ -136,78 +138,123 @@ def _coverage(starts: np.ndarray, stops: np.ndarray, size: int) -> np.ndarray:
     return np.cumsum(changes[:size]) > 0
 
 
-def _anchor_stretches(batches: Batches, window: int) -> Iterator[pa.RecordBatch]:
-    """Stretches of window starts under their minimizer, which equal windows have in common."""
+def _stretches(text: Words, buckets: int, window: int) -> tuple[np.ndarray, ...]:
+    """Starts, stops and keys of the runs of windows with one minimizer; equal windows share it."""
     anchor_words = min(_ANCHOR_WORDS, window)
-    for batch in text_slices(batches):
+    anchors = _rolling_keys(_word_hashes(text), anchor_words)
+    least = anchors.copy()
+    for step in range(1, window - anchor_words + 1):
+        np.minimum(least[:-step], anchors[step:], out=least[:-step])
+    usable = _starts_window(text, window)
+    # A stretch also ends where its minimizer leaves the window, even if an equal one follows.
+    bounds = run_bounds(usable, text.rows(), least, offsets_of(anchors == least)[:-1])
+    kept = np.flatnonzero(usable[bounds[:-1]])
+    return bounds[kept], bounds[kept + 1], short_keys(least[bounds[kept]], buckets)
+
+
+def _report_anchors(texts: pa.Table, buckets: int, window: int) -> pa.Table:
+    slices = (Words(batch["text"]) for batch in text_slices(texts.to_batches()))
+    found = np.concatenate([_stretches(text, buckets, window)[2] for text in slices])
+    keys, uses = np.unique(found, return_counts=True)
+    return packed(np.full(len(keys), texts["section"][0].as_py()), keys >> 32, keys=keys, uses=uses)
+
+
+def _shared_anchors(reports: pa.Table) -> pa.Table:
+    """Those of a bucket's reports whose minimizer is used more than once in the corpus."""
+    sections, buckets, keys, uses = unpacked(reports)
+    kinds = pa.array(keys).dictionary_encode().indices.to_numpy()
+    shared = (np.bincount(kinds, uses) > 1)[kinds]
+    return packed(sections[shared], buckets[shared], keys=keys[shared])
+
+
+def _index_windows(
+    texts: pa.Table, shared: pa.Table, buckets: int, window: int, block_windows: int
+) -> pa.Table:
+    """Report the first copy in a section of each shared window, and make it the others' source."""
+    _, homes, anchors = unpacked(shared)
+    anchors, found = pa.array(homes.astype(np.int64) << 32 | anchors), []
+    # Earlier documents first, which also gives a retried task the same result.
+    ordered = texts.select(["doc_id", "text"])
+    ordered = ordered.sort_by([(name, "ascending") for name in ordered.column_names])
+    for batch in text_slices(ordered.to_batches()):
         text = Words(batch["text"])
-        anchors = _rolling_keys(_word_hashes(text), anchor_words)
-        least = anchors.copy()
-        for step in range(1, window - anchor_words + 1):
-            np.minimum(least[:-step], anchors[step:], out=least[:-step])
-        rows, usable = text.rows(), _starts_window(text, window)
-
-        def stretches(starts: np.ndarray, stops: np.ndarray, keys: pa.Array) -> pa.RecordBatch:
-            columns = {
-                "key": keys,
-                "doc_id": batch["doc_id"].take(rows[starts]),
-                "start": (starts - text.offsets[rows[starts]]).astype(np.int32),
-                "size": (stops - starts).astype(np.int32),
-            }
-            return pa.record_batch(columns)
-
-        # A stretch also ends where its minimizer leaves the window, even if an equal one follows.
-        starts, stops = _runs_where(usable, rows, least, offsets_of(anchors == least)[:-1])
-        keys = pd.Index(least[starts])
-        first, repeated = ~keys.duplicated(), keys.duplicated(keep=False)
-        yield stretches(starts[first], stops[first], pa.array(keys[first]))
-        starts, stops = _runs_where(_coverage(starts[repeated], stops[repeated], len(rows)), rows)
-        yield stretches(starts, stops, pa.nulls(len(starts), pa.int64()))
-
-
-def _runs_where(flags: np.ndarray, *columns: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    bounds = run_bounds(flags, *columns)
-    wanted = flags[bounds[:-1]]
-    return bounds[:-1][wanted], bounds[1:][wanted]
-
-
-def _index_windows(batches: Batches, window: int, block_windows: int) -> Iterator[pa.RecordBatch]:
-    """The block of each shared window's first copy in a batch; later copies get it as a source."""
-    for batch in text_slices(batches):
-        text, ids, shared = Words(batch["text"]), batch["doc_id"].to_numpy(), batch["shared"]
-        owner = np.repeat(np.arange(len(batch)), shared.value_lengths().to_numpy())
-        start, size = (field.to_numpy() for field in shared.flatten().flatten())
-        starts, stops = text.offsets[owner] + np.minimum([start, start + size], text.counts[owner])
-        wanted = _coverage(starts, stops, len(text.codes)) & _starts_window(text, window)
-
-        keys, rows = _rolling_keys(_word_hashes(text), window)[wanted], text.rows()[wanted]
-        owners = ids[rows]
-        blocks = ((np.flatnonzero(wanted) - text.offsets[rows]) // block_windows).astype(np.int32)
-        kinds, _ = pd.factorize(keys)
-        first = np.diff(np.maximum.accumulate(kinds), prepend=-1) > 0
-        no_source = pa.nulls(int(first.sum()), pa.int64())
-        names = ["key", "doc_id", "source_id", "block"]
-        yield pa.record_batch([keys[first], owners[first], no_source, blocks[first]], names)
-
-        copies, sources = owners[~first], owners[first][kinds[~first]]
-        blocks = np.where(copies == sources, _OWN_TEXT, blocks[first][kinds[~first]])
-        once = run_bounds(copies, sources, blocks)[:-1]
-        no_key = pa.nulls(len(once), pa.int64())
-        yield pa.record_batch([no_key, copies[once], sources[once], blocks[once]], names)
-
-
-def _cut_blocks(batches: Batches, window: int, block_windows: int) -> Iterator[pa.RecordBatch]:
+        starts, stops, keys = _stretches(text, buckets, window)
+        wanted = np.flatnonzero(pc.is_in(keys, anchors))
+        places = np.flatnonzero(_coverage(starts[wanted], stops[wanted], len(text.codes)))
+        rows = text.rows()[places]
+        blocks = ((places - text.offsets[rows]) // block_windows).astype(np.int32)
+        found.append((_window_keys(text, places, window), batch["doc_id"].to_numpy()[rows], blocks))
+    keys, owners, blocks = map(np.concatenate, zip(*found))
+
+    first, section = _first_equal(keys), texts["section"][0].as_py()
+    is_first = first == np.arange(len(first))
+    copies, sources = owners[~is_first], first[~is_first]
+    own_text = copies == owners[sources]
+    settled = _sources(copies, owners[sources], np.where(own_text, _OWN_TEXT, blocks[sources]))
+    settled = settled.append_column("bucket", [np.full(len(settled), section, np.int32)])
+
+    homes = short_keys(keys[is_first, 0], buckets) >> 32
+    order = np.argsort(homes, kind="stable")
+    sent = np.flatnonzero(is_first)[order]
+    wide = {"keys": keys[sent].view("<u4"), "owners": owners[sent, None].view("<u4")}
+    reports = packed(np.full(len(sent), section), homes[order], blocks=blocks[sent], **wide)
+    return pa.concat_tables([reports, settled], promote_options="default")
+
+
+def _window_keys(text: Words, places: np.ndarray, window: int) -> np.ndarray:
+    """Two independent 64-bit hashes of the window at each of some places."""
+    spelled = text.vocabulary.cast(pa.large_binary()).to_numpy(zero_copy_only=False)
+    hashes = np.frombuffer(b"".join(map(xxhash.xxh3_128_digest, spelled)), np.uint64)
+    needed = np.flatnonzero(_coverage(places, places + window, len(text.codes)))
+    halves = [_rolling_keys(half[text.codes[needed]], window) for half in hashes.reshape(-1, 2).T]
+    return np.column_stack(halves)[np.searchsorted(needed, places)]
+
+
+def _first_equal(keys: np.ndarray) -> np.ndarray:
+    """For each row of keys, the number of the first that equals it."""
+    whole = binary_array(keys, 16 * np.arange(len(keys) + 1))
+    kinds = whole.dictionary_encode().indices.to_numpy()
+    return np.flatnonzero(np.diff(np.maximum.accumulate(kinds), prepend=-1))[kinds]
+
+
+def _sources(copies: np.ndarray, sources: np.ndarray, blocks: np.ndarray) -> pa.Table:
+    once = run_bounds(copies, sources, blocks)[:-1]
+    return pa.table({"doc_id": copies[once], "source_id": sources[once], "block": blocks[once]})
+
+
+def _earliest_sources(rows: pa.Table) -> pa.Table:
+    """Give the windows of a bucket the block of their earliest copy as their source."""
+    reports = rows.select(["section", "bucket", "blocks", "keys", "owners"]).drop_null()
+    *_, blocks, keys, owners = unpacked(reports)
+    order = np.argsort(owners.view(np.int64), kind="stable")
+    owners, blocks = owners.view(np.int64)[order], blocks.view(np.int32)[order]
+    first = _first_equal(keys.view(np.int64).reshape(-1, 2)[order])
+    later = owners[first] < owners
+    found = _sources(owners[later], owners[first[later]], blocks[first[later]])
+    return pa.concat_tables([found, rows.select(found.column_names).drop_null()])
+
+
+def _per_text(texts: pa.Table, ids: pa.ChunkedArray, values: pa.ChunkedArray) -> pa.ListArray:
+    """For each text, the values of its ``doc_id``; null if there are none."""
+    order = np.argsort(ids.to_numpy())
+    ids, values = ids.to_numpy()[order], values.combine_chunks().take(order)
+    bounds = run_bounds(ids)
+    own = pc.index_in(texts["doc_id"].combine_chunks(), pa.array(ids[bounds[:-1]]))
+    return pa.ListArray.from_arrays(bounds, values).take(own)
+
+
+def _cut_blocks(texts: pa.Table, wanted: pa.Table, window: int, block_windows: int) -> pa.Table:
     """The words of the wanted blocks. Blocks overlap, so that each window lies whole in one."""
-    schema = pa.schema({"source_id": pa.int64(), "block": pa.int32(), "words": pa.string()})
-    for batch in text_slices(batches):
-        cuts = []
-        for doc in batch.select(["doc_id", "text", "blocks"]).to_pylist():
-            spelled = (doc["text"] or "").encode().split()
-            for block in doc["blocks"]:
-                start = block * block_windows
-                stop = start if block == _OWN_TEXT else start + block_windows + window - 1
-                cuts.append((doc["doc_id"], block, b" ".join(spelled[start:stop])))
-        yield pa.record_batch(list(zip(*cuts)), schema=schema)
+    blocks, cuts = _per_text(texts, wanted["source_id"], wanted["block"]), []
+    sources = texts.select(["doc_id", "text"]).append_column("blocks", blocks).drop_null()
+    for doc in sources.to_pylist():
+        spelled = doc["text"].encode().split()
+        for block in doc["blocks"]:
+            start = block * block_windows
+            stop = start if block == _OWN_TEXT else start + block_windows + window - 1
+            cuts.append((doc["doc_id"], block, b" ".join(spelled[start:stop])))
+    kind = pa.struct({"source_id": pa.int64(), "block": pa.int32(), "words": pa.string()})
+    return pa.Table.from_struct_array(pa.array(cuts, kind))
 
 
 def _parse(batches: Batches, window: int) -> Iterator[pa.RecordBatch]:

@@ -8,7 +8,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from runledger.llm import queries
+from runledger.llm import queries, substring_dedup
 from runledger.llm.sql import reference_sql
 from runledger.llm.substring_dedup import _Parser, remove_repeats
 from tests.comparing import tuples
@@ -67,6 +67,14 @@ def test_equal_keys_of_different_words_remove_nothing():
     assert [span for span in parser.long_factors(0) if span[0] < span[1]] == [(5, 7)]
 
 
+def test_colliding_minimizers_and_64_bit_keys_lose_no_repeat(spark, monkeypatch):
+    window_keys = substring_dedup._window_keys
+    monkeypatch.setattr(substring_dedup, "short_keys", lambda hashes, _: hashes * 0)
+    monkeypatch.setattr(substring_dedup, "_window_keys", lambda *own: window_keys(*own) * [0, 1])
+    rows = [(key, f"{prose(key, 30)} {prose(100 + key % 7, 25)}") for key in range(21)]
+    assert_matches_all_windows(spark, rows, 20, 16)
+
+
 def test_spacing_survives_around_a_cut(spark):
     texts = ["p q r", " a\tb p q r\n\nc  d ", "p q r e\n", "f  p q r", "p\nq r", None]
     cleaned = tuples(remove_repeats(documents(spark, enumerate(texts)), 3), "doc_id", "text")
@@ -97,4 +105,5 @@ def test_query_matches_all_windows_and_shuffles_the_text_once(scattered, data_di
     database.read_parquet(f"{data_dir}/documents.parquet").create_view("documents")
     assert sorted(database.sql(reference_sql("repeated_passages")).fetchall()) == expected
     # One scan feeds the shuffle; the other only looks for rows without an id.
-    assert corpus.plan_of(result).split("Initial Plan")[0].count("FileScan") == 2
+    plan = corpus.plan_of(result).split("Initial Plan")[0]
+    assert plan.count("FileScan") == 2 and "Window" not in plan
