@@ -6,6 +6,7 @@ the ledger, so whatever step was interrupted, running the sweep again completes
 """
 
 import logging
+from collections.abc import Callable
 from dataclasses import dataclass
 from functools import partial
 
@@ -67,7 +68,7 @@ class Collector:
         plan, _ = together(self.ledger.spark, partial(self.plan, jobs, runs), self.publish)
         batch = plan.batch(budgeted)
         rows = self.capture(batch)
-        return self.report(plan, batch, rows, self.clean(plan.jobs))
+        return self.finish(plan, batch, rows)
 
     def publish(self) -> None:
         """Create or replace the health views over the ledger's tables."""
@@ -156,11 +157,40 @@ class Collector:
         )
         return uploaded.selectExpr(*REGISTRY_COLUMNS)
 
-    def clean(self, jobs: DataFrame, repeat_failures: bool = True) -> DataFrame:
-        """Remove the staging of the jobs' terminal attempts; return the rows that were updated.
+    def finish(
+        self, plan: SweepPlan, batch: DataFrame, rows: DataFrame, repeat_failures: bool = True
+    ) -> DataFrame:
+        """Clean up after a captured batch. Then store its summary, log its codes and return it.
+
+        Without ``repeat_failures``, a cleanup that would fail just as it did before is left out.
+        """
+        spark, found = self.ledger.spark, plan.discovery
+        cleaned, clean = self._prepare_cleanup(plan.jobs, repeat_failures)
+
+        def summarise() -> DataFrame:
+            counted = sweep_summary(plan.jobs, found.folders, plan.items, batch, rows, cleaned)
+            return materialize(counted, "summary")
+
+        summary, _ = together(spark, summarise, clean)
+        stamped = summary.withColumn("swept_at", F.lit(self.settings.now))
+        store = partial(self.ledger.summaries.append, stamped)
+        codes, _ = together(spark, partial(failure_codes, summary, found.jobs), store)
+        if codes:
+            log.warning("SWEEP_INCOMPLETE: %s", codes)
+        return summary
+
+    def clean(self, jobs: DataFrame) -> DataFrame:
+        """Remove the staging of the jobs' terminal attempts; return the rows that were updated."""
+        cleaned, clean = self._prepare_cleanup(jobs, repeat_failures=True)
+        clean()
+        return cleaned
+
+    def _prepare_cleanup(
+        self, jobs: DataFrame, repeat_failures: bool
+    ) -> tuple[DataFrame, Callable[[], None]]:
+        """The rows that a cleanup updates, and the action that carries it out.
 
         Staging is looked at first, and facts are read only for attempts with something to record.
-        Without ``repeat_failures``, a cleanup that fails just as it did before is not such a thing.
         """
         registry = self.ledger.registry
         pending = registry.read().where("staging_cleanup_status = 'PENDING'")
@@ -172,7 +202,7 @@ class Collector:
         folders = folders if repeat_failures else folders.where("NOT is_known_fault")
         folders, seen = materialize_measured(folders, "cleanup-folders", rows=F.count("*"))
         if not seen["rows"]:
-            return pending.limit(0)
+            return pending.limit(0), lambda: None
 
         tables = registry.stored(), self.ledger.invocations.read(), self.ledger.nodes.read()
         records = (table.join(folders, ATTEMPT_KEY, "left_semi") for table in tables)
@@ -182,28 +212,14 @@ class Collector:
             partitions=F.collect_set(registry.partitioning.column),
         )
         handled = after.where("handled")
-        if seen["partitions"]:
+
+        def clean() -> None:
             deleted = handled.where("staging_cleanup_status = 'DELETED'")
             self.staging.remove(entries.join(deleted, "staging_path", "left_semi"))
             registry.update(after, seen["partitions"])
             _verify_cleanup(handled, registry.stored(seen["partitions"]))
-        return handled
 
-    def report(
-        self, plan: SweepPlan, batch: DataFrame, rows: DataFrame, cleaned: DataFrame
-    ) -> DataFrame:
-        """Summarise a finished sweep per job, add that to the ledger and log its error codes."""
-        summary = sweep_summary(plan.jobs, plan.discovery.folders, plan.items, batch, rows, cleaned)
-        summary = materialize(summary, "summary")
-        stamped = summary.withColumn("swept_at", F.lit(self.settings.now))
-        _, codes = together(
-            self.ledger.spark,
-            partial(self.ledger.summaries.append, stamped),
-            partial(failure_codes, summary, plan.discovery.jobs),
-        )
-        if codes:
-            log.warning("SWEEP_INCOMPLETE: %s", codes)
-        return summary
+        return handled, clean if seen["partitions"] else lambda: None
 
 
 def facts_of(

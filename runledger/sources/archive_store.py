@@ -11,7 +11,7 @@ from runledger.functions import paths
 from runledger.functions.rules import first_match
 from runledger.operators.merge import key_filter
 from runledger.schemas import ATTEMPT_KEY, EVIDENCE_ARCHIVES
-from runledger.session import materialize_measured
+from runledger.session import materialize_measured, together
 from runledger.settings import Settings
 from runledger.sources.layout import Layout
 from runledger.sources.tables import Namespace, Table
@@ -37,16 +37,16 @@ class ArchiveStore(Table):
         Spark prunes the partitions dynamically, twice: it searches the paths of those that a wanted
         object belongs in, and then reads content only from those that do hold one.
         """
-        return self._at(self._listed(wanted))
+        return self._at(self.stored_paths(wanted))
 
-    def put(self, objects: DataFrame, now: datetime) -> DataFrame:
+    def put(self, objects: DataFrame, now: datetime, taken: DataFrame | None = None) -> DataFrame:
         """Store the ``content`` of materialized rows at their distinct ``path``, if that is free.
 
         Returns each path with the ``stored_sha256`` of the bytes read back from there, and whether
-        the object ``is_new``.
+        the object ``is_new``. ``taken`` is the rows' ``stored_paths``, if the caller has them.
         """
         digest = F.sha2("content", 256).alias("stored_sha256")
-        taken = self._listed(objects)
+        taken = self.stored_paths(objects) if taken is None else taken
         write_id = F.lit(uuid.uuid4().hex)
         fresh = objects.join(taken, "path", "left_anti")
         self.append(fresh.withColumns({"modified_at": F.lit(now), "write_id": write_id}))
@@ -55,7 +55,8 @@ class ArchiveStore(Table):
         earlier = self._at(taken).select("path", digest).join(taken, "path", "left_semi")
         return written.union(earlier.withColumn("is_new", F.lit(False)))
 
-    def _listed(self, wanted: DataFrame) -> DataFrame:
+    def stored_paths(self, wanted: DataFrame) -> DataFrame:
+        """Each ``path`` of some materialized rows at which there is an object. Reads no content."""
         listed = self._beside(wanted).select("path").join(wanted, "path", "left_semi")
         listed, seen = materialize_measured(listed, "stored-addresses", rows=F.count("*"))
         # Knowing that there are none, Spark drops the scan of their content from its plan.
@@ -82,13 +83,15 @@ def store_archives(store: ArchiveStore, offers: DataFrame, settings: Settings) -
     there have the address's digest.
     """
     zone, digest = F.col("zone"), F.col("archive_sha256")
-    if fault := offers.agg(F.min(paths.attempt_key_check(zone, digest))).first()[0]:
-        raise LedgerError(fault)
     address = paths.archive_address(settings.evidence_root, zone, digest).alias("path")
     offers = offers.select(*ATTEMPT_KEY, zone, digest, F.col("archive").alias("content"), address)
+    faults = offers.agg(F.min(paths.attempt_key_check(zone, digest)))
+    (fault,), taken = together(store.spark, faults.first, lambda: store.stored_paths(offers))
+    if fault:
+        raise LedgerError(fault)
     verified = digest.eqNullSafe(F.col("stored_sha256"))
     action = first_match(("is_new", "WRITTEN"), (verified, "UNCHANGED"), default="COLLISION")
-    return offers.join(store.put(offers, settings.now), "path", "left").select(
+    return offers.join(store.put(offers, settings.now, taken), "path", "left").select(
         *ATTEMPT_KEY,
         "zone",
         F.col("path").alias("archive_path"),

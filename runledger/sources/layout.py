@@ -32,7 +32,7 @@ class Layout:
     @classmethod
     def for_size(cls, yearly_bytes: int) -> "Layout":
         """A layout whose files keep a useful size, given the Parquet bytes of a year's records."""
-        buckets = max(math.isqrt(yearly_bytes // MIB), 2)
+        buckets = max(math.isqrt(yearly_bytes // MIB), 4)
         periods = min(max(yearly_bytes // (buckets * _FILE_BYTES), 4), 365)
         return cls(buckets, 365 // periods, min(math.ceil(math.log(buckets, 16)), 3))
 

@@ -85,15 +85,11 @@ class StreamCollector:
             batch = plan.batch(budgeted=False)
             rows = now.capture(batch)
 
-            def finish() -> None:
-                cleaned = now.clean(plan.jobs, repeat_failures=not self._has_swept)
-                now.report(plan, batch, rows, cleaned)
-
             def remember() -> None:
                 self.open_runs.replace(_still_open(runs, plan, batch, rows))
                 self.findings.replace(plan.findings)
 
-            together(spark, finish, remember)
+            together(spark, partial(now.finish, plan, batch, rows, not self._has_swept), remember)
         self._has_swept = True
 
     def _with_open_runs(self, arrivals: DataFrame | None) -> DataFrame:

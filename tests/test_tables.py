@@ -182,7 +182,7 @@ def test_a_ledger_keeps_its_first_layout_and_its_namespace_one_folder(spark, tmp
 
 
 def test_a_layout_grows_with_the_records():
-    assert Layout.for_size(0) == Layout(2, 91, 1)
+    assert Layout.for_size(0) == Layout(4, 91, 1)
     assert Layout.for_size(100 << 40) == Layout(10_240, 1, 3)
 
 
