@@ -41,7 +41,7 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def pseudonymise(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace personal data and credentials by pseudonyms, row by row. Null texts stay null."""
+    """Replace personal data and credentials of any length, row by row. Null texts stay null."""
     configure_corpus(spark)
     text = pii.rewritten(valid_text(), pseudonym_secret(spark))["text"]
     return _recounted(docs.withColumn("text", text))
