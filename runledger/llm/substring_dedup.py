@@ -40,9 +40,10 @@ BLOCK_WINDOWS = 128
 _ANCHOR_WORDS = 8
 _OWN_TEXT = -1
 _ANCHORS = "section int, bucket int, keys binary"
+_ANSWERS = "section int, bucket int, blocks binary, owners binary, sources binary"
+# A row holds either the keys of windows, or the sources that their section found by itself.
+_WINDOWS = f"{_ANSWERS}, keys binary"
 _SOURCES = "doc_id long, source_id long, block int"
-# A row holds either packed windows for a bucket, or a source that its section found by itself.
-_WINDOWS = f"section int, bucket int, blocks binary, keys binary, owners binary, {_SOURCES}"
 _SPAN = pa.struct({"start": pa.int64(), "stop": pa.int64()})
 
 
@@ -110,7 +111,8 @@ def _source_blocks(
     anchors = corpus().applyInArrow(report, f"{_ANCHORS}, uses binary")
     shared = anchors.groupBy("bucket").applyInArrow(_shared_anchors, _ANCHORS)
     windows = corpus().cogroup(shared.groupBy("section")).applyInArrow(index, _WINDOWS)
-    sources = windows.groupBy("bucket").applyInArrow(_earliest_sources, _SOURCES)
+    answers = windows.groupBy("bucket").applyInArrow(_earliest_sources, _ANSWERS)
+    sources = answers.groupBy("section").applyInArrow(_distinct_sources, _SOURCES)
     # With the null tests that later joins would add, both readers of this result share its shuffle.
     complete = sources.where("source_id IS NOT NULL AND block IS NOT NULL")
     return complete.repartition("doc_id").distinct()
@@ -188,17 +190,17 @@ def _index_windows(
 
     first, section = _first_equal(keys), texts["section"][0].as_py()
     is_first = first == np.arange(len(first))
-    copies, sources = owners[~is_first], first[~is_first]
-    own_text = copies == owners[sources]
-    settled = _sources(copies, owners[sources], np.where(own_text, _OWN_TEXT, blocks[sources]))
-    settled = settled.append_column("bucket", [np.full(len(settled), section, np.int32)])
+    copies, sources = owners[~is_first], owners[first[~is_first]]
+    used = np.where(copies == sources, _OWN_TEXT, blocks[first[~is_first]])
+    here = np.full(len(copies), section)
 
     homes = short_keys(keys[is_first, 0], buckets) >> 32
     order = np.argsort(homes, kind="stable")
     sent = np.flatnonzero(is_first)[order]
-    wide = {"keys": keys[sent].view("<u4"), "owners": owners[sent, None].view("<u4")}
+    wide = {"owners": owners[sent, None].view("<u4"), "keys": keys[sent].view("<u4")}
     reports = packed(np.full(len(sent), section), homes[order], blocks=blocks[sent], **wide)
-    return pa.concat_tables([reports, settled], promote_options="default")
+    settled = _answers(here, here, used, copies, sources)
+    return pa.concat_tables([settled, reports], promote_options="default")
 
 
 def _window_keys(text: Words, places: np.ndarray, window: int) -> np.ndarray:
@@ -217,21 +219,30 @@ def _first_equal(keys: np.ndarray) -> np.ndarray:
     return np.flatnonzero(np.diff(np.maximum.accumulate(kinds), prepend=-1))[kinds]
 
 
-def _sources(copies: np.ndarray, sources: np.ndarray, blocks: np.ndarray) -> pa.Table:
-    once = run_bounds(copies, sources, blocks)[:-1]
-    return pa.table({"doc_id": copies[once], "source_id": sources[once], "block": blocks[once]})
+def _answers(*columns: np.ndarray) -> pa.Table:
+    """Packed sources; neighbouring windows that have the same one send it once."""
+    once = run_bounds(*columns)[:-1]
+    sections, buckets, blocks, *ids = (column[once] for column in columns)
+    owners, sources = (own[:, None].view("<u4") for own in ids)
+    return packed(sections, buckets, blocks=blocks, owners=owners, sources=sources)
 
 
 def _earliest_sources(rows: pa.Table) -> pa.Table:
     """Give the windows of a bucket the block of their earliest copy as their source."""
-    reports = rows.select(["section", "bucket", "blocks", "keys", "owners"]).drop_null()
-    *_, blocks, keys, owners = unpacked(reports)
-    order = np.argsort(owners.view(np.int64), kind="stable")
-    owners, blocks = owners.view(np.int64)[order], blocks.view(np.int32)[order]
-    first = _first_equal(keys.view(np.int64).reshape(-1, 2)[order])
-    later = owners[first] < owners
-    found = _sources(owners[later], owners[first[later]], blocks[first[later]])
-    return pa.concat_tables([found, rows.select(found.column_names).drop_null()])
+    sections, buckets, blocks, owners, keys = unpacked(rows.drop("sources").drop_null())
+    owners = owners.view(np.int64)
+    order, first = np.argsort(owners, kind="stable"), np.empty(len(owners), np.int64)
+    first[order] = order[_first_equal(keys.view(np.int64).reshape(-1, 2)[order])]
+    later = np.flatnonzero(owners[first] < owners)
+    found = sections[later], buckets[later], blocks[first[later]], owners[later]
+    return pa.concat_tables([_answers(*found, owners[first[later]]), rows.drop("keys").drop_null()])
+
+
+def _distinct_sources(answers: pa.Table) -> pa.Table:
+    *_, blocks, owners, sources = unpacked(answers)
+    columns = [owners.view(np.int64), sources.view(np.int64), blocks.view(np.int32)]
+    found = pa.table(columns, ["doc_id", "source_id", "block"])
+    return found.group_by(found.column_names, use_threads=False).aggregate([])
 
 
 def _per_text(texts: pa.Table, ids: pa.ChunkedArray, values: pa.ChunkedArray) -> pa.ListArray:
