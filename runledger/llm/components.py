@@ -58,9 +58,9 @@ def components(edges: DataFrame) -> DataFrame:
     a node has one row per forest at most. The smallest id of a component is not listed itself.
 
     Rounds alternate the large-star step of Kiveris et al. (2014), a join whose hot roots adaptive
-    execution splits, with union-find inside batches, until every component is a star. Repeated edges
-    are dropped and those of a hub are salted first. Each round is written to shared storage, so a
-    lost executor costs one round at most.
+    execution splits, with union-find inside batches, until every component is a star. Repeated
+    edges are dropped and those of a hub are salted first. Each round is written to shared storage,
+    so a lost executor costs one round at most.
     """
     while True:
         nodes = materialize(_degrees(edges), "nodes")

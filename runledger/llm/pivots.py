@@ -1,4 +1,4 @@
-"""Fitting the pivots of a permutation index, and how far it must reach, to a sample of unit vectors.
+"""Fitting the pivots of a permutation index, and its reach, to a sample of unit vectors.
 
 Pivots start twice the link angle apart, so that a group of near copies has one and noise does not
 decide among many. Where vectors crowd around one pivot all the same, as when they share a

@@ -122,8 +122,8 @@ def letter_usage(docs: DataFrame) -> np.ndarray:
             uses += np.bincount(_trigrams(flat_bytes(spaced)[0]), minlength=_TRIGRAMS)
         yield pa.record_batch({"trigram": np.flatnonzero(uses), "uses": uses[uses > 0]})
 
-    counted = texts(docs).mapInArrow(count, "trigram long, uses long").groupBy("trigram").sum("uses")
-    trigrams, uses = (column.to_numpy() for column in counted.toArrow().columns)
+    counted = texts(docs).mapInArrow(count, "trigram long, uses long").groupBy("trigram")
+    trigrams, uses = (column.to_numpy() for column in counted.sum("uses").toArrow().columns)
     return np.log1p(np.bincount(trigrams, uses, _TRIGRAMS) * _TRIGRAMS / max(uses.sum(), 1))
 
 

@@ -170,7 +170,7 @@ def embedding_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     vectors = grid.on_grid(read_corpus(spark, data_dir, "embeddings"), steps=256, dimensions=64)
     members, clusters = clustering.k_means(vectors, clusters=40, rounds=5, seed=2)
     digest = F.sha2(F.array_join(F.col("centroid").cast("array<string>"), ","), 256)
-    summary = clusters.select("cluster", "cluster_inertia", "inertia", digest.alias("centroid_sha256"))
+    summary = clusters.withColumn("centroid_sha256", digest).drop("centroid", "size")
     return members.join(F.broadcast(summary), "cluster").select(
         "vec_id", "cluster", "distance", *summary.columns[1:]
     )

@@ -254,7 +254,7 @@ def _compare_shards(batches: Batches, size: int, fan_in: int) -> Iterator[pa.Rec
 
 
 def _compare(passages: pa.RecordBatch, size: int, fan_in: int) -> Iterator[pa.RecordBatch]:
-    """The repeated spans of some whole shards, and the windows that other parts may still repeat."""
+    """The repeated spans of some whole shards, and the windows that other parts may repeat."""
     distinct = passages["text"].dictionary_encode()
     kinds, (data, offsets) = distinct.indices.to_numpy(), flat_bytes(distinct.dictionary)
     ranks = np.unique(passages["doc_id"].to_numpy(), return_inverse=True)[1].astype(np.int32)

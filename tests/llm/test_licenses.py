@@ -72,7 +72,7 @@ def test_notices_after_a_copyright_and_in_spdx_expressions(spark):
         "© 2031 Nobody, all rights reserved. Released under the ISC License": ["ISC"],
         "SPDX-License-Identifier: GPL-2.0-or-later": ["GPL-2.0"],
         "SPDX-License-Identifier: MIT OR Apache-2.0": ["Apache-2.0", "MIT"],
-        "x /* SPDX-License-Identifier: (LGPL-2.1+ WITH A-note) AND 0BSD */ MIT": ["0BSD", "LGPL-2.1"],
+        "/* SPDX-License-Identifier: (LGPL-2.1+ WITH A-note) AND 0BSD */ MIT": ["0BSD", "LGPL-2.1"],
     }
     found = licenses.scan(documents(spark, enumerate(notices)))
     assert tuples(found, "doc_id", "licenses") == list(enumerate(notices.values()))

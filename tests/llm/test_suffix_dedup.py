@@ -46,7 +46,8 @@ def brute_force(rows, size=50):
 
 def found(result):
     rows = [tuple(row.values()) for row in rows_of(result)]
-    return sorted(((*row[:-1], tuple(tuple(s.values()) for s in row[-1])) for row in rows), key=repr)
+    rows = [(*row[:-1], tuple(tuple(span.values()) for span in row[-1])) for row in rows]
+    return sorted(rows, key=repr)
 
 
 @settings(deadline=None, max_examples=200)

@@ -146,7 +146,7 @@ def test_scores_match_a_comparison_of_every_word_with_every_term(spark):
 def test_a_model_fitted_on_the_sample_judges_plain_english_too(spark, large_dir):
     labels = binary_labels(queries.read_corpus(spark, large_dir, "labels"), "toxic")
     model = toxicity.fit(queries.read_corpus(spark, large_dir), labels)
-    texts = ["You have my word, idiot.", *(text for text in HARMLESS if re.search("moon|song", text))]
+    texts = ["You have my word, idiot.", *(own for own in HARMLESS if re.search("moon|song", own))]
     scored = toxicity.score(documents(spark, enumerate(texts)), model)
     assert [predicted for _, predicted in tuples(scored, "doc_id", "predicted")] == [1, 0, 0, 0, 0]
 

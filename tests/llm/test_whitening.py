@@ -25,7 +25,8 @@ def assert_whitened(result, rows):
         own = [row for row in result if row[1] == place + 1]
         scaled = [count * np.array(vector, object) - totals for _, vector in sorted(rows)]
         assert [row[:4] for row in own] == [
-            (vec_id, place + 1, count, sum(step**2)) for (vec_id, _), step in zip(sorted(rows), scaled)
+            (vec_id, place + 1, count, sum(step**2))
+            for (vec_id, _), step in zip(sorted(rows), scaled)
         ]
         expected = np.array(scaled, float) / count @ axes[:, place] / math.sqrt(variance)
         whitened, explained, error = np.array([row[4:] for row in own]).T
