@@ -30,7 +30,9 @@ def validate_documents(rows: DataFrame, shapes: dict[str, str], validate: Valida
     judged, seen = materialize_measured(
         validate(loaded, [*carried, "refused"]), "documents", refused=F.count("refused")
     )
-    return (_reread(judged, shapes, validate, carried) if seen["refused"] else judged).drop("refused")
+    if seen["refused"]:
+        judged = _reread(judged, shapes, validate, carried)
+    return judged.drop("refused")
 
 
 def _parsed(rows: DataFrame, shapes: dict[str, str]) -> DataFrame:
@@ -44,7 +46,9 @@ def _parsed(rows: DataFrame, shapes: dict[str, str]) -> DataFrame:
     return with_columns_once(rows.withColumns(digests).withColumns(frames), **documents)
 
 
-def _reread(rows: DataFrame, shapes: dict[str, str], validate: Validator, carried: list[str]) -> DataFrame:
+def _reread(
+    rows: DataFrame, shapes: dict[str, str], validate: Validator, carried: list[str]
+) -> DataFrame:
     outlines = {f"{f}_outline": outline(F.col(f"refused.{f}"), shapes[f]) for f in shapes}
     is_rescued = any_of(F.col(f"refused.{f}_refused") & F.isnotnull(f"{f}_outline") for f in shapes)
     reread = rows.where("refused IS NOT NULL").withColumns(outlines)
@@ -57,6 +61,6 @@ def _reread(rows: DataFrame, shapes: dict[str, str], validate: Validator, carrie
         documents[f"{file}_sha256"] = F.sha2(f"refused.{file}", 256)
         documents[f"{file}_is_json"] = F.isnotnull(f"{file}_outline")
         documents[f"{file}_doc"] = read_outline(F.col(f"{file}_outline"), shape)
-    rescued = materialize(validate(with_columns_once(reread.where(is_rescued), **documents), carried))
+    rescued = validate(with_columns_once(reread.where(is_rescued), **documents), carried)
     settled = rows.where("refused IS NULL").union(reread.where(~is_rescued).drop(*outlines))
-    return settled.drop("refused").union(rescued)
+    return settled.drop("refused").union(materialize(rescued, "rescued"))

@@ -37,7 +37,7 @@ def read_seed(spark: SparkSession, path: str, schema: str) -> DataFrame:
     if len(typed) == len(columns):
         return spark.read.options(**DIALECT, **STRICT).csv(path, columns)
 
-    # The CSV parser converts the other values too. A leading zero keeps their line from being blank.
+    # The CSV parser converts the other values. A leading zero keeps their line from being blank.
     line = F.to_csv(F.struct(F.lit(0), *(column.name for column in typed)), _VALUE_OPTIONS)
     kinds = ", ".join(["_ int", *(f"`{c.name}` {c.dataType.simpleString()}" for c in typed)])
     rows = _text_rows(spark, path, columns.names)

@@ -366,8 +366,10 @@ class Sweep:
             archive, learnt = self.archives.get(row["archive_path"]), dict.fromkeys(facts)
             name = f"sha256={row['archive_sha256']}/dbt-output.tar.gz"
             raw = f"{SETTINGS.evidence_root}/raw/{key_path(row)}/{name}"
-            code, files = ("ARCHIVE_REMOTE_READ_ERROR", []) if archive is None else files_in(archive)
-            if archive is not None and sha256(archive) != row["archive_sha256"]:
+            code, files = files_in(archive or b"")
+            if archive is None:
+                code = "ARCHIVE_REMOTE_READ_ERROR"
+            elif sha256(archive) != row["archive_sha256"]:
                 code = "ARCHIVE_HASH_COLLISION"
             code = code or (pair := Pair(*files, newer_schemas=True)).error
             if not code and self.archives.setdefault(raw, archive) != archive:

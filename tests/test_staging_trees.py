@@ -105,7 +105,7 @@ def test_executors_list_and_read_only_the_wanted_runs_of_a_uri(spark, tmp_path,
 def test_a_remote_tree_is_scanned_and_audited_like_its_listing(spark, data_dir, tmp_path, remote):
     for row in stated_rows(data_dir, "staged_files"):
         path = Path(f"{tmp_path}{row['path']}")
-        (path if row["entry_type"] == "directory" else path.parent).mkdir(parents=True, exist_ok=True)
+        os.makedirs(path if row["entry_type"] == "directory" else path.parent, exist_ok=True)
         if row["entry_type"] == "symlink":
             path.symlink_to(tmp_path)
         elif row["entry_type"] == "file":
@@ -119,7 +119,7 @@ def test_a_remote_tree_is_scanned_and_audited_like_its_listing(spark, data_dir,
     assert_same_rows(staged.folder_audit(listing, settings), moved)
     # A table may list folders that hold something, and then counts more entries than a walk.
     attempts = stated_rows(data_dir, "staged_attempt_scan")
-    moved = [{**row, "staging_path": remote + row["staging_path"], "entries": 0} for row in attempts]
+    moved = [a | {"staging_path": remote + a["staging_path"], "entries": 0} for a in attempts]
     scanned = staged.staged_attempts(listing, settings).drop("entries")
     assert_same_rows(scanned.selectExpr("*", "0 AS entries"), moved)
 

@@ -161,7 +161,8 @@ def test_an_idle_sweep_reads_no_facts_and_a_mended_job_catches_up(spark, tmp_pat
     jobs = frame(spark, "monitored_jobs", [job(1), job(2)])
     sweeper = collector(spark, tmp_path, listing)
     stream = StreamCollector(sweeper, jobs, None, str(tmp_path), lambda: NOW)
-    faulty, waiting = run(task(2, number=-1), run_id=20, job_id=2), run(task(3), run_id=21, job_id=2)
+    faulty = run(task(2, number=-1), run_id=20, job_id=2)
+    waiting = run(task(3), run_id=21, job_id=2)
     stream.sweep(frame(spark, "job_runs", [run(task(1)), faulty, waiting]))
 
     # Neither the blocked job nor the cleanup that keeps failing is a reason to read facts.
