@@ -29,8 +29,6 @@ PREFERRED_CONF = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     # Rows that hold whole files are large; the default batch of 4,096 would not fit in a task.
     "spark.sql.parquet.columnarReaderBatchSize": "256",
-    # Build files shrink some twenty times in a shuffle, so a megabyte is too much for one task.
-    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
     # A sweep has more stages than the default cache holds, and would compile them all every time.
     "spark.sql.codegen.cache.maxEntries": "2000",
     # A session would otherwise keep a table's file list, and miss what other sessions add.
