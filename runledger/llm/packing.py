@@ -29,6 +29,9 @@ SLACK = 0.02
 MIN_SHARDS, SHARD_PIECES = 1024, 50_000
 ID_BYTES = 4
 _SHORTEST_CUT = 16
+_SHARD = ["class", "shard"]
+# Pieces that tie in these are equally long, so their order among themselves moves no other piece.
+_RANKING = ["doc_id", "start", "length"]
 _NUMBERS = dict.fromkeys(("doc_id", "start", "length", "doc_tokens"), pa.int64())
 _PIECE = pa.schema(_NUMBERS | {"ids": pa.binary()})
 
@@ -86,6 +89,8 @@ def place_pieces(
     ranks its pieces alone after the counts of those before it, so a hot class is no hot task. A
     class ends in one unfinished sequence at most; these few are joined, fullest first. The result
     does not depend on how the input is partitioned, and equal rows get separate places.
+
+    What shards share is settled from the lengths alone, so the token ids are shuffled only once.
     """
     columns = pieces.columns
     pieces = materialize(pieces, "pieces")
@@ -96,30 +101,33 @@ def place_pieces(
             "shard": F.pmod(F.xxhash64("doc_id", "start", "doc_tokens"), F.lit(shards)),
         }
     )
-    counts = materialize(dealt.groupBy("class", "shard").count(), "class-counts")
+    counts = materialize(dealt.groupBy(*_SHARD).count(), "class-counts")
     sizes = dict(counts.groupBy("class").sum("count").collect())
     so_far = F.sum("count").over(Window.partitionBy("class").orderBy("shard"))
     before = counts.withColumn("before", so_far - F.col("count"))
-    place = F.row_number().over(Window.partitionBy("class", "shard").orderBy(*columns))
 
-    def binned(shard_starts: DataFrame) -> DataFrame:
-        ranked = dealt.join(shard_starts, ["class", "shard"]).withColumn("place", place)
-        return ranked.withColumn("bin", F.expr("(before + place - 1) DIV class"))
+    # Only a shard's first and last bin can share their sequence with pieces from elsewhere.
+    lengths = _binned(dealt.select(*_SHARD, *_RANKING), before, _RANKING)
+    edges = lengths.where("bin IN (before DIV class, (before + count - 1) DIV class)")
+    edges = edges.groupBy(*_SHARD, "before", "bin").agg(F.sum("length").alias("load"))
+    edges = materialize(edges, "edge-bins")
 
+    # There are at most 2 * sqrt(capacity) classes, so all that is collected is small.
     full_bins = {k: size // k for k, size in sorted(sizes.items())}
     unfinished = F.col("bin") == _by_class(full_bins)
-    # There are at most 2 * sqrt(capacity) classes, so all that is collected or broadcast is small.
-    last_shards = before.where(F.expr("before + count") > _by_class(full_bins) * F.col("class"))
-    loads = binned(F.broadcast(last_shards)).where(unfinished).groupBy("class").sum("length")
+    loads = edges.where(unfinished).groupBy("class").sum("load")
     joined = _first_fit(dict(loads.collect()), capacity)
-
     first_ids = dict(zip(full_bins, np.cumsum([0, *full_bins.values()]).tolist()))
     sequence = F.when(unfinished, sum(full_bins.values()) + _by_class(joined))
     sequence = sequence.otherwise(_by_class(first_ids) + F.col("bin"))
-    in_sequence = Window.partitionBy("sequence_id").orderBy("class", "shard", "place")
-    offset = F.sum("length").over(in_sequence) - F.col("length")
-    placed = binned(before).withColumn("sequence_id", sequence)
-    return placed.select(*columns, "sequence_id", offset.alias("offset"))
+
+    filled = F.sum("load").over(Window.partitionBy(sequence).orderBy(*_SHARD)) - F.col("load")
+    taken = F.map_from_entries(F.collect_list(F.struct("bin", "filled"))).alias("taken")
+    shard_starts = edges.withColumn("filled", filled).groupBy(*_SHARD, "before").agg(taken)
+    in_bin = F.sum("length").over(Window.partitionBy(*_SHARD, "bin").orderBy("place"))
+    offset = F.expr("coalesce(taken[bin], 0)") + in_bin - F.col("length")
+    placed = _binned(dealt, shard_starts, list(dict.fromkeys([*_RANKING, *columns])))
+    return placed.select(*columns, sequence.alias("sequence_id"), offset.alias("offset"))
 
 
 def sequences(placed: DataFrame, capacity: int = CAPACITY, pad_id: int = 0) -> DataFrame:
@@ -153,6 +161,13 @@ def _cuts(size: int, capacity: int, slack: float) -> Iterator[tuple[int, int]]:
         start += length
 
 
+def _binned(dealt: DataFrame, shard_starts: DataFrame, order: list[str]) -> DataFrame:
+    """Add each piece's ``place`` in its shard, and its ``bin`` among those of its class."""
+    place = F.row_number().over(Window.partitionBy(*_SHARD).orderBy(*order))
+    ranked = dealt.join(shard_starts, _SHARD).withColumn("place", place)
+    return ranked.withColumn("bin", F.expr("(before + place - 1) DIV class"))
+
+
 def _first_fit(loads: dict[int, int], capacity: int) -> dict[int, int]:
     """The shared sequence of each class's unfinished one."""
     room, chosen = [capacity] * len(loads), {}

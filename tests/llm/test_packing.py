@@ -12,7 +12,7 @@ from tokenizers import Tokenizer
 
 from runledger.llm import batches, packing, queries
 from runledger.llm.tokenising import text_encoder
-from tests.comparing import assert_same_rows, rows_of, tuples
+from tests.comparing import assert_same_rows, rows_of, steps_above, tuples
 from tests.llm import corpus
 from tests.llm.corpus import ODD_TEXTS, documents, prose
 
@@ -111,6 +111,13 @@ def test_a_class_fills_its_sequences_with_a_fixed_count_however_it_is_partitione
     assert all(sum(piece["length"] for piece in own) <= 64 for own in sequences.values())
 
 
+def test_token_ids_are_shuffled_once(cluster, tokenizer_file, plan_of):
+    docs = documents(cluster, [(key, prose(key, 30)) for key in range(5)])
+    placed = packing.place_pieces(packing.cut_documents(docs, tokenizer_file, END))
+    (steps,) = steps_above(plan_of(placed), "ids#")
+    assert sum("Exchange" in step for step in steps) == 1
+
+
 def test_with_ample_slack_only_overlong_documents_are_cut(spark, tokenizer_file):
     docs = documents(spark, [(size, "a " * size) for size in (32, 40, 150)])
     pieces = packing.cut_documents(docs, tokenizer_file, END, capacity=64, slack=1)
