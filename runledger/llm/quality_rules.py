@@ -7,7 +7,7 @@ Everything is a built-in Spark expression: one scan, no shuffle and no Python in
 
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
-from functools import cached_property
+from functools import cached_property, partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -18,6 +18,7 @@ from runledger.session import materialize
 REPEAT_WINDOW = 5
 SAMPLE_ROWS = 1000
 MEASURES = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
+_UPPER_HALF = -1 << 32
 
 
 class Text:
@@ -60,13 +61,18 @@ class Text:
     @cached_property
     def n_repeat_words(self) -> Column:
         """The words in five-word windows that occur twice or more, first occurrences included."""
-        # Equal windows have equal hashes, so most texts are cleared without sorting their windows.
-        hashes = self._windows(lambda window, _: F.xxhash64(window))
-        windows = self._windows(
-            lambda window, at: F.struct(F.array_join(window, " ").alias("words"), at.alias("at"))
-        )
-        covered = let(let(F.sort_array(windows), _repeated_starts), _covered_words)
-        return F.when(let(hashes, _surplus) > 0, covered).otherwise(0).cast("long")
+
+        def spelt_out(at: Column) -> Column:
+            window = F.array_join(F.slice(self.words, at + 1, REPEAT_WINDOW), " ")
+            return F.struct(window.alias("words"), at.alias("at"))
+
+        # Equal windows have equal hashes, so only those that share a hash are compared as text.
+        def covered(hashes: Column) -> Column:
+            suspects = F.sort_array(F.transform(_places_of_alike(hashes), spelt_out))
+            exact = let(let(suspects, _repeated_starts), _covered_words)
+            return F.when(_surplus(hashes) > 0, exact).otherwise(0)
+
+        return let(_window_hashes(self.words), covered).cast("long")
 
     def share_of_lines(self, pattern: str) -> Column:
         """The share of lines in which a regular expression matches; null without lines."""
@@ -77,13 +83,40 @@ class Text:
 
         return let(self.lines, share)
 
-    def _windows(self, describe: Callable[[Column, Column], Column]) -> Column:
-        starts = F.slice(
-            self.words, 1, F.greatest(F.size(self.words) - REPEAT_WINDOW + 1, F.lit(0))
-        )
-        return F.transform(
-            starts, lambda _, at: describe(F.slice(self.words, at + 1, REPEAT_WINDOW), at)
-        )
+
+def _window_hashes(word_list: Column) -> Column:
+    """Per word, a hash of the window that starts there. The last few windows are short.
+
+    Each word is hashed once. Every further pass joins two hashes and up to doubles their span.
+    """
+
+    def widened(hashes: Column, step: int) -> Column:
+        later = F.slice(hashes, step + 1, F.size(hashes))
+        return F.zip_with(hashes, later, lambda left, right: F.xxhash64(left, right))
+
+    hashes, span = F.transform(word_list, lambda word: F.xxhash64(word)), 1
+    while span < REPEAT_WINDOW:
+        step = min(span, REPEAT_WINDOW - span)
+        hashes, span = let(hashes, partial(widened, step=step)), span + step
+    return hashes
+
+
+def _places_of_alike(hashes: Column) -> Column:
+    """The places of the hashes whose upper half occurs twice or more.
+
+    The place rides in the lower half, since plain longs sort far faster than structs.
+    """
+
+    def with_twins(tagged: Column) -> Column:
+        def has_twin(own: Column, rank: Column) -> Column:
+            before, after = (own.bitwiseXOR(F.get(tagged, rank + step)) for step in (-1, 1))
+            return (before.bitwiseAND(_UPPER_HALF) == 0) | (after.bitwiseAND(_UPPER_HALF) == 0)
+
+        return F.filter(tagged, has_twin)
+
+    tagged = F.sort_array(F.transform(hashes, lambda own, at: own.bitwiseAND(_UPPER_HALF) + at))
+    alike = let(tagged, with_twins)
+    return F.transform(alike, lambda own: own.bitwiseAND(~_UPPER_HALF).cast("int"))
 
 
 def _surplus(items: Column) -> Column:

@@ -5,6 +5,7 @@ import random
 from pyspark.sql import functions as F
 
 from runledger.llm import quality_rules, queries
+from runledger.llm.frames import words
 from runledger.llm.quality_rules import DEFAULT_RULES, Rule
 from tests.comparing import assert_same_rows, tuples
 from tests.llm import corpus
@@ -35,6 +36,18 @@ def test_measures_match_a_plain_count(spark):
     assert_same_rows(judged, [{"doc_id": key} | corpus.measures(text) for key, text in rows])
 
 
+def test_windows_that_only_share_a_hash_are_no_repeats(spark, monkeypatch):
+    def colliding(word_list):
+        return F.array_repeat(F.lit(-1).cast("long"), F.size(word_list))
+
+    monkeypatch.setattr(quality_rules, "_window_hashes", colliding)
+    rows = list(enumerate([prose(1, 60), JUNK["repeated_windows"], "w " * 5, "w " * 6, ""]))
+    doc = quality_rules.Text(F.col("text"), words(F.col("text")))
+    assert tuples(documents(spark, rows).select("doc_id", doc.n_repeat_words.alias("found"))) == [
+        (key, corpus.measures(text)["n_repeat_words"]) for key, text in rows
+    ]
+
+
 def test_each_rule_rejects_its_junk_and_prose_passes(spark):
     rows = list(enumerate([*JUNK.values(), prose(99, 10), prose(98, 500)]))
     verdicts = tuples(quality_rules.judge(documents(spark, rows)), "doc_id", "rejected_by", "kept")
