@@ -6,12 +6,15 @@ import re
 from collections import Counter
 from collections.abc import Iterable
 
+import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
 import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from runledger.llm.sql import reference_sql
+
 # Made-up texts with unusual spacing, scripts and control characters.
 ODD_TEXTS = [
     None,
@@ -50,6 +53,14 @@ def sample_texts(data_dir: str) -> list[tuple[int, str | None]]:
     return [(row["doc_id"], row["text"]) for row in sample_table(data_dir)]
 
 
+def stated_rows(name: str, **tables: DataFrame) -> list[dict]:
+    """What DuckDB returns for one of the library's statements over some named tables."""
+    database = duckdb.connect()
+    for table, rows in tables.items():
+        database.register(table, rows.toArrow())
+    return database.sql(reference_sql(name)).to_arrow_table().to_pylist()
+
+
 def tokenizer_path(name: str) -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], name)
 

@@ -7,8 +7,8 @@ import numpy as np
 import pytest
 
 from runledger.llm import clustering, grid, queries
-from tests.comparing import tuples
-from tests.llm.corpus import sample_table, with_clashing_columns
+from tests.comparing import assert_same_rows, tuples
+from tests.llm.corpus import sample_table, stated_rows, with_clashing_columns
 from tests.llm.vectors import embeddings, unusable
 
 
@@ -41,6 +41,15 @@ def test_query_matches_brute_force(spark, data_dir):
     assert tuples(queries.embedding_clusters(spark, data_dir)) == sorted(expected)
 
 
+def test_query_matches_its_sql_with_copies_and_unusable_rows(spark, small_dir, tmp_path):
+    rows = [(row["vec_id"], row["embedding"]) for row in sample_table(small_dir, "embeddings")]
+    rows += [(20_000 + n, rows[0][1]) for n in range(len(rows) // 2)]
+    table = embeddings(spark, rows + [row for row in unusable(64) if 1e300 not in (row[1] or [])])
+    table.write.parquet(f"{tmp_path}/embeddings.parquet")
+    result = queries.embedding_clusters(spark, str(tmp_path))
+    assert_same_rows(result, stated_rows("embedding_clusters", embeddings=table))
+
+
 @pytest.mark.parametrize("leading", [0, 2, 9])
 def test_ties_copies_and_empty_clusters(scattered, leading):
     corners = np.random.default_rng(4).integers(-2, 2, (60, 3)).astype(float).tolist()

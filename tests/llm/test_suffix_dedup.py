@@ -21,6 +21,7 @@ from tests.llm.corpus import (
     plan_of,
     prose,
     sample_texts,
+    stated_rows,
     with_clashing_columns,
 )
 
@@ -139,6 +140,14 @@ def test_a_common_passage_is_spread_and_unique_text_stays_put():
     assert sizes.sum() < 1.5 * count * len(common)
 
 
+def test_query_matches_its_sql_where_cuts_fall_inside_characters(spark, small_dir, tmp_path):
+    odd = [*ODD_TEXTS, *ODD_TEXTS, "é" * 30 + "è", "é" * 30 + "ê"]
+    docs = documents(spark, [*sample_texts(small_dir), *enumerate(odd, 10**6)])
+    docs.write.parquet(f"{tmp_path}/documents.parquet")
+    result = queries.repeated_bytes(spark, str(tmp_path))
+    assert_same_rows(result, stated_rows("repeated_bytes", documents=docs))
+
+
 def test_the_text_is_shuffled_once(spark, small_dir):
     result = queries.repeated_bytes(spark, small_dir)
     result.collect()
