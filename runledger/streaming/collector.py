@@ -10,7 +10,8 @@ finished writing. Two tables of the ledger let each sweep cost its batch and not
   earlier batch is found again until it is mended. The job is swept from the sweep after that.
 
 Both are written after the batch's evidence and before the batch is committed, so a stop forgets no
-run, and a repeated record or a replayed batch changes nothing.
+run, and a repeated record or a replayed batch changes nothing. A sweep without work rewrites them
+only if they changed, so an idle collector does not pile up superseded folders.
 """
 
 from collections.abc import Callable
@@ -19,6 +20,7 @@ from datetime import UTC, datetime
 from functools import partial
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from runledger import schemas
@@ -86,8 +88,10 @@ class StreamCollector:
             rows = now.capture(batch)
 
             def remember() -> None:
-                self.open_runs.replace(_still_open(runs, plan, batch, rows))
-                self.findings.replace(plan.findings)
+                is_idle, still_open = batch.isEmpty(), _still_open(runs, plan, batch, rows)
+                for table, state in ((self.open_runs, still_open), (self.findings, plan.findings)):
+                    if not (is_idle and _holds(table, state)):
+                        table.replace(state)
 
             together(spark, partial(now.finish, plan, batch, rows, not self._has_swept), remember)
         self._has_swept = True
@@ -103,6 +107,13 @@ class StreamCollector:
         return materialize(history.latest_records(both, "is_new").drop("is_new"), "runs")
 
 
+def _holds(table: Table, rows: DataFrame) -> bool:
+    """Whether a table has just these rows, each equally often."""
+    names = table.schema.names
+    both = rows.selectExpr(*names, "1 AS side").union(table.read().selectExpr(*names, "-1"))
+    return both.groupBy(names).agg(F.sum("side").alias("surplus")).where("surplus <> 0").isEmpty()
+
+
 def _still_open(runs: DataFrame, plan: SweepPlan, batch: DataFrame, rows: DataFrame) -> DataFrame:
     waiting = plan.discovery.listed.join(plan.jobs, JOB_KEY, "left_anti")
     unsettled, ids = backlog.unsettled(batch, rows), ["job_id", "job_run_id"]

@@ -170,7 +170,9 @@ def test_an_idle_sweep_reads_no_facts_and_a_mended_job_catches_up(spark, tmp_pat
     saved = {file: file.read_bytes() for table in facts for file in table.rglob("*.parquet")}
     for table in facts:
         damage(table)
+    superseded = stream.open_runs.superseded(), stream.findings.superseded()
     stream.sweep()
+    assert (stream.open_runs.superseded(), stream.findings.superseded()) == superseded
     assert tuples(stream.open_runs.read(), "run_id") == [(20,), (21,)]
     assert tuples(stream.findings.read()) == [(1, 2, "RUN_IDENTIFIER_INVALID")]
     for file, content in saved.items():
