@@ -9,7 +9,7 @@ import math
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from runledger.llm.batches import binary_array, flat_bytes, run_bounds
@@ -20,6 +20,8 @@ ship_with_tasks(__name__)
 SECTION_BYTES = 8 << 20
 MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 _BYTES_PER_KEY = 64
+# Spark tracks a shuffle block per pair of tasks, so more tasks than this must be asked for.
+_MOST_TASKS = 1 << 14
 
 
 def measure(docs: DataFrame, section_bytes: int = SECTION_BYTES) -> tuple[int, int]:
@@ -33,6 +35,16 @@ def measure(docs: DataFrame, section_bytes: int = SECTION_BYTES) -> tuple[int, i
     return total, max(-(-total // size), 4 * docs.sparkSession.sparkContext.defaultParallelism)
 
 
+def dealt(rows: DataFrame, key: str, count: int) -> GroupedData:
+    """Group rows by their ``key``, a section or bucket numbered below ``count``, one to a task.
+
+    Hashing so few keys would leave a third of the tasks idle and give others several. Beyond both
+    ``_MOST_TASKS`` and the session's shuffle partitions, the tasks take them in turn.
+    """
+    most = max(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), _MOST_TASKS)
+    return rows.repartitionById(min(count, most), key).groupBy(key)
+
+
 def short_keys(hashes: np.ndarray, buckets: int) -> np.ndarray:
     """Each hash as the number of its bucket, above 32 bits that tell it apart in there."""
     mixed = hashes.view(np.uint64) * MULTIPLIER

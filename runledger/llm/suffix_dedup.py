@@ -38,7 +38,15 @@ from runledger.llm.batches import (
 )
 from runledger.llm.burrows_wheeler import interval_numbers
 from runledger.llm.frames import doc_id
-from runledger.llm.sections import MULTIPLIER, SECTION_BYTES, measure, packed, short_keys, unpacked
+from runledger.llm.sections import (
+    MULTIPLIER,
+    SECTION_BYTES,
+    dealt,
+    measure,
+    packed,
+    short_keys,
+    unpacked,
+)
 from runledger.session import ship_with_tasks
 
 ship_with_tasks(__name__)
@@ -92,9 +100,12 @@ def remove_repeated_bytes(
     total, sections = measure(rows, sharding.section_bytes)
     section = F.pmod("row", F.lit(sections)).cast("int")
 
+    def by_section(own: DataFrame) -> GroupedData:
+        return dealt(own, "section", sections)
+
     def corpus() -> GroupedData:
         placed = rows.where("doc_id IS NOT NULL").withColumn("row", F.xxhash64("doc_id", "text"))
-        return placed.withColumn("section", section).groupBy("section")
+        return by_section(placed.withColumn("section", section))
 
     def report(texts: pa.Table) -> pa.Table:
         return _report_anchors(texts, _Stretches(texts, min_bytes, sections))
@@ -108,8 +119,9 @@ def remove_repeated_bytes(
     def compare(batches: Batches) -> Iterator[pa.RecordBatch]:
         return _compare_shards(batches, min_bytes, sharding.fan_in)
 
-    homes = corpus().applyInArrow(report, _REPORTS).groupBy("bucket").applyInArrow(settle, _HOMES)
-    work = corpus().cogroup(homes.groupBy("section")).applyInArrow(send, _WORK)
+    reports = corpus().applyInArrow(report, _REPORTS)
+    homes = dealt(reports, "bucket", sections).applyInArrow(settle, _HOMES)
+    work = corpus().cogroup(by_section(homes)).applyInArrow(send, _WORK)
     most_parts = int(_parts_for(total, sharding.anchor_copies))
     while most_parts:
         work = work.repartition("shard").sortWithinPartitions("shard").mapInArrow(compare, _WORK)
@@ -117,7 +129,7 @@ def remove_repeated_bytes(
     spans = work.selectExpr("doc_id", "row", "explode(starts) AS start", "length")
     spans = spans.withColumn("section", section)
     unplaced = rows.where("doc_id IS NULL").selectExpr("*", "length(text)", "0", "array()")
-    return corpus().cogroup(spans.groupBy("section")).applyInArrow(_cut, _RESULT).union(unplaced)
+    return corpus().cogroup(by_section(spans)).applyInArrow(_cut, _RESULT).union(unplaced)
 
 
 class _Stretches:
