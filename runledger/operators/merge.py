@@ -4,6 +4,7 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegralType
 
 from runledger.functions.rules import any_null, first_match
 from runledger.schemas import RETRIED_STATUSES
@@ -25,10 +26,12 @@ def key_filter(wanted: DataFrame, keys: list[str]) -> Callable[[DataFrame], Data
 
     It is a Bloom filter, applied at the table's scan. Only its words that are not zero are
     broadcast, so it is tiny for a few keys and never exceeds ``FILTER_WORDS`` rows. It lets stray
-    rows through, about 1 in 10 at 25 million keys, so join exactly afterwards. The key types must
-    agree on both sides.
+    rows through, about 1 in 10 at 25 million keys, so join exactly afterwards. Integer keys may
+    differ in width between the two sides; other key types must agree.
     """
-    key_hash = f"xxhash64({', '.join(keys)})"
+    integers = {field.name for field in wanted.schema if isinstance(field.dataType, IntegralType)}
+    widened = (f"bigint({name})" if name in integers else name for name in keys)
+    key_hash = f"xxhash64({', '.join(widened)})"
     word = f"pmod({key_hash}, {FILTER_WORDS})"
     bits = " | ".join(
         f"shiftleft(1L, int(shiftright({key_hash}, {at}) & 63))" for at in (46, 52, 58)
