@@ -38,5 +38,7 @@ def with_columns_once(frame: DataFrame, **columns: Column) -> DataFrame:
     a document once per use. It does not copy through a generator.
     """
     row = F.struct(*(column.alias(name) for name, column in columns.items()))
-    others = (name for name in frame.columns if name not in columns)
-    return frame.select(*others, F.inline(F.array(row)))
+    others = [name for name in frame.columns if name not in columns]
+    # Each name costs several calls into the JVM, and these rows are wide.
+    kept = ["*"] if others == frame.columns else others
+    return frame.select(*kept, F.inline(F.array(row)))
