@@ -30,6 +30,15 @@ def entries_of(listing: DataFrame, items: DataFrame, settings: Settings) -> Data
     return key_filter(items, ["staging_path"])(entries).select(*listing.columns)
 
 
+def entries_of_runs(listing: DataFrame, runs: DataFrame, settings: Settings) -> DataFrame:
+    """Cut a listing down, at its scan, to the attempts of materialized runs and a few others.
+
+    Runs are matched by number, so a folder that pads its numbers with zeros is kept too.
+    """
+    entries = _with_key(attempt_entries(listing, settings))
+    return key_filter(runs, RUN_KEY)(entries).select(*listing.columns)
+
+
 def _with_key(rows: DataFrame) -> DataFrame:
     split = with_columns_once(rows, segments=paths.path_segments(F.col("staging_path")))
     return split.withColumns(paths.key_columns(F.col("segments")))

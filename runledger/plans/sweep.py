@@ -101,6 +101,7 @@ class Collector:
         """
         listed = list_runs(jobs, runs, self.settings)
         survey, stored = self.staging.survey(listed), self.ledger.records()
+        survey = survey.of_runs(listed, self.settings)
         found = discover(jobs, listed, survey, stored, self.settings, blocked).materialized()
         vetted, items = together(
             self.ledger.spark,

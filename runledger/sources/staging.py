@@ -14,7 +14,7 @@ from runledger import schemas
 from runledger.errors import LedgerError
 from runledger.functions import paths
 from runledger.functions.rules import first_match
-from runledger.operators.staged import READ_ERROR, entries_of
+from runledger.operators.staged import READ_ERROR, entries_of, entries_of_runs
 from runledger.schemas import ATTEMPT_KEY, JOB_KEY, RUN_KEY
 from runledger.session import (
     locate,
@@ -49,6 +49,10 @@ class Survey(NamedTuple):
     entries: DataFrame
     faults: DataFrame | None = None
 
+    def of_runs(self, runs: DataFrame, settings: Settings) -> "Survey":
+        """Leave out other runs' entries, so that a small batch does not shuffle a long backlog."""
+        return self._replace(entries=entries_of_runs(self.entries, runs, settings))
+
     def sound(self, rows: DataFrame) -> DataFrame:
         """The rows of the jobs without a fault."""
         return rows if self.faults is None else rows.join(self.faults, JOB_KEY, "left_anti")

@@ -82,6 +82,26 @@ def test_sweep_routes_every_attempt_and_a_repeat_changes_nothing(spark, tmp_path
         assert_same_rows(now, then)
 
 
+def test_a_sweep_leaves_other_runs_folders_at_the_scan_but_sees_padded_numbers(spark, tmp_path):
+    own = folder(attempt(1))
+    padded = own.replace("job_run_id=", "job_run_id=00")
+    others = [own.replace("job_run_id=", f"job_run_id={number}") for number in range(1, 50)]
+    listing = [entry(path, entry_type="directory") for path in (own, padded, *others)]
+    jobs, runs = fleet(spark, 1)
+    narrow_jobs = jobs.withColumn("workspace_id", jobs.workspace_id.cast("int"))
+    plan = collector(spark, tmp_path, listing).plan(narrow_jobs, runs)
+    assert {row.staging_path for row in plan.discovery.folders.collect()} == {own, padded}
+    assert tuples(plan.findings, "error_code") == [("DUPLICATE_ATTEMPT_STAGING",)]
+
+
+def test_settled_attempts_stay_settled_when_the_jobs_have_narrower_ids(spark, tmp_path):
+    sweeper, (jobs, runs) = collector(spark, tmp_path, []), fleet(spark, 1)
+    settled = registered(attempt(1), "NOT_PRODUCED")
+    sweeper.ledger.registry.append(frame(spark, "capture_registry", [settled]))
+    narrow_jobs = jobs.withColumn("workspace_id", jobs.workspace_id.cast("int"))
+    assert sweeper.plan(narrow_jobs, runs).items.isEmpty()
+
+
 def test_crash_before_the_registry_hides_facts_and_then_heals(spark, tmp_path, monkeypatch):
     listing, inputs = staged(attempt(1)), fleet(spark, 1)
     crashing = collector(spark, tmp_path, listing)
