@@ -30,7 +30,7 @@ from runledger.llm.batches import (
     true_runs,
 )
 from runledger.llm.frames import doc_id, valid_text, words
-from runledger.llm.sections import MULTIPLIER, measure, packed, short_keys, unpacked
+from runledger.llm.sections import MULTIPLIER, dealt, measure, packed, short_keys, unpacked
 from runledger.session import ship_with_tasks
 
 ship_with_tasks(__name__)
@@ -77,7 +77,7 @@ def remove_repeats(
 
     def by_section(own: DataFrame, owner: str = "doc_id") -> GroupedData:
         section = F.pmod(F.xxhash64(owner), F.lit(sections)).cast("int")
-        return own.withColumn("section", section).groupBy("section")
+        return dealt(own.withColumn("section", section), "section", sections)
 
     def corpus() -> GroupedData:
         return by_section(rows.where("doc_id IS NOT NULL"))
@@ -109,10 +109,10 @@ def _source_blocks(
         return _index_windows(texts, shared, buckets, window, block_windows)
 
     anchors = corpus().applyInArrow(report, f"{_ANCHORS}, uses binary")
-    shared = anchors.groupBy("bucket").applyInArrow(_shared_anchors, _ANCHORS)
-    windows = corpus().cogroup(shared.groupBy("section")).applyInArrow(index, _WINDOWS)
-    answers = windows.groupBy("bucket").applyInArrow(_earliest_sources, _ANSWERS)
-    sources = answers.groupBy("section").applyInArrow(_distinct_sources, _SOURCES)
+    shared = dealt(anchors, "bucket", buckets).applyInArrow(_shared_anchors, _ANCHORS)
+    windows = corpus().cogroup(dealt(shared, "section", buckets)).applyInArrow(index, _WINDOWS)
+    answers = dealt(windows, "bucket", buckets).applyInArrow(_earliest_sources, _ANSWERS)
+    sources = dealt(answers, "section", buckets).applyInArrow(_distinct_sources, _SOURCES)
     # With the null tests that later joins would add, both readers of this result share its shuffle.
     complete = sources.where("source_id IS NOT NULL AND block IS NOT NULL")
     return complete.repartition("doc_id").distinct()
