@@ -10,6 +10,7 @@ from runledger.functions import paths
 from runledger.functions.rules import first_match
 from runledger.operators import archives, artifacts, capture, history, staged
 from runledger.operators.fact_audit import archived_builds
+from runledger.operators.merge import key_filter
 from runledger.plans.sweep import Collector, facts_of
 from runledger.schemas import ATTEMPT_KEY, NODE_KEY
 from runledger.session import materialize, materialize_measured, together
@@ -106,7 +107,7 @@ def restore_node_facts(ledger: Ledger, settings: Settings) -> DataFrame:
     """
     builds = archived_builds(ledger.archives.read(), settings)
     facts = artifacts.node_facts(builds, "path")
-    stored = ledger.nodes.read().join(builds, ATTEMPT_KEY, "left_semi")
+    stored = key_filter(builds, ATTEMPT_KEY)(ledger.nodes.read())
     missing = facts.join(stored.select(*NODE_KEY).distinct(), NODE_KEY, "left_anti")
     missing = materialize(missing.select(*facts.columns), "missing-facts")
 

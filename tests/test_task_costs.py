@@ -1,12 +1,29 @@
 """What a task holds in Python and how often it handles a row. All files here are made up."""
 
+import re
+
 from runledger.operators.staged import entries_of
+from runledger.plans import recovery
 from runledger.session import materialize
+from runledger.sources.ledger import Ledger
 from runledger.sources.snapshot import Snapshot
 from tests.builders import SETTINGS, attempt, folder, frame
+from tests.comparing import steps_above
 
 
 def test_a_staged_path_is_matched_once_when_a_batch_is_picked(cluster, small_dir, plan_of):
     items = materialize(frame(cluster, "staging_path string", [(folder(attempt(1)),)]))
     picked = entries_of(Snapshot(cluster, small_dir)["staged_files"], items, SETTINGS)
     assert plan_of(picked).count("regexp_extract(") == 1
+
+
+def first_step_on_nodes(plan):
+    """The first join, sort or aggregation that the stored node rows pass through."""
+    (steps,) = steps_above(plan, r"\.node_results\[")
+    return next(step for step in steps if re.match(r"\w*(Join|Sort|Aggregate)", step))
+
+
+def test_a_restore_leaves_other_attempts_nodes_at_their_scan(cluster, small_dir, written_plans):
+    recovery.restore_node_facts(Ledger.copy_of(Snapshot(cluster, small_dir)), SETTINGS)
+    (plan,) = (plan for target, plan in written_plans if "/missing-facts-" in target)
+    assert "filter_word" in first_step_on_nodes(plan)
