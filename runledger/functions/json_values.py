@@ -3,6 +3,8 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from runledger.functions.rules import once
+
 
 def framed_json(content: Column, digest: Column) -> Column:
     """Parse UTF-8 bytes as the array ``[document, digest]``; null if they are malformed.
@@ -31,12 +33,13 @@ def string(value: Column) -> Column:
 
 def bounded_text(value: Column, limit: int) -> Column:
     """A JSON string of 1 to ``limit`` characters."""
-    return F.when(F.length(value.try_cast("string")).between(1, limit), string(value))
+    return once(string(value), lambda text: F.when(F.length(text).between(1, limit), text))
 
 
 def text_or(value: Column, default: Column, limit: int) -> Column:
     """A non-empty JSON string or else the default, cut to ``limit`` characters."""
-    return F.substring(F.coalesce(F.nullif(string(value), F.lit("")), default), 1, limit)
+    chosen = once(string(value), lambda text: F.when(text != "", text).otherwise(default))
+    return F.substring(chosen, 1, limit)
 
 
 def integer(value: Column) -> Column:
@@ -46,6 +49,9 @@ def integer(value: Column) -> Column:
 
 def seconds(value: Column) -> Column:
     """A finite, positive JSON number, or else zero."""
-    number = value.try_cast("double")
     is_number = ~F.schema_of_variant(value).isin("STRING", "BOOLEAN")
-    return F.when((number > 0) & (number < float("inf")) & is_number, number).otherwise(0.0)
+
+    def positive(number: Column) -> Column:
+        return F.when((number > 0) & (number < float("inf")) & is_number, number).otherwise(0.0)
+
+    return once(value.try_cast("double"), positive)
