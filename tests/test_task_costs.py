@@ -12,8 +12,8 @@ from runledger.plans import recovery
 from runledger.session import materialize
 from runledger.sources.ledger import Ledger
 from runledger.sources.snapshot import Snapshot
-from tests.builders import SETTINGS, attempt, folder, frame
-from tests.comparing import steps_above
+from tests.builders import SETTINGS, attempt, folder, frame, staged
+from tests.comparing import steps_above, tuples
 
 
 @pytest.mark.parametrize(
@@ -37,6 +37,20 @@ def test_a_staged_path_is_matched_once_when_a_batch_is_picked(cluster, small_dir
     assert plan_of(picked).count("regexp_extract(") == 1
 
 
+def test_removals_of_other_attempts_shuffle_no_content(cluster, tmp_path, plan_of):
+    own, other = staged(attempt(1)), staged(attempt(2))
+    listing = materialize(frame(cluster, "staged_files", own + other))
+    items = materialize(frame(cluster, "staging_path string", [(folder(attempt(1)),), (None,)]))
+    staging = Ledger(cluster, str(tmp_path)).own_staging(listing)
+    staging.remove(frame(cluster, "staged_files", other))
+    (steps,) = steps_above(plan_of(staging.files(items, SETTINGS)), "content#")
+    assert not any("Exchange" in step for step in steps)
+    assert staging.files(items, SETTINGS).count() == 2
+
+    staging.remove(frame(cluster, "staged_files", own[:1]))
+    assert tuples(staging.files(items, SETTINGS), "path") == [(own[1]["path"],)]
+
+
 def first_step_on_nodes(plan):
     """The first join, sort or aggregation that the stored node rows pass through."""
     (steps,) = steps_above(plan, r"\.node_results\[")
