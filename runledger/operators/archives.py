@@ -1,6 +1,8 @@
 """Packing staged pairs into archives and reading archives back, without a shuffle."""
 
+from collections.abc import Iterator, Mapping
 from dataclasses import asdict
+from functools import partial
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -11,8 +13,8 @@ from runledger.functions import tarballs
 from runledger.functions.paths import MANIFEST_FILE, RESULTS_FILE
 from runledger.functions.rules import first_match, with_columns_once
 from runledger.operators.staged import pair_bytes
-from runledger.session import ship_with_tasks
-from runledger.settings import Limits
+from runledger.session import configure, ship_with_tasks
+from runledger.settings import MIB, Limits
 
 UNPACKED = pa.struct(
     {
@@ -23,7 +25,9 @@ UNPACKED = pa.struct(
         "results": pa.binary(),
     }
 )
+BATCH_BYTES = 4 * MIB
 
+ship_with_tasks(__name__)
 ship_with_tasks(tarballs.__name__)
 
 
@@ -79,11 +83,23 @@ def own_archive_fault(limits: Limits) -> Column:
 
 def unpack(objects: DataFrame, limits: Limits) -> DataFrame:
     """Replace each object's ``content`` by its two files and totals, or by an ``error_code``."""
-    bounds = asdict(limits)
-
-    @F.arrow_udf(from_arrow_type(UNPACKED))
-    def read_tar(contents: pa.Array) -> pa.Array:
-        return pa.array((tarballs.unpack(tar.as_py(), bounds) for tar in contents), UNPACKED)
-
-    kept = objects.drop("content").columns
-    return with_columns_once(objects, unpacked=read_tar("content")).select(*kept, "unpacked.*")
+    configure(objects.sparkSession)
+    kept = objects.drop("content")
+    schema = kept.withColumn("unpacked", F.lit(None).cast(from_arrow_type(UNPACKED))).schema
+    opened = objects.mapInArrow(partial(_read_tars, asdict(limits)), schema)
+    return opened.select(*kept.columns, "unpacked.*")
+
+
+def _read_tars(
+    limits: Mapping[str, int], batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    """Hand files on as soon as they fill a batch, as small archives can expand a thousandfold."""
+    for batch in batches:
+        kept, found, size = batch.drop_columns("content"), [], 0
+        for end, content in enumerate(batch["content"], 1):
+            found.append(tarballs.unpack(content.as_py(), limits))
+            size += sum(len(found[-1].get(file, b"")) for file in tarballs.WANTED.values())
+            if size >= BATCH_BYTES or end == len(batch):
+                rows = kept.slice(end - len(found), len(found))
+                yield rows.append_column("unpacked", pa.array(found, UNPACKED))
+                found, size = [], 0

@@ -1,21 +1,39 @@
 """What a task holds in Python and how often it handles a row. All files here are made up."""
 
 import re
+from dataclasses import asdict
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from runledger.functions import json_values as js
+from runledger.functions import tarballs
 from runledger.functions.times import iso_micros
+from runledger.operators import archives
 from runledger.operators.staged import entries_of
 from runledger.plans import recovery
 from runledger.session import materialize
+from runledger.settings import MIB
 from runledger.sources.ledger import Ledger
 from runledger.sources.snapshot import Snapshot
 from tests.builders import SETTINGS, attempt, folder, frame, staged
 from tests.comparing import steps_above, tuples
 
 
+def test_unpacked_files_leave_python_in_batches_of_bounded_size():
+    files = [{"manifest.json": bytes(MIB), "run_results.json": b"%d" % n} for n in range(21)]
+    contents = [*map(tarballs.pack, files), None, b"not a tar"]
+    given = pa.record_batch({"content": contents, "number": range(23)})
+    parts = given[:0], given[:18], given[18:]
+    batches = list(archives._read_tars(asdict(SETTINGS.limits), parts))
+    assert max(batch.nbytes for batch in batches) < 6 * MIB
+    rows = [row for batch in batches for row in batch.to_pylist()]
+    assert [(row["number"], row["unpacked"]["results"]) for row in rows] == [
+        (number, b"%d" % number if number < 21 else None) for number in range(23)
+    ]
+
+
 @pytest.mark.parametrize(
     "read",
     [
