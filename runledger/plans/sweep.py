@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from runledger.errors import LedgerError
 from runledger.operators import artifacts, backlog, capture, cleanup, reconcile, staged
-from runledger.operators.merge import moves_forward
+from runledger.operators.merge import key_filter, moves_forward
 from runledger.operators.summary import sweep_summary
 from runledger.plans.discovery import Discovery, discover, list_runs
 from runledger.plans.views import Timelines, publish_health_views
@@ -205,10 +205,11 @@ class Collector:
         if not seen["rows"]:
             return pending.limit(0), lambda: None
 
-        tables = registry.stored(), self.ledger.invocations.read(), self.ledger.nodes.read()
-        records = (table.join(folders, ATTEMPT_KEY, "left_semi") for table in tables)
+        due = registry.stored().join(folders, ATTEMPT_KEY, "left_semi")
+        # Stray facts meet no due row, and an exact join would sort every stored node.
+        facts = map(key_filter(folders, ATTEMPT_KEY), self.ledger.records()[1:])
         after, seen = materialize_measured(
-            cleanup.after_cleanup(reconcile.terminal_state(*records), folders, self.settings),
+            cleanup.after_cleanup(reconcile.terminal_state(due, *facts), folders, self.settings),
             "cleanup",
             partitions=F.collect_set(registry.partitioning.column),
         )

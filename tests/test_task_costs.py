@@ -13,6 +13,7 @@ from runledger.functions.times import iso_micros
 from runledger.operators import archives
 from runledger.operators.staged import entries_of
 from runledger.plans import recovery
+from runledger.queries.collector import collector_for
 from runledger.session import materialize
 from runledger.settings import MIB
 from runledger.sources.ledger import Ledger
@@ -79,3 +80,10 @@ def test_a_restore_leaves_other_attempts_nodes_at_their_scan(cluster, small_dir,
     recovery.restore_node_facts(Ledger.copy_of(Snapshot(cluster, small_dir)), SETTINGS)
     (plan,) = (plan for target, plan in written_plans if "/missing-facts-" in target)
     assert "filter_word" in first_step_on_nodes(plan)
+
+
+def test_a_cleanup_leaves_other_attempts_nodes_at_their_scan(cluster, small_dir, written_plans):
+    tables = Snapshot(cluster, small_dir)
+    collector_for(tables).clean(tables["monitored_jobs"])
+    (plan,) = (plan for target, plan in written_plans if re.search(r"/cleanup-\w+$", target))
+    assert "filter_word" in first_step_on_nodes(plan)
