@@ -205,7 +205,9 @@ class KeyedTable(Table):
         own = offered.groupBy(*self.keys).agg(
             F.min(column).alias(column), source_fault(self.keys + required).alias("fault")
         )
-        met = self.stored().join(own, self.bucketing.columns, "left_semi")
+        # Folded where they lie, the many stored rows of a bucket key are not sorted for the join.
+        held = self.stored().select(*self.bucketing.columns, column).distinct()
+        met = held.join(own, self.bucketing.columns, "left_semi")
         found = own.selectExpr(column, "fault", "false AS is_stored")
         found = found.union(met.selectExpr(column, "NULL", "true")).distinct().collect()
         if faults := {row.fault for row in found} - {None}:

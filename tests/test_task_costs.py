@@ -87,3 +87,13 @@ def test_a_cleanup_leaves_other_attempts_nodes_at_their_scan(cluster, small_dir,
     collector_for(tables).clean(tables["monitored_jobs"])
     (plan,) = (plan for target, plan in written_plans if re.search(r"/cleanup-\w+$", target))
     assert "filter_word" in first_step_on_nodes(plan)
+
+
+def test_a_merge_finds_its_partitions_without_sorting_the_nodes(
+    cluster, small_dir, plan_of, monkeypatch
+):
+    tables, plans = Snapshot(cluster, small_dir), []
+    nodes, offered = Ledger.copy_of(tables, ["node_results"]).nodes, tables["node_results"]
+    monkeypatch.setattr(type(offered), "collect", lambda rows: plans.append(plan_of(rows)) or [])
+    nodes.touched_by(offered)
+    assert first_step_on_nodes(*plans).startswith("HashAggregate")
