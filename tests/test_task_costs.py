@@ -4,6 +4,8 @@ import re
 from dataclasses import asdict
 
 import pyarrow as pa
+import pytest
+from pyspark.sql import functions as F
 
 from runledger.functions import tarballs
 from runledger.operators import archives
@@ -31,6 +33,36 @@ def test_unpacked_files_leave_python_in_batches_of_bounded_size():
     ]
 
 
+@pytest.fixture
+def small_workers(spark, monkeypatch):
+    """A session with Spark's own batch size, whose Python functions refuse a large batch."""
+    session, arrow_udf = spark.newSession(), F.arrow_udf
+    session.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", "64m")
+    session.conf.set("spark.sql.shuffle.partitions", "1")
+
+    def refusing(function, result_type=None):
+        def checked(*columns):
+            if sum(column.nbytes for column in columns) > 6 * MIB:
+                raise MemoryError("the batch is too large")
+            return function(*columns)
+
+        if result_type is None:
+            return lambda decorated: refusing(decorated, function)
+        return arrow_udf(checked, result_type)
+
+    monkeypatch.setattr(F, "arrow_udf", refusing)
+    return session
+
+
+def test_files_are_packed_a_few_megabytes_at_a_time(small_workers):
+    pairs = small_workers.range(16, numPartitions=1).selectExpr(
+        f"binary(rpad(string(id), {MIB}, ' ')) AS manifest",
+        "binary(string(id)) AS results",
+        "string(NULL) AS error_code",
+    )
+    assert len(set(tuples(archives.pack(pairs, SETTINGS.limits), "archive_sha256"))) == 16
+
+
 def test_a_staged_path_is_matched_once_when_a_batch_is_picked(cluster, small_dir, plan_of):
     items = materialize(frame(cluster, "staging_path string", [(folder(attempt(1)),)]))
     picked = entries_of(Snapshot(cluster, small_dir)["staged_files"], items, SETTINGS)
