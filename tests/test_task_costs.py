@@ -16,8 +16,9 @@ from runledger.session import materialize
 from runledger.settings import MIB
 from runledger.sources.ledger import Ledger
 from runledger.sources.snapshot import Snapshot
-from tests.builders import SETTINGS, attempt, folder, frame, staged
+from tests.builders import SETTINGS, attempt, folder, frame, manifest_file, staged
 from tests.comparing import steps_above, tuples
+from tests.test_sweep import collector, fleet
 
 
 def test_unpacked_files_leave_python_in_batches_of_bounded_size():
@@ -63,6 +64,13 @@ def test_files_are_packed_a_few_megabytes_at_a_time(small_workers):
     assert len(set(tuples(archives.pack(pairs, SETTINGS.limits), "archive_sha256"))) == 16
 
 
+def test_a_sweep_rereads_refused_files_a_few_megabytes_at_a_time(small_workers, tmp_path):
+    tasks, cut_off = range(1, 13), manifest_file(filler="x" * MIB)[:-1]
+    listing = [entry for task in tasks for entry in staged(attempt(task), cut_off)]
+    summary = collector(small_workers, tmp_path, listing).sweep(*fleet(small_workers, *tasks))
+    assert tuples(summary, "failed", "error_codes") == [(12, "ARTIFACT_JSON_INVALID")]
+
+
 def test_a_staged_path_is_matched_once_when_a_batch_is_picked(cluster, small_dir, plan_of):
     items = materialize(frame(cluster, "staging_path string", [(folder(attempt(1)),)]))
     picked = entries_of(Snapshot(cluster, small_dir)["staged_files"], items, SETTINGS)
