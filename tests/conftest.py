@@ -1,6 +1,7 @@
 """One Spark session for all tests, and the folders of sample tables."""
 
 import os
+from pathlib import Path
 
 import pytest
 from pyspark.sql import DataFrameWriter
@@ -20,7 +21,12 @@ def spark(tmp_path_factory):
         # An odd zone with daylight saving shows any result that depends on the session's zone.
         "spark.sql.session.timeZone": "America/St_Johns",
     }
-    session = build_session("local[*]", conf)
+    # Workers also inherit the PYTHONPATH that the JVM starts with.
+    folders = os.environ.get("PYTHONPATH", "").split(os.pathsep)
+    others = [folder for folder in folders if not Path(folder, "runledger").is_dir()]
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setenv("PYTHONPATH", os.pathsep.join(others))
+        session = build_session("local[*]", conf)
     session.sparkContext.setLogLevel("OFF")
     return session
 
