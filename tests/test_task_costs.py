@@ -71,6 +71,16 @@ def test_a_sweep_rereads_refused_files_a_few_megabytes_at_a_time(small_workers,
     assert tuples(summary, "failed", "error_codes") == [(12, "ARTIFACT_JSON_INVALID")]
 
 
+def test_a_sweep_captures_more_files_than_a_worker_holds(small_workers, tmp_path):
+    tasks, large = range(1, 13), manifest_file(filler="x" * MIB)
+    listing = [entry for task in tasks for entry in staged(attempt(task), large)]
+    sweeper = collector(small_workers, tmp_path, listing)
+    sweeper.sweep(*fleet(small_workers, *tasks))
+    assert tuples(sweeper.ledger.registry.read(), "capture_status") == [("COMPLETE",)] * 12
+    opened = archives.unpack(sweeper.ledger.archives.read(), SETTINGS.limits)
+    assert tuples(opened.select(F.length("manifest"))) == [(len(large),)] * 12
+
+
 def test_a_staged_path_is_matched_once_when_a_batch_is_picked(cluster, small_dir, plan_of):
     items = materialize(frame(cluster, "staging_path string", [(folder(attempt(1)),)]))
     picked = entries_of(Snapshot(cluster, small_dir)["staged_files"], items, SETTINGS)
