@@ -30,6 +30,7 @@ def outage_repairs(
     captures and blocked jobs stop no repair. After a stop, start again from the first.
     """
     ledger, settings = collector.ledger, collector.settings
+    ledger.keep_node_counts()
     return {
         "restore": partial(restore_node_facts, ledger, settings),
         "drain": partial(collector.drain, jobs, runs),

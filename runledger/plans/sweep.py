@@ -100,7 +100,7 @@ class Collector:
         Jobs that are known to have been ``blocked`` are examined again, but not yet swept.
         """
         listed = list_runs(jobs, runs, self.settings)
-        survey, stored = self.staging.survey(listed), self.ledger.records()
+        survey, stored = self.staging.survey(listed), self.ledger.records(folded=True)
         survey = survey.of_runs(listed, self.settings)
         found = discover(jobs, listed, survey, stored, self.settings, blocked).materialized()
         vetted, items = together(
@@ -207,7 +207,7 @@ class Collector:
 
         due = registry.stored().join(folders, ATTEMPT_KEY, "left_semi")
         # Stray facts meet no due row, and an exact join would sort every stored node.
-        facts = map(key_filter(folders, ATTEMPT_KEY), self.ledger.records()[1:])
+        facts = map(key_filter(folders, ATTEMPT_KEY), self.ledger.records(folded=True)[1:])
         after, seen = materialize_measured(
             cleanup.after_cleanup(reconcile.terminal_state(due, *facts), folders, self.settings),
             "cleanup",

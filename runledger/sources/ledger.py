@@ -12,7 +12,7 @@ from runledger.sources.archive_store import ArchiveStore
 from runledger.sources.layout import Layout
 from runledger.sources.snapshot import Snapshot
 from runledger.sources.staging import ListedStaging
-from runledger.sources.tables import KeyedTable, Namespace, Table
+from runledger.sources.tables import CountTable, KeyedTable, Namespace, Table
 
 EVIDENCE_TABLES = (*RECORD_TABLES, "evidence_archives")
 
@@ -67,9 +67,19 @@ class Ledger:
     def __getitem__(self, name: str) -> DataFrame:
         return self._evidence[name].read()
 
-    def records(self) -> tuple[DataFrame, DataFrame, DataFrame]:
-        """The registry and the two fact tables."""
-        return self.registry.read(), self.invocations.read(), self.nodes.read()
+    def records(self, folded: bool = False) -> tuple[DataFrame, DataFrame, DataFrame]:
+        """The registry and the two fact tables. To merely count the nodes, take them ``folded``."""
+        nodes = self.nodes.folded() if folded else self.nodes.read()
+        return self.registry.read(), self.invocations.read(), nodes
+
+    def keep_node_counts(self) -> None:
+        """Let discovery, merges and cleanup share one count of the nodes from now on.
+
+        Each would otherwise scan every node. Storing the counts pays off over several captures.
+        """
+        if not self.nodes.counts:
+            counts = CountTable(self.namespace, "node_counts", self.nodes, INVOCATION_KEY)
+            self.nodes.counts = counts
 
     def keyed_table(
         self, name: str, keys: list[str], moment: str, schema: str | None = None

@@ -78,6 +78,11 @@ class Table:
             return rows
         return rows.where(F.col(self.partitioning.column).isin(list(partitions)))
 
+    def partitions(self) -> list[str]:
+        """The values of the partition column that the catalog knows."""
+        names = self.spark.sql(f"SHOW PARTITIONS {self.name}").collect()
+        return [unquote(row.partition.partition("=")[2]) for row in names]
+
     def append(self, rows: DataFrame) -> None:
         """Add rows. Columns that they lack are null."""
         self._placed(rows).write.insertInto(self.name)
@@ -176,6 +181,35 @@ class Table:
         return sorted(status.getPath().toString() for status in storage.globStatus(glob))
 
 
+class CountTable(Table):
+    """The ``row_count`` of a ``counted`` table per partition and ``keys``, bucketed like it.
+
+    No file is ever changed, so a partition is counted again only when it has other files, whoever
+    wrote them. Counts that an earlier run left behind are not used.
+    """
+
+    def __init__(self, namespace: Namespace, name: str, counted: Table, keys: list[str]) -> None:
+        schema = StructType([counted.schema[key] for key in keys]).add("row_count", "long")
+        super().__init__(namespace, name, schema, counted.partitioning, counted.bucketing)
+        self.counted, self.keys = counted, keys
+        self._files: dict[str, set[str]] = {}
+
+    def refresh(self) -> None:
+        """Count the partitions that were written since the last time."""
+        listed = ((p, self.counted.stored([p]).inputFiles()) for p in self.counted.partitions())
+        files = {partition: set(found) for partition, found in listed if found}
+        if changed := [p for p in files if files[p] != self._files.get(p)]:
+            groups = self.counted.stored(changed).groupBy(*self.keys, self.partitioning.column)
+            self.replace(groups.agg(F.count("*").alias("row_count")))
+        self._files = files
+
+    def current(self) -> DataFrame:
+        """The counts with their partition column, as the counted table is now."""
+        self.refresh()
+        emptied = [partition for partition in self.partitions() if partition not in self._files]
+        return self.stored().where(~F.col(self.partitioning.column).isin(emptied))
+
+
 class KeyedTable(Table):
     """A table that is changed by key. It is bucketed by the first few of its ``keys``.
 
@@ -194,6 +228,11 @@ class KeyedTable(Table):
     ) -> None:
         super().__init__(namespace, name, schema, partitioning, bucketing)
         self.keys = keys
+        self.counts: CountTable | None = None
+
+    def folded(self) -> DataFrame:
+        """For readers of leading keys alone: the ``counts`` if any are kept, or else the rows."""
+        return self.counts.current() if self.counts else self.stored()
 
     def touched_by(self, source: DataFrame) -> set[str]:
         """The partitions that merging some rows rewrites; none if they can simply be inserted.
@@ -206,7 +245,7 @@ class KeyedTable(Table):
             F.min(column).alias(column), source_fault(self.keys + required).alias("fault")
         )
         # Folded where they lie, the many stored rows of a bucket key are not sorted for the join.
-        held = self.stored().select(*self.bucketing.columns, column).distinct()
+        held = self.folded().select(*self.bucketing.columns, column).distinct()
         met = held.join(own, self.bucketing.columns, "left_semi")
         found = own.selectExpr(column, "fault", "false AS is_stored")
         found = found.union(met.selectExpr(column, "NULL", "true")).distinct().collect()
