@@ -9,6 +9,7 @@ from runledger.functions import paths
 from runledger.functions.rules import any_null, first_match
 from runledger.operators.checks import duplicate_keys
 from runledger.operators.history import successful_one_time_runs
+from runledger.operators.reconcile import node_count_sql
 from runledger.schemas import ATTEMPT_KEY
 from runledger.settings import Settings
 
@@ -91,7 +92,7 @@ def evidence_paths(registry: DataFrame, settings: Settings) -> DataFrame:
 
 def with_node_rows(rows: DataFrame, nodes: DataFrame, keys: list[str]) -> DataFrame:
     """Add the number of stored ``node_rows`` under each row's keys."""
-    counts = nodes.groupBy(*keys).agg(F.count("*").alias("node_rows"))
+    counts = nodes.groupBy(*keys).agg(F.expr(node_count_sql(nodes)).alias("node_rows"))
     return rows.join(counts, keys, "left").select(*rows.columns, "node_rows").fillna(0, "node_rows")
 
 

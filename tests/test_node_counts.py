@@ -2,11 +2,12 @@
 
 from datetime import timedelta
 
-from runledger.operators import reconcile
+from runledger.operators import audits, reconcile
 from runledger.plans import recovery
-from runledger.schemas import INVOCATION_KEY
+from runledger.schemas import ATTEMPT_KEY, INVOCATION_KEY
 from runledger.sources.layout import Layout
 from runledger.sources.ledger import Ledger
+from runledger.streaming.collector import StreamCollector
 from tests.builders import NOW, attempt, damage, frame, job, registered, run, staged, task
 from tests.comparing import assert_same_rows, tuples
 from tests.test_sweep import STATE, collector
@@ -68,6 +69,9 @@ def test_counts_give_the_verdicts_and_partitions_that_odd_rows_give(spark, tmp_p
     for reader in (ledger, Ledger(spark, str(tmp_path))):
         state = reconcile.terminal_state(*reader.records(folded=True))
         assert tuples(state.where("is_terminal"), "task_run_id") == [(1,), (3,), (5,)]
+        counted = audits.with_node_rows(state, reader.nodes.folded(), ATTEMPT_KEY)
+        node_rows = dict(tuples(counted, "task_run_id", "node_rows"))
+        assert node_rows == {1: 2, 2: 2, 3: 0, 4: 1, 5: 2, None: 0}
         offers = (frame(spark, "node_results", [node(number)]) for number in (1, 4, 6))
         assert [len(reader.nodes.touched_by(offer)) for offer in offers] == [2, 1, 0]
 
@@ -84,3 +88,20 @@ def test_later_repairs_leave_unchanged_nodes_unread(spark, tmp_path):
         (1, "COMPLETE", None, "DELETED"),
         (2, "COMPLETE", None, "PENDING"),
     ]
+
+
+def test_later_batches_leave_unchanged_nodes_unread_and_idle_sweeps_all(spark, tmp_path):
+    sweeper = collector(spark, tmp_path, staged(attempt(1)) + staged(attempt(2, run=20)))
+    # As with a real staging tree, no cleanup follows a capture and has its nodes counted.
+    sweeper.staging.removable = False
+    old_nodes = with_old_nodes(sweeper, tmp_path)
+    jobs = frame(spark, "monitored_jobs", [job()])
+    stream = StreamCollector(sweeper, jobs, None, str(tmp_path), lambda: NOW)
+    stream.sweep(frame(spark, "job_runs", [run(task(1))]))
+    damage(old_nodes)
+    stream.sweep(frame(spark, "job_runs", [run(task(1)), run(task(2), run_id=20)]))
+    damage(tmp_path / "node_results")
+    stream.sweep()
+    assert tuples(sweeper.ledger.registry.read(), "capture_status") == [("COMPLETE",)] * 2
+    summaries = tuples(sweeper.ledger.summaries.read(), "captured", "terminal_skipped")
+    assert summaries == [(0, 0), (1, 0), (1, 1)]
