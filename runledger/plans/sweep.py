sweep_stream: settle once per batch which jobs are swept

Symptom: From the second batch on, choosing the work, cleanup, the open runs and the summary each read the blocked jobs again and repeated the same join.
Evidence: At sf0.01 each of those four steps took at least one stage more in the second batch than in the first.
Fix: Jobs that were blocked are marked in the job list that the plan already stores, so the four steps only read that list.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 3665 -> 2958 s, shuffle 4.39 -> 4.39 GB, spill 0.00 -> 0.00 GB, read 11.14 -> 11.16 GB, longest task 27 -> 27 s, peak JVM execution memory of a task 361 -> 361 MB; at 6 GB of input CPU 11916 -> 6993 s, shuffle 30.20 -> 30.19 GB, spill 0.00 -> 0.00 GB, read 64.51 -> 64.66 GB, longest task 76 -> 31 s, peak JVM execution memory of a task 772 -> 772 MB; with hot keys, at 1 GB of input CPU 3669 -> 2080 s, shuffle 4.19 -> 4.19 GB, spill 0.00 -> 0.00 GB, read 10.67 -> 10.77 GB, longest task 23 -> 12 s, peak JVM execution memory of a task 370 -> 370 MB.

@@ -28,6 +28,9 @@ from runledger.sources.snapshot import Snapshot
 from runledger.sources.staging import Staging
 from runledger.sources.tables import KeyedTable
 
+# Keeps a job that the last sweep found blocked out of this one. It is never reported.
+_WAS_BLOCKED = "WAS_BLOCKED"
+
 log = logging.getLogger(__name__)
 
 
@@ -103,14 +106,17 @@ class Collector:
         survey, stored = self.staging.survey(listed), self.ledger.records(folded=True)
         survey = survey.of_runs(listed, self.settings)
         found = discover(jobs, listed, survey, stored, self.settings, blocked).materialized()
+        holds = found.findings()
+        if blocked is not None:
+            holds = holds.union(blocked.select(*JOB_KEY, F.lit(_WAS_BLOCKED)))
         vetted, items = together(
             self.ledger.spark,
-            lambda: materialize(jobs.join(found.findings(), JOB_KEY, "left"), "jobs"),
+            lambda: materialize(jobs.join(holds, JOB_KEY, "left"), "jobs"),
             lambda: materialize(found.items(), "items"),
         )
         sound = vetted.where("error_code IS NULL").drop("error_code")
-        sound = sound if blocked is None else sound.join(blocked, JOB_KEY, "left_anti")
-        return SweepPlan(found, vetted.select(*JOB_KEY, "error_code").dropna(), sound, items)
+        faulty = vetted.where(F.col("error_code") != _WAS_BLOCKED)
+        return SweepPlan(found, faulty.select(*JOB_KEY, "error_code").dropna(), sound, items)
 
     def capture(self, batch: DataFrame) -> DataFrame:
         """Store a batch's evidence, record its outcomes and return them as registry rows."""
